@@ -28,6 +28,8 @@ from feedforge.functions.signature import (
 )
 from feedforge.functions.sql import let, literal, names_where, text_array
 from feedforge.functions.text import (
+    ascii_lower,
+    clean_all,
     clean_text,
     decode_escapes,
     fold_label,
@@ -39,7 +41,9 @@ from feedforge.functions.text import (
 )
 
 __all__ = [
+    "ascii_lower",
     "canonical_json",
+    "clean_all",
     "clean_text",
     "content_signature",
     "dayfirst_date",

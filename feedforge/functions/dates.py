@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 from feedforge.functions.numbers import to_number
 from feedforge.functions.sql import let, text_array
+from feedforge.functions.text import ascii_lower
 
 # Day zero of spreadsheet serial dates, and the serial of 10000-01-01.
 SERIAL_EPOCH = "1899-12-30"
@@ -42,21 +43,27 @@ def serial_to_date(number: str) -> str:
     return let("_serial", number, f"IF({in_range}, date_add(DATE'{SERIAL_EPOCH}', CAST(_serial AS INT)), NULL)")
 
 
-def dayfirst_date(text: str, spellings: Sequence[Spelling] = SPELLINGS) -> str:
+def dayfirst_date(text: str, more_spellings: Sequence[Spelling] = ()) -> str:
     """Date text as a date, or null. Days come before months unless that is impossible.
 
     Year-first text is always year, month, day, and English month names may be in any case.
     Choosing the reading by pattern is far cheaper than letting one date parser after another fail.
     """
-    branches = []
-    for pattern, readings in spellings:
+    # The two commonest spellings are only cut apart, which is cheaper than rewriting them.
+    turned = f"concat_ws('-', substring({text}, 7), substring({text}, 4, 2), left({text}, 2))"
+    branches = [
+        rf"WHEN {text} RLIKE r'\A\d{{4}}-\d\d-\d\d(?: \d\d:|\z)' THEN try_cast(left({text}, 10) AS DATE)",
+        rf"WHEN {text} RLIKE r'\A\d\d/(?:0\d|1[012])/\d{{4}}\z' THEN try_cast({turned} AS DATE)",
+    ]
+    for pattern, readings in (*SPELLINGS, *more_spellings):
         regex = _whole_cell(pattern)
         dates = ", ".join(f"try_cast(regexp_replace({text}, {regex}, '{iso}') AS DATE)" for iso in readings)
         branches.append(f"WHEN {text} RLIKE {regex} THEN coalesce({dates})")
 
     named = _whole_cell(r"(\d\d?) ([A-Za-z]+) (\d{4})")
     names = text_array([*MONTHS, *(month[:3] for month in MONTHS)])
-    month = f"(array_position({names}, lower(regexp_extract({text}, {named}, 2))) - 1) % 12 + 1"
+    name = ascii_lower(f"regexp_extract({text}, {named}, 2)")
+    month = f"(array_position({names}, {name}) - 1) % 12 + 1"
     iso = f"regexp_replace({text}, {named}, concat('$3-', {month}, '-$1'))"
     return f"CASE {' '.join(branches)} WHEN {text} RLIKE {named} THEN try_cast({iso} AS DATE) END"
 

@@ -19,11 +19,14 @@ def to_number(text: str) -> str:
 
 def number_text(number: str) -> str:
     """The shortest decimal that reads back as the double, without exponent or ``.0``."""
+    wholes = ", ".join(f"bround(CAST(_number AS BIGINT), {places})" for places in range(-4, 1))
     return let(
         "_number",
         number,
         "CASE WHEN abs(_number) < 1e15 AND _number = rint(_number) THEN CAST(CAST(_number AS BIGINT) AS STRING) "
         "WHEN abs(_number) >= 1e-3 AND abs(_number) < 1e7 THEN CAST(_number AS STRING) "
+        "WHEN abs(_number) < 9.22e18 AND _number = rint(_number) "
+        f"THEN CAST(filter(array({wholes}), _whole -> CAST(_whole AS DOUBLE) = _number)[0] AS STRING) "
         "WHEN abs(_number) < double('Infinity') "
         f"THEN concat(IF(_number < 0, '-', ''), {_without_exponent('abs(_number)')}) END",
     )

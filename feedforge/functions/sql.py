@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 
 def literal(text: str) -> str:
-    """Quote ``text`` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote ``text`` as a string literal. ``$`` is escaped so that Spark substitutes no variable in it."""
+    return "'" + re.sub(r"[\\'$\x00-\x1f\x7f]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
 def text_array(texts: Iterable[str]) -> str:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from functools import cache
 
-from feedforge.functions.sql import let, literal
+from feedforge.functions.sql import let, literal, text_array
 
 # Whole-cell spellings of "no value" that spreadsheet tools and data-frame libraries write.
 MISSING_TOKENS = (
@@ -14,15 +15,17 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Words separated by single spaces, without an underscore or any other white space. Nearly all
-# cells look like this, and cleaning would not change them.
-_TIDY = r"\A(?:[!-^`-~\x{A1}-\x{167F}]++ ?)++(?<! )\z"
+# The printable Latin-1 characters but the underscore, with which an escape starts. They are listed
+# one by one because Java tests such a class with a single lookup, and a class of ranges with several.
+_PLAIN = re.escape("".join(c for c in map(chr, range(256)) if c.isprintable() and c != "_"))
 _VISIBLE = r"[^\s\x1c-\x1f]"
 _HIGH_SURROGATE = r"\\uD[89AB].."
 _LOW_SURROGATE = r"\\uD[C-F].."
 # No character above the first two Unicode planes decomposes to ASCII.
 _FOLDED_CODE_POINTS = range(0x80, 0x20000)
 _LONGEST_DECOMPOSITION = 18
+_ASCII_SPACES = "".join(c for c in map(chr, range(128)) if c.isspace())
+_ASCII_SYMBOLS = "".join(c for c in map(chr, range(128)) if not c.isspace() and not c.isalnum())
 
 
 def text_or_null(text: str) -> str:
@@ -44,21 +47,40 @@ def decode_escapes(text: str) -> str:
     return f"""get_json_object(concat('["', {repaired}, '"]'), '$[0]')"""
 
 
+def _is_tidy(text: str) -> str:
+    """Whether text is plain words between single spaces, as nearly all cells are."""
+    pattern = literal(rf"\A(?! )[{_PLAIN}]+(?<! )\z")
+    return f"{text} RLIKE {pattern} AND NOT contains({text}, '  ')"
+
+
 def clean_text(cell: str) -> str:
     """The text a raw cell stands for: escapes decoded, white space tidied, missing values null.
 
     Decoding is not idempotent (``_x005F_x000A_`` gives ``_x000A_``), so clean a cell only once.
     """
-    collapsed = rf"regexp_replace({decode_escapes(cell)}, r'[ \t\r\n]+', ' ')"
+    decoded = f"IF(contains({cell}, '_x'), {decode_escapes(cell)}, {cell})"
+    collapsed = rf"regexp_replace({decoded}, r'[ \t\r\n]+', ' ')"
     return (
         f"CASE WHEN {cell} IS NULL OR {cell} IN ({', '.join(map(literal, MISSING_TOKENS))}) THEN NULL "
-        f"WHEN {cell} RLIKE r'{_TIDY}' THEN {cell} "
+        f"WHEN {_is_tidy(cell)} THEN {cell} "
         f"ELSE {text_or_null(collapsed)} END"
     )
 
 
+def clean_all(cells: str) -> str:
+    """``clean_text`` for an array of cells. Joined by spaces, tidy cells are tidy together, so one test clears most rows."""
+    has_token = f"arrays_overlap({cells}, {text_array(MISSING_TOKENS)})"
+    joined = f"concat_ws(' ', {cells})"
+    return f"IF({_is_tidy(joined)} AND {has_token} IS NOT TRUE, {cells}, transform({cells}, _cell -> {clean_text('_cell')}))"
+
+
 def _ascii_alphanumerics(text: str) -> str:
-    return f"IF({text} RLIKE '[0-9A-Za-z]', regexp_replace({text}, '[^0-9A-Za-z]+', ''), NULL)"
+    return rf"IF({text} RLIKE r'\p{{Alnum}}', regexp_replace({text}, r'\P{{Alnum}}', ''), NULL)"
+
+
+def ascii_lower(text: str) -> str:
+    """Lower-case A to Z and nothing else, whatever the locale."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
 def plate_key(text: str) -> str:
@@ -66,18 +88,17 @@ def plate_key(text: str) -> str:
 
     Plates that differ only in an Arabic letter get the same key; ``full_plate`` tells them apart.
     """
-    return f"lower({_ascii_alphanumerics(text)})"
+    return ascii_lower(_ascii_alphanumerics(text))
 
 
 def vin_key(text: str) -> str:
     """The ASCII letters and digits of a chassis number in upper case, or null if it has none."""
-    return f"upper({_ascii_alphanumerics(text)})"
+    return f"translate({_ascii_alphanumerics(text)}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
 
 
 def full_plate(text: str) -> str:
     """A plate's letters and decimal digits in any script, with only A to Z lower-cased."""
-    kept = rf"regexp_replace({text}, r'[^\p{{L}}\p{{Nd}}]+', '')"
-    return f"translate({kept}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return ascii_lower(rf"regexp_replace({text}, r'[^\p{{L}}\p{{Nd}}]', '')")
 
 
 def _fold_character(character: str) -> str:
@@ -107,6 +128,6 @@ def label_key(text: str) -> str:
     entry = f"substring(_table, instr(_table, _piece) + 1, {_LONGEST_DECOMPOSITION})"
     lookup = let("_table", literal(_fold_table()), f"substring_index({entry}, ';', 1)")
     pieces = rf"regexp_extract_all(coalesce({text}, ''), r'(?s)\p{{ASCII}}+|.', 0)"
-    folded = f"array_join(transform({pieces}, _piece -> IF(ascii(_piece) < 128, lower(_piece), {lookup})), '')"
-    kept = rf"regexp_replace({folded}, r'[^0-9a-z\s\x1c-\x1f]+', '')"
-    return rf"trim(regexp_replace({kept}, r'[\s\x1c-\x1f]+', ' '))"
+    folded = ascii_lower(f"array_join(transform({pieces}, _piece -> IF(ascii(_piece) < 128, _piece, {lookup})), '')")
+    spaced = f"translate({folded}, {literal(_ASCII_SPACES + _ASCII_SYMBOLS)}, '{' ' * len(_ASCII_SPACES)}')"
+    return f"trim(regexp_replace({spaced}, '  +', ' '))"

@@ -1,7 +1,8 @@
 """The loads: pick exports, shape their rows into signed documents, and merge those into keyed stores."""
 
 from feedforge.loading.ledger import RunLog, catch_up
-from feedforge.loading.loader import Loader, LoadReport
+from feedforge.loading.loader import Loader
+from feedforge.loading.reports import LoadReport
 from feedforge.loading.stores import DocumentStore
 
 __all__ = ["DocumentStore", "LoadReport", "Loader", "RunLog", "catch_up"]

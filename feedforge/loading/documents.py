@@ -76,7 +76,7 @@ class FlatShape:
         typed = read_cells(_with_unbound(rows), feed).where(has_all(*self.needs))
         if self.latest_by:
             typed = self.latest_rows(typed)
-        keys = ["doc_id", "file_id"] if per_file else ["doc_id"]
+        keys = ["file_id", "doc_id"] if per_file else ["doc_id"]
         documents = last_per_key(assign_key(typed, self.key), keys, [*NEWEST_FILE, LAST_ROW])
 
         fields = [*feed.columns, *feed.identifier_keys]
@@ -140,7 +140,7 @@ class NestedShape:
         A first, light pass weighs every order and finds its newest file. So superseded lines are
         never cleaned, and an order is collected only once it is known to be small.
         """
-        keys = [feed.record_key, "file_id"]
+        keys = ["file_id", feed.record_key]
         weighed = summarize(lines, [*keys, "modified_time"], n_bytes=f"sum({line_bytes(feed.columns)})")
         chosen = weighed if per_file else last_per_key(weighed, [feed.record_key], NEWEST_FILE)
         chosen, found = materialize_and_measure(

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.functions.dates import as_utc
-from feedforge.loading.loader import Loader, LoadReport
+from feedforge.loading.loader import Loader
+from feedforge.loading.reports import LoadReport
 from feedforge.sources.filesystem import Folder
 
 RUN_SCHEMA = (
@@ -24,6 +25,11 @@ class RunLog:
         self.spark = spark
         self._folder = Folder(spark, path)
 
+    @classmethod
+    def beside(cls, loader: Loader) -> RunLog:
+        """The log in the folder of a loader's stores."""
+        return cls(loader.spark, f"{loader.folder}/run_log")
+
     @staticmethod
     def _name(feed: str, run_time: datetime) -> str:
         return f"{as_utc(run_time):%Y%m%dT%H%M%S.%fZ}-{feed}.json"
@@ -48,7 +54,7 @@ def catch_up(loader: Loader, run_times: Iterable[datetime]) -> RunLog:
     A store keeps the report of the run that last wrote it. If a job stopped between that write and
     its log entry, the entry is made from the report; running again would count everything as skipped.
     """
-    ledger = RunLog(loader.spark, f"{loader.folder}/run_log")
+    ledger = RunLog.beside(loader)
     for feed in loader.feeds:
         note = loader.store(feed).head.note
         if "run_time" in note:

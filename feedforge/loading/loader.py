@@ -5,68 +5,27 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame
 
 from feedforge.feeds import FEEDS, Feed
-from feedforge.functions import literal
 from feedforge.functions.dates import as_utc
 from feedforge.loading.documents import SHAPES, FlatShape, Shape
+from feedforge.loading.reports import LoadReport, report_files
 from feedforge.loading.stores import DocumentStore
-from feedforge.operators.conform import read_cells, with_columns
-from feedforge.operators.grouping import summarize, union_all
-from feedforge.operators.merge import ACTION_COUNTS, action_of, mark_superseded, merge_changes, patch_versions
+from feedforge.operators.grouping import union_all
+from feedforge.operators.merge import ACTION_COUNTS, mark_superseded, merge_changes, patch_versions, plan_merge
 from feedforge.operators.nest import Nested
 from feedforge.operators.routing import pick_files
-from feedforge.session import concurrently, job_folder, materialize, observed
+from feedforge.session import concurrently, job_folder, materialize, observed, together
 from feedforge.sources.exports import Exports, Staged
-from feedforge.sources.store import DELETED
+from feedforge.sources.store import DELETED, Part
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """What a run did to one feed's store, or in a dry run, what it would do.
-
-    Attributes:
-        inserted: Documents for which the store had no signature.
-        updated: Documents whose signature differed from the stored one.
-        skipped: Documents whose signature was stored already.
-        purged: Stored documents removed as superseded, before the merge.
-        stored: Documents in the store afterwards.
-        total_rows: Rows in the files that were loaded.
-        kept_rows: Those that the latest-per-vehicle rule kept; all of them for other feeds.
-        dropped_rows: Those that it dropped.
-        problems: Folders without a pick, and files that were empty or refused.
-        details: Folder with the table ``files``, which has a row for each folder or named file,
-            and after a dry run the table ``plan``, which has one for each document.
-    """
-
-    feed: str
-    run_time: datetime
-    inserted: int = 0
-    updated: int = 0
-    skipped: int = 0
-    purged: int = 0
-    stored: int = 0
-    total_rows: int = 0
-    kept_rows: int = 0
-    dropped_rows: int = 0
-    problems: int = 0
-    details: str = ""
-
-    def to_json(self) -> dict[str, Any]:
-        return {**asdict(self), "run_time": self.run_time.isoformat()}
-
-    @classmethod
-    def from_json(cls, values: Mapping[str, Any]) -> LoadReport:
-        return cls(**{**values, "run_time": datetime.fromisoformat(values["run_time"])})
-
-
 @dataclass(frozen=True)
 class Chosen:
     """The files of one run.
@@ -145,109 +104,89 @@ class Loader:
 
     def load(self, chosen: Chosen, run_time: datetime, dry_run: bool = False) -> list[LoadReport]:
         """Merge opened files into the stores, all feeds side by side."""
-        run_time = as_utc(run_time)
-
-        def load_feed(feed: Feed) -> LoadReport:
-            store, rows = self.store(feed), chosen.staged.rows(feed)
-            details = f"{store.path}/runs/{run_time:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-            report = LoadReport(feed.name, run_time, details=job_folder(self.spark, "dry-run") if dry_run else details)
-            report = self._report_files(report, feed, chosen, rows)
-            batch = self._documents(feed, rows, chosen.in_turn)
-            report = self._preview(report, store, batch) if dry_run else self._merge(report, store, batch)
-            level = logging.WARNING if report.problems else logging.INFO
-            log.log(level, "%s: %s", "dry run" if dry_run else "loaded", report)
-            return report
-
-        return concurrently(self.spark, load_feed, self.feeds)
-
-    def _report_files(self, report: LoadReport, feed: Feed, chosen: Chosen, rows: DataFrame) -> LoadReport:
-        """Write what became of each folder's pick, and add the totals to ``report``."""
-        shape = self.shapes[feed.name]
-        if isinstance(shape, FlatShape) and shape.latest_by:
-            rows, kept = read_cells(rows, feed, feed.identifier_keys), f"count(DISTINCT struct({shape.latest_per}))"
-        else:
-            kept = "count(*)"
-        counts = summarize(rows, ["file_id"], total_rows="count(*)", kept_rows=kept)
-        opened = chosen.staged.files.withColumnRenamed("status", "opened")
-        joined = chosen.picks.where(f"feed = {literal(feed.name)}").join(opened, ["feed", "file_id"], "left")
-        files = with_columns(
-            joined.join(counts, "file_id", "left"),
-            status="CASE WHEN status <> 'ok' THEN status WHEN opened IS NULL THEN 'no_content' "
-            "WHEN opened <> 'staged' THEN opened WHEN total_rows IS NULL THEN 'no_rows' ELSE 'ok' END",
-            dropped_rows="total_rows - kept_rows",
-        )
-        totals = {name: f"coalesce(sum({name}), 0)" for name in ("total_rows", "kept_rows", "dropped_rows")}
-        files, observation = observed(files.drop("opened"), problems="count_if(status <> 'ok')", **totals)
-        files.write.parquet(f"{report.details}/files")
-        return replace(report, **observation.get)
-
-    def _documents(self, feed: Feed, rows: DataFrame, in_turn: bool) -> Nested:
-        """The incoming documents. If files count ``in_turn``, older ones fill the newest one's blanks."""
-        shape = self.shapes[feed.name]
-        if in_turn and shape.policy.nulls == "keep":
-            versions = shape.build(rows, feed, per_file=True).documents
-            patched = patch_versions(versions, "doc_id", [*feed.columns, *feed.identifier_keys])
+        runs = [_FeedRun(feed, self.shapes[feed.name], self.store(feed), chosen, as_utc(run_time)) for feed in self.feeds]
+        if dry_run:
+            return concurrently(self.spark, lambda run: run.preview(job_folder(self.spark, "dry-run")), runs)
+        reports = f"{self.folder}/reports/{as_utc(run_time):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+        return concurrently(self.spark, lambda run: run.merge(f"{reports}/{run.feed.name}"), runs)
+
+
+@dataclass(frozen=True)
+class _FeedRun:
+    """One feed's part of a run."""
+
+    feed: Feed
+    shape: Shape
+    store: DocumentStore
+    chosen: Chosen
+    run_time: datetime
+
+    def merge(self, details: str) -> LoadReport:
+        """Write the changes, and commit them together with their report unless there are none."""
+        totals, (part, counts) = together(self.store.spark, lambda: self._report_files(details), self._stage_changes)
+        report = self._report(details, **totals, **counts)
+        if report.inserted or report.updated or report.purged or not self.store.head.parts:
+            self.store.commit(part, report.to_json())
+        log.info("loaded: %s", report)
+        return report
+
+    def preview(self, details: str) -> LoadReport:
+        """Write the plan of the merge, and leave the store alone."""
+        totals, counts = together(self.store.spark, lambda: self._report_files(details), lambda: self._plan(details))
+        report = self._report(details, **totals, **counts)
+        log.info("dry run: %s", report)
+        return report
+
+    def _report_files(self, details: str) -> dict[str, int]:
+        totals = report_files(self.feed, self.shape, self.chosen.picks, self.chosen.staged, f"{details}/files")
+        if totals["problems"]:
+            log.warning("%s: %d folders or files gave nothing; see %s/files", self.feed.name, totals["problems"], details)
+        return totals
+
+    def _incoming(self) -> Nested:
+        """The incoming documents. If files count in turn, older ones fill the newest one's blanks."""
+        rows = self.chosen.staged.rows(self.feed)
+        if self.chosen.in_turn and self.shape.policy.nulls == "keep":
+            versions = self.shape.build(rows, self.feed, per_file=True).documents
+            patched = patch_versions(versions, "doc_id", [*self.feed.columns, *self.feed.identifier_keys])
             return Nested(patched.drop("carried_over", "modified_time"))
-        batch = shape.build(rows, feed)
+        batch = self.shape.build(rows, self.feed)
         return replace(batch, documents=batch.documents.drop("modified_time"))
 
-    def _before_merge(self, report: LoadReport, store: DocumentStore) -> DataFrame | None:
+    def _stored(self) -> DataFrame | None:
         """The stored documents, with ``superseded`` on those that this run purges.
 
         A run that is repeated has purged already, and doing so again would remove more.
         """
-        shape, stored = self.shapes[report.feed], store.read()
+        stored = self.store.read()
         if stored is None:
             return None
-        repeated = store.head.note.get("run_time") == report.run_time.isoformat()
-        if isinstance(shape, FlatShape) and shape.purge_by and not repeated:
-            return mark_superseded(stored, "imm_norm", shape.purge_by).drop("kept_doc_id", "n_stored")
+        repeated = self.store.head.note.get("run_time") == self.run_time.isoformat()
+        if isinstance(self.shape, FlatShape) and self.shape.purge_by and not repeated:
+            return mark_superseded(stored, "imm_norm", self.shape.purge_by).drop("kept_doc_id", "n_stored")
         return stored.selectExpr("*", "false AS superseded")
 
-    def _merge(self, report: LoadReport, store: DocumentStore, batch: Nested) -> LoadReport:
+    def _stage_changes(self) -> tuple[Part, dict[str, int]]:
         """Write the changed documents and the purge in one job, which also counts them."""
-        stored, policy = self._before_merge(report, store), self.shapes[report.feed].policy
-        if stored is None:
-            changes = merge_changes(None, batch.documents, policy, report.run_time)
-        else:
-            survivors = stored.where("NOT superseded").drop("superseded")
+        batch, stored = self._incoming(), self._stored()
+        survivors = None if stored is None else stored.where("NOT superseded").drop("superseded")
+        changes = merge_changes(survivors, batch.documents, self.shape.policy, self.run_time)
+        if stored is not None:
             purged = stored.where("superseded").selectExpr("doc_id", "'purged' AS action", f"true AS {DELETED}")
-            changes = union_all([merge_changes(survivors, batch.documents, policy, report.run_time), purged])
-        changes, observation = observed(
-            changes, **ACTION_COUNTS, purged="count_if(action = 'purged')", added="count_if(is_new)"
-        )
-        part = store.stage(changes.where("action <> 'skipped'").drop("action", "is_new"))
-        report = self._with_counts(report, store, **observation.get)
-        if report.inserted or report.updated or report.purged or stored is None:
-            store.add_pages(batch.pages)
-            store.commit(part, report.to_json())
-        return report
-
-    def _preview(self, report: LoadReport, store: DocumentStore, batch: Nested) -> LoadReport:
-        """Write the plan of a merge beside the report, and leave the store alone."""
-        stored, signature = self._before_merge(report, store), self.shapes[report.feed].policy.signature
-        incoming = batch.documents.selectExpr("doc_id", f"{signature} AS incoming_sig")
-        if stored is None:
-            paired = incoming.selectExpr("*", "CAST(NULL AS STRING) AS stored_sig", "boolean(NULL) AS superseded")
-        else:
-            paired = incoming.join(stored.selectExpr("doc_id", f"{signature} AS stored_sig", "superseded"), "doc_id", "full")
-        action = action_of("IF(superseded, NULL, stored_sig)", "incoming_sig")
-        plan, observation = observed(
-            paired.where("superseded OR incoming_sig IS NOT NULL").selectExpr(
-                "*", "superseded IS TRUE AS would_purge", f"IF(incoming_sig IS NULL, NULL, {action}) AS action"
-            ),
-            **ACTION_COUNTS,
-            purged="count_if(would_purge)",
-            added="count_if(incoming_sig IS NOT NULL AND superseded IS NOT FALSE)",
-        )
-        plan = plan.select("doc_id", "would_purge", "stored_sig", "incoming_sig", "action")
-        plan.write.parquet(f"{report.details}/plan")
-        return self._with_counts(report, store, **observation.get)
-
-    @staticmethod
-    def _with_counts(report: LoadReport, store: DocumentStore, added: int, **counts: int) -> LoadReport:
+            changes = union_all([changes, purged])
+        changes, counts = observed(changes, **ACTION_COUNTS, purged="count_if(action = 'purged')", added="count_if(is_new)")
+        self.store.add_pages(batch.pages)
+        return self.store.stage(changes.where("action <> 'skipped'").drop("action", "is_new")), counts.get
+
+    def _plan(self, details: str) -> dict[str, int]:
+        plan = plan_merge(self._stored(), self._incoming().documents, self.shape.policy.signature)
+        plan, counts = observed(plan, **ACTION_COUNTS, purged="count_if(would_purge)", added="count_if(is_new)")
+        plan.drop("is_new").write.parquet(f"{details}/plan")
+        return counts.get
+
+    def _report(self, details: str, added: int, **counts: int) -> LoadReport:
         """The store's size is carried from run to run, and counted only if something else wrote last."""
-        before = store.head.note.get("stored")
+        before = self.store.head.note.get("stored")
         if before is None:
-            before = store.read().count() if store.head.parts else 0
-        return replace(report, **counts, stored=before + added - counts["purged"])
+            before = self.store.read().count() if self.store.head.parts else 0
+        return LoadReport(self.feed.name, self.run_time, stored=before + added - counts["purged"], details=details, **counts)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import FEEDS
-from feedforge.functions import clean_text, instant
+from feedforge.functions import clean_all, instant
 from feedforge.models.scoring import report_scores
 from feedforge.operators.grouping import lookup, summarize
 from feedforge.operators.headers import data_rows
@@ -19,10 +19,15 @@ from feedforge.sources.archive import Archive
 
 SHEET_COLUMN = ["feed", "file_id", "position"]
 
-# A cell is described by its text, its first word, and its shape with digits as 9 and words as A or a.
-# Every cell also has the token "*", so that a column with nothing known in it still gets a guess.
-_SHAPE = r"regexp_replace(regexp_replace(translate(value, '012345678', '999999999'), r'\p{Ll}+', 'a'), r'\p{Lu}+', 'A')"
-_TOKENS = f"array('*', concat('=', value), concat('~', {_SHAPE}), concat('^', regexp_extract(value, r'\\A\\p{{L}}*', 0)))"
+# How much the likeness of two columns' tokens counts beside the share of values that were seen before.
+LIKENESS_WEIGHT = 0.3
+
+# A value's tokens are itself, its first word, and its shape with digits as 9 and letters as A or a.
+# The token "*" is in every value, so that a column with nothing known in it still gets a guess.
+_DIGITS = "translate(value, '012345678', '999999999')"
+_SHAPE = rf"regexp_replace(regexp_replace({_DIGITS}, r'\p{{Ll}}+', 'a'), r'\p{{Lu}}+', 'A')"
+_WORD = r"regexp_extract(value, r'\A\p{L}*', 0)"
+_TOKENS = f"transform(array(value, {_WORD}, {_SHAPE}, '*'), (_token, _kind) -> xxhash64(_kind, _token))"
 
 
 def column_values(tables: Archive) -> DataFrame:
@@ -30,57 +35,55 @@ def column_values(tables: Archive) -> DataFrame:
     bindings = sheet_bindings(tables).selectExpr(
         "feed", "file_id", "modified_time", "map_from_arrays(array_compact(positions), bound) AS names"
     )
-    cells = data_rows(tables.sheets, bindings, FEEDS).selectExpr(
-        "*", f"posexplode(transform(cells, _cell -> {clean_text('_cell')})) AS (position, value)"
-    )
+    rows = data_rows(tables.sheets, bindings, FEEDS)
+    cells = rows.selectExpr("*", f"posexplode({clean_all('cells')}) AS (position, value)")
     named = cells.selectExpr(*SHEET_COLUMN, "modified_time", "try_element_at(names, position) AS bound_to", "value")
     return named.where("value IS NOT NULL").distinct()
 
 
-def _tokens(values: DataFrame) -> DataFrame:
-    return values.selectExpr("*", f"explode(transform({_TOKENS}, _token -> xxhash64(_token))) AS token")
+def _token_shares(values: DataFrame, column: list[str]) -> DataFrame:
+    """For each ``column`` and ``token``, the ``share`` of the column's values that have it."""
+    tokens = values.selectExpr(*column, f"posexplode({_TOKENS}) AS (kind, token)")
+    counts = summarize(tokens, [*column, "kind", "token"], n="count(*)")
+    sized = lookup(counts, summarize(values, column, n_values="count(*)"), column)
+    return sized.selectExpr(*column, "token", "kind = 0 AS is_value", "n / n_values AS share")
 
 
 def _elect(votes: DataFrame, name: str) -> DataFrame:
     """Each sheet column's ``candidate`` with the highest total ``vote``; ties go to the lowest name."""
-    totals = summarize(votes, [*SHEET_COLUMN, "bound_to", "candidate"], total="sum(vote)")
-    return summarize(totals, [*SHEET_COLUMN, "bound_to"], **{name: "min(struct(-total, candidate)).candidate"})
+    totals = summarize(votes, [*SHEET_COLUMN, "candidate"], total="sum(vote)")
+    return summarize(totals, SHEET_COLUMN, **{name: "min(struct(total IS NULL, -total, candidate)).candidate"})
 
 
 @dataclass(frozen=True)
 class ColumnMappingModel:
-    """Every token of a column's values votes for the columns that it was typical of in training.
+    """Chooses the known column that has seen most of a sheet column's values and has the likest tokens.
 
-    The model is a table of ``feed``, ``token``, ``candidate`` and ``vote``, which grows with the
-    vocabulary and is joined, not broadcast. Votes are whole numbers, so totals do not depend on row order.
+    Likeness is the Bhattacharyya coefficient of the two columns' token shares. The model is a table
+    of those shares, which grows with the vocabulary and is therefore joined like any other.
     """
 
-    votes: DataFrame
+    profiles: DataFrame
 
     @classmethod
     def fit(cls, values: DataFrame) -> ColumnMappingModel:
         """Learn from the ``column_values`` of bound columns."""
-        labelled = values.withColumnRenamed("bound_to", "candidate")
-        counts = summarize(_tokens(labelled), ["feed", "token", "candidate"], n="count(*)")
-        sizes = summarize(labelled, ["feed", "candidate"], n_values="count(*)")
-        share = "n / n_values / sum(n / n_values) OVER (PARTITION BY feed, token)"
-        votes = lookup(counts, sizes, ["feed", "candidate"]).selectExpr(
-            "feed", "token", "candidate", f"bigint(1e6 * pow({share}, 2)) AS vote"
-        )
-        return cls(materialize(votes))
+        shares = _token_shares(values, ["feed", "bound_to"])
+        return cls(materialize(shares.selectExpr("feed", "token", "bound_to AS candidate", "share AS usual_share")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ColumnMappingModel:
         return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
-        self.votes.write.parquet(path)
+        self.profiles.write.parquet(path)
 
     def predict(self, values: DataFrame) -> DataFrame:
         """One row per sheet column of ``column_values``, with ``predicted``; null if its feed was never learned."""
-        tokens = summarize(_tokens(values), [*SHEET_COLUMN, "bound_to", "token"], n="count(*)")
-        voting = lookup(tokens, self.votes, ["feed", "token"], "left")
-        return _elect(voting.selectExpr(*SHEET_COLUMN, "bound_to", "candidate", "vote * n AS vote"), "predicted")
+        compared = lookup(_token_shares(values, SHEET_COLUMN), self.profiles, ["feed", "token"], "left")
+        # Whole numbers add up the same in any order, so equal columns get equal predictions.
+        vote = f"bigint(1e12 * (IF(is_value, share, 0) + {LIKENESS_WEIGHT} * sqrt(share * usual_share)))"
+        return _elect(compared.selectExpr(*SHEET_COLUMN, "candidate", f"{vote} AS vote"), "predicted")
 
 
 def column_mapping_model(
@@ -96,12 +99,12 @@ def column_mapping_model(
     training, others = values.where(trains), values.where(f"NOT {trains}")
     model = ColumnMappingModel.fit(training)
     model.save(f"{folder}/model")
-    scored = materialize(model.predict(others))
+    scored = materialize(others.select(*SHEET_COLUMN, "bound_to").distinct().join(model.predict(others), SHEET_COLUMN))
 
     known = training.selectExpr("feed", "value", "bound_to AS candidate", "1 AS vote").distinct()
     overlapping = _elect(lookup(others.where("bound_to IS NOT NULL"), known, ["feed", "value"]), "overlapping")
     lowest = summarize(training, ["feed"], lowest="min(bound_to)")
-    held_out = scored.where("bound_to IS NOT NULL").join(overlapping, [*SHEET_COLUMN, "bound_to"], "left")
+    held_out = scored.where("bound_to IS NOT NULL").join(overlapping, SHEET_COLUMN, "left")
     report_scores(
         lookup(held_out, lowest, ["feed"], "left"),
         folder,

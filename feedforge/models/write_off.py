@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import CLAIMS
-from feedforge.functions import label_key, text_array
+from feedforge.functions import ascii_lower, label_key, text_array
 from feedforge.models.scoring import TRAINING_CUT_OFF, first_word, report_scores
 from feedforge.operators.conform import compute_once
 from feedforge.operators.grouping import lookup, summarize
@@ -84,7 +84,7 @@ def write_off_model(
     """
     folder = job_folder(spark, "write-offs", output)
     current = with_circumstances(Archive(spark, archive).current_rows(CLAIMS, *INPUTS, "epave"))
-    labelled = current.selectExpr("*", "CASE lower(epave) WHEN 'oui' THEN 1 WHEN 'non' THEN 0 END AS label")
+    labelled = current.selectExpr("*", f"CASE {ascii_lower('epave')} WHEN 'oui' THEN 1 WHEN 'non' THEN 0 END AS label")
     claims, found = materialize_and_measure(
         labelled.selectExpr("*", f"(label IS NOT NULL AND date_sin < DATE'{cut_off}') IS TRUE AS trains"),
         share="coalesce(avg(IF(trains, label, NULL)), 0.5D)",

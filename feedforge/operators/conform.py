@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
 from feedforge.feeds import DATE, NUMBER, Feed
-from feedforge.functions import clean_text, normalize_date, number_text, plate_key, record, to_number, vin_key
+from feedforge.functions import clean_all, normalize_date, number_text, plate_key, record, to_number, vin_key
 
 KEY_FUNCTIONS = {"imm": plate_key, "vin": vin_key, "ww": plate_key}
 
@@ -39,7 +39,7 @@ def clean_columns(rows: DataFrame, columns: Sequence[str] | None = None) -> Data
     columns = columns or [name for name, kind in rows.dtypes if kind == "string"]
     if not columns:
         return rows
-    cleaned = compute_once(rows, _text=_each((f"`{name}`" for name in columns), clean_text))
+    cleaned = compute_once(rows, _text=clean_all(f"array(`{'`, `'.join(columns)}`)"))
     return with_columns(cleaned, **{name: f"_text[{i}]" for i, name in enumerate(columns)}).drop("_text")
 
 
@@ -75,7 +75,7 @@ def read_cells(rows: DataFrame, feed: Feed, columns: Iterable[str] | None = None
     if unknown:
         raise ValueError(f"feed {feed.name} has no column {', '.join(unknown)}")
     kept = [name for name in rows.columns if name not in wanted]
-    read = rows.selectExpr(*kept, f"{_each(cells, clean_text)} AS _text")
+    read = rows.selectExpr(*kept, clean_all(f"array({', '.join(cells)})") + " AS _text")
     if arrays:
         read = read.selectExpr("*", *arrays)
     return read.selectExpr(*kept, f"inline(array({record({name: values[name] for name in wanted})}))")

@@ -40,7 +40,7 @@ def order_versions(
     raw: DataFrame, files: DataFrame, feed: Feed, columns: Iterable[str], **aggregates: str
 ) -> DataFrame:
     """One row per order and file that holds it: ``aggregates`` over ``columns`` of its lines there."""
-    return summarize(_keyed_rows(raw, files, feed, columns), [feed.record_key, *files.columns], **aggregates)
+    return summarize(_keyed_rows(raw, files, feed, columns), [*files.columns, feed.record_key], **aggregates)
 
 
 def current_orders(

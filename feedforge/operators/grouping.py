@@ -63,6 +63,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     nothing downstream relies on the join's partitioning. Joining on a hash of the keys as well,
     and dropping it afterwards, guarantees both, even when ``table`` is an aggregate over ``keys``.
     """
+    for key in keys:
+        if rows.schema[key].dataType != table.schema[key].dataType:
+            raise TypeError(f"{key} has different types on the two sides, so equal values would not hash alike")
     route = f"xxhash64({', '.join(keys)}) AS _route"
     return rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *keys], how).drop("_route")
 

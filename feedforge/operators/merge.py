@@ -54,6 +54,28 @@ def classify_changes(stored: DataFrame, batch: DataFrame, signature: str) -> Dat
     return batch.join(known, KEY, "left").selectExpr("*", f"{action_of('stored_sig', signature)} AS action")
 
 
+def plan_merge(stored: DataFrame | None, batch: DataFrame, signature: str) -> DataFrame:
+    """What purging the ``superseded`` documents of ``stored`` and then merging ``batch`` would do.
+
+    One row per key that would be purged or that comes in, with ``would_purge``, both signatures,
+    the ``action`` on the incoming document and whether its key ``is_new`` after the purge.
+    """
+    incoming = batch.selectExpr(KEY, f"{signature} AS incoming_sig")
+    if stored is None:
+        paired = incoming.selectExpr("*", "string(NULL) AS stored_sig", "boolean(NULL) AS superseded")
+    else:
+        paired = incoming.join(stored.selectExpr(KEY, f"{signature} AS stored_sig", "superseded"), KEY, "full")
+    action = action_of("IF(superseded, NULL, stored_sig)", "incoming_sig")
+    return paired.where("superseded OR incoming_sig IS NOT NULL").selectExpr(
+        KEY,
+        "superseded IS TRUE AS would_purge",
+        "stored_sig",
+        "incoming_sig",
+        f"IF(incoming_sig IS NULL, NULL, {action}) AS action",
+        "incoming_sig IS NOT NULL AND superseded IS NOT FALSE AS is_new",
+    )
+
+
 def merge_changes(stored: DataFrame | None, batch: DataFrame, policy: MergePolicy, now: datetime) -> DataFrame:
     """Every document of ``batch`` as it would be written, with its ``action`` and whether its key ``is_new``.
 

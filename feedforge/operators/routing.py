@@ -16,8 +16,9 @@ from feedforge.functions import instant, literal, record
 from feedforge.operators.grouping import NEWEST_FILE, summarize
 
 XLSX_MIME_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet"
+XLSX_NAME = r"(?i)\.xlsx\z"
 
-_HAS_EXTENSION = r"file_name RLIKE r'(?i)\.xlsx\z'"
+_HAS_EXTENSION = f"file_name RLIKE r'{XLSX_NAME}'"
 _HAS_TYPE = f"mime_type = '{XLSX_MIME_TYPE}'"
 _LOADABLE = f"NOT trashed AND {_HAS_TYPE} AND {_HAS_EXTENSION}"
 

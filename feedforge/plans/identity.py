@@ -11,7 +11,7 @@ from feedforge.operators.graph import connected_components
 from feedforge.operators.grouping import NEWEST_FILE, first_per_key, last_per_key, lookup, summarize, union_all
 from feedforge.operators.merge import mark_superseded
 from feedforge.plans.vehicles import EVENT_DATES, current_records
-from feedforge.session import concurrently, job_folder, materialize, write_table
+from feedforge.session import job_folder, materialize, together, write_table
 from feedforge.sources.archive import Archive
 
 # A register row outweighs this many contract rows, because a vehicle's contracts repeat one typing error.
@@ -168,8 +168,10 @@ def vehicle_master_record(
         moves = _move_contracts(tables.stored_contracts, identities, folder)
         return moves.selectExpr("vehicle_uid", "doc_id", "client", f"{iso_date('date_fin_cp')} AS date_fin_cp")
 
-    sources = [stored_facts, lambda: _events(tables, identities, folder), lambda: _descriptions(tables, identities)]
-    facts = union_all([identities, *concurrently(spark, lambda source: source(), sources)])
+    gathered = together(
+        spark, stored_facts, lambda: _events(tables, identities, folder), lambda: _descriptions(tables, identities)
+    )
+    facts = union_all([identities, *gathered])
 
     def best(kind: str, *rank: str) -> str:
         chosen = f"max(IF(identifier LIKE '{kind}:%', struct({', '.join(rank)}, identifier), NULL)).identifier"

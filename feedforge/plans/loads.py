@@ -29,7 +29,7 @@ def archive_loader(spark: SparkSession, archive: str, feeds: Sequence[Feed], out
     """A loader of an archive's feed tables. A new contract store starts as a copy of the inherited one."""
     source = RowTables(spark, archive)
     loader = Loader(source, job_folder(spark, "stores", output), feeds)
-    if CONTRACTS in feeds and not loader.store(CONTRACTS).head.parts:
+    if CONTRACTS.name in (feed.name for feed in feeds) and not loader.store(CONTRACTS).head.parts:
         loader.store(CONTRACTS).replace(source.archive.stored_contracts)
     return loader
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import CLAIMS, CONTRACTS, FEEDS, REGISTER, REPLACEMENTS, Feed
-from feedforge.functions import clean_text, literal, text_array
+from feedforge.functions import clean_all, literal, text_array
 from feedforge.loading import Loader, catch_up
 from feedforge.loading.documents import SHAPES
 from feedforge.operators.grouping import union_all
@@ -43,7 +43,7 @@ def map_headers(spark: SparkSession, archive: str, output: str | None = None) ->
     log.info("%d files bind nothing; see %s/bindings", observation.get["n_files"], folder)
 
     rows = bound_rows(tables.sheets, bindings.where("status <> 'no_header'"), FEEDS)
-    cleaned = rows.selectExpr("file_id", "row_no", f"transform(cells, _cell -> {clean_text('_cell')}) AS cells", "feed")
+    cleaned = rows.selectExpr("file_id", "row_no", f"{clean_all('cells')} AS cells", "feed")
     bound = write_table(cleaned, job_folder(spark, "bound-rows"), partition_by=["feed"])
     concurrently(spark, lambda feed: under_columns(bound, feed).write.parquet(f"{folder}/staging/{feed.name}"), FEEDS)
 

@@ -88,7 +88,7 @@ def unregistered_plate_matches(spark: SparkSession, archive: str) -> DataFrame:
     """Serviced plates that the register lacks, with the registered plate one typing error away, if any."""
     tables = Archive(spark, archive)
     serviced = tables.current_rows(SERVICE, "imm_norm").selectExpr("imm_norm", "false AS registered")
-    register = tables.accepted_rows(REGISTER, "imm_norm").selectExpr("imm_norm", "true AS registered")
+    register = tables.current_rows(REGISTER, "imm_norm").selectExpr("imm_norm", "true AS registered")
     sightings = serviced.union(register).where("imm_norm IS NOT NULL")
     plates = materialize(
         summarize(sightings, ["imm_norm"], n_rows="count_if(NOT registered)", is_known="bool_or(registered)")

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -90,6 +92,11 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """``concurrently`` for steps that differ from each other."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with the tasks that use it, so executors need no install."""
     for name in module_names:

@@ -26,7 +26,7 @@ STORED_CONTRACT_SCHEMA = (
 
 # A table of few files in this range of sizes has too few row groups to keep all cores busy, yet
 # enough cells for that to matter. Larger tables split by themselves and are never shuffled for this.
-_SPREAD_BYTES = range(1 << 20, 128 << 20)
+_SPREAD_BYTES = range(160 << 10, 32 << 20)
 _ROW_RUN = ("file_id", "row_no DIV 1024")
 
 
@@ -43,6 +43,7 @@ class Archive:
             raise ValueError("missing setting: the archive's path")
         self.spark = spark
         self.path = path.rstrip("/")
+        self._raw: dict[Feed, DataFrame] = {}
 
     def location(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
@@ -50,11 +51,11 @@ class Archive:
     def table(self, name: str, schema: str, spread_by: tuple[str, ...] = ()) -> DataFrame:
         """A table, spread over the cores by ``spread_by`` if its files would not do that."""
         rows = self.spark.read.schema(schema).parquet(self.location(name))
+        if not spread_by:
+            return rows
         cores = self.spark.sparkContext.defaultParallelism
-        if spread_by and len(rows.inputFiles()) < cores:
-            if Folder(self.spark, self.location(name)).size_bytes() in _SPREAD_BYTES:
-                return rows.repartition(cores, *map(F.expr, spread_by))
-        return rows
+        n_files, n_bytes = Folder(self.spark, self.location(name)).measure()
+        return rows.repartition(cores, *map(F.expr, spread_by)) if n_files < cores and n_bytes in _SPREAD_BYTES else rows
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -74,7 +75,9 @@ class Archive:
 
     def raw(self, feed: Feed) -> DataFrame:
         """All of a feed's rows as they were exported, whatever their file."""
-        return self.table(feed.table, feed.schema, _ROW_RUN)
+        if feed not in self._raw:
+            self._raw[feed] = self.table(feed.table, feed.schema, _ROW_RUN)
+        return self._raw[feed]
 
     def files(self, feed: Feed, *columns: str) -> DataFrame:
         """The ``file_id``, ``modified_time`` and ``columns`` of a feed's accepted files."""

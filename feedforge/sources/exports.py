@@ -151,7 +151,8 @@ class SheetTable(_Archived):
     """An archive's ``sheet_rows``: sheets as rows of cells, banner and header included."""
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
-        return StagedSheets(self.archive.sheets, files, feeds)
+        sheets = self.archive.sheets
+        return StagedSheets(sheets, files.join(sheets.select("file_id").distinct(), "file_id"), feeds)
 
 
 class WorkbookTable(_Archived):

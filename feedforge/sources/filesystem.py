@@ -23,9 +23,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def size_bytes(self) -> int:
-        """The size of everything at this path."""
-        return self._fs.getContentSummary(self._new_path(self.path)).getLength()
+    def measure(self) -> tuple[int, int]:
+        """The number of files at or under this path, and their size in bytes."""
+        summary = self._fs.getContentSummary(self._new_path(self.path))
+        return summary.getFileCount(), summary.getLength()
 
     def last_name(self, pattern: str) -> str | None:
         """The last name, as text, that matches a glob."""

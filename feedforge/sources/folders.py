@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedforge.functions import text_array
 from feedforge.operators.grouping import union_all
-from feedforge.operators.routing import XLSX_MIME_TYPE
+from feedforge.operators.routing import XLSX_MIME_TYPE, XLSX_NAME
 from feedforge.session import materialize_and_measure, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -82,7 +82,7 @@ def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
             missing="min(IF(kind = 'NotFound', path, NULL))",
         )
         if found["missing"]:
-            raise FileNotFoundError(found["missing"])
+            raise FileNotFoundError(f"no such file or folder: {found['missing']}")
         files.append(entries.where("kind = 'File'"))
         if not found["n_folders"]:
             break
@@ -93,7 +93,7 @@ def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
         "xxhash64(path) AS file_id",
         "regexp_replace(path, '/[^/]*$', '') AS folder_id",
         "substring_index(path, '/', -1) AS file_name",
-        f"IF(path ILIKE '%.xlsx', '{XLSX_MIME_TYPE}', 'application/octet-stream') AS mime_type",
+        f"IF(path RLIKE r'{XLSX_NAME}', '{XLSX_MIME_TYPE}', 'application/octet-stream') AS mime_type",
         "modified_time",
         "size_bytes",
         "false AS trashed",

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedforge.feeds import Feed
 from feedforge.operators.routing import accepted_files
 from feedforge.sources.archive import Archive
+from feedforge.sources.filesystem import Folder
 from feedforge.sources.store import AppendTable
 
 REPLAY_BATCHES = 3
@@ -40,12 +41,13 @@ def replay(archive: Archive, table: str, schema: str, folder: str, n_batches: in
     A table with too few files for that is first dealt out over more, under ``folder``. Dealing is by
     a hash of the row, so the rows of a file arrive apart and out of order, as they may in life.
     """
-    rows, source = archive.table(table, schema), archive.location(table)
-    n_files = len(rows.inputFiles())
-    if n_files < n_batches:
+    source = archive.location(table)
+    n_files, _ = Folder(archive.spark, source).measure()
+    if n_files <= n_batches:
         arrivals = AppendTable(archive.spark, f"{folder}/arrivals/{table}")
         if not arrivals.head.parts:
-            arrivals.write(rows.repartition(n_batches, *(name for name in rows.columns if name in ("file_id", "row_no"))))
+            rows = archive.table(table, schema)
+            arrivals.write(rows.repartition(n_batches, *(name for name in ("file_id", "row_no") if name in rows.columns)))
         source, n_files = arrivals.location(arrivals.head.parts[0]), n_batches
     per_batch = math.ceil(n_files / n_batches)
     return archive.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source)

@@ -10,8 +10,13 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from feedforge.crosscheck import complete_sql
+
+on_both_archives = pytest.mark.parametrize("archive", ["sample", "messy"], indirect=True)
+
 
 def connect(archive: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view of each of the archive's tables."""
@@ -21,6 +26,12 @@ def connect(archive: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(archive: str | Path, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared views and rules."""
+    with connect(archive) as connection:
+        return connection.sql(complete_sql(statement)).fetchall()
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
