@@ -9,15 +9,7 @@ Text is used rather than ``Column`` objects because a feed has up to forty colum
 into the JVM per expression instead of one per operator saves seconds when a plan is built.
 """
 
-from feedforge.functions.dates import (
-    dayfirst_date,
-    instant,
-    iso_date,
-    midnight_utc,
-    normalize_date,
-    serial_to_date,
-    utc_day_number,
-)
+from feedforge.functions.dates import dayfirst_date, instant, iso_date, midnight_utc, normalize_date, serial_to_date
 from feedforge.functions.numbers import exact_sum, number_text, to_number, unit_price
 from feedforge.functions.signature import (
     canonical_json,
@@ -69,6 +61,5 @@ __all__ = [
     "text_or_null",
     "to_number",
     "unit_price",
-    "utc_day_number",
     "vin_key",
 ]

@@ -84,11 +84,6 @@ def midnight_utc(day: str) -> str:
     return f"timestamp_seconds(unix_date({day}) * 86400L)"
 
 
-def utc_day_number(timestamp: str) -> str:
-    """Days from 1970-01-01 to an instant, in UTC."""
-    return f"floor(unix_seconds({timestamp}) / 86400)"
-
-
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC; a time without a zone is taken to be UTC already."""
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

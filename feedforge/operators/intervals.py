@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from feedforge.operators.grouping import first_per_key, lookup, summarize, union_all
-from feedforge.operators.sequences import ordered_scan
+from feedforge.session import materialize_and_measure
 
 # Periods are cut at multiples of this many days, so that they meet their days in an equi-join.
 STRETCH_DAYS = 64
@@ -95,7 +95,20 @@ def daily_headcount(periods: Mapping[str, DataFrame], conditions: Mapping[str, s
         "day", *(f"int({sql}) - lag(int({sql}), 1, 0) {by_key} AS {name}" for name, sql in conditions.items())
     ).where(" OR ".join(f"{name} <> 0" for name in conditions))
 
-    daily = summarize(turns, ["day"], **{f"{name}_change": f"sum({name})" for name in conditions})
-    totals = {name: f"{name}_change" for name in conditions}
-    levels = ordered_scan(daily, [], ["day"], "year(day)", following={"next_change": "day"}, running_sum=totals)
-    return levels.selectExpr("explode(sequence(day, date_sub(next_change, 1))) AS day", *conditions)
+    daily, span = materialize_and_measure(
+        summarize(turns, ["day"], **{name: f"sum({name})" for name in conditions}),
+        first="min(unix_date(day))",
+        end="max(unix_date(day))",
+    )
+
+    # Every change is repeated on the first day of each later year, so that years add up independently.
+    first, end = span["first"] or 0, span["end"] or 0
+    years = f"sequence(year(day), year(date_from_unix_date({end})))"
+    carried = daily.selectExpr(
+        f"explode(transform({years}, _year -> greatest(day, make_date(_year, 1, 1)))) AS day", *conditions
+    )
+    calendar = daily.sparkSession.range(first, end).selectExpr("date_from_unix_date(int(id)) AS day", "true AS listed")
+    levels = union_all([carried, calendar]).selectExpr(
+        "day", "listed", *(f"sum({name}) OVER (PARTITION BY year(day) ORDER BY day) AS {name}" for name in conditions)
+    )
+    return levels.where("listed").drop("listed")

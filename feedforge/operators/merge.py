@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from feedforge.functions import instant, iso_date, literal, names_where
 from feedforge.operators.conform import with_columns
-from feedforge.operators.grouping import NEWEST_FILE, last_per_key, last_value, lookup, summarize, union_all
-from feedforge.operators.sequences import FILE_DAY, ordered_scan
+from feedforge.operators.grouping import NEWEST_FILE, last_per_key, last_value, lookup, summarize
+from feedforge.operators.sequences import ordered_scan, previous
 
 KEY = "doc_id"
 STAMPS = ("created_at", "updated_at")
@@ -89,50 +89,56 @@ def merge_changes(stored: DataFrame | None, batch: DataFrame, policy: MergePolic
         policy: What is compared, and what survives an update.
         now: The time that written documents are stamped with.
     """
-    incoming = [name for name in batch.columns if name not in (KEY, "absent", *STAMPS)]
-    stamp = instant(now)
     if stored is None:
-        stamps = (f"{stamp} AS {name}" for name in STAMPS)
-        return batch.selectExpr(KEY, *incoming, *stamps, "'inserted' AS action", "true AS is_new")
+        stamps = (f"{instant(now)} AS {name}" for name in STAMPS)
+        return batch.drop("absent", *STAMPS).selectExpr("*", *stamps, "'inserted' AS action", "true AS is_new")
+    return batch.join(_as_old(stored), KEY, "left").selectExpr(
+        KEY,
+        *(f"{sql} AS {name}" for name, sql in _written_values(stored, batch, policy, now).items()),
+        f"{action_of(_old(stored, policy.signature), policy.signature)} AS action",
+        "_is_stored IS NULL AS is_new",
+    )
+
+
+def upsert(stored: DataFrame | None, batch: DataFrame, policy: MergePolicy, now: datetime) -> DataFrame:
+    """The whole table after merging ``batch`` into it. Keys missing from the batch are never deleted."""
+    if stored is None:
+        return merge_changes(None, batch, policy, now).drop("action", "is_new")
+    writes = f"{policy.signature} IS NOT NULL AND {policy.signature} IS DISTINCT FROM {_old(stored, policy.signature)}"
+    values = _written_values(stored, batch, policy, now)
+    return batch.join(_as_old(stored), KEY, "full").selectExpr(
+        KEY, *(f"IF({writes}, {sql}, {_old(stored, name)}) AS {name}" for name, sql in values.items())
+    )
+
+
+def _as_old(stored: DataFrame) -> DataFrame:
+    renamed = (f"{name} AS {_old(stored, name)}" for name in stored.columns if name != KEY)
+    return stored.selectExpr(KEY, "true AS _is_stored", *renamed)
 
-    kept = [name for name in stored.columns if name != KEY]
-    types = dict(batch.dtypes)
-    old = {name: f"_old_{name}" for name in kept}
 
-    def merged(name: str) -> str:
-        if name not in old:
-            return name
+def _old(stored: DataFrame, name: str) -> str:
+    """A column's stored value once ``_as_old(stored)`` is joined to the batch."""
+    return f"_old_{name}" if name in stored.columns else "NULL"
+
+
+def _written_values(stored: DataFrame, batch: DataFrame, policy: MergePolicy, now: datetime) -> dict[str, str]:
+    """What each column holds in a document that is written."""
+    incoming = {name: kind for name, kind in batch.dtypes if name != "absent"}
+
+    def value(name: str) -> str:
         if name not in incoming:
-            return old[name]
-        patched = f"coalesce({name}, {old[name]})"
+            return _old(stored, name)
+        patched = f"coalesce({name}, {_old(stored, name)})"
         if policy.nulls == "keep":
             return patched
         # An array is never a sheet column, and leaving it out keeps stored lines out of the join.
-        if "absent" in types and not types[name].startswith("array"):
+        if "absent" in batch.columns and not incoming[name].startswith("array"):
             return f"IF(array_contains(absent, {literal(name)}), {patched}, {name})"
         return name
 
-    created = stamp
-    if policy.created_at == "preserve" and "created_at" in old:
-        created = f"IF(_is_stored, {old['created_at']}, {stamp})"
-    before = stored.selectExpr(KEY, "true AS _is_stored", *(f"{name} AS {old[name]}" for name in kept))
-    return batch.join(before, KEY, "left").selectExpr(
-        KEY,
-        *(f"{merged(name)} AS {name}" for name in dict.fromkeys([*kept, *incoming]) if name not in STAMPS),
-        f"{created} AS created_at",
-        f"{stamp} AS updated_at",
-        f"{action_of(old.get(policy.signature, 'NULL'), policy.signature)} AS action",
-        "_is_stored IS NULL AS is_new",
-    )
-
-
-def upsert(stored: DataFrame | None, batch: DataFrame, policy: MergePolicy, now: datetime) -> DataFrame:
-    """The whole table after merging ``batch`` into it. Keys missing from the batch are never deleted."""
-    changes = merge_changes(stored, batch, policy, now).where("action <> 'skipped'").drop("action", "is_new")
-    if stored is None:
-        return changes
-    both = union_all([stored.selectExpr("*", "0 AS _age"), changes.selectExpr("*", "1 AS _age")])
-    return last_per_key(both, [KEY], ["_age"]).drop("_age")
+    fields = {name: value(name) for name in [*stored.columns, *incoming] if name not in (KEY, *STAMPS)}
+    stamp, keeps_first = instant(now), "_is_stored" if policy.created_at == "preserve" else "false"
+    return {**fields, "created_at": f"IF({keeps_first}, {_old(stored, 'created_at')}, {stamp})", "updated_at": stamp}
 
 
 def patch_versions(versions: DataFrame, key: str, columns: Iterable[str], **aggregates: str) -> DataFrame:
@@ -151,7 +157,7 @@ def patch_versions(versions: DataFrame, key: str, columns: Iterable[str], **aggr
 
 def mark_writes(versions: DataFrame, signature: str) -> DataFrame:
     """Add ``written``: whether loading the files one by one, oldest first, would write this version."""
-    scanned = ordered_scan(versions, [KEY], NEWEST_FILE, FILE_DAY, previous={"_before": signature})
+    scanned = ordered_scan(versions, [KEY], NEWEST_FILE, _before=previous(signature))
     return scanned.selectExpr(*versions.columns, f"{signature} IS DISTINCT FROM _before AS written")
 
 

@@ -1,80 +1,113 @@
-"""Window functions over a key's whole history, without sending that history to one task."""
+"""Window functions over a key's whole history, without sending a long history to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedforge.functions import utc_day_number
-from feedforge.operators.conform import with_columns
+from feedforge.operators.grouping import lookup, summarize
+from feedforge.session import materialize, materialize_and_measure
 
-# The block of a history that is ordered by file: the day on which the file was modified.
-FILE_DAY = utc_day_number("modified_time")
+# The longest history that a single window is given.
+MAX_WINDOW_ROWS = 50_000
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def ordered_scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: str,
-    *,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
-    running_sum: Mapping[str, str] | None = None,
-    max_before: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add what a window over ``keys`` in ``order`` would, with a hot key cut into blocks.
+@dataclass(frozen=True)
+class ScanFunction:
+    """A window function that can be computed block by block. ``{window}`` stands for a partition and order.
 
-    Each block is scanned on its own. Then only the first and last row of each of a key's blocks
-    meet, to hand values across the borders; the rows between them stay with their block. Running
-    totals need a third pass, which spreads what a block was handed over its rows.
+    Attributes:
+        value: The expression that it is applied to.
+        within: The function over the rows of a block.
+        summary: An aggregate of what a block hands to the others.
+        across: A window function over the blocks' summaries, giving what a block is handed.
+        combined: A row's result from its ``{own}`` and what was ``{handed}`` to its block.
+    """
+
+    value: str
+    within: str
+    summary: str
+    across: str
+    combined: str
+
+
+def previous(value: str) -> ScanFunction:
+    """The value on the row before."""
+    lag = "lag({value}) OVER ({window})"
+    return ScanFunction(value, lag, "max_by({value}, _order)", lag, "IF(_opens, {handed}, {own})")
+
+
+def following(value: str) -> ScanFunction:
+    """The value on the row after."""
+    lead = "lead({value}) OVER ({window})"
+    return ScanFunction(value, lead, "min_by({value}, _order)", lead, "IF(_closes, {handed}, {own})")
+
+
+def running_sum(value: str) -> ScanFunction:
+    """The sum of a non-null value up to and including the row."""
+    so_far, before = (f"sum({{value}}) OVER ({{window}} {frame})" for frame in (_SO_FAR, _BEFORE))
+    return ScanFunction(value, so_far, "sum({value})", before, "{own} + coalesce({handed}, 0)")
+
+
+def max_before(value: str) -> ScanFunction:
+    """The highest value on any earlier row."""
+    highest = f"max({{value}}) OVER ({{window}} {_BEFORE})"
+    return ScanFunction(value, highest, "max({value})", highest, "greatest({own}, {handed})")
+
+
+def ordered_scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: ScanFunction) -> DataFrame:
+    """Add the named window functions over ``keys`` in ``order``.
+
+    The input is computed once and measured. If no key has many rows, one window does the work.
+    Otherwise the rows are cut into ranges of equal size, however alike their keys and dates are.
 
     Args:
-        rows: The input, which is computed once.
+        rows: The input.
         keys: Columns that name a history; null is a value like any other.
-        order: Sort terms that leave no ties within a key.
-        block: An expression that cuts the order into consecutive stretches, of which there is a
-            bounded number, such as the day of an event.
-        previous: New columns holding an expression's value on the row before.
-        following: New columns holding an expression's value on the row after.
-        running_sum: New columns holding the sum of a non-null expression up to and including the row.
-        max_before: New columns holding an expression's maximum over all earlier rows.
+        order: Expressions, all ascending, that leave no ties within a key.
+        functions: New columns, from ``previous``, ``following``, ``running_sum`` and ``max_before``.
     """
-    running_sum, max_before = running_sum or {}, max_before or {}
-    neighbours = {name: f"lag({sql})" for name, sql in (previous or {}).items()}
-    neighbours.update({name: f"lead({sql})" for name, sql in (following or {}).items()})
-
-    sort = f"ORDER BY {', '.join(order)}"
-    whole_block = f"PARTITION BY {', '.join([*keys, '_block'])}"
-    inside = f"{whole_block} {sort}"
-    scanned = rows.selectExpr("*", f"{block} AS _block").selectExpr(
-        "*",
-        f"row_number() OVER ({inside}) = 1 AS _opens",
-        f"lead(false, 1, true) OVER ({inside}) AS _closes",
-        *(f"{sql} OVER ({inside}) AS {name}" for name, sql in neighbours.items()),
-        *(f"sum({sql}) OVER ({inside} {_SO_FAR}) AS {name}" for name, sql in running_sum.items()),
-        *(f"max({sql}) OVER ({inside} {_BEFORE}) AS {name}" for name, sql in max_before.items()),
+    rows, found = materialize_and_measure(rows, n_rows="count(*)")
+    placed = rows.selectExpr("*", f"struct({', '.join(keys)}) AS _key", f"struct({', '.join(order)}) AS _order")
+    if found["n_rows"] > MAX_WINDOW_ROWS:
+        if not summarize(rows, keys, n="count(*)").where(f"n > {MAX_WINDOW_ROWS}").isEmpty():
+            return _scan_in_blocks(placed, functions).selectExpr(*rows.columns, *functions)
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return rows.selectExpr("*", *_within(functions, window))
+
+
+def _within(functions: dict[str, ScanFunction], window: str) -> list[str]:
+    return [f"{f.within.format(value=f.value, window=window)} AS {name}" for name, f in functions.items()]
+
+
+def _scan_in_blocks(placed: DataFrame, functions: dict[str, ScanFunction]) -> DataFrame:
+    """Scan each range on its own, and hand values across the borders for the keys that span one."""
+    # Range bounds are estimated anew by every job, so the blocks are pinned before they are used twice.
+    blocks = materialize(placed.repartitionByRange("_key", "_order").withColumn("_block", F.spark_partition_id()))
+
+    ends = summarize(blocks, ["_block"], ends="array(min(_key), max(_key))").selectExpr("_block", "explode(ends) AS _key")
+    summaries = summarize(
+        lookup(blocks, ends, ["_key", "_block"], "left_semi"),
+        ["_key", "_block"],
+        **{name: f.summary.format(value=f.value) for name, f in functions.items()},
+    )
+    across = "PARTITION BY _key ORDER BY _block"
+    handed = summaries.selectExpr(
+        "_key", "_block", *(f"{f.across.format(value=name, window=across)} AS _handed_{name}" for name, f in functions.items())
     )
 
-    borders = f"PARTITION BY {', '.join([*keys, '_interior'])} {sort}"
-    handed = scanned.selectExpr("*", "IF(_opens OR _closes, NULL, struct(_block)) AS _interior").selectExpr(
+    inside = "PARTITION BY _key, _block ORDER BY _order"
+    scanned = blocks.selectExpr(
         "*",
-        *(f"{sql} OVER ({borders}) AS _handed_{name}" for name, sql in neighbours.items()),
-        *(f"sum(IF(_closes, {name}, NULL)) OVER ({borders} {_BEFORE}) AS _handed_{name}" for name in running_sum),
-        *(
-            f"max(IF(_closes, greatest({name}, {sql}), NULL)) OVER ({borders} {_BEFORE}) AS _handed_{name}"
-            for name, sql in max_before.items()
-        ),
+        f"lag(false, 1, true) OVER ({inside}) AS _opens",
+        f"lead(false, 1, true) OVER ({inside}) AS _closes",
+        *_within(functions, inside),
     )
-
-    results = {
-        **{name: f"IF(_opens, _handed_{name}, {name})" for name in previous or {}},
-        **{name: f"IF(_closes, _handed_{name}, {name})" for name in following or {}},
-        **{name: f"{name} + coalesce(max(_handed_{name}) OVER ({whole_block}), 0)" for name in running_sum},
-        **{name: f"greatest({name}, max(_handed_{name}) OVER ({whole_block}))" for name in max_before},
-    }
-    return with_columns(handed, **results).selectExpr(*rows.columns, *results)
+    results = (f"{f.combined.format(own=name, handed=f'_handed_{name}')} AS {name}" for name, f in functions.items())
+    return scanned.join(handed, ["_key", "_block"], "left").selectExpr(*placed.columns, *results)

@@ -13,7 +13,7 @@ from feedforge.operators.current import order_versions
 from feedforge.operators.grouping import LAST_ROW, NEWEST_FILE, first_value, last_per_key, lookup, summarize, union_all
 from feedforge.operators.merge import changed_fields
 from feedforge.operators.routing import pick_files
-from feedforge.operators.sequences import FILE_DAY, ordered_scan
+from feedforge.operators.sequences import following, ordered_scan, previous, running_sum
 from feedforge.plans.loads import QUARTERLY_RUNS
 from feedforge.plans.merging import incoming_documents
 from feedforge.session import concurrently, job_folder, materialize, write_table
@@ -34,13 +34,12 @@ def register_history(spark: SparkSession, archive: str, output: str | None = Non
     states = rows.selectExpr("vehicle_key", *NEWEST_FILE, "row_no", f"struct({', '.join(TRACKED)}) AS state")
     snapshots = last_per_key(states, ["vehicle_key", "file_id"], [LAST_ROW]).drop("row_no")
 
-    by_file = (NEWEST_FILE, FILE_DAY)
-    compared = ordered_scan(snapshots, ["vehicle_key"], *by_file, previous={"before": "state"})
+    compared = ordered_scan(snapshots, ["vehicle_key"], NEWEST_FILE, before=previous("state"))
     starts = compared.where("state IS DISTINCT FROM before").drop("before")
     numbered = ordered_scan(
-        starts, ["vehicle_key"], *by_file, following={"valid_to": "modified_time"}, running_sum={"version": "1"}
+        starts, ["vehicle_key"], NEWEST_FILE, version=running_sum("1"), valid_to=following("modified_time")
     )
-    versions = ordered_scan(numbered, ["vehicle_key", "state"], *by_file, previous={"same_before": "version"})
+    versions = ordered_scan(numbered, ["vehicle_key", "state"], ["version"], same_before=previous("version"))
     history = versions.selectExpr(
         "vehicle_key",
         "int(version) AS version",
@@ -91,10 +90,9 @@ def missed_header_changes(spark: SparkSession, archive: str, runs: TwoRuns = QUA
 def vanished_orders(spark: SparkSession, archive: str) -> DataFrame:
     """Service orders that no folder's newest export holds, and that the store would keep forever."""
     tables = Archive(spark, archive)
-    newest_first = [f"{name} DESC" for name in NEWEST_FILE]
-    files = ordered_scan(
-        tables.files(SERVICE, "folder_id"), ["folder_id"], newest_first, FILE_DAY, running_sum={"place": "1"}
-    ).selectExpr(*NEWEST_FILE, "place - 1 AS exports_since")
+    newest_first = ["-unix_micros(modified_time)", "~file_id"]
+    places = ordered_scan(tables.files(SERVICE, "folder_id"), ["folder_id"], newest_first, place=running_sum("1"))
+    files = places.selectExpr(*NEWEST_FILE, "place - 1 AS exports_since")
     versions = order_versions(
         tables.raw(SERVICE),
         files,

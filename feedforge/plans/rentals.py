@@ -10,7 +10,7 @@ from feedforge.feeds import CLAIMS, CONTRACTS, REPLACEMENTS, SERVICE
 from feedforge.functions import exact_sum
 from feedforge.operators.grouping import summarize
 from feedforge.operators.intervals import daily_headcount, next_event, number_spells
-from feedforge.operators.sequences import ordered_scan
+from feedforge.operators.sequences import max_before, ordered_scan
 from feedforge.plans.loads import QUARTERLY_RUNS
 from feedforge.plans.orders import odometer_readings
 from feedforge.sources.archive import Archive
@@ -26,8 +26,7 @@ def contract_gaps_overlaps(spark: SparkSession, archive: str) -> DataFrame:
         contracts.where("date_debut_cp <= date_fin_cp").drop("modified_time"),
         ["vehicle_key"],
         ["date_debut_cp", "date_fin_cp", "row_no"],
-        "date_debut_cp",
-        max_before={"covered_until": "date_fin_cp"},
+        covered_until=max_before("date_fin_cp"),
     )
     idle = "datediff(date_debut_cp, covered_until) - 1"
     doubled = "datediff(least(date_fin_cp, covered_until), date_debut_cp) + 1"

@@ -8,7 +8,7 @@ from feedforge.feeds import CLAIMS, CONTRACTS, FLEET, PURCHASES, REGISTER, REPLA
 from feedforge.functions import literal
 from feedforge.operators.edits import one_edit_neighbours
 from feedforge.operators.grouping import FIRST_ROW, summarize, union_all
-from feedforge.operators.sequences import ordered_scan
+from feedforge.operators.sequences import ordered_scan, previous, running_sum
 from feedforge.plans.orders import order_facts
 from feedforge.session import job_folder, materialize, write_table
 from feedforge.sources.archive import Archive
@@ -77,9 +77,8 @@ def vehicle_timeline(spark: SparkSession, archive: str) -> DataFrame:
         events.dropna(),
         ["imm_norm"],
         ["event_date", "feed", "record_key"],
-        "event_date",
-        previous={"previous_date": "event_date"},
-        running_sum={"seq": "1"},
+        seq=running_sum("1"),
+        previous_date=previous("event_date"),
     )
     return numbered.selectExpr(*events.columns, "seq", "datediff(event_date, previous_date) AS days_since_previous")
 

@@ -13,7 +13,7 @@ from feedforge.operators.grouping import FIRST_ROW, lookup, summarize, union_all
 from feedforge.operators.intervals import covering_periods
 from feedforge.operators.itemsets import frequent_bundles
 from feedforge.operators.quantiles import exact_medians
-from feedforge.operators.sequences import ordered_scan
+from feedforge.operators.sequences import ordered_scan, previous
 from feedforge.plans.orders import COST_COLUMNS, LINE_COST, odometer_readings, order_facts
 from feedforge.session import materialize
 from feedforge.sources.archive import Archive
@@ -68,13 +68,14 @@ def odometer_anomalies(spark: SparkSession, archive: str) -> DataFrame:
     """Odometer readings that are lower than the vehicle's last one, or higher than it could have driven."""
     tables = Archive(spark, archive)
     readings = union_all(odometer_readings(tables, feed) for feed in (SERVICE, FLEET))
-    paired = ordered_scan(
-        readings.withColumnRenamed("odometer", "km"),
+    scanned = ordered_scan(
+        readings.selectExpr("feed", "nds_ds", "imm_norm", "date_ds", "odometer AS km"),
         ["imm_norm"],
         ["date_ds", "km", "feed", "nds_ds"],
-        "date_ds",
-        previous={"previous_km": "km", "previous_day": "date_ds"},
-    ).selectExpr("feed", "nds_ds", "imm_norm", "date_ds", "km", "previous_km", "datediff(date_ds, previous_day) AS days")
+        previous_km=previous("km"),
+        previous_day=previous("date_ds"),
+    )
+    paired = scanned.selectExpr("*", "datediff(date_ds, previous_day) AS days").drop("previous_day")
     kind = (
         "CASE WHEN km < previous_km THEN 'backwards' "
         f"WHEN km - previous_km > {MAX_KM_PER_DAY} * greatest(days, 1) THEN 'jump' END"
@@ -92,8 +93,7 @@ def repeat_repairs(spark: SparkSession, archive: str) -> DataFrame:
         uses.drop("feed", "file_id"),
         ["imm_norm", "code_art"],
         ["date_ds", "nds_ds"],
-        "date_ds",
-        previous={"before": "struct(nds_ds, fournisseur_ds, date_ds)"},
+        before=previous("struct(nds_ds, fournisseur_ds, date_ds)"),
     )
     return paired.selectExpr(
         "nds_ds",

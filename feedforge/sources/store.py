@@ -90,7 +90,7 @@ class KeyedStore(AppendTable):
     A write may both remove a key and bring it anew. Keys are never null.
     """
 
-    # Change sets are folded into one snapshot when there are more than this many.
+    # Change sets are folded together when there are more than this many.
     MAX_CHANGE_SETS = 8
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("doc_id",)) -> None:
@@ -101,14 +101,12 @@ class KeyedStore(AppendTable):
         """The current rows. Only change sets are aggregated; the snapshot is merely filtered by their keys."""
         if not self.head.parts:
             return None
-        snapshot, *change_sets = (self._scan([name]) for name in self.head.parts)
-        if not change_sets:
-            return snapshot.where(f"NOT {DELETED}").drop(DELETED)
-        changes = union_all(rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(change_sets))
-        untouched = snapshot.join(changes.select(*self.key), self.key, "left_anti")
-        if len(change_sets) > 1:
-            changes = last_per_key(changes, self.key, ["_age", f"NOT {DELETED}"])
-        return untouched.unionByName(changes.drop("_age")).where(f"NOT {DELETED}").drop(DELETED)
+        snapshot, *change_sets = self.head.parts
+        rows = self._scan([snapshot])
+        if change_sets:
+            untouched = rows.join(self._scan(change_sets).select(*self.key), self.key, "left_anti")
+            rows = untouched.unionByName(self._folded(change_sets))
+        return rows.where(f"NOT {DELETED}").drop(DELETED)
 
     def stage(self, rows: DataFrame) -> Part:
         deleted = f"coalesce({DELETED}, false)" if DELETED in rows.columns else "false"
@@ -118,9 +116,26 @@ class KeyedStore(AppendTable):
     def commit(self, part: Part, note: Mapping[str, Any] | None = None) -> None:
         super().commit(part, note)
         if len(self.head.parts) > 1 + self.MAX_CHANGE_SETS:
-            self.replace(self.read(), note)
+            self._compact()
 
     def replace(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole content of the store."""
         part = self.stage(rows)
         self._publish([part.name], part.schema, note)
+
+    def _folded(self, change_sets: Sequence[str]) -> DataFrame:
+        """One change set with the effect of several in a row."""
+        if len(change_sets) == 1:
+            return self._scan(change_sets)
+        aged = union_all(self._scan([name]).selectExpr("*", f"{age} AS _age") for age, name in enumerate(change_sets))
+        return last_per_key(aged, self.key, ["_age", f"NOT {DELETED}"]).drop("_age")
+
+    def _compact(self) -> None:
+        """Fold the change sets into one; the snapshot is rewritten only once they are half its size."""
+        snapshot, *change_sets = self.head.parts
+        snapshot_bytes, *change_bytes = (Folder(self.spark, self.location(name)).measure()[1] for name in self.head.parts)
+        if 2 * sum(change_bytes) >= snapshot_bytes:
+            self.replace(self.read(), self.head.note)
+        else:
+            folded = self.stage(self._folded(change_sets))
+            self._publish([snapshot, folded.name], folded.schema, self.head.note)

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedforge.feeds import Feed
@@ -16,6 +17,11 @@ from feedforge.sources.store import AppendTable
 
 REPLAY_BATCHES = 3
 
+# A replayed batch has a file per core, unless that would make them smaller or larger than this.
+_MIN_FILE_BYTES = 256 << 10
+_MAX_FILE_BYTES = 128 << 20
+_ROWS_PER_RUN = 16
+
 
 def feed_files(listing: DataFrame, feed: Feed) -> DataFrame:
     """The accepted files of a feed, as its stream is joined with them."""
@@ -27,10 +33,15 @@ def for_each_batch(rows: DataFrame, folder: str, step: Callable[[DataFrame, int]
     return rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(step)
 
 
+def has_batch(table: AppendTable, batch_id: int) -> bool:
+    """Whether an earlier attempt at the batch already wrote to the table."""
+    return table.head.note.get("batch_id") == batch_id
+
+
 def append_once(rows: DataFrame, path: str, batch_id: int) -> AppendTable:
     """Append a batch's rows to a table, unless an earlier attempt at the batch already did."""
     table = AppendTable(rows.sparkSession, path)
-    if table.head.note.get("batch_id") != batch_id:
+    if not has_batch(table, batch_id):
         table.write(rows, {"batch_id": batch_id})
     return table
 
@@ -39,16 +50,19 @@ def replay(archive: Archive, table: str, schema: str, folder: str, n_batches: in
     """An archived table as a stream of about ``n_batches`` batches.
 
     A table with too few files for that is first dealt out over more, under ``folder``. Dealing is by
-    a hash of the row, so the rows of a file arrive apart and out of order, as they may in life.
+    short runs of rows, so the rows of a file arrive apart and out of order, as they may in life.
     """
     source = archive.location(table)
-    n_files, _ = Folder(archive.spark, source).measure()
+    n_files, n_bytes = Folder(archive.spark, source).measure()
     if n_files <= n_batches:
+        cores = archive.spark.sparkContext.defaultParallelism
+        n_files = n_batches * max(min(cores, n_bytes // _MIN_FILE_BYTES), n_bytes // _MAX_FILE_BYTES, 1)
         arrivals = AppendTable(archive.spark, f"{folder}/arrivals/{table}")
         if not arrivals.head.parts:
             rows = archive.table(table, schema)
-            arrivals.write(rows.repartition(n_batches, *(name for name in ("file_id", "row_no") if name in rows.columns)))
-        source, n_files = arrivals.location(arrivals.head.parts[0]), n_batches
+            run = f"row_no DIV {_ROWS_PER_RUN}" if "row_no" in rows.columns else "0"
+            arrivals.write(rows.repartition(n_files, "file_id", F.expr(run)))
+        source = arrivals.location(arrivals.head.parts[0])
     per_batch = math.ceil(n_files / n_batches)
     return archive.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source)
 

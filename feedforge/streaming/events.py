@@ -12,10 +12,10 @@ from feedforge.operators.current import rows_of_files
 from feedforge.operators.grouping import lookup, summarize, union_all
 from feedforge.operators.intervals import number_spells
 from feedforge.plans.rentals import MAX_WAIT_DAYS
-from feedforge.session import job_folder
+from feedforge.session import job_folder, materialize
 from feedforge.sources.archive import Archive
-from feedforge.sources.store import DELETED, KeyedStore
-from feedforge.streaming.batches import append_once, drain, feed_files, for_each_batch, replay
+from feedforge.sources.store import DELETED, AppendTable, KeyedStore
+from feedforge.streaming.batches import append_once, drain, feed_files, for_each_batch, has_batch, replay
 
 # What makes a billed line the same line.
 LINE_IDENTITY = ("nds_ds", "imm_norm", "date_ds", "code_art", "qte_ds", "mt_ht_ds")
@@ -27,40 +27,63 @@ PAIR_KEY = ("imm_norm", "ref_sin", "reference_rl")
 
 
 def keep_new_fleet_lines(rows: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each distinct billed line to ``lines`` once, however often it is exported."""
-    lines = rows_of_files(rows, feed_files(listing, FLEET), FLEET, LINE_IDENTITY).dropna(subset=["nds_ds", "imm_norm"])
-    new = lines.select(*LINE_IDENTITY).dropDuplicates()
-    signed = new.selectExpr(f"{content_signature(record(as_text(new, LINE_IDENTITY)))} AS line_sig", "*")
-    return signed.writeStream.format("parquet").options(path=f"{folder}/lines", checkpointLocation=f"{folder}/checkpoint")
-
+    """Append each distinct billed line to ``lines`` once, with the time at which it was ``first_seen``.
 
-def workshop_visits(work: DataFrame) -> DataFrame:
-    """Group rows of ``imm_norm``, ``date_ds`` and ``nds_ds`` into visits."""
-    days = number_spells(work.select("imm_norm", "date_ds").distinct(), "imm_norm", "date_ds", "date_ds", VISIT_GAP_DAYS)
-    return summarize(
-        lookup(work, days, ["imm_norm", "date_ds"]),
+    A line is new if only one batch has seen it. An aggregate tells that after merging copies in
+    every task, whereas ``dropDuplicates`` would send all copies of a line to one.
+    """
+    lines = rows_of_files(rows, feed_files(listing, FLEET), FLEET, LINE_IDENTITY).dropna(subset=["nds_ds", "imm_norm"])
+    stamped = lines.selectExpr("*", "current_timestamp() AS batch_time")
+    seen = summarize(stamped, LINE_IDENTITY, first_seen="min(batch_time)", last_seen="max(batch_time)")
+    signature = content_signature(record(as_text(lines, LINE_IDENTITY)))
+
+    def step(touched: DataFrame, batch_id: int) -> None:
+        new = touched.where("first_seen = last_seen").selectExpr(f"{signature} AS line_sig", *LINE_IDENTITY, "first_seen")
+        log = AppendTable(touched.sparkSession, f"{folder}/lines")
+        # Even a repeated batch has to be computed, or Spark would not save its state.
+        part = log.stage(new)
+        if not has_batch(log, batch_id):
+            log.commit(part, {"batch_id": batch_id})
+
+    return for_each_batch(seen, folder, step)
+
+
+def _touched_visits(days: DataFrame, visits: DataFrame | None) -> DataFrame:
+    """The visits that new days of work start, extend or join, each with the first days that it ``absorbs``."""
+    periods = days.selectExpr("imm_norm", "date_ds AS first_day", "date_ds AS last_day", "true AS is_new")
+    if visits is not None:
+        known = lookup(visits, days.select("imm_norm").distinct(), ["imm_norm"], "left_semi")
+        periods = periods.union(known.selectExpr("imm_norm", "first_day", "last_day", "false AS is_new"))
+    starts = summarize(periods, VISIT_KEY, last_day="max(last_day)", is_new="max(is_new)", is_known="NOT min(is_new)")
+    spells = summarize(
+        number_spells(starts, "imm_norm", "first_day", "last_day", VISIT_GAP_DAYS),
         ["imm_norm", "spell"],
-        first_day="min(date_ds)",
-        last_day="max(date_ds)",
-        n_orders="count(DISTINCT nds_ds)",
-    ).drop("spell")
+        first_day="min(first_day)",
+        last_day="max(last_day)",
+        absorbs="collect_list(IF(is_known, first_day, NULL))",
+        is_touched="max(is_new)",
+    )
+    return spells.where("is_touched").drop("spell", "is_touched")
 
 
 def keep_workshop_visits(rows: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep ``visits`` up to date. A late row can join two visits, so a batch also removes some."""
+    """Keep ``visits`` up to date, recounting from the log ``work`` only those that a batch touches.
+
+    A late row can join two visits, so a batch also removes some.
+    """
     files, columns = feed_files(listing, SERVICE), ["imm_norm", "date_ds", "nds_ds"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
         work = rows_of_files(batch, files, SERVICE, columns).select(*columns).dropna().distinct()
         log = append_once(work, f"{folder}/work", batch_id)
-        touched = log.last_written().select("imm_norm").distinct()
-        changes = workshop_visits(lookup(log.read(), touched, ["imm_norm"], "left_semi"))
         store = KeyedStore(batch.sparkSession, f"{folder}/visits", VISIT_KEY)
-        if store.head.parts:
-            old = lookup(store.read(), touched, ["imm_norm"], "left_semi").selectExpr("*", f"true AS {DELETED}")
-            compared = summarize(union_all([changes, old]), changes.columns, n="count(*)", **{DELETED: f"max({DELETED})"})
-            changes = compared.where("n = 1").drop("n")
-        store.write(changes)
+        touched = materialize(_touched_visits(log.last_written(), store.read()))
+        days = touched.selectExpr(*VISIT_KEY, "last_day", "explode(sequence(first_day, last_day)) AS date_ds")
+        visits = summarize(
+            lookup(log.read(), days, ["imm_norm", "date_ds"]), [*VISIT_KEY, "last_day"], n_orders="count(DISTINCT nds_ds)"
+        )
+        absorbed = touched.selectExpr("imm_norm", "explode(absorbs) AS first_day", f"true AS {DELETED}")
+        store.write(union_all([visits, absorbed]))
 
     return for_each_batch(rows, folder, step)
 
@@ -107,7 +130,7 @@ def stream_new_fleet_lines(spark: SparkSession, archive: str, output: str | None
     """Replay the fleet lines through ``keep_new_fleet_lines``."""
     tables, folder = Archive(spark, archive), job_folder(spark, "fleet-line-stream", output)
     drain(keep_new_fleet_lines(replay(tables, FLEET.table, FLEET.schema, folder), tables.listing, folder))
-    return spark.read.parquet(f"{folder}/lines")
+    return AppendTable(spark, f"{folder}/lines").read().drop("first_seen")
 
 
 def stream_workshop_visits(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:

@@ -11,29 +11,31 @@ from math import prod
 
 import pytest
 
-from feedforge.operators import itemsets
+from feedforge.operators import itemsets, sequences
 from feedforge.operators.edits import one_edit_clusters, one_edit_neighbours
 from feedforge.operators.graph import connected_components, trace_roots
 from feedforge.operators.grouping import lookup, summarize
 from feedforge.operators.quantiles import exact_medians
-from feedforge.operators.sequences import ordered_scan
 from feedforge.operators.similarity import similar_sets
 from tests.comparing import assert_rows, rows_of
 
 
-def test_ordered_scan_equals_one_window(spark):
-    chance = random.Random(1)
-    cells = [(chance.choice(["hot", "hot", "hot", "cold", None]), n, chance.choice([None, *range(50)])) for n in range(400)]
-    rows = spark.createDataFrame([*cells, ("alone", 0, 1)], "key string, n int, value int")
-    scanned = ordered_scan(
+@pytest.mark.parametrize("max_window_rows", [10, 300, 1000])
+def test_ordered_scan_equals_one_window(spark, monkeypatch, max_window_rows):
+    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", max_window_rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chance, keys = random.Random(1), ["hot", "hot", "hot", "cold", None]
+    cells = [(chance.choice(keys), n, chance.choice([None, chance.randrange(n + 1)])) for n in range(400)]
+    rows = session.createDataFrame([*cells, ("alone", 0, 1)], "key string, n int, value int")
+    scanned = sequences.ordered_scan(
         rows,
         ["key"],
         ["n"],
-        "nullif(n DIV 7, 0)",
-        previous={"before": "value"},
-        following={"after": "value"},
-        running_sum={"total": "n"},
-        max_before={"record": "value"},
+        before=sequences.previous("value"),
+        after=sequences.following("value"),
+        total=sequences.running_sum("n"),
+        record=sequences.max_before("value"),
     )
     window = "PARTITION BY key ORDER BY n"
     plain = [f"{call} OVER ({window})" for call in ("lag(value)", "lead(value)", "sum(n)")]

@@ -44,7 +44,7 @@ class Drill:
         write_rows(self.inbox / table / f"{len(list(self.inbox.rglob('*')))}.parquet", table, rows)
         for _ in range(crashes):
             with self.monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-                patch.setattr(AppendTable, "write", _then_crash(AppendTable.write))
+                patch.setattr(AppendTable, "commit", _then_crash(AppendTable.commit))
                 drain(writer)
         drain(writer)
 
@@ -104,8 +104,9 @@ def test_fleet_line_is_logged_once_however_it_is_spelled(spark, drill):
     respelled = {**line, "file_id": NEW, "imm": "1 a", "date_ds": "45355", "qte_ds": "2.00"}
     writer = events.keep_new_fleet_lines(drill.stream("fleet_lines"), drill.listing, drill.folder)
     drill.deliver(writer, "fleet_lines", line)
-    drill.deliver(writer, "fleet_lines", respelled, {**line, "row_no": 1, "qte_ds": "3"})
-    assert_rows(spark.read.parquet(f"{drill.folder}/lines").select("qte_ds"), [(2.0,), (3.0,)])
+    drill.deliver(writer, "fleet_lines", respelled, {**line, "row_no": 1, "qte_ds": "3"}, crashes=1)
+    drill.deliver(writer, "fleet_lines", {**respelled, "row_no": 1, "qte_ds": "3"})
+    assert_rows(AppendTable(spark, f"{drill.folder}/lines").read().select("qte_ds"), [(2.0,), (3.0,)])
 
 
 def test_late_row_joins_two_visits(drill):
