@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.catalog import JOBS
 from feedforge.feeds import FEEDS, feed_named
 from feedforge.functions import literal
 from feedforge.loading import Loader, RunLog, catch_up
 from feedforge.session import build_session
-from feedforge.sources.exports import RowTables, SheetTable, WorkbookFolder, WorkbookTable
+from feedforge.sources.exports import Exports, RowTables, SheetTable, WorkbookFolder, WorkbookTable
 
 SOURCES = {"folder": WorkbookFolder, "rows": RowTables, "sheets": SheetTable, "workbooks": WorkbookTable}
 
@@ -42,8 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--header-row", type=int, help="position of the header, from 0")
     load.add_argument("--dry-run", action="store_true", help="report what would change and leave the stores alone")
     when = load.add_mutually_exclusive_group()
-    when.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, UTC unless it has a zone; default: now")
-    when.add_argument("--catch-up", nargs="+", type=datetime.fromisoformat, help="do those of these runs not yet logged")
+    when.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, by default in UTC and now")
+    when.add_argument("--catch-up", nargs="+", type=datetime.fromisoformat, help="run times; logged ones are skipped")
 
     job = commands.add_parser("job", help="run a job on an archive")
     job.add_argument("name", choices=JOBS, metavar="name")
@@ -64,19 +64,24 @@ def _check_load(options: argparse.Namespace) -> None:
         raise ValueError("--catch-up cannot be combined with --file or --dry-run")
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> tuple[Exports, DataFrame | None]:
+    """Where the exports are, and the ``file_id`` of those that were named, if any."""
+    if not options.file:
+        return SOURCES[options.source](spark, options.input), None
+    if options.source == "folder":
+        source = WorkbookFolder(spark, *options.file)
+        return source, source.listing
+    file_ids = spark.createDataFrame([(int(file),) for file in options.file], "file_id bigint")
+    return SOURCES[options.source](spark, options.input), file_ids
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {name: getattr(options, name) for name in ("name_pattern", "sheet", "header_row")}
     overrides = {name: value for name, value in settings.items() if value is not None}
     feeds = [replace(feed, **overrides) for feed in (map(feed_named, options.feed) if options.feed else FEEDS)]
 
-    if options.file and options.source == "folder":
-        source = WorkbookFolder(spark, *options.file)
-        named = source.listing
-    else:
-        source = SOURCES[options.source](spark, options.input)
-        named = spark.createDataFrame([(int(file),) for file in options.file], "file_id bigint") if options.file else None
+    source, named = _source(spark, options)
     files = None if named is None else named.selectExpr(f"{literal(feeds[0].name)} AS feed", "file_id")
-
     loader = Loader(source, options.stores, feeds)
     if options.catch_up:
         catch_up(loader, options.catch_up)

@@ -40,7 +40,8 @@ def _feed_views(feed: Feed) -> dict[str, str]:
             f"JOIN accepted_files USING (file_id) WHERE feed = '{name}'"
         ),
         f"{name}_current": (
-            f"FROM {name}_accepted WHERE {key} IS NOT NULL QUALIFY rank() OVER (PARTITION BY {key} ORDER BY {newest}) = 1"
+            f"FROM {name}_accepted WHERE {key} IS NOT NULL "
+            f"QUALIFY rank() OVER (PARTITION BY {key} ORDER BY {newest}) = 1"
         ),
         f"{name}_incoming": (
             f"SELECT v.*, run_time FROM {name}_versions v JOIN picks USING (file_id) WHERE feed = '{name}' "
@@ -55,7 +56,7 @@ def _feed_views(feed: Feed) -> dict[str, str]:
 @cache
 def _views() -> dict[str, str]:
     columns = ", ".join(
-        f"('{feed.name}', '{field.name}', '{field.kind.value}', '{fold_label(field.label)}', {field.name in feed.required})"
+        repr((feed.name, field.name, field.kind.value, fold_label(field.label), field.name in feed.required))
         for feed in FEEDS
         for field in feed.fields
     )

@@ -68,10 +68,13 @@ def clean_text(cell: str) -> str:
 
 
 def clean_all(cells: str) -> str:
-    """``clean_text`` for an array of cells. Joined by spaces, tidy cells are tidy together, so one test clears most rows."""
+    """``clean_text`` for an array of cells.
+
+    Cells joined by spaces are tidy only if each of them is, so one test clears most rows.
+    """
+    all_tidy = _is_tidy(f"concat_ws(' ', {cells})")
     has_token = f"arrays_overlap({cells}, {text_array(MISSING_TOKENS)})"
-    joined = f"concat_ws(' ', {cells})"
-    return f"IF({_is_tidy(joined)} AND {has_token} IS NOT TRUE, {cells}, transform({cells}, _cell -> {clean_text('_cell')}))"
+    return f"IF({all_tidy} AND {has_token} IS NOT TRUE, {cells}, transform({cells}, _cell -> {clean_text('_cell')}))"
 
 
 def _ascii_alphanumerics(text: str) -> str:

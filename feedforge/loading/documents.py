@@ -11,27 +11,32 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedforge.feeds import CLAIMS, CONTRACTS, FLEET, NUMBER, PURCHASES, REGISTER, REPLACEMENTS, SERVICE, Feed
-from feedforge.functions import (
-    content_signature,
-    exact_sum,
-    midnight_utc,
-    number_text,
-    record,
-    text_array,
-    unit_price,
-)
+from feedforge.functions import content_signature, exact_sum, midnight_utc, number_text, record, text_array, unit_price
 from feedforge.operators.conform import as_text, assign_key, has_all, has_any, read_cells, with_columns
-from feedforge.operators.grouping import FIRST_ROW, LAST_ROW, NEWEST_FILE, first_value, last_per_key, lookup, summarize
+from feedforge.operators.grouping import (
+    FIRST_ROW,
+    LAST_ROW,
+    NEWEST_FILE,
+    first_value,
+    last_per_key,
+    lookup,
+    summarize,
+    union_all,
+)
 from feedforge.operators.merge import MergePolicy
-from feedforge.operators.nest import MAX_INLINE_BYTES, LineLayout, Nested, line_bytes, nest_lines
+from feedforge.operators.nest import MAX_INLINE_BYTES, LineLayout, Nested, line_bytes, nest_lines, page_lines
 from feedforge.session import materialize_and_measure
 
 # Fields that a sheet could not supply: its unbound columns and the keys derived from them.
 _ABSENT = "concat(unbound, transform(unbound, _name -> concat(_name, '_norm')))"
 _ORIGIN = ("file_id", "modified_time", f"{_ABSENT} AS absent")
 
+# Up to this many oversized orders are told to every task, so that their lines need no shuffle to be set aside.
+_MAX_BROADCAST_KEYS = 100_000
+
 
 def _with_unbound(rows: DataFrame) -> DataFrame:
     return rows if "unbound" in rows.columns else rows.selectExpr("*", f"{text_array([])} AS unbound")
@@ -101,7 +106,9 @@ class NestedShape:
     """All rows of an order become one document with ``lines``.
 
     Attributes:
-        layout: The fields and order of the lines, which alone are signed.
+        layout: The fields and order of the lines, and the name of their signature.
+        policy: How documents are merged. If it compares the lines' signature, a change to the
+            header alone is skipped; under any other name, a signature of both is added and compared.
         usable: The condition that a line must meet, besides having an order number.
         header: Aggregates over an order's typed rows.
         fields: The document's own fields, as expressions over ``doc_id`` and ``header``.
@@ -110,16 +117,13 @@ class NestedShape:
     """
 
     layout: LineLayout
+    policy: MergePolicy
     usable: str
     header: Mapping[str, str]
     fields: Mapping[str, str]
     derived: Mapping[str, str] = field(default_factory=dict)
     max_inline_bytes: int = MAX_INLINE_BYTES
 
-    @property
-    def policy(self) -> MergePolicy:
-        return MergePolicy(self.layout.signature)
-
     def usable_lines(self, rows: DataFrame, feed: Feed) -> DataFrame:
         """The rows that can be lines, with their order number and vehicle keys read; other cells stay raw."""
         keyed = read_cells(_with_unbound(rows), feed, [feed.record_key, *feed.identifier_keys])
@@ -143,17 +147,25 @@ class NestedShape:
         keys = ["file_id", feed.record_key]
         weighed = summarize(lines, [*keys, "modified_time"], n_bytes=f"sum({line_bytes(feed.columns)})")
         chosen = weighed if per_file else last_per_key(weighed, [feed.record_key], NEWEST_FILE)
-        chosen, found = materialize_and_measure(
-            chosen.selectExpr(*keys, f"n_bytes > {self.max_inline_bytes} AS oversized"), paged="count_if(oversized)"
-        )
-        nested = nest_lines(
-            self.read_lines(lookup(lines, chosen, keys), feed),
-            keys,
-            self.layout,
-            {**self.header, "modified_time": "max(modified_time)", "unbound": "any_value(unbound)"},
-            "oversized" if found["paged"] else None,
-        )
-        documents = nested.documents.selectExpr("*", f"{feed.record_key} AS doc_id").selectExpr(
+        too_large = f"n_bytes > {self.max_inline_bytes}"
+        chosen, found = materialize_and_measure(chosen, n_oversized=f"count_if({too_large})")
+        header = {**self.header, "modified_time": "max(modified_time)", "unbound": "any_value(unbound)"}
+
+        def inline(small: DataFrame) -> DataFrame:
+            current = small if per_file else small.join(chosen.select(*keys), keys, "left_semi")
+            return nest_lines(self.read_lines(current, feed), keys, self.layout, header)
+
+        if not found["n_oversized"]:
+            return Nested(self._finish(inline(lines), feed))
+        oversized = chosen.where(too_large).select(*keys)
+        if found["n_oversized"] <= _MAX_BROADCAST_KEYS:
+            oversized = F.broadcast(oversized)
+        paged = page_lines(self.read_lines(lookup(lines, oversized, keys), feed), keys, self.layout, header)
+        documents = union_all([inline(lookup(lines, oversized, keys, "left_anti")), paged.documents])
+        return Nested(self._finish(documents, feed), paged.pages)
+
+    def _finish(self, nested: DataFrame, feed: Feed) -> DataFrame:
+        documents = nested.selectExpr("*", f"{feed.record_key} AS doc_id").selectExpr(
             "doc_id",
             *(f"{sql} AS {name}" for name, sql in self.fields.items()),
             "CAST(n_lines AS INT) AS n_lines",
@@ -161,7 +173,10 @@ class NestedShape:
             self.layout.signature,
             *_ORIGIN,
         )
-        return Nested(documents, nested.pages)
+        if self.policy.signature == self.layout.signature:
+            return documents
+        whole = record(as_text(documents, [*self.fields, self.layout.signature]))
+        return documents.selectExpr("*", f"{content_signature(whole)} AS {self.policy.signature}")
 
 
 Shape = FlatShape | NestedShape
@@ -214,6 +229,7 @@ def order_total(stated: str, line_sum: str) -> str:
 
 SERVICE_ORDERS = NestedShape(
     layout=SERVICE_LINES,
+    policy=MergePolicy(SERVICE_LINES.signature),
     usable=has_any("imm_norm", "ww_norm"),
     header={**_firsts(["imm_norm", "ww_norm"]), "last_day": "max(date_ds)"},
     fields={
@@ -227,6 +243,7 @@ SERVICE_ORDERS = NestedShape(
 
 FLEET_ORDERS = NestedShape(
     layout=SERVICE_LINES,
+    policy=MergePolicy(SERVICE_LINES.signature),
     usable=has_all("imm_norm"),
     derived={"prix_unitaire_ds_ds": unit_price("mt_ht_ds", "qte_ds"), "ww_norm": "CAST(NULL AS STRING)"},
     header=SERVICE_ORDERS.header,
@@ -235,6 +252,7 @@ FLEET_ORDERS = NestedShape(
 
 PURCHASE_ORDERS = NestedShape(
     layout=PURCHASE_LINES,
+    policy=MergePolicy(PURCHASE_LINES.signature),
     usable="imm_norm IS NOT NULL OR array_contains(unbound, 'imm')",
     header={
         **_firsts([name for name in (*PURCHASE_HEADER, "imm_norm", "total_ht_cb") if name != "num_bc"]),

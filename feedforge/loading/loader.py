@@ -25,6 +25,8 @@ from feedforge.sources.store import DELETED, Part
 
 log = logging.getLogger(__name__)
 
+_COUNTS = {**ACTION_COUNTS, "added": "count_if(is_new)"}
+
 
 @dataclass(frozen=True)
 class Chosen:
@@ -104,10 +106,11 @@ class Loader:
 
     def load(self, chosen: Chosen, run_time: datetime, dry_run: bool = False) -> list[LoadReport]:
         """Merge opened files into the stores, all feeds side by side."""
-        runs = [_FeedRun(feed, self.shapes[feed.name], self.store(feed), chosen, as_utc(run_time)) for feed in self.feeds]
+        run_time = as_utc(run_time)
+        runs = [_FeedRun(feed, self.shapes[feed.name], self.store(feed), chosen, run_time) for feed in self.feeds]
         if dry_run:
             return concurrently(self.spark, lambda run: run.preview(job_folder(self.spark, "dry-run")), runs)
-        reports = f"{self.folder}/reports/{as_utc(run_time):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+        reports = f"{self.folder}/reports/{run_time:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
         return concurrently(self.spark, lambda run: run.merge(f"{reports}/{run.feed.name}"), runs)
 
 
@@ -140,7 +143,7 @@ class _FeedRun:
     def _report_files(self, details: str) -> dict[str, int]:
         totals = report_files(self.feed, self.shape, self.chosen.picks, self.chosen.staged, f"{details}/files")
         if totals["problems"]:
-            log.warning("%s: %d folders or files gave nothing; see %s/files", self.feed.name, totals["problems"], details)
+            log.warning("%s: %d picks gave no rows; see %s/files", self.feed.name, totals["problems"], details)
         return totals
 
     def _incoming(self) -> Nested:
@@ -174,13 +177,13 @@ class _FeedRun:
         if stored is not None:
             purged = stored.where("superseded").selectExpr("doc_id", "'purged' AS action", f"true AS {DELETED}")
             changes = union_all([changes, purged])
-        changes, counts = observed(changes, **ACTION_COUNTS, purged="count_if(action = 'purged')", added="count_if(is_new)")
+        changes, counts = observed(changes, **_COUNTS, purged="count_if(action = 'purged')")
         self.store.add_pages(batch.pages)
         return self.store.stage(changes.where("action <> 'skipped'").drop("action", "is_new")), counts.get
 
     def _plan(self, details: str) -> dict[str, int]:
         plan = plan_merge(self._stored(), self._incoming().documents, self.shape.policy.signature)
-        plan, counts = observed(plan, **ACTION_COUNTS, purged="count_if(would_purge)", added="count_if(is_new)")
+        plan, counts = observed(plan, **_COUNTS, purged="count_if(would_purge)")
         plan.drop("is_new").write.parquet(f"{details}/plan")
         return counts.get
 
@@ -189,4 +192,5 @@ class _FeedRun:
         before = self.store.head.note.get("stored")
         if before is None:
             before = self.store.read().count() if self.store.head.parts else 0
-        return LoadReport(self.feed.name, self.run_time, stored=before + added - counts["purged"], details=details, **counts)
+        after = before + added - counts["purged"]
+        return LoadReport(self.feed.name, self.run_time, stored=after, details=details, **counts)

@@ -15,7 +15,7 @@ from feedforge.functions import label_key, literal
 from feedforge.models.scoring import TRAINING_CUT_OFF, first_word, report_scores
 from feedforge.operators.conform import compute_once
 from feedforge.operators.grouping import lookup, summarize
-from feedforge.session import job_folder, materialize, materialize_and_measure
+from feedforge.session import job_folder, materialize_and_measure
 from feedforge.sources.archive import Archive
 
 N_FEATURES = 1 << 15
@@ -64,7 +64,8 @@ class ArticleCategoryModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``."""
-        return self.pipeline.transform(rows.selectExpr("*", f"{_TOKENS} AS tokens")).selectExpr(*rows.columns, "predicted")
+        scored = self.pipeline.transform(rows.selectExpr("*", f"{_TOKENS} AS tokens"))
+        return scored.selectExpr(*rows.columns, "predicted")
 
 
 def article_category_model(

@@ -18,7 +18,7 @@ from feedforge.sources.archive import Archive
 from feedforge.sources.filesystem import Folder
 
 N_SEGMENTS = 4
-# Another start is tried while the segments leave more than this share of the variance unexplained.
+# Another start is tried while a segment is unused or more than this share of the variance is unexplained.
 MAX_UNEXPLAINED = 0.45
 SEEDS = (1, 2, 3, 4, 5)
 
@@ -60,11 +60,14 @@ class UsageSegments:
         points = finite.select(array_to_vector(F.expr(f"array({', '.join(scaling._point())})")).alias("features"))
         fits = []
         for seed in SEEDS:
-            fits.append(KMeans(k=N_SEGMENTS, seed=seed, maxIter=50, tol=0.02).fit(points))
-            if fits[-1].summary.trainingCost <= MAX_UNEXPLAINED * variance:
+            fit = KMeans(k=N_SEGMENTS, seed=seed, maxIter=100, tol=0.01).fit(points)
+            n_unused = N_SEGMENTS - sum(size > 0 for size in fit.summary.clusterSizes)
+            unexplained = fit.summary.trainingCost / variance
+            fits.append((n_unused, unexplained, sorted(centre.tolist() for centre in fit.clusterCenters())))
+            if not n_unused and unexplained <= MAX_UNEXPLAINED:
                 break
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        return replace(scaling, centres=sorted(centre.tolist() for centre in best.clusterCenters()))
+        *_, centres = min(fits)
+        return replace(scaling, centres=centres)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> UsageSegments:

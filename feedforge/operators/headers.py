@@ -30,7 +30,7 @@ def _label_keys(feed: Feed) -> str:
     return text_array(fold_label(field.label) for field in feed.fields)
 
 
-def rename_headers(table: DataFrame, feed: Feed) -> DataFrame:
+def rename_headers(table: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """Keep and rename the columns of a table that is headed by labels, such as a CSV file.
 
     Raises:
@@ -39,6 +39,7 @@ def rename_headers(table: DataFrame, feed: Feed) -> DataFrame:
     positions = {fold_label(label): position for position, label in enumerate(table.columns)}
     bound = {field.name: positions[key] for field in feed.fields if (key := fold_label(field.label)) in positions}
     require_columns(feed, list(bound))
+    bound.update({name: table.columns.index(name) for name in keep})
     numbered = table.toDF(*(f"_{position}" for position in range(len(table.columns))))
     return numbered.selectExpr(*(f"_{position} AS {name}" for name, position in bound.items()))
 

@@ -9,7 +9,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from feedforge.functions import instant, iso_date, literal, names_where
+from feedforge.functions import instant, iso_date, literal, names_where, text_array
 from feedforge.operators.conform import with_columns
 from feedforge.operators.grouping import NEWEST_FILE, last_per_key, last_value, lookup, summarize
 from feedforge.operators.sequences import ordered_scan, previous
@@ -183,7 +183,7 @@ def mark_superseded(stored: DataFrame, key: str, date: str) -> DataFrame:
 def changed_fields(before: DataFrame, after: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """``field_name``, ``old_value`` and ``new_value`` wherever two tables of text differ under one key."""
     values = f"array({', '.join(fields)})"
-    paired = before.selectExpr(*keys, f"{values} AS _old").join(after.selectExpr(*keys, f"{values} AS _new"), list(keys))
-    names = f"array({', '.join(map(literal, fields))})"
-    cells = paired.selectExpr(*keys, f"inline(arrays_zip({names}, _old, _new)) AS (field_name, old_value, new_value)")
+    old, new = before.selectExpr(*keys, f"{values} AS _old"), after.selectExpr(*keys, f"{values} AS _new")
+    each = f"inline(arrays_zip({text_array(fields)}, _old, _new)) AS (field_name, old_value, new_value)"
+    cells = old.join(new, list(keys)).selectExpr(*keys, each)
     return cells.where("old_value IS DISTINCT FROM new_value")

@@ -15,11 +15,12 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedforge.functions import canonical_json, content_signature, literal, record
 from feedforge.operators.conform import as_text, with_columns
 from feedforge.operators.grouping import lookup, summarize
-from feedforge.session import materialize, ship_with_tasks
+from feedforge.session import job_folder, materialize, ship_with_tasks, write_table
 
 ship_with_tasks(__name__)
 
@@ -73,47 +74,32 @@ def line_bytes(columns: Iterable[str]) -> str:
     return f"octet_length(concat_ws('', {', '.join(columns)})) + {sum(len(name) + 6 for name in columns)}"
 
 
-def nest_lines(
-    rows: DataFrame,
-    keys: Sequence[str],
-    layout: LineLayout,
-    header: Mapping[str, str],
-    oversized: str | None = None,
-) -> Nested:
+def nest_lines(rows: DataFrame, keys: Sequence[str], layout: LineLayout, header: Mapping[str, str]) -> DataFrame:
     """One document per ``keys``, with ``header`` aggregates, ``n_lines``, ``lines`` and a signature.
 
-    Args:
-        rows: Typed rows with ``row_no``. Repeated lines are kept.
-        keys: The columns that name a document.
-        layout: The fields and order of its lines.
-        header: Aggregates over a document's rows.
-        oversized: A boolean column that marks all rows of the documents to be paged, or None if
-            there are none.
+    ``rows`` are typed and have ``row_no``; repeated lines are kept. Every document must be known to
+    fit into a row. Use ``page_lines`` for the others.
     """
-    lined = conform_lines(rows, layout)
-    collected = f"collect_list(IF({oversized or 'false'}, NULL, struct(row_no, line)))"
-    grouped = summarize(lined, keys, **header, n_lines="count(*)", lines=collected)
+    collected = "collect_list(struct(row_no, line))"
+    grouped = summarize(conform_lines(rows, layout), keys, **header, n_lines="count(*)", lines=collected)
     entry = f"struct({', '.join(layout.sort_terms('_entry.line', '_entry.row_no'))}, _entry.line AS line)"
     ordered = with_columns(grouped, lines=f"sort_array(transform(lines, _entry -> {entry})).line")
-    documents = ordered.selectExpr("*", f"{content_signature('lines')} AS {layout.signature}")
-    if oversized is None:
-        return Nested(documents)
+    return ordered.selectExpr("*", f"{content_signature('lines')} AS {layout.signature}")
 
-    name = f"to_json(struct({', '.join(keys)})) AS document"
-    pages = materialize(_pages(lined.where(oversized).selectExpr(name, "row_no", "line"), layout))
+
+def page_lines(rows: DataFrame, keys: Sequence[str], layout: LineLayout, header: Mapping[str, str]) -> Nested:
+    """``nest_lines`` for documents of any size, whose lines become pages instead of a column."""
+    named = conform_lines(rows, layout).selectExpr("*", f"to_json(struct({', '.join(keys)})) AS document")
+    lined = write_table(named, job_folder(rows.sparkSession, "oversized-lines"))
+    pages = materialize(_pages(lined, layout))
     signatures = materialize(_page_signatures(pages))
-    signed = lookup(documents.selectExpr("*", name), signatures, ["document"], "left")
-    patched = with_columns(
-        signed,
-        lines="IF(signature IS NULL, lines, NULL)",
-        **{layout.signature: f"coalesce(signature, {layout.signature})"},
-    )
+    headers = summarize(lined, ["document", *keys], **header, n_lines="count(*)")
+    documents = headers.join(signatures.withColumnRenamed("signature", layout.signature), "document")
+
     distinct = summarize(signatures, ["signature"], document="min(document)")
     lines = f"from_json(concat('[', text, ']'), {literal(f'ARRAY<{layout.line_type}>')}) AS lines"
-    return Nested(
-        patched.drop("document", "signature"),
-        lookup(pages, distinct, ["document"]).selectExpr("signature", "page_no", lines),
-    )
+    filed = lookup(pages, distinct, ["document"]).selectExpr("signature", "page_no", lines)
+    return Nested(documents.drop("document"), filed)
 
 
 def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[str]]]:
@@ -150,10 +136,9 @@ def _pages(lined: DataFrame, layout: LineLayout) -> DataFrame:
             for page_no, text in enumerate(_cut(texts, page_bytes), first_page):
                 yield pa.record_batch({"document": [document], "page_no": [page_no], "text": [text]})
 
-    terms = {f"_term{i}": term for i, term in enumerate(layout.sort_terms())}
-    texts = with_columns(lined, **terms, text=canonical_json("line"))
-    ordered = texts.sort("document", *terms).select("document", "text")
-    return ordered.mapInArrow(cut_pages, "document string, page_no bigint, text string")
+    ordered = lined.sort("document", *map(F.expr, layout.sort_terms()))
+    texts = ordered.selectExpr("document", f"{canonical_json('line')} AS text")
+    return texts.mapInArrow(cut_pages, "document string, page_no bigint, text string")
 
 
 def _page_signatures(pages: DataFrame) -> DataFrame:

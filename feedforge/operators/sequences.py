@@ -74,14 +74,17 @@ def ordered_scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **f
         functions: New columns, from ``previous``, ``following``, ``running_sum`` and ``max_before``.
     """
     rows, found = materialize_and_measure(rows, n_rows="count(*)")
-    placed = rows.selectExpr("*", f"struct({', '.join(keys)}) AS _key", f"struct({', '.join(order)}) AS _order")
-    if found["n_rows"] > MAX_WINDOW_ROWS:
-        if not summarize(rows, keys, n="count(*)").where(f"n > {MAX_WINDOW_ROWS}").isEmpty():
-            return _scan_in_blocks(placed, functions).selectExpr(*rows.columns, *functions)
+    if found["n_rows"] > MAX_WINDOW_ROWS and _has_long_history(rows, keys):
+        placed = rows.selectExpr("*", f"struct({', '.join(keys)}) AS _key", f"struct({', '.join(order)}) AS _order")
+        return _scan_in_blocks(placed, functions).selectExpr(*rows.columns, *functions)
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
     return rows.selectExpr("*", *_within(functions, window))
 
 
+def _has_long_history(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return summarize(rows, keys, n_rows="count(*)").where(f"n_rows > {MAX_WINDOW_ROWS}").count() > 0
+
+
 def _within(functions: dict[str, ScanFunction], window: str) -> list[str]:
     return [f"{f.within.format(value=f.value, window=window)} AS {name}" for name, f in functions.items()]
 
@@ -91,15 +94,14 @@ def _scan_in_blocks(placed: DataFrame, functions: dict[str, ScanFunction]) -> Da
     # Range bounds are estimated anew by every job, so the blocks are pinned before they are used twice.
     blocks = materialize(placed.repartitionByRange("_key", "_order").withColumn("_block", F.spark_partition_id()))
 
-    ends = summarize(blocks, ["_block"], ends="array(min(_key), max(_key))").selectExpr("_block", "explode(ends) AS _key")
-    summaries = summarize(
-        lookup(blocks, ends, ["_key", "_block"], "left_semi"),
-        ["_key", "_block"],
-        **{name: f.summary.format(value=f.value) for name, f in functions.items()},
-    )
+    ends = summarize(blocks, ["_block"], ends="array(min(_key), max(_key))")
+    at_borders = lookup(blocks, ends.selectExpr("_block", "explode(ends) AS _key"), ["_key", "_block"], "left_semi")
+    summaries = {name: f.summary.format(value=f.value) for name, f in functions.items()}
     across = "PARTITION BY _key ORDER BY _block"
-    handed = summaries.selectExpr(
-        "_key", "_block", *(f"{f.across.format(value=name, window=across)} AS _handed_{name}" for name, f in functions.items())
+    handed = summarize(at_borders, ["_key", "_block"], **summaries).selectExpr(
+        "_key",
+        "_block",
+        *(f"{f.across.format(value=name, window=across)} AS _handed_{name}" for name, f in functions.items()),
     )
 
     inside = "PARTITION BY _key, _block ORDER BY _order"

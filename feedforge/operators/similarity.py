@@ -41,7 +41,8 @@ def similar_sets(rows: DataFrame, owner: str, member: str, threshold: float) ->
     signatures = summarize(buckets, ["owner"], bands="sort_array(collect_list(struct(band, bucket))).bucket")
 
     def filed(side: str) -> DataFrame:
-        return signatures.selectExpr(f"owner AS {side}", f"bands AS bands_{side}", "posexplode(bands) AS (band, bucket)")
+        named = signatures.selectExpr(f"owner AS {side}", f"bands AS bands_{side}")
+        return named.selectExpr("*", f"posexplode(bands_{side}) AS (band, bucket)")
 
     met_before = "arrays_overlap(slice(bands_a, 1, band), slice(bands_b, 1, band))"
     pairs = lookup(filed("a"), filed("b"), ["band", "bucket"]).where(f"a < b AND NOT {met_before}").select("a", "b")

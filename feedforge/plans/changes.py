@@ -59,7 +59,8 @@ def service_line_changes(spark: SparkSession, archive: str, runs: TwoRuns = QUAR
         for run, run_time in enumerate(runs)
     )
     lines = SERVICE_ORDERS.usable_lines(lookup(tables.raw(SERVICE), picks, ["file_id"]), SERVICE)
-    counted = materialize(summarize(read_cells(lines, SERVICE, kind), ["nds_ds", "run", *NEWEST_FILE, *kind], n="count(*)"))
+    typed = read_cells(lines, SERVICE, kind)
+    counted = materialize(summarize(typed, ["nds_ds", "run", *NEWEST_FILE, *kind], n="count(*)"))
 
     newest = {f"file_{run}": f"max(IF(run = {run}, struct({', '.join(NEWEST_FILE)}), NULL)).file_id" for run in (0, 1)}
     in_both = summarize(counted, ["nds_ds"], **newest).where("file_0 <> file_1")

@@ -41,9 +41,8 @@ def vehicle_identity_resolution(spark: SparkSession, archive: str, output: str |
     tables = Archive(spark, archive)
     prefixed = ", ".join(f"concat('{name}:', {name}_norm)" for name in IDENTIFIERS)
     rows = union_all(tables.accepted_rows(feed, *feed.identifier_keys) for feed in (REGISTER, CONTRACTS))
-    links = materialize(
-        rows.selectExpr(f"explode(array_compact(array({prefixed}))) AS node", f"coalesce({prefixed}) AS other").distinct()
-    )
+    to_first = rows.selectExpr(f"explode(array_compact(array({prefixed}))) AS node", f"coalesce({prefixed}) AS other")
+    links = materialize(to_first.distinct())
     members = links.select("node").distinct().join(connected_components(links), "node", "left")
     members = members.selectExpr("node AS identifier", "coalesce(component, node) AS group_id")
     groups = summarize(members, ["group_id"], n_identifiers="count(*)", n_vins="count_if(identifier LIKE 'vin:%')")
@@ -102,7 +101,8 @@ def resolve_vehicles(sightings: DataFrame, previous: DataFrame | None = None) ->
     claims = rooted.join(previous.select("identifier", "vehicle_uid"), "identifier")
     heirs = last_per_key(claims, ["vehicle_uid"], [_STRENGTH, "weight", "identifier"])
     inherited = last_per_key(heirs, ["root"], [_STRENGTH, "weight", "identifier"]).select("root", "vehicle_uid")
-    return lookup(rooted, inherited, ["root"], "left").selectExpr(f"coalesce(vehicle_uid, {fresh}) AS vehicle_uid", *kept)
+    carried = lookup(rooted, inherited, ["root"], "left")
+    return carried.selectExpr(f"coalesce(vehicle_uid, {fresh}) AS vehicle_uid", *kept)
 
 
 def _attribute(records: DataFrame, key: list[str], identities: DataFrame) -> DataFrame:
@@ -138,12 +138,9 @@ def _events(tables: Archive, identities: DataFrame, folder: str) -> DataFrame:
 def _descriptions(tables: Archive, identities: DataFrame) -> DataFrame:
     """What the current register and contract rows say about each vehicle."""
     keys = ("imm", "vin_norm", "ww_norm")
-    rows = union_all(
-        [
-            tables.current_rows(REGISTER, *keys, "modele", "etat_vehicule", "date_mec").selectExpr("*", "true AS listed"),
-            tables.current_rows(CONTRACTS, *keys, "client", "date_fin_cp").selectExpr("*", "false AS listed"),
-        ]
-    )
+    register = tables.current_rows(REGISTER, *keys, "modele", "etat_vehicule", "date_mec")
+    contracts = tables.current_rows(CONTRACTS, *keys, "client", "date_fin_cp")
+    rows = union_all([register.selectExpr("*", "true AS listed"), contracts.selectExpr("*", "false AS listed")])
     named = compute_once(rows, identifiers=_IDENTIFIERS).drop("vehicle_key", *keys)
     return materialize(_attribute(named, ["listed", "file_id", "row_no"], identities))
 

@@ -80,8 +80,8 @@ def vehicle_register(
     spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS, output: str | None = None
 ) -> DataFrame:
     """Load the register into one document per plate, else chassis number, else provisional plate."""
-    documents = _loaded(spark, archive, REGISTER, runs, output)
-    return documents.selectExpr("doc_id", "vehicle_id", *REGISTER.columns, *REGISTER.identifier_keys, "doc_sig", *STAMPS)
+    fields = [*REGISTER.columns, *REGISTER.identifier_keys, "doc_sig", *STAMPS]
+    return _loaded(spark, archive, REGISTER, runs, output).selectExpr("doc_id", "vehicle_id", *fields)
 
 
 def replacement_vehicles(

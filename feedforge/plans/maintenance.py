@@ -70,8 +70,9 @@ def backfill_service_orders(spark: SparkSession, archive: str, output: str | Non
 
     store = DocumentStore(spark, f"{job_folder(spark, 'stores', output)}/{SERVICE.name}")
     store.add_pages(nested.pages)
-    store.replace(rebuilt.drop("n_updated", "n_skipped"))
-    return rebuilt.select("doc_id", "file_id", "vehicle_id", "n_lines", "lines_sig", *merge.STAMPS, "n_updated", "n_skipped")
+    counts = ("n_updated", "n_skipped")
+    store.replace(rebuilt.drop(*counts))
+    return rebuilt.select("doc_id", "file_id", "vehicle_id", "n_lines", "lines_sig", *merge.STAMPS, *counts)
 
 
 def backfill_accident_claims(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
@@ -103,8 +104,8 @@ def sparse_document_export(spark: SparkSession, archive: str, output: str | None
     fields, folder = documents.columns, job_folder(spark, "loan-documents", output)
     checks = {"n_documents": "count(*)", "content": f"to_json({multiset_fingerprint('hashes')})"}
     hashed, written = observed(compute_once(documents, hashes=row_hashes(fields)), **checks)
-    text = canonical_json(record(as_text(documents, fields)), keep_nulls=False, unquoted=REPLACEMENTS.columns_of(NUMBER))
-    hashed.selectExpr(text).write.text(folder)
+    texts, numbers = record(as_text(documents, fields)), REPLACEMENTS.columns_of(NUMBER)
+    hashed.selectExpr(canonical_json(texts, keep_nulls=False, unquoted=numbers)).write.text(folder)
 
     parsed = f"from_json(value, '{documents.schema.simpleString()}')"
     lines = compute_once(spark.read.text(folder, lineSep="\n"), document=parsed).selectExpr("value", "document.*")

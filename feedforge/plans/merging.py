@@ -67,6 +67,7 @@ def keyed_table_write(
     """
     tables, store = Archive(spark, archive), KeyedStore(spark, job_folder(spark, "register", output))
     for run_time in runs:
-        changes = merge.merge_changes(store.read(), incoming_documents(tables, REGISTER, run_time), MergePolicy(), run_time)
+        batch = incoming_documents(tables, REGISTER, run_time)
+        changes = merge.merge_changes(store.read(), batch, MergePolicy(), run_time)
         store.write(changes.where("action <> 'skipped'").drop("action", "is_new"))
     return store.last_written().drop(DELETED)

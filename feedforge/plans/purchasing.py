@@ -95,7 +95,8 @@ def purchase_origin_chains(spark: SparkSession, archive: str) -> DataFrame:
     orders = materialize(order_facts(Archive(spark, archive), PURCHASES, "origin_order_cb", "amount"))
     citing = orders.selectExpr("num_bc AS node", "origin_order_cb AS parent")
     paths = trace_roots(lookup(citing, orders.selectExpr("num_bc AS parent"), ["parent"]))
-    placed = orders.join(paths.selectExpr("node AS num_bc", "struct(root, depth) AS path"), "num_bc", "left").selectExpr(
+    follow_ups = paths.selectExpr("node AS num_bc", "struct(root, depth) AS path")
+    placed = orders.join(follow_ups, "num_bc", "left").selectExpr(
         "*", "IF(path IS NULL, num_bc, path.root) AS root_num_bc", "IF(path IS NULL, 0, int(path.depth)) AS depth"
     )
     chains = summarize(

@@ -79,7 +79,8 @@ def contract_end_mileage(spark: SparkSession, archive: str, today: date = QUARTE
 
 def replacement_spells(spark: SparkSession, archive: str) -> DataFrame:
     """Merge each vehicle's overlapping loans into spells off the road, beside the days that were typed in."""
-    loans = Archive(spark, archive).current_rows(REPLACEMENTS, "imm_norm", "date_debut_rl", "date_fin_rl", "nbr_jours_rl")
+    tables = Archive(spark, archive)
+    loans = tables.current_rows(REPLACEMENTS, "imm_norm", "date_debut_rl", "date_fin_rl", "nbr_jours_rl")
     starts = summarize(
         loans.where("imm_norm IS NOT NULL AND date_debut_rl <= date_fin_rl"),
         ["imm_norm", "date_debut_rl"],

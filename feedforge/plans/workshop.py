@@ -86,9 +86,9 @@ def odometer_anomalies(spark: SparkSession, archive: str) -> DataFrame:
 def repeat_repairs(spark: SparkSession, archive: str) -> DataFrame:
     """Articles fitted to the same vehicle again within the warranty, with the workshop that fitted them before."""
     tables = Archive(spark, archive)
-    orders = order_facts(tables, SERVICE, "imm_norm", "date_ds", "fournisseur_ds").dropna(subset=["imm_norm", "date_ds"])
+    orders = order_facts(tables, SERVICE, "imm_norm", "date_ds", "fournisseur_ds")
     codes = tables.accepted_rows(SERVICE, "nds_ds", "code_art").select("nds_ds", "file_id", "code_art").dropna()
-    uses = lookup(codes.distinct(), orders, ["nds_ds", "file_id"])
+    uses = lookup(codes.distinct(), orders.dropna(subset=["imm_norm", "date_ds"]), ["nds_ds", "file_id"])
     paired = ordered_scan(
         uses.drop("feed", "file_id"),
         ["imm_norm", "code_art"],
@@ -112,8 +112,9 @@ def service_cost_recharge(spark: SparkSession, archive: str) -> DataFrame:
     """
     tables = Archive(spark, archive)
     orders = materialize(order_facts(tables, SERVICE, "imm_norm", "date_ds", "cost"))
+    last_possible_day = f"DATE'{SERVICE.years[1]}-12-31'"
     contracts = tables.current_rows(CONTRACTS, "imm_norm", "client", "date_debut_cp", "date_fin_cp").selectExpr(
-        "imm_norm", "row_no", "client", "date_debut_cp", f"coalesce(date_fin_cp, DATE'{SERVICE.years[1]}-12-31') AS ends"
+        "imm_norm", "row_no", "client", "date_debut_cp", f"coalesce(date_fin_cp, {last_possible_day}) AS ends"
     )
     covered = covering_periods(
         orders, "date_ds", contracts, "date_debut_cp", "ends", "imm_norm", ["date_debut_cp", FIRST_ROW]

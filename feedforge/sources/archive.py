@@ -55,7 +55,9 @@ class Archive:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         n_files, n_bytes = Folder(self.spark, self.location(name)).measure()
-        return rows.repartition(cores, *map(F.expr, spread_by)) if n_files < cores and n_bytes in _SPREAD_BYTES else rows
+        if n_files < cores and n_bytes in _SPREAD_BYTES:
+            return rows.repartition(cores, *map(F.expr, spread_by))
+        return rows
 
     @cached_property
     def listing(self) -> DataFrame:

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import Feed
-from feedforge.functions import literal, text_array
-from feedforge.operators.conform import with_columns
+from feedforge.functions import instant, literal, text_array
+from feedforge.operators.conform import as_text, with_columns
 from feedforge.operators.grouping import lookup
-from feedforge.operators.headers import bind_headers, bound_rows, per_feed, require_columns, under_columns
+from feedforge.operators.headers import (
+    bind_headers,
+    bound_rows,
+    per_feed,
+    rename_headers,
+    require_columns,
+    under_columns,
+)
+from feedforge.operators.routing import XLSX_MIME_TYPE
 from feedforge.session import job_folder, write_table
 from feedforge.sources.archive import Archive
 from feedforge.sources.folders import list_files
@@ -87,10 +96,10 @@ class StagedSheets:
 
 @dataclass(frozen=True)
 class StagedTables:
-    """Files whose rows lie in an archive's feed tables. ``unbound`` has the columns that each table lacks."""
+    """Chosen files whose rows lie in a table per feed. ``unbound`` has the columns that each table lacks."""
 
-    archive: Archive
     chosen: DataFrame
+    tables: Callable[[Feed], DataFrame]
     unbound: Mapping[Feed, Sequence[str]]
 
     @property
@@ -108,7 +117,7 @@ class StagedTables:
 
     def rows(self, feed: Feed) -> DataFrame:
         files = self.chosen.where(f"feed = {literal(feed.name)}").select("file_id", "modified_time")
-        found = lookup(self.archive.raw(feed), files, ["file_id"])
+        found = lookup(self.tables(feed), files, ["file_id"])
         return found.selectExpr("*", f"{text_array(self.unbound[feed])} AS unbound")
 
 
@@ -144,7 +153,7 @@ class RowTables(_Archived):
         return [name for name in feed.columns if name not in self._stored_columns[feed.table]]
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
-        return StagedTables(self.archive, files, {feed: self._unbound(feed) for feed in feeds})
+        return StagedTables(files, self.archive.raw, {feed: self._unbound(feed) for feed in feeds})
 
 
 class SheetTable(_Archived):
@@ -177,3 +186,33 @@ class WorkbookFolder:
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
         return stage_workbooks(files.repartition(self.spark.sparkContext.defaultParallelism, "path"), feeds)
+
+
+class LabelledTable:
+    """One export that is a DataFrame already, with a sheet's labels as column names and a ``row_no``.
+
+    Its columns may be typed; numbers and dates are read like those of a workbook. It is listed as a
+    workbook with the given name and time.
+    """
+
+    def __init__(self, table: DataFrame, file_name: str, modified_time: datetime) -> None:
+        self.spark = table.sparkSession
+        self.table = table
+        self.listing = self.spark.range(1, numPartitions=1).selectExpr(
+            "id AS file_id",
+            "id AS folder_id",
+            f"{literal(file_name)} AS file_name",
+            f"'{XLSX_MIME_TYPE}' AS mime_type",
+            f"{instant(modified_time)} AS modified_time",
+            "bigint(NULL) AS size_bytes",
+            "false AS trashed",
+        )
+
+    def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
+        bound = {feed: rename_headers(self.table, feed, "row_no") for feed in feeds}
+
+        def raw(feed: Feed) -> DataFrame:
+            return with_columns(bound[feed], file_id="0L", **as_text(bound[feed], feed.columns))
+
+        unbound = {feed: [name for name in feed.columns if name not in bound[feed].columns] for feed in feeds}
+        return StagedTables(files, raw, unbound)

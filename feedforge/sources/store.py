@@ -133,8 +133,8 @@ class KeyedStore(AppendTable):
     def _compact(self) -> None:
         """Fold the change sets into one; the snapshot is rewritten only once they are half its size."""
         snapshot, *change_sets = self.head.parts
-        snapshot_bytes, *change_bytes = (Folder(self.spark, self.location(name)).measure()[1] for name in self.head.parts)
-        if 2 * sum(change_bytes) >= snapshot_bytes:
+        sizes = {name: Folder(self.spark, self.location(name)).measure()[1] for name in self.head.parts}
+        if 2 * sum(sizes[name] for name in change_sets) >= sizes[snapshot]:
             self.replace(self.read(), self.head.note)
         else:
             folded = self.stage(self._folded(change_sets))

@@ -21,7 +21,8 @@ WINDOW_KEY = ("feed", "window_start")
 
 def keep_feed_arrivals(listing: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``windows`` at the number and size of each feed's accepted files in every seven days."""
-    files = route_files(listing, FEEDS).selectExpr("*", "window(modified_time, '7 days', '1 day').start AS window_start")
+    week = "window(modified_time, '7 days', '1 day')"
+    files = route_files(listing, FEEDS).selectExpr("*", f"{week}.start AS window_start")
     windows = summarize(
         files,
         WINDOW_KEY,

@@ -38,7 +38,7 @@ def keep_new_fleet_lines(rows: DataFrame, listing: DataFrame, folder: str) -> Da
     signature = content_signature(record(as_text(lines, LINE_IDENTITY)))
 
     def step(touched: DataFrame, batch_id: int) -> None:
-        new = touched.where("first_seen = last_seen").selectExpr(f"{signature} AS line_sig", *LINE_IDENTITY, "first_seen")
+        new = touched.where("first_seen = last_seen").drop("last_seen").selectExpr(f"{signature} AS line_sig", "*")
         log = AppendTable(touched.sparkSession, f"{folder}/lines")
         # Even a repeated batch has to be computed, or Spark would not save its state.
         part = log.stage(new)
@@ -79,9 +79,8 @@ def keep_workshop_visits(rows: DataFrame, listing: DataFrame, folder: str) -> Da
         store = KeyedStore(batch.sparkSession, f"{folder}/visits", VISIT_KEY)
         touched = materialize(_touched_visits(log.last_written(), store.read()))
         days = touched.selectExpr(*VISIT_KEY, "last_day", "explode(sequence(first_day, last_day)) AS date_ds")
-        visits = summarize(
-            lookup(log.read(), days, ["imm_norm", "date_ds"]), [*VISIT_KEY, "last_day"], n_orders="count(DISTINCT nds_ds)"
-        )
+        during = lookup(log.read(), days, ["imm_norm", "date_ds"])
+        visits = summarize(during, [*VISIT_KEY, "last_day"], n_orders="count(DISTINCT nds_ds)")
         absorbed = touched.selectExpr("imm_norm", "explode(absorbs) AS first_day", f"true AS {DELETED}")
         store.write(union_all([visits, absorbed]))
 
@@ -96,8 +95,9 @@ def keep_claim_loan_pairs(claims: DataFrame, loans: DataFrame, listing: DataFram
     """
 
     def sightings(rows: DataFrame, feed: Feed, day: str) -> DataFrame:
-        read = rows_of_files(rows, feed_files(listing, feed), feed, ["imm_norm", day, feed.record_key])
-        return read.selectExpr(f"{feed is CLAIMS} AS is_claim", "imm_norm", f"{day} AS day", f"{feed.record_key} AS number")
+        number = feed.record_key
+        read = rows_of_files(rows, feed_files(listing, feed), feed, ["imm_norm", day, number])
+        return read.selectExpr(f"{feed is CLAIMS} AS is_claim", "imm_norm", f"{day} AS day", f"{number} AS number")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         log = append_once(batch.distinct(), f"{folder}/sightings", batch_id)

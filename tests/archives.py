@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import DATE, FEEDS, NUMBER, Feed, Field
 from feedforge.operators.routing import XLSX_MIME_TYPE
@@ -25,26 +26,40 @@ SCHEMAS = {
     "stored_contracts": STORED_CONTRACT_SCHEMA,
     **{feed.table: feed.schema for feed in FEEDS},
 }
+
+
+def utc(text: str) -> datetime:
+    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+
 _TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "string": pa.string(),
     "binary": pa.binary(),
     "boolean": pa.bool_(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
 }
 
 
-def utc(text: str) -> datetime:
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+def _arrow(rows: Iterable[Row | Sequence], schema: str) -> pa.Table:
+    types = {name: _TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
+    named = [row if isinstance(row, Mapping) else dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(types))
+
+
+def frame(spark: SparkSession, rows: Iterable[Row | Sequence], schema: str) -> DataFrame:
+    """A small DataFrame that, unlike one made from a list, starts no Python workers."""
+    return spark.createDataFrame(_arrow(rows, schema))
 
 
 def write_rows(path: Path, table: str, rows: Iterable[Row]) -> None:
     """One Parquet file with an archive table's schema; cells that a row leaves out are null."""
-    columns = (column.split() for column in SCHEMAS[table].split(", "))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), pa.schema({name: _TYPES[kind] for name, kind in columns})), path)
+    pq.write_table(_arrow(rows, SCHEMAS[table]), path)
 
 
 def write_archive(folder: Path, **tables: Iterable[Row]) -> str:
@@ -67,7 +82,9 @@ def in_file(file_id: int, *rows: Row) -> list[Row]:
 
 _BLANKS = [None, None, "", " ", "N/A", "\xa0", "_x0001_"]
 _WORDS = ["a", "A", "ab", "b", "é", 'say "x"', "back\\slash", "\\u001F", "c\x1bd", "x_x000A_y", "_xD83D__xDE97_", "ＡB"]
-_NUMBERS = ["0", "-0", "1", "1.0", "2", "2", "10", "0.1", "-3", "250.005", "9000", "1e7", "3e-5", "1e21", "1,5", "1e999"]
+_NUMBERS = [
+    "0", "-0", "1", "1.0", "2", "2", "10", "0.1", "-3", "250.005", "9000", "1e7", "3e-5", "1e21", "1,5", "1e999"
+]
 _CHOICES = {
     "imm": ["1-A-1", "1a1", "1-A-1", "1-B-1", "11-A-1", "1-أ-1", "1-ب-1", "22-C-3", "2-C-3", "7-Z-77", "ww1", "---"],
     "vin": [f"ZZ0000000{n}" for n in range(1, 7)] + ["zz-00000001", "inconnu"],
@@ -90,7 +107,9 @@ _NAMES = {
     "rl": ["RL 1.xlsx", "remplacement sin.xlsx"],
     "sin": ["SIN.xlsx"],
 }
-_TIMES = ["2025-01-05", "2025-02-01", "2025-03-31T23:59:59", "2025-04-01", "2025-05-20", "2025-06-30T12:00", "2025-07-01"]
+_TIMES = [
+    "2025-01-05", "2025-02-01", "2025-03-31T23:59:59", "2025-04-01", "2025-05-20", "2025-06-30T12:00", "2025-07-01"
+]
 
 
 def _messy_cell(chance: random.Random, field: Field) -> str | None:
@@ -99,7 +118,9 @@ def _messy_cell(chance: random.Random, field: Field) -> str | None:
     if field.kind is DATE:
         day = date(2024, 12, 1) + timedelta(days=chance.choice([chance.randrange(6), chance.randrange(60), 300]))
         serial = (day - date(1899, 12, 30)).days
-        spellings = [str(day), f"{day:%d/%m/%Y}", f"{day:%d.%m.%y} 10:30", f"{serial}.5", f"{day:%d %b %Y}", "31/02/2024"]
+        spellings = [
+            str(day), f"{day:%d/%m/%Y}", f"{day:%d.%m.%y} 10:30", f"{serial}.5", f"{day:%d %b %Y}", "31/02/2024"
+        ]
         return chance.choice(spellings)
     return chance.choice(_CHOICES.get(field.name, _NUMBERS if field.kind is NUMBER else _WORDS))
 
@@ -141,7 +162,9 @@ def messy_tables(seed: int) -> dict[str, list[Row]]:
             file_id, rows = next(file_ids), _messy_export(chance, feed, exports)
             exports.append(rows)
             flaws = [{"trashed": True}, {"mime_type": "text/csv"}, {"file_name": "DS_1.xlsx"}, {"file_name": "CP.xls"}]
-            flaw = chance.choice([{}] * 16 + [*flaws, {"size_bytes": 0}, {"size_bytes": None}, {"file_id": next(file_ids)}])
+            flaw = chance.choice(
+                [{}] * 16 + [*flaws, {"size_bytes": 0}, {"size_bytes": None}, {"file_id": next(file_ids)}]
+            )
             name, modified, folder_id = chance.choice(_NAMES[feed.name]), chance.choice(_TIMES), chance.randrange(3)
             tables["export_files"].append({**listed(file_id, name, modified, folder_id), **flaw})
             tables[feed.table] += in_file(file_id, *rows)
@@ -159,7 +182,9 @@ def messy_tables(seed: int) -> dict[str, list[Row]]:
             {
                 "doc_id": doc_id,
                 "imm_norm": chance.choice(["1a1", "1b1", "11", "22c3", "", None]),
-                "date_fin_cp": chance.choice(["2024-12-01", "2024-12-01", "1999-01-01", "2044-01-01", "2024-2-3", "", None]),
+                "date_fin_cp": chance.choice(
+                    ["2024-12-01", "2024-12-01", "1999-01-01", "2044-01-01", "2024-2-3", "", None]
+                ),
                 "client": chance.choice(_WORDS),
                 "remark": chance.choice(["kept", None]),
                 "doc_sig": chance.choice(["old", None]),

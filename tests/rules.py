@@ -32,4 +32,5 @@ def shortest(number: float) -> str:
 
 
 def signature(value: Any) -> str:
-    return hashlib.sha256(json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode(value).encode()).hexdigest()
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return hashlib.sha256(text.encode()).hexdigest()

@@ -41,7 +41,9 @@ def _cell(address: str, value: Cell) -> str:
 
 def _sheet(rows: Sequence[Sequence[Cell]]) -> str:
     return "".join(
-        f'<row r="{number}">' + "".join(_cell(f"{name}{number}", value) for name, value in zip(_COLUMNS, row)) + "</row>"
+        f'<row r="{number}">' + "".join(
+            _cell(f"{name}{number}", value) for name, value in zip(_COLUMNS, row)
+        ) + "</row>"
         for number, row in enumerate(rows, 1)
         if row
     )
@@ -67,14 +69,18 @@ def workbook(
         + "</Relationships>",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>" + "".join(f"<si>{item}</si>" for item in shared_strings) + "</sst>",
         "xl/styles.xml": f"<styleSheet {_MAIN}><numFmts>"
-        + "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(code)}/>' for n, code in enumerate(number_formats, 164))
+        + "".join(
+            f'<numFmt numFmtId="{n}" formatCode={quoteattr(code)}/>' for n, code in enumerate(number_formats, 164)
+        )
         + "</numFmts><cellXfs>"
         + "".join(f'<xf numFmtId="{n}"/>' for n in (0, 14, *range(164, 164 + len(number_formats))))
         + "</cellXfs></styleSheet>",
     }
     for name, rows in sheets.items():
         data = rows if isinstance(rows, str) else _sheet(rows)
-        parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
+        parts[
+            f"xl/worksheets/sheet{numbers[name]}.xml"
+        ] = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as package:
         for name, text in parts.items():
@@ -102,7 +108,9 @@ def read_naively(content: bytes) -> dict[str, dict[int, list[str | None]]] | Non
         value = re.search(r"(?s)<v>(.*)</v>", body)
         if not value or 't="e"' in attributes:
             return None
-        for marker, read in {'t="s"': lambda v: strings[int(v)], 't="b"': lambda v: str(v == "1"), 't="str"': str}.items():
+        for marker, read in {
+            't="s"': lambda v: strings[int(v)], 't="b"': lambda v: str(v == "1"), 't="str"': str
+        }.items():
             if marker in attributes:
                 return read(html.unescape(value[1]))
         if re.search('s="[123]"', attributes):

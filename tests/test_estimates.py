@@ -28,7 +28,9 @@ def test_vehicles_serviced(spark, archive):
 
 def test_summaries_of_later_exports_merge_with_stored_ones(spark):
     def summary(first, last):
-        rows = spark.range(first, last).selectExpr("'ds' AS feed", "string(id) AS imm_norm", "DATE'2024-03-04' AS date_ds")
+        rows = spark.range(first, last).selectExpr(
+            "'ds' AS feed", "string(id) AS imm_norm", "DATE'2024-03-04' AS date_ds"
+        )
         return estimates.plate_summaries(rows)
 
     merged = estimates.vehicles_per_period(summary(0, 200_000).union(summary(100_000, 300_000))).first()
@@ -37,7 +39,9 @@ def test_summaries_of_later_exports_merge_with_stored_ones(spark):
 
 @on_both_archives
 def test_price_quantiles(spark, archive):
-    statement = "SELECT code_art, list(price ORDER BY price) FROM ds_costed WHERE price > 0 AND code_art NOTNULL GROUP BY 1"
+    statement = """
+        SELECT code_art, list(price ORDER BY price) FROM ds_costed WHERE price > 0 AND code_art NOTNULL GROUP BY 1
+    """
     exact, found = dict(ask(archive, statement)), rows_of(estimates.approx_price_quantiles(spark, archive))
     assert sorted(row[0] for row in found) == sorted(exact)
     for code, n_rows, *band in found:
@@ -50,7 +54,9 @@ def test_price_quantiles(spark, archive):
 @on_both_archives
 def test_heavy_keys(spark, archive):
     ((n_all,),) = ask(archive, "SELECT count(*) FROM service_lines")
-    counted = "SELECT (name, value), count(*) FROM (UNPIVOT ds_typed ON imm_norm, nds_ds, code_art, fournisseur_ds) GROUP BY 1"
+    counted = """
+        SELECT (name, value), count(*) FROM (UNPIVOT ds_typed ON imm_norm, nds_ds, code_art, fournisseur_ds) GROUP BY 1
+    """
     exact = dict(ask(archive, counted))
     found = {(column, value): n for column, value, n in rows_of(estimates.approx_heavy_keys(spark, archive))}
     assert {key for key, n in exact.items() if n >= 0.01 * n_all} <= set(found)
@@ -60,7 +66,11 @@ def test_heavy_keys(spark, archive):
 @on_both_archives
 def test_similar_exports(spark, archive):
     files = ask(archive, "SELECT file_id, list(nds_ds) FROM ds_typed WHERE nds_ds IS NOT NULL GROUP BY 1")
-    exact = {(a, b): len({*left} & {*right}) / len({*left, *right}) for (a, left), (b, right) in combinations(sorted(files), 2)}
+    exact = {
+        (a, b): len(
+            {*left} & {*right}
+        ) / len({*left, *right}) for (a, left), (b, right) in combinations(sorted(files), 2)
+    }
     found = {(a, b): similarity for a, b, similarity in rows_of(estimates.approx_similar_exports(spark, archive))}
     assert found and {pair for pair, similarity in exact.items() if similarity >= 0.8} <= set(found)
     assert all(exact[pair] >= 0.6 and abs(similarity - exact[pair]) <= 0.15 for pair, similarity in found.items())

@@ -6,31 +6,33 @@ import random
 import struct
 from datetime import date
 
-import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from feedforge import functions
 from tests import rules
+from tests.archives import frame
 
 # Each example is a whole column, because a Spark job per value would take too long.
 by_column = settings(
     max_examples=5, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
 )
-_PIECES = ["_x", "_", "000A_", "_x005F_", "_xD83D_", "_xde97_", "_x0022_", "_x005c_", "_x00A0_", "\\", "u001F", '"', " "]
+_PIECES = [
+    "_x", "_", "000A_", "_x005F_", "_xD83D_", "_xde97_", "_x0022_", "_x005c_", "_x00A0_", "\\", "u001F", '"', " "
+]
 _PIECES += ["\t", "\n", "\xa0", "\x1c", "\x85", " ", "NULL", "a", "é", "$1"]
 texts = st.lists(st.sampled_from(_PIECES) | st.characters(codec="utf-8"), max_size=8).map("".join)
 columns = st.lists(texts, min_size=80, max_size=80)
 
 
-def applied(spark, function, values, kind=pa.string()):
-    table = spark.createDataFrame(pa.table({"cell": pa.array(values, kind)})).repartition(1, "cell")
+def applied(spark, function, values, kind="string"):
+    table = frame(spark, zip(values), f"cell {kind}").repartition(1, "cell")
     results = dict(table.selectExpr("cell", function("cell")).collect())
     return [results[value] for value in values]
 
 
-def check(spark, function, cases, kind=pa.string()):
+def check(spark, function, cases, kind="string"):
     assert dict(zip(cases, applied(spark, function, list(cases), kind))) == cases
 
 
@@ -66,7 +68,7 @@ def test_clean_text_agrees_with_python(spark, values):
 def test_clean_all_takes_its_short_cut_only_for_tidy_rows(spark):
     cells = ["a", "a b", "", " ", " a", "a ", "a  b", "NA", "a_x0020_", "\xa0", None]
     rows = [([first, second, third],) for first in cells for second in cells for third in cells]
-    results = spark.createDataFrame(rows, "cells array<string>").selectExpr("cells", functions.clean_all("cells"))
+    results = frame(spark, rows, "cells array<string>").selectExpr("cells", functions.clean_all("cells"))
     for raw, clean in results.collect():
         assert clean == [rules.cleaned(cell) for cell in raw]
 
@@ -89,7 +91,9 @@ def test_label_key_folds_every_character_as_python_does(spark):
     assert applied(spark, functions.label_key, values) == expected == [functions.fold_label(value) for value in values]
 
 
-@pytest.mark.parametrize("function", [functions.text_or_null, functions.plate_key, functions.vin_key, functions.label_key])
+@pytest.mark.parametrize(
+    "function", [functions.text_or_null, functions.plate_key, functions.vin_key, functions.label_key]
+)
 @by_column
 @given(values=columns)
 def test_keys_are_idempotent(spark, function, values):
@@ -109,22 +113,22 @@ def test_number_text_is_the_shortest_decimal(spark):
     values += [number for number in any_bits if abs(number) < float("inf")]
     values += [chance.randrange(10**9) / 100 / chance.randrange(1, 99) for _ in range(5000)]
     values += [chance.random() * 10.0 ** chance.randrange(-9, 25) for _ in range(5000)]
-    assert applied(spark, functions.number_text, values, pa.float64()) == [rules.shortest(value) for value in values]
+    assert applied(spark, functions.number_text, values, "double") == [rules.shortest(value) for value in values]
 
 
 def test_unit_price(spark):
     cases = {8.0: "12.5", 3.0: "33.333333333333336", -4.0: "-25", 0.0: None, None: None, 1e-320: None}
-    check(spark, lambda quantity: functions.unit_price("100D", quantity), cases, pa.float64())
+    check(spark, lambda quantity: functions.unit_price("100D", quantity), cases, "double")
 
 
 def test_exact_sum_rounds_terms_and_skips_absurd_ones(spark):
-    terms = spark.createDataFrame([(0.1,), (0.2,), (5e-7,), (-1.5e-6,), (1e20,), (-1e20,), (2e20,), (None,)], "x double")
+    terms = frame(spark, [(0.1,), (0.2,), (5e-7,), (-1.5e-6,), (1e20,), (-1e20,), (2e20,), (None,)], "x double")
     assert str(terms.selectExpr(functions.exact_sum("x")).first()[0]) == "0.299999"
 
 
 def test_serial_to_date(spark):
     cases = {45000.0: date(2023, 3, 15), 45000.9: date(2023, 3, 15), 0.0: None, -1.0: None, 1e18: None, None: None}
-    check(spark, functions.serial_to_date, cases, pa.float64())
+    check(spark, functions.serial_to_date, cases, "double")
 
 
 def test_normalize_date(spark):
@@ -133,7 +137,9 @@ def test_normalize_date(spark):
     junk = ["31/02/2024", "31/12/1999", "36525", "49675", "0", "1e18", "20240304", "4 Mars 2024", "2024-13-01", "abc"]
     junk += ["2024-03-04 x", "00/00/0000", "4/3/202", None]
     edges = {"03/25/2024": date(2024, 3, 25), "36526": date(2000, 1, 1), "49674": date(2035, 12, 31)}
-    check(spark, functions.normalize_date, {**dict.fromkeys(spellings, date(2024, 3, 4)), **dict.fromkeys(junk), **edges})
+    check(
+        spark, functions.normalize_date, {**dict.fromkeys(spellings, date(2024, 3, 4)), **dict.fromkeys(junk), **edges}
+    )
 
 
 def test_years_and_spellings_of_dates_can_be_widened(spark):

@@ -36,7 +36,9 @@ def test_false_links_are_split_and_true_ones_kept(spark, tmp_path):
     )
     vehicles = vehicle_master_record(spark, archive, str(tmp_path / "master"))
     assert_rows(
-        vehicles.select("vin_norm", "plate", "ww_norm", "modele", "n_service_orders", "n_false_links", "n_stored_contracts"),
+        vehicles.select(
+            "vin_norm", "plate", "ww_norm", "modele", "n_service_orders", "n_false_links", "n_stored_contracts"
+        ),
         [
             (A, "777g7", "ww1", "M", 2, 1, 2),
             (B, "200b2", "ww2", None, 1, 0, 0),
@@ -54,11 +56,15 @@ def test_false_links_are_split_and_true_ones_kept(spark, tmp_path):
 def test_id_outlasts_a_new_chassis_number_and_a_shared_one_links_nothing(spark, tmp_path):
     rows = in_file(1, *({"imm": f"{n}-A", "vin": D} for n in range(MAX_PARTNERS + 1)))
     before = write_archive(tmp_path / "before", export_files=FILES, register_rows=rows)
-    after = write_archive(tmp_path / "after", export_files=FILES, register_rows=rows + in_file(2, {"imm": "0-A", "vin": A}))
+    after = write_archive(
+        tmp_path / "after", export_files=FILES, register_rows=rows + in_file(2, {"imm": "0-A", "vin": A})
+    )
     first = vehicle_master_record(spark, before, str(tmp_path / "first")).select("plate", "vehicle_uid").collect()
     second = vehicle_master_record(spark, after, previous=str(tmp_path / "first"))
     assert len(first) == MAX_PARTNERS + 1
-    assert_rows(second.select("plate", "vehicle_uid", "vin_norm"), [(*row, A if row.plate == "0a" else None) for row in first])
+    assert_rows(
+        second.select("plate", "vehicle_uid", "vin_norm"), [(*row, A if row.plate == "0a" else None) for row in first]
+    )
 
 
 @on_both_archives

@@ -15,7 +15,9 @@ from tests.comparing import assert_matches_sql
 SQL = equivalent_sql()
 
 # Plan nodes that would not survive large data: row-at-a-time Python, joins of all with all, and a global window.
-_UNSCALABLE = re.compile(r"BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin|Sort .*\n.*Exchange SinglePartition")
+_UNSCALABLE = re.compile(
+    r"BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin|Sort .*\n.*Exchange SinglePartition"
+)
 
 
 def _check(spark, archive: str, name: str) -> None:
@@ -33,7 +35,9 @@ def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         yield {
-            (case["tables"], case["name"]): pool.submit(_check, spark, request.getfixturevalue(case["tables"]), case["name"])
+            (case["tables"], case["name"]): pool.submit(
+                _check, spark, request.getfixturevalue(case["tables"]), case["name"]
+            )
             for case in cases
         }
         pool.shutdown(cancel_futures=True)

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from feedforge.feeds import CLAIMS, CONTRACTS, REGISTER, SERVICE
+from feedforge.feeds import CLAIMS, CONTRACTS, PURCHASES, REGISTER, SERVICE
 from feedforge.loading import DocumentStore, Loader, RunLog, catch_up
+from feedforge.loading.documents import PURCHASE_ORDERS
+from feedforge.operators.merge import MergePolicy
 from feedforge.plans.loads import archive_loader
 from feedforge.plans.maintenance import backfill_accident_claims, backfill_service_orders
-from feedforge.sources.exports import RowTables
-from tests.archives import in_file, listed, utc, write_archive
+from feedforge.sources.exports import LabelledTable, RowTables
+from tests.archives import frame, in_file, listed, utc, write_archive
 from tests.comparing import assert_rows, rows_of
 
 APRIL, JULY = utc("2025-04-01"), utc("2025-07-01")
@@ -32,7 +35,9 @@ def archive(tmp_path):
             listed(6, "CP.xlsx", "2025-03-01", folder_id=5, trashed=True),
         ],
         contract_rows=[
-            *in_file(1, {"imm": "1", "client": "A", "date_fin_cp": "2026-01-01"}, {"imm": "1"}, {"imm": "2", "client": "B"}),
+            *in_file(
+                1, {"imm": "1", "client": "A", "date_fin_cp": "2026-01-01"}, {"imm": "1"}, {"imm": "2", "client": "B"}
+            ),
             *in_file(2, {"imm": "1", "date_fin_cp": "2027-01-01"}, {"imm": "2", "client": "B"}, {"imm": "3"}),
             *in_file(5, {"imm": "5"}),
         ],
@@ -80,7 +85,9 @@ def test_dry_run_predicts_the_run_and_touches_nothing(loader):
     assert counts(planned) == counts(*loader.run(JULY))
 
 
-@pytest.mark.parametrize("step", [(DocumentStore, "commit"), (RunLog, "append")], ids=["before_commit", "before_ledger"])
+@pytest.mark.parametrize(
+    "step", [(DocumentStore, "commit"), (RunLog, "append")], ids=["before_commit", "before_ledger"]
+)
 def test_restart_after_a_stop_equals_an_unbroken_job(spark, archive, loader, monkeypatch, step):
     def stop(*_):
         raise InterruptedError
@@ -92,7 +99,9 @@ def test_restart_after_a_stop_equals_an_unbroken_job(spark, archive, loader, mon
     outcomes = []
     for folder in (loader.folder, None):
         job = archive_loader(spark, archive, [CONTRACTS], folder)
-        outcomes.append((rows_of(catch_up(job, [APRIL, JULY]).read().drop("details")), rows_of(job.store(CONTRACTS).read())))
+        outcomes.append(
+            (rows_of(catch_up(job, [APRIL, JULY]).read().drop("details")), rows_of(job.store(CONTRACTS).read()))
+        )
     for restarted, unbroken in zip(*outcomes):
         assert_rows(restarted, unbroken)
 
@@ -112,11 +121,35 @@ def test_name_pattern_can_be_overridden(spark, archive, tmp_path):
 
 def test_named_files_are_merged_oldest_first(spark, archive, tmp_path):
     loader = Loader(RowTables(spark, archive), str(tmp_path / "stores"), [CONTRACTS])
-    loader.run(APRIL, spark.createDataFrame([("cp", 2), ("cp", 1), ("cp", 5)], ["feed", "file_id"]))
+    loader.run(APRIL, frame(spark, [("cp", 2), ("cp", 1), ("cp", 5)], "feed string, file_id bigint"))
     stored = loader.store(CONTRACTS).read().select("doc_id", "client", "date_fin_cp")
     assert_rows(stored, [("1", "A", "2027-01-01"), ("2", "B", None), ("3", None, None), ("5", None, None)])
     with pytest.raises(FileNotFoundError, match="99"):
-        loader.run(APRIL, spark.createDataFrame([("cp", 99)], ["feed", "file_id"]))
+        loader.run(APRIL, frame(spark, [("cp", 99)], "feed string, file_id bigint"))
+
+
+def test_any_table_with_labels_can_be_loaded(spark, tmp_path):
+    table = spark.sql(
+        "FROM VALUES (0, 12345D, DATE'2024-03-04', double('NaN')) AS t(row_no, IMMATRICULATION, `Date M.C.E`, Client)"
+    )
+    loader = Loader(LabelledTable(table, "parc.xlsx", APRIL), str(tmp_path), [REGISTER])
+    loader.run(JULY)
+    stored = loader.store(REGISTER).read().select("doc_id", "date_mec", "client", "modele")
+    assert_rows(stored, [("12345", date(2024, 3, 4), None, None)])
+
+
+@pytest.mark.parametrize(("signature", "invoice"), [("doc_sig", "old"), ("order_sig", "new")])
+def test_header_change_is_written_only_if_the_header_is_signed(spark, tmp_path, signature, invoice):
+    line = {"num_bc": "B", "imm": "1"}
+    archive = write_archive(
+        tmp_path / "archive",
+        export_files=[listed(1, "bc.xlsx", "2025-03-01"), listed(2, "bc.xlsx", "2025-06-01")],
+        purchase_lines=[*in_file(1, {**line, "invoice_no_cb": "old"}), *in_file(2, {**line, "invoice_no_cb": "new"})],
+    )
+    shapes = {PURCHASES.name: replace(PURCHASE_ORDERS, policy=MergePolicy(signature))}
+    loader = Loader(RowTables(spark, archive), str(tmp_path / "stores"), [PURCHASES], shapes)
+    catch_up(loader, [APRIL, JULY])
+    assert loader.store(PURCHASES).read().first().invoice_no_cb == invoice
 
 
 def test_missing_settings_fail_early(spark, archive, loader):

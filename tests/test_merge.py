@@ -9,23 +9,24 @@ import pytest
 
 from feedforge.operators.merge import MergePolicy, classify_changes, mark_superseded, upsert
 from feedforge.sources.store import AppendTable, KeyedStore
-from tests.archives import utc
+from tests.archives import frame, utc
 from tests.comparing import assert_rows
 
 BEFORE, NOW = datetime(2024, 1, 1), datetime(2025, 1, 1)
+INCOMING = "doc_id string, doc_sig string, client string"
 
 
 @pytest.fixture
 def stored(spark):
     stamp = utc("2024-01-01")
     rows = [(key, sig, "X", "note", stamp, stamp) for key, sig in (("a", "s1"), ("b", "s2"), ("d", "s5"), ("e", None))]
-    return spark.createDataFrame(rows, ["doc_id", "doc_sig", "client", "remark", "created_at", "updated_at"])
+    return frame(spark, rows, f"{INCOMING}, remark string, created_at timestamp, updated_at timestamp")
 
 
 @pytest.fixture
 def batch(spark):
     rows = [("a", "s1", "Z"), ("b", "s3", None), ("c", "s4", "Y"), ("e", "s6", "Y")]
-    return spark.createDataFrame(rows, ["doc_id", "doc_sig", "client"])
+    return frame(spark, rows, INCOMING)
 
 
 def test_document_stored_without_a_signature_counts_as_inserted(stored, batch):
@@ -57,7 +58,7 @@ def test_absent_column_keeps_its_stored_value(stored, batch):
 def test_purge_ranks_invalid_dates_last_and_spares_documents_without_a_plate(spark):
     rows = [("x", "p", "2024-01-01"), ("y", "p", "2025-01-01"), ("z", "p", "2025-01-01"), ("w", "p", "2026-02-30")]
     rows += [("u", None, None), ("v", None, None), ("s", "", None), ("t", "", None)]
-    marked = mark_superseded(spark.createDataFrame(rows, ["doc_id", "plate", "end"]), "plate", "end")
+    marked = mark_superseded(frame(spark, rows, "doc_id string, plate string, end string"), "plate", "end")
     assert_rows(marked.where("superseded").select("doc_id", "kept_doc_id"), [("x", "y"), ("z", "y"), ("w", "y")])
     survivors = marked.where("NOT superseded").select("doc_id", "plate", "end")
     assert mark_superseded(survivors, "plate", "end").where("superseded").isEmpty()
@@ -68,10 +69,12 @@ def test_keyed_store_behaves_like_a_dictionary_through_compactions(spark, tmp_pa
     chance, expected = random.Random(1), {}
     for step in range(7):
         removed, written = chance.sample("abcdefgh", 3), chance.sample("abcdefgh", 3)
-        expected = {**{key: value for key, value in expected.items() if key not in removed}, **dict.fromkeys(written, step)}
+        expected = {
+            **{key: value for key, value in expected.items() if key not in removed}, **dict.fromkeys(written, step)
+        }
         changes = [(key, None, True) for key in removed] + [(key, step, None) for key in written]
         store = KeyedStore(spark, str(tmp_path))
-        store.write(spark.createDataFrame(changes, "doc_id string, value int, _deleted boolean").coalesce(1))
+        store.write(frame(spark, changes, "doc_id string, value int, _deleted boolean").coalesce(1))
         assert_rows(store.read(), expected.items())
         assert len(store.head.parts) <= 3
 

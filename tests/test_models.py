@@ -10,7 +10,7 @@ import pytest
 
 from feedforge.models import article_category, column_mapping, loan_duration, usage_segments, write_off
 from feedforge.sources.archive import Archive
-from tests.archives import in_file, listed, write_archive
+from tests.archives import frame, in_file, listed, write_archive
 from tests.comparing import ask, assert_rows, rows_of
 
 
@@ -41,7 +41,9 @@ def test_article_categories_beat_the_first_word(spark, sample, tmp_path):
     assert (scores(tmp_path)["model"], scores(tmp_path)["baseline"]) == pytest.approx((model, baseline))
 
     later = article_category.with_description_key(spark.sql("SELECT 'PLAQ. de frein' AS description_article_cb"))
-    assert article_category.ArticleCategoryModel.load(f"{tmp_path}/model").predict(later).first().predicted == "FREINAGE"
+    assert article_category.ArticleCategoryModel.load(
+        f"{tmp_path}/model"
+    ).predict(later).first().predicted == "FREINAGE"
 
 
 def test_write_offs_beat_the_share_by_papers(spark, sample, tmp_path):
@@ -64,7 +66,9 @@ def test_write_offs_beat_the_share_by_papers(spark, sample, tmp_path):
     assert (scores(tmp_path)["model"], scores(tmp_path)["baseline"]) == pytest.approx((model, baseline))
 
     cases = [("Parking Nord", "Déclaration simple", None, None), ("Autoroute A1", "Procès-verbal", None, None)]
-    later = write_off.with_circumstances(spark.createDataFrame(cases, "a string, b string, c date, d date").toDF(*write_off.INPUTS))
+    later = write_off.with_circumstances(
+        frame(spark, cases, "a string, b string, c date, d date").toDF(*write_off.INPUTS)
+    )
     mild, grave = write_off.WriteOffModel.load(f"{tmp_path}/model").predict(later).collect()
     assert mild.probability < 0.1 < 0.3 < grave.probability
 
@@ -88,7 +92,9 @@ def test_loan_durations_beat_the_median_by_spelling(spark, sample, tmp_path):
     assert model <= baseline and all(row[2] > 0 for row in found)
     assert (scores(tmp_path)["model"], scores(tmp_path)["baseline"]) == pytest.approx((model, baseline))
 
-    later = loan_duration.with_motive(spark.sql("SELECT explode(array('Sinistre', 'sinsitre', 'Sinistre grave')) AS motif_rl"))
+    later = loan_duration.with_motive(
+        spark.sql("SELECT explode(array('Sinistre', 'sinsitre', 'Sinistre grave')) AS motif_rl")
+    )
     predicted = loan_duration.LoanDurationModel.load(spark, f"{tmp_path}/model").predict(later)
     assert len({row.predicted_days for row in predicted.collect()}) == 1
 
@@ -155,7 +161,9 @@ def test_no_training_rows_or_a_single_one(spark, tmp_path, day, category, days):
             {"num_bc": "1", "description_article_cb": "a", "cat_article_cb": "C", "date_cb": day},
             {"num_bc": "2", "description_article_cb": "؟"},
         ),
-        replacement_rows=in_file(1, {"reference_rl": "1", "nbr_jours_rl": "3", "date_debut_rl": day}, {"reference_rl": "2"}),
+        replacement_rows=in_file(
+            1, {"reference_rl": "1", "nbr_jours_rl": "3", "date_debut_rl": day}, {"reference_rl": "2"}
+        ),
         claim_rows=in_file(1, {"ref_sin": "1", "epave": "NON", "date_sin": day}, {"ref_sin": "2"}),
     )
     assert article_category.article_category_model(spark, archive).where("row_no = 1").first().predicted == category

@@ -17,8 +17,11 @@ from feedforge.operators.graph import connected_components, trace_roots
 from feedforge.operators.grouping import lookup, summarize
 from feedforge.operators.quantiles import exact_medians
 from feedforge.operators.similarity import similar_sets
+from tests.archives import frame
 from tests.comparing import assert_rows, rows_of
 
+MEMBERS = "owner int, member int"
+
 
 @pytest.mark.parametrize("max_window_rows", [10, 300, 1000])
 def test_ordered_scan_equals_one_window(spark, monkeypatch, max_window_rows):
@@ -27,7 +30,7 @@ def test_ordered_scan_equals_one_window(spark, monkeypatch, max_window_rows):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance, keys = random.Random(1), ["hot", "hot", "hot", "cold", None]
     cells = [(chance.choice(keys), n, chance.choice([None, chance.randrange(n + 1)])) for n in range(400)]
-    rows = session.createDataFrame([*cells, ("alone", 0, 1)], "key string, n int, value int")
+    rows = frame(session, [*cells, ("alone", 0, 1)], "key string, n int, value int")
     scanned = sequences.ordered_scan(
         rows,
         ["key"],
@@ -53,7 +56,9 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
         "shuffle.partitions": "64",
     }.items():
         session.conf.set(f"spark.sql.{name}", value)
-    rows = session.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id) AS key", "md5(string(id)) AS text")
+    rows = session.range(0, 60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, -1, id) AS key", "md5(string(id)) AS text"
+    )
     sizes = summarize(rows, ["key"], size="count(*)")
 
     def is_split(joined):
@@ -74,23 +79,25 @@ def test_components_of_a_long_chain_a_hub_and_strays(spark):
     nodes = random.Random(1).sample(range(10_000), 1500)
     chain, spokes, strays = nodes[:800], nodes[800:1400], nodes[1400:]
     groups = [chain, [10_001, *spokes], *(strays[i : i + 2] for i in range(0, 100, 2))]
-    links = [*zip(chain, chain[1:]), *((10_001, spoke) for spoke in spokes), *map(tuple, groups[2:]), (-1, -1), (-2, None)]
+    links = [
+        *zip(chain, chain[1:]), *((10_001, spoke) for spoke in spokes), *map(tuple, groups[2:]), (-1, -1), (-2, None)
+    ]
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
-    components = connected_components(session.createDataFrame(links * 2, "a bigint, b bigint"), chunk_size=40)
+    components = connected_components(frame(session, links * 2, "a bigint, b bigint"), chunk_size=40)
     assert_rows(components, [(node, min(group)) for group in groups for node in group])
 
 
 def test_trace_roots_of_a_deep_chain_and_loops(spark):
     chain = [(node, node - 1) for node in range(1, 200)]
     loops = [(500, 500), (501, 502), (502, 503), (503, 501), (504, 503), (505, 506), (506, 505)]
-    traced = trace_roots(spark.createDataFrame(chain + loops, "node int, parent int"))
+    traced = trace_roots(frame(spark, chain + loops, "node int, parent int"))
     assert_rows(traced, [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in loops])
 
 
 def test_one_edit_neighbours_misses_none(spark):
     words = [("".join(letters),) for size in range(5) for letters in product("ab ", repeat=size)]
-    keys = spark.createDataFrame(words, "word string")
+    keys = frame(spark, words, "word string")
 
     def shortened(word):
         return {word[:i] + word[i + 1 :] for i in range(len(word))}
@@ -106,16 +113,20 @@ def test_one_edit_neighbours_misses_none(spark):
 def test_one_edit_clusters_follow_chains_and_read_long_keys_to_the_end(spark):
     long = "garage " * 400
     groups = [{"abc", "abd", "xbd", "xbde"}, {"bac"}, {long + "a", long + "b"}, {long + "xyz"}]
-    keys = spark.createDataFrame([(word,) for group in groups for word in group], "word string")
+    keys = frame(spark, [(word,) for group in groups for word in group], "word string")
     found = summarize(one_edit_clusters(keys, "word"), ["cluster"], words="sort_array(collect_list(word))")
     assert_rows(found.select("words"), [(sorted(group),) for group in groups])
 
 
 def test_exact_medians(spark):
     chance = random.Random(1)
-    groups = {size: [chance.choice([1.0, 1.001, 2.0, chance.lognormvariate(0, 3)]) for _ in range(size)] for size in range(1, 30)}
+    groups = {
+        size: [
+            chance.choice([1.0, 1.001, 2.0, chance.lognormvariate(0, 3)]) for _ in range(size)
+        ] for size in range(1, 30)
+    }
     groups.update({100: [1 + chance.random() / 100 for _ in range(2000)], 101: [1e-300, 1e300]})
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key int, x double")
+    rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key int, x double")
     expected = [(key, statistics.median(values), len(values)) for key, values in groups.items()]
     assert_rows(exact_medians(rows, ["key"], "x"), expected)
 
@@ -132,16 +143,16 @@ def test_frequent_bundles_count_long_baskets_in_full(spark, monkeypatch, max_sho
         for bundle, n in counts.items()
         if len(bundle) > 1 and n >= 4
     ]
-    rows = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in [*basket, *basket, None]])
-    assert_rows(itemsets.frequent_bundles(rows, "_1", "_2", 2, Fraction(4, 100)), expected)
+    rows = frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in [*basket, *basket, None]], MEMBERS)
+    assert_rows(itemsets.frequent_bundles(rows, "owner", "member", 2, Fraction(4, 100)), expected)
 
 
 def test_similar_sets_find_all_copies_and_near_copies(spark):
     sets = {owner: set(range(100)) for owner in range(6)}
     sets.update({6: set(range(3, 103)), 7: set(range(3, 103)), 8: set(range(60, 160)), 9: {-1}, 10: {-1}})
     sets.update({11: set(range(1000, 11_000)), 12: set(range(1500, 11_500))})
-    rows = spark.createDataFrame([(owner, member) for owner, members in sets.items() for member in [*members, None]])
+    rows = frame(spark, [(owner, member) for owner, members in sets.items() for member in [*members, None]], MEMBERS)
     truth = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
-    found = rows_of(similar_sets(rows, "_1", "_2", 0.7))
+    found = rows_of(similar_sets(rows, "owner", "member", 0.7))
     assert sorted((a, b) for a, b, _ in found) == [pair for pair, similarity in truth.items() if similarity >= 0.7]
     assert all(abs(similarity - truth[a, b]) < 0.05 for a, b, similarity in found)

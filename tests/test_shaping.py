@@ -15,12 +15,12 @@ from feedforge.operators import nest
 from feedforge.operators.conform import clean_columns, read_cells
 from feedforge.operators.headers import rename_headers
 from tests import rules
-from tests.archives import in_file
+from tests.archives import frame, in_file
 from tests.comparing import assert_rows
 
 
 def raw_rows(spark, feed, *rows):
-    return spark.createDataFrame(in_file(1, *rows), feed.schema).selectExpr("*", "timestamp_seconds(0) AS modified_time")
+    return frame(spark, in_file(1, *rows), feed.schema).selectExpr("*", "timestamp_seconds(0) AS modified_time")
 
 
 def documents(spark, feed, *rows):
@@ -28,7 +28,9 @@ def documents(spark, feed, *rows):
 
 
 def test_rename_headers_binds_by_label_key(spark):
-    table = spark.createDataFrame([tuple("abcdef")], ["IMMATRICULATION", "qte", "Extra", "Qté.", "N°DS", "date ds"])
+    table = spark.sql("VALUES ('a', 'b', 'c', 'd', 'e', 'f')").toDF(
+        "IMMATRICULATION", "qte", "Extra", "Qté.", "N°DS", "date ds"
+    )
     assert rename_headers(table, SERVICE).first().asDict() == {"date_ds": "f", "imm": "a", "nds_ds": "e", "qte_ds": "d"}
     with pytest.raises(ValueError, match="nds_ds, date_ds"):
         rename_headers(table.select("qte"), SERVICE)
@@ -37,7 +39,7 @@ def test_rename_headers_binds_by_label_key(spark):
 
 
 def test_clean_columns_leaves_other_types_alone(spark):
-    table = spark.createDataFrame([(" a_x000A_b", 1, "NULL")], ["Cat. Article", "n", "other"])
+    table = spark.sql("VALUES (' a_x000A_b', 1, 'NULL')").toDF("Cat. Article", "n", "other")
     assert clean_columns(table).first().asDict() == {"Cat. Article": "a b", "n": 1, "other": None}
 
 
@@ -51,7 +53,9 @@ def test_read_cells_reads_only_what_is_asked_for(spark):
 
 def test_lines_are_sorted_as_text_and_repeats_are_kept(spark):
     kinds = [("A", "2"), ("A", "10"), (None, "1"), ("A", "2")]
-    order = documents(spark, SERVICE, *({"nds_ds": "D", "imm": "1", "code_art": c, "qte_ds": q} for c, q in kinds)).first()
+    order = documents(
+        spark, SERVICE, *({"nds_ds": "D", "imm": "1", "code_art": c, "qte_ds": q} for c, q in kinds)
+    ).first()
     assert [(line.code_art, line.qte_ds) for line in order.lines] == [(None, "1"), ("A", "10"), ("A", "2"), ("A", "2")]
     assert order.lines_sig == rules.signature([line.asDict() for line in order.lines])
 

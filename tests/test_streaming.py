@@ -96,7 +96,9 @@ def test_later_row_of_a_file_uncovers_an_older_value(drill):
     drill.deliver(writer, "replacement_rows", loan(NEW, 0, motif_rl="replaced"))
     drill.deliver(writer, "replacement_rows", loan(OLD, 0, motif_rl="old", nbr_jours_rl="1"))
     drill.deliver(writer, "replacement_rows", loan(NEW, 1, nbr_jours_rl="2"), crashes=2)
-    assert_rows(drill.table("loans", ["reference_rl"]).select("file_id", "motif_rl", "nbr_jours_rl"), [(NEW, "old", 2.0)])
+    assert_rows(
+        drill.table("loans", ["reference_rl"]).select("file_id", "motif_rl", "nbr_jours_rl"), [(NEW, "old", 2.0)]
+    )
 
 
 def test_fleet_line_is_logged_once_however_it_is_spelled(spark, drill):
@@ -141,14 +143,18 @@ def test_late_file_updates_old_windows(drill):
     writer = arrivals.keep_feed_arrivals(drill.stream("export_files"), drill.folder)
     drill.deliver(writer, "export_files", listed(1, "cp.xlsx", "2025-01-07"), listed(2, "rl.xlsx", "2025-06-01"))
     drill.deliver(writer, "export_files", listed(3, "cp.xlsx", "2025-01-07T23:59", size_bytes=0), crashes=1)
-    windows = drill.table("windows", arrivals.WINDOW_KEY).where("feed = 'cp'").select("window_start", "n_files", "n_empty")
+    windows = drill.table("windows", arrivals.WINDOW_KEY).where("feed = 'cp'").select(
+        "window_start", "n_files", "n_empty"
+    )
     assert_rows(windows, [(datetime(2025, 1, 1) + timedelta(days=n), 2, 1) for n in range(7)])
 
 
 def test_workbook_rows_are_staged_once_and_refused_files_quarantined(spark, drill):
     register = workbook({"Sheet": [*[["banner"]] * 7, ["WW"], ["WW1"], ["N/A"]]})
     writer = arrivals.keep_staged_workbooks(drill.stream("workbooks"), drill.listing, drill.folder)
-    drill.deliver(writer, "workbooks", {"file_id": OLD, "content": register}, {"file_id": NEW, "content": b""}, crashes=1)
+    drill.deliver(
+        writer, "workbooks", {"file_id": OLD, "content": register}, {"file_id": NEW, "content": b""}, crashes=1
+    )
     assert_rows(AppendTable(spark, f"{drill.folder}/staging/parc").read().select("file_id", "ww"), [(OLD, "WW1")])
     refused = AppendTable(spark, f"{drill.folder}/quarantine").read().where("feed IN ('parc', 'sin')")
     assert_rows(refused.select("file_id", "status"), [(NEW, "empty"), (NEW, "empty"), (OLD, "no_sheet")])

@@ -36,7 +36,11 @@ def stage_naively(file_id, content, feed):
     if sheet is None:
         return "no_sheet", []
     positions = {rules.label(label): position for position, label in enumerate(sheet.get(feed.header_row, []))}
-    bound = {field.name: positions[rules.label(field.label)] for field in feed.fields if rules.label(field.label) in positions}
+    bound = {
+        field.name: positions[
+            rules.label(field.label)
+        ] for field in feed.fields if rules.label(field.label) in positions
+    }
     if not bound or set(feed.required) - set(bound):
         return "missing_column" if bound else "no_header", []
     return "staged", [
@@ -49,7 +53,9 @@ def stage_naively(file_id, content, feed):
 def as_row_tables(archive, folder, feeds):
     """An archive whose feed tables hold what the naive reader finds in the workbooks."""
     tables = {
-        feed.table: [row for item in contents(archive).items() for row in stage_naively(*item, feed)[1]] for feed in feeds
+        feed.table: [
+            row for item in contents(archive).items() for row in stage_naively(*item, feed)[1]
+        ] for feed in feeds
     }
     # The SQL drops purchase lines without a plate, so sheets without that column get a marker instead.
     tables[PURCHASES.table] = [{"imm": "unbound", **row} for row in tables.get(PURCHASES.table, [])]
@@ -88,7 +94,9 @@ def test_1904_dates_and_cells_without_addresses():
 
 def test_file_damaged_in_a_later_sheet_gives_no_rows_and_is_quarantined(spark, tmp_path):
     files = [workbook({"A": [["a"]]}), workbook({"A": [["a"]] * 3000, "B": "<row><c>"}), b"", b"plain text"]
-    archive = write_archive(tmp_path / "in", workbooks=[{"file_id": n, "content": file} for n, file in enumerate(files)])
+    archive = write_archive(
+        tmp_path / "in", workbooks=[{"file_id": n, "content": file} for n, file in enumerate(files)]
+    )
     assert_rows(sheets.workbook_scan(spark, archive, str(tmp_path)), [(0, 0, "A", 0, ["a"])])
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine").where("reason <> ''").select("file_id", "status")
     assert_rows(quarantine, [(1, "unreadable"), (2, "empty"), (3, "unreadable")])
