@@ -28,7 +28,7 @@ from feedforge.operators.grouping import (
 )
 from feedforge.operators.merge import MergePolicy
 from feedforge.operators.nest import MAX_INLINE_BYTES, LineLayout, Nested, line_bytes, nest_lines, page_lines
-from feedforge.session import materialize_and_measure
+from feedforge.session import materialize, materialize_and_measure
 
 # Fields that a sheet could not supply: its unbound columns and the keys derived from them.
 _ABSENT = "concat(unbound, transform(unbound, _name -> concat(_name, '_norm')))"
@@ -76,6 +76,10 @@ class FlatShape:
         rank = [f"coalesce({', '.join(self.latest_by)})", FIRST_ROW]
         return last_per_key(grouped, ["file_id", "_vehicle"], rank, **aggregates).drop("_vehicle")
 
+    def build_all(self, raw: DataFrame, files: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
+        """``build`` from a whole feed table and the ``file_id`` and ``modified_time`` of the files that count."""
+        return self.build(lookup(raw, files, ["file_id"]), feed, per_file)
+
     def build(self, rows: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
         """One document per key, or with ``per_file``, one per key and file."""
         typed = read_cells(_with_unbound(rows), feed).where(has_all(*self.needs))
@@ -135,34 +139,46 @@ class NestedShape:
         return with_columns(typed, **self.derived) if self.derived else typed
 
     def build(self, rows: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
-        """One document per order, or with ``per_file``, one per order and file."""
-        return self.nest(self.usable_lines(rows, feed), feed, per_file)
+        """One document per order, or with ``per_file``, one per order and file.
+
+        The lines are kept for the two passes over them, as they are usually a small part of their source.
+        """
+        lines = materialize(self.usable_lines(rows, feed))
+        return self.nest(lines, self.weigh(lines, feed, "modified_time"), feed, per_file)
 
-    def nest(self, lines: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
-        """``build`` from ``usable_lines``.
+    def build_all(self, raw: DataFrame, files: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
+        """``build`` from a whole feed table, which is scanned twice but shuffled only once."""
+        lines = self.usable_lines(raw, feed)
+        return self.nest(lines, lookup(self.weigh(lines, feed), files, ["file_id"]), feed, per_file)
 
-        A first, light pass weighs every order and finds its newest file. So superseded lines are
-        never cleaned, and an order is collected only once it is known to be small.
+    @staticmethod
+    def weigh(lines: DataFrame, feed: Feed, *file_columns: str) -> DataFrame:
+        """The ``n_bytes`` of every order in every file of ``usable_lines``."""
+        return summarize(lines, ["file_id", feed.record_key, *file_columns], n_bytes=f"sum({line_bytes(feed.columns)})")
+
+    def nest(self, lines: DataFrame, weights: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
+        """Documents from ``usable_lines`` and their ``weights`` with ``modified_time``.
+
+        The weights decide first which file an order comes from and whether it fits into a row. So
+        superseded lines are never cleaned, and an order is collected only once it is known to be small.
         """
-        keys = ["file_id", feed.record_key]
-        weighed = summarize(lines, [*keys, "modified_time"], n_bytes=f"sum({line_bytes(feed.columns)})")
-        chosen = weighed if per_file else last_per_key(weighed, [feed.record_key], NEWEST_FILE)
-        too_large = f"n_bytes > {self.max_inline_bytes}"
-        chosen, found = materialize_and_measure(chosen, n_oversized=f"count_if({too_large})")
+        keys, too_large = ["file_id", feed.record_key], f"n_bytes > {self.max_inline_bytes}"
+        weights, found = materialize_and_measure(weights, n_oversized=f"count_if({too_large})")
+        chosen = weights if per_file else last_per_key(weights, [feed.record_key], NEWEST_FILE)
         header = {**self.header, "modified_time": "max(modified_time)", "unbound": "any_value(unbound)"}
-
-        def inline(small: DataFrame) -> DataFrame:
-            current = small if per_file else small.join(chosen.select(*keys), keys, "left_semi")
-            return nest_lines(self.read_lines(current, feed), keys, self.layout, header)
-
-        if not found["n_oversized"]:
-            return Nested(self._finish(inline(lines), feed))
-        oversized = chosen.where(too_large).select(*keys)
-        if found["n_oversized"] <= _MAX_BROADCAST_KEYS:
-            oversized = F.broadcast(oversized)
-        paged = page_lines(self.read_lines(lookup(lines, oversized, keys), feed), keys, self.layout, header)
-        documents = union_all([inline(lookup(lines, oversized, keys, "left_anti")), paged.documents])
-        return Nested(self._finish(documents, feed), paged.pages)
+        lines, paged = lines.drop("modified_time"), None
+
+        def oversized(orders: DataFrame) -> DataFrame:
+            few = found["n_oversized"] <= _MAX_BROADCAST_KEYS
+            return F.broadcast(orders.where(too_large)) if few else orders.where(too_large)
+
+        if found["n_oversized"]:
+            paged = page_lines(self.read_lines(lookup(lines, oversized(chosen), keys), feed), keys, self.layout, header)
+            lines = lookup(lines, oversized(weights), keys, "left_anti")
+        inline = nest_lines(self.read_lines(lines.join(chosen, keys), feed), keys, self.layout, header)
+        if paged is None:
+            return Nested(self._finish(inline, feed))
+        return Nested(self._finish(union_all([inline, paged.documents]), feed), paged.pages)
 
     def _finish(self, nested: DataFrame, feed: Feed) -> DataFrame:
         documents = nested.selectExpr("*", f"{feed.record_key} AS doc_id").selectExpr(

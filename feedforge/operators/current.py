@@ -21,26 +21,31 @@ def rows_of_files(raw: DataFrame, files: DataFrame, feed: Feed, columns: Iterabl
     return read_cells(lookup(raw, files, ["file_id"]), feed, columns).selectExpr(*files.columns, "row_no", *columns)
 
 
-def _keyed_rows(raw: DataFrame, files: DataFrame, feed: Feed, columns: Iterable[str]) -> DataFrame:
-    return rows_of_files(raw, files, feed, [feed.record_key, *columns]).where(f"{feed.record_key} IS NOT NULL")
+def _keyed_rows(raw: DataFrame, feed: Feed, columns: Iterable[str]) -> DataFrame:
+    columns = list(dict.fromkeys([feed.record_key, *columns]))
+    typed = read_cells(raw, feed, columns).selectExpr("file_id", "row_no", *columns)
+    return typed.where(f"{feed.record_key} IS NOT NULL")
 
 
 def current_rows(raw: DataFrame, files: DataFrame, feed: Feed, columns: Iterable[str]) -> DataFrame:
-    """The current rows of every record, with its key and ``columns`` read by kind."""
-    key = feed.record_key
-    rows = _keyed_rows(raw, files, feed, columns)
+    """The current rows of every record, with its key, its file's columns and ``columns`` read by kind.
+
+    A record's newest file is found from its key alone, so whole rows go through one join at most.
+    """
+    key, rows = feed.record_key, _keyed_rows(raw, feed, columns)
     if feed.one_row_per_key:
-        return last_per_key(rows, [key], [*NEWEST_FILE, LAST_ROW])
-    newest = f"max_by(file_id, struct({', '.join(NEWEST_FILE)}))"
-    homes = summarize(_keyed_rows(raw, files, feed, []), [key], file_id=newest)
-    return lookup(rows, homes, [key, "file_id"], "left_semi")
+        return last_per_key(lookup(rows, files, ["file_id"]), [key], [*NEWEST_FILE, LAST_ROW])
+    sightings = _keyed_rows(raw, feed, []).select("file_id", key).distinct()
+    homes = last_per_key(lookup(sightings, files, ["file_id"]), [key], NEWEST_FILE)
+    return lookup(rows, homes, [key, "file_id"])
 
 
 def order_versions(
     raw: DataFrame, files: DataFrame, feed: Feed, columns: Iterable[str], **aggregates: str
 ) -> DataFrame:
     """One row per order and file that holds it: ``aggregates`` over ``columns`` of its lines there."""
-    return summarize(_keyed_rows(raw, files, feed, columns), [*files.columns, feed.record_key], **aggregates)
+    versions = summarize(_keyed_rows(raw, feed, columns), ["file_id", feed.record_key], **aggregates)
+    return lookup(versions, files, ["file_id"])
 
 
 def current_orders(
@@ -48,6 +53,6 @@ def current_orders(
 ) -> DataFrame:
     """One row per order: ``aggregates`` over ``columns`` of its current lines.
 
-    Lines are summarised where they lie and only the summaries compete, so no line is shuffled by order.
+    Lines are summarised where they lie, and only the summaries meet the listing and each other.
     """
     return last_per_key(order_versions(raw, files, feed, columns, **aggregates), [feed.record_key], NEWEST_FILE)

@@ -58,7 +58,7 @@ def service_line_changes(spark: SparkSession, archive: str, runs: TwoRuns = QUAR
         pick_files(tables.listing, [SERVICE], run_time).selectExpr(f"{run} AS run", *NEWEST_FILE)
         for run, run_time in enumerate(runs)
     )
-    lines = SERVICE_ORDERS.usable_lines(lookup(tables.raw(SERVICE), picks, ["file_id"]), SERVICE)
+    lines = SERVICE_ORDERS.usable_lines(tables.raw_in(SERVICE, picks), SERVICE)
     typed = read_cells(lines, SERVICE, kind)
     counted = materialize(summarize(typed, ["nds_ds", "run", *NEWEST_FILE, *kind], n="count(*)"))
 

@@ -11,7 +11,6 @@ from feedforge.feeds import CLAIMS, CONTRACTS, FEEDS, FLEET, PURCHASES, REGISTER
 from feedforge.functions import canonical_json
 from feedforge.loading import Loader, catch_up
 from feedforge.operators.conform import with_columns
-from feedforge.operators.grouping import lookup
 from feedforge.operators.merge import ACTIONS, STAMPS
 from feedforge.operators.routing import pick_files
 from feedforge.session import job_folder
@@ -37,7 +36,7 @@ def archive_loader(spark: SparkSession, archive: str, feeds: Sequence[Feed], out
 def picked_rows(archive: Archive, feed: Feed, run_time: datetime) -> DataFrame:
     """The raw rows that a run at ``run_time`` would load."""
     picks = pick_files(archive.listing, [feed], run_time).select("file_id", "modified_time")
-    return lookup(archive.raw(feed), picks, ["file_id"])
+    return archive.raw_in(feed, picks)
 
 
 def _loaded(spark: SparkSession, archive: str, feed: Feed, runs: Runs, output: str | None) -> DataFrame:

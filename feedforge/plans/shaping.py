@@ -9,7 +9,7 @@ from feedforge.feeds import CLAIMS, CONTRACTS, FLEET, PURCHASES, REGISTER, REPLA
 from feedforge.loading.documents import FLEET_ORDERS, SHAPES, order_total
 from feedforge.operators import nest
 from feedforge.operators.conform import assign_key, has_all, has_any
-from feedforge.operators.grouping import FIRST_ROW, first_value, last_per_key, lookup
+from feedforge.operators.grouping import FIRST_ROW, first_value, last_per_key
 from feedforge.sources.archive import Archive
 
 _LINE_SUM = f"double({functions.exact_sum('amount_ht_cb')})"
@@ -17,7 +17,7 @@ _LINE_SUM = f"double({functions.exact_sum('amount_ht_cb')})"
 
 def archived_documents(tables: Archive, feed: Feed, per_file: bool = False) -> nest.Nested:
     """The documents of all accepted files: each one's newest version, or with ``per_file``, every version."""
-    return SHAPES[feed.name].build(lookup(tables.raw(feed), tables.files(feed), ["file_id"]), feed, per_file)
+    return SHAPES[feed.name].build_all(tables.raw(feed), tables.files(feed), feed, per_file)
 
 
 def require_any_key(spark: SparkSession, archive: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedforge.feeds import Feed
 from feedforge.operators import current
+from feedforge.operators.grouping import lookup
 from feedforge.operators.routing import accepted_files
 from feedforge.sources.filesystem import Folder
 
@@ -43,21 +45,21 @@ class Archive:
             raise ValueError("missing setting: the archive's path")
         self.spark = spark
         self.path = path.rstrip("/")
-        self._raw: dict[Feed, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
 
     def location(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
 
-    def table(self, name: str, schema: str, spread_by: tuple[str, ...] = ()) -> DataFrame:
-        """A table, spread over the cores by ``spread_by`` if its files would not do that."""
-        rows = self.spark.read.schema(schema).parquet(self.location(name))
-        if not spread_by:
-            return rows
+    def table(self, name: str, schema: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.schema(schema).parquet(self.location(name))
+        return self._tables[name]
+
+    def _spread(self, rows: DataFrame, table: str, by: Sequence[str] = _ROW_RUN) -> DataFrame:
+        """Spread rows of a table over the cores, if its files would not do that."""
         cores = self.spark.sparkContext.defaultParallelism
-        n_files, n_bytes = Folder(self.spark, self.location(name)).measure()
-        if n_files < cores and n_bytes in _SPREAD_BYTES:
-            return rows.repartition(cores, *map(F.expr, spread_by))
-        return rows
+        n_files, n_bytes = Folder(self.spark, self.location(table)).measure()
+        return rows.repartition(cores, *map(F.expr, by)) if n_files < cores and n_bytes in _SPREAD_BYTES else rows
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -65,11 +67,11 @@ class Archive:
 
     @cached_property
     def sheets(self) -> DataFrame:
-        return self.table("sheet_rows", SHEET_SCHEMA, _ROW_RUN)
+        return self._spread(self.table("sheet_rows", SHEET_SCHEMA), "sheet_rows")
 
     @cached_property
     def workbooks(self) -> DataFrame:
-        return self.table("workbooks", WORKBOOK_SCHEMA, ("file_id",))
+        return self._spread(self.table("workbooks", WORKBOOK_SCHEMA), "workbooks", ["file_id"])
 
     @cached_property
     def stored_contracts(self) -> DataFrame:
@@ -77,9 +79,11 @@ class Archive:
 
     def raw(self, feed: Feed) -> DataFrame:
         """All of a feed's rows as they were exported, whatever their file."""
-        if feed not in self._raw:
-            self._raw[feed] = self.table(feed.table, feed.schema, _ROW_RUN)
-        return self._raw[feed]
+        return self._spread(self.table(feed.table, feed.schema), feed.table)
+
+    def raw_in(self, feed: Feed, files: DataFrame) -> DataFrame:
+        """The raw rows of some files, with the columns of ``files``."""
+        return self._spread(lookup(self.table(feed.table, feed.schema), files, ["file_id"]), feed.table)
 
     def files(self, feed: Feed, *columns: str) -> DataFrame:
         """The ``file_id``, ``modified_time`` and ``columns`` of a feed's accepted files."""

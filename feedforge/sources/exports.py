@@ -99,7 +99,7 @@ class StagedTables:
     """Chosen files whose rows lie in a table per feed. ``unbound`` has the columns that each table lacks."""
 
     chosen: DataFrame
-    tables: Callable[[Feed], DataFrame]
+    raw_in: Callable[[Feed, DataFrame], DataFrame]
     unbound: Mapping[Feed, Sequence[str]]
 
     @property
@@ -117,13 +117,12 @@ class StagedTables:
 
     def rows(self, feed: Feed) -> DataFrame:
         files = self.chosen.where(f"feed = {literal(feed.name)}").select("file_id", "modified_time")
-        found = lookup(self.tables(feed), files, ["file_id"])
-        return found.selectExpr("*", f"{text_array(self.unbound[feed])} AS unbound")
+        return self.raw_in(feed, files).selectExpr("*", f"{text_array(self.unbound[feed])} AS unbound")
 
 
-def stage_workbooks(workbooks: DataFrame, feeds: Sequence[Feed]) -> StagedSheets:
+def stage_workbooks(workbooks: DataFrame, feeds: Sequence[Feed], by_feed: bool = True) -> StagedSheets:
     """Parse and bind ``workbooks``: ``feed``, ``file_id``, ``modified_time``, and ``content`` or ``path``."""
-    scan = scan_workbooks(workbooks, job_folder(workbooks.sparkSession, "sheets"), feeds)
+    scan = scan_workbooks(workbooks, job_folder(workbooks.sparkSession, "sheets"), feeds, by_feed)
     return StagedSheets(scan.rows.select("feed", "file_id", "row_no", "cells"), workbooks, feeds, scan.failures)
 
 
@@ -153,7 +152,7 @@ class RowTables(_Archived):
         return [name for name in feed.columns if name not in self._stored_columns[feed.table]]
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
-        return StagedTables(files, self.archive.raw, {feed: self._unbound(feed) for feed in feeds})
+        return StagedTables(files, self.archive.raw_in, {feed: self._unbound(feed) for feed in feeds})
 
 
 class SheetTable(_Archived):
@@ -211,8 +210,9 @@ class LabelledTable:
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
         bound = {feed: rename_headers(self.table, feed, "row_no") for feed in feeds}
 
-        def raw(feed: Feed) -> DataFrame:
-            return with_columns(bound[feed], file_id="0L", **as_text(bound[feed], feed.columns))
+        def raw_in(feed: Feed, chosen: DataFrame) -> DataFrame:
+            raw = with_columns(bound[feed], file_id="0L", **as_text(bound[feed], feed.columns))
+            return lookup(raw, chosen, ["file_id"])
 
         unbound = {feed: [name for name in feed.columns if name not in bound[feed].columns] for feed in feeds}
-        return StagedTables(files, raw, unbound)
+        return StagedTables(files, raw_in, unbound)

@@ -26,16 +26,16 @@ class Part:
     """Rows that have been written but do not count until they are committed."""
 
     name: str
-    schema: str
+    columns: Mapping[str, str]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of a table: its folders, oldest first, and whatever the writer noted about it."""
+    """A state of a table: its folders, oldest first, its columns' types, and what the writer noted about it."""
 
     version: int = 0
     parts: Sequence[str] = ()
-    schema: str = ""
+    columns: Mapping[str, str] = field(default_factory=dict)
     note: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -55,13 +55,13 @@ class AppendTable:
 
     def stage(self, rows: DataFrame) -> Part:
         """Write rows without making them count."""
-        part = Part(uuid.uuid4().hex, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
+        part = Part(uuid.uuid4().hex, dict(rows.dtypes))
         rows.write.parquet(self.location(part.name))
         return part
 
     def commit(self, part: Part, note: Mapping[str, Any] | None = None) -> None:
-        """Make staged rows count, together with ``note``."""
-        self._publish([*self.head.parts, part.name], part.schema, note)
+        """Make staged rows count, together with ``note``. They may bring new columns."""
+        self._publish([*self.head.parts, part.name], {**self.head.columns, **part.columns}, note)
 
     def write(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
         """Stage and commit."""
@@ -75,10 +75,11 @@ class AppendTable:
         return f"{self.path}/data/{part}"
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.head.schema).parquet(*map(self.location, parts))
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in self.head.columns.items())
+        return self.spark.read.schema(schema).parquet(*map(self.location, parts))
 
-    def _publish(self, parts: Sequence[str], schema: str, note: Mapping[str, Any] | None) -> None:
-        commit = Commit(self.head.version + 1, parts, schema, dict(note or {}))
+    def _publish(self, parts: Sequence[str], columns: Mapping[str, str], note: Mapping[str, Any] | None) -> None:
+        commit = Commit(self.head.version + 1, parts, columns, dict(note or {}))
         self._commits.publish_json(f"{commit.version:010}.json", asdict(commit))
         self.head = commit
 
@@ -90,7 +91,7 @@ class KeyedStore(AppendTable):
     A write may both remove a key and bring it anew. Keys are never null.
     """
 
-    # Change sets are folded together when there are more than this many.
+    # Change sets are folded together before there would be more than this many.
     MAX_CHANGE_SETS = 8
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("doc_id",)) -> None:
@@ -114,14 +115,14 @@ class KeyedStore(AppendTable):
         return super().stage(rows.selectExpr(*columns, f"{deleted} AS {DELETED}"))
 
     def commit(self, part: Part, note: Mapping[str, Any] | None = None) -> None:
-        super().commit(part, note)
-        if len(self.head.parts) > 1 + self.MAX_CHANGE_SETS:
+        if len(self.head.parts) > self.MAX_CHANGE_SETS:
             self._compact()
+        super().commit(part, note)
 
     def replace(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole content of the store."""
         part = self.stage(rows)
-        self._publish([part.name], part.schema, note)
+        self._publish([part.name], part.columns, note)
 
     def _folded(self, change_sets: Sequence[str]) -> DataFrame:
         """One change set with the effect of several in a row."""
@@ -138,4 +139,4 @@ class KeyedStore(AppendTable):
             self.replace(self.read(), self.head.note)
         else:
             folded = self.stage(self._folded(change_sets))
-            self._publish([snapshot, folded.name], folded.schema, self.head.note)
+            self._publish([snapshot, folded.name], folded.columns, self.head.note)

@@ -42,8 +42,8 @@ def keep_service_orders(rows: DataFrame, listing: DataFrame, folder: str) -> Dat
         )
         # The bound lets the scan skip the parts of the log that hold only older files.
         recent = log.read().where(f"modified_time >= timestamp_micros({found['oldest']})")
-        lines = lookup(recent, touched.drop("modified_time"), ["nds_ds", "file_id"], "left_semi")
-        nested = SERVICE_ORDERS.nest(lines, SERVICE, per_file=True)
+        weights = SERVICE_ORDERS.weigh(recent, SERVICE).join(touched, ["file_id", "nds_ds"])
+        nested = SERVICE_ORDERS.nest(recent, weights, SERVICE, per_file=True)
         store.add_pages(nested.pages)
         store.write(nested.documents.drop("absent"))
 

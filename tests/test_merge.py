@@ -80,14 +80,16 @@ def test_keyed_store_behaves_like_a_dictionary_through_compactions(spark, tmp_pa
 
 
 def test_small_changes_never_rewrite_a_large_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedStore, "MAX_CHANGE_SETS", 1)
+    monkeypatch.setattr(KeyedStore, "MAX_CHANGE_SETS", 2)
     store = KeyedStore(spark, str(tmp_path), ["id"])
     store.write(spark.range(2000).selectExpr("id", "md5(string(id)) AS text"))
     (snapshot,) = store.head.parts
     store.write(spark.sql("SELECT 0L AS id, 'gone' AS text, true AS _deleted"))
-    store.write(spark.sql("SELECT 1L AS id, 'new' AS text"))
-    assert len(store.head.parts) == 2 and store.head.parts[0] == snapshot
-    assert_rows(store.read().where("id < 2"), [(1, "new")])
+    store.write(spark.sql("SELECT 1L AS id, 'folded' AS text"))
+    store.write(spark.sql("SELECT 2L AS id, 'new' AS text"))
+    assert len(store.head.parts) == 3 and store.head.parts[0] == snapshot
+    assert_rows(store.read().where("id < 3"), [(1, "folded"), (2, "new")])
+    assert_rows(store.last_written(), [(2, "new", False)])
 
 
 def test_store_gains_columns(spark, tmp_path):
