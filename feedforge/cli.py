@@ -1,4 +1,4 @@
-"""The command line: ``python -m feedforge load | job | list``."""
+"""The command line: ``python -m feedforge load | export | job | list``."""
 
 from __future__ import annotations
 
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.catalog import JOBS
 from feedforge.feeds import FEEDS, feed_named
-from feedforge.functions import literal
-from feedforge.loading import Loader, RunLog, catch_up
+from feedforge.functions import instant, literal
+from feedforge.loading import DocumentStore, Loader, RunLog, catch_up
+from feedforge.loading.documents import SHAPES
 from feedforge.session import build_session
 from feedforge.sources.exports import Exports, RowTables, SheetTable, WorkbookFolder, WorkbookTable
+from feedforge.sources.json_lines import export_documents
 
 SOURCES = {"folder": WorkbookFolder, "rows": RowTables, "sheets": SheetTable, "workbooks": WorkbookTable}
 
@@ -35,16 +37,24 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--stores", required=True, help="folder of the stores")
     load.add_argument("--input", help="tree of XLSX files, or an archive")
     load.add_argument("--source", choices=SOURCES, default="folder", help="what to read: files, or an archive's tables")
-    load.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS], help="default: all")
+    load.add_argument("--feed", action="append", choices=list(SHAPES), help="default: all")
     load.add_argument("--file", action="append", help="load this path (or an archive's file id) instead of picking")
     load.add_argument("--name-pattern", help="regular expression for the feed's file names")
     load.add_argument("--sheet", type=_sheet, help="sheet name, or position from 0")
-    load.add_argument("--header-row", type=int, help="position of the header, from 0")
+    header = load.add_mutually_exclusive_group()
+    header.add_argument("--header-row", type=int, help="position of the header, from 0")
+    header.add_argument("--find-header", action="store_true", help="take each file's row with most known labels")
     load.add_argument("--dry-run", action="store_true", help="report what would change and leave the stores alone")
     when = load.add_mutually_exclusive_group()
     when.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, by default in UTC and now")
     when.add_argument("--catch-up", nargs="+", type=datetime.fromisoformat, help="run times; logged ones are skipped")
 
+    export = commands.add_parser("export", help="write a store as JSON Lines, for a document database")
+    export.add_argument("--stores", required=True, help="folder of the stores")
+    export.add_argument("--feed", required=True, choices=list(SHAPES))
+    export.add_argument("--since", type=datetime.fromisoformat, help="only documents written at or after this time")
+    export.add_argument("--output", required=True, help="folder for 'documents', and 'pages' of oversized orders")
+
     job = commands.add_parser("job", help="run a job on an archive")
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("--archive", required=True)
@@ -78,6 +88,8 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> tuple[Exports,
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {name: getattr(options, name) for name in ("name_pattern", "sheet", "header_row")}
     overrides = {name: value for name, value in settings.items() if value is not None}
+    if options.find_header:
+        overrides["header_row"] = None
     feeds = [replace(feed, **overrides) for feed in (map(feed_named, options.feed) if options.feed else FEEDS)]
 
     source, named = _source(spark, options)
@@ -92,6 +104,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         print(json.dumps(report.to_json()))
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = DocumentStore(spark, f"{options.stores}/{options.feed}")
+    documents, pages = store.read(), store.pages.read()
+    if documents is None:
+        raise FileNotFoundError(f"there is no store at {store.path}")
+    if options.since:
+        documents = documents.where(f"updated_at >= {instant(options.since)}")
+    export_documents(documents, f"{options.output}/documents", keep_nulls=SHAPES[options.feed].policy.nulls == "erase")
+    if pages is not None:
+        export_documents(pages, f"{options.output}/pages")
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.name]
     tables = {"output": f"{options.output}/tables"} if "output" in inspect.signature(job).parameters else {}
@@ -107,11 +131,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if options.command == "list":
             for name, job in JOBS.items():
                 print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        elif options.command == "load":
+            return 0
+        if options.command == "load":
             _check_load(options)
-            _load(SparkSession.getActiveSession() or build_session(), options)
-        else:
-            _run_job(SparkSession.getActiveSession() or build_session(), options)
+        command = {"load": _load, "export": _export, "job": _run_job}[options.command]
+        command(SparkSession.getActiveSession() or build_session(), options)
     except (ValueError, FileNotFoundError) as error:
         print(f"feedforge: {error}", file=sys.stderr)
         return 2

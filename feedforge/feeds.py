@@ -39,7 +39,7 @@ class Feed:
         name: Short code, which also names the feed's store.
         table: The archive table that holds its raw rows.
         name_pattern: Java regex, searched for anywhere in a file name, in any case.
-        header_row: Position of the header in the sheet, from 0.
+        header_row: Position of the header in the sheet, from 0; None to find it in each file by its labels.
         fields: The columns that are kept, in table order.
         record_key: The column that identifies a record from one export to the next.
         required: Columns without which a file is refused.
@@ -51,7 +51,7 @@ class Feed:
     name: str
     table: str
     name_pattern: str
-    header_row: int
+    header_row: int | None
     fields: tuple[Field, ...]
     record_key: str
     required: tuple[str, ...] = ()

@@ -20,7 +20,7 @@ def canonical_json(value: str, *, keep_nulls: bool = True, unquoted: Iterable[st
 
     The fields named in ``unquoted`` hold number text, and are written as JSON numbers.
     """
-    text = f"to_json({value}, map('ignoreNullFields', '{str(not keep_nulls).lower()}'))"
+    text = f"to_json({value}, map('ignoreNullFields', '{str(not keep_nulls).lower()}', 'timeZone', 'UTC'))"
     for name in unquoted:
         text = f"""regexp_replace({text}, '("{name}":)"([-.0-9]+)"', '$1$2')"""
 

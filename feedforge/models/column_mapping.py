@@ -7,7 +7,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedforge.feeds import FEEDS
 from feedforge.functions import clean_all, instant
 from feedforge.models.scoring import report_scores
 from feedforge.operators.grouping import lookup, summarize
@@ -33,9 +32,9 @@ _TOKENS = f"transform(array(value, {_WORD}, {_SHAPE}, '*'), (_token, _kind) -> x
 def column_values(tables: Archive) -> DataFrame:
     """The distinct cleaned ``value``s of every sheet column, with the column that it is ``bound_to``, if any."""
     bindings = sheet_bindings(tables).selectExpr(
-        "feed", "file_id", "modified_time", "map_from_arrays(array_compact(positions), bound) AS names"
+        "feed", "file_id", "modified_time", "header_row", "map_from_arrays(array_compact(positions), bound) AS names"
     )
-    rows = data_rows(tables.sheets, bindings, FEEDS)
+    rows = data_rows(tables.sheets, bindings)
     cells = rows.selectExpr("*", f"posexplode({clean_all('cells')}) AS (position, value)")
     named = cells.selectExpr(*SHEET_COLUMN, "modified_time", "try_element_at(names, position) AS bound_to", "value")
     return named.where("value IS NOT NULL").distinct()

@@ -30,6 +30,14 @@ def _label_keys(feed: Feed) -> str:
     return text_array(fold_label(field.label) for field in feed.fields)
 
 
+def _keys_of(labels: str) -> str:
+    return f"transform({labels}, _label -> {label_key('_label')})"
+
+
+def _file_key(sheets: DataFrame) -> list[str]:
+    return [name for name in sheets.columns if name in ("feed", "file_id")]
+
+
 def rename_headers(table: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """Keep and rename the columns of a table that is headed by labels, such as a CSV file.
 
@@ -53,6 +61,21 @@ def require_columns(feed: Feed, present: Sequence[str]) -> None:
         raise ValueError(f"none of the columns of feed {feed.name} is present")
 
 
+def _header_rows(sheets: DataFrame, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """``files`` with their header's ``row_no`` and ``cells``: the feed's row, or the first that binds most."""
+    fixed_row = per_feed(feeds, lambda feed: "int(NULL)" if feed.header_row is None else str(feed.header_row))
+    if all(feed.header_row is not None for feed in feeds):
+        candidates = sheets.where(f"row_no IN ({', '.join(str(feed.header_row) for feed in feeds)})")
+        return files.selectExpr("*", f"{fixed_row} AS row_no").join(candidates, [*_file_key(sheets), "row_no"], "left")
+
+    rows = lookup(sheets, files.select("feed", "file_id"), _file_key(sheets))
+    n_bound = f"size(array_intersect({_keys_of('cells')}, {per_feed(feeds, _label_keys)}))"
+    scored = compute_once(rows, n_bound=n_bound)
+    candidates = scored.where(f"coalesce(row_no = {fixed_row}, n_bound >= {MIN_HEADER_LABELS})")
+    best = last_per_key(candidates, ["feed", "file_id"], ["n_bound", FIRST_ROW])
+    return files.join(best, ["feed", "file_id"], "left")
+
+
 def bind_headers(sheets: DataFrame, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add to each of ``files`` how its header row binds.
 
@@ -63,16 +86,14 @@ def bind_headers(sheets: DataFrame, files: DataFrame, feeds: Sequence[Feed]) ->
         feeds: The feeds that occur in ``files``.
 
     Returns:
-        ``files`` with ``labels`` and ``label_keys`` (the header's cells), ``positions`` (the cell
-        of each of the feed's columns, null if unbound), ``bound`` and ``unbound`` (column names),
+        ``files`` with ``header_row``, its ``labels`` and ``label_keys``, ``positions`` (the cell of
+        each of the feed's columns, null if unbound), ``bound`` and ``unbound`` (column names),
         and ``status``: ``no_header``, ``missing_column`` or ``staged``.
     """
-    header_rows = ", ".join(str(feed.header_row) for feed in feeds)
-    candidates = sheets.where(f"row_no IN ({header_rows})")
-    wanted = files.selectExpr("*", f"{per_feed(feeds, lambda feed: str(feed.header_row))} AS row_no")
-    headers = wanted.join(candidates, [name for name in sheets.columns if name != "cells"], "left")
-    labelled = headers.selectExpr(*files.columns, f"coalesce(cells, {text_array([])}) AS labels")
-    keyed = compute_once(labelled, label_keys=f"transform(labels, _label -> {label_key('_label')})")
+    labelled = _header_rows(sheets, files, feeds).selectExpr(
+        *files.columns, "row_no AS header_row", f"coalesce(cells, {text_array([])}) AS labels"
+    )
+    keyed = compute_once(labelled, label_keys=_keys_of("labels"))
 
     from_end = "array_position(reverse(label_keys), _key)"
     position = let("_back", from_end, "IF(_back > 0, CAST(size(label_keys) - _back AS INT), NULL)")
@@ -90,16 +111,15 @@ def bind_headers(sheets: DataFrame, files: DataFrame, feeds: Sequence[Feed]) ->
     )
 
 
-def data_rows(sheets: DataFrame, bindings: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def data_rows(sheets: DataFrame, bindings: DataFrame) -> DataFrame:
     """The non-empty rows below each file's header, with the columns of its row in ``bindings``."""
-    joined = lookup(sheets, bindings, [name for name in sheets.columns if name in ("feed", "file_id")])
-    header_row = per_feed(feeds, lambda feed: str(feed.header_row))
-    return joined.where(f"row_no > {header_row} AND exists(cells, _cell -> _cell IS NOT NULL)")
+    joined = lookup(sheets, bindings, _file_key(sheets))
+    return joined.where("row_no > header_row AND exists(cells, _cell -> _cell IS NOT NULL)").drop("header_row")
 
 
-def bound_rows(sheets: DataFrame, bindings: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def bound_rows(sheets: DataFrame, bindings: DataFrame) -> DataFrame:
     """``data_rows`` whose ``cells`` are put in the order of their feed's columns; unbound ones are null."""
-    rows = data_rows(sheets, bindings, feeds)
+    rows = data_rows(sheets, bindings)
     return with_columns(rows, cells="transform(positions, _at -> get(cells, _at))").drop("positions")
 
 
@@ -143,7 +163,7 @@ def detect_headers(sheets: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     Ties go to the earlier row, then to the earlier feed.
     """
-    keyed = compute_once(sheets, label_keys=f"transform(cells, _label -> {label_key('_label')})")
+    keyed = compute_once(sheets, label_keys=_keys_of("cells"))
     scores = (
         record(
             {

@@ -6,16 +6,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedforge.feeds import CLAIMS, NUMBER, REPLACEMENTS, SERVICE
-from feedforge.functions import canonical_json, content_signature, multiset_fingerprint, record, row_hashes
+from feedforge.feeds import CLAIMS, REPLACEMENTS, SERVICE
+from feedforge.functions import content_signature
 from feedforge.loading import DocumentStore
 from feedforge.loading.documents import CONTRACT_SIGNATURE
 from feedforge.operators import merge
-from feedforge.operators.conform import as_text, compute_once, with_columns
+from feedforge.operators.conform import compute_once
 from feedforge.operators.grouping import NEWEST_FILE, last_value, summarize
 from feedforge.plans.shaping import archived_documents
 from feedforge.session import job_folder, observed, write_table
 from feedforge.sources.archive import Archive
+from feedforge.sources.json_lines import export_documents
 
 log = logging.getLogger(__name__)
 
@@ -92,25 +93,10 @@ def backfill_accident_claims(spark: SparkSession, archive: str, output: str | No
 
 
 def sparse_document_export(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Write the current loans as JSON Lines without their null fields, for a document database.
-
-    Raises:
-        RuntimeError: If the files, read back with the documents' schema, differ from the loans.
-    """
+    """Write the current loans as JSON Lines without their null fields, and return them as they read back."""
     loans = Archive(spark, archive).current_rows(REPLACEMENTS, *REPLACEMENTS.columns, "imm_norm")
     documents = loans.where("imm_norm IS NOT NULL").selectExpr(
-        "reference_rl AS _id", *REPLACEMENTS.columns, "imm_norm", "imm_norm AS vehicle_id"
+        "reference_rl AS doc_id", *REPLACEMENTS.columns, "imm_norm", "imm_norm AS vehicle_id"
     )
-    fields, folder = documents.columns, job_folder(spark, "loan-documents", output)
-    checks = {"n_documents": "count(*)", "content": f"to_json({multiset_fingerprint('hashes')})"}
-    hashed, written = observed(compute_once(documents, hashes=row_hashes(fields)), **checks)
-    texts, numbers = record(as_text(documents, fields)), REPLACEMENTS.columns_of(NUMBER)
-    hashed.selectExpr(canonical_json(texts, keep_nulls=False, unquoted=numbers)).write.text(folder)
-
-    parsed = f"from_json(value, '{documents.schema.simpleString()}')"
-    lines = compute_once(spark.read.text(folder, lineSep="\n"), document=parsed).selectExpr("value", "document.*")
-    read_back = summarize(compute_once(lines, hashes=row_hashes(fields)), [], **checks).first().asDict()
-    if read_back != written.get:
-        raise RuntimeError(f"the export in {folder} reads back as {read_back}, not {written.get}")
-    present = " + ".join(f"int({name} IS NOT NULL)" for name in fields)
-    return with_columns(lines, n_fields=present).selectExpr("_id AS doc_id", "value AS doc_json", "n_fields")
+    exported = export_documents(documents, job_folder(spark, "loan-documents", output), keep_nulls=False)
+    return exported.selectExpr("_id AS doc_id", "doc_json", "size(json_object_keys(doc_json)) AS n_fields")

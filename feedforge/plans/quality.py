@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedforge.feeds import CLAIMS, CONTRACTS, FEEDS, IDENTIFIERS, REGISTER, Feed
-from feedforge.functions import full_plate, literal, normalize_date, plate_key, record, to_number
+from feedforge.feeds import CLAIMS, CONTRACTS, DATE, FEEDS, IDENTIFIERS, REGISTER, Feed
+from feedforge.functions import clean_all, full_plate, literal, normalize_date, plate_key, record, to_number
 from feedforge.loading.documents import SHAPES
-from feedforge.operators.conform import clean_columns, has_all, has_any, read_cells
+from feedforge.operators.conform import clean_columns, compute_once, has_all, has_any, read_cells
 from feedforge.operators.grouping import lookup, summarize, union_all
 from feedforge.session import concurrently, job_folder, observed, write_table
 from feedforge.sources.archive import Archive
@@ -100,6 +100,30 @@ def cell_quality_profile(spark: SparkSession, archive: str) -> DataFrame:
     return profile.selectExpr(f"{column}.feed AS feed", f"{column}.name AS column_name", *counts)
 
 
+def ambiguous_date_exports(spark: SparkSession, archive: str) -> DataFrame:
+    """Exports that hold month-first dates, and so may hold others that are silently read the wrong way round.
+
+    A date such as 03/25 can only be month first, and 25/03 only day first. One such as 03/04 is
+    ambiguous, and the loads always take it for day first.
+    """
+    tables = Archive(spark, archive)
+
+    def date_cells(feed: Feed) -> DataFrame:
+        cleaned = clean_all(f"array({', '.join(feed.columns_of(DATE))})")
+        return tables.raw(feed).selectExpr(f"{literal(feed.name)} AS feed", "file_id", f"explode({cleaned}) AS text")
+
+    leading = r"int(regexp_substr(text, r'\A\d\d?(?=[-./]\d\d?[-./])'))"
+    read = compute_once(union_all(map(date_cells, FEEDS)), day=normalize_date("text"), leading_number=leading)
+    counts = summarize(
+        read,
+        ["feed", "file_id"],
+        n_day_first="count_if(leading_number = day(day) AND leading_number > 12)",
+        n_month_first="count_if(leading_number <> day(day))",
+        n_ambiguous="count_if(leading_number <> month(day) AND leading_number <= 12)",
+    )
+    return counts.where("n_month_first > 0").join(route_files(tables.listing, FEEDS), ["feed", "file_id"], "left_semi")
+
+
 def dedup_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Per contract and claims file, how many rows the latest-per-vehicle rule keeps and drops.
 

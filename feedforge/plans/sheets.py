@@ -37,12 +37,12 @@ def map_headers(spark: SparkSession, archive: str, output: str | None = None) ->
     that bind nothing have the status ``no_header``.
     """
     tables, folder = Archive(spark, archive), job_folder(spark, "staging", output)
-    report = sheet_bindings(tables).select("feed", "file_id", "status", "bound", "unbound", "positions")
+    report = sheet_bindings(tables).select("feed", "file_id", "status", "header_row", "bound", "unbound", "positions")
     report, observation = observed(report, n_files="count_if(status = 'no_header')")
     bindings = write_table(report, f"{folder}/bindings")
     log.info("%d files bind nothing; see %s/bindings", observation.get["n_files"], folder)
 
-    rows = bound_rows(tables.sheets, bindings.where("status <> 'no_header'"), FEEDS)
+    rows = bound_rows(tables.sheets, bindings.where("status <> 'no_header'"))
     cleaned = rows.selectExpr("file_id", "row_no", f"{clean_all('cells')} AS cells", "feed")
     bound = write_table(cleaned, job_folder(spark, "bound-rows"), partition_by=["feed"])
     concurrently(spark, lambda feed: under_columns(bound, feed).write.parquet(f"{folder}/staging/{feed.name}"), FEEDS)
@@ -79,12 +79,8 @@ def workbook_scan(spark: SparkSession, archive: str, output: str | None = None)
     return scan.rows.drop("feed")
 
 
-def workbook_folder_load(
-    spark: SparkSession, archive: str, run_time: datetime = QUARTERLY_RUNS[-1], output: str | None = None
-) -> DataFrame:
-    """Run all seven loads from the XLSX files themselves, and list the documents in the stores."""
-    loader = Loader(WorkbookTable(spark, archive), job_folder(spark, "stores", output))
-    loader.run(run_time)
+def _stored_documents(loader: Loader) -> DataFrame:
+    """One line about every document in a loader's stores."""
 
     def listed(feed: Feed) -> DataFrame:
         documents = loader.store(feed).read()
@@ -94,10 +90,29 @@ def workbook_folder_load(
             "file_id",
             "imm_norm",
             "n_lines" if "n_lines" in documents.columns else "CAST(NULL AS INT) AS n_lines",
-            f"{SHAPES[feed.name].policy.signature} AS signature",
+            f"{loader.shapes[feed.name].policy.signature} AS signature",
         )
 
-    return union_all(map(listed, FEEDS))
+    return union_all(map(listed, loader.feeds))
+
+
+def workbook_folder_load(
+    spark: SparkSession, archive: str, run_time: datetime = QUARTERLY_RUNS[-1], output: str | None = None
+) -> DataFrame:
+    """Run all seven loads from the XLSX files themselves, and list the documents in the stores."""
+    loader = Loader(WorkbookTable(spark, archive), job_folder(spark, "stores", output))
+    loader.run(run_time)
+    return _stored_documents(loader)
+
+
+def workbook_load_found_headers(
+    spark: SparkSession, archive: str, run_time: datetime = QUARTERLY_RUNS[-1], output: str | None = None
+) -> DataFrame:
+    """Run all seven loads with each header found by its labels, so that a changed banner loses no export."""
+    feeds = [replace(feed, header_row=None) for feed in FEEDS]
+    loader = Loader(WorkbookTable(spark, archive), job_folder(spark, "stores", output), feeds)
+    loader.run(run_time)
+    return _stored_documents(loader)
 
 
 def workbook_load_with_overrides(

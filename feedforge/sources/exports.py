@@ -79,7 +79,6 @@ class StagedSheets:
         kept = bindings.drop("labels", "label_keys", "failure")
         self._bindings = write_table(kept, job_folder(files.sparkSession, "bindings"))
         self._sheets = sheets
-        self._feeds = feeds
 
     @property
     def files(self) -> DataFrame:
@@ -88,7 +87,7 @@ class StagedSheets:
     def cells(self, condition: str = "true") -> DataFrame:
         """The rows of all feeds together, with their raw ``cells`` in the order of their feed's columns."""
         usable = self._bindings.where(f"status = 'staged' AND {condition}").drop("status", "reason", "bound")
-        return bound_rows(self._sheets, usable, self._feeds)
+        return bound_rows(self._sheets, usable)
 
     def rows(self, feed: Feed) -> DataFrame:
         return under_columns(self.cells(f"feed = {literal(feed.name)}"), feed, "modified_time", "unbound")

@@ -11,10 +11,15 @@ from feedforge.catalog import JOBS
 from feedforge.cli import main
 from feedforge.loading import RunLog
 from feedforge.session import shared_folder
+from tests import rules
 from tests.spreadsheets import workbook
 
 
-def test_named_file_is_loaded_with_overrides(spark, tmp_path, capsys):
+def exported(folder):
+    return [json.loads(line) for part in folder.glob("documents/part-*") for line in part.read_bytes().splitlines()]
+
+
+def test_named_file_is_loaded_with_overrides_and_exported(spark, tmp_path, capsys):
     file, stores = tmp_path / "any name.xlsx", tmp_path / "stores"
     file.write_bytes(workbook({"Cover": [["x"]], "Loans": [["Reference", "Immatriculation"], ["R1", 12345]]}))
     command = ["load", f"--stores={stores}", "--feed=rl", f"--file={file}", "--sheet=Loans", "--header-row=0"]
@@ -24,6 +29,20 @@ def test_named_file_is_loaded_with_overrides(spark, tmp_path, capsys):
     assert [json.loads(line)["inserted"] for line in capsys.readouterr().out.splitlines()] == [1, 1]
     assert RunLog(spark, f"{stores}/run_log").read().first().stored == 1
 
+    assert main(["export", f"--stores={stores}", "--feed=rl", f"--output={tmp_path}/json"]) == 0
+    (document,) = exported(tmp_path / "json")
+    assert (document["_id"], document["imm"]) == ("R1", "12345") and "motif_rl" not in document
+
+
+def test_catch_up_and_export_of_nested_documents_written_since(spark, messy, tmp_path):
+    store = [f"--stores={tmp_path}", "--feed=cb"]
+    assert main(["load", "--source=rows", f"--input={messy}", *store, "--catch-up", "2025-04-01", "2025-07-02"]) == 0
+    assert main(["export", *store, "--since=2025-07-02", f"--output={tmp_path}/json"]) == 0
+    last = RunLog(spark, f"{tmp_path}/run_log").read().sort("run_time").tail(1)[0]
+    documents = exported(tmp_path / "json")
+    assert len(documents) == last.inserted + last.updated > 0
+    assert all(rules.signature(document["lines"]) == document["doc_sig"] for document in documents)
+
 
 @pytest.mark.parametrize(
     ("arguments", "message"),

@@ -35,6 +35,12 @@ def stage_naively(file_id, content, feed):
     sheet = next(iter(book.values())) if feed.sheet == 0 else book.get(feed.sheet)
     if sheet is None:
         return "no_sheet", []
+    if feed.header_row is None:
+        known = {rules.label(field.label) for field in feed.fields}
+        scores = {row_no: len(known & set(map(rules.label, cells))) for row_no, cells in sheet.items()}
+        feed = replace(
+            feed, header_row=max((row_no for row_no in sheet if scores[row_no] >= 3), key=scores.get, default=-1)
+        )
     positions = {rules.label(label): position for position, label in enumerate(sheet.get(feed.header_row, []))}
     bound = {
         field.name: positions[
@@ -114,15 +120,22 @@ def test_scan_agrees_with_the_naive_reader(spark, archive):
 
 
 @on_both_archives
-def test_load_from_workbooks_agrees_with_sql_over_their_rows(spark, archive, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "feeds"),
+    [
+        (sheets.workbook_folder_load, FEEDS),
+        (sheets.workbook_load_found_headers, [replace(feed, header_row=None) for feed in FEEDS]),
+    ],
+)
+def test_load_from_workbooks_agrees_with_sql_over_their_rows(spark, archive, tmp_path, job, feeds):
     statements = (
         f"SELECT '{feed.name}', doc_id, file_id, nullif(imm_norm, 'unbound'), "
         f"{'n_lines' if feed.header_row == 1 else 'NULL'}, sig FROM {feed.name}_incoming WHERE month(run_time) = 7"
         for feed in FEEDS
     )
-    expected = ask(as_row_tables(archive, tmp_path, FEEDS), " UNION ALL ".join(statements))
+    expected = ask(as_row_tables(archive, tmp_path, feeds), " UNION ALL ".join(statements))
     assert expected
-    assert_rows(sheets.workbook_folder_load(spark, archive), expected)
+    assert_rows(job(spark, archive), expected)
 
 
 @on_both_archives
