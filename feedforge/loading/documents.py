@@ -165,20 +165,21 @@ class NestedShape:
         keys, too_large = ["file_id", feed.record_key], f"n_bytes > {self.max_inline_bytes}"
         weights, found = materialize_and_measure(weights, n_oversized=f"count_if({too_large})")
         chosen = weights if per_file else last_per_key(weights, [feed.record_key], NEWEST_FILE)
-        header = {**self.header, "modified_time": "max(modified_time)", "unbound": "any_value(unbound)"}
-        lines, paged = lines.drop("modified_time"), None
+        header = {**self.header, "unbound": "any_value(unbound)"}
+        few_oversized = found["n_oversized"] <= _MAX_BROADCAST_KEYS
 
         def oversized(orders: DataFrame) -> DataFrame:
-            few = found["n_oversized"] <= _MAX_BROADCAST_KEYS
-            return F.broadcast(orders.where(too_large)) if few else orders.where(too_large)
+            return F.broadcast(orders.where(too_large)) if few_oversized else orders.where(too_large)
 
+        parts, pages = [], None
         if found["n_oversized"]:
-            paged = page_lines(self.read_lines(lookup(lines, oversized(chosen), keys), feed), keys, self.layout, header)
+            long = lookup(lines, oversized(chosen), keys, "left_semi")
+            paged = page_lines(self.read_lines(long, feed), keys, self.layout, header)
+            parts, pages = [paged.documents], paged.pages
             lines = lookup(lines, oversized(weights), keys, "left_anti")
-        inline = nest_lines(self.read_lines(lines.join(chosen, keys), feed), keys, self.layout, header)
-        if paged is None:
-            return Nested(self._finish(inline, feed))
-        return Nested(self._finish(union_all([inline, paged.documents]), feed), paged.pages)
+        short = lines.join(chosen, keys, "left_semi")
+        parts.append(nest_lines(self.read_lines(short, feed), keys, self.layout, header))
+        return Nested(self._finish(union_all(parts).join(chosen, keys, "left"), feed), pages)
 
     def _finish(self, nested: DataFrame, feed: Feed) -> DataFrame:
         documents = nested.selectExpr("*", f"{feed.record_key} AS doc_id").selectExpr(

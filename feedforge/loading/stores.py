@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedforge.operators.grouping import lookup
+from feedforge.operators.nest import Nested
 from feedforge.sources.store import AppendTable, KeyedStore
 
 
@@ -29,12 +30,10 @@ class DocumentStore(KeyedStore):
             pages = lookup(pages, known.select("signature").distinct(), ["signature"], "left_anti")
         table.write(pages)
 
+    def by_page(self, signature: str) -> DataFrame:
+        """The documents with all their lines, one row per page. ``signature`` is the column that signs the lines."""
+        return Nested(self.read(), self.pages.read()).by_page(signature)
+
     def lines(self, signature: str) -> DataFrame:
         """Every ``line`` of every document, paged or not. ``page_no`` and ``position`` give their order."""
-        documents = self.read()
-        pages = documents.where("lines IS NOT NULL").selectExpr("doc_id", "0L AS page_no", "lines")
-        stored_pages = self.pages.read()
-        if stored_pages is not None:
-            paged = documents.where("lines IS NULL").selectExpr("doc_id", f"{signature} AS signature")
-            pages = pages.unionByName(lookup(stored_pages, paged, ["signature"]).drop("signature"))
-        return pages.selectExpr("doc_id", "page_no", "posexplode(lines) AS (position, line)")
+        return self.by_page(signature).selectExpr("doc_id", "page_no", "posexplode(lines) AS (position, line)")

@@ -28,16 +28,17 @@ def _keyed_rows(raw: DataFrame, feed: Feed, columns: Iterable[str]) -> DataFrame
 
 
 def current_rows(raw: DataFrame, files: DataFrame, feed: Feed, columns: Iterable[str]) -> DataFrame:
-    """The current rows of every record, with its key, its file's columns and ``columns`` read by kind.
+    """The current rows of every record, with its key, ``file_id``, ``row_no`` and ``columns`` read by kind.
 
     A record's newest file is found from its key alone, so whole rows go through one join at most.
     """
     key, rows = feed.record_key, _keyed_rows(raw, feed, columns)
     if feed.one_row_per_key:
-        return last_per_key(lookup(rows, files, ["file_id"]), [key], [*NEWEST_FILE, LAST_ROW])
+        dated = lookup(rows, files, ["file_id"])
+        return last_per_key(dated, [key], [*NEWEST_FILE, LAST_ROW]).selectExpr(*rows.columns)
     sightings = _keyed_rows(raw, feed, []).select("file_id", key).distinct()
     homes = last_per_key(lookup(sightings, files, ["file_id"]), [key], NEWEST_FILE)
-    return lookup(rows, homes, [key, "file_id"])
+    return lookup(rows, homes, [key, "file_id"], "left_semi")
 
 
 def order_versions(

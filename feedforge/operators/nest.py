@@ -62,6 +62,15 @@ class Nested:
     documents: DataFrame
     pages: DataFrame | None = None
 
+    def by_page(self, signature: str) -> DataFrame:
+        """The documents with all their lines: one row per ``page_no``, which is a single row unless paged."""
+        whole = self.documents.selectExpr("*", "0L AS page_no")
+        if self.pages is None:
+            return whole
+        headers = self.documents.where("lines IS NULL").drop("lines")
+        paged = lookup(self.pages.withColumnRenamed("signature", signature), headers, [signature])
+        return whole.where("lines IS NOT NULL").unionByName(paged)
+
 
 def conform_lines(rows: DataFrame, layout: LineLayout) -> DataFrame:
     """Add ``line``: the row as a struct of the layout's text fields."""

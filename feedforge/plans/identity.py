@@ -138,9 +138,13 @@ def _events(tables: Archive, identities: DataFrame, folder: str) -> DataFrame:
 def _descriptions(tables: Archive, identities: DataFrame) -> DataFrame:
     """What the current register and contract rows say about each vehicle."""
     keys = ("imm", "vin_norm", "ww_norm")
-    register = tables.current_rows(REGISTER, *keys, "modele", "etat_vehicule", "date_mec")
-    contracts = tables.current_rows(CONTRACTS, *keys, "client", "date_fin_cp")
-    rows = union_all([register.selectExpr("*", "true AS listed"), contracts.selectExpr("*", "false AS listed")])
+    details = {REGISTER: ("modele", "etat_vehicule", "date_mec"), CONTRACTS: ("client", "date_fin_cp")}
+    rows = union_all(
+        lookup(
+            tables.current_rows(feed, *keys, *names), tables.files(feed, f"{feed is REGISTER} AS listed"), ["file_id"]
+        )
+        for feed, names in details.items()
+    )
     named = compute_once(rows, identifiers=_IDENTIFIERS).drop("vehicle_key", *keys)
     return materialize(_attribute(named, ["listed", "file_id", "row_no"], identities))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedforge.feeds import CLAIMS, CONTRACTS, FEEDS, FLEET, PURCHASES, REGISTER, REPLACEMENTS, SERVICE, Feed
 from feedforge.functions import canonical_json
 from feedforge.loading import Loader, catch_up
+from feedforge.loading.documents import NestedShape
 from feedforge.operators.conform import with_columns
 from feedforge.operators.merge import ACTIONS, STAMPS
 from feedforge.operators.routing import pick_files
@@ -40,11 +41,16 @@ def picked_rows(archive: Archive, feed: Feed, run_time: datetime) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, archive: str, feed: Feed, runs: Runs, output: str | None) -> DataFrame:
-    """A feed's stored documents after the runs, without the columns that say where they came from."""
+    """A feed's stored documents after the runs, without the columns that say where they came from.
+
+    Lines are shown as JSON. An order with too many for one row takes a row per ``page_no``.
+    """
     loader = archive_loader(spark, archive, [feed], output)
     catch_up(loader, runs)
-    documents = loader.store(feed).read().drop("file_id", "row_no")
-    return with_columns(documents, lines=canonical_json("lines")) if "lines" in documents.columns else documents
+    store, shape = loader.store(feed), loader.shapes[feed.name]
+    if isinstance(shape, NestedShape):
+        return with_columns(store.by_page(shape.layout.signature), lines=canonical_json("lines")).drop("file_id")
+    return store.read().drop("file_id", "row_no")
 
 
 def service_orders(

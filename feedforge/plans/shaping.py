@@ -65,8 +65,9 @@ def nest_lines(spark: SparkSession, archive: str) -> DataFrame:
 
 def sort_lines(spark: SparkSession, archive: str) -> DataFrame:
     """Each fleet order as last exported, with the JSON of its sorted lines: the very text that is signed."""
-    documents = archived_documents(Archive(spark, archive), FLEET).documents
-    return documents.selectExpr("doc_id", "n_lines", f"{functions.canonical_json('lines')} AS lines", "lines_sig")
+    pages = archived_documents(Archive(spark, archive), FLEET).by_page("lines_sig")
+    lines = functions.canonical_json("lines")
+    return pages.selectExpr("doc_id", "n_lines", f"{lines} AS lines", "lines_sig", "page_no")
 
 
 def first_non_empty(spark: SparkSession, archive: str) -> DataFrame:

@@ -1 +1,4 @@
-SELECT doc_id, n_lines, lines, sig AS lines_sig FROM fleet_versions QUALIFY age = max(age) OVER (PARTITION BY doc_id)
+-- States the result for orders that fit into one row; larger ones are cut into pages.
+SELECT doc_id, n_lines, lines, sig AS lines_sig, 0::BIGINT AS page_no
+FROM fleet_versions
+QUALIFY age = max(age) OVER (PARTITION BY doc_id)
