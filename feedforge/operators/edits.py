@@ -1,8 +1,9 @@
-"""Finding ASCII keys that are one edit apart, without comparing every key with every other.
+"""Finding keys that are one edit apart, without comparing every key with every other.
 
 Two keys are one insertion, deletion or replacement apart exactly if they share a pattern: the key
 with a wildcard in place of one character or between two. A pattern fits at most one key per
 character of the alphabet, plus one, so no bucket is large however alike the keys are.
+Edits are counted in bytes, which for ASCII keys are characters.
 """
 
 from __future__ import annotations

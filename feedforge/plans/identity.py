@@ -4,33 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedforge.feeds import CLAIMS, CONTRACTS, FLEET, IDENTIFIERS, PURCHASES, REGISTER, REPLACEMENTS, SERVICE
-from feedforge.functions import full_plate, iso_date, literal
-from feedforge.operators.conform import compute_once
+from feedforge.feeds import CONTRACTS, IDENTIFIERS, REGISTER
+from feedforge.operators.edits import one_edit_neighbours
 from feedforge.operators.graph import connected_components
-from feedforge.operators.grouping import NEWEST_FILE, first_per_key, last_per_key, lookup, summarize, union_all
-from feedforge.operators.merge import mark_superseded
-from feedforge.plans.vehicles import EVENT_DATES, current_records
-from feedforge.session import job_folder, materialize, together, write_table
+from feedforge.operators.grouping import last_per_key, lookup, summarize, union_all
+from feedforge.session import job_folder, materialize, write_table
 from feedforge.sources.archive import Archive
 
-# A register row outweighs this many contract rows, because a vehicle's contracts repeat one typing error.
-REGISTER_WEIGHT = 10
+# A plate with less weight than this, and tied to no chassis number, may be a typing error.
+TRUSTED_WEIGHT = 10
 # An identifier seen with more others of one kind than this is a stand-in for unknown values.
 MAX_PARTNERS = 12
 
-_PLATE = f"IF(imm RLIKE '[0-9A-Za-z]', concat('imm:', {full_plate('imm')}), NULL)"
-_CHASSIS = "IF(length(vin_norm) >= 8 AND vin_norm RLIKE '[1-9]', concat('vin:', vin_norm), NULL)"
-# A row's identifiers, most lasting first. Words and zeros in place of a chassis number do not count.
-_IDENTIFIERS = f"array_compact(array({_CHASSIS}, {_PLATE}, concat('ww:', nullif(ww_norm, ''))))"
 _STRENGTH = "array_position(array('ww', 'imm', 'vin'), substring_index(identifier, ':', 1))"
-_COUNTS = {
-    SERVICE: "n_service_orders",
-    FLEET: "n_fleet_orders",
-    PURCHASES: "n_purchase_orders",
-    REPLACEMENTS: "n_loans",
-    CLAIMS: "n_claims",
-}
 
 
 def vehicle_identity_resolution(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
@@ -50,39 +36,17 @@ def vehicle_identity_resolution(spark: SparkSession, archive: str, output: str |
     return write_table(resolved, job_folder(spark, "cross-reference", output))
 
 
-def _sightings(tables: Archive) -> DataFrame:
-    """Each combination of ``identifiers`` that was seen on one row, with its ``weight`` and when it was last seen."""
-    columns = ("imm", "vin_norm", "ww_norm")
-    rows = union_all(
-        [
-            tables.accepted_rows(REGISTER, *columns).selectExpr("*", f"{REGISTER_WEIGHT} AS weight"),
-            tables.accepted_rows(CONTRACTS, *columns).selectExpr("*", "1 AS weight"),
-            tables.stored_contracts.selectExpr(*columns, "updated_at AS modified_time", "1 AS weight"),
-        ]
-    )
-    named = compute_once(rows, identifiers=_IDENTIFIERS)
-    return materialize(summarize(named, ["identifiers"], weight="sum(weight)", last_seen="max(modified_time)"))
-
-
-def _votes(sightings: DataFrame) -> DataFrame:
-    """How strongly each ``identifier`` is tied to an ``anchor``, the most lasting trusted identifier of its rows."""
-    each = sightings.selectExpr("*", "posexplode(identifiers) AS (position, identifier)")
-    partners = each.selectExpr("identifier", "explode(identifiers) AS partner").distinct()
-    kinds = summarize(partners.selectExpr("*", "left(partner, 2) AS kind"), ["identifier", "kind"], n="count(*)")
-    stand_ins = kinds.where(f"n > {MAX_PARTNERS}").select("identifier")
-    anchored = lookup(each, stand_ins, ["identifier"], "left_anti").selectExpr(
-        "*", "first(identifier) OVER (PARTITION BY identifiers ORDER BY position) AS anchor"
-    )
-    return materialize(summarize(anchored, ["identifier", "anchor"], weight="sum(weight)", last_seen="max(last_seen)"))
-
-
 def resolve_vehicles(sightings: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Give every trusted ``identifier`` the ``vehicle_uid`` of one physical vehicle.
 
     An identifier follows only the anchor that it is tied to most strongly, so a provisional plate
     copied onto another vehicle's contract joins nothing; such ties are counted in ``n_false_links``.
-    A vehicle keeps the id that it had in ``previous``, an earlier result, even if it has gained a
-    more lasting identifier since.
+
+    Args:
+        sightings: Each combination of ``identifiers`` seen on one row, most lasting first, with its
+            ``weight`` and when it was ``last_seen``. One without weight makes no vehicle of its own.
+        previous: An earlier result. A vehicle keeps its id from there, even if it has gained a more
+            lasting identifier since.
     """
     chosen = last_per_key(
         _votes(sightings),
@@ -92,111 +56,44 @@ def resolve_vehicles(sightings: DataFrame, previous: DataFrame | None = None) ->
         last_seen="max(last_seen)",
         n_false_links="greatest(count_if(anchor <> identifier) - 1, 0)",
     )
+    chosen = materialize(chosen)
     # A provisional plate may follow a plate, which follows a chassis number; no path is longer.
     rooted = lookup(chosen, chosen.selectExpr("identifier AS anchor", "anchor AS root"), ["anchor"])
-    fresh = "concat('veh-', md5(root))"
-    kept = ("identifier", "weight", "last_seen", "n_false_links")
-    if previous is None:
-        return rooted.selectExpr(f"{fresh} AS vehicle_uid", *kept)
-    claims = rooted.join(previous.select("identifier", "vehicle_uid"), "identifier")
-    heirs = last_per_key(claims, ["vehicle_uid"], [_STRENGTH, "weight", "identifier"])
-    inherited = last_per_key(heirs, ["root"], [_STRENGTH, "weight", "identifier"]).select("root", "vehicle_uid")
-    carried = lookup(rooted, inherited, ["root"], "left")
-    return carried.selectExpr(f"coalesce(vehicle_uid, {fresh}) AS vehicle_uid", *kept)
-
-
-def _attribute(records: DataFrame, key: list[str], identities: DataFrame) -> DataFrame:
-    """Add the ``vehicle_uid`` of the first of each record's ``identifiers`` that has one, else null."""
-    each = records.selectExpr("*", "posexplode_outer(identifiers) AS (position, identifier)").drop("identifiers")
-    found = lookup(each, identities.select("identifier", "vehicle_uid"), ["identifier"], "left")
-    return first_per_key(found, key, ["vehicle_uid IS NULL", "position"]).drop("position", "identifier")
-
-
-def _move_contracts(stored: DataFrame, identities: DataFrame, folder: str) -> DataFrame:
-    """Write the contract store under lasting ids, one document per vehicle, and return where each one went."""
-    placed = _attribute(compute_once(stored, identifiers=_IDENTIFIERS), ["doc_id"], identities)
-    moves = write_table(mark_superseded(placed, "vehicle_uid", "date_fin_cp"), f"{folder}/moved_contracts")
-    others = [name for name in stored.columns if name != "doc_id"]
-    moved = moves.where("NOT superseded").selectExpr("coalesce(vehicle_uid, doc_id) AS doc_id", *others)
-    moved.write.parquet(f"{folder}/contracts")
-    return moves
-
-
-def _events(tables: Archive, identities: DataFrame, folder: str) -> DataFrame:
-    """Write the orders, loans and claims per plate and feed; plates of no known vehicle have a null id."""
-    events = union_all(
-        current_records(tables, feed, "imm", day).selectExpr(
-            f"{literal(feed.name)} AS feed", f"{_PLATE} AS identifier", f"{day} AS day"
-        )
-        for feed, day in EVENT_DATES.items()
-    )
-    counted = summarize(events, ["identifier", "feed"], n_events="count(*)", last_event="max(day)")
-    owners = identities.select("identifier", "vehicle_uid")
-    return write_table(lookup(counted, owners, ["identifier"], "left"), f"{folder}/events").drop("identifier")
-
-
-def _descriptions(tables: Archive, identities: DataFrame) -> DataFrame:
-    """What the current register and contract rows say about each vehicle."""
-    keys = ("imm", "vin_norm", "ww_norm")
-    details = {REGISTER: ("modele", "etat_vehicule", "date_mec"), CONTRACTS: ("client", "date_fin_cp")}
-    rows = union_all(
-        lookup(
-            tables.current_rows(feed, *keys, *names), tables.files(feed, f"{feed is REGISTER} AS listed"), ["file_id"]
-        )
-        for feed, names in details.items()
-    )
-    named = compute_once(rows, identifiers=_IDENTIFIERS).drop("vehicle_key", *keys)
-    return materialize(_attribute(named, ["listed", "file_id", "row_no"], identities))
+    named = _name_vehicles(_correct_typing_errors(materialize(rooted)), previous)
+    return named.select("vehicle_uid", "identifier", "weight", "last_seen", "n_false_links")
 
 
-def vehicle_master_record(
-    spark: SparkSession, archive: str, output: str | None = None, previous: str | None = None
-) -> DataFrame:
-    """Write one trusted record per physical vehicle, and move the stored contracts to its lasting id.
+def _votes(sightings: DataFrame) -> DataFrame:
+    """How strongly each ``identifier`` is tied to an ``anchor``, the most lasting trusted identifier of its rows."""
+    each = sightings.selectExpr("*", "posexplode(identifiers) AS (position, identifier)")
+    partners = each.selectExpr("identifier", "explode(identifiers) AS partner").distinct()
+    kinds = summarize(partners.selectExpr("*", "left(partner, 2) AS kind"), ["identifier", "kind"], n="count(*)")
+    stand_ins = kinds.where(f"n > {MAX_PARTNERS}").select("identifier")
+    anchored = lookup(each, stand_ins, ["identifier"], "left_anti").selectExpr(
+        "*", "first(identifier) OVER (PARTITION BY identifiers ORDER BY position) AS anchor"
+    )
+    return summarize(anchored, ["identifier", "anchor"], weight="sum(weight)", last_seen="max(last_seen)")
 
-    Plates are compared with their Arabic letters, stand-in values link nothing, and contradicted
-    links are split (see ``resolve_vehicles``). A vehicle's plate is the one seen last, unless that
-    is one typing error away from a better attested one.
 
-    Writes ``vehicles``, ``identifiers`` (the cross-reference), ``events``, ``moved_contracts`` and
-    ``contracts`` under ``output``. Pass an earlier ``output`` as ``previous`` to keep its ids.
-    """
-    tables, folder = Archive(spark, archive), job_folder(spark, "vehicle-master", output)
-    known = spark.read.parquet(f"{previous}/identifiers") if previous else None
-    identities = write_table(resolve_vehicles(_sightings(tables), known), f"{folder}/identifiers")
+def _correct_typing_errors(rooted: DataFrame) -> DataFrame:
+    """Move each doubtful plate to the one vehicle, if there is just one, that has a plate an edit away."""
+    plates = rooted.where("identifier LIKE 'imm:%'")
+    doubtful = plates.where(f"root = identifier AND weight < {TRUSTED_WEIGHT}")
+    trusted = plates.where(f"root <> identifier OR weight >= {TRUSTED_WEIGHT}")
+    near = one_edit_neighbours(doubtful, trusted, "identifier").withColumnRenamed("identifier", "root")
+    owners = near.join(trusted.selectExpr("identifier AS neighbour", "root AS owner"), "neighbour")
+    meant = summarize(owners, ["root"], meant="IF(min(owner) = max(owner), min(owner), NULL)")
+    moved = lookup(rooted, meant, ["root"], "left").where("weight > 0 OR meant IS NOT NULL")
+    return moved.selectExpr("identifier", "weight", "last_seen", "n_false_links", "coalesce(meant, root) AS root")
 
-    def stored_facts() -> DataFrame:
-        moves = _move_contracts(tables.stored_contracts, identities, folder)
-        return moves.selectExpr("vehicle_uid", "doc_id", "client", f"{iso_date('date_fin_cp')} AS date_fin_cp")
 
-    gathered = together(
-        spark, stored_facts, lambda: _events(tables, identities, folder), lambda: _descriptions(tables, identities)
-    )
-    facts = union_all([identities, *gathered])
-
-    def best(kind: str, *rank: str) -> str:
-        chosen = f"max(IF(identifier LIKE '{kind}:%', struct({', '.join(rank)}, identifier), NULL)).identifier"
-        return f"substring_index({chosen}, ':', -1)"
-
-    def newest(name: str) -> str:
-        return f"max(IF({name} IS NULL, NULL, struct({', '.join(NEWEST_FILE)}, row_no, {name}))).{name}"
-
-    recent, attested = best("imm", "last_seen", "weight"), best("imm", "weight", "last_seen")
-    contract = "max(IF(client IS NULL, NULL, struct(date_fin_cp, modified_time, client)))"
-    vehicles = summarize(
-        facts.where("vehicle_uid IS NOT NULL"),
-        ["vehicle_uid"],
-        vin_norm=best("vin", "weight"),
-        plate=f"IF(levenshtein({recent}, {attested}, 1) >= 0, {attested}, {recent})",
-        ww_norm=best("ww", "weight", "last_seen"),
-        in_register="count_if(listed) > 0",
-        **{name: newest(name) for name in ("modele", "etat_vehicule", "date_mec")},
-        client=f"{contract}.client",
-        date_fin_cp="max(date_fin_cp)",
-        **{name: f"sum(IF(feed = {literal(feed.name)}, n_events, 0))" for feed, name in _COUNTS.items()},
-        last_event="max(last_event)",
-        n_identifiers="count(identifier)",
-        n_false_links="sum(n_false_links)",
-        n_stored_contracts="count(doc_id)",
-    )
-    return write_table(vehicles, f"{folder}/vehicles")
+def _name_vehicles(rooted: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Add ``vehicle_uid``. An earlier id goes with its most lasting identifier, and to one vehicle only."""
+    fresh = "concat('veh-', md5(root))"
+    if previous is None:
+        return rooted.selectExpr("*", f"{fresh} AS vehicle_uid")
+    rooted, rank = materialize(rooted), [_STRENGTH, "weight", "identifier"]
+    claims = rooted.join(previous.select("identifier", "vehicle_uid"), "identifier")
+    inherited = last_per_key(last_per_key(claims, ["vehicle_uid"], rank), ["root"], rank)
+    carried = lookup(rooted, inherited.selectExpr("root", "vehicle_uid AS inherited"), ["root"], "left")
+    return carried.selectExpr("*", f"coalesce(inherited, {fresh}) AS vehicle_uid")

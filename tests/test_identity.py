@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from feedforge.plans.identity import MAX_PARTNERS, vehicle_master_record
+from feedforge.plans.identity import MAX_PARTNERS
+from feedforge.plans.master_record import vehicle_master_record
 from tests.archives import in_file, listed, write_archive
 from tests.comparing import ask, assert_rows, on_both_archives
 
@@ -21,12 +22,12 @@ def test_false_links_are_split_and_true_ones_kept(spark, tmp_path):
         {"ww": "WW6"},
     ]
     replated, mistyped = {"imm": "777-G-7", "vin": A, "modele": "M"}, {"imm": "209-B-2", "vin": B, "ww": "WW1"}
-    plates = ["100-A-1", "777 g 7", "209-B-2", "300-ب-3", "99999-Z-99"]
+    plates = ["100-A-1", "777 g 7", "209-B-2", "300-ب-3", "99999-Z-99", "500-E-55", "300-ج-3"]
     archive = write_archive(
         tmp_path / "archive",
         export_files=FILES,
         register_rows=[*in_file(1, *first), *in_file(2, replated, {"imm": "600-F-6", "ww": "WW6"})],
-        contract_rows=in_file(2, mistyped),
+        contract_rows=in_file(2, mistyped, {"imm": "601-F-6"}),
         service_lines=in_file(2, *({"nds_ds": plate, "imm": plate} for plate in plates)),
         stored_contracts=[
             {"doc_id": "100a1", "imm": "100-A-1", "date_fin_cp": "2024-01-01", "remark": "older"},
@@ -44,7 +45,7 @@ def test_false_links_are_split_and_true_ones_kept(spark, tmp_path):
             (B, "200b2", "ww2", None, 1, 0, 0),
             (C, "300أ3", None, None, 0, 0, 0),
             (D, "300ب3", None, None, 1, 0, 0),
-            (None, "500e5", None, None, 0, 0, 0),
+            (None, "500e5", None, None, 1, 0, 0),
             (None, "600f6", "ww6", None, 0, 0, 0),
         ],
     )
