@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.catalog import JOBS
@@ -98,10 +99,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.catch_up:
         catch_up(loader, options.catch_up)
         return
-    for report in loader.run(options.run_time or datetime.now(timezone.utc), files, options.dry_run):
+    reports = loader.run(options.run_time or datetime.now(timezone.utc), files, options.dry_run)
+    for report in reports:
         if not options.dry_run:
             RunLog.beside(loader).append(report)
         print(json.dumps(report.to_json()))
+    if starved := [report.feed for report in reports if not report.total_rows]:
+        raise FileNotFoundError(f"no usable export for {', '.join(starved)}")
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -123,7 +127,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. Returns 2 for a wrong setting or a missing file."""
+    """Run a command. Returns 2 for a wrong setting or path, or a feed for which nothing could be loaded."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedforge").setLevel(logging.INFO)
@@ -136,7 +140,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             _check_load(options)
         command = {"load": _load, "export": _export, "job": _run_job}[options.command]
         command(SparkSession.getActiveSession() or build_session(), options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"feedforge: {error}", file=sys.stderr)
         return 2
     return 0

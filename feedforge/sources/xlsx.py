@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -14,7 +15,10 @@ from decimal import Decimal
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
 # What reading a damaged or foreign file can raise.
-FORMAT_ERRORS = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, RuntimeError, OSError)
+FORMAT_ERRORS = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, ParseError,
+    EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError,
+)
 
 # The built-in number formats that show a date, and the most columns that a sheet can have.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}

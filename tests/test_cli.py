@@ -53,6 +53,13 @@ def test_wrong_settings_give_exit_code_two(spark, tmp_path, capsys, arguments, m
     assert message in capsys.readouterr().err
 
 
+def test_missing_archive_and_feed_without_an_export_give_exit_code_two(spark, empty, tmp_path, capsys):
+    assert main(["job", "match_feed_files", f"--archive={tmp_path}/nowhere", f"--output={tmp_path}"]) == 2
+    assert main(["load", "--source=rows", f"--input={empty}", f"--stores={tmp_path}", "--feed=rl"]) == 2
+    errors = capsys.readouterr().err
+    assert "nowhere" in errors and "no usable export for rl" in errors
+
+
 def test_job_writes_its_result_and_its_tables(spark, messy, tmp_path):
     assert main(["job", "purge_superseded", f"--archive={messy}", f"--output={tmp_path}"]) == 0
     removed, kept = (spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("result", "tables"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 
@@ -15,7 +17,7 @@ from feedforge.plans import sheets
 from feedforge.plans.files import folder_manifest
 from feedforge.sources.exports import WorkbookFolder
 from feedforge.sources.folders import list_files
-from feedforge.sources.xlsx import Workbook
+from feedforge.sources.xlsx import FORMAT_ERRORS, Workbook
 from feedforge.streaming.arrivals import staged_rows, stream_workbook_ingest
 from tests import rules
 from tests.archives import utc, write_archive
@@ -98,6 +100,16 @@ def test_1904_dates_and_cells_without_addresses():
     assert (book.sheet_names, list(book.rows(1))) == (["A", "B"], [(1, [None, "1904-01-02"])])
 
 
+def test_any_damage_raises_only_format_errors():
+    chance, content = random.Random(1), workbook({"A": [["a", 1.5, Xml('t="s"', "<v>0</v>")]]}, ["<t>b</t>"])
+    for _ in range(5000):
+        damaged = bytearray(content)
+        for _ in range(chance.randrange(1, 4)):
+            damaged[chance.randrange(len(damaged))] = chance.choice([0, 12, 14, 255, chance.randrange(256)])
+        with suppress(*FORMAT_ERRORS):
+            list(Workbook(bytes(damaged)).rows(0))
+
+
 def test_file_damaged_in_a_later_sheet_gives_no_rows_and_is_quarantined(spark, tmp_path):
     files = [workbook({"A": [["a"]]}), workbook({"A": [["a"]] * 3000, "B": "<row><c>"}), b"", b"plain text"]
     archive = write_archive(
