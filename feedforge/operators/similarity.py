@@ -14,6 +14,8 @@ BANDS = 24
 HASHES_PER_BAND = 6
 # A sketch is exact up to 2 ** this many members, and within about 2% beyond.
 SKETCH_LOG_SIZE = 11
+# The pairs with a large group of equal sets are written in tiles, one for every so many of its owners.
+OWNERS_PER_TILE = 256
 
 
 def similar_sets(rows: DataFrame, owner: str, member: str, threshold: float) -> DataFrame:
@@ -31,12 +33,25 @@ def similar_sets(rows: DataFrame, owner: str, member: str, threshold: float) ->
             sketch=f"theta_sketch_agg(xxhash64(member), {SKETCH_LOG_SIZE})",
         )
     )
-    leaders = summarize(sets, ["content"], leader="min(owner)")
-    copies = materialize(lookup(sets.drop("sketch"), leaders, ["content"]).select("leader", "owner"))
+    groups = summarize(sets, ["content"], leader="min(owner)", n_tiles=f"ceil(count(*) / {OWNERS_PER_TILE})")
+    grouped = materialize(lookup(sets, groups, ["content"]))
+    leaders = grouped.where("owner = leader")
 
-    searched = lookup(members, copies.where("owner = leader").select("owner"), ["owner"])
+    pairs = _candidates(lookup(members, leaders.select("owner"), ["owner"], "left_semi"))
+    with_a = lookup(pairs, leaders.selectExpr("owner AS a", "sketch AS sketch_a"), ["a"])
+    with_both = lookup(with_a, leaders.selectExpr("owner AS b", "sketch AS sketch_b", "n_tiles"), ["b"])
+    shared = "theta_sketch_estimate(theta_intersection(sketch_a, sketch_b))"
+    united = f"theta_sketch_estimate(theta_union(sketch_a, sketch_b, {SKETCH_LOG_SIZE + 2}))"
+    scored = compute_once(with_both, similarity=f"{shared} / {united}").select("a", "b", "n_tiles", "similarity")
+
+    equal = grouped.where("owner <> leader").selectExpr("leader AS a", "leader AS b", "n_tiles", "1D").distinct()
+    return _for_all_owners(scored.where(f"similarity >= {threshold}").union(equal), grouped)
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Each pair of owners ``a`` < ``b`` that share a band, once."""
     minima = ", ".join(f"min(xxhash64(band, {i}, hashed))" for i in range(HASHES_PER_BAND))
-    banded = searched.selectExpr("owner", "xxhash64(member) AS hashed", f"explode(sequence(0, {BANDS - 1})) AS band")
+    banded = members.selectExpr("owner", "xxhash64(member) AS hashed", f"explode(sequence(0, {BANDS - 1})) AS band")
     buckets = summarize(banded, ["owner", "band"], bucket=f"xxhash64({minima})")
     signatures = summarize(buckets, ["owner"], bands="sort_array(collect_list(struct(band, bucket))).bucket")
 
@@ -45,17 +60,17 @@ def similar_sets(rows: DataFrame, owner: str, member: str, threshold: float) ->
         return named.selectExpr("*", f"posexplode(bands_{side}) AS (band, bucket)")
 
     met_before = "arrays_overlap(slice(bands_a, 1, band), slice(bands_b, 1, band))"
-    pairs = lookup(filed("a"), filed("b"), ["band", "bucket"]).where(f"a < b AND NOT {met_before}").select("a", "b")
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sets.selectExpr(f"owner AS {side}", f"sketch AS sketch_{side}"), [side])
-    shared = "theta_sketch_estimate(theta_intersection(sketch_a, sketch_b))"
-    united = f"theta_sketch_estimate(theta_union(sketch_a, sketch_b, {SKETCH_LOG_SIZE + 2}))"
-    scored = compute_once(pairs, similarity=f"{shared} / {united}").select("a", "b", "similarity")
-
-    itself = copies.where("owner <> leader").selectExpr("leader AS a", "leader AS b", "1D AS similarity").distinct()
-    found = scored.where(f"similarity >= {threshold}").union(itself)
-    for side in ("a", "b"):
-        found = lookup(found, copies.selectExpr(f"leader AS {side}", f"owner AS owner_{side}"), [side])
-    return found.where("a <> b OR owner_a < owner_b").selectExpr(
-        "least(owner_a, owner_b) AS a", "greatest(owner_a, owner_b) AS b", "similarity"
+    return lookup(filed("a"), filed("b"), ["band", "bucket"]).where(f"a < b AND NOT {met_before}").select("a", "b")
+
+
+def _for_all_owners(found: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Repeat each pair of leaders for all owners of their sets, spreading a large group over many tasks."""
+    tasks = found.sparkSession.sparkContext.defaultParallelism
+    firsts = lookup(grouped.selectExpr("leader AS a", "owner AS one"), found, ["a"])
+    tiled = firsts.selectExpr("*", "pmod(xxhash64(one), n_tiles) AS tile").repartition(tasks, "b", "tile")
+    seconds = grouped.selectExpr("leader AS b", "owner AS other", "explode(sequence(0, n_tiles - 1)) AS tile")
+    return (
+        tiled.join(seconds, ["b", "tile"])
+        .where("a <> b OR one < other")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "similarity")
     )

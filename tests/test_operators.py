@@ -147,7 +147,8 @@ def test_frequent_bundles_count_long_baskets_in_full(spark, monkeypatch, max_sho
     assert_rows(itemsets.frequent_bundles(rows, "owner", "member", 2, Fraction(4, 100)), expected)
 
 
-def test_similar_sets_find_all_copies_and_near_copies(spark):
+def test_similar_sets_find_all_copies_and_near_copies(spark, monkeypatch):
+    monkeypatch.setattr("feedforge.operators.similarity.OWNERS_PER_TILE", 2)
     sets = {owner: set(range(100)) for owner in range(6)}
     sets.update({6: set(range(3, 103)), 7: set(range(3, 103)), 8: set(range(60, 160)), 9: {-1}, 10: {-1}})
     sets.update({11: set(range(1000, 11_000)), 12: set(range(1500, 11_500))})
