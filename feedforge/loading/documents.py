@@ -28,15 +28,13 @@ from feedforge.operators.grouping import (
 )
 from feedforge.operators.merge import MergePolicy
 from feedforge.operators.nest import MAX_INLINE_BYTES, LineLayout, Nested, line_bytes, nest_lines, page_lines
+from feedforge.operators.skew import MAX_BROADCAST_KEYS
 from feedforge.session import materialize, materialize_and_measure
 
 # Fields that a sheet could not supply: its unbound columns and the keys derived from them.
 _ABSENT = "concat(unbound, transform(unbound, _name -> concat(_name, '_norm')))"
 _ORIGIN = ("file_id", "modified_time", f"{_ABSENT} AS absent")
 
-# Up to this many oversized orders are told to every task, so that their lines need no shuffle to be set aside.
-_MAX_BROADCAST_KEYS = 100_000
-
 
 def _with_unbound(rows: DataFrame) -> DataFrame:
     return rows if "unbound" in rows.columns else rows.selectExpr("*", f"{text_array([])} AS unbound")
@@ -166,7 +164,7 @@ class NestedShape:
         weights, found = materialize_and_measure(weights, n_oversized=f"count_if({too_large})")
         chosen = weights if per_file else last_per_key(weights, [feed.record_key], NEWEST_FILE)
         header = {**self.header, "unbound": "any_value(unbound)"}
-        few_oversized = found["n_oversized"] <= _MAX_BROADCAST_KEYS
+        few_oversized = found["n_oversized"] <= MAX_BROADCAST_KEYS
 
         def oversized(orders: DataFrame) -> DataFrame:
             return F.broadcast(orders.where(too_large)) if few_oversized else orders.where(too_large)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from feedforge.feeds import Feed
 from feedforge.operators.conform import read_cells
 from feedforge.operators.grouping import LAST_ROW, NEWEST_FILE, last_per_key, lookup, summarize
+from feedforge.operators.skew import salted_lookup
 
 
 def rows_of_files(raw: DataFrame, files: DataFrame, feed: Feed, columns: Iterable[str]) -> DataFrame:
@@ -36,9 +37,9 @@ def current_rows(raw: DataFrame, files: DataFrame, feed: Feed, columns: Iterable
     if feed.one_row_per_key:
         dated = lookup(rows, files, ["file_id"])
         return last_per_key(dated, [key], [*NEWEST_FILE, LAST_ROW]).selectExpr(*rows.columns)
-    sightings = _keyed_rows(raw, feed, []).select("file_id", key).distinct()
-    homes = last_per_key(lookup(sightings, files, ["file_id"]), [key], NEWEST_FILE)
-    return lookup(rows, homes, [key, "file_id"], "left_semi")
+    sightings = order_versions(raw, files, feed, [], n_rows="count(*)")
+    homes = last_per_key(sightings, [key], NEWEST_FILE)
+    return salted_lookup(rows, homes, [key, "file_id"], "n_rows", "row_no", "left_semi")
 
 
 def order_versions(

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from feedforge.functions import instant, iso_date, literal, names_where, text_array
 from feedforge.operators.conform import with_columns
-from feedforge.operators.grouping import NEWEST_FILE, last_per_key, last_value, lookup, summarize
+from feedforge.operators.grouping import NEWEST_FILE, last_per_key, last_value, summarize
 from feedforge.operators.sequences import ordered_scan, previous
+from feedforge.operators.skew import salted_lookup
 
 KEY = "doc_id"
 STAMPS = ("created_at", "updated_at")
@@ -174,7 +175,7 @@ def mark_superseded(stored: DataFrame, key: str, date: str) -> DataFrame:
     """
     day = iso_date(f"CAST({date} AS STRING)")
     survivor = f"min_by({KEY}, struct({day} IS NULL, -unix_date({day}), {KEY}))"
-    marked = lookup(stored, duplicate_keys(stored, key, kept_doc_id=survivor), [key], "left")
+    marked = salted_lookup(stored, duplicate_keys(stored, key, kept_doc_id=survivor), [key], "n_stored", KEY)
     return marked.selectExpr(
         *stored.columns, "kept_doc_id", "n_stored", f"coalesce({KEY} <> kept_doc_id, false) AS superseded"
     )

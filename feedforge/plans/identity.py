@@ -8,6 +8,7 @@ from feedforge.feeds import CONTRACTS, IDENTIFIERS, REGISTER
 from feedforge.operators.edits import one_edit_neighbours
 from feedforge.operators.graph import connected_components
 from feedforge.operators.grouping import last_per_key, lookup, summarize, union_all
+from feedforge.operators.skew import salted_lookup
 from feedforge.session import job_folder, materialize, write_table
 from feedforge.sources.archive import Archive
 
@@ -32,8 +33,8 @@ def vehicle_identity_resolution(spark: SparkSession, archive: str, output: str |
     members = links.select("node").distinct().join(connected_components(links), "node", "left")
     members = members.selectExpr("node AS identifier", "coalesce(component, node) AS group_id")
     groups = summarize(members, ["group_id"], n_identifiers="count(*)", n_vins="count_if(identifier LIKE 'vin:%')")
-    resolved = lookup(members, groups, ["group_id"]).select("identifier", "group_id", "n_identifiers", "n_vins")
-    return write_table(resolved, job_folder(spark, "cross-reference", output))
+    resolved = salted_lookup(members, groups, ["group_id"], "n_identifiers", "identifier")
+    return write_table(resolved.select("identifier", *groups.columns), job_folder(spark, "cross-reference", output))
 
 
 def resolve_vehicles(sightings: DataFrame, previous: DataFrame | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from feedforge.operators.conform import compute_once
 from feedforge.operators.edits import one_edit_clusters
 from feedforge.operators.graph import trace_roots
 from feedforge.operators.grouping import first_value, lookup, summarize, union_all
+from feedforge.operators.skew import salted_lookup
 from feedforge.plans.orders import order_facts
 from feedforge.session import materialize
 from feedforge.sources.archive import Archive
@@ -83,7 +84,7 @@ def duplicate_supplier_invoices(spark: SparkSession, archive: str) -> DataFrame:
     shared = summarize(
         booked, invoice, first_num_bc="min(struct(date_cb IS NULL, date_cb, num_bc)).num_bc", n_orders="count(*)"
     )
-    doubles = lookup(booked, shared.where("n_orders > 1"), invoice)
+    doubles = salted_lookup(booked, shared.where("n_orders > 1"), invoice, "n_orders", "num_bc", "inner")
     return doubles.select("num_bc", *invoice, "first_num_bc", "n_orders", "invoice_total_cb")
 
 
@@ -102,10 +103,11 @@ def purchase_origin_chains(spark: SparkSession, archive: str) -> DataFrame:
     chains = summarize(
         placed,
         ["root_num_bc"],
+        n_orders="count(*)",
         chain_amount="double(sum(amount))",
         ending="IF(bool_or(depth = 0 AND origin_order_cb IS NULL), 'rooted', 'dangling')",
     )
-    return lookup(placed, chains, ["root_num_bc"], "left").selectExpr(
+    return salted_lookup(placed, chains, ["root_num_bc"], "n_orders", "num_bc").selectExpr(
         "num_bc", "coalesce(ending, 'loop') AS status", "root_num_bc", "depth", "chain_amount"
     )
 
@@ -123,4 +125,4 @@ def supplier_name_clusters(spark: SparkSession, archive: str) -> DataFrame:
     clusters = summarize(
         clustered, ["cluster"], preferred_key="min(struct(-n_rows, name_key)).name_key", cluster_size="count(*)"
     )
-    return lookup(clustered, clusters, ["cluster"]).drop("cluster")
+    return salted_lookup(clustered, clusters, ["cluster"], "cluster_size", "name_key").drop("cluster")

@@ -14,6 +14,7 @@ from feedforge.operators.intervals import covering_periods
 from feedforge.operators.itemsets import frequent_bundles
 from feedforge.operators.quantiles import exact_medians
 from feedforge.operators.sequences import ordered_scan, previous
+from feedforge.operators.skew import salted_lookup
 from feedforge.plans.orders import COST_COLUMNS, LINE_COST, odometer_readings, order_facts
 from feedforge.session import materialize
 from feedforge.sources.archive import Archive
@@ -37,7 +38,7 @@ def article_price_outliers(spark: SparkSession, archive: str) -> DataFrame:
     """Service lines priced at over four times, or under a quarter of, their article's median."""
     prices = materialize(article_prices(Archive(spark, archive)))
     medians = exact_medians(prices, ["code_art"], "price").where(f"n_values >= {MIN_PRICES_FOR_MEDIAN}")
-    compared = lookup(prices, medians, ["code_art"])
+    compared = salted_lookup(prices, medians, ["code_art"], "n_values", "file_id, row_no")
     outliers = compared.where(f"price > median * {OUTLIER_FACTOR} OR price < median / {OUTLIER_FACTOR}")
     return outliers.selectExpr(*prices.columns, "median AS median_price")
 

@@ -11,7 +11,7 @@ from math import prod
 
 import pytest
 
-from feedforge.operators import itemsets, sequences
+from feedforge.operators import itemsets, sequences, skew
 from feedforge.operators.edits import one_edit_clusters, one_edit_neighbours
 from feedforge.operators.graph import connected_components, trace_roots
 from feedforge.operators.grouping import lookup, summarize
@@ -70,6 +70,21 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     assert not is_split(rows.join(sizes, "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "HOT_ROWS", 20)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(3000).selectExpr("IF(id % 3 = 0, -1, nullif(id DIV 4, 7)) AS key", "id")
+    sizes = summarize(rows, ["key"], n="count(*)").where("n > 2")
+    joined = skew.salted_lookup(rows, sizes, ["key"], "n", "id", how)
+    assert_rows(joined, rows_of(rows.join(sizes, "key", how)))
+    per_task = Counter(rows_of(joined.selectExpr("spark_partition_id()")))
+    assert max(per_task.values()) < per_task.total() / 5
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
