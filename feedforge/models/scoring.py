@@ -17,6 +17,7 @@ TRAINING_CUT_OFF = date(2025, 1, 1)
 
 
 def first_word(key: str) -> str:
+    """A label key up to its first space."""
     return f"substring_index({key}, ' ', 1)"
 
 

@@ -38,8 +38,8 @@ def current_rows(raw: DataFrame, files: DataFrame, feed: Feed, columns: Iterable
         dated = lookup(rows, files, ["file_id"])
         return last_per_key(dated, [key], [*NEWEST_FILE, LAST_ROW]).selectExpr(*rows.columns)
     sightings = order_versions(raw, files, feed, [], n_rows="count(*)")
-    homes = last_per_key(sightings, [key], NEWEST_FILE)
-    return salted_lookup(rows, homes, [key, "file_id"], "n_rows", "row_no", "left_semi")
+    homes = last_per_key(sightings, [key], NEWEST_FILE, n_rows="sum(n_rows)").drop("modified_time")
+    return salted_lookup(rows, homes, [key], "n_rows", "row_no", "left_semi", also_equal=["file_id"])
 
 
 def order_versions(

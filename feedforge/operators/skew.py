@@ -19,23 +19,31 @@ MAX_BROADCAST_KEYS = 100_000
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str, row_id: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    row_id: str,
+    how: str = "left",
+    also_equal: Sequence[str] = (),
 ) -> DataFrame:
-    """``lookup`` in a table whose ``size`` column says how many of ``rows`` have each key.
+    """``lookup`` in a table with one row per key, whose ``size`` says how many of ``rows`` have that key.
 
     Unless the table is small, a hot key's rows are dealt out by ``row_id`` over as many salts as its
-    size calls for, and only its own row of ``table`` is repeated.
+    size calls for, and only its own row of ``table`` is repeated. A match may need further columns
+    to be ``also_equal``.
     """
+    on = [*keys, *also_equal]
     is_hot, salts = f"{size} > {HOT_ROWS}", f"ceil({size} / {HOT_ROWS})"
     n_bytes = f"coalesce(sum(octet_length(to_json(struct({', '.join(table.columns)})))), 0)"
     table, found = materialize_and_measure(table, n_hot=f"count_if({is_hot})", n_bytes=n_bytes)
     if found["n_bytes"] <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
+        return rows.join(F.broadcast(table), on, how)
     if not 0 < found["n_hot"] <= MAX_BROADCAST_KEYS:
-        return lookup(rows, table, keys, how)
+        return lookup(rows, table, on, how)
 
     hot = F.broadcast(table.where(is_hot).selectExpr(*keys, f"{salts} AS _salts"))
     salt = f"pmod(xxhash64({row_id}), coalesce(_salts, 1)) AS _salt"
     salted = rows.join(hot, list(keys), "left").selectExpr(*rows.columns, salt)
     repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
