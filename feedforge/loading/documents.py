@@ -28,7 +28,7 @@ from feedforge.operators.grouping import (
 )
 from feedforge.operators.merge import MergePolicy
 from feedforge.operators.nest import MAX_INLINE_BYTES, LineLayout, Nested, line_bytes, nest_lines, page_lines
-from feedforge.operators.skew import MAX_BROADCAST_KEYS
+from feedforge.operators.skew import MAX_HOT_KEYS
 from feedforge.session import materialize, materialize_and_measure
 
 # Fields that a sheet could not supply: its unbound columns and the keys derived from them.
@@ -164,7 +164,7 @@ class NestedShape:
         weights, found = materialize_and_measure(weights, n_oversized=f"count_if({too_large})")
         chosen = weights if per_file else last_per_key(weights, [feed.record_key], NEWEST_FILE)
         header = {**self.header, "unbound": "any_value(unbound)"}
-        few_oversized = found["n_oversized"] <= MAX_BROADCAST_KEYS
+        few_oversized = found["n_oversized"] <= MAX_HOT_KEYS
 
         def oversized(orders: DataFrame) -> DataFrame:
             return F.broadcast(orders.where(too_large)) if few_oversized else orders.where(too_large)

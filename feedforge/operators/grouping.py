@@ -55,19 +55,27 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str], **a
     return _one_per_key("min_by", rows, keys, rank, aggregates)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", row_id: str | None = None
+) -> DataFrame:
     """Equi-join ``rows`` to a table with few rows per key, in a form that Spark can split a hot key in.
 
     Spark broadcasts ``table`` if it measures it to be small. Otherwise adaptive execution cuts up
     an oversized partition, but only if both sides come straight from a shuffle of their own and
     nothing downstream relies on the join's partitioning. Joining on a hash of the keys as well,
     and dropping it afterwards, guarantees both, even when ``table`` is an aggregate over ``keys``.
+
+    Rows with a null key match nothing. Where the join keeps them, they are dealt over all tasks by
+    ``row_id``, which by default is all their columns.
     """
     for key in keys:
         if rows.schema[key].dataType != table.schema[key].dataType:
             raise TypeError(f"{key} has different types on the two sides, so equal values would not hash alike")
-    route = f"xxhash64({', '.join(keys)}) AS _route"
-    return rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *keys], how).drop("_route")
+    route = own_route = f"xxhash64({', '.join(keys)})"
+    if how in ("left", "left_anti"):
+        own_route = f"IF({' OR '.join(f'{key} IS NULL' for key in keys)}, xxhash64({row_id or '*'}), {route})"
+    routed, table = rows.selectExpr("*", f"{own_route} AS _route"), table.selectExpr("*", f"{route} AS _route")
+    return routed.join(table, ["_route", *keys], how).drop("_route")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Salting of hot keys, for joins in which the size of every key is known."""
+"""Joins that cut a hot key into parts, without relying on adaptive execution to notice it."""
 
 from __future__ import annotations
 
@@ -7,18 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.operators.grouping import lookup
+from feedforge.operators.grouping import lookup, summarize
 from feedforge.session import materialize_and_measure
 
 # A table that is measured to be no larger than this is sent to every task, and nothing is shuffled.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
-# A key with more rows than this is hot, and is cut into parts of about this size.
-HOT_ROWS = 50_000
-# The most hot keys that are sent to every task. Beyond it, adaptive execution has to split them.
-MAX_BROADCAST_KEYS = 100_000
+# A key with more rows than this is hot.
+HOT_ROWS = 10_000
+# A hot key is cut into parts much smaller than that, so that a few of them meeting in one task do no harm.
+PARTS_PER_HOT_ROWS = 16
+# The hottest keys are sent to every task as hashes, 16 bytes each. Any beyond this many holds too few rows to matter.
+MAX_HOT_KEYS = 100_000
 
 
-def salted_lookup(
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], sizes: DataFrame, row_id: str, how: str, on: Sequence[str]
+) -> DataFrame:
+    """Join ``on`` some columns, given the ``_size`` of each ``_hash`` of ``keys``."""
+    most_parts = PARTS_PER_HOT_ROWS * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = sizes.where(f"_size > {HOT_ROWS}").orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).collect()
+    if not hottest:
+        return lookup(rows, table, on, how, row_id)
+    parts = {key: min(PARTS_PER_HOT_ROWS * size // HOT_ROWS, most_parts) for key, size in hottest}
+    hot = F.broadcast(rows.sparkSession.createDataFrame(list(parts.items()), "_hash BIGINT, _parts BIGINT"))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        sized = side.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _hash").join(hot, "_hash", "left")
+        return sized.selectExpr("*", f"{salt} AS _salt").drop("_hash", "_parts")
+
+    dealt = with_salt(rows, f"pmod(xxhash64({row_id}), coalesce(_parts, 1))")
+    repeated = with_salt(table, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
+    return lookup(dealt, repeated, [*on, "_salt"], how, row_id).drop("_salt")
+
+
+def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
@@ -27,23 +49,43 @@ def salted_lookup(
     how: str = "left",
     also_equal: Sequence[str] = (),
 ) -> DataFrame:
-    """``lookup`` in a table with one row per key, whose ``size`` says how many of ``rows`` have that key.
+    """``lookup`` in a stored table with one row per key, whose ``size`` says how many of ``rows`` have that key.
 
-    Unless the table is small, a hot key's rows are dealt out by ``row_id`` over as many salts as its
-    size calls for, and only its own row of ``table`` is repeated. A match may need further columns
-    to be ``also_equal``.
+    A hot key's rows are dealt out by ``row_id`` over as many salts as its size calls for, and only
+    its own row of ``table`` is repeated. Rows with a null key are dealt out too. A match may need
+    further columns to be ``also_equal``.
     """
-    on = [*keys, *also_equal]
-    is_hot, salts = f"{size} > {HOT_ROWS}", f"ceil({size} / {HOT_ROWS})"
+    sizes = table.selectExpr(f"xxhash64({', '.join(keys)}) AS _hash", f"{size} AS _size")
+    return _salted(rows, table, keys, sizes, row_id, how, [*keys, *also_equal])
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """``table`` computed once, and whether it is small enough to broadcast."""
     n_bytes = f"coalesce(sum(octet_length(to_json(struct({', '.join(table.columns)})))), 0)"
-    table, found = materialize_and_measure(table, n_hot=f"count_if({is_hot})", n_bytes=n_bytes)
-    if found["n_bytes"] <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), on, how)
-    if not 0 < found["n_hot"] <= MAX_BROADCAST_KEYS:
-        return lookup(rows, table, on, how)
-
-    hot = F.broadcast(table.where(is_hot).selectExpr(*keys, f"{salts} AS _salts"))
-    salt = f"pmod(xxhash64({row_id}), coalesce(_salts, 1)) AS _salt"
-    salted = rows.join(hot, list(keys), "left").selectExpr(*rows.columns, salt)
-    repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+    table, found = materialize_and_measure(table, n_bytes=n_bytes)
+    return table, found["n_bytes"] <= MAX_BROADCAST_BYTES
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    row_id: str,
+    how: str = "left",
+    also_equal: Sequence[str] = (),
+) -> DataFrame:
+    """``salted_join`` with a table that is yet to be computed. If it turns out small, it is broadcast instead."""
+    table, is_small = _measured(table)
+    if is_small:
+        return rows.join(F.broadcast(table), [*keys, *also_equal], how)
+    return salted_join(rows, table, keys, size, row_id, how, also_equal)
+
+
+def balanced_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """``salted_lookup`` where the keys' sizes are not known. Unless ``table`` is small, the keys are counted first."""
+    table, is_small = _measured(table)
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys), how)
+    sizes = summarize(rows.selectExpr(f"xxhash64({', '.join(keys)}) AS _hash"), ["_hash"], _size="count(*)")
+    return _salted(rows, table, keys, sizes, row_id, how, keys)

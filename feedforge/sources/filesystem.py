@@ -17,6 +17,11 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with the file system on which Spark looks for it."""
+        return self._fs.makeQualified(self._new_path(self.path)).toString()
+
     def _child(self, name: str) -> Any:
         return self._new_path(f"{self.path}/{name}")
 
