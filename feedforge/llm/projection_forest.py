@@ -58,7 +58,9 @@ class Forest:
         """The forest of these rows, whatever their order. Until it is ``tuned``, a search visits every leaf."""
         vectors, which, n_ids = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
         points, depth = _on_sphere(vectors), (len(vectors) // leaf_size).bit_length()
-        directions = np.random.default_rng(seed).normal(size=(n_trees, points.shape[1], depth))
+        # Directions are drawn by how the vectors vary, so that few splits run through a cluster.
+        spread = np.cov(points.T, bias=True) + 1e-9 * np.eye(points.shape[1])
+        directions = spread @ np.random.default_rng(seed).normal(size=(n_trees, points.shape[1], depth))
         # At right angles, the squared margins along a path add up to a lower bound on the distance.
         directions = np.linalg.qr(directions).Q if depth <= points.shape[1] else directions
         directions = (directions / np.linalg.norm(directions, axis=1, keepdims=True)).transpose(0, 2, 1)
