@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedforge.functions import clean_all, instant
 from feedforge.models.scoring import report_scores
 from feedforge.operators.grouping import lookup, summarize
 from feedforge.operators.headers import data_rows
+from feedforge.operators.skew import balanced_lookup
 from feedforge.plans.loads import QUARTERLY_RUNS
 from feedforge.plans.sheets import sheet_bindings
 from feedforge.session import job_folder, materialize
@@ -22,11 +24,10 @@ SHEET_COLUMN = ["feed", "file_id", "position"]
 LIKENESS_WEIGHT = 0.3
 
 # A value's tokens are itself, its first word, and its shape with digits as 9 and letters as A or a.
-# The token "*" is in every value, so that a column with nothing known in it still gets a guess.
 _DIGITS = "translate(value, '012345678', '999999999')"
 _SHAPE = rf"regexp_replace(regexp_replace({_DIGITS}, r'\p{{Ll}}+', 'a'), r'\p{{Lu}}+', 'A')"
 _WORD = r"regexp_extract(value, r'\A\p{L}*', 0)"
-_TOKENS = f"transform(array(value, {_WORD}, {_SHAPE}, '*'), (_token, _kind) -> xxhash64(_kind, _token))"
+_TOKENS = f"transform(array(value, {_WORD}, {_SHAPE}), (_token, _kind) -> xxhash64(_kind, _token))"
 
 
 def column_values(tables: Archive) -> DataFrame:
@@ -78,11 +79,21 @@ class ColumnMappingModel:
         self.profiles.write.parquet(path)
 
     def predict(self, values: DataFrame) -> DataFrame:
-        """One row per sheet column of ``column_values``, with ``predicted``; null if its feed was never learned."""
-        compared = lookup(_token_shares(values, SHEET_COLUMN), self.profiles, ["feed", "token"], "left")
+        """One row per sheet column of ``column_values``, with ``predicted``; null if its feed was never learned.
+
+        A column in which nothing is known ties with every candidate, and so gets the lowest name.
+        """
+        shares = materialize(_token_shares(values, SHEET_COLUMN))
+        compared = balanced_lookup(shares, self.profiles, ["feed", "token"], "file_id, position", "left")
         # Whole numbers add up the same in any order, so equal columns get equal predictions.
         vote = f"bigint(1e12 * (IF(is_value, share, 0) + {LIKENESS_WEIGHT} * sqrt(share * usual_share)))"
-        return _elect(compared.selectExpr(*SHEET_COLUMN, "candidate", f"{vote} AS vote"), "predicted")
+        elected = _elect(compared.selectExpr(*SHEET_COLUMN, "candidate", f"{vote} AS vote"), "elected")
+        with_fallback = elected.join(self.lowest_names(), "feed", "left")
+        return with_fallback.selectExpr(*SHEET_COLUMN, "coalesce(elected, lowest) AS predicted")
+
+    def lowest_names(self) -> DataFrame:
+        """Each feed's ``lowest`` candidate, to be broadcast: there is one row per feed."""
+        return F.broadcast(summarize(self.profiles, ["feed"], lowest="min(candidate)"))
 
 
 def column_mapping_model(
@@ -101,11 +112,11 @@ def column_mapping_model(
     scored = materialize(others.select(*SHEET_COLUMN, "bound_to").distinct().join(model.predict(others), SHEET_COLUMN))
 
     known = training.selectExpr("feed", "value", "bound_to AS candidate", "1 AS vote").distinct()
-    overlapping = _elect(lookup(others.where("bound_to IS NOT NULL"), known, ["feed", "value"]), "overlapping")
-    lowest = summarize(training, ["feed"], lowest="min(bound_to)")
+    shared = balanced_lookup(others.where("bound_to IS NOT NULL"), known, ["feed", "value"], "file_id, position")
+    overlapping = _elect(shared, "overlapping")
     held_out = scored.where("bound_to IS NOT NULL").join(overlapping, SHEET_COLUMN, "left")
     report_scores(
-        lookup(held_out, lowest, ["feed"], "left"),
+        held_out.join(model.lowest_names(), "feed", "left"),
         folder,
         "accuracy",
         model="int(predicted <=> bound_to)",

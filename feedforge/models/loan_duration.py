@@ -12,8 +12,8 @@ from feedforge.feeds import REPLACEMENTS
 from feedforge.functions import label_key, literal
 from feedforge.models.scoring import TRAINING_CUT_OFF, report_scores
 from feedforge.operators.conform import compute_once
-from feedforge.operators.grouping import lookup
 from feedforge.operators.quantiles import exact_medians
+from feedforge.operators.skew import balanced_lookup
 from feedforge.session import job_folder, materialize, materialize_and_measure
 from feedforge.sources.archive import Archive
 from feedforge.sources.filesystem import Folder
@@ -79,7 +79,7 @@ class LoanDurationModel:
             for motive, median in self.standard.items()
         ]
         choices = ", ".join([f"IF(n_values >= {MIN_LOANS}, median, NULL)", *resembling, "median", overall])
-        return lookup(loans, self.medians, ["motive"], "left").selectExpr(
+        return balanced_lookup(loans, self.medians, ["motive"], ", ".join(loans.columns), "left").selectExpr(
             *loans.columns, f"coalesce({choices}) AS predicted_days", f"coalesce(median, {overall}) AS plain_median"
         )
 

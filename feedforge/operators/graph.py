@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from feedforge.operators.grouping import lookup, summarize
+from feedforge.operators.grouping import summarize
+from feedforge.operators.skew import balanced_join, salted_join
 from feedforge.session import materialize, materialize_and_measure, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -79,14 +80,15 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
                 both_ways,
                 ["node"],
                 component="least(node, min(other))",
+                degree="count(*)",
                 settled="count_if(other < node) = 0 OR min(other) = max(other)",
             ),
             unsettled="count_if(NOT settled)",
         )
         if not found["unsettled"]:
             return neighbourhoods.select("node", "component")
-        lowest = neighbourhoods.selectExpr("node AS other", "component")
-        downward = lookup(stars, lowest, ["other"]).selectExpr("node", "component AS other")
+        lowest = neighbourhoods.selectExpr("node AS other", "component", "degree")
+        downward = salted_join(stars, lowest, ["other"], "degree", "node", "inner").selectExpr("node", "component AS other")
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     n_open = None
     while True:
         onward = paths.selectExpr("node AS ancestor", "struct(ancestor, depth, ended) AS onward")
-        advanced = lookup(paths.where("NOT ended"), onward, ["ancestor"], "left").selectExpr(
+        advanced = balanced_join(paths.where("NOT ended"), onward, ["ancestor"], "node", "left").selectExpr(
             "node",
             "coalesce(onward.ancestor, ancestor) AS ancestor",
             "depth + coalesce(onward.depth, 0) AS depth",

@@ -7,33 +7,48 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from feedforge.operators.grouping import lookup, summarize, union_all
+from feedforge.operators.grouping import summarize
+from feedforge.operators.skew import balanced_lookup, salted_lookup
 from feedforge.session import materialize, materialize_and_measure
 
 # A basket with more frequent items than this is only ever asked about candidates from elsewhere.
 MAX_SHORT_BASKET = 32
+# A basket is sent to one task for every so many of its items, and each pairs those with the rest.
+FIRSTS_PER_TILE = 32
 
 
 def _after(item: str) -> str:
     return f"filter(items, _item -> _item > {item})"
 
 
+def _by_first_item(baskets: DataFrame) -> DataFrame:
+    """One row per basket and item ``a``, with the rows of a long basket spread over many tasks."""
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = baskets.selectExpr("*", f"explode(sequence(1, size(items), {FIRSTS_PER_TILE})) AS tile")
+    firsts = f"explode(slice(items, tile, {FIRSTS_PER_TILE})) AS a"
+    return tiles.repartition(tasks, "items", "tile").selectExpr(*baskets.columns, firsts)
+
+
 def _frequent_pairs(baskets: DataFrame, support: int, any_long: bool) -> DataFrame:
     """Pairs ``a`` < ``b`` with their number of baskets ``n``.
 
     Short baskets list their pairs. A pair that is in none of them is frequent only if both of its
     items are frequent among the long baskets alone, so only such items need pairing up in those.
     """
-    members = baskets.selectExpr("explode(items) AS a", "items", "n")
-    short = members.where(f"size(items) <= {MAX_SHORT_BASKET}").selectExpr("a", f"explode({_after('a')}) AS b", "n")
-    pairs = summarize(short, ["a", "b"], n="sum(n)")
+    short = baskets.where(f"size(items) <= {MAX_SHORT_BASKET}").selectExpr("explode(items) AS a", "items", "n")
+    pairs = summarize(short.selectExpr("a", f"explode({_after('a')}) AS b", "n"), ["a", "b"], n="sum(n)")
     if any_long:
-        long = members.where(f"size(items) > {MAX_SHORT_BASKET}")
-        common = summarize(long, ["a"], n="sum(n)").where(f"n >= {support}")
-        among_common = summarize(common, [], items="collect_list(a)").selectExpr("explode(items) AS a", "items")
-        candidates = union_all([pairs.select("a", "b"), among_common.selectExpr("a", f"explode({_after('a')}) AS b")])
-        partners = summarize(candidates, ["a"], partners="collect_set(b)")
-        found = lookup(long, partners, ["a"]).selectExpr("a", "explode(array_intersect(partners, items)) AS b", "n")
+        long = baskets.where(f"size(items) > {MAX_SHORT_BASKET}").selectExpr("*", "md5(to_json(items)) AS basket")
+        members = long.selectExpr("basket", "n", "explode(items) AS a")
+        common = summarize(members, ["a"], n_long="sum(n)").where(f"n_long >= {support}")
+        flagged = salted_lookup(members, common, ["a"], "n_long", "basket")
+        commons = summarize(flagged, ["basket"], commons="collect_list(IF(n_long IS NULL, NULL, a))")
+        pairs = materialize(pairs)
+        partners = summarize(pairs, ["a"], partners="collect_list(b)")
+        firsts = balanced_lookup(_by_first_item(long.join(commons, "basket")), partners, ["a"], "basket", "left")
+        known = "array_intersect(coalesce(partners, array()), items)"
+        unknown = "IF(array_contains(commons, a), filter(commons, _item -> _item > a), array())"
+        found = firsts.selectExpr("a", f"explode(array_union({known}, {unknown})) AS b", "n")
         pairs = summarize(pairs.unionByName(found), ["a", "b"], n="sum(n)")
     return pairs.where(f"n >= {support}")
 
@@ -42,9 +57,10 @@ def _frequent_triples(baskets: DataFrame, pairs: DataFrame, support: int) -> Dat
     """Triples ``a`` < ``b`` < ``c`` with their number of baskets; only those whose three pairs are frequent count."""
     partners = summarize(pairs, ["a"], partners="collect_list(b)")
     narrowed = "array_intersect(items, partners) AS items"
-    firsts = baskets.where("size(items) > 2").selectExpr("explode(items) AS a", "items", "n")
-    seconds = lookup(firsts, partners, ["a"]).selectExpr("a", narrowed, "n").selectExpr("*", "explode(items) AS b")
-    thirds = lookup(seconds, partners.withColumnRenamed("a", "b"), ["b"]).selectExpr("a", "b", narrowed, "n")
+    firsts = balanced_lookup(_by_first_item(baskets.where("size(items) > 2")), partners, ["a"], "items")
+    seconds = firsts.selectExpr("a", narrowed, "n").selectExpr("*", "explode(items) AS b")
+    thirds = balanced_lookup(seconds, partners.withColumnRenamed("a", "b"), ["b"], "a, items")
+    thirds = thirds.selectExpr("a", "b", narrowed, "n")
     triples = thirds.selectExpr("a", "b", "explode(items) AS c", "n")
     return summarize(triples, ["a", "b", "c"], n="sum(n)").where(f"n >= {support}")
 
@@ -61,7 +77,8 @@ def frequent_bundles(rows: DataFrame, basket: str, item: str, min_count: int, mi
     support = max(min_count, math.ceil(min_share * n_all), 1)
     singles = materialize(summarize(members, ["item"], n_single="count(*)").where(f"n_single >= {support}"))
 
-    gathered = summarize(lookup(members, singles, ["item"]), ["basket"], items="sort_array(collect_list(item))")
+    frequent = salted_lookup(members, singles, ["item"], "n_single", "basket", "left_semi")
+    gathered = summarize(frequent, ["basket"], items="sort_array(collect_list(item))")
     baskets, found = materialize_and_measure(
         summarize(gathered.where("size(items) > 1"), ["items"], n="count(*)"),
         n_long=f"count_if(size(items) > {MAX_SHORT_BASKET})",
@@ -70,6 +87,6 @@ def frequent_bundles(rows: DataFrame, basket: str, item: str, min_count: int, mi
     triples = _frequent_triples(baskets, pairs, support)
     bundles = pairs.selectExpr("array(a, b) AS items", "n").union(triples.selectExpr("array(a, b, c)", "n"))
 
-    shares = lookup(bundles.selectExpr("*", "explode(items) AS item"), singles, ["item"])
+    shares = balanced_lookup(bundles.selectExpr("*", "explode(items) AS item"), singles, ["item"], "items")
     expected = f"aggregate(sort_array(collect_list(n_single)), 1D, (_product, _n) -> _product * (_n / {max(n_all, 1)}))"
     return summarize(shares, ["items"], n_baskets="max(n)", lift=f"max(n) / {max(n_all, 1)} / {expected}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from feedforge.functions import multiset_fingerprint
 from feedforge.operators.conform import compute_once
 from feedforge.operators.grouping import lookup, summarize
+from feedforge.operators.skew import salted_lookup
 from feedforge.session import materialize
 
 # Sets with similarity 0.8 share a band 999 times in 1,000; those with 0.3, under 2 times in 100.
@@ -14,7 +15,7 @@ BANDS = 24
 HASHES_PER_BAND = 6
 # A sketch is exact up to 2 ** this many members, and within about 2% beyond.
 SKETCH_LOG_SIZE = 11
-# The pairs with a large group of equal sets are written in tiles, one for every so many of its owners.
+# The pairs of a large bucket or group of equal sets are formed in tiles, one for every so many of its owners.
 OWNERS_PER_TILE = 256
 
 
@@ -49,25 +50,35 @@ def similar_sets(rows: DataFrame, owner: str, member: str, threshold: float) ->
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """Each pair of owners ``a`` < ``b`` that share a band, once."""
+    """Each pair of owners ``a`` < ``b`` that share a band, once. A large bucket is paired by many tasks."""
     minima = ", ".join(f"min(xxhash64(band, {i}, hashed))" for i in range(HASHES_PER_BAND))
     banded = members.selectExpr("owner", "xxhash64(member) AS hashed", f"explode(sequence(0, {BANDS - 1})) AS band")
     buckets = summarize(banded, ["owner", "band"], bucket=f"xxhash64({minima})")
     signatures = summarize(buckets, ["owner"], bands="sort_array(collect_list(struct(band, bucket))).bucket")
+    filed = materialize(signatures).selectExpr("*", "posexplode(bands) AS (band, bucket)")
+    tile = ["band", "bucket", "tile"]
+    sizes = summarize(filed, tile[:2], n_owners="count(*)").where("n_owners > 1")
+    shared = salted_lookup(filed, sizes, tile[:2], "n_owners", "owner", "inner")
 
-    def filed(side: str) -> DataFrame:
-        named = signatures.selectExpr(f"owner AS {side}", f"bands AS bands_{side}")
-        return named.selectExpr("*", f"posexplode(bands_{side}) AS (band, bucket)")
+    def side(name: str, tiles: str) -> DataFrame:
+        named = shared.selectExpr(*tile[:2], f"owner AS {name}", f"bands AS bands_{name}", f"{tiles} AS tile")
+        return named.repartition(_n_tasks(members), *tile)
 
+    n_tiles = f"ceil(n_owners / {OWNERS_PER_TILE})"
+    met = side("a", f"pmod(xxhash64(owner), {n_tiles})").join(side("b", f"explode(sequence(0, {n_tiles} - 1))"), tile)
     met_before = "arrays_overlap(slice(bands_a, 1, band), slice(bands_b, 1, band))"
-    return lookup(filed("a"), filed("b"), ["band", "bucket"]).where(f"a < b AND NOT {met_before}").select("a", "b")
+    return met.where(f"a < b AND NOT {met_before}").select("a", "b")
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    """Pairing makes many rows of few, so the number of its tasks is fixed and not left to the size of the input."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _for_all_owners(found: DataFrame, grouped: DataFrame) -> DataFrame:
     """Repeat each pair of leaders for all owners of their sets, spreading a large group over many tasks."""
-    tasks = found.sparkSession.sparkContext.defaultParallelism
     firsts = lookup(grouped.selectExpr("leader AS a", "owner AS one"), found, ["a"])
-    tiled = firsts.selectExpr("*", "pmod(xxhash64(one), n_tiles) AS tile").repartition(tasks, "b", "tile")
+    tiled = firsts.selectExpr("*", "pmod(xxhash64(one), n_tiles) AS tile").repartition(_n_tasks(found), "b", "tile")
     seconds = grouped.selectExpr("leader AS b", "owner AS other", "explode(sequence(0, n_tiles - 1)) AS tile")
     return (
         tiled.join(seconds, ["b", "tile"])

@@ -82,10 +82,15 @@ def salted_lookup(
     return salted_join(rows, table, keys, size, row_id, how, also_equal)
 
 
-def balanced_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
-    """``salted_lookup`` where the keys' sizes are not known. Unless ``table`` is small, the keys are counted first."""
-    table, is_small = _measured(table)
-    if is_small:
-        return rows.join(F.broadcast(table), list(keys), how)
+def balanced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """``salted_join`` where the keys' sizes are not known, so that ``rows`` are read once more to count them."""
     sizes = summarize(rows.selectExpr(f"xxhash64({', '.join(keys)}) AS _hash"), ["_hash"], _size="count(*)")
     return _salted(rows, table, keys, sizes, row_id, how, keys)
+
+
+def balanced_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """``balanced_join`` with a table that is yet to be computed. If it turns out small, it is broadcast instead."""
+    table, is_small = _measured(table)
+    return rows.join(F.broadcast(table), list(keys), how) if is_small else balanced_join(rows, table, keys, row_id, how)

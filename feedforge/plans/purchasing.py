@@ -10,8 +10,8 @@ from feedforge.functions import exact_sum, label_key, vin_key
 from feedforge.operators.conform import compute_once
 from feedforge.operators.edits import one_edit_clusters
 from feedforge.operators.graph import trace_roots
-from feedforge.operators.grouping import first_value, lookup, summarize, union_all
-from feedforge.operators.skew import salted_lookup
+from feedforge.operators.grouping import first_value, summarize, union_all
+from feedforge.operators.skew import balanced_join, salted_lookup
 from feedforge.plans.orders import order_facts
 from feedforge.session import materialize
 from feedforge.sources.archive import Archive
@@ -44,9 +44,9 @@ def purchase_total_reconciliation(spark: SparkSession, archive: str) -> DataFram
 def purchase_service_match(spark: SparkSession, archive: str) -> DataFrame:
     """Whether each purchase order cites a service order that exists and is for the same vehicle."""
     tables = Archive(spark, archive)
-    purchases = order_facts(tables, PURCHASES, "ds_cb", "imm_norm", "date_cb")
-    services = order_facts(tables, SERVICE, "imm_norm", "date_ds")
-    cited = lookup(purchases, services.selectExpr("nds_ds AS ds_cb", "struct(*) AS service"), ["ds_cb"], "left")
+    purchases = materialize(order_facts(tables, PURCHASES, "ds_cb", "imm_norm", "date_cb"))
+    services = order_facts(tables, SERVICE, "imm_norm", "date_ds").selectExpr("nds_ds AS ds_cb", "struct(*) AS service")
+    cited = balanced_join(purchases, services, ["ds_cb"], "num_bc", "left")
     status = (
         "CASE WHEN ds_cb IS NULL THEN 'no_reference' WHEN service IS NULL THEN 'unknown_order' "
         "WHEN imm_norm = service.imm_norm THEN 'matched' WHEN imm_norm <> service.imm_norm THEN 'other_plate' "
@@ -95,7 +95,7 @@ def purchase_origin_chains(spark: SparkSession, archive: str) -> DataFrame:
     """
     orders = materialize(order_facts(Archive(spark, archive), PURCHASES, "origin_order_cb", "amount"))
     citing = orders.selectExpr("num_bc AS node", "origin_order_cb AS parent")
-    paths = trace_roots(lookup(citing, orders.selectExpr("num_bc AS parent"), ["parent"]))
+    paths = trace_roots(balanced_join(citing, orders.selectExpr("num_bc AS parent"), ["parent"], "node"))
     follow_ups = paths.selectExpr("node AS num_bc", "struct(root, depth) AS path")
     placed = orders.join(follow_ups, "num_bc", "left").selectExpr(
         "*", "IF(path IS NULL, num_bc, path.root) AS root_num_bc", "IF(path IS NULL, 0, int(path.depth)) AS depth"

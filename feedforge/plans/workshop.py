@@ -14,7 +14,7 @@ from feedforge.operators.intervals import covering_periods
 from feedforge.operators.itemsets import frequent_bundles
 from feedforge.operators.quantiles import exact_medians
 from feedforge.operators.sequences import ordered_scan, previous
-from feedforge.operators.skew import salted_lookup
+from feedforge.operators.skew import balanced_join, salted_join, salted_lookup
 from feedforge.plans.orders import COST_COLUMNS, LINE_COST, odometer_readings, order_facts
 from feedforge.session import materialize
 from feedforge.sources.archive import Archive
@@ -120,7 +120,7 @@ def service_cost_recharge(spark: SparkSession, archive: str) -> DataFrame:
     covered = covering_periods(
         orders, "date_ds", contracts, "date_debut_cp", "ends", "imm_norm", ["date_debut_cp", FIRST_ROW]
     )
-    return lookup(orders, covered, ["imm_norm", "date_ds"], "left").selectExpr(
+    return balanced_join(orders, covered, ["imm_norm", "date_ds"], "nds_ds", "left").selectExpr(
         "nds_ds",
         "imm_norm",
         "date_ds",
@@ -149,23 +149,22 @@ def service_fleet_reconciliation(spark: SparkSession, archive: str) -> DataFrame
         **{f"in_{side}": f"bool_or(in_{side})" for side in sides},
         **{f"{side}_plate": f"min({side}_plate)" for side in sides},
     }
-    articles = summarize(
-        lines, ["nds_ds", "code_art"], **shared, **{f"{side}_amount": exact_sum(f"{side}_amount") for side in sides}
-    )
-    orders = summarize(
-        articles,
+    amounts = {f"{side}_amount": exact_sum(f"{side}_amount") for side in sides}
+    articles = materialize(summarize(lines, ["nds_ds", "code_art"], **shared, **amounts))
+    totals = {"service_cost": "double(sum(ds_amount))", "fleet_amount": "double(sum(fleet_amount))"}
+    orders = materialize(summarize(articles, ["nds_ds"], **shared, **totals, n_articles="count(*)"))
+    in_both = orders.where("in_ds AND in_fleet").select("nds_ds", "n_articles")
+    differences = summarize(
+        salted_join(articles, in_both, ["nds_ds"], "n_articles", "code_art", "left_semi"),
         ["nds_ds"],
-        **shared,
-        service_cost="double(sum(ds_amount))",
-        fleet_amount="double(sum(fleet_amount))",
-        only_in_ds="collect_list(IF(in_fleet, NULL, code_art))",
-        only_in_fleet="collect_list(IF(in_ds, NULL, code_art))",
+        only_in_ds="sort_array(collect_list(IF(in_fleet, NULL, code_art)))",
+        only_in_fleet="sort_array(collect_list(IF(in_ds, NULL, code_art)))",
     )
-    return orders.selectExpr(
+    return orders.join(differences, "nds_ds", "left").selectExpr(
         "nds_ds",
         "CASE WHEN in_ds AND in_fleet THEN 'both' WHEN in_ds THEN 'ds' ELSE 'fleet' END AS source",
         "service_cost",
         "fleet_amount",
         "ds_plate.imm_norm = fleet_plate.imm_norm AS same_plate",
-        *(f"IF(in_ds AND in_fleet, sort_array(only_in_{side}), NULL) AS only_in_{side}" for side in sides),
+        *(f"only_in_{side}" for side in sides),
     )
