@@ -14,17 +14,18 @@ from feedforge.feeds import PURCHASES
 from feedforge.functions import label_key, literal
 from feedforge.models.scoring import TRAINING_CUT_OFF, first_word, report_scores
 from feedforge.operators.conform import compute_once
-from feedforge.operators.grouping import lookup, summarize
+from feedforge.operators.grouping import summarize
+from feedforge.operators.skew import balanced_lookup
 from feedforge.session import job_folder, materialize_and_measure
 from feedforge.sources.archive import Archive
 
-N_FEATURES = 1 << 15
+N_FEATURES = 1 << 16
 
 # Descriptions name the article first and its brand after, and are often abbreviated or mistyped. So
-# the features are the description's openings of several lengths, and the beginning of every word.
+# the features are the description's openings of several lengths, and every word, both whole and begun.
 _TOKENS = (
     "concat(transform(array(2, 3, 4, 6, 8, 10, 12, 14, 17), _n -> concat('^', left(description_key, _n))), "
-    "transform(split(description_key, ' '), _word -> left(_word, 4)))"
+    "flatten(transform(split(description_key, ' '), _word -> array(left(_word, 4), concat(_word, '$')))))"
 )
 
 
@@ -35,7 +36,7 @@ def with_description_key(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ArticleCategoryModel:
-    """Multinomial naive Bayes on hashed word beginnings. It takes rows from ``with_description_key``."""
+    """Multinomial naive Bayes on hashed words and their beginnings. It takes rows from ``with_description_key``."""
 
     pipeline: PipelineModel
 
@@ -98,8 +99,9 @@ def article_category_model(
     word = f"{first_word('description_key')} AS word"
     counts = summarize(training.selectExpr("*", word), ["word", "cat_article_cb"], n="count(*)")
     usual = summarize(counts, ["word"], usual="min(struct(-n, cat_article_cb)).cat_article_cb")
+    labelled = scored.where("cat_article_cb IS NOT NULL").selectExpr("*", word)
     report_scores(
-        lookup(scored.where("cat_article_cb IS NOT NULL").selectExpr("*", word), usual, ["word"], "left"),
+        balanced_lookup(labelled, usual, ["word"], "file_id, row_no", "left"),
         folder,
         "accuracy",
         model="int(predicted = cat_article_cb)",

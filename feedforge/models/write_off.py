@@ -6,36 +6,42 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import CLAIMS
 from feedforge.functions import ascii_lower, label_key, text_array
-from feedforge.models.scoring import TRAINING_CUT_OFF, first_word, report_scores
+from feedforge.models.scoring import TRAINING_CUT_OFF, report_scores
 from feedforge.operators.conform import compute_once
-from feedforge.operators.grouping import lookup, summarize
+from feedforge.operators.grouping import summarize
+from feedforge.operators.skew import balanced_lookup
 from feedforge.session import job_folder, materialize, materialize_and_measure
 from feedforge.sources.archive import Archive
 
-N_FEATURES = 251
-RIDGE = 0.01
+N_FEATURES = 1 << 16
+# Features are not standardised, so that a rare word is held back more than a common one.
+RIDGE = 0.002
 LATE_DECLARATION_DAYS = 5
 
 INPUTS = ("lieu_accident", "documents_de_bases", "date_sin", "date_declaration")
 
+# The papers as a whole and by both ends, which survive a typing error, and every word of the papers and the place.
 _TOKENS = (
-    "array_compact(array(concat('papers ', papers), concat('opens ', left(papers, 4)), "
-    "concat('ends ', right(papers, 4)), concat('place ', place), IF(is_late, 'late', NULL)))"
+    "array_compact(concat(array(concat('papers ', papers), concat('opens ', left(papers, 4)), "
+    "concat('ends ', right(papers, 4)), IF(is_late, 'late', NULL)), "
+    "transform(split(papers, ' '), _word -> concat('paper ', _word)), "
+    "transform(split(place, ' '), _word -> concat('place ', _word))))"
 )
 
 
 def with_circumstances(claims: DataFrame) -> DataFrame:
-    """Add the model's inputs to claims with ``INPUTS``: the papers filed, the kind of place, and a late declaration."""
+    """Add the model's inputs to claims with ``INPUTS``: the papers filed, the place, and a late declaration."""
     return compute_once(
         claims,
         papers=label_key("documents_de_bases"),
-        place=first_word(label_key("lieu_accident")),
+        place=label_key("lieu_accident"),
         is_late=f"datediff(date_declaration, date_sin) > {LATE_DECLARATION_DAYS}",
     )
 
@@ -47,32 +53,30 @@ class WriteOffModel:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, claims: DataFrame) -> WriteOffModel:
-        """Learn from claims with a ``label`` of 0 or 1.
+    def fit(cls, claims: DataFrame, path: str | None = None) -> WriteOffModel:
+        """Learn from claims with a ``label`` of 0 or 1, and save the model at ``path`` or in the shared folder.
 
         Equal claims are counted first, so the iterations run on a small table. Half a claim of each
         outcome is added as a prior, which keeps the fit defined with one outcome or none.
         """
         counted = summarize(claims.selectExpr(f"{_TOKENS} AS tokens", "label"), ["tokens", "label"], weight="count(*)")
         prior = claims.sparkSession.range(2, numPartitions=1).selectExpr(text_array([]), "id", "0.5D")
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES, binary=True)
         examples = materialize(hashing.transform(counted.union(prior)))
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", predictionCol="probability", regParam=RIDGE, tol=0.05
-        )
-        return cls(PipelineModel([hashing, regression.fit(examples)]))
+        regression = LogisticRegression(weightCol="weight", regParam=RIDGE, standardization=False, maxIter=25, tol=1e-4)
+        # A fresh model holds on to its session through its training summary, and cannot be sent to tasks.
+        path = job_folder(claims.sparkSession, "write-off-model", path)
+        PipelineModel([hashing, regression.fit(examples)]).save(path)
+        return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> WriteOffModel:
         return cls(PipelineModel.load(path))
 
-    def save(self, path: str) -> None:
-        self.pipeline.save(path)
-
     def predict(self, claims: DataFrame) -> DataFrame:
         """Add ``probability``."""
         scored = self.pipeline.transform(claims.selectExpr("*", f"{_TOKENS} AS tokens"))
-        return scored.selectExpr(*claims.columns, "probability")
+        return scored.select(*claims.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def write_off_model(
@@ -90,13 +94,12 @@ def write_off_model(
         share="coalesce(avg(IF(trains, label, NULL)), 0.5D)",
     )
     training = claims.where("trains")
-    model = WriteOffModel.fit(training)
-    model.save(f"{folder}/model")
+    model = WriteOffModel.fit(training, f"{folder}/model")
     scored = model.predict(claims.where("NOT trains"))
 
     shares = summarize(training, ["papers"], share="avg(label)")
     report_scores(
-        lookup(scored.where("label IS NOT NULL"), shares, ["papers"], "left"),
+        balanced_lookup(scored.where("label IS NOT NULL"), shares, ["papers"], "ref_sin", "left"),
         folder,
         "mean squared error",
         model="pow(probability - label, 2)",
