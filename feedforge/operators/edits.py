@@ -3,7 +3,7 @@
 Two keys are one insertion, deletion or replacement apart exactly if they share a pattern: the key
 with a wildcard in place of one character or between two. A pattern fits at most one key per
 character of the alphabet, plus one, so no bucket is large however alike the keys are.
-Edits are counted in bytes, which for ASCII keys are characters.
+Edits are counted in code points.
 """
 
 from __future__ import annotations
@@ -15,12 +15,21 @@ from feedforge.operators.grouping import summarize
 
 
 def _patterns(keys: DataFrame, key: str, node: str) -> DataFrame:
-    """One row per key and wildcard pattern. Both travel as digests, so long keys stay cheap to shuffle."""
-    slots = keys.selectExpr(f"md5({key}) AS {node}", f"CAST({key} AS BINARY) AS bytes").selectExpr(
-        "*", "explode(sequence(0, 2 * length(bytes))) AS slot"
+    """One row per key and wildcard pattern. Both travel as digests, so long keys stay cheap to shuffle.
+
+    A pattern's digest is that of the text before the wildcard and that of the text after it. Each is
+    a running XOR of hashed characters and their distances from that end, so the work is linear.
+    """
+    spelled = f"array_append(array_remove(split({key}, ''), ''), NULL)"
+    named = keys.selectExpr(f"md5({key}) AS node", key).repartition("node")
+    letters = named.selectExpr("node", f"length({key}) AS size", f"posexplode({spelled}) AS (position, letter)")
+    hashed = letters.selectExpr("*", "xxhash64(position, letter) AS head", "xxhash64(size - position, letter) AS tail")
+    running = "OVER (PARTITION BY node ORDER BY position {} ROWS UNBOUNDED PRECEDING)"
+    sides = hashed.selectExpr(
+        "*", f"bit_xor(head) {running.format('ASC')} ^ head AS before", f"bit_xor(tail) {running.format('DESC')} AS onward"
     )
-    pattern = "concat(substring(bytes, 1, slot DIV 2), X'00', substring(bytes, (slot + 1) DIV 2 + 1))"
-    return slots.selectExpr(node, f"unhex(md5({pattern})) AS pattern")
+    afters = "explode(IF(letter IS NULL, array(onward), array(onward, onward ^ tail))) AS after"
+    return sides.selectExpr(f"node AS {node}", "before", afters).selectExpr(node, "struct(before, after) AS pattern")
 
 
 def one_edit_neighbours(keys: DataFrame, known: DataFrame, key: str) -> DataFrame:

@@ -8,14 +8,16 @@ from feedforge.feeds import CONTRACTS, IDENTIFIERS, REGISTER
 from feedforge.operators.edits import one_edit_neighbours
 from feedforge.operators.graph import connected_components
 from feedforge.operators.grouping import last_per_key, lookup, summarize, union_all
-from feedforge.operators.skew import salted_lookup
+from feedforge.operators.skew import balanced_join, balanced_lookup, salted_lookup
 from feedforge.session import job_folder, materialize, write_table
 from feedforge.sources.archive import Archive
 
 # A plate with less weight than this, and tied to no chassis number, may be a typing error.
 TRUSTED_WEIGHT = 10
-# An identifier seen with more others of one kind than this is a stand-in for unknown values.
-MAX_PARTNERS = 12
+# An identifier stands in for unknown values if, of some kind of partner, none has this share of the weight.
+DOMINANT_SHARE = 0.25
+# A lighter partner within this many edits of the heaviest is a spelling of it.
+MAX_TYPING_ERRORS = 2
 
 _STRENGTH = "array_position(array('ww', 'imm', 'vin'), substring_index(identifier, ':', 1))"
 
@@ -45,7 +47,7 @@ def resolve_vehicles(sightings: DataFrame, previous: DataFrame | None = None) ->
 
     Args:
         sightings: Each combination of ``identifiers`` seen on one row, most lasting first, with its
-            ``weight`` and when it was ``last_seen``. One without weight makes no vehicle of its own.
+            ``weight`` and when it was ``last_seen``. Orders, loans and claims weigh too, but have no such time.
         previous: An earlier result. A vehicle keeps its id from there, even if it has gained a more
             lasting identifier since.
     """
@@ -59,32 +61,44 @@ def resolve_vehicles(sightings: DataFrame, previous: DataFrame | None = None) ->
     )
     chosen = materialize(chosen)
     # A provisional plate may follow a plate, which follows a chassis number; no path is longer.
-    rooted = lookup(chosen, chosen.selectExpr("identifier AS anchor", "anchor AS root"), ["anchor"])
+    rooted = balanced_join(chosen, chosen.selectExpr("identifier AS anchor", "anchor AS root"), ["anchor"], "identifier")
     named = _name_vehicles(_correct_typing_errors(materialize(rooted)), previous)
     return named.select("vehicle_uid", "identifier", "weight", "last_seen", "n_false_links")
 
 
+def _stand_ins(each: DataFrame) -> DataFrame:
+    """Each ``identifier`` that, even with typing errors merged, has no dominant partner of some kind."""
+    pairs = each.selectExpr("identifier", "weight", "explode(identifiers) AS partner").where("partner <> identifier")
+    keys = ["identifier", "kind"]
+    partners = materialize(summarize(pairs.selectExpr("*", "left(partner, 2) AS kind"), [*keys, "partner"], weight="sum(weight)"))
+    heaviest = summarize(partners, keys, main="max(struct(weight, partner))", total="sum(weight)", n="count(*)")
+    compared = salted_lookup(partners, heaviest.where(f"main.weight < {DOMINANT_SHARE} * total"), keys, "n", "partner", "inner")
+    misspelt = f"weight < main.weight AND levenshtein(partner, main.partner, {MAX_TYPING_ERRORS}) >= 0"
+    shares = summarize(compared, keys, share=f"sum(IF(partner = main.partner OR {misspelt}, weight, 0)) / max(total)")
+    return shares.where(f"share < {DOMINANT_SHARE}").select("identifier").distinct()
+
+
 def _votes(sightings: DataFrame) -> DataFrame:
     """How strongly each ``identifier`` is tied to an ``anchor``, the most lasting trusted identifier of its rows."""
     each = sightings.selectExpr("*", "posexplode(identifiers) AS (position, identifier)")
-    partners = each.selectExpr("identifier", "explode(identifiers) AS partner").distinct()
-    kinds = summarize(partners.selectExpr("*", "left(partner, 2) AS kind"), ["identifier", "kind"], n="count(*)")
-    stand_ins = kinds.where(f"n > {MAX_PARTNERS}").select("identifier")
-    anchored = lookup(each, stand_ins, ["identifier"], "left_anti").selectExpr(
+    anchored = balanced_lookup(each, _stand_ins(each), ["identifier"], "identifiers", "left_anti").selectExpr(
         "*", "first(identifier) OVER (PARTITION BY identifiers ORDER BY position) AS anchor"
     )
     return summarize(anchored, ["identifier", "anchor"], weight="sum(weight)", last_seen="max(last_seen)")
 
 
 def _correct_typing_errors(rooted: DataFrame) -> DataFrame:
-    """Move each doubtful plate to the one vehicle, if there is just one, that has a plate an edit away."""
+    """Move each doubtful plate to the one vehicle, if there is just one, that has a plate an edit away.
+
+    If several have, a plate that only orders, loans or claims name belongs to no vehicle.
+    """
     plates = rooted.where("identifier LIKE 'imm:%'")
     doubtful = plates.where(f"root = identifier AND weight < {TRUSTED_WEIGHT}")
     trusted = plates.where(f"root <> identifier OR weight >= {TRUSTED_WEIGHT}")
     near = one_edit_neighbours(doubtful, trusted, "identifier").withColumnRenamed("identifier", "root")
     owners = near.join(trusted.selectExpr("identifier AS neighbour", "root AS owner"), "neighbour")
-    meant = summarize(owners, ["root"], meant="IF(min(owner) = max(owner), min(owner), NULL)")
-    moved = lookup(rooted, meant, ["root"], "left").where("weight > 0 OR meant IS NOT NULL")
+    meant = summarize(owners, ["root"], meant="IF(min(owner) = max(owner), min(owner), NULL)", n_near="count(*)")
+    moved = lookup(rooted, meant, ["root"], "left").where("n_near IS NULL OR meant IS NOT NULL OR last_seen IS NOT NULL")
     return moved.selectExpr("identifier", "weight", "last_seen", "n_false_links", "coalesce(meant, root) AS root")
 
 

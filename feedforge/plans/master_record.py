@@ -9,6 +9,7 @@ from feedforge.functions import full_plate, iso_date, literal
 from feedforge.operators.conform import compute_once
 from feedforge.operators.grouping import NEWEST_FILE, first_per_key, last_value, lookup, summarize, union_all
 from feedforge.operators.merge import mark_superseded
+from feedforge.operators.skew import balanced_lookup
 from feedforge.plans.identity import TRUSTED_WEIGHT, resolve_vehicles
 from feedforge.plans.vehicles import EVENT_DATES, current_records
 from feedforge.session import job_folder, materialize, together, write_table
@@ -38,7 +39,8 @@ def vehicle_master_record(
 
     Plates are compared with their Arabic letters, stand-in values link nothing, contradicted links
     are split and mistyped plates are put right (see ``resolve_vehicles``). A vehicle's plate is the
-    one seen last, unless that is one typing error away from a better attested one.
+    one seen last, unless that is one typing error away from a better attested one. A vehicle that
+    only orders, loans or claims know has a record too, in which ``in_register`` is false.
 
     Writes ``vehicles``, ``identifiers`` (the cross-reference), ``events`` (per plate and feed, with
     a null id where no vehicle is known), ``moved_contracts`` and ``contracts`` under ``output``.
@@ -46,7 +48,7 @@ def vehicle_master_record(
     """
     tables, folder = Archive(spark, archive), job_folder(spark, "vehicle-master", output)
     events, links = together(spark, lambda: _events(tables), lambda: _links(tables))
-    mentions = events.selectExpr("array_compact(array(identifier)) AS identifiers", "0L AS weight")
+    mentions = events.selectExpr("array_compact(array(identifier)) AS identifiers", "n_events AS weight")
     known = spark.read.parquet(f"{previous}/identifiers") if previous else None
     identities = write_table(resolve_vehicles(union_all([links, mentions]), known), f"{folder}/identifiers")
 
@@ -88,7 +90,7 @@ def _events(tables: Archive) -> DataFrame:
 def _attribute(records: DataFrame, key: list[str], owners: DataFrame) -> DataFrame:
     """Add the ``vehicle_uid`` of the most lasting of each record's identifiers that has one, else null."""
     each = records.selectExpr("*", f"posexplode_outer({_IDENTIFIERS}) AS (position, identifier)")
-    found = lookup(each, owners, ["identifier"], "left")
+    found = balanced_lookup(each, owners, ["identifier"], ", ".join(key), "left")
     return first_per_key(found, key, ["vehicle_uid IS NULL", "position"]).drop("position", "identifier")
 
 

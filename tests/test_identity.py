@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from feedforge.plans.identity import MAX_PARTNERS
 from feedforge.plans.master_record import vehicle_master_record
 from tests.archives import in_file, listed, write_archive
 from tests.comparing import ask, assert_rows, on_both_archives
@@ -47,6 +46,7 @@ def test_false_links_are_split_and_true_ones_kept(spark, tmp_path):
             (D, "300ب3", None, None, 1, 0, 0),
             (None, "500e5", None, None, 1, 0, 0),
             (None, "600f6", "ww6", None, 0, 0, 0),
+            (None, "99999z99", None, None, 1, 0, 0),
         ],
     )
     lasting_id = vehicles.where(f"vin_norm = '{A}'").first().vehicle_uid
@@ -55,19 +55,33 @@ def test_false_links_are_split_and_true_ones_kept(spark, tmp_path):
 
 
 def test_id_outlasts_a_new_chassis_number_and_a_shared_one_links_nothing(spark, tmp_path):
-    rows = in_file(1, *({"imm": f"{n}-A", "vin": D} for n in range(MAX_PARTNERS + 1)))
+    rows = in_file(1, *({"imm": f"{n}-A", "vin": D} for n in range(13)))
     before = write_archive(tmp_path / "before", export_files=FILES, register_rows=rows)
     after = write_archive(
         tmp_path / "after", export_files=FILES, register_rows=rows + in_file(2, {"imm": "0-A", "vin": A})
     )
     first = vehicle_master_record(spark, before, str(tmp_path / "first")).select("plate", "vehicle_uid").collect()
     second = vehicle_master_record(spark, after, previous=str(tmp_path / "first"))
-    assert len(first) == MAX_PARTNERS + 1
+    assert len(first) == 13
     assert_rows(
         second.select("plate", "vehicle_uid", "vin_norm"), [(*row, A if row.plate == "0a" else None) for row in first]
     )
 
 
+def test_many_spellings_arabic_typing_errors_and_unregistered_vehicles(spark, tmp_path):
+    spellings = [f"4{a}{b}00-K-4" for a in "123" for b in "1234567"]
+    plates = [*["888-H-8"] * 30, "12345-و-6", "12345-6"]
+    archive = write_archive(
+        tmp_path / "archive",
+        export_files=FILES,
+        register_rows=in_file(2, {"imm": "40000-K-4", "vin": A}, {"imm": "12345-ب-6", "vin": B}),
+        contract_rows=in_file(2, *({"imm": plate, "vin": A} for plate in spellings)),
+        service_lines=in_file(2, *({"nds_ds": str(n), "imm": plate} for n, plate in enumerate(plates))),
+    )
+    vehicles = vehicle_master_record(spark, archive).select("vin_norm", "plate", "in_register", "n_service_orders")
+    assert_rows(vehicles, [(A, "40000k4", True, 0), (B, "12345ب6", True, 2), (None, "888h8", False, 30)])
+
+
 @on_both_archives
 def test_every_order_and_stored_contract_is_accounted_for_once(spark, archive, tmp_path):
     vehicles = vehicle_master_record(spark, archive, str(tmp_path)).collect()
