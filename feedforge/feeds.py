@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import Enum
 
-from feedforge.functions.dates import PLAUSIBLE_YEARS
+from feedforge.functions.dates import PLAUSIBLE_YEARS, Spelling
 
 
 class Kind(Enum):
@@ -46,6 +46,7 @@ class Feed:
         sheet: The sheet's name, or its position from 0.
         one_row_per_key: Whether a later row of a file replaces an earlier one with the same key.
         years: First and last year in which a date is believed.
+        date_spellings: Further ways to read a date cell that the usual ones give no date for.
     """
 
     name: str
@@ -58,6 +59,7 @@ class Feed:
     sheet: str | int = 0
     one_row_per_key: bool = False
     years: tuple[int, int] = PLAUSIBLE_YEARS
+    date_spellings: tuple[Spelling, ...] = ()
 
     @property
     def columns(self) -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta, timezone
 
 from feedforge.functions.numbers import to_number
@@ -29,6 +29,17 @@ MONTHS = (
     "july", "august", "september", "october", "november", "december",
 )
 
+FRENCH_MONTHS = (
+    "janvier", "février", "mars", "avril", "mai", "juin",
+    "juillet", "août", "septembre", "octobre", "novembre", "décembre",
+)
+
+# Spellings that a feed can be given on top of the usual ones: "20240304", and "4 mars 2024" in any case.
+COMPACT_SPELLING: Spelling = (r"(\d{4})(\d\d)(\d\d)", ("$1-$2-$3",))
+FRENCH_SPELLINGS: tuple[Spelling, ...] = tuple(
+    (rf"(\d\d?) (?iu:{name}) (\d{{4}})", (f"$2-{month}-$1",)) for month, name in enumerate(FRENCH_MONTHS, 1)
+)
+
 _UNIX_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -37,6 +48,14 @@ def _whole_cell(pattern: str) -> str:
     return rf"r'(?s)\A{pattern}(?:[ T]\d+:.*)?\z'"
 
 
+def _branches(text: str, spellings: Sequence[Spelling]) -> Iterator[str]:
+    """For each spelling, the ``WHEN`` clause that reads it."""
+    for pattern, readings in spellings:
+        regex = _whole_cell(pattern)
+        dates = ", ".join(f"try_cast(regexp_replace({text}, {regex}, '{iso}') AS DATE)" for iso in readings)
+        yield f"WHEN {text} RLIKE {regex} THEN coalesce({dates})"
+
+
 def serial_to_date(number: str) -> str:
     """A positive spreadsheet serial as a date, without its fraction; anything else gives null."""
     in_range = f"_serial >= 1 AND _serial < {SERIAL_LIMIT}"
@@ -55,10 +74,7 @@ def dayfirst_date(text: str, more_spellings: Sequence[Spelling] = ()) -> str:
         rf"WHEN {text} RLIKE r'\A\d{{4}}-\d\d-\d\d(?: \d\d:|\z)' THEN try_cast(left({text}, 10) AS DATE)",
         rf"WHEN {text} RLIKE r'\A\d\d/(?:0\d|1[012])/\d{{4}}\z' THEN try_cast({turned} AS DATE)",
     ]
-    for pattern, readings in (*SPELLINGS, *more_spellings):
-        regex = _whole_cell(pattern)
-        dates = ", ".join(f"try_cast(regexp_replace({text}, {regex}, '{iso}') AS DATE)" for iso in readings)
-        branches.append(f"WHEN {text} RLIKE {regex} THEN coalesce({dates})")
+    branches += _branches(text, [*SPELLINGS, *more_spellings])
 
     named = _whole_cell(r"(\d\d?) ([A-Za-z]+) (\d{4})")
     names = text_array([*MONTHS, *(month[:3] for month in MONTHS)])
@@ -68,10 +84,18 @@ def dayfirst_date(text: str, more_spellings: Sequence[Spelling] = ()) -> str:
     return f"CASE {' '.join(branches)} WHEN {text} RLIKE {named} THEN try_cast({iso} AS DATE) END"
 
 
-def normalize_date(text: str, years: tuple[int, int] = PLAUSIBLE_YEARS) -> str:
-    """Cleaned text, whether a serial or a spelled date, as a date within ``years``; else null."""
-    day = f"coalesce({dayfirst_date(text)}, {serial_to_date(to_number(text))})"
-    return let("_day", day, f"IF(year(_day) >= {years[0]} AND year(_day) <= {years[1]}, _day, NULL)")
+def normalize_date(text: str, years: tuple[int, int] = PLAUSIBLE_YEARS, more_spellings: Sequence[Spelling] = ()) -> str:
+    """Cleaned text, whether a serial or a spelled date, as a date within ``years``; else null.
+
+    ``more_spellings`` are tried only on cells that give no date otherwise, so they change none that does.
+    """
+
+    def plausible(day: str) -> str:
+        return let("_day", day, f"IF(year(_day) >= {years[0]} AND year(_day) <= {years[1]}, _day, NULL)")
+
+    usual = plausible(f"coalesce({dayfirst_date(text)}, {serial_to_date(to_number(text))})")
+    further = " ".join(_branches(text, more_spellings))
+    return f"coalesce({usual}, {plausible(f'CASE {further} END')})" if further else usual
 
 
 def iso_date(text: str) -> str:

@@ -60,7 +60,8 @@ def read_cells(rows: DataFrame, feed: Feed, columns: Iterable[str] | None = None
     values = dict(text)
 
     arrays = []
-    for kind, reader in ((DATE, lambda cell: normalize_date(cell, feed.years)), (NUMBER, to_number)):
+    readers = {DATE: lambda cell: normalize_date(cell, feed.years, feed.date_spellings), NUMBER: to_number}
+    for kind, reader in readers.items():
         names = [name for name in feed.columns_of(kind) if name in wanted]
         if names:
             arrays.append(f"{_each((text[name] for name in names), reader)} AS _{kind.value}")
