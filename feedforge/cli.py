@@ -1,4 +1,4 @@
-"""The command line: ``python -m feedforge load | export | job | list``."""
+"""The command line: ``python -m feedforge load | export | changes | publish | job | list``."""
 
 from __future__ import annotations
 
@@ -15,15 +15,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.catalog import JOBS
-from feedforge.feeds import FEEDS, feed_named
+from feedforge.feeds import FEEDS, Feed, feed_named
 from feedforge.functions import instant, literal
-from feedforge.loading import DocumentStore, Loader, RunLog, catch_up
+from feedforge.functions.dates import COMPACT_SPELLING, FRENCH_SPELLINGS
+from feedforge.loading import Loader, RunLog, catch_up
 from feedforge.loading.documents import SHAPES
+from feedforge.loading.downstream import changes_since, existing_store, publish_tables
 from feedforge.session import build_session
 from feedforge.sources.exports import Exports, RowTables, SheetTable, WorkbookFolder, WorkbookTable
 from feedforge.sources.json_lines import export_documents
 
 SOURCES = {"folder": WorkbookFolder, "rows": RowTables, "sheets": SheetTable, "workbooks": WorkbookTable}
+DATE_SPELLINGS = {"compact": (COMPACT_SPELLING,), "french": FRENCH_SPELLINGS}
 
 
 def _sheet(text: str) -> str | int:
@@ -45,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     header = load.add_mutually_exclusive_group()
     header.add_argument("--header-row", type=int, help="position of the header, from 0")
     header.add_argument("--find-header", action="store_true", help="take each file's row with most known labels")
+    load.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="years in which a date is believed")
+    load.add_argument("--date-spelling", action="append", choices=DATE_SPELLINGS, help="also read such dates")
     load.add_argument("--dry-run", action="store_true", help="report what would change and leave the stores alone")
     when = load.add_mutually_exclusive_group()
     when.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, by default in UTC and now")
@@ -54,7 +59,19 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--stores", required=True, help="folder of the stores")
     export.add_argument("--feed", required=True, choices=list(SHAPES))
     export.add_argument("--since", type=datetime.fromisoformat, help="only documents written at or after this time")
-    export.add_argument("--output", required=True, help="folder for 'documents', and 'pages' of oversized orders")
+    export.add_argument("--output", required=True, help="folder for 'documents', orders' 'lines' and 'deleted' ids")
+
+    changes = commands.add_parser("changes", help="write what a mirror of a store must insert, update and delete")
+    changes.add_argument("--stores", required=True, help="folder of the stores")
+    changes.add_argument("--feed", required=True, choices=list(SHAPES))
+    changes.add_argument("--since", required=True, type=datetime.fromisoformat, help="time of the first run to include")
+    changes.add_argument("--output", required=True, help="folder for a Parquet table")
+
+    publish = commands.add_parser("publish", help="publish stores as ordinary tables of a catalog database")
+    publish.add_argument("--stores", required=True, help="folder of the stores")
+    publish.add_argument("--feed", action="append", choices=list(SHAPES), help="default: all")
+    publish.add_argument("--database", required=True, help="the database, which is made if need be")
+    publish.add_argument("--output", required=True, help="folder for the tables' files")
 
     job = commands.add_parser("job", help="run a job on an archive")
     job.add_argument("name", choices=JOBS, metavar="name")
@@ -86,12 +103,20 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> tuple[Exports,
     return SOURCES[options.source](spark, options.input), file_ids
 
 
+def _feeds(options: argparse.Namespace) -> Sequence[Feed]:
+    return [feed_named(name) for name in options.feed] if options.feed else FEEDS
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {name: getattr(options, name) for name in ("name_pattern", "sheet", "header_row")}
     overrides = {name: value for name, value in settings.items() if value is not None}
     if options.find_header:
         overrides["header_row"] = None
-    feeds = [replace(feed, **overrides) for feed in (map(feed_named, options.feed) if options.feed else FEEDS)]
+    if options.years:
+        overrides["years"] = tuple(options.years)
+    if options.date_spelling:
+        overrides["date_spellings"] = tuple(own for name in options.date_spelling for own in DATE_SPELLINGS[name])
+    feeds = [replace(feed, **overrides) for feed in _feeds(options)]
 
     source, named = _source(spark, options)
     files = None if named is None else named.selectExpr(f"{literal(feeds[0].name)} AS feed", "file_id")
@@ -109,15 +134,23 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    store = DocumentStore(spark, f"{options.stores}/{options.feed}")
-    documents, pages = store.read(), store.pages.read()
-    if documents is None:
-        raise FileNotFoundError(f"there is no store at {store.path}")
+    store = existing_store(spark, options.stores, feed_named(options.feed))
+    written = f"updated_at >= {instant(options.since)}" if options.since else "true"
+    keep_nulls = SHAPES[options.feed].policy.nulls == "erase"
+    export_documents(store.read().where(written), f"{options.output}/documents", keep_nulls)
+    if store.has_lines:
+        export_documents(store.lines(written).withColumnRenamed("doc_id", "order_id"), f"{options.output}/lines")
     if options.since:
-        documents = documents.where(f"updated_at >= {instant(options.since)}")
-    export_documents(documents, f"{options.output}/documents", keep_nulls=SHAPES[options.feed].policy.nulls == "erase")
-    if pages is not None:
-        export_documents(pages, f"{options.output}/pages")
+        deleted = changes_since(store, options.since).where("operation = 'delete'")
+        export_documents(deleted.select("doc_id"), f"{options.output}/deleted")
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    changes_since(existing_store(spark, options.stores, feed_named(options.feed)), options.since).write.parquet(options.output)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(json.dumps(publish_tables(spark, options.stores, options.database, options.output, _feeds(options))))
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,8 +171,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             return 0
         if options.command == "load":
             _check_load(options)
-        command = {"load": _load, "export": _export, "job": _run_job}[options.command]
-        command(SparkSession.getActiveSession() or build_session(), options)
+        commands = {"load": _load, "export": _export, "changes": _changes, "publish": _publish, "job": _run_job}
+        commands[options.command](SparkSession.getActiveSession() or build_session(), options)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"feedforge: {error}", file=sys.stderr)
         return 2

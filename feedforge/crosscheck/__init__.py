@@ -18,8 +18,8 @@ _HERE = Path(__file__).parent
 _RULE_USE = re.compile(r"@(\w+)\(([^()]*)\)")
 
 
-def _texts(folder: Path, pattern: str = "*.sql") -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8").strip() for path in sorted(folder.glob(pattern))}
+def _texts(folder: Path) -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8").strip() for path in sorted(folder.glob("*.sql"))}
 
 
 def _feed_views(feed: Feed) -> dict[str, str]:
@@ -86,4 +86,5 @@ def complete_sql(statement: str) -> str:
 
 def equivalent_sql() -> dict[str, str]:
     """Every job's statement, by the job's name."""
-    return {name: complete_sql(statement) for name, statement in _texts(_HERE.parent, "*/sql/*.sql").items()}
+    statements = {**_texts(_HERE.parent / "plans" / "sql"), **_texts(_HERE.parent / "streaming" / "sql")}
+    return {name: complete_sql(statement) for name, statement in statements.items()}

@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.feeds import CLAIMS, CONTRACTS, FLEET, NUMBER, PURCHASES, REGISTER, REPLACEMENTS, SERVICE, Feed
-from feedforge.functions import content_signature, exact_sum, midnight_utc, number_text, record, text_array, unit_price
+from feedforge.functions import (
+    content_signature,
+    exact_sum,
+    midnight_utc,
+    names_where,
+    number_text,
+    record,
+    text_array,
+    unit_price,
+)
 from feedforge.operators.conform import as_text, assign_key, has_all, has_any, read_cells, with_columns
 from feedforge.operators.grouping import (
     FIRST_ROW,
@@ -27,13 +36,16 @@ from feedforge.operators.grouping import (
     union_all,
 )
 from feedforge.operators.merge import MergePolicy
-from feedforge.operators.nest import MAX_INLINE_BYTES, LineLayout, Nested, line_bytes, nest_lines, page_lines
-from feedforge.operators.skew import MAX_HOT_KEYS
-from feedforge.session import materialize, materialize_and_measure
+from feedforge.operators.nest import MAX_ARRAY_BYTES, LineLayout, Nested, line_bytes, nest_lines, stream_lines
+from feedforge.operators.skew import MAX_BROADCAST_BYTES
+from feedforge.session import materialize_and_measure
+
 
-# Fields that a sheet could not supply: its unbound columns and the keys derived from them.
-_ABSENT = "concat(unbound, transform(unbound, _name -> concat(_name, '_norm')))"
-_ORIGIN = ("file_id", "modified_time", f"{_ABSENT} AS absent")
+def _origin(made_from: Mapping[str, Sequence[str]]) -> tuple[str, ...]:
+    """A document's file, and its ``absent`` fields: the sheet's unbound columns and what is made from those alone."""
+    unmade = {name: f"size(array_except({text_array(columns)}, unbound)) = 0" for name, columns in made_from.items()}
+    absent = ["unbound", "transform(unbound, _name -> concat(_name, '_norm'))", *([names_where(unmade)] if unmade else [])]
+    return "file_id", "modified_time", f"concat({', '.join(absent)}) AS absent"
 
 
 def _with_unbound(rows: DataFrame) -> DataFrame:
@@ -98,14 +110,14 @@ class FlatShape:
                 *(f"{text[name]} AS {name}" if self.dates_as_text else name for name in fields),
                 f"{content_signature(signed, unquoted=feed.columns_of(NUMBER))} AS {self.policy.signature}",
                 "row_no",
-                *_ORIGIN,
+                *_origin({}),
             )
         )
 
 
 @dataclass(frozen=True)
 class NestedShape:
-    """All rows of an order become one document with ``lines``.
+    """All rows of an order become one document and its lines.
 
     Attributes:
         layout: The fields and order of the lines, and the name of their signature.
@@ -115,7 +127,9 @@ class NestedShape:
         header: Aggregates over an order's typed rows.
         fields: The document's own fields, as expressions over ``doc_id`` and ``header``.
         derived: Columns computed for each line before nesting.
-        max_inline_bytes: Orders with more text than this have their lines paged.
+        made_from: For fields that are no column of the sheet, the columns that they are computed from.
+            A sheet that has none of them leaves the stored field alone.
+        max_array_bytes: The lines of orders with more text than this are never collected.
     """
 
     layout: LineLayout
@@ -124,7 +138,8 @@ class NestedShape:
     header: Mapping[str, str]
     fields: Mapping[str, str]
     derived: Mapping[str, str] = field(default_factory=dict)
-    max_inline_bytes: int = MAX_INLINE_BYTES
+    made_from: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    max_array_bytes: int = MAX_ARRAY_BYTES
 
     def usable_lines(self, rows: DataFrame, feed: Feed) -> DataFrame:
         """The rows that can be lines, with their order number and vehicle keys read; other cells stay raw."""
@@ -137,11 +152,8 @@ class NestedShape:
         return with_columns(typed, **self.derived) if self.derived else typed
 
     def build(self, rows: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
-        """One document per order, or with ``per_file``, one per order and file.
-
-        The lines are kept for the two passes over them, as they are usually a small part of their source.
-        """
-        lines = materialize(self.usable_lines(rows, feed))
+        """One document per order, or with ``per_file``, one per order and file. ``rows`` are read twice."""
+        lines = self.usable_lines(rows, feed)
         return self.nest(lines, self.weigh(lines, feed, "modified_time"), feed, per_file)
 
     def build_all(self, raw: DataFrame, files: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
@@ -160,24 +172,27 @@ class NestedShape:
         The weights decide first which file an order comes from and whether it fits into a row. So
         superseded lines are never cleaned, and an order is collected only once it is known to be small.
         """
-        keys, too_large = ["file_id", feed.record_key], f"n_bytes > {self.max_inline_bytes}"
-        weights, found = materialize_and_measure(weights, n_oversized=f"count_if({too_large})")
-        chosen = weights if per_file else last_per_key(weights, [feed.record_key], NEWEST_FILE)
-        header = {**self.header, "unbound": "any_value(unbound)"}
-        few_oversized = found["n_oversized"] <= MAX_HOT_KEYS
-
-        def oversized(orders: DataFrame) -> DataFrame:
-            return F.broadcast(orders.where(too_large)) if few_oversized else orders.where(too_large)
-
-        parts, pages = [], None
-        if found["n_oversized"]:
-            long = lookup(lines, oversized(chosen), keys, "left_semi")
-            paged = page_lines(self.read_lines(long, feed), keys, self.layout, header)
-            parts, pages = [paged.documents], paged.pages
-            lines = lookup(lines, oversized(weights), keys, "left_anti")
-        short = lines.join(chosen, keys, "left_semi")
+        number = feed.record_key
+        keys, too_large = ["file_id", number], f"n_bytes > {self.max_array_bytes}"
+        key_bytes = f"coalesce(sum(IF({too_large}, octet_length({number}) + 32, 0)), 0)"
+        weights, found = materialize_and_measure(weights, large_key_bytes=key_bytes)
+        chosen = weights if per_file else last_per_key(weights, [number], NEWEST_FILE)
+        header = {**self.header, "unbound": "any_value(unbound)", "modified_time": "any_value(modified_time)"}
+
+        def large(orders: DataFrame) -> DataFrame:
+            own = orders.where(too_large)
+            return F.broadcast(own) if found["large_key_bytes"] <= MAX_BROADCAST_BYTES else own
+
+        lines, parts, streamed = lines.drop("modified_time"), [], None
+        if found["large_key_bytes"]:
+            long = self.read_lines(lookup(lines, large(chosen), keys), feed)
+            documents, streamed = stream_lines(long, keys, self.layout, header)
+            parts, streamed = [documents], streamed.withColumnRenamed(number, "doc_id")
+            lines = lookup(lines, large(weights), keys, "left_anti", "row_no")
+        # One shuffle serves the join and the nesting, and spreads the cleaning of cells evenly over the tasks.
+        short = lines.repartition(*keys).join(chosen, keys)
         parts.append(nest_lines(self.read_lines(short, feed), keys, self.layout, header))
-        return Nested(self._finish(union_all(parts).join(chosen, keys, "left"), feed), pages)
+        return Nested(self._finish(union_all(parts), feed), streamed)
 
     def _finish(self, nested: DataFrame, feed: Feed) -> DataFrame:
         documents = nested.selectExpr("*", f"{feed.record_key} AS doc_id").selectExpr(
@@ -186,7 +201,7 @@ class NestedShape:
             "CAST(n_lines AS INT) AS n_lines",
             "lines",
             self.layout.signature,
-            *_ORIGIN,
+            *_origin(self.made_from),
         )
         if self.policy.signature == self.layout.signature:
             return documents
@@ -254,6 +269,7 @@ SERVICE_ORDERS = NestedShape(
         **_same("imm_norm", "ww_norm"),
         "date_event": midnight_utc("last_day"),
     },
+    made_from={"date_event": ["date_ds"]},
 )
 
 FLEET_ORDERS = NestedShape(
@@ -263,6 +279,7 @@ FLEET_ORDERS = NestedShape(
     derived={"prix_unitaire_ds_ds": unit_price("mt_ht_ds", "qte_ds"), "ww_norm": "CAST(NULL AS STRING)"},
     header=SERVICE_ORDERS.header,
     fields=SERVICE_ORDERS.fields,
+    made_from=SERVICE_ORDERS.made_from,
 )
 
 PURCHASE_ORDERS = NestedShape(
@@ -279,6 +296,7 @@ PURCHASE_ORDERS = NestedShape(
         "total_ht_cb": order_total("total_ht_cb", "amount_ht_sum_cb"),
         "amount_ht_sum_cb": "amount_ht_sum_cb",
     },
+    made_from={"amount_ht_sum_cb": ["amount_ht_cb"]},
 )
 
 _PATCH = MergePolicy(nulls="keep", created_at="reset")

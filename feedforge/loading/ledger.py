@@ -59,9 +59,12 @@ def catch_up(loader: Loader, run_times: Iterable[datetime]) -> RunLog:
         note = loader.store(feed).head.note
         if "run_time" in note:
             ledger.append(LoadReport.from_json(note))
-    for run_time in sorted(map(as_utc, run_times)):
-        due = [feed for feed in loader.feeds if not ledger.has(feed.name, run_time)]
-        if due:
-            for report in Loader(loader.source, loader.folder, due, loader.shapes).run(run_time):
-                ledger.append(report)
+    missing = {
+        run_time: [feed for feed in loader.feeds if not ledger.has(feed.name, run_time)]
+        for run_time in sorted(map(as_utc, run_times))
+    }
+    due = [run_time for run_time, feeds in missing.items() if feeds]
+    for run_time, chosen in zip(due, loader.open_runs(due) if due else ()):
+        for report in Loader(loader.source, loader.folder, missing[run_time], loader.shapes).load(chosen, run_time):
+            ledger.append(report)
     return ledger

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -16,7 +16,7 @@ from feedforge.loading.documents import SHAPES, FlatShape, Shape
 from feedforge.loading.reports import LoadReport, report_files
 from feedforge.loading.stores import DocumentStore
 from feedforge.operators.grouping import union_all
-from feedforge.operators.merge import ACTION_COUNTS, mark_superseded, merge_changes, patch_versions, plan_merge
+from feedforge.operators.merge import ACTION_COUNTS, fold_versions, merge_changes, plan_merge, superseded_ids
 from feedforge.operators.nest import Nested
 from feedforge.operators.routing import pick_files
 from feedforge.session import concurrently, job_folder, materialize, observed, together
@@ -83,12 +83,15 @@ class Loader:
         """
         if run_time is None:
             raise ValueError("missing settings: run_time")
-        return self.load(self.open_newest(run_time) if files is None else self.open_named(files), run_time, dry_run)
+        chosen = next(self.open_runs([run_time])) if files is None else self.open_named(files)
+        return self.load(chosen, run_time, dry_run)
 
-    def open_newest(self, before: datetime) -> Chosen:
-        """Pick and stage each folder's newest export of each feed."""
-        picks = materialize(pick_files(self.source.listing, self.feeds, before).drop("n_accepted"))
-        return Chosen(picks, self.source.stage(picks.where("file_id IS NOT NULL"), self.feeds))
+    def open_runs(self, run_times: Sequence[datetime]) -> Iterator[Chosen]:
+        """For each of the runs in turn, each folder's newest export of each feed. They are picked and staged together."""
+        each = (pick_files(self.source.listing, self.feeds, before).drop("n_accepted") for before in run_times)
+        picked = materialize(union_all(picks.selectExpr("*", f"{run} AS run") for run, picks in enumerate(each)))
+        by_run = [picked.where(f"run = {run}").drop("run") for run in range(len(run_times))]
+        return map(Chosen, by_run, self.source.stage_runs([own.where("file_id IS NOT NULL") for own in by_run], self.feeds))
 
     def open_named(self, files: DataFrame) -> Chosen:
         """Stage ``files``, one row per ``feed`` and ``file_id``, whatever their names and times.
@@ -146,43 +149,41 @@ class _FeedRun:
             log.warning("%s: %d picks gave no rows; see %s/files", self.feed.name, totals["problems"], details)
         return totals
 
-    def _incoming(self) -> Nested:
-        """The incoming documents. If files count in turn, older ones fill the newest one's blanks."""
-        rows = self.chosen.staged.rows(self.feed)
-        if self.chosen.in_turn and self.shape.policy.nulls == "keep":
-            versions = self.shape.build(rows, self.feed, per_file=True).documents
-            patched = patch_versions(versions, "doc_id", [*self.feed.columns, *self.feed.identifier_keys])
-            return Nested(patched.drop("carried_over", "modified_time"))
-        batch = self.shape.build(rows, self.feed)
-        return replace(batch, documents=batch.documents.drop("modified_time"))
+    def _incoming(self, survivors: DataFrame | None) -> Nested:
+        """The incoming documents. If files count in turn, each document sums up what its versions would do."""
+        batch = self.shape.build(self.chosen.staged.rows(self.feed), self.feed, per_file=self.chosen.in_turn)
+        carriers = fold_versions(survivors, batch.carriers, self.shape.policy) if self.chosen.in_turn else batch.carriers
+        return replace(batch, carriers=carriers.drop("modified_time"))
 
-    def _stored(self) -> DataFrame | None:
-        """The stored documents, with ``superseded`` on those that this run purges.
+    def _purge(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """The stored documents that outlast this run's purge, and the ids of those that do not, if it purges.
 
         A run that is repeated has purged already, and doing so again would remove more.
         """
         stored = self.store.read()
-        if stored is None:
-            return None
         repeated = self.store.head.note.get("run_time") == self.run_time.isoformat()
-        if isinstance(self.shape, FlatShape) and self.shape.purge_by and not repeated:
-            return mark_superseded(stored, "imm_norm", self.shape.purge_by).drop("kept_doc_id", "n_stored")
-        return stored.selectExpr("*", "false AS superseded")
+        if stored is None or repeated or not (isinstance(self.shape, FlatShape) and self.shape.purge_by):
+            return stored, None
+        purged = materialize(superseded_ids(stored, "imm_norm", self.shape.purge_by))
+        return stored.join(purged, "doc_id", "left_anti"), purged
 
     def _stage_changes(self) -> tuple[Part, dict[str, int]]:
         """Write the changed documents and the purge in one job, which also counts them."""
-        batch, stored = self._incoming(), self._stored()
-        survivors = None if stored is None else stored.where("NOT superseded").drop("superseded")
-        changes = merge_changes(survivors, batch.documents, self.shape.policy, self.run_time)
-        if stored is not None:
-            purged = stored.where("superseded").selectExpr("doc_id", "'purged' AS action", f"true AS {DELETED}")
-            changes = union_all([changes, purged])
+        survivors, purged = self._purge()
+        batch = self._incoming(survivors)
+        changes = merge_changes(survivors, batch.carriers, self.shape.policy, self.run_time)
+        if purged is not None:
+            changes = union_all([changes, purged.selectExpr("doc_id", "'purged' AS action", f"true AS {DELETED}")])
         changes, counts = observed(changes, **_COUNTS, purged="count_if(action = 'purged')")
-        self.store.add_pages(batch.pages)
-        return self.store.stage(changes.where("action <> 'skipped'").drop("action", "is_new")), counts.get
+        written = changes.where("action <> 'skipped'").drop("action", "is_new")
+        return self.store.stage_documents(replace(batch, carriers=written)), counts.get
 
     def _plan(self, details: str) -> dict[str, int]:
-        plan = plan_merge(self._stored(), self._incoming().documents, self.shape.policy.signature)
+        survivors, purged = self._purge()
+        stored = None if survivors is None else survivors.selectExpr("*", "false AS superseded")
+        if purged is not None:
+            stored = stored.unionByName(self.store.read().join(purged, "doc_id").selectExpr("*", "true AS superseded"))
+        plan = plan_merge(stored, self._incoming(survivors).documents, self.shape.policy)
         plan, counts = observed(plan, **_COUNTS, purged="count_if(would_purge)")
         plan.drop("is_new").write.parquet(f"{details}/plan")
         return counts.get

@@ -2,38 +2,60 @@
 
 from __future__ import annotations
 
+import uuid
+from copy import copy
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from feedforge.operators.grouping import lookup
+from feedforge.functions.dates import as_utc
 from feedforge.operators.nest import Nested
-from feedforge.sources.store import AppendTable, KeyedStore
+from feedforge.operators.skew import salted_lookup
+from feedforge.session import job_folder, together, write_table
+from feedforge.sources.store import KeyedStore, Part
+
+# Names the folder under ``lines`` in which a document's lines are.
+_LINES_AT = "lines_at"
 
 
 class DocumentStore(KeyedStore):
-    """Documents by ``doc_id``, and beside them the pages of lines that were too many for one row.
+    """One row per ``doc_id``, and for orders a table of lines keyed by ``doc_id`` and ``line_no``.
 
-    Pages are filed under the signature of the lines, so they never need updating and are written
-    before the documents that refer to them.
+    Each write puts its lines in a new folder, which its documents name. So lines count exactly when
+    their document does, and those of a write that was never committed are never seen.
     """
 
+    def read(self) -> DataFrame | None:
+        """The current documents, or None if nothing was ever written."""
+        return self._current().drop(_LINES_AT) if self.head.parts else None
+
     @property
-    def pages(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/pages")
-
-    def add_pages(self, pages: DataFrame | None) -> None:
-        """Keep the pages of signatures that the store has none for yet."""
-        if pages is None:
-            return
-        table = self.pages
-        known = table.read()
-        if known is not None:
-            pages = lookup(pages, known.select("signature").distinct(), ["signature"], "left_anti")
-        table.write(pages)
-
-    def by_page(self, signature: str) -> DataFrame:
-        """The documents with all their lines, one row per page. ``signature`` is the column that signs the lines."""
-        return Nested(self.read(), self.pages.read()).by_page(signature)
-
-    def lines(self, signature: str) -> DataFrame:
-        """Every ``line`` of every document, paged or not. ``page_no`` and ``position`` give their order."""
-        return self.by_page(signature).selectExpr("doc_id", "page_no", "posexplode(lines) AS (position, line)")
+    def has_lines(self) -> bool:
+        return _LINES_AT in self.head.columns
+
+    def lines(self, where: str = "true") -> DataFrame:
+        """``doc_id``, ``line_no`` and the fields of each line of the current documents ``where`` a condition holds."""
+        wanted = self._current().where(where).select("doc_id", _LINES_AT, "n_lines")
+        written = self.spark.read.parquet(f"{self.path}/lines")
+        return salted_lookup(written, wanted, ["doc_id"], "n_lines", "line_no", "left_semi", [_LINES_AT]).drop(_LINES_AT)
+
+    def stage_documents(self, batch: Nested) -> Part:
+        """Write documents and their lines without making them count."""
+        if not batch.has_lines:
+            return self.stage(batch.documents)
+        batch = replace(batch, carriers=write_table(batch.carriers, job_folder(self.spark, "orders")))
+        name = f"w{uuid.uuid4().hex}"
+        part, _ = together(
+            self.spark,
+            lambda: self.stage(batch.documents.selectExpr("*", f"'{name}' AS {_LINES_AT}")),
+            lambda: batch.lines.select("doc_id", "line_no", "line.*").write.parquet(f"{self.path}/lines/{_LINES_AT}={name}"),
+        )
+        return part
+
+    def before_run(self, run_time: datetime) -> DocumentStore:
+        """The store, for reading, as it was before the runs at or after ``run_time``."""
+        earlier = copy(self)
+        while "run_time" in earlier.head.note and datetime.fromisoformat(earlier.head.note["run_time"]) >= as_utc(run_time):
+            earlier.head = self._commit(earlier.head.version - 1)
+        return earlier

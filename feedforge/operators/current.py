@@ -31,15 +31,20 @@ def _keyed_rows(raw: DataFrame, feed: Feed, columns: Iterable[str]) -> DataFrame
 def current_rows(raw: DataFrame, files: DataFrame, feed: Feed, columns: Iterable[str]) -> DataFrame:
     """The current rows of every record, with its key, ``file_id``, ``row_no`` and ``columns`` read by kind.
 
-    A record's newest file is found from its key alone, so whole rows go through one join at most.
+    A record's newest file is found from its key alone, so whole rows go through one join at most,
+    and the cells of superseded rows are never cleaned.
     """
-    key, rows = feed.record_key, _keyed_rows(raw, feed, columns)
+    key = feed.record_key
+    others = [name for name in dict.fromkeys(columns) if name != key]
+    cells = [name for name in feed.columns if name in others or f"{name}_norm" in others]
+    rows = read_cells(raw, feed, [key]).where(f"{key} IS NOT NULL").select("file_id", "row_no", key, *cells)
     if feed.one_row_per_key:
-        dated = lookup(rows, files, ["file_id"])
-        return last_per_key(dated, [key], [*NEWEST_FILE, LAST_ROW]).selectExpr(*rows.columns)
-    sightings = order_versions(raw, files, feed, [], n_rows="count(*)")
-    homes = last_per_key(sightings, [key], NEWEST_FILE, n_rows="sum(n_rows)").drop("modified_time")
-    return salted_lookup(rows, homes, [key], "n_rows", "row_no", "left_semi", also_equal=["file_id"])
+        kept = last_per_key(lookup(rows, files, ["file_id"]), [key], [*NEWEST_FILE, LAST_ROW])
+    else:
+        sightings = order_versions(raw, files, feed, [], n_rows="count(*)")
+        homes = last_per_key(sightings, [key], NEWEST_FILE, n_rows="sum(n_rows)").drop("modified_time")
+        kept = salted_lookup(rows, homes, [key], "n_rows", "row_no", "left_semi", also_equal=["file_id"])
+    return (read_cells(kept, feed, others) if others else kept).select("file_id", "row_no", key, *others)
 
 
 def order_versions(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from feedforge.functions import instant, iso_date, literal, names_where, text_array
 from feedforge.operators.conform import with_columns
-from feedforge.operators.grouping import NEWEST_FILE, last_per_key, last_value, summarize
+from feedforge.operators.grouping import NEWEST_FILE, last_per_key, last_value, lookup, summarize
 from feedforge.operators.sequences import ordered_scan, previous
 from feedforge.operators.skew import salted_lookup
 
@@ -19,6 +19,8 @@ KEY = "doc_id"
 STAMPS = ("created_at", "updated_at")
 ACTIONS = ("inserted", "updated", "skipped")
 ACTION_COUNTS = {action: f"count_if(action = '{action}')" for action in ACTIONS}
+# Columns of a batch that say how to merge a document, and are not stored.
+_INSTRUCTIONS = ("absent", "rewrite")
 
 
 @dataclass(frozen=True)
@@ -29,11 +31,13 @@ class MergePolicy:
         signature: The column that is compared; an equal one leaves the stored document untouched.
         nulls: Whether an incoming null erases the stored value or keeps it.
         created_at: Whether an update preserves the first write's time or resets it to its own.
+        also_compared: Unsigned columns in which a new value makes an update all the same.
     """
 
     signature: str = "doc_sig"
     nulls: Literal["erase", "keep"] = "erase"
     created_at: Literal["preserve", "reset"] = "preserve"
+    also_compared: tuple[str, ...] = ()
 
 
 def stored_signatures(stored: DataFrame, batch: DataFrame, signature: str) -> DataFrame:
@@ -41,11 +45,11 @@ def stored_signatures(stored: DataFrame, batch: DataFrame, signature: str) -> Da
     return stored.select(KEY, signature).join(batch.select(KEY), KEY, "left_semi")
 
 
-def action_of(stored_signature: str, incoming_signature: str) -> str:
+def action_of(stored_signature: str, incoming_signature: str, forced: str = "false") -> str:
     """What a merge does with a document. One stored without a signature counts as inserted."""
     return (
         f"CASE WHEN {stored_signature} IS NULL THEN 'inserted' "
-        f"WHEN {stored_signature} = {incoming_signature} THEN 'skipped' ELSE 'updated' END"
+        f"WHEN {stored_signature} = {incoming_signature} AND NOT ({forced}) THEN 'skipped' ELSE 'updated' END"
     )
 
 
@@ -55,25 +59,24 @@ def classify_changes(stored: DataFrame, batch: DataFrame, signature: str) -> Dat
     return batch.join(known, KEY, "left").selectExpr("*", f"{action_of('stored_sig', signature)} AS action")
 
 
-def plan_merge(stored: DataFrame | None, batch: DataFrame, signature: str) -> DataFrame:
+def plan_merge(stored: DataFrame | None, batch: DataFrame, policy: MergePolicy) -> DataFrame:
     """What purging the ``superseded`` documents of ``stored`` and then merging ``batch`` would do.
 
     One row per key that would be purged or that comes in, with ``would_purge``, both signatures,
     the ``action`` on the incoming document and whether its key ``is_new`` after the purge.
     """
-    incoming = batch.selectExpr(KEY, f"{signature} AS incoming_sig")
     if stored is None:
-        paired = incoming.selectExpr("*", "string(NULL) AS stored_sig", "boolean(NULL) AS superseded")
-    else:
-        paired = incoming.join(stored.selectExpr(KEY, f"{signature} AS stored_sig", "superseded"), KEY, "full")
-    action = action_of("IF(superseded, NULL, stored_sig)", "incoming_sig")
-    return paired.where("superseded OR incoming_sig IS NOT NULL").selectExpr(
+        stored = batch.limit(0).selectExpr(KEY, policy.signature, "false AS superseded")
+    known, incoming, purged = _old(stored, policy.signature), policy.signature, _old(stored, "superseded")
+    action = action_of(f"IF({purged}, NULL, {known})", incoming, _forced(stored, batch, policy))
+    paired = batch.join(_as_old(stored), KEY, "full")
+    return paired.where(f"{purged} OR {incoming} IS NOT NULL").selectExpr(
         KEY,
-        "superseded IS TRUE AS would_purge",
-        "stored_sig",
-        "incoming_sig",
-        f"IF(incoming_sig IS NULL, NULL, {action}) AS action",
-        "incoming_sig IS NOT NULL AND superseded IS NOT FALSE AS is_new",
+        f"{purged} IS TRUE AS would_purge",
+        f"string({known}) AS stored_sig",
+        f"{incoming} AS incoming_sig",
+        f"IF({incoming} IS NULL, NULL, {action}) AS action",
+        f"{incoming} IS NOT NULL AND {purged} IS NOT FALSE AS is_new",
     )
 
 
@@ -82,7 +85,8 @@ def merge_changes(stored: DataFrame | None, batch: DataFrame, policy: MergePolic
 
     Rows whose action is ``skipped`` are there to be counted, not written. Stored columns that the
     batch lacks pass through. So do those named in a document's optional ``absent`` array, which
-    is how a column missing from a sheet differs from a blank cell.
+    is how a column missing from a sheet differs from a blank cell. A document whose optional
+    ``rewrite`` is true is written even if its signature is the stored one.
 
     Args:
         stored: The store, or None if there is none yet.
@@ -92,11 +96,11 @@ def merge_changes(stored: DataFrame | None, batch: DataFrame, policy: MergePolic
     """
     if stored is None:
         stamps = (f"{instant(now)} AS {name}" for name in STAMPS)
-        return batch.drop("absent", *STAMPS).selectExpr("*", *stamps, "'inserted' AS action", "true AS is_new")
+        return batch.drop(*_INSTRUCTIONS, *STAMPS).selectExpr("*", *stamps, "'inserted' AS action", "true AS is_new")
     return batch.join(_as_old(stored), KEY, "left").selectExpr(
         KEY,
         *(f"{sql} AS {name}" for name, sql in _written_values(stored, batch, policy, now).items()),
-        f"{action_of(_old(stored, policy.signature), policy.signature)} AS action",
+        f"{action_of(_old(stored, policy.signature), policy.signature, _forced(stored, batch, policy))} AS action",
         "_is_stored IS NULL AS is_new",
     )
 
@@ -105,7 +109,8 @@ def upsert(stored: DataFrame | None, batch: DataFrame, policy: MergePolicy, now:
     """The whole table after merging ``batch`` into it. Keys missing from the batch are never deleted."""
     if stored is None:
         return merge_changes(None, batch, policy, now).drop("action", "is_new")
-    writes = f"{policy.signature} IS NOT NULL AND {policy.signature} IS DISTINCT FROM {_old(stored, policy.signature)}"
+    action = action_of(_old(stored, policy.signature), policy.signature, _forced(stored, batch, policy))
+    writes = f"{policy.signature} IS NOT NULL AND {action} <> 'skipped'"
     values = _written_values(stored, batch, policy, now)
     return batch.join(_as_old(stored), KEY, "full").selectExpr(
         KEY, *(f"IF({writes}, {sql}, {_old(stored, name)}) AS {name}" for name, sql in values.items())
@@ -122,22 +127,27 @@ def _old(stored: DataFrame, name: str) -> str:
     return f"_old_{name}" if name in stored.columns else "NULL"
 
 
-def _written_values(stored: DataFrame, batch: DataFrame, policy: MergePolicy, now: datetime) -> dict[str, str]:
-    """What each column holds in a document that is written."""
-    incoming = {name: kind for name, kind in batch.dtypes if name != "absent"}
-
-    def value(name: str) -> str:
-        if name not in incoming:
-            return _old(stored, name)
-        patched = f"coalesce({name}, {_old(stored, name)})"
-        if policy.nulls == "keep":
-            return patched
-        # An array is never a sheet column, and leaving it out keeps stored lines out of the join.
-        if "absent" in batch.columns and not incoming[name].startswith("array"):
-            return f"IF(array_contains(absent, {literal(name)}), {patched}, {name})"
+def _written_value(name: str, stored: DataFrame, batch: DataFrame, policy: MergePolicy) -> str:
+    """What a column holds in a document that is written."""
+    if name not in batch.columns:
+        return _old(stored, name)
+    if name not in stored.columns:
         return name
+    patched = f"coalesce({name}, {_old(stored, name)})"
+    if policy.nulls == "keep":
+        return patched
+    return f"IF(array_contains(absent, {literal(name)}), {patched}, {name})" if "absent" in batch.columns else name
+
+
+def _forced(stored: DataFrame, batch: DataFrame, policy: MergePolicy) -> str:
+    """Whether a document is written although its signature is the stored one."""
+    news = (f"NOT {_written_value(name, stored, batch, policy)} <=> {_old(stored, name)}" for name in policy.also_compared)
+    return " OR ".join(["rewrite" if "rewrite" in batch.columns else "false", *news])
+
 
-    fields = {name: value(name) for name in [*stored.columns, *incoming] if name not in (KEY, *STAMPS)}
+def _written_values(stored: DataFrame, batch: DataFrame, policy: MergePolicy, now: datetime) -> dict[str, str]:
+    names = [name for name in [*stored.columns, *batch.columns] if name not in (KEY, *STAMPS, *_INSTRUCTIONS)]
+    fields = {name: _written_value(name, stored, batch, policy) for name in names}
     stamp, keeps_first = instant(now), "_is_stored" if policy.created_at == "preserve" else "false"
     return {**fields, "created_at": f"IF({keeps_first}, {_old(stored, 'created_at')}, {stamp})", "updated_at": stamp}
 
@@ -162,6 +172,30 @@ def mark_writes(versions: DataFrame, signature: str) -> DataFrame:
     return scanned.selectExpr(*versions.columns, f"{signature} IS DISTINCT FROM _before AS written")
 
 
+def fold_versions(stored: DataFrame | None, versions: DataFrame, policy: MergePolicy) -> DataFrame:
+    """One document per key whose merge has the effect of merging its ``versions`` one by one, oldest file first.
+
+    A version would be written if what is compared differs from the version before it, or from the
+    store. Each field comes from the last such version that would set it.
+    """
+    compared = f"struct({', '.join([policy.signature, *policy.also_compared])})"
+    scanned = ordered_scan(versions, [KEY], NEWEST_FILE, _before=previous(compared))
+    if stored is not None and policy.signature in stored.columns:
+        known = stored.selectExpr(KEY, f"{compared} AS _stored")
+        scanned = with_columns(lookup(scanned, known, [KEY], "left", KEY), _before="coalesce(_before, _stored)")
+    marked = scanned.selectExpr(*versions.columns, f"{compared} IS DISTINCT FROM _before AS rewrite")
+
+    def sets(name: str) -> str:
+        erases = f"NOT array_contains(absent, {literal(name)})" if policy.nulls == "erase" else "false"
+        return f"rewrite AND ({name} IS NOT NULL OR {erases})"
+
+    fields = [name for name in versions.columns if name not in (KEY, "absent")]
+    values = {f"_{name}": f"max_by({name}, struct({sets(name)}, rewrite, {', '.join(NEWEST_FILE)}))" for name in fields}
+    unset = names_where({name: f"NOT bool_or({sets(name)})" for name in fields})
+    folded = summarize(marked, [KEY], **values, _absent=unset, _rewrite="bool_or(rewrite)")
+    return folded.toDF(KEY, *fields, *_INSTRUCTIONS)
+
+
 def duplicate_keys(stored: DataFrame, key: str, **aggregates: str) -> DataFrame:
     """The non-empty values of ``key`` that several stored documents share, with ``n_stored``."""
     return summarize(stored.where(f"{key} <> ''"), [key], n_stored="count(*)", **aggregates).where("n_stored > 1")
@@ -175,12 +209,18 @@ def mark_superseded(stored: DataFrame, key: str, date: str) -> DataFrame:
     """
     day = iso_date(f"CAST({date} AS STRING)")
     survivor = f"min_by({KEY}, struct({day} IS NULL, -unix_date({day}), {KEY}))"
-    marked = salted_lookup(stored, duplicate_keys(stored, key, kept_doc_id=survivor), [key], "n_stored", KEY)
+    keyed = stored.selectExpr("*", f"nullif({key}, '') AS _key")
+    marked = salted_lookup(keyed, duplicate_keys(keyed, "_key", kept_doc_id=survivor), ["_key"], "n_stored", KEY)
     return marked.selectExpr(
         *stored.columns, "kept_doc_id", "n_stored", f"coalesce({KEY} <> kept_doc_id, false) AS superseded"
     )
 
 
+def superseded_ids(stored: DataFrame, key: str, date: str) -> DataFrame:
+    """The ``doc_id`` of the documents that ``mark_superseded`` marks, from three columns of those that have a ``key``."""
+    return mark_superseded(stored.where(f"{key} <> ''").select(KEY, key, date), key, date).where("superseded").select(KEY)
+
+
 def changed_fields(before: DataFrame, after: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """``field_name``, ``old_value`` and ``new_value`` wherever two tables of text differ under one key."""
     values = f"array({', '.join(fields)})"

@@ -1,8 +1,8 @@
 """Nesting of lines under their document, in a canonical order, with a signature over them.
 
-A document normally holds its lines as one array. One that is too large for a row is never
-collected: its lines are sorted across the cluster and cut into pages, which go to a table of their
-own, and its signature is the same as if they had been one array.
+Whatever its size, a document is one header row and one numbered row per line. Only the work
+differs: a small document's lines are sorted and signed as an array, while those of a large one are
+numbered across the cluster and streamed through the hash, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -10,23 +10,23 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedforge.functions import canonical_json, content_signature, literal, record
+from feedforge.functions import canonical_json, content_signature, record
 from feedforge.operators.conform import as_text, with_columns
-from feedforge.operators.grouping import lookup, summarize
+from feedforge.operators.grouping import summarize
+from feedforge.operators.sequences import ordered_scan, running_sum
+from feedforge.operators.skew import balanced_lookup
 from feedforge.session import job_folder, materialize, ship_with_tasks, write_table
 
 ship_with_tasks(__name__)
 
-# The most text that a document may hold in its own row, and the size of a page beyond that.
-MAX_INLINE_BYTES = 8 * 1024 * 1024
-PAGE_BYTES = 1024 * 1024
+# The most text that is sorted and signed as one array. Results do not depend on it.
+MAX_ARRAY_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -47,29 +47,38 @@ class LineLayout:
     def sort_terms(self, line: str = "line", row_no: str = "row_no") -> list[str]:
         return [*(f"coalesce({line}.{name}, '')" for name in self.sort_fields), row_no]
 
-    @property
-    def line_type(self) -> str:
-        return f"STRUCT<{', '.join(f'{name}: STRING' for name in self.fields)}>"
-
 
 @dataclass(frozen=True)
 class Nested:
-    """Documents, and the pages of those whose ``lines`` are null because they did not fit.
+    """Documents, and their lines if they have any.
 
-    ``pages`` has ``signature``, ``page_no`` and ``lines``; it is None if every document fitted.
+    Attributes:
+        carriers: The documents, on which the lines that were sorted as an array ride along as ``lines``.
+            Filter or extend them, and ``lines`` below follows.
+        streamed: ``file_id``, ``doc_id``, ``line_no`` and ``line`` of the other documents, if there are any.
     """
 
-    documents: DataFrame
-    pages: DataFrame | None = None
+    carriers: DataFrame
+    streamed: DataFrame | None = None
+
+    @property
+    def has_lines(self) -> bool:
+        return "lines" in self.carriers.columns
+
+    @property
+    def documents(self) -> DataFrame:
+        """One row per document."""
+        return self.carriers.drop("lines")
 
-    def by_page(self, signature: str) -> DataFrame:
-        """The documents with all their lines: one row per ``page_no``, which is a single row unless paged."""
-        whole = self.documents.selectExpr("*", "0L AS page_no")
-        if self.pages is None:
-            return whole
-        headers = self.documents.where("lines IS NULL").drop("lines")
-        paged = lookup(self.pages.withColumnRenamed("signature", signature), headers, [signature])
-        return whole.where("lines IS NOT NULL").unionByName(paged)
+    @property
+    def lines(self) -> DataFrame:
+        """One row per line: ``file_id``, ``doc_id``, ``line_no`` (from 0, in signed order) and the struct ``line``."""
+        keys = ["file_id", "doc_id"]
+        lines = self.carriers.selectExpr(*keys, "posexplode(lines) AS (line_no, line)")
+        if self.streamed is None:
+            return lines
+        large = self.carriers.where("lines IS NULL").select(*keys)
+        return lines.unionByName(balanced_lookup(self.streamed, large, keys, "line_no", "left_semi"))
 
 
 def conform_lines(rows: DataFrame, layout: LineLayout) -> DataFrame:
@@ -87,7 +96,7 @@ def nest_lines(rows: DataFrame, keys: Sequence[str], layout: LineLayout, header:
     """One document per ``keys``, with ``header`` aggregates, ``n_lines``, ``lines`` and a signature.
 
     ``rows`` are typed and have ``row_no``; repeated lines are kept. Every document must be known to
-    fit into a row. Use ``page_lines`` for the others.
+    fit into a row. Use ``stream_lines`` for the others.
     """
     collected = "collect_list(struct(row_no, line))"
     grouped = summarize(conform_lines(rows, layout), keys, **header, n_lines="count(*)", lines=collected)
@@ -96,70 +105,33 @@ def nest_lines(rows: DataFrame, keys: Sequence[str], layout: LineLayout, header:
     return ordered.selectExpr("*", f"{content_signature('lines')} AS {layout.signature}")
 
 
-def page_lines(rows: DataFrame, keys: Sequence[str], layout: LineLayout, header: Mapping[str, str]) -> Nested:
-    """``nest_lines`` for documents of any size, whose lines become pages instead of a column."""
-    named = conform_lines(rows, layout).selectExpr("*", f"to_json(struct({', '.join(keys)})) AS document")
-    lined = write_table(named, job_folder(rows.sparkSession, "oversized-lines"))
-    pages = materialize(_pages(lined, layout))
-    signatures = materialize(_page_signatures(pages))
-    headers = summarize(lined, ["document", *keys], **header, n_lines="count(*)")
-    documents = headers.join(signatures.withColumnRenamed("signature", layout.signature), "document")
-
-    distinct = summarize(signatures, ["signature"], document="min(document)")
-    lines = f"from_json(concat('[', text, ']'), {literal(f'ARRAY<{layout.line_type}>')}) AS lines"
-    filed = lookup(pages, distinct, ["document"]).selectExpr("signature", "page_no", lines)
-    return Nested(documents.drop("document"), filed)
-
-
-def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[str]]]:
-    """Each run of one ``document`` in a sorted partition, with its ``text`` values as a stream."""
-    pairs = (
-        (document.as_py(), text.as_py())
-        for batch in batches
-        for document, text in zip(batch.column("document"), batch.column("text"))
-    )
-    for document, run in groupby(pairs, key=lambda pair: pair[0]):
-        yield document, (text for _, text in run)
-
-
-def _cut(texts: Iterable[str], size: int) -> Iterator[str]:
-    """Join consecutive texts with commas, into pieces of about ``size`` characters."""
-    page, length = [], 0
-    for text in texts:
-        page.append(text)
-        length += len(text)
-        if length >= size:
-            yield ",".join(page)
-            page, length = [], 0
-    if page:
-        yield ",".join(page)
-
-
-def _pages(lined: DataFrame, layout: LineLayout) -> DataFrame:
-    """Sort lines across the cluster and cut their JSON into pages, numbered in order but with gaps."""
-    page_bytes = PAGE_BYTES
-
-    def cut_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_page = TaskContext.get().partitionId() << 32
-        for document, texts in _by_document(batches):
-            for page_no, text in enumerate(_cut(texts, page_bytes), first_page):
-                yield pa.record_batch({"document": [document], "page_no": [page_no], "text": [text]})
-
-    ordered = lined.sort("document", *map(F.expr, layout.sort_terms()))
-    texts = ordered.selectExpr("document", f"{canonical_json('line')} AS text")
-    return texts.mapInArrow(cut_pages, "document string, page_no bigint, text string")
-
-
-def _page_signatures(pages: DataFrame) -> DataFrame:
-    """Stream each document's pages through SHA-256, which is sequential by its definition."""
-
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for document, texts in _by_document(batches):
-            digest = hashlib.sha256()
-            for position, text in enumerate(texts):
-                digest.update((b"," if position else b"[") + text.encode())
-            digest.update(b"]")
-            yield pa.record_batch({"document": [document], "signature": [digest.hexdigest()]})
-
-    ordered = pages.repartition("document").sortWithinPartitions("document", "page_no")
-    return ordered.mapInArrow(sign, "document string, signature string")
+def stream_lines(
+    rows: DataFrame, keys: Sequence[str], layout: LineLayout, header: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """``nest_lines`` for documents of any size: the documents without ``lines``, and each ``line`` with its ``line_no``."""
+    scanned = ordered_scan(conform_lines(rows, layout), keys, layout.sort_terms(), line_no=running_sum("1"))
+    numbered = write_table(with_columns(scanned, line_no="int(line_no - 1)"), job_folder(rows.sparkSession, "numbered-lines"))
+    named = numbered.selectExpr("*", f"to_json(struct({', '.join(keys)})) AS document")
+    texts = named.selectExpr("document", "line_no", f"concat(IF(line_no = 0, '[', ','), {canonical_json('line')}) AS text")
+    in_order = texts.repartition("document").sortWithinPartitions("document", "line_no")
+    signatures = materialize(in_order.mapInArrow(_sign, "document string, signature string"))
+    headers = summarize(named, ["document", *keys], **header, n_lines="count(*)")
+    documents = headers.join(signatures.withColumnRenamed("signature", layout.signature), "document").drop("document")
+    return documents, numbered.select(*keys, "line_no", "line")
+
+
+def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream each document's JSON through SHA-256, which is sequential by its definition, a batch at a time."""
+
+    def pieces() -> Iterator[tuple[str, pa.Buffer]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["document"])
+            for document, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+                yield document, pc.binary_join(pa.ListArray.from_arrays([start, stop], batch["text"]), "")[0].as_buffer()
+
+    for document, own in groupby(pieces(), key=lambda piece: piece[0]):
+        digest = hashlib.sha256()
+        for _, text in own:
+            digest.update(text)
+        digest.update(b"]")
+        yield pa.record_batch({"document": [document], "signature": [digest.hexdigest()]})

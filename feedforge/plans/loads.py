@@ -8,10 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import CLAIMS, CONTRACTS, FEEDS, FLEET, PURCHASES, REGISTER, REPLACEMENTS, SERVICE, Feed
-from feedforge.functions import canonical_json
 from feedforge.loading import Loader, catch_up
-from feedforge.loading.documents import NestedShape
-from feedforge.operators.conform import with_columns
 from feedforge.operators.merge import ACTIONS, STAMPS
 from feedforge.operators.routing import pick_files
 from feedforge.session import job_folder
@@ -41,22 +38,16 @@ def picked_rows(archive: Archive, feed: Feed, run_time: datetime) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, archive: str, feed: Feed, runs: Runs, output: str | None) -> DataFrame:
-    """A feed's stored documents after the runs, without the columns that say where they came from.
-
-    Lines are shown as JSON. An order with too many for one row takes a row per ``page_no``.
-    """
+    """A feed's stored documents after the runs, without the columns that say where they came from."""
     loader = archive_loader(spark, archive, [feed], output)
     catch_up(loader, runs)
-    store, shape = loader.store(feed), loader.shapes[feed.name]
-    if isinstance(shape, NestedShape):
-        return with_columns(store.by_page(shape.layout.signature), lines=canonical_json("lines")).drop("file_id")
-    return store.read().drop("file_id", "row_no")
+    return loader.store(feed).read().drop("file_id", "row_no")
 
 
 def service_orders(
     spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS, output: str | None = None
 ) -> DataFrame:
-    """Load workshop exports into one signed document per service order, and show its lines as JSON."""
+    """Load workshop exports into one signed document per service order, stored with its sorted lines."""
     return _loaded(spark, archive, SERVICE, runs, output)
 
 
@@ -70,7 +61,7 @@ def fleet_service_orders(
 def purchase_orders(
     spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS, output: str | None = None
 ) -> DataFrame:
-    """Load purchase exports into one document per order, with its header, totals and lines."""
+    """Load purchase exports into one document per order, with its header and totals, stored with its lines."""
     return _loaded(spark, archive, PURCHASES, runs, output)
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import CLAIMS, REPLACEMENTS, SERVICE
 from feedforge.functions import content_signature
 from feedforge.loading import DocumentStore
-from feedforge.loading.documents import CONTRACT_SIGNATURE
+from feedforge.loading.documents import CONTRACT_SIGNATURE, SERVICE_ORDERS
 from feedforge.operators import merge
 from feedforge.operators.conform import compute_once
 from feedforge.operators.grouping import NEWEST_FILE, last_value, summarize
@@ -51,12 +52,13 @@ def resign_stored_contracts(spark: SparkSession, archive: str, output: str | Non
 def backfill_service_orders(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Rebuild the service-order store as if every export had been loaded when it appeared.
 
-    All files are nested at once, and each order's history of signatures says when it would have
-    been written; no run is replayed. Returns each order's last write and its numbers of updates and skips.
+    All files are signed at once, and each order's history of signatures says when it would have been
+    written; no run is replayed, and only the lines of that last write are stored. Returns each order's
+    last write and its numbers of updates and skips.
     """
-    nested = archived_documents(Archive(spark, archive), SERVICE, per_file=True)
-    versions = write_table(nested.documents.drop("absent"), job_folder(spark, "order-versions"))
-    history = merge.mark_writes(versions.select("doc_id", *NEWEST_FILE, "lines_sig"), "lines_sig")
+    tables = Archive(spark, archive)
+    signed = archived_documents(tables, SERVICE, per_file=True).documents
+    history = merge.mark_writes(signed.select("doc_id", *NEWEST_FILE, "lines_sig"), "lines_sig")
     last_writes = summarize(
         history,
         ["doc_id"],
@@ -67,12 +69,16 @@ def backfill_service_orders(spark: SparkSession, archive: str, output: str | Non
         n_skipped="count_if(NOT written)",
     )
     last_writes = write_table(last_writes, job_folder(spark, "order-writes"))
-    rebuilt = versions.drop("modified_time").join(last_writes, ["doc_id", "file_id"])
+    lines = SERVICE_ORDERS.usable_lines(tables.raw(SERVICE), SERVICE)
+    winners = last_writes.selectExpr("file_id", "doc_id AS nds_ds", "updated_at AS modified_time")
+    weights = SERVICE_ORDERS.weigh(lines, SERVICE).join(winners, ["file_id", "nds_ds"])
+    orders = SERVICE_ORDERS.nest(lines, weights, SERVICE, per_file=True)
+    stamped = orders.carriers.drop("absent", "modified_time").join(last_writes, ["file_id", "doc_id"])
 
     store = DocumentStore(spark, f"{job_folder(spark, 'stores', output)}/{SERVICE.name}")
-    store.add_pages(nested.pages)
     counts = ("n_updated", "n_skipped")
-    store.replace(rebuilt.drop(*counts))
+    store.replace(store.stage_documents(replace(orders, carriers=stamped.drop(*counts))))
+    rebuilt = store.read().join(last_writes.select("doc_id", *counts), "doc_id")
     return rebuilt.select("doc_id", "file_id", "vehicle_id", "n_lines", "lines_sig", *merge.STAMPS, *counts)
 
 

@@ -11,9 +11,9 @@ from feedforge.loading.documents import SHAPES
 from feedforge.operators import merge
 from feedforge.operators.merge import MergePolicy
 from feedforge.plans.loads import QUARTERLY_RUNS, Runs, picked_rows
-from feedforge.session import job_folder, materialize
+from feedforge.session import job_folder, materialize, materialize_and_measure
 from feedforge.sources.archive import Archive
-from feedforge.sources.store import DELETED, KeyedStore
+from feedforge.sources.store import KeyedStore
 
 
 def incoming_documents(tables: Archive, feed: Feed, run_time: datetime) -> DataFrame:
@@ -63,11 +63,14 @@ def keyed_table_write(
 ) -> DataFrame:
     """Write the register to a keyed store run by run, and return just what the last run had to write.
 
-    That is the change set to hand on to a database which mirrors the store.
+    That is the change set to hand on to a database which mirrors the store. A run that changes
+    nothing writes nothing.
     """
     tables, store = Archive(spark, archive), KeyedStore(spark, job_folder(spark, "register", output))
     for run_time in runs:
         batch = incoming_documents(tables, REGISTER, run_time)
-        changes = merge.merge_changes(store.read(), batch, MergePolicy(), run_time)
-        store.write(changes.where("action <> 'skipped'").drop("action", "is_new"))
-    return store.last_written().drop(DELETED)
+        merged = merge.merge_changes(store.read(), batch, MergePolicy(), run_time)
+        changes, found = materialize_and_measure(merged.where("action <> 'skipped'").drop("action", "is_new"), n="count(*)")
+        if found["n"]:
+            store.write(changes)
+    return changes

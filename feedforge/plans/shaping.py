@@ -64,10 +64,9 @@ def nest_lines(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def sort_lines(spark: SparkSession, archive: str) -> DataFrame:
-    """Each fleet order as last exported, with the JSON of its sorted lines: the very text that is signed."""
-    pages = archived_documents(Archive(spark, archive), FLEET).by_page("lines_sig")
-    lines = functions.canonical_json("lines")
-    return pages.selectExpr("doc_id", "n_lines", f"{lines} AS lines", "lines_sig", "page_no")
+    """The lines of each fleet order as last exported, as JSON, numbered in the order in which they are signed."""
+    lines = archived_documents(Archive(spark, archive), FLEET).lines
+    return lines.selectExpr("doc_id", "line_no", f"{functions.canonical_json('line')} AS line")
 
 
 def first_non_empty(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,4 +1,5 @@
--- States the result for orders that fit into one row; larger ones are cut into pages.
-SELECT doc_id, n_lines, lines, sig AS lines_sig, 0::BIGINT AS page_no
-FROM fleet_versions
-QUALIFY age = max(age) OVER (PARTITION BY doc_id)
+SELECT doc_id, line_no, @json(fields) AS line
+FROM (
+    SELECT doc_id, (generate_subscripts(line_list, 1) - 1)::INT AS line_no, unnest(line_list) AS fields
+    FROM (FROM fleet_versions QUALIFY age = max(age) OVER (PARTITION BY doc_id))
+)

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedforge.feeds import Feed
 from feedforge.operators import current
 from feedforge.operators.grouping import lookup
 from feedforge.operators.routing import accepted_files
-from feedforge.sources.filesystem import Folder
 
 LISTING_SCHEMA = (
     "file_id bigint, folder_id bigint, file_name string, mime_type string, modified_time timestamp, "
@@ -26,11 +23,6 @@ STORED_CONTRACT_SCHEMA = (
     "created_at timestamp, updated_at timestamp"
 )
 
-# A table of few files in this range of sizes has too few row groups to keep all cores busy, yet
-# enough cells for that to matter. Larger tables split by themselves and are never shuffled for this.
-_SPREAD_BYTES = range(160 << 10, 32 << 20)
-_ROW_RUN = ("file_id", "row_no DIV 1024")
-
 
 class Archive:
     """Reads the tables under ``path`` with their declared schemas.
@@ -55,23 +47,17 @@ class Archive:
             self._tables[name] = self.spark.read.schema(schema).parquet(self.location(name))
         return self._tables[name]
 
-    def _spread(self, rows: DataFrame, table: str, by: Sequence[str] = _ROW_RUN) -> DataFrame:
-        """Spread rows of a table over the cores, if its files would not do that."""
-        cores = self.spark.sparkContext.defaultParallelism
-        n_files, n_bytes = Folder(self.spark, self.location(table)).measure()
-        return rows.repartition(cores, *map(F.expr, by)) if n_files < cores and n_bytes in _SPREAD_BYTES else rows
-
     @cached_property
     def listing(self) -> DataFrame:
         return self.table("export_files", LISTING_SCHEMA)
 
     @cached_property
     def sheets(self) -> DataFrame:
-        return self._spread(self.table("sheet_rows", SHEET_SCHEMA), "sheet_rows")
+        return self.table("sheet_rows", SHEET_SCHEMA)
 
     @cached_property
     def workbooks(self) -> DataFrame:
-        return self._spread(self.table("workbooks", WORKBOOK_SCHEMA), "workbooks", ["file_id"])
+        return self.table("workbooks", WORKBOOK_SCHEMA)
 
     @cached_property
     def stored_contracts(self) -> DataFrame:
@@ -79,11 +65,11 @@ class Archive:
 
     def raw(self, feed: Feed) -> DataFrame:
         """All of a feed's rows as they were exported, whatever their file."""
-        return self._spread(self.table(feed.table, feed.schema), feed.table)
+        return self.table(feed.table, feed.schema)
 
     def raw_in(self, feed: Feed, files: DataFrame) -> DataFrame:
         """The raw rows of some files, with the columns of ``files``."""
-        return self._spread(lookup(self.table(feed.table, feed.schema), files, ["file_id"]), feed.table)
+        return lookup(self.raw(feed), files, ["file_id"])
 
     def files(self, feed: Feed, *columns: str) -> DataFrame:
         """The ``file_id``, ``modified_time`` and ``columns`` of a feed's accepted files."""

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedforge.feeds import Feed
 from feedforge.functions import instant, literal, text_array
 from feedforge.operators.conform import as_text, with_columns
-from feedforge.operators.grouping import lookup
+from feedforge.operators.grouping import lookup, union_all
 from feedforge.operators.headers import (
     bind_headers,
     bound_rows,
@@ -23,11 +24,14 @@ from feedforge.operators.headers import (
     under_columns,
 )
 from feedforge.operators.routing import XLSX_MIME_TYPE
-from feedforge.session import job_folder, write_table
+from feedforge.session import concurrently, job_folder, materialize_and_measure, write_table
 from feedforge.sources.archive import Archive
 from feedforge.sources.folders import list_files
 from feedforge.sources.workbooks import scan_workbooks
 
+# Up to this many chosen files, of some 40 bytes each, are sent to every task, so that no workbook is shuffled.
+MAX_BROADCAST_FILES = 1_000_000
+
 
 class Staged(Protocol):
     """Files that were opened for loading."""
@@ -45,17 +49,18 @@ class Staged(Protocol):
 
 
 class Exports(Protocol):
-    """A source of exports."""
+    """A source of exports. Its ``listing`` has all files, in the form that ``operators.routing`` takes."""
 
     spark: SparkSession
-
-    @property
-    def listing(self) -> DataFrame:
-        """All files, in the form that ``operators.routing`` takes."""
+    listing: DataFrame
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
         """Open ``files``: rows of the listing, each with the ``feed`` to read it for."""
 
+    def stage_runs(self, runs: Sequence[DataFrame], feeds: Sequence[Feed]) -> Iterable[Staged]:
+        """``stage`` for the files of several runs."""
+        return (self.stage(files, feeds) for files in runs)
+
 
 class StagedSheets:
     """Sheets, each bound by its own header. ``failures`` are those of ``files`` that could not be read."""
@@ -116,7 +121,8 @@ class StagedTables:
 
     def rows(self, feed: Feed) -> DataFrame:
         files = self.chosen.where(f"feed = {literal(feed.name)}").select("file_id", "modified_time")
-        return self.raw_in(feed, files).selectExpr("*", f"{text_array(self.unbound[feed])} AS unbound")
+        (staged,) = (own for own in self.unbound if own.name == feed.name)
+        return self.raw_in(staged, files).selectExpr("*", f"{text_array(self.unbound[staged])} AS unbound")
 
 
 def stage_workbooks(workbooks: DataFrame, feeds: Sequence[Feed], by_feed: bool = True) -> StagedSheets:
@@ -125,7 +131,7 @@ def stage_workbooks(workbooks: DataFrame, feeds: Sequence[Feed], by_feed: bool =
     return StagedSheets(scan.rows.select("feed", "file_id", "row_no", "cells"), workbooks, feeds, scan.failures)
 
 
-class _Archived:
+class _Archived(Exports):
     """Exports that are listed in an archive."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -151,7 +157,25 @@ class RowTables(_Archived):
         return [name for name in feed.columns if name not in self._stored_columns[feed.table]]
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
-        return StagedTables(files, self.archive.raw_in, {feed: self._unbound(feed) for feed in feeds})
+        return self.stage_runs([files], feeds)[0]
+
+    def stage_runs(self, runs: Sequence[DataFrame], feeds: Sequence[Feed]) -> list[Staged]:
+        """Copy the chosen rows, a small part of their table, in one scan of it for all runs together."""
+        unbound = {feed: self._unbound(feed) for feed in feeds}
+        wanted = union_all(own.selectExpr("feed", "file_id", "modified_time", f"{n} AS run") for n, own in enumerate(runs))
+
+        def copy(feed: Feed) -> DataFrame:
+            rows = self.archive.raw_in(feed, wanted.where(f"feed = {literal(feed.name)}").drop("feed"))
+            # A file's rows lie together, so only a few tasks of the scan have any.
+            even = rows.repartition("run", "file_id", F.expr("row_no DIV 4096"))
+            return write_table(even, job_folder(self.spark, "picked-rows"), partition_by=["run"])
+
+        copies = dict(zip(feeds, concurrently(self.spark, copy, feeds)))
+
+        def of_run(run: int, files: DataFrame) -> Staged:
+            return StagedTables(files, lambda feed, _: copies[feed].where(f"run = {run}").drop("run"), unbound)
+
+        return [of_run(run, files) for run, files in enumerate(runs)]
 
 
 class SheetTable(_Archived):
@@ -166,10 +190,12 @@ class WorkbookTable(_Archived):
     """An archive's ``workbooks``: the XLSX files themselves."""
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
+        files, found = materialize_and_measure(files.select("feed", "file_id", "modified_time"), n_files="count(*)")
+        files = F.broadcast(files) if found["n_files"] <= MAX_BROADCAST_FILES else files
         return stage_workbooks(self.archive.workbooks.join(files, "file_id"), feeds)
 
 
-class WorkbookFolder:
+class WorkbookFolder(Exports):
     """XLSX files in a folder tree, in which every folder is one branch's. Only chosen files are read."""
 
     def __init__(self, spark: SparkSession, *locations: str) -> None:
@@ -186,7 +212,7 @@ class WorkbookFolder:
         return stage_workbooks(files.repartition(self.spark.sparkContext.defaultParallelism, "path"), feeds)
 
 
-class LabelledTable:
+class LabelledTable(Exports):
     """One export that is a DataFrame already, with a sheet's labels as column names and a ``row_no``.
 
     Its columns may be typed; numbers and dates are read like those of a workbook. It is listed as a

@@ -38,6 +38,20 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or ()]
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or folder a name that is not taken, in one step.
+
+        Raises:
+            FileExistsError: If the name is taken.
+        """
+        self._fs.mkdirs(self._child(new).getParent())
+        if self.has(new) or not self._fs.rename(self._child(old), self._child(new)):
+            raise FileExistsError(f"{self.path}/{new}")
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
         try:
@@ -51,11 +65,10 @@ class Folder:
         Raises:
             FileExistsError: If the name is taken.
         """
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(bytearray(json.dumps(value).encode() + b"\n"))
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)

@@ -18,6 +18,7 @@ from feedforge.functions import text_array
 from feedforge.operators.grouping import union_all
 from feedforge.operators.routing import XLSX_MIME_TYPE, XLSX_NAME
 from feedforge.session import materialize_and_measure, ship_with_tasks
+from feedforge.sources.filesystem import Folder
 
 ship_with_tasks(__name__)
 
@@ -68,12 +69,14 @@ def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """A listing of the named files, and of all files at any depth in the named folders.
 
     Each level of a tree is listed by all executors together. ``folder_id`` is the path of a file's
-    folder, ``file_id`` a hash of its own ``path``, and its type is taken from its extension.
+    folder, ``file_id`` a hash of its own ``path``, and its type is taken from its extension. A
+    location without a scheme is on Spark's default file system.
 
     Raises:
         FileNotFoundError: If a location does not exist.
     """
-    level = spark.range(1, numPartitions=1).selectExpr(f"explode({text_array(locations)}) AS path")
+    in_full = [Folder(spark, location).uri for location in locations]
+    level = spark.range(1, numPartitions=1).selectExpr(f"explode({text_array(in_full)}) AS path")
     files = []
     while True:
         entries, found = materialize_and_measure(

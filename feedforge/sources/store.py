@@ -47,7 +47,10 @@ class AppendTable:
         self.path = path.rstrip("/")
         self._commits = Folder(spark, f"{self.path}/commits")
         newest = self._commits.last_name("[0-9]*.json")
-        self.head = Commit(**self._commits.read_json(newest)) if newest else Commit()
+        self.head = self._commit(int(newest.removesuffix(".json")) if newest else 0)
+
+    def _commit(self, version: int) -> Commit:
+        return Commit(**self._commits.read_json(f"{version:010}.json")) if version else Commit()
 
     def read(self) -> DataFrame | None:
         """The table as of ``head``, or None if nothing was ever written to it."""
@@ -99,9 +102,11 @@ class KeyedStore(AppendTable):
         self.key = list(key)
 
     def read(self) -> DataFrame | None:
-        """The current rows. Only change sets are aggregated; the snapshot is merely filtered by their keys."""
-        if not self.head.parts:
-            return None
+        """The current rows, or None if nothing was ever written."""
+        return self._current() if self.head.parts else None
+
+    def _current(self) -> DataFrame:
+        """Only change sets are aggregated; the snapshot is merely filtered by their keys."""
         snapshot, *change_sets = self.head.parts
         rows = self._scan([snapshot])
         if change_sets:
@@ -119,9 +124,9 @@ class KeyedStore(AppendTable):
             self._compact()
         super().commit(part, note)
 
-    def replace(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
-        """Make ``rows`` the whole content of the store."""
-        part = self.stage(rows)
+    def replace(self, rows: DataFrame | Part, note: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows``, which may be staged already, the whole content of the store."""
+        part = rows if isinstance(rows, Part) else self.stage(rows)
         self._publish([part.name], part.columns, note)
 
     def _folded(self, change_sets: Sequence[str]) -> DataFrame:
@@ -136,7 +141,7 @@ class KeyedStore(AppendTable):
         snapshot, *change_sets = self.head.parts
         sizes = {name: Folder(self.spark, self.location(name)).measure()[1] for name in self.head.parts}
         if 2 * sum(sizes[name] for name in change_sets) >= sizes[snapshot]:
-            self.replace(self.read(), self.head.note)
+            self.replace(self._current(), self.head.note)
         else:
             folded = self.stage(self._folded(change_sets))
             self._publish([snapshot, folded.name], folded.columns, self.head.note)

@@ -49,7 +49,12 @@ class Scan:
 
 def _read(file: dict[str, Any], sheet: str | int | None) -> Iterator[dict[str, Any]]:
     """A file's rows, of one sheet or of all; a failure is reported as a last row with a ``status``."""
-    content = file["content"] if "content" in file else read_bytes(file["path"])
+    # Any other error in reading may be passing, so it fails the task and Spark tries again.
+    try:
+        content = file["content"] if "content" in file else read_bytes(file["path"])
+    except (FileNotFoundError, PermissionError) as error:
+        yield {"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}
+        return
     if not content:
         yield {"status": "empty", "reason": "the file has no bytes"}
         return

@@ -6,7 +6,8 @@ folder, it carries on where it stopped, losing and repeating nothing.
 
 Old exports are uploaded at any time and must still count, so there are no watermarks. Where the
 state of a key is one small row, Spark's state store holds it. Where it is a key's whole history,
-that history is a Parquet table, so a hot key never has to fit into one state row.
+that history is a partitioned Parquet table, of which a batch reads only the partitions that it touches.
 
-Each ``stream_*`` function replays an archive through such a job and returns the table it leaves.
+Each ``stream_*`` function runs such a job until it has caught up with an archive, and returns the table
+that it leaves. Given the same ``output`` again, it takes in just the files that have arrived since.
 """

@@ -14,7 +14,7 @@ from feedforge.session import concurrently, job_folder, write_table
 from feedforge.sources.archive import LISTING_SCHEMA, WORKBOOK_SCHEMA, Archive
 from feedforge.sources.exports import stage_workbooks
 from feedforge.sources.store import AppendTable, KeyedStore
-from feedforge.streaming.batches import append_once, drain, for_each_batch, replay
+from feedforge.streaming.batches import Inbox, append_once, drain, for_each_batch
 
 WINDOW_KEY = ("feed", "window_start")
 
@@ -64,15 +64,19 @@ def staged_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return AppendTable(spark, f"{folder}/staging/{feed.name}").read()
 
 
-def stream_feed_arrivals(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Replay the listing through ``keep_feed_arrivals``."""
+def stream_feed_arrivals(
+    spark: SparkSession, archive: str, output: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
+    """Stream the listing through ``keep_feed_arrivals``."""
     folder = job_folder(spark, "arrival-stream", output)
-    drain(keep_feed_arrivals(replay(Archive(spark, archive), "export_files", LISTING_SCHEMA, folder), folder))
+    drain(keep_feed_arrivals(inbox.stream(Archive(spark, archive), "export_files", LISTING_SCHEMA), folder))
     return KeyedStore(spark, f"{folder}/windows", WINDOW_KEY).read()
 
 
-def stream_workbook_ingest(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Replay the workbooks through ``keep_staged_workbooks``."""
+def stream_workbook_ingest(
+    spark: SparkSession, archive: str, output: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
+    """Stream the workbooks through ``keep_staged_workbooks``."""
     tables, folder = Archive(spark, archive), job_folder(spark, "workbook-stream", output)
-    drain(keep_staged_workbooks(replay(tables, "workbooks", WORKBOOK_SCHEMA, folder), tables.listing, folder))
+    drain(keep_staged_workbooks(inbox.stream(tables, "workbooks", WORKBOOK_SCHEMA), tables.listing, folder))
     return AppendTable(spark, f"{folder}/files").read()

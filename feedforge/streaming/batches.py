@@ -1,26 +1,39 @@
-"""Running micro-batches against tables, and replaying an archive as a stream."""
+"""Reading arriving files as a stream, and running its micro-batches against tables."""
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedforge.feeds import Feed
 from feedforge.operators.routing import accepted_files
 from feedforge.sources.archive import Archive
-from feedforge.sources.filesystem import Folder
 from feedforge.sources.store import AppendTable
 
-REPLAY_BATCHES = 3
 
-# A replayed batch has a file per core, unless that would make them smaller or larger than this.
-_MIN_FILE_BYTES = 256 << 10
-_MAX_FILE_BYTES = 128 << 20
-_ROWS_PER_RUN = 16
+@dataclass(frozen=True)
+class Inbox:
+    """Where a stream's files arrive.
+
+    Attributes:
+        path: A folder that is laid out like an archive; by default the job's archive itself.
+        files_per_batch: The most files in one batch.
+    """
+
+    path: str | None = None
+    files_per_batch: int = 1000
+
+    def stream(self, archive: Archive, table: str, schema: str) -> DataFrame:
+        """A table's rows as its files arrive. They are read in place, however many there are."""
+        location = Archive(archive.spark, self.path or archive.path).location(table)
+        # As a pattern, the location may be a folder or a single file.
+        pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", location[:-1]) + f"[{location[-1]}]"
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        return archive.spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def feed_files(listing: DataFrame, feed: Feed) -> DataFrame:
@@ -46,27 +59,6 @@ def append_once(rows: DataFrame, path: str, batch_id: int) -> AppendTable:
     return table
 
 
-def replay(archive: Archive, table: str, schema: str, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """An archived table as a stream of about ``n_batches`` batches.
-
-    A table with too few files for that is first dealt out over more, under ``folder``. Dealing is by
-    short runs of rows, so the rows of a file arrive apart and out of order, as they may in life.
-    """
-    source = archive.location(table)
-    n_files, n_bytes = Folder(archive.spark, source).measure()
-    if n_files <= n_batches:
-        cores = archive.spark.sparkContext.defaultParallelism
-        n_files = n_batches * max(min(cores, n_bytes // _MIN_FILE_BYTES), n_bytes // _MAX_FILE_BYTES, 1)
-        arrivals = AppendTable(archive.spark, f"{folder}/arrivals/{table}")
-        if not arrivals.head.parts:
-            rows = archive.table(table, schema)
-            run = f"row_no DIV {_ROWS_PER_RUN}" if "row_no" in rows.columns else "0"
-            arrivals.write(rows.repartition(n_files, "file_id", F.expr(run)))
-        source = arrivals.location(arrivals.head.parts[0])
-    per_batch = math.ceil(n_files / n_batches)
-    return archive.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source)
-
-
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     query = writer.trigger(availableNow=True).start()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,41 +13,41 @@ from feedforge.loading.documents import LATEST_CLAIMS, SERVICE_ORDERS
 from feedforge.operators.current import rows_of_files
 from feedforge.operators.grouping import FIRST_ROW, LAST_ROW, NEWEST_FILE, last_per_key, lookup, summarize
 from feedforge.operators.merge import patch_versions
-from feedforge.session import job_folder, materialize_and_measure
+from feedforge.operators.skew import balanced_lookup
+from feedforge.session import job_folder
 from feedforge.sources.archive import Archive
 from feedforge.sources.store import KeyedStore
-from feedforge.streaming.batches import append_once, drain, feed_files, for_each_batch, replay
+from feedforge.streaming.batches import Inbox, drain, feed_files, for_each_batch
+from feedforge.streaming.history import History
 
 LOAN_FIELDS = ("imm_norm", "date_rl", "date_debut_rl", "date_fin_rl", "nbr_jours_rl", "motif_rl")
 
+_ROW = ("file_id", "row_no")
+_WEEK_OF_FILE = "unix_seconds(modified_time) DIV (7 * 86400)"
 _AGE = f"struct({', '.join(NEWEST_FILE)})"
 
 
 def keep_service_orders(rows: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``orders`` at each order's document from the newest file that has arrived for it.
 
-    An order's lines may come in several batches, so they are logged in ``lines``. Each batch
-    rebuilds the orders that it touches, except where it only brings an older file than the stored one.
+    An order's lines may come in several batches, so they are logged in ``lines``, by the week of
+    their file. Each batch rebuilds the orders that it touches, except where it only brings an older
+    file than the stored one.
     """
     files = feed_files(listing, SERVICE)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         usable = SERVICE_ORDERS.usable_lines(lookup(batch, files, ["file_id"]), SERVICE)
-        log = append_once(usable, f"{folder}/lines", batch_id)
+        log = History(usable, f"{folder}/lines", _ROW, _WEEK_OF_FILE, batch_id)
         store = DocumentStore(batch.sparkSession, f"{folder}/orders")
-        touched = summarize(log.last_written(), ["nds_ds"], age=f"max({_AGE})")
+        touched = summarize(log.new, ["nds_ds"], age=f"max({_AGE})")
         if store.head.parts:
             stored = store.read().selectExpr("nds_ds", f"{_AGE} AS stored_age")
             touched = touched.join(stored, "nds_ds", "left").where("stored_age IS NULL OR stored_age <= age")
-        touched, found = materialize_and_measure(
-            touched.select("nds_ds", "age.*"), oldest="coalesce(unix_micros(min(modified_time)), 0)"
-        )
-        # The bound lets the scan skip the parts of the log that hold only older files.
-        recent = log.read().where(f"modified_time >= timestamp_micros({found['oldest']})")
-        weights = SERVICE_ORDERS.weigh(recent, SERVICE).join(touched, ["file_id", "nds_ds"])
-        nested = SERVICE_ORDERS.nest(recent, weights, SERVICE, per_file=True)
-        store.add_pages(nested.pages)
-        store.write(nested.documents.drop("absent"))
+        lines = log.read(log.buckets)
+        weights = SERVICE_ORDERS.weigh(lines, SERVICE).join(touched.select("nds_ds", "age.*"), ["file_id", "nds_ds"])
+        orders = SERVICE_ORDERS.nest(lines, weights, SERVICE, per_file=True)
+        store.commit(store.stage_documents(replace(orders, carriers=orders.carriers.drop("absent"))))
 
     return for_each_batch(rows, folder, step)
 
@@ -63,11 +65,12 @@ def keep_latest_claims(rows: DataFrame, listing: DataFrame, folder: str) -> Data
     return for_each_batch(latest, folder, lambda changed, _: store.write(changed))
 
 
-def keep_patched_loans(rows: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
+def keep_patched_loans(rows: DataFrame, listing: DataFrame, folder: str, n_buckets: int = 32) -> DataStreamWriter:
     """Keep ``loans`` at each field's newest non-null value, so that a late old file only fills holes.
 
     A later row of the same file replaces a version whole and may uncover an older value again, so
-    all versions are logged in ``versions``.
+    all versions are logged in ``versions``, in ``n_buckets`` by a hash of the loan's number. Choose
+    more buckets than a batch has loans, and keep to that number for the life of the folder.
     """
     files = feed_files(listing, REPLACEMENTS)
 
@@ -77,9 +80,10 @@ def keep_patched_loans(rows: DataFrame, listing: DataFrame, folder: str) -> Data
     def step(batch: DataFrame, batch_id: int) -> None:
         loans = rows_of_files(batch, files, REPLACEMENTS, ["reference_rl", *LOAN_FIELDS])
         usable = loans.dropna(subset=["reference_rl", "imm_norm"])
-        log = append_once(last_of_each_file(usable), f"{folder}/versions", batch_id)
-        touched = log.last_written().select("reference_rl").distinct()
-        versions = last_of_each_file(lookup(log.read(), touched, ["reference_rl"], "left_semi"))
+        bucket = f"pmod(xxhash64(reference_rl), {n_buckets})"
+        log = History(last_of_each_file(usable), f"{folder}/versions", _ROW, bucket, batch_id)
+        touched = log.new.select("reference_rl").distinct()
+        versions = last_of_each_file(balanced_lookup(log.read(log.buckets), touched, ["reference_rl"], "file_id", "left_semi"))
         patched = patch_versions(versions, "reference_rl", LOAN_FIELDS)
         store = KeyedStore(batch.sparkSession, f"{folder}/loans", ["reference_rl"])
         store.write(patched.selectExpr("reference_rl", "file_id", *LOAN_FIELDS))
@@ -87,23 +91,29 @@ def keep_patched_loans(rows: DataFrame, listing: DataFrame, folder: str) -> Data
     return for_each_batch(rows, folder, step)
 
 
-def stream_service_orders(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Replay the service lines through ``keep_service_orders``."""
+def stream_service_orders(
+    spark: SparkSession, archive: str, output: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
+    """Stream the service lines through ``keep_service_orders``."""
     tables, folder = Archive(spark, archive), job_folder(spark, "order-stream", output)
-    drain(keep_service_orders(replay(tables, SERVICE.table, SERVICE.schema, folder), tables.listing, folder))
+    drain(keep_service_orders(inbox.stream(tables, SERVICE.table, SERVICE.schema), tables.listing, folder))
     orders = DocumentStore(spark, f"{folder}/orders").read()
     return orders.select("doc_id", "file_id", "vehicle_id", "date_event", "n_lines", "lines_sig")
 
 
-def stream_latest_claims(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Replay the claim rows through ``keep_latest_claims``."""
+def stream_latest_claims(
+    spark: SparkSession, archive: str, output: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
+    """Stream the claim rows through ``keep_latest_claims``."""
     tables, folder = Archive(spark, archive), job_folder(spark, "claim-stream", output)
-    drain(keep_latest_claims(replay(tables, CLAIMS.table, CLAIMS.schema, folder), tables.listing, folder))
+    drain(keep_latest_claims(inbox.stream(tables, CLAIMS.table, CLAIMS.schema), tables.listing, folder))
     return KeyedStore(spark, f"{folder}/claims", ["imm_norm"]).read().drop("modified_time")
 
 
-def stream_patch_replacements(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Replay the replacement rows through ``keep_patched_loans``."""
+def stream_patch_replacements(
+    spark: SparkSession, archive: str, output: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
+    """Stream the replacement rows through ``keep_patched_loans``."""
     tables, folder = Archive(spark, archive), job_folder(spark, "loan-stream", output)
-    drain(keep_patched_loans(replay(tables, REPLACEMENTS.table, REPLACEMENTS.schema, folder), tables.listing, folder))
+    drain(keep_patched_loans(inbox.stream(tables, REPLACEMENTS.table, REPLACEMENTS.schema), tables.listing, folder))
     return KeyedStore(spark, f"{folder}/loans", ["reference_rl"]).read()

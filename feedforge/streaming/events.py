@@ -11,11 +11,13 @@ from feedforge.operators.conform import as_text
 from feedforge.operators.current import rows_of_files
 from feedforge.operators.grouping import lookup, summarize, union_all
 from feedforge.operators.intervals import number_spells
+from feedforge.operators.skew import balanced_lookup
 from feedforge.plans.rentals import MAX_WAIT_DAYS
 from feedforge.session import job_folder, materialize
 from feedforge.sources.archive import Archive
 from feedforge.sources.store import DELETED, AppendTable, KeyedStore
-from feedforge.streaming.batches import append_once, drain, feed_files, for_each_batch, has_batch, replay
+from feedforge.streaming.batches import Inbox, drain, feed_files, for_each_batch, has_batch
+from feedforge.streaming.history import History, month_of
 
 # What makes a billed line the same line.
 LINE_IDENTITY = ("nds_ds", "imm_norm", "date_ds", "code_art", "qte_ds", "mt_ht_ds")
@@ -69,17 +71,18 @@ def _touched_visits(days: DataFrame, visits: DataFrame | None) -> DataFrame:
 def keep_workshop_visits(rows: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``visits`` up to date, recounting from the log ``work`` only those that a batch touches.
 
-    A late row can join two visits, so a batch also removes some.
+    The log is kept by month. A late row can join two visits, so a batch also removes some.
     """
     files, columns = feed_files(listing, SERVICE), ["imm_norm", "date_ds", "nds_ds"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        work = rows_of_files(batch, files, SERVICE, columns).select(*columns).dropna().distinct()
-        log = append_once(work, f"{folder}/work", batch_id)
+        work = rows_of_files(batch, files, SERVICE, columns).select(*columns).dropna()
+        log = History(work, f"{folder}/work", columns, month_of("date_ds"), batch_id)
         store = KeyedStore(batch.sparkSession, f"{folder}/visits", VISIT_KEY)
-        touched = materialize(_touched_visits(log.last_written(), store.read()))
+        touched = materialize(_touched_visits(log.new, store.read()))
         days = touched.selectExpr(*VISIT_KEY, "last_day", "explode(sequence(first_day, last_day)) AS date_ds")
-        during = lookup(log.read(), days, ["imm_norm", "date_ds"])
+        months = [month for (month,) in days.selectExpr(month_of("date_ds")).distinct().collect()]
+        during = balanced_lookup(log.read(months), days, ["imm_norm", "date_ds"], "nds_ds")
         visits = summarize(during, [*VISIT_KEY, "last_day"], n_orders="count(DISTINCT nds_ds)")
         absorbed = touched.selectExpr("imm_norm", "explode(absorbs) AS first_day", f"true AS {DELETED}")
         store.write(union_all([visits, absorbed]))
@@ -91,7 +94,7 @@ def keep_claim_loan_pairs(claims: DataFrame, loans: DataFrame, listing: DataFram
     """Keep ``pairs`` of an accident and a loan for the same plate that starts soon after it.
 
     Each new row looks up the other side's rows on the days that would match, so only pairs that do
-    match are formed, in the batch that brings their second half.
+    match are formed, in the batch that brings their second half. Rows are logged by month in ``sightings``.
     """
 
     def sightings(rows: DataFrame, feed: Feed, day: str) -> DataFrame:
@@ -100,8 +103,8 @@ def keep_claim_loan_pairs(claims: DataFrame, loans: DataFrame, listing: DataFram
         return read.selectExpr(f"{feed is CLAIMS} AS is_claim", "imm_norm", f"{day} AS day", f"{number} AS number")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        log = append_once(batch.distinct(), f"{folder}/sightings", batch_id)
-        waits = log.last_written().selectExpr("*", f"explode(sequence(0, {MAX_WAIT_DAYS})) AS wait_days")
+        log = History(batch, f"{folder}/sightings", batch.columns, month_of("day"), batch_id)
+        waits = log.new.selectExpr("*", f"explode(sequence(0, {MAX_WAIT_DAYS})) AS wait_days")
         wanted = waits.selectExpr(
             "NOT is_claim AS is_claim",
             "imm_norm",
@@ -109,7 +112,9 @@ def keep_claim_loan_pairs(claims: DataFrame, loans: DataFrame, listing: DataFram
             "number AS partner",
             "wait_days",
         )
-        matches = lookup(log.read(), wanted, ["is_claim", "imm_norm", "day"]).selectExpr(
+        reach = range(-(MAX_WAIT_DAYS // 28) - 1, MAX_WAIT_DAYS // 28 + 2)
+        nearby = log.read(month + step for month in log.buckets for step in reach)
+        matches = balanced_lookup(nearby, wanted, ["is_claim", "imm_norm", "day"], "number").selectExpr(
             "imm_norm",
             "IF(is_claim, number, partner) AS ref_sin",
             "IF(is_claim, partner, number) AS reference_rl",
@@ -126,23 +131,29 @@ def keep_claim_loan_pairs(claims: DataFrame, loans: DataFrame, listing: DataFram
     return for_each_batch(both.dropna(), folder, step)
 
 
-def stream_new_fleet_lines(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Replay the fleet lines through ``keep_new_fleet_lines``."""
+def stream_new_fleet_lines(
+    spark: SparkSession, archive: str, output: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
+    """Stream the fleet lines through ``keep_new_fleet_lines``."""
     tables, folder = Archive(spark, archive), job_folder(spark, "fleet-line-stream", output)
-    drain(keep_new_fleet_lines(replay(tables, FLEET.table, FLEET.schema, folder), tables.listing, folder))
+    drain(keep_new_fleet_lines(inbox.stream(tables, FLEET.table, FLEET.schema), tables.listing, folder))
     return AppendTable(spark, f"{folder}/lines").read().drop("first_seen")
 
 
-def stream_workshop_visits(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Replay the service lines through ``keep_workshop_visits``."""
+def stream_workshop_visits(
+    spark: SparkSession, archive: str, output: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
+    """Stream the service lines through ``keep_workshop_visits``."""
     tables, folder = Archive(spark, archive), job_folder(spark, "visit-stream", output)
-    drain(keep_workshop_visits(replay(tables, SERVICE.table, SERVICE.schema, folder), tables.listing, folder))
+    drain(keep_workshop_visits(inbox.stream(tables, SERVICE.table, SERVICE.schema), tables.listing, folder))
     return KeyedStore(spark, f"{folder}/visits", VISIT_KEY).read()
 
 
-def stream_claim_loan_pairs(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Replay the claim and replacement rows through ``keep_claim_loan_pairs``."""
+def stream_claim_loan_pairs(
+    spark: SparkSession, archive: str, output: str | None = None, inbox: Inbox = Inbox()
+) -> DataFrame:
+    """Stream the claim and replacement rows through ``keep_claim_loan_pairs``."""
     tables, folder = Archive(spark, archive), job_folder(spark, "pair-stream", output)
-    claims, loans = (replay(tables, feed.table, feed.schema, folder) for feed in (CLAIMS, REPLACEMENTS))
+    claims, loans = (inbox.stream(tables, feed.table, feed.schema) for feed in (CLAIMS, REPLACEMENTS))
     drain(keep_claim_loan_pairs(claims, loans, tables.listing, folder))
     return KeyedStore(spark, f"{folder}/pairs", PAIR_KEY).read()

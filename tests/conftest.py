@@ -15,13 +15,14 @@ JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone far from UTC, so that a result which depends on the zone is noticed."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.ui.explainMode": "simple",
@@ -39,6 +40,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """An archive with enough rows for every report to find something and every model to be scored."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -56,3 +59,14 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 def archive(request: pytest.FixtureRequest) -> str:
     """The archive that a test is parametrised with, by the name of its fixture."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def unaided(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
+    """A session in which nothing is broadcast or split at run time, and a key of a few hundred rows is hot."""
+    monkeypatch.setattr("feedforge.operators.skew.HOT_ROWS", 200)
+    monkeypatch.setattr("feedforge.operators.skew.MAX_BROADCAST_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

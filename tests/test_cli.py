@@ -5,18 +5,23 @@ from __future__ import annotations
 import json
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedforge.catalog import JOBS
 from feedforge.cli import main
+from feedforge.feeds import CONTRACTS
 from feedforge.loading import RunLog
+from feedforge.plans.loads import archive_loader
 from feedforge.session import shared_folder
 from tests import rules
+from tests.archives import in_file, listed, write_archive
+from tests.comparing import assert_rows, rows_of
 from tests.spreadsheets import workbook
 
 
-def exported(folder):
-    return [json.loads(line) for part in folder.glob("documents/part-*") for line in part.read_bytes().splitlines()]
+def exported(folder, table="documents"):
+    return [json.loads(line) for part in folder.glob(f"{table}/part-*") for line in part.read_bytes().splitlines()]
 
 
 def test_named_file_is_loaded_with_overrides_and_exported(spark, tmp_path, capsys):
@@ -41,7 +46,35 @@ def test_catch_up_and_export_of_nested_documents_written_since(spark, messy, tmp
     last = RunLog(spark, f"{tmp_path}/run_log").read().sort("run_time").tail(1)[0]
     documents = exported(tmp_path / "json")
     assert len(documents) == last.inserted + last.updated > 0
-    assert all(rules.signature(document["lines"]) == document["doc_sig"] for document in documents)
+    lines = {document["_id"]: [None] * document["n_lines"] for document in documents}
+    for line in exported(tmp_path / "json", "lines"):
+        lines[line.pop("order_id")][line.pop("line_no")] = line
+    assert all(rules.signature(lines[document["_id"]]) == document["doc_sig"] for document in documents)
+
+
+def test_purged_ids_reach_exports_changes_and_publications(spark, tmp_path, capsys):
+    archive = write_archive(
+        tmp_path / "archive",
+        export_files=[listed(1, "cp.xlsx", "2025-03-01")],
+        contract_rows=in_file(1, {"imm": "2", "date_debut_cp": "4 AOÛT 1998", "date_fin_cp": "20240304"}),
+        stored_contracts=[{"doc_id": "kept", "imm_norm": "1"}, {"doc_id": "purged", "imm_norm": "1"}],
+    )
+    store = [f"--stores={archive_loader(spark, archive, [CONTRACTS]).folder}", "--feed=cp"]
+    dates = ["--years", "1990", "2035", "--date-spelling=french", "--date-spelling=compact"]
+    assert main(["load", "--source=rows", f"--input={archive}", *store, *dates, "--run-time=2025-04-01"]) == 0
+
+    assert main(["export", *store, "--since=2025-04-01", f"--output={tmp_path}/json"]) == 0
+    assert exported(tmp_path / "json", "deleted") == [{"_id": "purged"}]
+    assert main(["changes", *store, "--since=2025-04-01", f"--output={tmp_path}/changes"]) == 0
+    changes = pq.read_table(tmp_path / "changes", columns=["doc_id", "operation"])
+    assert_rows(rows_of(changes), [("2", "insert"), ("purged", "delete")])
+
+    assert main(["publish", *store, "--database=from_cli", f"--output={tmp_path}/tables"]) == 0
+    published = pq.read_table(json.loads(capsys.readouterr().out.splitlines()[-1])["cp"].removeprefix("file:"))
+    expected = [("2", "1998-08-04", "2024-03-04"), ("kept", None, None)]
+    assert_rows(rows_of(published.select(["doc_id", "date_debut_cp", "date_fin_cp"])), expected)
+    assert spark.table("from_cli.cp").count() == 2
+    assert main(["publish", store[0], "--database=from_cli", f"--output={tmp_path}/tables"]) == 2
 
 
 @pytest.mark.parametrize(

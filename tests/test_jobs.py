@@ -7,9 +7,11 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from feedforge.catalog import JOBS
 from feedforge.crosscheck import equivalent_sql
+from feedforge.session import materialize, write_table
 from tests.comparing import assert_matches_sql
 
 SQL = equivalent_sql()
@@ -20,9 +22,25 @@ _UNSCALABLE = re.compile(
 )
 
 
+def _scalable(rows: DataFrame) -> DataFrame:
+    found = _UNSCALABLE.search(rows._jdf.queryExecution().executedPlan().toString())
+    assert not found, f"the plan does not scale: {found[0]}"
+    return rows
+
+
+@pytest.fixture(scope="module")
+def guarded(spark) -> Iterator[None]:
+    """Checks the plan of everything that is written or checkpointed, where most of a job's work is."""
+    frame = type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(lambda rows: write(_scalable(rows))))
+        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(_scalable(rows)))
+        yield
+
+
 def _check(spark, archive: str, name: str) -> None:
-    result = JOBS[name](spark, archive)
-    assert not _UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+    result = _scalable(JOBS[name](spark, archive))
     if name in SQL:
         assert_matches_sql(result, archive, SQL[name])
     else:
@@ -30,7 +48,7 @@ def _check(spark, archive: str, name: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def checks(request, spark, guarded) -> Iterator[dict[tuple[str, str], Future]]:
     """Starts all selected cases side by side; one small job alone would leave most cores idle."""
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
@@ -57,3 +75,10 @@ def test_other_job_gives_no_rows_from_no_rows(checks, tables, name):
 
 def test_every_statement_belongs_to_a_job():
     assert set(SQL) <= set(JOBS)
+
+
+def test_guard_refuses_a_cross_join_before_a_write_or_a_checkpoint(spark, guarded, tmp_path):
+    everything = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    for keep in (materialize, lambda rows: write_table(rows, str(tmp_path / "table"))):
+        with pytest.raises(AssertionError, match="does not scale"):
+            keep(everything)

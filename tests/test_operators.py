@@ -15,8 +15,9 @@ from feedforge.operators import itemsets, sequences, skew
 from feedforge.operators.edits import one_edit_clusters, one_edit_neighbours
 from feedforge.operators.graph import connected_components, trace_roots
 from feedforge.operators.grouping import lookup, summarize
+from feedforge.operators.merge import mark_superseded
 from feedforge.operators.quantiles import exact_medians
-from feedforge.operators.similarity import similar_sets
+from feedforge.operators.similarity import _candidates, similar_sets
 from tests.archives import frame
 from tests.comparing import assert_rows, rows_of
 
@@ -85,6 +86,30 @@ def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, monke
     assert max(per_task.values()) < per_task.total() / 5
 
 
+def assert_even(rows):
+    per_task = Counter(rows_of(rows.selectExpr("spark_partition_id()")))
+    assert len(per_task) == 8 and max(per_task.values()) <= 2 * statistics.median(per_task.values())
+
+
+@pytest.mark.parametrize("hot", ["NULL", "''", "'pool'"])
+def test_third_of_the_rows_on_one_key_or_on_none_is_spread(unaided, hot):
+    rows = unaided.range(6000).selectExpr("string(id) AS doc_id", f"IF(id % 3 = 0, {hot}, string(id DIV 2)) AS plate", "'' AS day")
+    assert_even(mark_superseded(rows, "plate", "day").where("coalesce(n_stored, 1) > 0"))
+    table = rows.where("doc_id LIKE '%1'").selectExpr("plate", "doc_id AS found").dropDuplicates(["plate"]).checkpoint()
+    for how in ("left", "left_anti", "inner"):
+        joined = skew.balanced_lookup(rows, table, ["plate"], "doc_id", how)
+        assert_rows(joined, rows_of(rows.join(table, "plate", how)))
+        assert_even(joined)
+
+
+def test_long_baskets_and_large_buckets_are_paired_by_all_tasks(unaided, monkeypatch):
+    assert_even(itemsets._by_first_item(unaided.range(1).selectExpr("sequence(1, 20000) AS items")))
+    monkeypatch.setattr("feedforge.operators.similarity.OWNERS_PER_TILE", 1)
+    pairs = _candidates(unaided.range(150).selectExpr("id AS owner", "0 AS member"))
+    assert pairs.count() == 150 * 149 // 2
+    assert_even(pairs)
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
@@ -111,7 +136,7 @@ def test_trace_roots_of_a_deep_chain_and_loops(spark):
 
 
 def test_one_edit_neighbours_misses_none(spark):
-    words = [("".join(letters),) for size in range(5) for letters in product("ab ", repeat=size)]
+    words = [("".join(letters),) for size in range(5) for letters in product("aب\U0001f697", repeat=size)]
     keys = frame(spark, words, "word string")
 
     def shortened(word):

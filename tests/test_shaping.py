@@ -11,20 +11,28 @@ import pytest
 from feedforge.feeds import CLAIMS, CONTRACTS, FLEET, PURCHASES, REGISTER, SERVICE
 from feedforge.loading import DocumentStore
 from feedforge.loading.documents import LATEST_CONTRACTS, SERVICE_LINES, SERVICE_ORDERS, SHAPES
-from feedforge.operators import nest
+from feedforge.operators import sequences
 from feedforge.operators.conform import clean_columns, read_cells
 from feedforge.operators.headers import rename_headers
 from tests import rules
 from tests.archives import frame, in_file
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 
 def raw_rows(spark, feed, *rows):
     return frame(spark, in_file(1, *rows), feed.schema).selectExpr("*", "timestamp_seconds(0) AS modified_time")
 
 
+def built(spark, feed, *rows):
+    return SHAPES[feed.name].build(raw_rows(spark, feed, *rows), feed)
+
+
 def documents(spark, feed, *rows):
-    return SHAPES[feed.name].build(raw_rows(spark, feed, *rows), feed).documents
+    return built(spark, feed, *rows).documents
+
+
+def lines_in_order(nested):
+    return [row.line for row in nested.lines.sort("doc_id", "line_no").collect()]
 
 
 def test_rename_headers_binds_by_label_key(spark):
@@ -53,16 +61,15 @@ def test_read_cells_reads_only_what_is_asked_for(spark):
 
 def test_lines_are_sorted_as_text_and_repeats_are_kept(spark):
     kinds = [("A", "2"), ("A", "10"), (None, "1"), ("A", "2")]
-    order = documents(
-        spark, SERVICE, *({"nds_ds": "D", "imm": "1", "code_art": c, "qte_ds": q} for c, q in kinds)
-    ).first()
-    assert [(line.code_art, line.qte_ds) for line in order.lines] == [(None, "1"), ("A", "10"), ("A", "2"), ("A", "2")]
-    assert order.lines_sig == rules.signature([line.asDict() for line in order.lines])
+    order = built(spark, SERVICE, *({"nds_ds": "D", "imm": "1", "code_art": c, "qte_ds": q} for c, q in kinds))
+    lines = lines_in_order(order)
+    assert [(line.code_art, line.qte_ds) for line in lines] == [(None, "1"), ("A", "10"), ("A", "2"), ("A", "2")]
+    assert order.documents.first().lines_sig == rules.signature([line.asDict() for line in lines])
 
 
 def test_lines_that_tie_keep_their_sheet_order(spark):
-    order = documents(spark, SERVICE, *({"nds_ds": "D", "imm": "1", "km_ds": km} for km in ("200", "100", "300")))
-    assert [line.km_ds for line in order.first().lines] == ["200", "100", "300"]
+    order = built(spark, SERVICE, *({"nds_ds": "D", "imm": "1", "km_ds": km} for km in ("200", "100", "300")))
+    assert [line.km_ds for line in lines_in_order(order)] == ["200", "100", "300"]
 
 
 def test_service_order_takes_first_keys_and_latest_date(spark):
@@ -80,7 +87,7 @@ def test_service_order_takes_first_keys_and_latest_date(spark):
 
 
 def test_fleet_line_has_the_fields_of_a_service_line(spark):
-    (line,) = documents(spark, FLEET, {"nds_ds": "D", "imm": "1", "qte_ds": "8.00", "mt_ht_ds": "100"}).first().lines
+    (line,) = lines_in_order(built(spark, FLEET, {"nds_ds": "D", "imm": "1", "qte_ds": "8.00", "mt_ht_ds": "100"}))
     filled = {"nds_ds": "D", "imm": "1", "imm_norm": "1", "qte_ds": "8", "prix_unitaire_ds_ds": "12.5"}
     assert line.asDict() == {**dict.fromkeys(SERVICE_LINES.fields), **filled}
 
@@ -122,24 +129,24 @@ def test_claim_is_dated_by_its_declaration_even_if_that_is_earlier(spark):
     assert documents(spark, CLAIMS, declared, undeclared).first().ref_sin == "second"
 
 
-def test_oversized_orders_are_paged_with_the_same_signature(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(nest, "PAGE_BYTES", 3000)
+@pytest.mark.parametrize("partitions", [2, 7])
+def test_large_orders_have_the_rows_and_signature_of_small_ones(spark, tmp_path, monkeypatch, partitions):
+    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     chance = random.Random(1)
     texts = ["é", 'a"b', "c\x1bd", None]
-    numbers = ["huge"] * 600 + ["large"] * 200 + ["small"] * 3
+    numbers = ["huge"] * 600 + ["large"] * 200 + ["long"] * 100 + ["small"] * 3
     rows = [{"nds_ds": n, "imm": "1", "code_art": chance.choice(texts), "km_ds": str(chance.random())} for n in numbers]
-    raw = raw_rows(spark, SERVICE, *rows)
-    whole = {order.doc_id: order for order in SERVICE_ORDERS.build(raw, SERVICE).documents.collect()}
+    raw = raw_rows(session, SERVICE, *rows)
+    as_arrays, streamed = SERVICE_ORDERS.build(raw, SERVICE), replace(SERVICE_ORDERS, max_array_bytes=10_000).build(raw, SERVICE)
+    assert as_arrays.streamed is None and streamed.streamed.count() == 900
 
-    paged = replace(SERVICE_ORDERS, max_inline_bytes=10_000).build(raw, SERVICE)
-    store = DocumentStore(spark, str(tmp_path))
+    store = DocumentStore(session, str(tmp_path))
+    store.stage_documents(streamed)
     for _ in range(2):
-        store.add_pages(paged.pages)
-        store.write(paged.documents)
-
-    assert_rows(
-        store.read().selectExpr("doc_id", "n_lines", "lines_sig", "lines IS NULL"),
-        [(number, order.n_lines, order.lines_sig, number != "small") for number, order in whole.items()],
-    )
-    stored_lines = [row.line for row in store.lines("lines_sig").sort("doc_id", "page_no", "position").collect()]
-    assert stored_lines == [line for number in sorted(whole) for line in whole[number].lines]
+        store.commit(store.stage_documents(streamed))
+    assert_rows(store.read(), rows_of(as_arrays.documents))
+    assert_rows(store.lines(), rows_of(as_arrays.lines.select("doc_id", "line_no", "line.*")))

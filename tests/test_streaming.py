@@ -7,10 +7,12 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedforge.loading import DocumentStore
 from feedforge.sources.archive import LISTING_SCHEMA
 from feedforge.sources.store import AppendTable, KeyedStore
 from feedforge.streaming import arrivals, documents, events
 from feedforge.streaming.batches import drain
+from feedforge.streaming.history import History
 from tests.archives import SCHEMAS, listed, write_rows
 from tests.comparing import assert_rows
 from tests.spreadsheets import workbook
@@ -73,8 +75,9 @@ def test_order_split_over_batches_is_whole_and_a_late_old_file_changes_nothing(d
     drill.deliver(writer, "service_lines", line(NEW, 2), line(TRASHED, 0))
     drill.deliver(writer, "service_lines", line(NEW, 1), crashes=2)
     drill.deliver(writer, "service_lines", line(OLD, 0), line(OLD, 1, "E"))
-    orders = drill.table("orders", ["doc_id"]).select("doc_id", "file_id", "vehicle_id", "lines.imm")
-    assert_rows(orders, [("D", NEW, "1a", ["1-A", "2-A"]), ("E", OLD, "1a", ["1-A"])])
+    store = DocumentStore(drill.spark, f"{drill.folder}/orders")
+    assert_rows(store.read().select("doc_id", "file_id", "vehicle_id"), [("D", NEW, "1a"), ("E", OLD, "1a")])
+    assert_rows(store.lines().select("doc_id", "line_no", "imm"), [("D", 0, "1-A"), ("D", 1, "2-A"), ("E", 0, "1-A")])
 
 
 def test_latest_claim_survives_a_crash_and_a_late_old_file(drill):
@@ -158,3 +161,25 @@ def test_workbook_rows_are_staged_once_and_refused_files_quarantined(spark, dril
     assert_rows(AppendTable(spark, f"{drill.folder}/staging/parc").read().select("file_id", "ww"), [(OLD, "WW1")])
     refused = AppendTable(spark, f"{drill.folder}/quarantine").read().where("feed IN ('parc', 'sin')")
     assert_rows(refused.select("file_id", "status"), [(NEW, "empty"), (NEW, "empty"), (OLD, "no_sheet")])
+
+
+def test_restarts_take_in_every_new_file_however_many_there_are(spark, tmp_path):
+    archive = tmp_path / "archive"
+    write_rows(archive / "export_files.parquet", "export_files", FILES)
+    for arrived in (range(1), range(1, 2), range(2, 5)):
+        for n in arrived:
+            write_rows(archive / f"claim_rows.parquet/{n}.parquet", "claim_rows", [{"file_id": OLD, "row_no": n, "imm": str(n)}])
+        claims = documents.stream_latest_claims(spark, str(archive), f"{tmp_path}/job")
+        assert_rows(claims.select("imm_norm"), [(str(n),) for n in range(arrived.stop)])
+
+
+def test_history_has_no_repeats_and_reads_only_the_buckets_asked_for(spark, tmp_path):
+    def add(batch_id, first, stop):
+        return History(spark.range(first, stop), str(tmp_path), ["id"], "id DIV 10", batch_id)
+
+    add(0, 0, 35)
+    for history in (add(1, 32, 37), add(1, 32, 37)):
+        assert_rows(history.new, [(35,), (36,)])
+    touched = history.read(history.buckets)
+    assert_rows(touched, [(n,) for n in range(30, 37)])
+    assert all("/bucket=3/" in path for path in touched.inputFiles())
