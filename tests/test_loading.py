@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -9,13 +10,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from feedforge.feeds import CLAIMS, CONTRACTS, PURCHASES, REGISTER, SERVICE
+from feedforge.feeds import CLAIMS, CONTRACTS, PURCHASES, REGISTER, REPLACEMENTS, SERVICE
 from feedforge.loading import DocumentStore, Loader, RunLog, catch_up
 from feedforge.loading.documents import PURCHASE_ORDERS
 from feedforge.operators.merge import MergePolicy
 from feedforge.plans.loads import archive_loader
 from feedforge.plans.maintenance import backfill_accident_claims, backfill_service_orders
+from feedforge.plans.merging import keyed_table_write
+from feedforge.plans.repairs import recover_stored_dates
+from feedforge.sources.archive import Archive
 from feedforge.sources.exports import LabelledTable, RowTables
+from feedforge.sources.workbooks import scan_workbooks
 from tests.archives import frame, in_file, listed, utc, write_archive
 from tests.comparing import assert_rows, rows_of
 
@@ -193,3 +198,97 @@ def test_ordinary_run_carries_on_from_a_backfill(spark, tmp_path, feed, backfill
     backfill(spark, write_archive(tmp_path / "before", export_files=files[:2], **{feed.table: rows}), stores)
     later = write_archive(tmp_path / "after", export_files=files, **{feed.table: rows})
     assert counts(*archive_loader(spark, later, [feed], stores).run(JULY)) == (1, 0, 1, 0, 3)
+
+
+@pytest.mark.parametrize(
+    ("feed", "field", "versions", "expected"),
+    [
+        (REPLACEMENTS, "motif_rl", [{"motif_rl": "old"}, {}, {}], "old"),
+        (PURCHASES, "city_cb", [{"qty_cb": "9"}, {"city_cb": "first"}, {"city_cb": "skipped"}], "first"),
+        (REGISTER, "client", [{"client": "erased"}, {}, {}], None),
+    ],
+)
+def test_files_named_together_leave_what_they_would_one_by_one(spark, tmp_path, feed, field, versions, expected):
+    rows = [row for n, own in enumerate(versions, 1) for row in in_file(n, {"num_bc": "1", "reference_rl": "1", "imm": "1", **own})]
+    files = [listed(n, "any.xlsx", f"2025-0{n}-01") for n in (1, 2, 3)]
+    archive = write_archive(tmp_path / "archive", export_files=files, **{feed.table: rows})
+
+    def named(*file_ids):
+        return frame(spark, [(feed.name, n) for n in file_ids], "feed string, file_id bigint")
+
+    stores = []
+    for loads in ([named(1, 2, 3)], [named(1), named(2), named(3)]):
+        loader = archive_loader(spark, archive, [feed])
+        loader.run(APRIL, named(3))
+        for own in loads:
+            loader.run(JULY, own)
+        stores.append(loader.store(feed).read())
+    assert stores[0].first()[field] == expected
+    assert_rows(stores[0], rows_of(stores[1]))
+
+
+def test_export_without_amounts_keeps_the_stored_sum(spark, tmp_path):
+    line = {"num_bc": "B", "imm": "1"}
+    archive = write_archive(
+        tmp_path / "archive",
+        export_files=[listed(1, "bc.xlsx", "2025-03-01"), listed(2, "bc.xlsx", "2025-06-01")],
+        purchase_lines=[*in_file(1, {**line, "amount_ht_cb": "10"}), *in_file(2, line, line)],
+    )
+    stores, table = str(tmp_path / "stores"), f"{archive}/{PURCHASES.table}.parquet"
+    archive_loader(spark, archive, [PURCHASES], stores).run(APRIL)
+    pq.write_table(pq.read_table(table).drop(["amount_ht_cb"]), table)
+    loader = archive_loader(spark, archive, [PURCHASES], stores)
+    loader.run(JULY)
+    assert_rows(loader.store(PURCHASES).read().select("n_lines", "amount_ht_sum_cb"), [(2, 10.0)])
+
+
+def test_file_that_vanished_after_the_listing_is_reported(spark, tmp_path):
+    files = frame(spark, [(1, f"{tmp_path}/gone.xlsx")], "file_id bigint, path string")
+    (failure,) = scan_workbooks(files, f"{tmp_path}/scan").failures.collect()
+    assert failure.status == "unreadable" and "FileNotFoundError" in failure.reason
+
+
+def test_keyed_write_without_changes_leaves_the_store_alone(spark, tmp_path):
+    archive = write_archive(
+        tmp_path / "archive", export_files=[listed(1, "parc.xlsx", "2025-03-01")], register_rows=in_file(1, {"imm": "1"})
+    )
+    assert keyed_table_write(spark, archive, [APRIL], f"{tmp_path}/store").count() == 1
+    before = files_under(tmp_path / "store")
+    assert keyed_table_write(spark, archive, [JULY], f"{tmp_path}/store").isEmpty()
+    assert files_under(tmp_path / "store") == before
+
+
+def test_catching_up_scans_the_feed_table_once(loader, monkeypatch):
+    scans, raw = [], Archive.raw
+    monkeypatch.setattr(Archive, "raw", lambda tables, feed: scans.append(feed) or raw(tables, feed))
+    assert catch_up(loader, [APRIL, utc("2025-05-01"), JULY]).read().count() == 3
+    assert scans == [CONTRACTS]
+
+
+def test_wider_date_rules_rewrite_only_the_documents_that_they_change(spark, tmp_path):
+    archive = write_archive(
+        tmp_path / "archive",
+        export_files=[listed(1, "ds bc cp parc sin.xlsx", "2025-03-01")],
+        service_lines=in_file(
+            1,
+            *({"nds_ds": "D", "imm": "1", "date_ds": day} for day in ("20240304 10:30", "4 Février 2024", "5/3/2024")),
+            {"nds_ds": "D", "date_ds": "20240305"},
+            *({"nds_ds": "same", "imm": "1", "date_ds": day} for day in ("4 fevrier 2024", "20240230", "4/3/98", "00045355")),
+        ),
+        purchase_lines=in_file(
+            1,
+            {"num_bc": "B", "imm": "1", "invoice_date_cb": "20240304"},
+            *({"num_bc": "same", "imm": "1", "date_cb": day} for day in ("4/3/2024", "20240305")),
+        ),
+        contract_rows=in_file(1, {"imm": "1", "date_fin_cp": "1/1/2024"}, {"imm": "1", "date_fin_cp": "20260101", "client": "later"}),
+        register_rows=in_file(1, {"imm": "1", "date_mec": "1998-05-06"}, {"imm": "2", "date_mec": "1989-12-31"}),
+        claim_rows=in_file(1, {"imm": "1", "date_sin": "1/6/2024", "date_declaration": "20240101"}, {"imm": "1", "date_sin": "1/3/2024"}),
+    )
+    repaired = recover_stored_dates(spark, archive, output=f"{tmp_path}/stores")
+    assert_rows(
+        repaired.selectExpr("feed", "doc_id", "old_sig = new_sig", "n_recovered"),
+        [("ds", "D", False, 2), ("cb", "B", True, 1), ("cp", "1", False, 1), ("parc", "1", False, 1), ("sin", "1", False, 0)],
+    )
+    assert DocumentStore(spark, f"{tmp_path}/stores/cp").read().first().client == "later"
+    reports = json.loads((tmp_path / "stores/repair.json").read_text())
+    assert [(own["inserted"], own["updated"], own["skipped"]) for own in reports if own["feed"] == "cb"] == [(0, 1, 1)]
