@@ -34,10 +34,11 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove long lines that five documents share from all but one. A document that loses every line stays, empty."""
+    """Remove long lines that five documents share from all but one, and drop documents that this leaves blank."""
     row = scratch_name()
     rewritten = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias(row)))
-    return _recounted(rewritten.select(F.col(row).withField("text", F.col("text")).alias(row)).select(f"{row}.*"))
+    kept = rewritten.where(r"n_dropped = 0 OR text RLIKE r'\S'")
+    return _recounted(kept.select(F.col(row).withField("text", F.col("text")).alias(row)).select(f"{row}.*"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ def stages(spark, tmp_path_factory):
         *((n, f"{prose(n, 20)} vexjaw {prose(n + 1000, 20)} zqwibble {prose(n + 2000, 5)}") for n in range(40)),
         *((n, prose(n, 60)) for n in range(40, 160)),
         *((n, f"{prose(n, 60)}\n{FOOTER}") for n in range(200, 206)),
+        (199, f"{FOOTER}\n "),
         *[(300, ORIGINAL), (301, ORIGINAL), (302, f"{ORIGINAL} and more")],
         *[(400, f"{prose(400, 60)} {ITEM}"), (401, ITEM)],
         *odd_documents(),
@@ -43,7 +44,7 @@ def stages(spark, tmp_path_factory):
     ("stage", "gone", "rewritten"),
     [
         (1, range(40), {}),
-        (2, [], {n: prose(n, 60) for n in range(200, 205)}),
+        (2, [199], {n: prose(n, 60) for n in range(200, 205)}),
         (3, [301, 302, 8999], {}),
         (4, [401], {400: f"{prose(400, 60)} "}),
     ],
