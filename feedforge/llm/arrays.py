@@ -74,7 +74,8 @@ def unpack(values: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]
 def pack(flat: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The reverse of ``unpack``."""
     offsets = pa.array(bounds * flat.itemsize).cast(pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(flat))])
+    data = pa.py_buffer(np.ascontiguousarray(flat))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
 def nest(flat: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:

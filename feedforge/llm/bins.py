@@ -38,7 +38,7 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
 
 
 class _Market:
-    """What the underfull bins have to exchange: for each weight, the emptiest bin with one or two items of that weight."""
+    """For each weight, the underfull bins that have one or two items of that weight to exchange, emptiest first."""
 
     def __init__(self, bins: list[list[int]], sizes: list[int], capacity: int) -> None:
         self.bins, self.sizes, self.capacity = bins, sizes, capacity

@@ -109,7 +109,7 @@ def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.n
 def _feature_numbers(vocabulary: pa.StringArray, features: list[pa.StringArray]) -> np.ndarray:
     """For each kind of feature and each word, the position of its weight; the last position if it has none."""
     sizes = np.cumsum([0, *map(len, features)])
-    found = (pc.add(pc.index_in(own, known), first) for own, known, first in zip(word_features(vocabulary), features, sizes))
+    found = map(pc.add, map(pc.index_in, word_features(vocabulary), features), sizes)
     return np.stack([numbers.fill_null(sizes[-1]).to_numpy() for numbers in found])
 
 

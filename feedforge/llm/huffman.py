@@ -102,7 +102,9 @@ class CanonicalCode:
             here += self._length_at.take(entries)
         return ids
 
-    def decode(self, data: np.ndarray, byte_bounds: np.ndarray, checkpoints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def decode(
+        self, data: np.ndarray, byte_bounds: np.ndarray, checkpoints: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
         """The reverse of ``encode``, for rows of ids with the given ``bounds``."""
         _, rows, firsts = self._blocks(bounds)
         return self.decode_blocks(data, 8 * byte_bounds[rows] + checkpoints, np.diff(firsts, append=bounds[-1]))

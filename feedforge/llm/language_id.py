@@ -38,7 +38,7 @@ MAX_LANGUAGES = 200
 _HASH_BITS = 16
 # Trigrams overlap and words repeat, so a text counts as fewer independent observations, and never more than this.
 _MOST_OBSERVATIONS = 60
-# What is believed of a declared language or a country's suffix before any page is seen, and how many pages that is worth.
+# The trust in a declared language or a country's suffix before any page is seen, and how many pages it is worth.
 _PRIOR_TRUST, _PRIOR_PAGES = 0.8, 20
 
 # The main language of some countries, by the suffixes of their addresses.
@@ -95,7 +95,8 @@ class TextModel:
         totals = np.column_stack([row_sums(own[hashes].astype(np.float64), bounds) for own in self.log_probabilities])
         totals /= 3 + np.diff(bounds)[:, None] / _MOST_OBSERVATIONS
         totals -= totals.max(axis=1, keepdims=True)
-        return records(has_text=np.diff(bounds) > 0, text=nest(totals.ravel(), np.arange(len(bounds)) * totals.shape[1]))
+        likelihoods = nest(totals.ravel(), np.arange(len(bounds)) * len(self.languages))
+        return records(has_text=np.diff(bounds) > 0, text=likelihoods)
 
 
 def fit_text_model(docs: DataFrame) -> TextModel:
@@ -141,12 +142,13 @@ def _normalized(weights: str) -> str:
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """All that is needed of a page, read in the only pass over its markup."""
     declared = (f"nullif(lower(regexp_extract(html, {literal(pattern)})), '')" for pattern in _DECLARATIONS)
+    score = text_function(share(pages.sparkSession, model), "has_text BOOLEAN, text ARRAY<DOUBLE>")
     read = pages.select(
         "page_id",
         F.expr(f"nullif(rtrim('.', substring_index(substring_index({host_of('url')}, '@', -1), ':', 1)), '') AS host"),
         F.expr(f"coalesce({', '.join(declared)}) AS declared_lang"),
         F.expr(f"nullif(lower(regexp_extract({path_of('url')}, {literal(_PATH_CODE)})), '') AS path_lang"),
-        text_function(share(pages.sparkSession, model), "has_text BOOLEAN, text ARRAY<DOUBLE>")(whole_text("html")).alias("read"),
+        score(whole_text("html")).alias("read"),
     )
     return read.selectExpr(
         "* EXCEPT (read)",
@@ -169,7 +171,8 @@ def _with_host_votes(evidence: DataFrame, n_languages: int) -> DataFrame:
     suffixes = stage(_tally(domains, ["suffix"], "domain_votes", n_languages, "suffix_votes"), "suffix-votes")
 
     def inherit(rows: DataFrame, parents: DataFrame, key: str, row_id: str) -> DataFrame:
-        handed = parents.selectExpr(key, "n_rows AS n_children", *(name for name in parents.columns if name.endswith("_votes")))
+        votes = [name for name in parents.columns if name.endswith("_votes")]
+        handed = parents.selectExpr(key, "n_rows AS n_children", *votes)
         return salted_join(rows, handed, [key], "n_children", row_id).drop("n_children")
 
     hosts = stage(inherit(hosts, inherit(domains, suffixes, "suffix", "domain"), "domain", "host"), "host-priors")
@@ -220,7 +223,8 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
         rows = rows.join(F.broadcast(_hint_likelihoods(evidence, hint, languages)), hint, "left")
     hinted = " + ".join(f"coalesce({hint}_says[n], 0)" for hint in _HINTS)
     rows = rows.selectExpr("*", f"{_prior(evidence, languages, smoothing)} AS prior")
-    fused = rows.selectExpr("*", f"{_normalized(f'transform(prior, (p, n) -> p * exp(text[n] + {hinted}))')} AS posterior")
+    posterior = _normalized(f"transform(prior, (p, n) -> p * exp(text[n] + {hinted}))")
+    fused = rows.selectExpr("*", f"{posterior} AS posterior")
 
     def likeliest(weights: str) -> str:
         return f"element_at({text_array(languages)}, int(array_position({weights}, array_max({weights}))))"

@@ -78,7 +78,8 @@ class LineIndex:
         tally = summarize(per_document, ["line_hash"], n_docs="count(*)", n_lines="sum(n_lines)", keeper="max(doc_id)")
         tally = self._read(self._write(tally.withColumn("keeper", F.col("keeper").cast("bigint"))))
         unseen = reduce(lambda rest, run: rest.join(run.hint("merge"), "line_hash", "left_anti"), self._runs(), tally)
-        run = self._write(tally.drop("keeper").join(unseen.select("line_hash", "keeper").hint("merge"), "line_hash", "left"))
+        keepers = unseen.select("line_hash", "keeper").hint("merge")
+        run = self._write(tally.drop("keeper").join(keepers, "line_hash", "left"))
 
         levels = [list(level) for level in self.levels] + [[]]
         for level in levels:
@@ -121,8 +122,10 @@ def hash_lines(docs: DataFrame, min_length: int = 40) -> DataFrame:
     A line's key is the line without ASCII white space at its ends and with A-Z lower-cased.
     ``min_length`` counts the key's code points.
     """
-    lines = docs.selectExpr(f"{ROW_KEY} AS row_key", "text").selectExpr("row_key", f"posexplode({_LINES}) AS (line_no, line)")
-    long = lines.selectExpr("row_key", "line_no", f"btrim(line, {_PADDING}) AS line").where(f"length(line) >= {min_length}")
+    keyed = docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
+    lines = keyed.selectExpr("row_key", f"posexplode({_LINES}) AS (line_no, line)")
+    stripped = lines.selectExpr("row_key", "line_no", f"btrim(line, {_PADDING}) AS line")
+    long = stripped.where(f"length(line) >= {min_length}")
     return long.selectExpr("row_key", "row_key.doc_id", "line_no", f"unhex(md5({lower_ascii('line')})) AS line_hash")
 
 

@@ -27,6 +27,7 @@ SHARD_COMPONENTS = 1 << 20
 BLOCK_COMPONENTS = 1 << 22
 
 _QUERIES_PER_BATCH = 2048
+_INDEX = "n_dimensions BIGINT, n_rows BIGINT, effort BIGINT, forest BINARY"
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def build_index(
 
     shard = f"pmod(xxhash64(vec_id), {n_rows * n_dimensions // shard_components + 1}) AS shard"
     shards = _one_per_id(vectors, n_dimensions).selectExpr("*", shard).groupBy("shard")
-    return stage(shards.applyInArrow(grow, "n_dimensions BIGINT, n_rows BIGINT, effort BIGINT, forest BINARY"), "forests")
+    return stage(shards.applyInArrow(grow, _INDEX), "forests")
 
 
 def _search_block(index: DataFrame, block: pa.Table, k: int, exhaustive: bool) -> DataFrame:
@@ -104,7 +105,11 @@ def _search_block(index: DataFrame, block: pa.Table, k: int, exhaustive: bool) -
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 20, exhaustive: bool = False, block_components: int = BLOCK_COMPONENTS
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    exhaustive: bool = False,
+    block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """For each query, the ``k`` indexed rows found with the largest inner product, but for the row with its own id.
 
@@ -119,7 +124,8 @@ def nearest_neighbours(
     n_blocks = queries.count() * n_dimensions // block_components + 1
     dealt = _one_per_id(queries, n_dimensions).selectExpr("*", f"pmod(xxhash64(vec_id), {n_blocks}) AS block")
     blocks = stage(dealt.repartition("block"), "queries", ["block"])
-    return union_all(_search_block(index, blocks.where(f"block = {n}").toArrow(), k, exhaustive) for n in range(n_blocks))
+    one_by_one = (blocks.where(f"block = {number}").toArrow() for number in range(n_blocks))
+    return union_all(_search_block(index, block, k, exhaustive) for block in one_by_one)
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, k: int = 20) -> float:

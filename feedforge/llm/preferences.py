@@ -31,8 +31,8 @@ class ChatTemplate:
 
     def render(self, turns: str) -> str:
         """The text of an array of turns."""
-        parts = f"{literal(self.before_role)}, t.role, {literal(self.after_role)}, t.text, {literal(self.end + self.between)}"
-        return f"array_join(transform({turns}, t -> concat({parts})), '')"
+        opening, middle, closing = map(literal, (self.before_role, self.after_role, self.end + self.between))
+        return f"array_join(transform({turns}, t -> concat({opening}, t.role, {middle}, t.text, {closing})), '')"
 
     def mask(self, turns: str) -> str:
         """The trained spans of that text. They come from lengths, so markers inside a turn cannot move them."""
@@ -47,7 +47,9 @@ class ChatTemplate:
 
 def _turns(rows: DataFrame, side: str, page_turns: int) -> DataFrame:
     known = rows.where("conv_id IS NOT NULL AND turn IS NOT NULL")
-    said = known.selectExpr("conv_id", "bigint(turn) AS turn", "coalesce(string(role), 'unknown') AS role", f"{whole_text()} AS text")
+    said = known.selectExpr(
+        "conv_id", "bigint(turn) AS turn", "coalesce(string(role), 'unknown') AS role", f"{whole_text()} AS text"
+    )
     return said.selectExpr("*", f"floor(turn / {page_turns}) AS page", f"'{side}' AS side")
 
 

@@ -25,7 +25,7 @@ def _even_bounds(n_vectors: int, level: int) -> np.ndarray:
 
 
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Add a dimension that brings all to length 1, so the largest inner product is the nearest (Bachrach et al., 2014)."""
+    """Add a dimension that makes all lengths 1, so that nearness is inner product (Bachrach et al., 2014)."""
     scaled = vectors / np.abs(vectors).max()
     squares = (scaled * scaled).sum(axis=1)
     return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / math.sqrt(squares.max())
@@ -72,7 +72,8 @@ class Forest:
             middles = _even_bounds(len(points), level + 1)[1::2]
             splits[tree, 1 << level : 2 << level] = (along[order[middles - 1]] + along[order[middles]]) / 2
             members[tree] = members[tree, order]
-        return cls(vectors, ids[np.lexsort((ids, which.ravel()))], bounds_of(n_ids), directions, splits, members, splits.size)
+        by_vector = ids[np.lexsort((ids, which.ravel()))]
+        return cls(vectors, by_vector, bounds_of(n_ids), directions, splits, members, splits.size)
 
     def to_bytes(self) -> bytes:
         narrow, buffer = self.vectors.astype(np.float32), io.BytesIO()

@@ -44,7 +44,8 @@ def reference_sql(job: str) -> str:
 
 def toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
     """The model of the corpus's labels that are not held out."""
-    return fit_on_labels(read_table(spark, corpus, "documents"), read_table(spark, corpus, "labels").where(f"NOT {HELD_OUT}"))
+    labels = read_table(spark, corpus, "labels").where(f"NOT {HELD_OUT}")
+    return fit_on_labels(read_table(spark, corpus, "documents"), labels)
 
 
 def repeated_lines(spark: SparkSession, corpus: str) -> DataFrame:
@@ -63,7 +64,8 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
 
 def page_languages(spark: SparkSession, corpus: str) -> DataFrame:
     """The language of each web page, among those that the documents are labelled with."""
-    return identify_languages(read_table(spark, corpus, "pages"), fit_text_model(read_table(spark, corpus, "documents")))
+    model = fit_text_model(read_table(spark, corpus, "documents"))
+    return identify_languages(read_table(spark, corpus, "pages"), model)
 
 
 def token_store(spark: SparkSession, corpus: str, output: str | None = None) -> DataFrame:
@@ -99,7 +101,8 @@ def packed_sequences(spark: SparkSession, corpus: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
     """How many words of each document lie in passages of test items, and of which items."""
-    return find_contamination(read_table(spark, corpus, "documents"), read_table(spark, corpus, "benchmark")).selectExpr(
+    found = find_contamination(read_table(spark, corpus, "documents"), read_table(spark, corpus, "benchmark"))
+    return found.selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

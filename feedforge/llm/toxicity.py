@@ -35,7 +35,7 @@ _SCORED = "score DOUBLE, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT, probabil
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text: 1, how unlikely it is that its likeliest words are all clean, and the toxic words in its worst passage."""
+    """Per text: 1, the surprise if its likeliest words were all clean, and the toxic words in its worst passage."""
     likely = np.flatnonzero(marginals > 1e-3)
     texts = np.searchsorted(bounds, likely, "right") - 1
     before = np.append(0, np.cumsum(marginals[likely]))
@@ -106,7 +106,8 @@ def blame_words(words: Words, toxic: np.ndarray) -> np.ndarray:
     text_of = owners(words.bounds)
     in_toxic = toxic[text_of]
     counted = _in_new_context(words, in_toxic)
-    n_toxic, n_clean = (np.bincount(words.codes[counted & own], minlength=len(words.vocabulary)) for own in (in_toxic, ~in_toxic))
+    n_toxic = np.bincount(words.codes[counted & in_toxic], minlength=len(words.vocabulary))
+    n_clean = np.bincount(words.codes[counted & ~in_toxic], minlength=len(words.vocabulary))
     if not n_toxic.any() or not n_clean.any():
         return np.zeros(len(words.codes), bool)
     chance = n_toxic.sum() / (n_toxic.sum() + n_clean.sum())
@@ -162,7 +163,8 @@ def fit_on_spans(
     rows = rows.selectExpr("*", "coalesce(array_size(spans) > 0, false) AS toxic")
     drawn = _draw(rows, max_docs, max_bytes)
     words, toxic = Words.of(drawn["text"].combine_chunks(), NOT_SPACE_OR_PUNCTUATION), drawn["toxic"].to_numpy()
-    return ToxicityModel.fit(words, words.touched_by(drawn["spans"].combine_chunks()), toxic, _odds_correction(rows, toxic))
+    tagged = words.touched_by(drawn["spans"].combine_chunks())
+    return ToxicityModel.fit(words, tagged, toxic, _odds_correction(rows, toxic))
 
 
 def fit_on_labels(

@@ -63,9 +63,13 @@ def _prober(spark: SparkSession, blocks: np.ndarray) -> Callable[[Column], Colum
 
 def _canonical(rules: DataFrame) -> DataFrame:
     """One row per ``rule``, written as host and path together, with its ``verdict``."""
-    parts = rules.selectExpr(f"{lower_ascii('host')} AS host", "coalesce(path, '') AS path", "lower(verdict) AS verdict")
+    parts = rules.selectExpr(
+        f"{lower_ascii('host')} AS host", "coalesce(path, '') AS path", "lower(verdict) AS verdict"
+    )
     valid = parts.where("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/') AND verdict IN ('allow', 'block')")
-    shaped = valid.selectExpr("host || path AS rule", "size(split(host, '[.]')) AS n_labels", "length(path) AS n_chars", "verdict")
+    shaped = valid.selectExpr(
+        "host || path AS rule", "size(split(host, '[.]')) AS n_labels", "length(path) AS n_chars", "verdict"
+    )
     return summarize(shaped, ["rule", "n_labels", "n_chars"], verdict="max(verdict)")
 
 

@@ -40,7 +40,9 @@ def by_brute_force(rows, tests, min_words, min_coverage):
     sizes, firsts = set(map(len, windows)), {window[0] for window in windows}
     for doc_id, text in rows:
         own, hit, found = split(text), set(), set()
-        for n, size in ((n, size) for n, word in enumerate(own) if word in firsts for size in sizes if n + size <= len(own)):
+        for n, size in (
+            (n, size) for n, word in enumerate(own) if word in firsts for size in sizes if n + size <= len(own)
+        ):
             if holders := windows.get(tuple(own[n : n + size])):
                 hit.update(range(n, n + size))
                 found |= holders
@@ -62,14 +64,21 @@ def test_findings_are_those_of_a_plain_search(spark, min_words, min_coverage, ma
     chance = random.Random(1)
 
     def babble(least, most):
-        return "".join(chance.choice(["x", "Y", "é"]) + chance.choice([" ", ", ", "_\n"]) for _ in range(chance.randint(least, most)))
+        return "".join(
+            chance.choice(["x", "Y", "é"]) + chance.choice([" ", ", ", "_\n"])
+            for _ in range(chance.randint(least, most))
+        )
 
     tests = [(n, babble(5, 18)) for n in range(25)]
     tests += [tests[0], (30, tests[0][1]), (31, None), (32, "?!"), (33, "Lonely"), (None, "no id"), (34, QUESTION)]
-    rows = [*((n, babble(0, 150)) for n in range(80)), *odd_documents(), (100, "so LONELY. No id"), (101, "no"), (102, "id")]
+    rows = [
+        *((n, babble(0, 150)) for n in range(80)), *odd_documents(), (100, "so LONELY. No id"), (101, "no"), (102, "id")
+    ]
     rows.append((103, f"{prose(7, 250_000)} {QUESTION}"))
     found = find_contamination(documents(spark, rows), items(spark, tests), min_words, min_coverage, max_bytes)
-    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), by_brute_force(rows, tests, min_words, min_coverage))
+    assert_rows(
+        found.select("doc_id", "n_words", "n_hit", "item_ids"), by_brute_force(rows, tests, min_words, min_coverage)
+    )
 
 
 def test_passages_are_cut_out_and_documents_made_of_them_dropped(spark):

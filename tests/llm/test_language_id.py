@@ -43,7 +43,11 @@ def found(spark, model):
     noise = speak("fr", 300)
     cases = [
         ("text against markup", "https://a.big.com/fr/", f"<html lang=fr><p>{speak('de', 60)}"),
-        ("hidden text", None, f"<script>{noise}</script><!-- {noise} --><nav>{noise}</nav><p title='{noise}'>{speak('de', 20)}"),
+        (
+            "hidden text",
+            None,
+            f"<script>{noise}</script><!-- {noise} --><nav>{noise}</nav><p title='{noise}'>{speak('de', 20)}",
+        ),
         ("entities", None, "<p>&eacute;&ccedil; &#231;&eacute; &eacute;&eacute;"),
         ("declared", None, "<HTML class=x xml:lang='DE-at'>"),
         ("declared in meta", None, '<meta content="fr" http-equiv="Content-Language">'),
@@ -94,7 +98,9 @@ def test_own_vote_is_no_prior(found):
 
 
 def test_ties_go_to_the_first_language_and_no_pages_give_no_rows(spark, model):
-    assert_rows(identify_languages(pages(spark, [("a", None, None)]), model).select("lang", "probability"), [("de", 0.333333)])
+    assert_rows(
+        identify_languages(pages(spark, [("a", None, None)]), model).select("lang", "probability"), [("de", 0.333333)]
+    )
     assert identify_languages(pages(spark, []), model).isEmpty()
 
 

@@ -36,7 +36,9 @@ def by_brute_force(rows):
 @pytest.mark.parametrize("n_batches", [1, 5])
 def test_result_is_that_of_a_plain_count_whatever_the_batches(spark, n_batches):
     chance = random.Random(1)
-    pool = [prose(n, 12) for n in range(60)] + ["", "short", "é" * 39, "é" * 40, "É" * 40, f" {FOOTER.upper()}\r", FOOTER]
+    pool = [prose(n, 12) for n in range(60)] + [
+        "", "short", "é" * 39, "é" * 40, "É" * 40, f" {FOOTER.upper()}\r", FOOTER
+    ]
     rows = [(n, "\n".join(chance.choices(pool, k=4))) for n in range(-10, 80)]
     rows += [*odd_documents(), (None, FOOTER), *[(500, f"{FOOTER}\n{FOOTER}\n{'x' * 50}")] * 6]
     result = drop_repeated_lines(documents(spark, rows), n_batches=n_batches)

@@ -14,7 +14,9 @@ from tests.llm.corpora import with_clashing_columns
 
 def embeddings(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
-    return with_clashing_columns(spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)))
+    return with_clashing_columns(
+        spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+    )
 
 
 def clustered(count):
@@ -31,11 +33,17 @@ def test_recall_over_many_shards_and_blocks_with_exact_scores(spark):
 
     products = vectors.astype(float) @ vectors.astype(float).T
     np.fill_diagonal(products, -np.inf)
-    true = [(q, rank, int(v), products[q, v]) for q in range(0, 4000, 20) for rank, v in enumerate(np.argsort(-products[q])[:20], 1)]
+    true = [
+        (q, rank, int(v), products[q, v])
+        for q in range(0, 4000, 20)
+        for rank, v in enumerate(np.argsort(-products[q])[:20], 1)
+    ]
     assert_rows(nearest_neighbours(index, queries, exhaustive=True), true)
     found = rows_of(nearest_neighbours(index, queries, block_components=2000))
     recall = len({(q, v) for q, _, v, _ in found} & {(q, v) for q, _, v, _ in true}) / len(true)
-    assert len(found) == len(true) and all(score == pytest.approx(products[q, v], rel=1e-12) for q, _, v, score in found)
+    assert len(found) == len(true) and all(
+        score == pytest.approx(products[q, v], rel=1e-12) for q, _, v, score in found
+    )
     assert recall >= 0.9 and measure_recall(index, queries) == pytest.approx(recall)
 
 

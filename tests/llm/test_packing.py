@@ -72,7 +72,9 @@ def test_pieces_are_the_documents_and_fill_their_sequences_without_gaps(spark):
         ids = [*token_ids(text), 2]
         ends = range(len(ids) % 128 or 128, len(ids) + 1, 128)
         expected += [(doc_id, n, max(end - 128, 0), ids[max(end - 128, 0) : end]) for n, end in enumerate(ends)]
-    assert_rows([(row.doc_id, row.piece, row.start, np.frombuffer(row.ids, ID_TYPE).tolist()) for row in pieces], expected)
+    assert_rows(
+        [(row.doc_id, row.piece, row.start, np.frombuffer(row.ids, ID_TYPE).tolist()) for row in pieces], expected
+    )
     assert all(len(row.ids) == 4 * row.length for row in pieces)
     assert_gapless(pieces, 128)
 

@@ -15,7 +15,9 @@ FOOTER, ITEM, ORIGINAL = prose(501, 55), prose(502, 20), prose(503, 200)
 
 
 def write_corpus(spark, folder, rows, labels):
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(f"{folder}/documents.parquet")
+    documents(spark, rows).withColumn(
+        "n_chars", F.length("text").cast("bigint")
+    ).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

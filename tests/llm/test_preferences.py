@@ -28,7 +28,9 @@ def trained(row, side):
 def test_common_turns_become_the_prompt_and_replies_are_masked(spark):
     common = [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi")]
     later = [(1, 3, "user", "Bye"), (1, 4, "assistant", "é\U0001f697<|im_end|>")]
-    result = formatted(spark, [*common, (1, 2, "assistant", "Hello"), *later], [*common, (1, 2, "assistant", "No"), later[0]])
+    result = formatted(
+        spark, [*common, (1, 2, "assistant", "Hello"), *later], [*common, (1, 2, "assistant", "No"), later[0]]
+    )
     (row,) = result.collect()
     assert row.prompt == "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\nHi<|im_end|>\n"
     assert row.rejected == "<|im_start|>assistant\nNo<|im_end|>\n<|im_start|>user\nBye<|im_end|>\n"
@@ -53,15 +55,26 @@ def test_pages_join_up_to_the_result_of_a_plain_comparison(spark, page_turns):
     for conv_id, pair in enumerate(pairs):
         pages = [row for row in rows if row.conv_id == conv_id]
         n = len(list(takewhile(lambda both: both[0] == both[1], zip(*pair))))
-        assert (sum(page.n_prompt_turns for page in pages), "".join(page.prompt for page in pages)) == (n, render(pair[0][:n]))
+        assert (
+            sum(page.n_prompt_turns for page in pages), "".join(page.prompt for page in pages)
+        ) == (n, render(pair[0][:n]))
         for side, turns in zip(("chosen", "rejected"), pair):
             assert "".join(page[side] for page in pages) == render(turns[n:])
-            assert [text for page in pages for text in trained(page, side)] == [f"{text}$" for role, text in turns[n:] if role == "bot"]
+            assert [text for page in pages for text in trained(page, side)] == [
+                f"{text}$" for role, text in turns[n:] if role == "bot"
+            ]
 
 
 def test_odd_rows(spark):
     long = "x" * 2_000_000
-    both = [(1, 5, None, None), (1, 5, None, ""), (2, 0, "me", "b"), (2, 0, "bot", "a"), (None, 0, "me", "a"), (2, None, "me", "a")]
+    both = [
+        (1, 5, None, None),
+        (1, 5, None, ""),
+        (2, 0, "me", "b"),
+        (2, 0, "bot", "a"),
+        (None, 0, "me", "a"),
+        (2, None, "me", "a"),
+    ]
     result = formatted(spark, [*both, *both, (3, 0, "bot", long)], [*both, (4, 0, "me", "a")], PLAIN)
     assert_rows(
         result.select("conv_id", "prompt", "chosen", "rejected", "usable"),

@@ -31,7 +31,9 @@ def test_toxicity_on_held_out_labels(spark, sample):
     scored = queries.toxicity_scores(spark, sample).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     for label, least in ((0, 0.95), (1, 0.8)):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) >= least
+        assert np.mean(
+            [row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        ) >= least
 
 
 def test_text_of_pages_agrees_with_their_declared_language(spark, sample):

@@ -22,7 +22,13 @@ from feedforge.llm.tokenizing import ID_TYPE, TextEncoder, default_tokenizer
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_documents, prose, token_ids
 
-FRAGMENTS = [*" \n\t\r.,'!|<_aZé×÷ß1\x00\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000漢Ωж\u0301", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r.,'!|<_aZé×÷ß1\x00\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000漢Ωж\u0301",
+    "'s",
+    "'ll",
+    " the",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")

@@ -62,7 +62,9 @@ def test_held_out_texts_are_told_apart(spark, model):
 def test_offsets_count_code_points_and_reach_the_end_of_a_very_long_text(spark, model):
     texts = ["é漢 \U0001f697 abc VEXJAW, def", f"{prose(5, 300_000)} zqwibble ab zyxworms"]
     for row in score_toxicity(documents(spark, enumerate(texts)), model).collect():
-        assert [row.text[span.start : span.end] for span in row.spans] == [["VEXJAW"], ["zqwibble", "zyxworms"]][row.doc_id]
+        assert [
+            row.text[span.start : span.end] for span in row.spans
+        ] == [["VEXJAW"], ["zqwibble", "zyxworms"]][row.doc_id]
         assert row.score > 0.5
 
 

@@ -55,14 +55,20 @@ def test_verdicts_are_exact_however_many_false_positives(spark, max_filter_bytes
     chance = random.Random(1)
 
     def place():
-        return ".".join(chance.choices("abcde", k=chance.randint(2, 4))), "/" + "".join(chance.choices("xyz/", k=chance.randint(1, 4)))
+        return ".".join(
+            chance.choices("abcde", k=chance.randint(2, 4))
+        ), "/" + "".join(chance.choices("xyz/", k=chance.randint(1, 4)))
 
     rules = {place(): chance.choice(["allow", "block"]) for _ in range(400)}
     urls = ["HTTP://{}{}?x".format(*place()).replace("a", "A") for _ in range(500)]
     expected = []
     for page_id, url in enumerate(urls):
         host, path = map(ascii_lower, re.search("://([^/]*)([^?]*)", url).groups())
-        fits = [(len(h + p), len(h), h + p, own) for (h, p), own in rules.items() if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fits = [
+            (len(h + p), len(h), h + p, own)
+            for (h, p), own in rules.items()
+            if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         expected.append((page_id, host, path, *max(fits, default=(None, "allow"))[-2:]))
     listed = [(*rule, verdict) for rule, verdict in rules.items()]
     assert_rows(judged(spark, enumerate(urls), listed, max_filter_bytes=max_filter_bytes), expected)
