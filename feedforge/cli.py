@@ -146,7 +146,8 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
-    changes_since(existing_store(spark, options.stores, feed_named(options.feed)), options.since).write.parquet(options.output)
+    store = existing_store(spark, options.stores, feed_named(options.feed))
+    changes_since(store, options.since).write.parquet(options.output)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:

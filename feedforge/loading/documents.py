@@ -44,7 +44,9 @@ from feedforge.session import materialize_and_measure
 def _origin(made_from: Mapping[str, Sequence[str]]) -> tuple[str, ...]:
     """A document's file, and its ``absent`` fields: the sheet's unbound columns and what is made from those alone."""
     unmade = {name: f"size(array_except({text_array(columns)}, unbound)) = 0" for name, columns in made_from.items()}
-    absent = ["unbound", "transform(unbound, _name -> concat(_name, '_norm'))", *([names_where(unmade)] if unmade else [])]
+    absent = ["unbound", "transform(unbound, _name -> concat(_name, '_norm'))"]
+    if unmade:
+        absent.append(names_where(unmade))
     return "file_id", "modified_time", f"concat({', '.join(absent)}) AS absent"
 
 

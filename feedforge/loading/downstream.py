@@ -90,7 +90,9 @@ def publish_tables(
     readers |= {f"{name}_lines": store.lines for name, store in opened.items() if store.has_lines}
     root, edition = Folder(spark, folder).uri, uuid.uuid4().hex
     locations = {name: f"{root}/{name}/{edition}" for name in readers}
-    written = concurrently(spark, lambda name: _write_checked(readers[name]().drop(*_PROVENANCE), locations[name]), readers)
+    written = concurrently(
+        spark, lambda name: _write_checked(readers[name]().drop(*_PROVENANCE), locations[name]), readers
+    )
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(root)}")
     for name, rows in zip(readers, written):
@@ -107,7 +109,8 @@ def changes_since(store: DocumentStore, run_time: datetime) -> DataFrame:
     now, then = store.read().drop(*_PROVENANCE), store.before_run(run_time).read()
     then = union_all([now.limit(0), *([] if then is None else [then])])
     fields = ", ".join(name for name in now.columns if name != "doc_id")
-    old, new = then.selectExpr("doc_id", f"struct({fields}) AS old"), now.selectExpr("doc_id", f"struct({fields}) AS new")
+    old = then.selectExpr("doc_id", f"struct({fields}) AS old")
+    new = now.selectExpr("doc_id", f"struct({fields}) AS new")
     operation = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS operation"
     return old.join(new, "doc_id", "full").where("old IS DISTINCT FROM new").selectExpr("doc_id", operation, "new.*")
 

@@ -87,11 +87,12 @@ class Loader:
         return self.load(chosen, run_time, dry_run)
 
     def open_runs(self, run_times: Sequence[datetime]) -> Iterator[Chosen]:
-        """For each of the runs in turn, each folder's newest export of each feed. They are picked and staged together."""
+        """For each run in turn, each folder's newest export of each feed. All are picked and staged together."""
         each = (pick_files(self.source.listing, self.feeds, before).drop("n_accepted") for before in run_times)
         picked = materialize(union_all(picks.selectExpr("*", f"{run} AS run") for run, picks in enumerate(each)))
         by_run = [picked.where(f"run = {run}").drop("run") for run in range(len(run_times))]
-        return map(Chosen, by_run, self.source.stage_runs([own.where("file_id IS NOT NULL") for own in by_run], self.feeds))
+        staged = self.source.stage_runs([picks.where("file_id IS NOT NULL") for picks in by_run], self.feeds)
+        return map(Chosen, by_run, staged)
 
     def open_named(self, files: DataFrame) -> Chosen:
         """Stage ``files``, one row per ``feed`` and ``file_id``, whatever their names and times.
@@ -152,7 +153,9 @@ class _FeedRun:
     def _incoming(self, survivors: DataFrame | None) -> Nested:
         """The incoming documents. If files count in turn, each document sums up what its versions would do."""
         batch = self.shape.build(self.chosen.staged.rows(self.feed), self.feed, per_file=self.chosen.in_turn)
-        carriers = fold_versions(survivors, batch.carriers, self.shape.policy) if self.chosen.in_turn else batch.carriers
+        carriers = batch.carriers
+        if self.chosen.in_turn:
+            carriers = fold_versions(survivors, carriers, self.shape.policy)
         return replace(batch, carriers=carriers.drop("modified_time"))
 
     def _purge(self) -> tuple[DataFrame | None, DataFrame | None]:

@@ -38,24 +38,25 @@ class DocumentStore(KeyedStore):
         """``doc_id``, ``line_no`` and the fields of each line of the current documents ``where`` a condition holds."""
         wanted = self._current().where(where).select("doc_id", _LINES_AT, "n_lines")
         written = self.spark.read.parquet(f"{self.path}/lines")
-        return salted_lookup(written, wanted, ["doc_id"], "n_lines", "line_no", "left_semi", [_LINES_AT]).drop(_LINES_AT)
+        current = salted_lookup(written, wanted, ["doc_id"], "n_lines", "line_no", "left_semi", [_LINES_AT])
+        return current.drop(_LINES_AT)
 
     def stage_documents(self, batch: Nested) -> Part:
         """Write documents and their lines without making them count."""
         if not batch.has_lines:
             return self.stage(batch.documents)
         batch = replace(batch, carriers=write_table(batch.carriers, job_folder(self.spark, "orders")))
-        name = f"w{uuid.uuid4().hex}"
+        name, lines = f"w{uuid.uuid4().hex}", batch.lines.select("doc_id", "line_no", "line.*")
         part, _ = together(
             self.spark,
             lambda: self.stage(batch.documents.selectExpr("*", f"'{name}' AS {_LINES_AT}")),
-            lambda: batch.lines.select("doc_id", "line_no", "line.*").write.parquet(f"{self.path}/lines/{_LINES_AT}={name}"),
+            lambda: lines.write.parquet(f"{self.path}/lines/{_LINES_AT}={name}"),
         )
         return part
 
     def before_run(self, run_time: datetime) -> DocumentStore:
         """The store, for reading, as it was before the runs at or after ``run_time``."""
         earlier = copy(self)
-        while "run_time" in earlier.head.note and datetime.fromisoformat(earlier.head.note["run_time"]) >= as_utc(run_time):
+        while (ran := earlier.head.note.get("run_time")) and datetime.fromisoformat(ran) >= as_utc(run_time):
             earlier.head = self._commit(earlier.head.version - 1)
         return earlier

@@ -26,7 +26,9 @@ def _patterns(keys: DataFrame, key: str, node: str) -> DataFrame:
     hashed = letters.selectExpr("*", "xxhash64(position, letter) AS head", "xxhash64(size - position, letter) AS tail")
     running = "OVER (PARTITION BY node ORDER BY position {} ROWS UNBOUNDED PRECEDING)"
     sides = hashed.selectExpr(
-        "*", f"bit_xor(head) {running.format('ASC')} ^ head AS before", f"bit_xor(tail) {running.format('DESC')} AS onward"
+        "*",
+        f"bit_xor(head) {running.format('ASC')} ^ head AS before",
+        f"bit_xor(tail) {running.format('DESC')} AS onward",
     )
     afters = "explode(IF(letter IS NULL, array(onward), array(onward, onward ^ tail))) AS after"
     return sides.selectExpr(f"node AS {node}", "before", afters).selectExpr(node, "struct(before, after) AS pattern")

@@ -88,7 +88,8 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
         if not found["unsettled"]:
             return neighbourhoods.select("node", "component")
         lowest = neighbourhoods.selectExpr("node AS other", "component", "degree")
-        downward = salted_join(stars, lowest, ["other"], "degree", "node", "inner").selectExpr("node", "component AS other")
+        joined = salted_join(stars, lowest, ["other"], "degree", "node", "inner")
+        downward = joined.selectExpr("node", "component AS other")
 
 
 def trace_roots(links: DataFrame) -> DataFrame:

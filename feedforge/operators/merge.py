@@ -141,7 +141,9 @@ def _written_value(name: str, stored: DataFrame, batch: DataFrame, policy: Merge
 
 def _forced(stored: DataFrame, batch: DataFrame, policy: MergePolicy) -> str:
     """Whether a document is written although its signature is the stored one."""
-    news = (f"NOT {_written_value(name, stored, batch, policy)} <=> {_old(stored, name)}" for name in policy.also_compared)
+    news = (
+        f"NOT {_written_value(name, stored, batch, policy)} <=> {_old(stored, name)}" for name in policy.also_compared
+    )
     return " OR ".join(["rewrite" if "rewrite" in batch.columns else "false", *news])
 
 
@@ -217,8 +219,9 @@ def mark_superseded(stored: DataFrame, key: str, date: str) -> DataFrame:
 
 
 def superseded_ids(stored: DataFrame, key: str, date: str) -> DataFrame:
-    """The ``doc_id`` of the documents that ``mark_superseded`` marks, from three columns of those that have a ``key``."""
-    return mark_superseded(stored.where(f"{key} <> ''").select(KEY, key, date), key, date).where("superseded").select(KEY)
+    """The ids that ``mark_superseded`` marks, from three columns of the documents that have a ``key``."""
+    keyed = stored.where(f"{key} <> ''").select(KEY, key, date)
+    return mark_superseded(keyed, key, date).where("superseded").select(KEY)
 
 
 def changed_fields(before: DataFrame, after: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:

@@ -108,11 +108,14 @@ def nest_lines(rows: DataFrame, keys: Sequence[str], layout: LineLayout, header:
 def stream_lines(
     rows: DataFrame, keys: Sequence[str], layout: LineLayout, header: Mapping[str, str]
 ) -> tuple[DataFrame, DataFrame]:
-    """``nest_lines`` for documents of any size: the documents without ``lines``, and each ``line`` with its ``line_no``."""
+    """``nest_lines`` for documents of any size: those without ``lines``, and each ``line`` with its ``line_no``."""
     scanned = ordered_scan(conform_lines(rows, layout), keys, layout.sort_terms(), line_no=running_sum("1"))
-    numbered = write_table(with_columns(scanned, line_no="int(line_no - 1)"), job_folder(rows.sparkSession, "numbered-lines"))
+    from_zero = with_columns(scanned, line_no="int(line_no - 1)")
+    numbered = write_table(from_zero, job_folder(rows.sparkSession, "numbered-lines"))
     named = numbered.selectExpr("*", f"to_json(struct({', '.join(keys)})) AS document")
-    texts = named.selectExpr("document", "line_no", f"concat(IF(line_no = 0, '[', ','), {canonical_json('line')}) AS text")
+    texts = named.selectExpr(
+        "document", "line_no", f"concat(IF(line_no = 0, '[', ','), {canonical_json('line')}) AS text"
+    )
     in_order = texts.repartition("document").sortWithinPartitions("document", "line_no")
     signatures = materialize(in_order.mapInArrow(_sign, "document string, signature string"))
     headers = summarize(named, ["document", *keys], **header, n_lines="count(*)")
@@ -127,7 +130,8 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = pc.run_end_encode(batch["document"])
             for document, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-                yield document, pc.binary_join(pa.ListArray.from_arrays([start, stop], batch["text"]), "")[0].as_buffer()
+                texts = pa.ListArray.from_arrays([start, stop], batch["text"])
+                yield document, pc.binary_join(texts, "")[0].as_buffer()
 
     for document, own in groupby(pieces(), key=lambda piece: piece[0]):
         digest = hashlib.sha256()

@@ -20,7 +20,10 @@ _FEEDS = {
     FLEET: ("fleet_cost", "date_ds", "billed", "nds_ds"),
     PURCHASES: ("purchase_cost", "date_cb", "amount", "ds_cb"),
 }
-_UNUSABLE = "CASE WHEN imm_norm IS NULL THEN 'no_plate' WHEN amount IS NULL THEN 'no_amount' WHEN day IS NULL THEN 'no_date' END"
+_UNUSABLE = (
+    "CASE WHEN imm_norm IS NULL THEN 'no_plate' WHEN amount IS NULL THEN 'no_amount' "
+    "WHEN day IS NULL THEN 'no_date' END"
+)
 
 
 def _term(amount: str) -> str:
@@ -32,7 +35,12 @@ def _orders_with_reasons(tables: Archive) -> DataFrame:
     """Every order of the three feeds, with the ``reason`` why it is not booked, if it is not."""
     orders = union_all(
         order_facts(tables, feed, "imm_norm", day, amount, *({work} - {feed.record_key})).selectExpr(
-            "feed", f"{feed.record_key} AS number", "imm_norm", f"{day} AS day", f"{amount} AS amount", f"{work} AS work"
+            "feed",
+            f"{feed.record_key} AS number",
+            "imm_norm",
+            f"{day} AS day",
+            f"{amount} AS amount",
+            f"{work} AS work",
         )
         for feed, (_, day, amount, work) in _FEEDS.items()
     )

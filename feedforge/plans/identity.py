@@ -61,7 +61,8 @@ def resolve_vehicles(sightings: DataFrame, previous: DataFrame | None = None) ->
     )
     chosen = materialize(chosen)
     # A provisional plate may follow a plate, which follows a chassis number; no path is longer.
-    rooted = balanced_join(chosen, chosen.selectExpr("identifier AS anchor", "anchor AS root"), ["anchor"], "identifier")
+    roots = chosen.selectExpr("identifier AS anchor", "anchor AS root")
+    rooted = balanced_join(chosen, roots, ["anchor"], "identifier")
     named = _name_vehicles(_correct_typing_errors(materialize(rooted)), previous)
     return named.select("vehicle_uid", "identifier", "weight", "last_seen", "n_false_links")
 
@@ -69,10 +70,11 @@ def resolve_vehicles(sightings: DataFrame, previous: DataFrame | None = None) ->
 def _stand_ins(each: DataFrame) -> DataFrame:
     """Each ``identifier`` that, even with typing errors merged, has no dominant partner of some kind."""
     pairs = each.selectExpr("identifier", "weight", "explode(identifiers) AS partner").where("partner <> identifier")
-    keys = ["identifier", "kind"]
-    partners = materialize(summarize(pairs.selectExpr("*", "left(partner, 2) AS kind"), [*keys, "partner"], weight="sum(weight)"))
+    kinds, keys = pairs.selectExpr("*", "left(partner, 2) AS kind"), ["identifier", "kind"]
+    partners = materialize(summarize(kinds, [*keys, "partner"], weight="sum(weight)"))
     heaviest = summarize(partners, keys, main="max(struct(weight, partner))", total="sum(weight)", n="count(*)")
-    compared = salted_lookup(partners, heaviest.where(f"main.weight < {DOMINANT_SHARE} * total"), keys, "n", "partner", "inner")
+    doubtful = heaviest.where(f"main.weight < {DOMINANT_SHARE} * total")
+    compared = salted_lookup(partners, doubtful, keys, "n", "partner", "inner")
     misspelt = f"weight < main.weight AND levenshtein(partner, main.partner, {MAX_TYPING_ERRORS}) >= 0"
     shares = summarize(compared, keys, share=f"sum(IF(partner = main.partner OR {misspelt}, weight, 0)) / max(total)")
     return shares.where(f"share < {DOMINANT_SHARE}").select("identifier").distinct()
@@ -98,7 +100,8 @@ def _correct_typing_errors(rooted: DataFrame) -> DataFrame:
     near = one_edit_neighbours(doubtful, trusted, "identifier").withColumnRenamed("identifier", "root")
     owners = near.join(trusted.selectExpr("identifier AS neighbour", "root AS owner"), "neighbour")
     meant = summarize(owners, ["root"], meant="IF(min(owner) = max(owner), min(owner), NULL)", n_near="count(*)")
-    moved = lookup(rooted, meant, ["root"], "left").where("n_near IS NULL OR meant IS NOT NULL OR last_seen IS NOT NULL")
+    has_vehicle = "n_near IS NULL OR meant IS NOT NULL OR last_seen IS NOT NULL"
+    moved = lookup(rooted, meant, ["root"], "left").where(has_vehicle)
     return moved.selectExpr("identifier", "weight", "last_seen", "n_false_links", "coalesce(meant, root) AS root")
 
 

@@ -70,7 +70,8 @@ def keyed_table_write(
     for run_time in runs:
         batch = incoming_documents(tables, REGISTER, run_time)
         merged = merge.merge_changes(store.read(), batch, MergePolicy(), run_time)
-        changes, found = materialize_and_measure(merged.where("action <> 'skipped'").drop("action", "is_new"), n="count(*)")
+        written = merged.where("action <> 'skipped'").drop("action", "is_new")
+        changes, found = materialize_and_measure(written, n="count(*)")
         if found["n"]:
             store.write(changes)
     return changes

@@ -26,7 +26,8 @@ def _recovered_dates(rows: DataFrame, usual: Feed, wider: Feed) -> DataFrame:
     """``n_recovered``, the date cells that only the wider rules read, for each row or order that has any."""
     before, now = (normalize_date("_text", feed.years, feed.date_spellings) for feed in (usual, wider))
     cells = clean_all(f"array({', '.join(usual.columns_of(DATE))})")
-    counted = rows.selectExpr("*", f"size(filter({cells}, _text -> {before} IS NULL AND {now} IS NOT NULL)) AS n").where("n > 0")
+    recovered = f"filter({cells}, _text -> {before} IS NULL AND {now} IS NOT NULL)"
+    counted = rows.selectExpr("*", f"size({recovered}) AS n").where("n > 0")
     shape = SHAPES[usual.name]
     if isinstance(shape, NestedShape):
         lines = shape.usable_lines(counted, usual).withColumnRenamed(usual.record_key, "doc_id")

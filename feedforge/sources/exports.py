@@ -162,7 +162,9 @@ class RowTables(_Archived):
     def stage_runs(self, runs: Sequence[DataFrame], feeds: Sequence[Feed]) -> list[Staged]:
         """Copy the chosen rows, a small part of their table, in one scan of it for all runs together."""
         unbound = {feed: self._unbound(feed) for feed in feeds}
-        wanted = union_all(own.selectExpr("feed", "file_id", "modified_time", f"{n} AS run") for n, own in enumerate(runs))
+        wanted = union_all(
+            own.selectExpr("feed", "file_id", "modified_time", f"{n} AS run") for n, own in enumerate(runs)
+        )
 
         def copy(feed: Feed) -> DataFrame:
             rows = self.archive.raw_in(feed, wanted.where(f"feed = {literal(feed.name)}").drop("feed"))

@@ -83,8 +83,8 @@ def keep_patched_loans(rows: DataFrame, listing: DataFrame, folder: str, n_bucke
         bucket = f"pmod(xxhash64(reference_rl), {n_buckets})"
         log = History(last_of_each_file(usable), f"{folder}/versions", _ROW, bucket, batch_id)
         touched = log.new.select("reference_rl").distinct()
-        versions = last_of_each_file(balanced_lookup(log.read(log.buckets), touched, ["reference_rl"], "file_id", "left_semi"))
-        patched = patch_versions(versions, "reference_rl", LOAN_FIELDS)
+        logged = balanced_lookup(log.read(log.buckets), touched, ["reference_rl"], "file_id", "left_semi")
+        patched = patch_versions(last_of_each_file(logged), "reference_rl", LOAN_FIELDS)
         store = KeyedStore(batch.sparkSession, f"{folder}/loans", ["reference_rl"])
         store.write(patched.selectExpr("reference_rl", "file_id", *LOAN_FIELDS))
 

@@ -209,7 +209,11 @@ def test_ordinary_run_carries_on_from_a_backfill(spark, tmp_path, feed, backfill
     ],
 )
 def test_files_named_together_leave_what_they_would_one_by_one(spark, tmp_path, feed, field, versions, expected):
-    rows = [row for n, own in enumerate(versions, 1) for row in in_file(n, {"num_bc": "1", "reference_rl": "1", "imm": "1", **own})]
+    rows = [
+        row
+        for n, own in enumerate(versions, 1)
+        for row in in_file(n, {"num_bc": "1", "reference_rl": "1", "imm": "1", **own})
+    ]
     files = [listed(n, "any.xlsx", f"2025-0{n}-01") for n in (1, 2, 3)]
     archive = write_archive(tmp_path / "archive", export_files=files, **{feed.table: rows})
 
@@ -250,7 +254,9 @@ def test_file_that_vanished_after_the_listing_is_reported(spark, tmp_path):
 
 def test_keyed_write_without_changes_leaves_the_store_alone(spark, tmp_path):
     archive = write_archive(
-        tmp_path / "archive", export_files=[listed(1, "parc.xlsx", "2025-03-01")], register_rows=in_file(1, {"imm": "1"})
+        tmp_path / "archive",
+        export_files=[listed(1, "parc.xlsx", "2025-03-01")],
+        register_rows=in_file(1, {"imm": "1"}),
     )
     assert keyed_table_write(spark, archive, [APRIL], f"{tmp_path}/store").count() == 1
     before = files_under(tmp_path / "store")
@@ -273,21 +279,36 @@ def test_wider_date_rules_rewrite_only_the_documents_that_they_change(spark, tmp
             1,
             *({"nds_ds": "D", "imm": "1", "date_ds": day} for day in ("20240304 10:30", "4 Février 2024", "5/3/2024")),
             {"nds_ds": "D", "date_ds": "20240305"},
-            *({"nds_ds": "same", "imm": "1", "date_ds": day} for day in ("4 fevrier 2024", "20240230", "4/3/98", "00045355")),
+            *(
+                {"nds_ds": "same", "imm": "1", "date_ds": day}
+                for day in ("4 fevrier 2024", "20240230", "4/3/98", "00045355")
+            ),
         ),
         purchase_lines=in_file(
             1,
             {"num_bc": "B", "imm": "1", "invoice_date_cb": "20240304"},
             *({"num_bc": "same", "imm": "1", "date_cb": day} for day in ("4/3/2024", "20240305")),
         ),
-        contract_rows=in_file(1, {"imm": "1", "date_fin_cp": "1/1/2024"}, {"imm": "1", "date_fin_cp": "20260101", "client": "later"}),
+        contract_rows=in_file(
+            1, {"imm": "1", "date_fin_cp": "1/1/2024"}, {"imm": "1", "date_fin_cp": "20260101", "client": "later"}
+        ),
         register_rows=in_file(1, {"imm": "1", "date_mec": "1998-05-06"}, {"imm": "2", "date_mec": "1989-12-31"}),
-        claim_rows=in_file(1, {"imm": "1", "date_sin": "1/6/2024", "date_declaration": "20240101"}, {"imm": "1", "date_sin": "1/3/2024"}),
+        claim_rows=in_file(
+            1,
+            {"imm": "1", "date_sin": "1/6/2024", "date_declaration": "20240101"},
+            {"imm": "1", "date_sin": "1/3/2024"},
+        ),
     )
     repaired = recover_stored_dates(spark, archive, output=f"{tmp_path}/stores")
     assert_rows(
         repaired.selectExpr("feed", "doc_id", "old_sig = new_sig", "n_recovered"),
-        [("ds", "D", False, 2), ("cb", "B", True, 1), ("cp", "1", False, 1), ("parc", "1", False, 1), ("sin", "1", False, 0)],
+        [
+            ("ds", "D", False, 2),
+            ("cb", "B", True, 1),
+            ("cp", "1", False, 1),
+            ("parc", "1", False, 1),
+            ("sin", "1", False, 0),
+        ],
     )
     assert DocumentStore(spark, f"{tmp_path}/stores/cp").read().first().client == "later"
     reports = json.loads((tmp_path / "stores/repair.json").read_text())

@@ -173,9 +173,18 @@ def test_no_training_rows_or_a_single_one(spark, tmp_path, day, category, days):
 
 def test_models_read_every_word_to_its_end(spark):
     kits = [("Kit de remplacement transmission", "gears"), ("Kit de remplacement transpondeur", "keys")]
-    rows = article_category.with_description_key(frame(spark, kits, "description_article_cb string, cat_article_cb string"))
-    assert_rows(article_category.ArticleCategoryModel.fit(rows).predict(rows).select("description_article_cb", "predicted"), kits)
+    rows = article_category.with_description_key(
+        frame(spark, kits, "description_article_cb string, cat_article_cb string")
+    )
+    assert_rows(
+        article_category.ArticleCategoryModel.fit(rows).predict(rows).select("description_article_cb", "predicted"),
+        kits,
+    )
 
     places = [("Sortie vers autoroute", None, None, None, 1), ("Sortie vers parking", None, None, None, 0)] * 20
-    claims = write_off.with_circumstances(frame(spark, places, "a string, b string, c date, d date, e int").toDF(*write_off.INPUTS, "label"))
-    assert all(abs(row.probability - row.label) < 0.2 for row in write_off.WriteOffModel.fit(claims).predict(claims).collect())
+    claims = write_off.with_circumstances(
+        frame(spark, places, "a string, b string, c date, d date, e int").toDF(*write_off.INPUTS, "label")
+    )
+    assert all(
+        abs(row.probability - row.label) < 0.2 for row in write_off.WriteOffModel.fit(claims).predict(claims).collect()
+    )

@@ -93,7 +93,9 @@ def assert_even(rows):
 
 @pytest.mark.parametrize("hot", ["NULL", "''", "'pool'"])
 def test_third_of_the_rows_on_one_key_or_on_none_is_spread(unaided, hot):
-    rows = unaided.range(6000).selectExpr("string(id) AS doc_id", f"IF(id % 3 = 0, {hot}, string(id DIV 2)) AS plate", "'' AS day")
+    rows = unaided.range(6000).selectExpr(
+        "string(id) AS doc_id", f"IF(id % 3 = 0, {hot}, string(id DIV 2)) AS plate", "'' AS day"
+    )
     assert_even(mark_superseded(rows, "plate", "day").where("coalesce(n_stored, 1) > 0"))
     table = rows.where("doc_id LIKE '%1'").selectExpr("plate", "doc_id AS found").dropDuplicates(["plate"]).checkpoint()
     for how in ("left", "left_anti", "inner"):

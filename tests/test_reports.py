@@ -15,7 +15,9 @@ def march(day):
 
 
 def contract(plate, first, last, **cells):
-    return {"imm": plate, "date_debut_cp": first and f"{first}/3/2024", "date_fin_cp": last and f"{last}/3/2024", **cells}
+    return {
+        "imm": plate, "date_debut_cp": first and f"{first}/3/2024", "date_fin_cp": last and f"{last}/3/2024", **cells
+    }
 
 
 def monthly(name, *folders):
@@ -24,13 +26,22 @@ def monthly(name, *folders):
 
 
 def test_spells_bridge_the_gap_and_not_a_day_more(spark):
-    periods = frame(spark, [("a", march(s), march(e)) for s, e in ((1, 9), (2, 3), (11, 11), (14, 15))], "k string, s date, e date")
-    assert_rows(number_spells(periods, "k", "s", "e", max_gap=2).selectExpr("day(s)", "spell"), [(1, 1), (2, 1), (11, 1), (14, 2)])
+    periods = frame(
+        spark, [("a", march(s), march(e)) for s, e in ((1, 9), (2, 3), (11, 11), (14, 15))], "k string, s date, e date"
+    )
+    assert_rows(
+        number_spells(periods, "k", "s", "e", max_gap=2).selectExpr("day(s)", "spell"),
+        [(1, 1), (2, 1), (11, 1), (14, 2)],
+    )
 
 
 def test_next_event_includes_both_ends_of_its_reach(spark):
     rows = frame(spark, [("a", march(day)) for day in (6, 7, 10, 11, 13)], "k string, d date")
-    events = frame(spark, [("a", march(10), 2), ("a", march(10), 1), ("a", march(12), 3), ("b", march(13), 4)], "k string, e date, n int")
+    events = frame(
+        spark,
+        [("a", march(10), 2), ("a", march(10), 1), ("a", march(12), 3), ("b", march(13), 4)],
+        "k string, e date, n int",
+    )
     found = next_event(rows, "d", events, "e", "k", 3, ["n"]).selectExpr("day(d)", "n")
     assert_rows(found, [(6, None), (7, 1), (10, 1), (11, 3), (13, None)])
 
@@ -44,11 +55,21 @@ def test_period_covers_its_own_days_across_stretches(spark):
 
 
 def test_vehicles_on_hire_count_once_and_idle_days_are_listed(spark, tmp_path):
-    loans = [{"reference_rl": name, "imm": "1", "date_debut_rl": "3/3/2024", "date_fin_rl": "5/3/2024"} for name in "RS"]
+    loans = [
+        {"reference_rl": name, "imm": "1", "date_debut_rl": "3/3/2024", "date_fin_rl": "5/3/2024"} for name in "RS"
+    ]
     archive = write_archive(
         tmp_path,
         export_files=monthly("cp rl.xlsx", 1),
-        contract_rows=in_file(1, contract("1", 1, 2), contract("1", 2, 3), contract("2", 2, 2), contract("2", 5, 5), contract("3", 9, 8), contract("4", 1, None)),
+        contract_rows=in_file(
+            1,
+            contract("1", 1, 2),
+            contract("1", 2, 3),
+            contract("2", 2, 2),
+            contract("2", 5, 5),
+            contract("3", 9, 8),
+            contract("4", 1, None),
+        ),
         replacement_rows=in_file(1, *loans),
     )
     expected = [(march(1), 1, 0), (march(2), 2, 0), (march(3), 1, 1), (march(4), 0, 0), (march(5), 1, 0)]
@@ -57,7 +78,11 @@ def test_vehicles_on_hire_count_once_and_idle_days_are_listed(spark, tmp_path):
 
 def test_gaps_and_overlaps_count_whole_days(spark, tmp_path):
     periods = [(1, 10), (3, 4), (10, 12), (13, 14), (16, 16), (16, 16)]
-    archive = write_archive(tmp_path, export_files=monthly("cp.xlsx", 1), contract_rows=in_file(1, *(contract("1", *own) for own in periods)))
+    archive = write_archive(
+        tmp_path,
+        export_files=monthly("cp.xlsx", 1),
+        contract_rows=in_file(1, *(contract("1", *own) for own in periods)),
+    )
     assert_rows(
         rentals.contract_gaps_overlaps(spark, archive).selectExpr("row_no", "day(covered_until)", "kind", "days"),
         [(1, 10, "overlap", 2), (2, 10, "overlap", 1), (4, 14, "gap", 1), (5, 16, "overlap", 1)],
@@ -65,16 +90,29 @@ def test_gaps_and_overlaps_count_whole_days(spark, tmp_path):
 
 
 def test_order_is_charged_to_the_contract_that_began_last(spark, tmp_path):
-    work = ({"nds_ds": str(day), "imm": "1", "date_ds": f"{day}/3/2024", "qte_ds": "2", "prix_unitaire_ds_ds": "1.5"} for day in (1, 2, 6, 7, 30))
+    work = (
+        {"nds_ds": str(day), "imm": "1", "date_ds": f"{day}/3/2024", "qte_ds": "2", "prix_unitaire_ds_ds": "1.5"}
+        for day in (1, 2, 6, 7, 30)
+    )
     archive = write_archive(
         tmp_path,
         export_files=monthly("ds cp.xlsx", 1),
-        contract_rows=in_file(1, contract("1", 2, None, client="open"), contract("1", 5, 6, client="first"), contract("1", 5, 6, client="twin")),
+        contract_rows=in_file(
+            1,
+            contract("1", 2, None, client="open"),
+            contract("1", 5, 6, client="first"),
+            contract("1", 5, 6, client="twin"),
+        ),
         service_lines=in_file(1, *work, {"nds_ds": "undated", "imm": "1"}),
     )
     assert_rows(
         workshop.service_cost_recharge(spark, archive).select("nds_ds", "cost", "n_covering", "client"),
-        [("1", 3.0, 0, None), ("6", 3.0, 3, "first"), ("undated", None, 0, None), *((n, 3.0, 1, "open") for n in ("2", "7", "30"))],
+        [
+            ("1", 3.0, 0, None),
+            ("6", 3.0, 3, "first"),
+            ("undated", None, 0, None),
+            *((n, 3.0, 1, "open") for n in ("2", "7", "30")),
+        ],
     )
 
 
@@ -83,19 +121,34 @@ def test_copy_rolls_back_only_over_a_different_file_in_its_own_folder(spark, tmp
     contents = [(a, b), (b, a), (a, a, b), (a, b), (a, b), (a, {"imm": "b", "vin": ""})]
     rows = [row for n, own in enumerate(contents, 1) for row in in_file(n, *own)]
     archive = write_archive(tmp_path, export_files=monthly("parc.xlsx", 1, 1, 1, 1, 2, 2), register_rows=rows)
-    assert_rows(files.duplicate_exports(spark, archive), [("parc", 2, 1, 2, False), ("parc", 4, 1, 2, True), ("parc", 5, 1, 2, False)])
+    assert_rows(
+        files.duplicate_exports(spark, archive),
+        [("parc", 2, 1, 2, False), ("parc", 4, 1, 2, True), ("parc", 5, 1, 2, False)],
+    )
 
 
 def test_export_diff_ignores_spelling_but_not_repeats(spark, tmp_path):
     before = [{"nds_ds": "same", "qte_ds": "2", "date_ds": "45355"}, {"nds_ds": "doubled"}, {"nds_ds": "gone"}]
-    after = [*[{"nds_ds": "doubled"}] * 2, {"nds_ds": "same", "qte_ds": "2.0", "date_ds": "4/3/2024"}, {"nds_ds": "a"}, {"nds_ds": "b"}, {}]
-    archive = write_archive(tmp_path, export_files=monthly("yfacfleetds.xlsx", 1, 1, 1), fleet_lines=[*in_file(1, *before), *in_file(3, *after)])
+    after = [
+        *[{"nds_ds": "doubled"}] * 2,
+        {"nds_ds": "same", "qte_ds": "2.0", "date_ds": "4/3/2024"},
+        {"nds_ds": "a"},
+        {"nds_ds": "b"},
+        {},
+    ]
+    archive = write_archive(
+        tmp_path,
+        export_files=monthly("yfacfleetds.xlsx", 1, 1, 1),
+        fleet_lines=[*in_file(1, *before), *in_file(3, *after)],
+    )
     assert_rows(files.export_diff(spark, archive), [(3, 1, 2, 1, 1, 1)])
 
 
 def test_history_starts_a_version_at_each_change_and_marks_returns(spark, tmp_path):
     clients = {1: ["ignored", "A"], 2: ["A"], 4: [None], 5: ["A"]}
-    rows = [row for n, own in clients.items() for row in in_file(n, *({"imm": "1", "client": client} for client in own))]
+    rows = [
+        row for n, own in clients.items() for row in in_file(n, *({"imm": "1", "client": client} for client in own))
+    ]
     archive = write_archive(tmp_path, export_files=monthly("parc.xlsx", 1, 2, 1, 1, 1), register_rows=rows)
     january, april, may = (datetime(2025, month, 1) for month in (1, 4, 5))
     assert_rows(
@@ -114,14 +167,28 @@ def test_order_that_moved_to_another_folder_has_not_vanished(spark, tmp_path):
 def test_ledger_books_shared_work_once_and_trails_twelve_months(spark, tmp_path):
     def order(number, day, amount, **cells):
         amounts = dict.fromkeys(["prix_unitaire_ds_ds", "mt_ht_ds", "amount_ht_cb"], amount)
-        return {"nds_ds": number, "num_bc": number, "imm": "1", "date_ds": day, "date_cb": day, "qte_ds": "1", **amounts, **cells}
+        return {
+            "nds_ds": number,
+            "num_bc": number,
+            "imm": "1",
+            "date_ds": day,
+            "date_cb": day,
+            "qte_ds": "1",
+            **amounts,
+            **cells,
+        }
 
     archive = write_archive(
         tmp_path / "archive",
         export_files=monthly("ds yfacfleetds bc.xlsx", 1),
         service_lines=in_file(1, order("A", "1/3/2024", "1"), order("B", "31/3/2024", "2")),
         fleet_lines=in_file(1, order("A", "1/3/2024", "10"), order("B", None, "20")),
-        purchase_lines=in_file(1, order("P", "1/3/2024", "5", ds_cb="B"), order("Q", "1/2/2025", "100", ds_cb="b"), order("R", "1/3/2025", "-7")),
+        purchase_lines=in_file(
+            1,
+            order("P", "1/3/2024", "5", ds_cb="B"),
+            order("Q", "1/2/2025", "100", ds_cb="b"),
+            order("R", "1/3/2025", "-7"),
+        ),
     )
     assert_rows(
         costs.vehicle_cost_ledger(spark, archive, f"{tmp_path}/out"),
@@ -138,7 +205,10 @@ def test_ledger_books_shared_work_once_and_trails_twelve_months(spark, tmp_path)
 def test_document_purged_and_loaded_again_is_one_update_of_the_mirror(spark, tmp_path):
     stored = [{"doc_id": name, "imm_norm": "1", "remark": "old"} for name in ("0", "1", "2")]
     archive = write_archive(
-        tmp_path, export_files=monthly("cp.xlsx", 1), contract_rows=in_file(1, contract("1", 1, 2)), stored_contracts=stored
+        tmp_path,
+        export_files=monthly("cp.xlsx", 1),
+        contract_rows=in_file(1, contract("1", 1, 2)),
+        stored_contracts=stored,
     )
     april, july = datetime(2025, 4, 1), datetime(2025, 7, 1)
     assert_rows(

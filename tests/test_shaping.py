@@ -141,7 +141,9 @@ def test_large_orders_have_the_rows_and_signature_of_small_ones(spark, tmp_path,
     numbers = ["huge"] * 600 + ["large"] * 200 + ["long"] * 100 + ["small"] * 3
     rows = [{"nds_ds": n, "imm": "1", "code_art": chance.choice(texts), "km_ds": str(chance.random())} for n in numbers]
     raw = raw_rows(session, SERVICE, *rows)
-    as_arrays, streamed = SERVICE_ORDERS.build(raw, SERVICE), replace(SERVICE_ORDERS, max_array_bytes=10_000).build(raw, SERVICE)
+    as_arrays, streamed = SERVICE_ORDERS.build(raw, SERVICE), replace(
+        SERVICE_ORDERS, max_array_bytes=10_000
+    ).build(raw, SERVICE)
     assert as_arrays.streamed is None and streamed.streamed.count() == 900
 
     store = DocumentStore(session, str(tmp_path))

@@ -168,7 +168,11 @@ def test_restarts_take_in_every_new_file_however_many_there_are(spark, tmp_path)
     write_rows(archive / "export_files.parquet", "export_files", FILES)
     for arrived in (range(1), range(1, 2), range(2, 5)):
         for n in arrived:
-            write_rows(archive / f"claim_rows.parquet/{n}.parquet", "claim_rows", [{"file_id": OLD, "row_no": n, "imm": str(n)}])
+            write_rows(
+                archive / f"claim_rows.parquet/{n}.parquet",
+                "claim_rows",
+                [{"file_id": OLD, "row_no": n, "imm": str(n)}],
+            )
         claims = documents.stream_latest_claims(spark, str(archive), f"{tmp_path}/job")
         assert_rows(claims.select("imm_norm"), [(str(n),) for n in range(arrived.stop)])
 
