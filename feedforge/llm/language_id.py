@@ -61,7 +61,7 @@ COUNTRY_SUFFIXES = {
 }
 
 _NOT_CONTENT = "|".join(rf"<{tag}\b.*?(?:</{tag}\s*>|$)" for tag in ("script", "style", "nav", "footer", "aside"))
-_MARKUP = rf"(?is)<!--.*?(?:-->|$)|{_NOT_CONTENT}|<[/!?]?[a-z][^<>]*>"
+_MARKUP = rf"(?is)<!--.*?(?:-->|$)|{_NOT_CONTENT}|<[/!?]?[a-z][^<>]*>|&#[0-9]{{9,}};?"
 _LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",

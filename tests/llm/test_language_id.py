@@ -48,7 +48,7 @@ def found(spark, model):
             None,
             f"<script>{noise}</script><!-- {noise} --><nav>{noise}</nav><p title='{noise}'>{speak('de', 20)}",
         ),
-        ("entities", None, "<p>&eacute;&ccedil; &#231;&eacute; &eacute;&eacute;"),
+        ("entities", None, "<p>&eacute;&ccedil; &#231;&eacute; &eacute;&eacute; &#" + "9" * 5000),
         ("declared", None, "<HTML class=x xml:lang='DE-at'>"),
         ("declared in meta", None, '<meta content="fr" http-equiv="Content-Language">'),
         ("unknown declaration", None, "<html lang=xx>"),
