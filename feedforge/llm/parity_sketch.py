@@ -122,8 +122,8 @@ class Sketches:
 
 
 def bit_sketches(sets: Sets) -> np.ndarray:
-    """One row of one-bit cells per set, with about eight cells for each shingle of the largest."""
-    n_words = int(sets.sizes.max()) // 8 + 1
+    """One row of one-bit cells per set, eight for each shingle of the largest, in no more memory than the sets."""
+    n_words = min(int(sets.sizes.max()) // 8, int(sets.sizes.mean())) + 1
     position = ((sets.hashes & 0xFFFFFFFF) * np.uint64(64 * n_words) >> 32).astype(np.int64)
     bits = np.zeros(len(sets.sizes) * n_words, np.uint64)
     cells = np.uint64(1) << (position & 63).astype(np.uint64)
