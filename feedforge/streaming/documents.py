@@ -23,7 +23,8 @@ from feedforge.streaming.history import History
 LOAN_FIELDS = ("imm_norm", "date_rl", "date_debut_rl", "date_fin_rl", "nbr_jours_rl", "motif_rl")
 
 _ROW = ("file_id", "row_no")
-_WEEK_OF_FILE = "unix_seconds(modified_time) DIV (7 * 86400)"
+_WEEK_SECONDS = 7 * 86400
+_WEEK_OF_FILE = f"floor(unix_seconds(modified_time) / {_WEEK_SECONDS})"
 _AGE = f"struct({', '.join(NEWEST_FILE)})"
 
 
@@ -42,7 +43,9 @@ def keep_service_orders(rows: DataFrame, listing: DataFrame, folder: str) -> Dat
         store = DocumentStore(batch.sparkSession, f"{folder}/orders")
         touched = summarize(log.new, ["nds_ds"], age=f"max({_AGE})")
         if store.head.parts:
-            stored = store.read().selectExpr("nds_ds", f"{_AGE} AS stored_age")
+            # Only a stored order from a later file can matter, so the scan skips those from earlier weeks.
+            later = f"modified_time >= timestamp_seconds({min(log.buckets, default=0) * _WEEK_SECONDS}L)"
+            stored = store.read().where(later).selectExpr("nds_ds", f"{_AGE} AS stored_age")
             touched = touched.join(stored, "nds_ds", "left").where("stored_age IS NULL OR stored_age <= age")
         lines = log.read(log.buckets)
         weights = SERVICE_ORDERS.weigh(lines, SERVICE).join(touched.select("nds_ds", "age.*"), ["file_id", "nds_ds"])

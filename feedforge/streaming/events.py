@@ -17,7 +17,7 @@ from feedforge.session import job_folder, materialize
 from feedforge.sources.archive import Archive
 from feedforge.sources.store import DELETED, AppendTable, KeyedStore
 from feedforge.streaming.batches import Inbox, drain, feed_files, for_each_batch, has_batch
-from feedforge.streaming.history import History, month_of
+from feedforge.streaming.history import History, first_day_of, month_of
 
 # What makes a billed line the same line.
 LINE_IDENTITY = ("nds_ds", "imm_norm", "date_ds", "code_art", "qte_ds", "mt_ht_ds")
@@ -79,7 +79,11 @@ def keep_workshop_visits(rows: DataFrame, listing: DataFrame, folder: str) -> Da
         work = rows_of_files(batch, files, SERVICE, columns).select(*columns).dropna()
         log = History(work, f"{folder}/work", columns, month_of("date_ds"), batch_id)
         store = KeyedStore(batch.sparkSession, f"{folder}/visits", VISIT_KEY)
-        touched = materialize(_touched_visits(log.new, store.read()))
+        known = store.read()
+        if known is not None:
+            # Visits that ended before the batch's first month are skipped by the scan.
+            known = known.where(f"last_day >= date_sub({first_day_of(min(log.buckets, default=0))}, {VISIT_GAP_DAYS})")
+        touched = materialize(_touched_visits(log.new, known))
         days = touched.selectExpr(*VISIT_KEY, "last_day", "explode(sequence(first_day, last_day)) AS date_ds")
         months = [month for (month,) in days.selectExpr(month_of("date_ds")).distinct().collect()]
         during = balanced_lookup(log.read(months), days, ["imm_norm", "date_ds"], "nds_ds")
@@ -90,11 +94,14 @@ def keep_workshop_visits(rows: DataFrame, listing: DataFrame, folder: str) -> Da
     return for_each_batch(rows, folder, step)
 
 
-def keep_claim_loan_pairs(claims: DataFrame, loans: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
+def keep_claim_loan_pairs(
+    claims: DataFrame, loans: DataFrame, listing: DataFrame, folder: str, n_buckets: int = 32
+) -> DataStreamWriter:
     """Keep ``pairs`` of an accident and a loan for the same plate that starts soon after it.
 
     Each new row looks up the other side's rows on the days that would match, so only pairs that do
-    match are formed, in the batch that brings their second half. Rows are logged by month in ``sightings``.
+    match are formed, in the batch that brings their second half. Rows are logged by month in
+    ``sightings``, and the waits found so far in ``waits``, in a fixed number of buckets by claim.
     """
 
     def sightings(rows: DataFrame, feed: Feed, day: str) -> DataFrame:
@@ -120,12 +127,13 @@ def keep_claim_loan_pairs(claims: DataFrame, loans: DataFrame, listing: DataFram
             "IF(is_claim, partner, number) AS reference_rl",
             "wait_days",
         )
-        pairs = summarize(matches, PAIR_KEY, wait_days="min(wait_days)")
+        shortest = summarize(matches, PAIR_KEY, wait_days="min(wait_days)")
+        found = History(
+            shortest, f"{folder}/waits", shortest.columns, f"pmod(xxhash64(ref_sin), {n_buckets})", batch_id
+        )
+        all_waits = found.read(found.buckets).join(found.new, list(PAIR_KEY), "left_semi")
         store = KeyedStore(batch.sparkSession, f"{folder}/pairs", PAIR_KEY)
-        if store.head.parts:
-            known = store.read().withColumnRenamed("wait_days", "known")
-            pairs = pairs.join(known, list(PAIR_KEY), "left").where("known IS NULL OR wait_days < known").drop("known")
-        store.write(pairs)
+        store.write(summarize(all_waits, PAIR_KEY, wait_days="min(wait_days)"))
 
     both = sightings(claims, CLAIMS, "date_sin").union(sightings(loans, REPLACEMENTS, "date_debut_rl"))
     return for_each_batch(both.dropna(), folder, step)

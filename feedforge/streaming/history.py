@@ -18,6 +18,11 @@ def month_of(day: str) -> str:
     return f"12 * year({day}) + month({day})"
 
 
+def first_day_of(month: int) -> str:
+    """The reverse of ``month_of``."""
+    return f"make_date({(month - 1) // 12}, {(month - 1) % 12 + 1}, 1)"
+
+
 class History:
     """A plain Parquet table without repeats, partitioned by ``bucket``, to which one batch is added.
 
