@@ -7,10 +7,11 @@ The result is exact, but for collisions of hashes of 64 bits and more:
    tolerates has no partner, which settles most of a corpus.
 3. The other sets get finer sketches, and keep just enough of their rarest cells for the pigeonhole
    principle. Cells made of boilerplate are thus not joined on. The sets that keep a cell are a bucket.
-4. Each set is verified against the most central set of its buckets and that set's other followers,
-   in blocks. This joins a large group of near copies in linear time.
-5. Where a bucket still spans several groups, the blocks that meet in it are compared, so no link
-   between groups is missed. Pairs within a group are never listed.
+4. Buckets that overlap form a cluster, which is verified in memory if it fits into one block. A
+   larger one is cut into blocks, each of which also gets the most central sets of its buckets. That
+   joins a large group of near copies in linear time.
+5. Where a bucket of a large cluster still spans several groups, the blocks that meet in it are
+   compared, so no link between groups is missed. Pairs within a group are never listed.
 """
 
 from __future__ import annotations
@@ -53,10 +54,12 @@ def _describe(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             digests, sketches = sets.digests(), Sketches.needed(sets.sizes, threshold)
             rows = np.arange(len(batch) + 1)
             listed = records(sketch=digests[sketches.owner, 0] ^ sketches.band, tolerance=sketches.tolerance)
-            found = {"digest": pack(digests.ravel(), 2 * rows), "sketches": nest(listed, sketches.owner.searchsorted(rows))}
+            by_row = nest(listed, sketches.owner.searchsorted(rows))
+            found = {"digest": pack(digests.ravel(), 2 * rows), "sketches": by_row}
             yield pa.record_batch({"row_key": batch["row_key"], "n_shingles": sets.sizes, **found})
 
-    row_key, sketches = texts.schema["row_key"].dataType.simpleString(), "ARRAY<STRUCT<sketch: BIGINT, tolerance: BIGINT>>"
+    row_key = texts.schema["row_key"].dataType.simpleString()
+    sketches = "ARRAY<STRUCT<sketch: BIGINT, tolerance: BIGINT>>"
     return texts.mapInArrow(describe, f"row_key {row_key}, n_shingles BIGINT, digest BINARY, sketches {sketches}")
 
 
@@ -121,15 +124,22 @@ def _in_mixed_buckets(kept: DataFrame) -> DataFrame:
         leader="max(struct(centrality, node, component))",
         is_mixed="min(component) <> max(component)",
     )
-    return salted_join(kept, stage(buckets.where("is_mixed").drop("is_mixed"), "buckets"), ["cell"], "n_sets", "node", "inner")
+    mixed = stage(buckets.where("is_mixed").drop("is_mixed"), "buckets")
+    return salted_join(kept, mixed, ["cell"], "n_sets", "node", "inner")
 
 
-def _blocks(mixed: DataFrame, block_cells: int) -> DataFrame:
-    """Each ``node`` with its ``component``, its best ``leader``, and its ``block`` among that leader's followers."""
-    followers = summarize(mixed, ["node", "component"], leader="max(leader).node", weight="max(n_cells) + 64")
-    placed = ordered_scan(followers, ["leader"], ["component", "node"], filled=running_sum("weight"))
-    block = f"xxhash64(leader, (filled - weight) DIV {block_cells}) AS block"
-    return stage(placed.selectExpr("node", "component", "leader", block), "blocks")
+def _followers(mixed: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, its ``weight``, its buckets' ``leaders`` and the best ``leader``."""
+    choices = {"leader": "max(leader).node", "leaders": "collect_set(leader.node)"}
+    return summarize(mixed, ["node", "component"], **choices, weight="max(n_cells) + 64")
+
+
+def _blocks(followers: DataFrame, clusters: DataFrame, block_cells: int) -> DataFrame:
+    """Cut each ``cluster`` into full blocks, in which a leader's followers and a component's members lie together."""
+    members = followers.drop("leaders").join(clusters, "node")
+    placed = ordered_scan(members, ["cluster"], ["leader", "component", "node"], filled=running_sum("weight"))
+    numbered = placed.selectExpr("*", f"(filled - weight) DIV {block_cells} AS number").drop("filled", "weight")
+    return stage(numbered.selectExpr("*", "xxhash64(cluster, number) AS block"), "blocks")
 
 
 def _meeting_blocks(mixed: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -167,16 +177,22 @@ def _verified_links(tiles: DataFrame, shingles: DataFrame, threshold: Fraction)
 def _components(shingles: DataFrame, threshold: Fraction, block_cells: int) -> DataFrame:
     """The ``component`` of every ``node`` that is linked to another."""
     kept = stage(_rarest_cells(shingles, threshold), "rarest-cells")
-    blocks = _blocks(_in_mixed_buckets(kept.selectExpr("*", "node AS component")), block_cells)
+    followers = stage(_followers(_in_mixed_buckets(kept.selectExpr("*", "node AS component"))), "followers")
+    clusters = connected_components(followers.selectExpr("node", "explode(leaders) AS leader")).toDF("node", "cluster")
+    blocks = _blocks(followers, clusters, block_cells)
     tiles = blocks.selectExpr("block AS tile", "explode(array(node, leader)) AS node").distinct()
-    links = _verified_links(tiles.selectExpr("*", "node AS component"), shingles, threshold)
-    so_far = connected_components(links)
+    so_far = connected_components(_verified_links(tiles.selectExpr("*", "node AS component"), shingles, threshold))
 
-    labelled = lookup(kept, so_far, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = stage(_in_mixed_buckets(labelled), "mixed-buckets")
+    further_blocks = blocks.where("number > 0")
+    if further_blocks.isEmpty():
+        return so_far
+    large = summarize(further_blocks, ["cluster"], n_sets="count(*)")
+    unsettled = salted_join(blocks, large, ["cluster"], "n_sets", "node", "left_semi").select("node")
+    labels = unsettled.join(so_far, "node", "left").selectExpr("node", "coalesce(component, node) AS component")
+    mixed = stage(_in_mixed_buckets(stage(kept.join(labels, "node"), "unsettled-cells")), "mixed-buckets")
     if mixed.isEmpty():
         return so_far
-    blocks = _blocks(mixed, block_cells)
+    blocks = _blocks(_followers(mixed), clusters, block_cells)
     tiles = lookup(blocks, _meeting_blocks(mixed, blocks), ["block"]).select("tile", "node", "component")
     more = _verified_links(tiles, shingles, threshold)
     return so_far if more.isEmpty() else connected_components(more.union(so_far))
@@ -197,11 +213,15 @@ def _classify(docs: DataFrame, width: int, similarity: float, block_cells: int)
         linked = _components(stage(_shingles_of(texts, suspects, width), "shingles"), threshold, block_cells)
 
         placed = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        groups = summarize(placed, ["component"], leader="min(first).row_key", component_size="sum(n_rows)", n_sets="count(*)")
+        groups = summarize(
+            placed, ["component"], leader="min(first).row_key", component_size="sum(n_rows)", n_sets="count(*)"
+        )
         named = salted_join(placed, stage(groups, "groups"), ["component"], "n_sets", "node", "inner")
         named = stage(named.select("digest", "n_rows", "leader", "component_size"), "grouped-sets")
         grouped = salted_join(worded, named, ["digest"], "n_rows", "row_key", "inner")
-    alone = rows.where("n_shingles = 0").selectExpr("row_key", "n_shingles", "row_key AS leader", "1L AS component_size")
+    alone = rows.where("n_shingles = 0").selectExpr(
+        "row_key", "n_shingles", "row_key AS leader", "1L AS component_size"
+    )
     return grouped.select(alone.columns).union(alone)
 
 
