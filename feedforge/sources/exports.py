@@ -211,7 +211,7 @@ class WorkbookFolder(Exports):
         return list_files(self.spark, self.locations)
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
-        return stage_workbooks(files.repartition(self.spark.sparkContext.defaultParallelism, "path"), feeds)
+        return stage_workbooks(files, feeds)
 
 
 class LabelledTable(Exports):

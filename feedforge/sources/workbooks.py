@@ -96,7 +96,9 @@ def scan_workbooks(files: DataFrame, path: str, feeds: Sequence[Feed] = (), by_f
             yield pa.RecordBatch.from_pylist(chunk, _SCAN_SCHEMA)
 
     needed = [name for name in files.columns if name in ("file_id", "feed", "content", "path")]
-    parsed = files.select(*needed).mapInArrow(scan, from_arrow_schema(_SCAN_SCHEMA))
+    # Parsing a workbook takes hundreds of times longer than moving it, so they are dealt evenly over all cores.
+    dealt = files.select(*needed).repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    parsed = dealt.mapInArrow(scan, from_arrow_schema(_SCAN_SCHEMA))
     scanned = write_table(parsed, path, partition_by=["feed"] if by_feed else [])
     failures = scanned.where("status IS NOT NULL").select("file_id", "feed", "status", "reason")
     keys = [name for name in needed if name in ("file_id", "feed")]
