@@ -66,9 +66,13 @@ def _views() -> dict[str, str]:
     return {**views, **_texts(_HERE / "views")}
 
 
-def complete_sql(statement: str) -> str:
-    """``statement`` as one self-contained query, with the views and rules that it uses written out."""
+def complete_sql(statement: str, **other_rules: str) -> str:
+    """``statement`` as one self-contained query, with the views and rules that it uses written out.
+
+    ``other_rules`` names rules to be used in place of others.
+    """
     views, rules, used = _views(), _texts(_HERE / "rules"), {}
+    rules |= {name: rules[other] for name, other in other_rules.items()}
 
     def gather(sql: str) -> None:
         for word in re.findall(r"\w+", sql):

@@ -26,10 +26,10 @@ def connect(archive: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def ask(archive: str | Path, statement: str) -> list[tuple]:
+def ask(archive: str | Path, statement: str, **other_rules: str) -> list[tuple]:
     """The rows of a statement that may use the shared views and rules."""
     with connect(archive) as connection:
-        return connection.sql(complete_sql(statement)).fetchall()
+        return connection.sql(complete_sql(statement, **other_rules)).fetchall()
 
 
 def _plain(value: Any) -> Any:

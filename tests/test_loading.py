@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from feedforge.feeds import CLAIMS, CONTRACTS, PURCHASES, REGISTER, REPLACEMENTS, SERVICE
+from feedforge.feeds import CLAIMS, CONTRACTS, FEEDS, PURCHASES, REGISTER, REPLACEMENTS, SERVICE
 from feedforge.loading import DocumentStore, Loader, RunLog, catch_up
 from feedforge.loading.documents import PURCHASE_ORDERS
 from feedforge.operators.merge import MergePolicy
@@ -22,7 +22,7 @@ from feedforge.sources.archive import Archive
 from feedforge.sources.exports import LabelledTable, RowTables
 from feedforge.sources.workbooks import scan_workbooks
 from tests.archives import frame, in_file, listed, utc, write_archive
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import ask, assert_rows, rows_of
 
 APRIL, JULY = utc("2025-04-01"), utc("2025-07-01")
 
@@ -313,3 +313,15 @@ def test_wider_date_rules_rewrite_only_the_documents_that_they_change(spark, tmp
     assert DocumentStore(spark, f"{tmp_path}/stores/cp").read().first().client == "later"
     reports = json.loads((tmp_path / "stores/repair.json").read_text())
     assert [(own["inserted"], own["updated"], own["skipped"]) for own in reports if own["feed"] == "cb"] == [(0, 1, 1)]
+
+
+def test_repair_writes_what_differs_between_two_plain_loads(spark, sample):
+    def brought(feed):
+        dates = "[date_cb, invoice_date_cb]" if feed is PURCHASES else "NULL"
+        return f"SELECT '{feed.name}', doc_id, sig, {dates} FROM {feed.name}_incoming WHERE month(run_time) = 7"
+
+    statement = " UNION ALL ".join(map(brought, FEEDS))
+    old, new = ({row[:2]: row[2:] for row in ask(sample, statement, date=rule)} for rule in ("date", "wider_date"))
+    expected = [(*key, old.get(key, [None])[0], now[0]) for key, now in new.items() if now != old.get(key)]
+    assert expected
+    assert_rows(recover_stored_dates(spark, sample).drop("n_recovered"), expected)

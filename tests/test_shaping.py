@@ -152,3 +152,12 @@ def test_large_orders_have_the_rows_and_signature_of_small_ones(spark, tmp_path,
         store.commit(store.stage_documents(streamed))
     assert_rows(store.read(), rows_of(as_arrays.documents))
     assert_rows(store.lines(), rows_of(as_arrays.lines.select("doc_id", "line_no", "line.*")))
+
+
+def test_order_of_nine_megabytes_keeps_every_line_and_its_signature(spark):
+    order = built(
+        spark, SERVICE, *({"nds_ds": "D", "imm": "1", "description_ds": f"{n:03}" * 10_000} for n in range(300))
+    )
+    lines = [line.asDict() for line in lines_in_order(order)]
+    assert order.streamed is not None and [int(line["description_ds"][:3]) for line in lines] == list(range(300))
+    assert_rows(order.documents.select("doc_id", "n_lines", "lines_sig"), [("D", 300, rules.signature(lines))])

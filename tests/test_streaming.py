@@ -187,3 +187,26 @@ def test_history_has_no_repeats_and_reads_only_the_buckets_asked_for(spark, tmp_
     touched = history.read(history.buckets)
     assert_rows(touched, [(n,) for n in range(30, 37)])
     assert all("/bucket=3/" in path for path in touched.inputFiles())
+
+
+def test_batch_of_one_month_reads_no_other_month_of_the_log(drill, monkeypatch):
+    def work(month, day):
+        return {
+            "file_id": OLD, "row_no": 40 * month + day, "imm": "1", "nds_ds": str(day), "date_ds": f"{day}/{month}/2024"
+        }
+
+    writer = events.keep_workshop_visits(drill.stream("service_lines"), drill.listing, drill.folder)
+    drill.deliver(writer, "service_lines", *(work(month, 10) for month in range(1, 13)))
+    scan, read = History._scan, set()
+
+    def watched(history, buckets):
+        rows = scan(history, buckets)
+        read.update(path.split("/")[-2] for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(History, "_scan", watched)
+    drill.deliver(writer, "service_lines", work(3, 12))
+    assert read == {f"bucket={12 * 2024 + 3}"}
+    assert_rows(
+        drill.table("visits", events.VISIT_KEY).where("n_orders > 1"), [("1", date(2024, 3, 10), date(2024, 3, 12), 2)]
+    )
