@@ -2,8 +2,8 @@
 
 Every stage takes a session, the documents that its predecessor kept, and the corpus folder, in which
 it finds the labels and the test items. All but the last return the columns that they were given.
-Null and empty texts pass through as empty documents; each operator's docstring says what becomes of
-null and repeated ids. No documents give no sequences.
+Texts are read whole, other columns pass through whatever their names and values, and no rows give no
+rows. The operator that a stage calls says more about ties and about null and repeated ids.
 """
 
 from __future__ import annotations
@@ -29,12 +29,18 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not."""
+    """Drop the documents that are more likely toxic than not.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove long lines that five documents share from all but one, and drop documents that this leaves blank."""
+    """Remove long lines that five documents share from all but one, and drop documents that this leaves blank.
+
+    Rows that share an id count as one document. Null and empty texts stay.
+    """
     row = scratch_name()
     rewritten = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias(row)))
     kept = rewritten.where(r"n_dropped = 0 OR text RLIKE r'\S'")
@@ -42,17 +48,26 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of repeated rows one stays. Null and empty texts are copies of nothing, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the benchmark, and drop the documents that mostly consist of them."""
+    """Cut out passages of the benchmark, and drop the documents that mostly consist of them.
+
+    Each row is judged by its text alone, so repeated rows get equal results. Null and empty texts stay.
+    """
     return _recounted(remove_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its token ids, their checksum and its place in a sequence of 1024."""
+    """Each piece of each document, with its token ids, their checksum and its place in a sequence of 1024.
+
+    Every row is packed, repeated ones too. A null or empty text is just the end id.
+    """
     return pack_documents(docs).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
     )

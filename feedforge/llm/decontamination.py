@@ -6,6 +6,7 @@ never shuffled.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,7 +25,10 @@ ship_with_tasks(__name__)
 
 # About how much item text goes into one automaton, which takes some 100 times as much memory.
 MAX_AUTOMATON_BYTES = 1 << 20
+# A longer item is cut into overlapping parts, so that it cannot break that bound. The findings are the same.
+PART_WORDS = 10_000
 
+_WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 _FINDINGS = f"n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, spans {_SPANS}, clean_text STRING"
 
@@ -76,13 +80,21 @@ class _Matcher:
         )
 
 
+def _in_parts(items: DataFrame, overlap: int) -> DataFrame:
+    """Cut long items into parts of at least ``overlap`` words, so that every run of so many lies within one part."""
+    worded = items.selectExpr("string(item_id) AS item_id", f"regexp_extract_all({whole_text()}, {_WORD}, 0) AS words")
+    starts = f"explode(sequence(1, greatest(size(words) - {overlap} + 1, 1), {PART_WORDS})) AS start"
+    part = f"array_join(slice(words, start, {PART_WORDS + overlap - 1}), ' ') AS text"
+    return worded.selectExpr("*", starts).selectExpr("item_id", part)
+
+
 def _portions(items: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, dealt by hash into as many portions as their measured size calls for."""
-    distinct = stage(items.selectExpr("string(item_id) AS item_id", f"{whole_text()} AS text").distinct(), "test-items")
+    distinct = stage(items.distinct(), "test-items")
     n_bytes = distinct.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0] or 0
-    n_portions = n_bytes // max_bytes + 1
-    for number in range(n_portions):
-        yield distinct.where(f"pmod(xxhash64(item_id, text), {n_portions}) = {number}").toArrow()
+    dealt = distinct.selectExpr("*", f"pmod(xxhash64(item_id, text), {n_bytes // max_bytes + 1}) AS portion")
+    for (portion,) in sorted(dealt.select("portion").distinct().collect()) or [(0,)]:
+        yield dealt.where(f"portion = {portion}").toArrow()
 
 
 def _with_findings(
@@ -92,7 +104,8 @@ def _with_findings(
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be at least 1, and min_coverage above 0 and at most 1")
     rows = docs.withColumn(name, F.lit(None).cast(f"STRUCT<{_FINDINGS}>"))
-    for number, portion in enumerate(_portions(items, max_bytes)):
+    parts = _in_parts(items, overlap=math.ceil(min_words / min_coverage))
+    for number, portion in enumerate(_portions(parts, max_bytes)):
         search = text_function(share(docs.sparkSession, _Matcher(portion, min_words, min_coverage)), _FINDINGS)
         # A task holds one automaton at a time, so each further one starts from a checkpoint.
         rows = materialize(rows) if number else rows

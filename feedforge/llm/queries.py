@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus.rstrip('/')}/{name}.parquet")
 
 
-def reference_sql(job: str) -> str:
+def equivalent_sql(job: str) -> str:
     """A second statement of a job's result, as DuckDB SQL written for clarity and not for scale."""
     return (Path(__file__).parent / "sql" / f"{job}.sql").read_text(encoding="utf-8")
 

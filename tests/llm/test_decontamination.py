@@ -17,7 +17,7 @@ from feedforge.llm.decontamination import find_contamination, remove_contaminati
 from feedforge.llm.suffix_automaton import SuffixAutomaton
 from tests.archives import frame
 from tests.comparing import assert_rows
-from tests.llm.corpora import ascii_lower, documents, odd_documents, prose, with_clashing_columns
+from tests.llm.corpora import ascii_lower, documents, odd_documents, prose, with_clashing_columns, words
 
 QUESTION = "Which of these ten invented words is the very last one?"
 
@@ -74,6 +74,8 @@ def test_findings_are_those_of_a_plain_search(spark, min_words, min_coverage, ma
     rows = [
         *((n, babble(0, 150)) for n in range(80)), *odd_documents(), (100, "so LONELY. No id"), (101, "no"), (102, "id")
     ]
+    tests.append((35, prose(8, 20_003)))
+    rows += [(104 + n, " ".join(words(8, 20_003)[n : n + size])) for n in (9995, 19_993) for size in (5, 9, 10)]
     rows.append((103, f"{prose(7, 250_000)} {QUESTION}"))
     found = find_contamination(documents(spark, rows), items(spark, tests), min_words, min_coverage, max_bytes)
     assert_rows(

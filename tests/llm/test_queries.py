@@ -23,7 +23,7 @@ def checksum(ids):
 
 @pytest.mark.parametrize("job", ["repeated_lines", "url_verdicts", "near_duplicates", "benchmark_overlap"])
 def test_job_matches_its_sql(spark, sample, job):
-    assert_matches_sql(getattr(queries, job)(spark, sample), sample, queries.reference_sql(job))
+    assert_matches_sql(getattr(queries, job)(spark, sample), sample, queries.equivalent_sql(job))
 
 
 def test_toxicity_on_held_out_labels(spark, sample):
