@@ -135,7 +135,9 @@ def drop_indexed_lines(docs: DataFrame, lines: DataFrame, index: LineIndex, min_
     matched = salted_lookup(lines, common, ["line_hash"], "n_lines", "row_key, line_no", "inner")
     lost = summarize(matched.where("NOT doc_id <=> keeper"), ["row_key"], line_nos="collect_set(line_no)")
     key, dropped = scratch_name(), scratch_name()
-    marked = docs.withColumn(key, F.expr(ROW_KEY)).join(stage(lost, "lost-lines").toDF(key, dropped), key, "left")
+    # The line numbers grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    losses = stage(lost, "lost-lines").toDF(key, dropped).hint("shuffle_hash")
+    marked = docs.withColumn(key, F.expr(ROW_KEY)).join(losses, key, "left")
 
     kept = f"array_join(transform(array_except(sequence(0, size(lines) - 1), {dropped}), i -> lines[i]), '\\n')"
     outcome = f"""named_struct(
