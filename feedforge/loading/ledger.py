@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedforge.functions.dates import as_utc
 from feedforge.loading.loader import Loader
 from feedforge.loading.reports import LoadReport
+from feedforge.session import concurrently
 from feedforge.sources.filesystem import Folder
 
 RUN_SCHEMA = (
@@ -51,6 +52,8 @@ class RunLog:
 def catch_up(loader: Loader, run_times: Iterable[datetime]) -> RunLog:
     """Do, oldest first, those of the runs that the log beside the stores does not have yet.
 
+    Their rows are read in one scan and their documents built side by side; only the merges take turns.
+
     A store keeps the report of the run that last wrote it. If a job stopped between that write and
     its log entry, the entry is made from the report; running again would count everything as skipped.
     """
@@ -63,8 +66,10 @@ def catch_up(loader: Loader, run_times: Iterable[datetime]) -> RunLog:
         run_time: [feed for feed in loader.feeds if not ledger.has(feed.name, run_time)]
         for run_time in sorted(map(as_utc, run_times))
     }
-    due = [run_time for run_time, feeds in missing.items() if feeds]
-    for run_time, chosen in zip(due, loader.open_runs(due) if due else ()):
-        for report in Loader(loader.source, loader.folder, missing[run_time], loader.shapes).load(chosen, run_time):
+    due = {when: Loader(loader.source, loader.folder, feeds, loader.shapes) for when, feeds in missing.items() if feeds}
+    opened = dict(zip(due, loader.open_runs(list(due)))) if due else {}
+    built = concurrently(loader.spark, lambda run_time: due[run_time].build_ahead(opened[run_time]), due)
+    for run_time, chosen in zip(due, built):
+        for report in due[run_time].load(chosen, run_time):
             ledger.append(report)
     return ledger

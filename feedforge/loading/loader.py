@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -36,11 +36,19 @@ class Chosen:
         picks: One row per feed and folder, or per feed and named file, with a ``status``.
         staged: The files' rows.
         in_turn: Whether files are merged oldest first. Otherwise only a document's newest file counts.
+        built: The incoming documents of the feeds for which they were built ahead.
     """
 
     picks: DataFrame
     staged: Staged
     in_turn: bool = False
+    built: Mapping[str, Nested] = field(default_factory=dict)
+
+    def documents(self, feed: Feed, shape: Shape) -> Nested:
+        """A feed's incoming documents; if files count in turn, those of every file."""
+        if feed.name in self.built:
+            return self.built[feed.name]
+        return shape.build(self.staged.rows(feed), feed, per_file=self.in_turn).staged()
 
 
 class Loader:
@@ -108,6 +116,11 @@ class Loader:
             raise FileNotFoundError(f"there is no file {absent.file_id} to load for feed {absent.feed}")
         return Chosen(picks, staged, in_turn=True)
 
+    def build_ahead(self, chosen: Chosen) -> Chosen:
+        """Shape the opened files into documents. That needs no store, so it need not wait for earlier runs."""
+        built = concurrently(self.spark, lambda feed: chosen.documents(feed, self.shapes[feed.name]), self.feeds)
+        return replace(chosen, built={feed.name: documents for feed, documents in zip(self.feeds, built)})
+
     def load(self, chosen: Chosen, run_time: datetime, dry_run: bool = False) -> list[LoadReport]:
         """Merge opened files into the stores, all feeds side by side."""
         run_time = as_utc(run_time)
@@ -152,7 +165,7 @@ class _FeedRun:
 
     def _incoming(self, survivors: DataFrame | None) -> Nested:
         """The incoming documents. If files count in turn, each document sums up what its versions would do."""
-        batch = self.shape.build(self.chosen.staged.rows(self.feed), self.feed, per_file=self.chosen.in_turn)
+        batch = self.chosen.documents(self.feed, self.shape)
         carriers = batch.carriers
         if self.chosen.in_turn:
             carriers = fold_versions(survivors, carriers, self.shape.policy)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from copy import copy
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from feedforge.functions.dates import as_utc
 from feedforge.operators.nest import Nested
 from feedforge.operators.skew import salted_lookup
-from feedforge.session import job_folder, together, write_table
+from feedforge.session import together
 from feedforge.sources.store import KeyedStore, Part
 
 # Names the folder under ``lines`` in which a document's lines are.
@@ -42,10 +41,9 @@ class DocumentStore(KeyedStore):
         return current.drop(_LINES_AT)
 
     def stage_documents(self, batch: Nested) -> Part:
-        """Write documents and their lines without making them count."""
+        """Write documents and their lines without making them count. ``batch`` is read once for each."""
         if not batch.has_lines:
             return self.stage(batch.documents)
-        batch = replace(batch, carriers=write_table(batch.carriers, job_folder(self.spark, "orders")))
         name, lines = f"w{uuid.uuid4().hex}", batch.lines.select("doc_id", "line_no", "line.*")
         part, _ = together(
             self.spark,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 
 import pyarrow as pa
@@ -65,6 +65,12 @@ class Nested:
     def has_lines(self) -> bool:
         return "lines" in self.carriers.columns
 
+    def staged(self) -> Nested:
+        """Computed once into the shared folder, if there are lines to be read beside the documents."""
+        if not self.has_lines:
+            return self
+        return replace(self, carriers=write_table(self.carriers, job_folder(self.carriers.sparkSession, "orders")))
+
     @property
     def documents(self) -> DataFrame:
         """One row per document."""

@@ -13,9 +13,9 @@ from feedforge.loading import DocumentStore
 from feedforge.loading.documents import CONTRACT_SIGNATURE, SERVICE_ORDERS
 from feedforge.operators import merge
 from feedforge.operators.conform import compute_once
-from feedforge.operators.grouping import NEWEST_FILE, last_value, summarize
+from feedforge.operators.grouping import NEWEST_FILE, last_value, lookup, summarize
 from feedforge.plans.shaping import archived_documents
-from feedforge.session import job_folder, observed, write_table
+from feedforge.session import job_folder, materialize, observed, write_table
 from feedforge.sources.archive import Archive
 from feedforge.sources.json_lines import export_documents
 
@@ -57,7 +57,9 @@ def backfill_service_orders(spark: SparkSession, archive: str, output: str | Non
     last write and its numbers of updates and skips.
     """
     tables = Archive(spark, archive)
-    signed = archived_documents(tables, SERVICE, per_file=True).documents
+    lines = SERVICE_ORDERS.usable_lines(tables.raw(SERVICE), SERVICE)
+    versions = materialize(lookup(SERVICE_ORDERS.weigh(lines, SERVICE), tables.files(SERVICE), ["file_id"]))
+    signed = SERVICE_ORDERS.nest(lines, versions, SERVICE, per_file=True).documents
     history = merge.mark_writes(signed.select("doc_id", *NEWEST_FILE, "lines_sig"), "lines_sig")
     last_writes = summarize(
         history,
@@ -69,10 +71,8 @@ def backfill_service_orders(spark: SparkSession, archive: str, output: str | Non
         n_skipped="count_if(NOT written)",
     )
     last_writes = write_table(last_writes, job_folder(spark, "order-writes"))
-    lines = SERVICE_ORDERS.usable_lines(tables.raw(SERVICE), SERVICE)
-    winners = last_writes.selectExpr("file_id", "doc_id AS nds_ds", "updated_at AS modified_time")
-    weights = SERVICE_ORDERS.weigh(lines, SERVICE).join(winners, ["file_id", "nds_ds"])
-    orders = SERVICE_ORDERS.nest(lines, weights, SERVICE, per_file=True)
+    winners = versions.join(last_writes.withColumnRenamed("doc_id", "nds_ds"), ["file_id", "nds_ds"], "left_semi")
+    orders = SERVICE_ORDERS.nest(lines, winners, SERVICE, per_file=True).staged()
     stamped = orders.carriers.drop("absent", "modified_time").join(last_writes, ["file_id", "doc_id"])
 
     store = DocumentStore(spark, f"{job_folder(spark, 'stores', output)}/{SERVICE.name}")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_CONCURRENT_JOBS = 12
+
 # Results do not depend on these settings; they only make jobs faster and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -87,7 +89,7 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     items = list(items)
     if len(items) < 2:
         return [job(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(min(len(items), MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,18 +85,24 @@ class StagedSheets:
         kept = bindings.drop("labels", "label_keys", "failure")
         self._bindings = write_table(kept, job_folder(files.sparkSession, "bindings"))
         self._sheets = sheets
+        self._bound: DataFrame | None = None
+        self._binding = Lock()
 
     @property
     def files(self) -> DataFrame:
         return self._bindings.drop("modified_time", "positions")
 
-    def cells(self, condition: str = "true") -> DataFrame:
+    def cells(self) -> DataFrame:
         """The rows of all feeds together, with their raw ``cells`` in the order of their feed's columns."""
-        usable = self._bindings.where(f"status = 'staged' AND {condition}").drop("status", "reason", "bound")
+        usable = self._bindings.where("status = 'staged'").drop("status", "reason", "bound")
         return bound_rows(self._sheets, usable)
 
     def rows(self, feed: Feed) -> DataFrame:
-        return under_columns(self.cells(f"feed = {literal(feed.name)}"), feed, "modified_time", "unbound")
+        """The rows of all feeds are bound in one job, by whichever feed asks first."""
+        with self._binding:
+            if self._bound is None:
+                self._bound = write_table(self.cells(), job_folder(self._sheets.sparkSession, "bound-rows"), ["feed"])
+        return under_columns(self._bound, feed, "modified_time", "unbound")
 
 
 @dataclass(frozen=True)
@@ -125,9 +132,9 @@ class StagedTables:
         return self.raw_in(staged, files).selectExpr("*", f"{text_array(self.unbound[staged])} AS unbound")
 
 
-def stage_workbooks(workbooks: DataFrame, feeds: Sequence[Feed], by_feed: bool = True) -> StagedSheets:
+def stage_workbooks(workbooks: DataFrame, feeds: Sequence[Feed]) -> StagedSheets:
     """Parse and bind ``workbooks``: ``feed``, ``file_id``, ``modified_time``, and ``content`` or ``path``."""
-    scan = scan_workbooks(workbooks, job_folder(workbooks.sparkSession, "sheets"), feeds, by_feed)
+    scan = scan_workbooks(workbooks, job_folder(workbooks.sparkSession, "sheets"), feeds)
     return StagedSheets(scan.rows.select("feed", "file_id", "row_no", "cells"), workbooks, feeds, scan.failures)
 
 

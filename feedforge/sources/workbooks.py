@@ -70,7 +70,7 @@ def _read(file: dict[str, Any], sheet: str | int | None) -> Iterator[dict[str, A
         yield {"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}
 
 
-def scan_workbooks(files: DataFrame, path: str, feeds: Sequence[Feed] = (), by_feed: bool = False) -> Scan:
+def scan_workbooks(files: DataFrame, path: str, feeds: Sequence[Feed] = ()) -> Scan:
     """Read workbooks into rows of raw text cells, once, into a new table at ``path``.
 
     Args:
@@ -78,7 +78,6 @@ def scan_workbooks(files: DataFrame, path: str, feeds: Sequence[Feed] = (), by_f
             column, only that feed's sheet is read; without one, every sheet.
         path: Where the rows are kept.
         feeds: The feeds that occur in ``files``.
-        by_feed: Whether to partition the table by feed, for readers that take one feed at a time.
 
     A damaged file fails no task. Rows are streamed out as they are parsed, and those of a file
     that turns out to be damaged further on are left out afterwards.
@@ -99,7 +98,7 @@ def scan_workbooks(files: DataFrame, path: str, feeds: Sequence[Feed] = (), by_f
     # Parsing a workbook takes hundreds of times longer than moving it, so they are dealt evenly over all cores.
     dealt = files.select(*needed).repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
     parsed = dealt.mapInArrow(scan, from_arrow_schema(_SCAN_SCHEMA))
-    scanned = write_table(parsed, path, partition_by=["feed"] if by_feed else [])
+    scanned = write_table(parsed, path)
     failures = scanned.where("status IS NOT NULL").select("file_id", "feed", "status", "reason")
     keys = [name for name in needed if name in ("file_id", "feed")]
     rows = scanned.where("status IS NULL").drop("status", "reason").join(failures.select(*keys), keys, "left_anti")

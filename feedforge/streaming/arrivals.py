@@ -44,7 +44,7 @@ def keep_staged_workbooks(workbooks: DataFrame, listing: DataFrame, folder: str)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = stage_workbooks(batch.join(routed, "file_id"), FEEDS, by_feed=False)
+        staged = stage_workbooks(batch.join(routed, "file_id"), FEEDS)
         filled = staged.cells().where(f"exists(cells, _cell -> {clean_text('_cell')} IS NOT NULL)")
         rows = write_table(filled, job_folder(spark, "bound-rows"), partition_by=["feed"])
         counts = summarize(rows, ["feed", "file_id"], n="count(*)")

@@ -49,7 +49,7 @@ def keep_service_orders(rows: DataFrame, listing: DataFrame, folder: str) -> Dat
             touched = touched.join(stored, "nds_ds", "left").where("stored_age IS NULL OR stored_age <= age")
         lines = log.read(log.buckets)
         weights = SERVICE_ORDERS.weigh(lines, SERVICE).join(touched.select("nds_ds", "age.*"), ["file_id", "nds_ds"])
-        orders = SERVICE_ORDERS.nest(lines, weights, SERVICE, per_file=True)
+        orders = SERVICE_ORDERS.nest(lines, weights, SERVICE, per_file=True).staged()
         store.commit(store.stage_documents(replace(orders, carriers=orders.carriers.drop("absent"))))
 
     return for_each_batch(rows, folder, step)
