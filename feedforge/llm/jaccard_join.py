@@ -28,7 +28,7 @@ from feedforge.llm.arrays import nest, pack, records, sliced, unpack
 from feedforge.llm.frames import ROW_KEY, releasing_shuffles, scratch_name, stage, whole_text
 from feedforge.llm.parity_sketch import Sets, Sketches, spanning_links
 from feedforge.operators.graph import connected_components
-from feedforge.operators.grouping import lookup, summarize
+from feedforge.operators.grouping import lookup, summarize, union_all
 from feedforge.operators.sequences import ordered_scan, running_sum
 from feedforge.operators.skew import salted_join
 from feedforge.session import ship_with_tasks
@@ -37,6 +37,8 @@ ship_with_tasks(__name__)
 
 # How many times more cells than the pigeonhole principle needs a sketch has. These affect only the cost.
 COARSE, FINE = 1.15, 2.5
+# The coarse cells are by far the largest shuffle. The bands take turns, so that only part of it is on disk at a time.
+COARSE_TURNS = 2
 # The sets that are compared in memory are cut into blocks of about this many cells.
 BLOCK_CELLS = 250_000
 # Up to this many keys of 24 bytes are sent to every task to pick texts; more are joined by a shuffle.
@@ -46,38 +48,40 @@ _RANK = "struct(row_key.doc_id IS NULL AS is_null, row_key)"
 
 
 def _describe(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each row's set: its size, its digest, and the ids and tolerances of its sketches."""
+    """Each row's set: its size, its digest, and the id, band and tolerance of each sketch."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             sets = Sets.of(batch["text"], width)
             digests, sketches = sets.digests(), Sketches.needed(sets.sizes, threshold)
             rows = np.arange(len(batch) + 1)
-            listed = records(sketch=digests[sketches.owner, 0] ^ sketches.band, tolerance=sketches.tolerance)
+            listed = records(sketch=sketches.ids(digests), band=sketches.band, tolerance=sketches.tolerance)
             by_row = nest(listed, sketches.owner.searchsorted(rows))
             found = {"digest": pack(digests.ravel(), 2 * rows), "sketches": by_row}
             yield pa.record_batch({"row_key": batch["row_key"], "n_shingles": sets.sizes, **found})
 
     row_key = texts.schema["row_key"].dataType.simpleString()
-    sketches = "ARRAY<STRUCT<sketch: BIGINT, tolerance: BIGINT>>"
+    sketches = "ARRAY<STRUCT<sketch: BIGINT, band: BIGINT, tolerance: BIGINT>>"
     return texts.mapInArrow(describe, f"row_key {row_key}, n_shingles BIGINT, digest BINARY, sketches {sketches}")
 
 
-def _may_have_partner(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The ``node`` and first ``row_key`` of the sets that the coarse sketches do not prove to be alone."""
+def _may_have_partner(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction, turn: int) -> DataFrame:
+    """The ``node`` and first ``row_key`` of the sets that are not proved to be alone in the bands of this ``turn``."""
 
     def coarse_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             sets = Sets.of(batch["text"], width)
             sketches = Sketches.needed(sets.sizes, threshold)
+            sketches = sketches.where(sketches.band % COARSE_TURNS == turn)
             sketch, keys = sketches.cell_keys(sets, threshold, COARSE)
-            yield pa.record_batch({"cell": keys, "sketch": (sets.digests()[sketches.owner, 0] ^ sketches.band)[sketch]})
+            yield pa.record_batch({"cell": keys, "sketch": sketches.ids(sets.digests())[sketch]})
 
     cells = texts.select("text").mapInArrow(coarse_cells, "cell BIGINT, sketch BIGINT")
     unshared = summarize(cells, ["cell"], sketch="min(sketch)", last="max(sketch)").where("sketch = last")
     n_own = summarize(unshared, ["sketch"], n_own="count(*)")
-    sketches = nodes.selectExpr("node", "first.row_key", "inline(sketches)").join(n_own, "sketch", "left")
-    return sketches.where("coalesce(n_own, 0) <= tolerance").select("node", "row_key").distinct()
+    sketches = nodes.selectExpr("node", "first.row_key", "inline(sketches)").where(f"band % {COARSE_TURNS} = {turn}")
+    undecided = sketches.join(n_own, "sketch", "left").where("coalesce(n_own, 0) <= tolerance")
+    return stage(undecided.select("node", "row_key"), "suspects")
 
 
 def _shingles_of(texts: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
@@ -209,7 +213,7 @@ def _classify(docs: DataFrame, width: int, similarity: float, block_cells: int)
         worded = rows.where("n_shingles > 0")
         equal = summarize(worded, ["digest"], first=f"min({_RANK})", n_rows="count(*)", sketches="first(sketches)")
         nodes = stage(equal.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-        suspects = stage(_may_have_partner(texts, nodes, width, threshold), "suspects")
+        suspects = union_all(_may_have_partner(texts, nodes, width, threshold, turn) for turn in range(COARSE_TURNS))
         linked = _components(stage(_shingles_of(texts, suspects, width), "shingles"), threshold, block_cells)
 
         placed = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
