@@ -13,47 +13,55 @@ A store is a folder with:
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedforge.llm.arrays import bounds_of, nest, pack, sliced, unpack
 from feedforge.llm.frames import share, stage, whole_text
 from feedforge.llm.huffman import CanonicalCode, code_lengths
-from feedforge.llm.tokenizing import ID_TYPE, TEXT_SLICE_BYTES, shared_encoder
+from feedforge.llm.tokenizing import ID_TYPE, TEXT_SLICE_BYTES, shared_encoder, vocabulary_size
 from feedforge.operators.grouping import summarize
 from feedforge.session import ship_with_tasks
 from feedforge.sources.filesystem import Folder
 
 ship_with_tasks(__name__)
 
-_CODED = "doc_id BIGINT, n_tokens BIGINT, checkpoints ARRAY<BIGINT>, bits BINARY"
-_STORED = f"{_CODED}, shard INT, offset BIGINT"
+_CODED = "doc_id BIGINT, n_tokens BIGINT, shard INT, checkpoints ARRAY<BIGINT>, bits BINARY"
+_STORED = f"{_CODED}, offset BIGINT"
+# Sorts as text like the id as a number, nulls first. Rows that share an id go by their text, and all differ.
+_PLACE = (
+    "concat_ws('-', coalesce(lpad(hex(doc_id ^ shiftleft(1L, 63)), 16, '0'), ''), "
+    "hex(xxhash64(text)), hex(monotonically_increasing_id()))"
+)
+_SAMPLES_PER_SHARD = 16
 
 
-def _tokenize(docs: DataFrame, tokenizer: str | None, end_id: int) -> DataFrame:
-    """Each document's ``doc_id`` and ``ids``."""
+def _tokenize(docs: DataFrame, tokenizer: str | None, end_id: int, id_type: str) -> DataFrame:
+    """Each document's ``doc_id``, its ``place`` in the order of the store, ``n_tokens`` and ``ids``."""
     prepare = shared_encoder(docs.sparkSession, tokenizer, end_id)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = prepare()
         for batch in sliced(batches, "text", TEXT_SLICE_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(*encode(batch["text"]))})
+            ids, bounds = encode(batch["text"])
+            encoded = {"n_tokens": np.diff(bounds), "ids": pack(ids.astype(id_type), bounds)}
+            yield pa.record_batch({"place": batch["place"], "doc_id": batch["doc_id"], **encoded})
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{whole_text()} AS text")
-    return texts.mapInArrow(tokenize, "doc_id BIGINT, ids BINARY")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{whole_text()} AS text").selectExpr("*", f"{_PLACE} AS place")
+    return texts.mapInArrow(tokenize, "place STRING, doc_id BIGINT, n_tokens BIGINT, ids BINARY")
 
 
-def _count_ids(tokenized: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _count_ids(tokenized: DataFrame, id_type: str) -> tuple[np.ndarray, np.ndarray]:
     """Every id that occurs, and how often. Each task sends one row per id, so this is bounded by the vocabulary."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in sliced(batches, "ids"):
-            counts = np.bincount(unpack(batch["ids"], ID_TYPE)[0], minlength=len(total))
+            counts = np.bincount(unpack(batch["ids"], id_type)[0], minlength=len(total))
             counts[: len(total)] += total
             total = counts
         yield pa.record_batch({"id": np.flatnonzero(total), "n": total[total > 0]})
@@ -63,26 +71,38 @@ def _count_ids(tokenized: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return counts["id"].to_numpy(), counts["n"].to_numpy()
 
 
-def _compress(tokenized: DataFrame, code: CanonicalCode) -> DataFrame:
-    shared_code = share(tokenized.sparkSession, code)
+def _shard_starts(tokenized: DataFrame, shard_tokens: int) -> np.ndarray:
+    """The places at which all shards but the first begin, from a few places per shard drawn by their weight."""
+    drawn = tokenized.where(f"pmod(xxhash64(place), {shard_tokens // _SAMPLES_PER_SHARD + 1}) < n_tokens")
+    places = np.array(drawn.select("place").toArrow()["place"].to_pylist(), bytes)
+    return np.sort(places)[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]
+
+
+def _compress(tokenized: DataFrame, id_type: str, code: CanonicalCode, shard_starts: np.ndarray) -> DataFrame:
+    shared = share(tokenized.sparkSession, (code, shard_starts))
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared_code().encode
+        own_code, starts = shared()
         for batch in sliced(batches, "ids"):
-            ids, bounds = unpack(batch["ids"], ID_TYPE)
-            data, byte_bounds, checkpoints, block_bounds = encode(ids, bounds)
-            coded = {"checkpoints": nest(checkpoints, block_bounds), "bits": pack(data, byte_bounds)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **coded})
+            data, byte_bounds, checkpoints, block_bounds = own_code.encode(*unpack(batch["ids"], id_type))
+            shard = np.searchsorted(starts, np.array(batch["place"].to_pylist(), bytes), "right")
+            rows = batch.drop_columns("ids").append_column("shard", pa.array(shard, pa.int32()))
+            rows = rows.append_column("checkpoints", nest(checkpoints, block_bounds))
+            yield rows.append_column("bits", pack(data, byte_bounds))
 
-    return tokenized.mapInArrow(compress, _CODED)
+    return tokenized.mapInArrow(compress, f"place STRING, {_CODED}")
 
 
 def _add_offsets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    before = 0
+    """Count each shard's ids from 0. A task gets whole shards, in order."""
+    filled: Counter[int] = Counter()
     for batch in batches:
-        offsets = before + bounds_of(batch["n_tokens"].to_numpy())
-        before = offsets[-1]
-        yield batch.append_column("offset", pa.array(offsets[:-1]))
+        shards, firsts = np.unique(batch["shard"].to_numpy(), return_index=True)
+        offsets = []
+        for shard, n_tokens in zip(shards, np.split(batch["n_tokens"].to_numpy(), firsts[1:])):
+            offsets.append(filled[shard] + bounds_of(n_tokens)[:-1])
+            filled[shard] += n_tokens.sum()
+        yield batch.append_column("offset", pa.array(np.concatenate(offsets)))
 
 
 def write_token_store(
@@ -112,15 +132,17 @@ def write_token_store(
         shard_bytes: About how large a file may get.
     """
     spark = docs.sparkSession
-    tokenized = stage(_tokenize(docs, tokenizer, end_id), "token-ids")
-    ids, counts = _count_ids(tokenized)
+    id_type = "<u2" if max(vocabulary_size(tokenizer) - 1, end_id) < 1 << 16 else ID_TYPE
+    tokenized = stage(_tokenize(docs, tokenizer, end_id, id_type), "token-ids")
+    ids, counts = _count_ids(tokenized, id_type)
     lengths = code_lengths(counts, max_code_bits)
-    n_shards = max(int(counts @ lengths) // 8 // shard_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    order = ["doc_id", F.xxhash64("bits")]
-    coded = _compress(tokenized, CanonicalCode(ids, lengths, block_size))
-    shards = coded.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
-    placed = shards.withColumn("shard", F.spark_partition_id()).mapInArrow(_add_offsets, _STORED)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    starts = _shard_starts(tokenized, counts.sum() // max(counts @ lengths // 8 // shard_bytes + 1, n_tasks))
+    n_shards = len(starts) + 1
+    coded = _compress(tokenized, id_type, CanonicalCode(ids, lengths, block_size), starts)
+    shards = coded.repartitionById(n_shards, "shard").sortWithinPartitions("place")
+    placed = shards.drop("place").mapInArrow(_add_offsets, _STORED)
     placed.write.parquet(f"{path}/shards", compression="snappy")
 
     sizes = dict(summarize(_shards(spark, path), ["shard"], n_tokens="sum(n_tokens)").collect())
@@ -152,4 +174,5 @@ def read_token_store(spark: SparkSession, path: str, where: str = "true") -> Dat
             decoded = {"n_tokens": batch["n_tokens"], "ids": pack(ids.astype(ID_TYPE, copy=False), bounds)}
             yield pa.record_batch({"doc_id": batch["doc_id"], "start": start, **decoded})
 
-    return _shards(spark, path).where(where).mapInArrow(decode, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
+    wanted = _shards(spark, path).where(where)
+    return wanted.mapInArrow(decode, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")

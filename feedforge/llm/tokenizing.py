@@ -46,6 +46,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def vocabulary_size(tokenizer: str | None) -> int:
+    """One more than the largest id of a ``tokenizers`` file."""
+    return max(Tokenizer.from_file(tokenizer or default_tokenizer()).get_vocab().values()) + 1
+
+
 def _never_spans_words(spec: dict) -> bool:
     """Whether no token of this tokenizer can cross one of the cuts of ``_word_bounds``."""
     splitter = spec.get("pre_tokenizer") or {}
@@ -124,7 +129,7 @@ class TextEncoder:
         return pc.replace_with_mask(known, known.is_null(), learned)
 
     def _merge_letters(self, words: np.ndarray) -> np.ndarray:
-        """Plain words need no pre-tokenizing, which takes longer than their merges, so they go straight to the model."""
+        """Plain words go straight to the model, since pre-tokenizing would take longer than their merges."""
         merge, ids, bounds = self._tokenizer.model.tokenize, [], [0]
         spelled, _ = codecs.charmap_decode(".".join(words).encode(), "strict", _SPELLING)
         for word in spelled.split(".")[: len(words)]:
