@@ -118,7 +118,7 @@ def pack_documents(
     whole = pieces.where(f"length = {capacity}").selectExpr(*columns, "piece_id AS sequence_id", "0L AS offset")
     short = pieces.where(f"length < {capacity}")
     placed = place_pieces(short, capacity, **search).select("piece_id", "sequence_id", "offset")
-    return whole.union(short.join(placed, "piece_id").select(*columns, "sequence_id", "offset"))
+    return whole.union(short.join(placed.hint("shuffle_hash"), "piece_id").select(*columns, "sequence_id", "offset"))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
