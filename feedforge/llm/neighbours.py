@@ -71,13 +71,16 @@ def build_index(
     """
     lengths = summarize(_usable(vectors).selectExpr("size(embedding) AS length"), ["length"], n_rows="count(*)")
     n_dimensions, n_rows = lengths.orderBy(F.desc("n_rows"), "length").first() or (0, 0)
+    n_shards = n_rows * n_dimensions // shard_components + 1
+    # A shard holds only its share of a query's neighbours, and those are its nearest and easiest to find.
+    k_per_shard = -(-k // n_shards)
 
     def grow(shard: pa.Table) -> pa.Table:
-        forest = Forest.grow(*_as_arrays(shard), n_trees, leaf_size, seed).tuned(k, recall, seed)
+        forest = Forest.grow(*_as_arrays(shard), n_trees, leaf_size, seed).tuned(k_per_shard, recall, seed)
         about = {"n_dimensions": [n_dimensions], "n_rows": [len(shard)], "effort": [forest.effort]}
         return pa.table({**about, "forest": [forest.to_bytes()]})
 
-    shard = f"pmod(xxhash64(vec_id), {n_rows * n_dimensions // shard_components + 1}) AS shard"
+    shard = f"pmod(xxhash64(vec_id), {n_shards}) AS shard"
     shards = _one_per_id(vectors, n_dimensions).selectExpr("*", shard).groupBy("shard")
     return stage(shards.applyInArrow(grow, _INDEX), "forests")
 

@@ -16,8 +16,8 @@ from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How many of a shard's own vectors are tried as queries to find out how far a search must go.
-N_TRIAL_QUERIES = 96
+# How far a search must go is measured on a shard's own vectors: on so many of them, and of their neighbours.
+MIN_TRIAL_QUERIES, MIN_TRIAL_NEIGHBOURS = 96, 500
 
 
 def _even_bounds(n_vectors: int, level: int) -> np.ndarray:
@@ -106,7 +106,8 @@ class Forest:
 
     def tuned(self, k: int, recall: float, seed: int) -> Forest:
         """With the least effort at which trial queries find this share of their ``k`` true neighbours."""
-        trials = np.random.default_rng(seed).permutation(len(self.vectors))[:N_TRIAL_QUERIES]
+        n_trials = max(MIN_TRIAL_QUERIES, MIN_TRIAL_NEIGHBOURS // k)
+        trials = np.random.default_rng(seed).permutation(len(self.vectors))[:n_trials]
         missing = np.zeros((len(trials), len(self.vectors)), bool)
         for own, trial in zip(missing, trials):
             own[np.argsort(self.vectors @ self.vectors[trial])[-k - 1 :]] = True
