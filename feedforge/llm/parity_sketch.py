@@ -100,6 +100,13 @@ class Sketches:
         band = own[owner] - places(bounds)
         return cls(owner, band, _most_difference(np.minimum(sizes[owner], 1 << band), threshold))
 
+    def where(self, chosen: np.ndarray) -> Sketches:
+        return Sketches(self.owner[chosen], self.band[chosen], self.tolerance[chosen])
+
+    def ids(self, digests: np.ndarray) -> np.ndarray:
+        """A number for each sketch that is the same wherever its set occurs."""
+        return digests[self.owner, 0] ^ self.band
+
     def cell_keys(self, sets: Sets, threshold: Fraction, fineness: float) -> tuple[np.ndarray, np.ndarray]:
         """For each cell that is not empty, the number of its sketch and a key of its band, position and bits.
 
