@@ -1,33 +1,69 @@
 """Approximate nearest neighbours by inner product, from forests of random-projection trees.
 
-Vectors are dealt by a hash of their id into shards of bounded size, so neither a dense cluster nor
-many copies of one vector can make a shard large. Every shard has its own forest. Queries are sent
-to the shards in blocks of bounded size, and the index is never shuffled again.
+All trees share a trunk, which cuts the vectors into regions of about one shard each. A region that a
+dense cluster or many copies make larger is dealt into several shards. Every shard has its own forest.
+A query is shuffled only to the shards of its nearest regions, in blocks of bounded size. How far
+it must go, in the trunk and in a forest, is measured against brute force when the index is built.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm.frames import share, stage
-from feedforge.llm.projection_forest import Forest
+from feedforge.llm.frames import releasing_shuffles, share, stage
+from feedforge.llm.projection_forest import Forest, Trunk
 from feedforge.operators.grouping import summarize, union_all
-from feedforge.session import ship_with_tasks
+from feedforge.session import job_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# About how many components the vectors of one shard, and of one block of queries, have together.
+# About how many components the vectors of one shard, of one block of queries and of the sample have together.
 SHARD_COMPONENTS = 1 << 20
-BLOCK_COMPONENTS = 1 << 22
+BLOCK_COMPONENTS = 1 << 20
+SAMPLE_COMPONENTS = 1 << 21
+# So many vectors of the sample are the trial queries on which the reach of a search is measured.
+TRIAL_QUERIES = 256
+# Queries take turns, so that no shuffle holds more copies of them than this many times the larger table's rows.
+MAX_FAN_OUT = 2
 
-_QUERIES_PER_BATCH = 2048
-_INDEX = "n_dimensions BIGINT, n_rows BIGINT, effort BIGINT, forest BINARY"
+# The share of the tolerated misses that may lie in regions which are not visited.
+_MISSED_BY_TRUNK = 0.25
+_SHARDS = "region BIGINT, part BIGINT, n_rows BIGINT, forest BINARY"
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND_COLUMNS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+
+
+@dataclass(frozen=True)
+class ForestIndex:
+    """An index that ``build_index`` wrote.
+
+    Attributes:
+        shards: The ``forest`` and ``n_rows`` of each ``part`` of each ``region``.
+        trunk: Says in which region a vector lies, and which others are near.
+        radius: A search visits the regions up to this distance from its query.
+        n_leaves: How many leaves it visits in each of their shards, or None for all.
+    """
+
+    shards: DataFrame
+    trunk: Trunk
+    radius: float = math.inf
+    n_leaves: int | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> ForestIndex:
+        trunk, radius, n_leaves = spark.read.parquet(f"{path}/trunk").first()
+        return cls(spark.read.schema(_SHARDS).parquet(f"{path}/shards"), Trunk.from_bytes(trunk), radius, n_leaves)
+
+    def rows_by_region(self) -> np.ndarray:
+        filled = summarize(self.shards, ["region"], n_rows="sum(n_rows)").toArrow()
+        return np.bincount(filled["region"].to_numpy(), filled["n_rows"].to_numpy(), self.trunk.n_regions)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -41,9 +77,81 @@ def _one_per_id(rows: DataFrame, n_dimensions: int) -> DataFrame:
     return summarize(_usable(rows).where(f"size(embedding) = {n_dimensions}"), ["vec_id"], embedding="min(embedding)")
 
 
+def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    components = vectors.flatten().to_numpy().astype(np.float64)
+    return components.reshape(len(vectors), len(components) // max(len(vectors), 1))
+
+
 def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    components = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    return rows["vec_id"].to_numpy(), components.reshape(len(rows), len(components) // max(len(rows), 1))
+    return rows["vec_id"].to_numpy(), _as_matrix(rows["embedding"].combine_chunks())
+
+
+def _forests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Forest]]:
+    for batch in batches:
+        for region, stored in zip(batch["region"], batch["forest"]):
+            yield region.as_py(), Forest.from_bytes(stored.as_py())
+
+
+def _search_shard(forest: Forest, ids: np.ndarray, queries: np.ndarray, k: int, n_leaves: int | None) -> pa.RecordBatch:
+    visits = zip(ids, queries, forest.candidates(queries, n_leaves, k + 1))
+    found, scores = zip(*(forest.rerank(*visit, k) for visit in visits))
+    askers = np.repeat(ids, list(map(len, found)))
+    return pa.record_batch([askers, np.concatenate(found), np.concatenate(scores)], schema=_FOUND)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+
+def _grow_shards(rows: DataFrame, trunk: Trunk, shard_rows: int, n_trees: int, leaf_size: int, seed: int) -> DataFrame:
+    """Every shard's forest. A row per region can be broadcast, since the sample bounds their number."""
+
+    def grow(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        forest = Forest.grow(*_as_arrays(shard), n_trees, leaf_size, seed)
+        return pa.table({"region": key[:1], "part": key[1:], "n_rows": [len(shard)], "forest": [forest.to_bytes()]})
+
+    def region_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(trunk.region_of(_as_matrix(vectors)))
+
+    placed = stage(rows.withColumn("region", F.arrow_udf(region_of, "BIGINT")("embedding")), "placed-vectors")
+    regions = summarize(placed, ["region"], n_parts=f"ceil(count(*) / {shard_rows})")
+    dealt = placed.join(F.broadcast(regions), "region").selectExpr("*", "pmod(xxhash64(vec_id), n_parts) AS part")
+    return dealt.groupBy("region", "part").applyInArrow(grow, _SHARDS)
+
+
+def _trial_costs(index: ForestIndex, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The radius and the leaves that it takes to find each true neighbour of some queries, whose ``ids`` ascend."""
+    trunk = index.trunk
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_search_shard(forest, ids, queries, k, None) for _, forest in _forests(batches))
+
+    true = _best(index.shards.mapInArrow(compare, _FOUND_COLUMNS), k).toArrow()
+    asker, wanted = np.searchsorted(ids, true["query_id"].to_numpy()), true["vec_id"].to_numpy()
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for region, forest in _forests(batches):
+            own = np.isin(wanted, forest.ids)
+            walks = trunk.regions_near(queries[asker[own]])
+            radii = [next(distance for distance, near in walk if near == region) for walk in walks]
+            n_leaves = forest.leaves_needed(queries, asker[own], wanted[own])
+            yield pa.record_batch({"radius": np.array(radii, np.float64), "n_leaves": n_leaves})
+
+    costs = index.shards.mapInArrow(measure, "radius DOUBLE, n_leaves BIGINT").toArrow()
+    return costs["radius"].to_numpy(), costs["n_leaves"].to_numpy()
+
+
+def _reach(index: ForestIndex, sample: pa.Table, k: int, recall: float) -> tuple[float, int | None]:
+    """The least radius and leaves with which distinct trial queries find this share of their true neighbours."""
+    ids, vectors = _as_arrays(sample)
+    if len(ids) < 2:
+        return math.inf, None
+    trials = np.sort(np.unique(vectors, axis=0, return_index=True)[1])[:TRIAL_QUERIES]
+    trials = trials[np.argsort(ids[trials])]
+    radii, leaves = _trial_costs(index, ids[trials], vectors[trials], k)
+    radius = np.quantile(radii, 1 - _MISSED_BY_TRUNK * (1 - recall), method="inverted_cdf")
+    return float(radius), int(np.sort(leaves[radii <= radius])[math.ceil(recall * len(leaves)) - 1])
 
 
 def build_index(
@@ -53,9 +161,11 @@ def build_index(
     n_trees: int = 48,
     leaf_size: int = 48,
     shard_components: int = SHARD_COMPONENTS,
+    sample_components: int = SAMPLE_COMPONENTS,
     seed: int = 0,
-) -> DataFrame:
-    """Index every usable ``embedding`` under its ``vec_id``. The result is a table that can be saved and read again.
+    output: str | None = None,
+) -> ForestIndex:
+    """Index every usable ``embedding`` under its ``vec_id``.
 
     Rows take no part if their id is null, or their vector is null, zero, not finite throughout, or not
     of the most common length. An id counts once, with its lowest vector. Other columns are ignored.
@@ -63,52 +173,72 @@ def build_index(
     Args:
         vectors: The rows to index.
         k: The number of neighbours that searches are tuned for.
-        recall: Each shard measures against brute force how many leaves give this recall, and visits so many.
+        recall: Searches go as far as trial queries must to find this share of what brute force finds.
         n_trees: The trees of a forest.
         leaf_size: The most distinct vectors in a leaf; at least 2.
-        shard_components: About how many vectors a shard has, times their length.
-        seed: Fixes the directions and the trial queries.
+        shard_components: About how many vectors a shard has at most, times their length.
+        sample_components: The same for the sample, drawn by a hash of the id, that gives the trunk
+            and the trial queries. There are at most an eighth as many regions as sampled vectors.
+        seed: Fixes the directions and the sample.
+        output: A new folder for the index, from which ``ForestIndex.open`` reads it again.
     """
+    if k < 1 or leaf_size < 2 or not 0 < recall <= 1:
+        raise ValueError("k must be at least 1, leaf_size at least 2, and recall above 0 and at most 1")
+    spark = vectors.sparkSession
     lengths = summarize(_usable(vectors).selectExpr("size(embedding) AS length"), ["length"], n_rows="count(*)")
-    n_dimensions, n_rows = lengths.orderBy(F.desc("n_rows"), "length").first() or (0, 0)
-    n_shards = n_rows * n_dimensions // shard_components + 1
-    # A shard holds only its share of a query's neighbours, and those are its nearest and easiest to find.
-    k_per_shard = -(-k // n_shards)
-
-    def grow(shard: pa.Table) -> pa.Table:
-        forest = Forest.grow(*_as_arrays(shard), n_trees, leaf_size, seed).tuned(k_per_shard, recall, seed)
-        about = {"n_dimensions": [n_dimensions], "n_rows": [len(shard)], "effort": [forest.effort]}
-        return pa.table({**about, "forest": [forest.to_bytes()]})
-
-    shard = f"pmod(xxhash64(vec_id), {n_shards}) AS shard"
-    shards = _one_per_id(vectors, n_dimensions).selectExpr("*", shard).groupBy("shard")
-    return stage(shards.applyInArrow(grow, _INDEX), "forests")
-
-
-def _search_block(index: DataFrame, block: pa.Table, k: int, exhaustive: bool) -> DataFrame:
-    shared_block = share(index.sparkSession, _as_arrays(block))
-
-    def search_shard(forest: Forest, ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
-        candidates = repeat(np.arange(len(forest.vectors))) if exhaustive else forest.candidates(queries, k + 1)
-        found, scores = zip(*map(forest.rerank, ids, queries, candidates, repeat(k)))
-        neighbours = {"vec_id": np.concatenate(found), "score": np.concatenate(scores)}
-        return pa.record_batch({"query_id": np.repeat(ids, list(map(len, found))), **neighbours})
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, queries = shared_block()
-        for stored in (stored for batch in batches for stored in batch["forest"]):
-            forest = Forest.from_bytes(stored.as_py())
-            for first in range(0, len(ids), _QUERIES_PER_BATCH):
-                own = slice(first, first + _QUERIES_PER_BATCH)
-                yield search_shard(forest, ids[own], queries[own])
-
-    per_shard = index.select("forest").mapInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return stage(per_shard.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}"), "neighbours")
+    n_dimensions, n_rows = lengths.orderBy(F.desc("n_rows"), "length").first() or (1, 0)
+    shard_rows, sample_rows = (max(size // n_dimensions, 1) for size in (shard_components, sample_components))
+
+    lot = f"pmod(xxhash64(bigint(vec_id), {seed}), {max(n_rows, sample_rows)})"
+    drawn = _one_per_id(vectors.where(f"{lot} < {sample_rows}"), n_dimensions).selectExpr("*", f"{lot} AS lot")
+    sample = drawn.toArrow().sort_by([("lot", "ascending"), ("vec_id", "ascending")])
+    trunk = Trunk.grow(_as_arrays(sample)[1].reshape(-1, n_dimensions), n_rows // shard_rows + 1, seed)
+
+    path = job_folder(spark, "forest-index", output)
+    grown = _grow_shards(_one_per_id(vectors, n_dimensions), trunk, shard_rows, n_trees, leaf_size, seed + 1)
+    # A file per shard, so that no reader holds more forests than its task has.
+    grown.write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
+    shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
+    radius, n_leaves = _reach(ForestIndex(shards, trunk), sample, k, recall)
+    # Every tree gives at least the query's own leaf.
+    n_leaves = n_leaves and max(n_leaves, n_trees)
+    head = pa.table({"trunk": [trunk.to_bytes()], "radius": [radius], "n_leaves": pa.array([n_leaves], pa.int64())})
+    spark.createDataFrame(head).write.parquet(f"{path}/trunk")
+    return ForestIndex(shards, trunk, radius, n_leaves)
+
+
+def _regions_to_visit(index: ForestIndex, k: int) -> Column:
+    """The regions near ``embedding``, and further ones while they hold no more than ``k`` rows."""
+    shared = share(index.shards.sparkSession, (index.trunk, index.radius, index.rows_by_region()))
+
+    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        trunk, radius, n_rows = shared()
+        for queries in batches:
+            yield pa.array(trunk.route(_as_matrix(queries), radius, n_rows, k + 1), pa.list_(pa.int64()))
+
+    return F.arrow_udf(route, "ARRAY<BIGINT>")("embedding")
+
+
+def _search_regions(index: ForestIndex, visits: DataFrame, regions: DataFrame, k: int) -> DataFrame:
+    """Bring each of the ``n_blocks`` of a region's ``visits`` together with each of its ``n_parts``."""
+    n_leaves = index.n_leaves
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(shard) or not len(block):
+            return _FOUND.empty_table()
+        return pa.table(_search_shard(Forest.from_bytes(shard["forest"][0].as_py()), *_as_arrays(block), k, n_leaves))
+
+    shards = index.shards.join(F.broadcast(regions), "region").selectExpr(
+        "region", "part", "explode(sequence(0L, n_blocks - 1)) AS block", "forest"
+    )
+    dealt = ("explode(sequence(0L, n_parts - 1)) AS part", "pmod(xxhash64(vec_id, region), n_blocks) AS block")
+    blocks = visits.join(F.broadcast(regions), "region").selectExpr("region", *dealt, "vec_id", "embedding")
+    tile = ["region", "part", "block"]
+    return _best(shards.groupBy(tile).cogroup(blocks.groupBy(tile)).applyInArrow(search, _FOUND_COLUMNS), k)
 
 
 def nearest_neighbours(
-    index: DataFrame,
+    index: ForestIndex,
     queries: DataFrame,
     k: int = 20,
     exhaustive: bool = False,
@@ -123,15 +253,24 @@ def nearest_neighbours(
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact inner product in double precision.
     """
-    n_dimensions = index.selectExpr("max(n_dimensions)").first()[0] or 0
-    n_blocks = queries.count() * n_dimensions // block_components + 1
-    dealt = _one_per_id(queries, n_dimensions).selectExpr("*", f"pmod(xxhash64(vec_id), {n_blocks}) AS block")
-    blocks = stage(dealt.repartition("block"), "queries", ["block"])
-    one_by_one = (blocks.where(f"block = {number}").toArrow() for number in range(n_blocks))
-    return union_all(_search_block(index, block, k, exhaustive) for block in one_by_one)
+    index = ForestIndex(index.shards, index.trunk) if exhaustive else index
+    n_dimensions = index.trunk.directions.shape[2]
+    routed = stage(_one_per_id(queries, n_dimensions).withColumn("regions", _regions_to_visit(index, k)), "queries")
+    visits = routed.selectExpr("vec_id", "embedding", "posexplode(regions) AS (choice, region)")
+    demand = summarize(visits, ["region"], n_visits="count(*)", n_queries="count_if(choice = 0)")
+    supply = summarize(index.shards, ["region"], n_parts="max(part) + 1", n_rows="sum(n_rows)")
+    regions = stage(demand.join(supply, "region"), "visited-regions")
+
+    fan_out = regions.selectExpr("sum(n_visits * n_parts) / greatest(sum(n_rows), sum(n_queries))").first()[0]
+    n_turns = math.ceil((fan_out or 1) / MAX_FAN_OUT)
+    n_blocks = f"ceil(n_visits / {n_turns * max(block_components // n_dimensions, 1)}) AS n_blocks"
+    regions = regions.selectExpr("region", "n_parts", n_blocks)
+    turns = (visits.where(f"pmod(xxhash64(vec_id), {n_turns}) = {turn}") for turn in range(n_turns))
+    with releasing_shuffles(queries.sparkSession):
+        return union_all(stage(_search_regions(index, own, regions, k), "neighbours") for own in turns)
 
 
-def measure_recall(index: DataFrame, queries: DataFrame, k: int = 20) -> float:
+def measure_recall(index: ForestIndex, queries: DataFrame, k: int = 20) -> float:
     """The share of the queries' true ``k`` nearest rows that a search finds; 1 if there are none."""
     found = nearest_neighbours(index, queries, k).selectExpr("query_id", "vec_id", "1 AS found")
     true = nearest_neighbours(index, queries, k, exhaustive=True).join(found, ["query_id", "vec_id"], "left")

@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over one bounded shard of vectors, searched for large inner products."""
+"""Random-projection trees: a trunk that cuts all vectors into regions, and a forest over one bounded shard."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from heapq import heappop, heappush
 from itertools import islice
+from typing import Self
 
 import numpy as np
 
@@ -16,8 +17,8 @@ from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How far a search must go is measured on a shard's own vectors: on so many of them, and of their neighbours.
-MIN_TRIAL_QUERIES, MIN_TRIAL_NEIGHBOURS = 96, 500
+# A trunk grows no deeper than leaves this many sampled vectors in a region, so that its medians mean something.
+_MIN_SAMPLE_PER_REGION = 8
 
 
 def _even_bounds(n_vectors: int, level: int) -> np.ndarray:
@@ -31,67 +32,60 @@ def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / math.sqrt(squares.max())
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=0)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _grow_trees(points: np.ndarray, n_trees: int, depth: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``directions`` and ``splits`` of ``Trees``, and by tree, the points of its leaves from left to right."""
+    n_points, n_dimensions = points.shape
+    # Directions are drawn by how the vectors vary, so that few splits run through a cluster.
+    spread = (np.cov(points.T, bias=True) if depth else 0) + 1e-9 * np.eye(n_dimensions)
+    directions = spread @ np.random.default_rng(seed).normal(size=(n_trees, n_dimensions, depth))
+    # At right angles, the squared margins along a path add up to a lower bound on the distance.
+    directions = np.linalg.qr(directions).Q if 0 < depth <= n_dimensions else directions
+    directions = (directions / np.linalg.norm(directions, axis=1, keepdims=True)).transpose(0, 2, 1)
+
+    splits, members = np.zeros((n_trees, 1 << depth)), np.tile(np.arange(n_points, dtype=np.int32), (n_trees, 1))
+    for tree, level in np.ndindex(n_trees, depth):
+        along = (points @ directions[tree, level])[members[tree]]
+        order = np.lexsort((along, owners(_even_bounds(n_points, level))))
+        middles = _even_bounds(n_points, level + 1)[1::2]
+        splits[tree, 1 << level : 2 << level] = (along[order[middles - 1]] + along[order[middles]]) / 2
+        members[tree] = members[tree, order]
+    return directions, splits, members
+
+
 @dataclass(frozen=True)
-class Forest:
+class Trees:
     """Balanced trees, each of which splits at the median along one random direction per level.
 
     Attributes:
-        vectors: The distinct vectors, in double precision.
-        ids: The ids that have each of them, ascending, vector after vector.
-        id_bounds: Where each vector's ids are.
         directions: By tree and level.
         splits: By tree and node. The root is node 1, and the children of ``n`` are ``2 n`` and ``2 n + 1``.
-        members: By tree, the vectors of its leaves from left to right.
-        effort: How many leaves a search visits.
     """
 
-    vectors: np.ndarray
-    ids: np.ndarray
-    id_bounds: np.ndarray
     directions: np.ndarray
     splits: np.ndarray
-    members: np.ndarray
-    effort: int
-
-    @classmethod
-    def grow(cls, ids: np.ndarray, vectors: np.ndarray, n_trees: int, leaf_size: int, seed: int) -> Forest:
-        """The forest of these rows, whatever their order. Until it is ``tuned``, a search visits every leaf."""
-        vectors, which, n_ids = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
-        points, depth = _on_sphere(vectors), (len(vectors) // leaf_size).bit_length()
-        # Directions are drawn by how the vectors vary, so that few splits run through a cluster.
-        spread = np.cov(points.T, bias=True) + 1e-9 * np.eye(points.shape[1])
-        directions = spread @ np.random.default_rng(seed).normal(size=(n_trees, points.shape[1], depth))
-        # At right angles, the squared margins along a path add up to a lower bound on the distance.
-        directions = np.linalg.qr(directions).Q if depth <= points.shape[1] else directions
-        directions = (directions / np.linalg.norm(directions, axis=1, keepdims=True)).transpose(0, 2, 1)
-
-        splits, members = np.zeros((n_trees, 1 << depth)), np.tile(np.arange(len(points), dtype=np.int32), (n_trees, 1))
-        for tree, level in np.ndindex(n_trees, depth):
-            along = (points @ directions[tree, level])[members[tree]]
-            order = np.lexsort((along, owners(_even_bounds(len(points), level))))
-            middles = _even_bounds(len(points), level + 1)[1::2]
-            splits[tree, 1 << level : 2 << level] = (along[order[middles - 1]] + along[order[middles]]) / 2
-            members[tree] = members[tree, order]
-        by_vector = ids[np.lexsort((ids, which.ravel()))]
-        return cls(vectors, by_vector, bounds_of(n_ids), directions, splits, members, splits.size)
 
     def to_bytes(self) -> bytes:
-        narrow, buffer = self.vectors.astype(np.float32), io.BytesIO()
-        np.savez(buffer, **vars(replace(self, vectors=narrow) if np.array_equal(narrow, self.vectors) else self))
+        buffer = io.BytesIO()
+        np.savez(buffer, **vars(self))
         return buffer.getvalue()
 
     @classmethod
-    def from_bytes(cls, stored: bytes) -> Forest:
-        forest = cls(**np.load(io.BytesIO(stored)))
-        return replace(forest, vectors=forest.vectors.astype(np.float64), effort=int(forest.effort))
+    def from_bytes(cls, stored: bytes) -> Self:
+        return cls(**np.load(io.BytesIO(stored)))
+
+    def _walks(self, points: np.ndarray) -> Iterator[Iterator[tuple[float, int, int]]]:
+        """For each point, every distance, tree and leaf from the nearest on. One queue holds every branch not taken.
 
-    def _walks(self, queries: np.ndarray) -> Iterator[Iterator[np.ndarray]]:
-        """For each query, the leaves of all trees from the nearest on. One queue holds every branch not taken."""
+        A leaf's distance is the sum of the squared margins of the splits that part it from the point.
+        """
         splits, n_leaves = self.splits.tolist(), self.splits.shape[1]
-        cuts = _even_bounds(len(self.vectors), self.directions.shape[1])[1:-1]
-        leaves = [np.split(members, cuts) for members in self.members]
 
-        def walk(along: list[list[float]]) -> Iterator[np.ndarray]:
+        def walk(along: list[list[float]]) -> Iterator[tuple[float, int, int]]:
             queue = [(0.0, tree, 1) for tree in range(len(splits))]
             while queue:
                 distance, tree, node = heappop(queue)
@@ -99,34 +93,108 @@ class Forest:
                     margin = position - splits[tree][node]
                     node = 2 * node + (margin > 0)
                     heappush(queue, (distance + margin * margin, tree, node ^ 1))
-                yield leaves[tree][node - n_leaves]
-
-        for query in queries:
-            yield walk((self.directions @ _on_sphere(query[None])[0]).tolist())
-
-    def tuned(self, k: int, recall: float, seed: int) -> Forest:
-        """With the least effort at which trial queries find this share of their ``k`` true neighbours."""
-        n_trials = max(MIN_TRIAL_QUERIES, MIN_TRIAL_NEIGHBOURS // k)
-        trials = np.random.default_rng(seed).permutation(len(self.vectors))[:n_trials]
-        missing = np.zeros((len(trials), len(self.vectors)), bool)
-        for own, trial in zip(missing, trials):
-            own[np.argsort(self.vectors @ self.vectors[trial])[-k - 1 :]] = True
-            own[trial] = False
-        n_wanted, n_found, effort = recall * missing.sum(), 0, 0
-        for effort, leaves in enumerate(zip(*self._walks(self.vectors[trials])), 1):
-            for own, leaf in zip(missing, leaves):
-                n_found += np.count_nonzero(own[leaf])
-                own[leaf] = False
-            if n_found >= n_wanted:
-                break
-        return replace(self, effort=max(effort, len(self.members)))
-
-    def candidates(self, queries: np.ndarray, at_least: int) -> Iterator[np.ndarray]:
-        """For each query, the vectors in the leaves that it visits. It goes on until it has ``at_least`` of them."""
-        for walk in self._walks(queries):
-            seen = np.zeros(len(self.vectors), bool)
+                yield distance, tree, node - n_leaves
+
+        return (walk((self.directions @ point).tolist()) for point in points)
+
+
+@dataclass(frozen=True)
+class Trunk(Trees):
+    """One tree over the directions in which vectors point, whatever their lengths. Its leaves are the regions."""
+
+    @classmethod
+    def grow(cls, sample: np.ndarray, n_regions: int, seed: int) -> Trunk:
+        """A trunk with at least ``n_regions``, or with as many as the distinct vectors of ``sample`` allow."""
+        points = np.unique(_unit(sample), axis=0)
+        depth = min(n_regions - 1, len(points) // (2 * _MIN_SAMPLE_PER_REGION)).bit_length()
+        return cls(*_grow_trees(points, 1, depth, seed)[:2])
+
+    @property
+    def n_regions(self) -> int:
+        return self.splits.shape[1]
+
+    def region_of(self, vectors: np.ndarray) -> np.ndarray:
+        node = np.ones(len(vectors), np.int64)
+        for along in self.directions[0] @ _unit(vectors).T:
+            node = 2 * node + (along > self.splits[0, node])
+        return node - self.n_regions
+
+    def regions_near(self, queries: np.ndarray) -> Iterator[Iterator[tuple[float, int]]]:
+        """For each query, every distance and region from the nearest on."""
+        return (((distance, region) for distance, _, region in walk) for walk in self._walks(_unit(queries)))
+
+    def route(self, queries: np.ndarray, radius: float, n_rows: np.ndarray, at_least: int) -> Iterator[list[int]]:
+        """For each query, the regions with ``n_rows`` within ``radius``, and more until they have ``at_least``."""
+        for near in self.regions_near(queries):
+            regions, n_held = [], 0
+            for distance, region in near:
+                if distance > radius and n_held >= at_least:
+                    break
+                if n_rows[region]:
+                    regions.append(region)
+                    n_held += n_rows[region]
+            yield regions
+
+
+@dataclass(frozen=True)
+class Forest(Trees):
+    """Trees over the vectors of a shard, searched for large inner products.
+
+    Attributes:
+        members: By tree, the vectors of its leaves from left to right.
+        vectors: The distinct vectors, in double precision.
+        ids: The ids that have each of them, ascending, vector after vector.
+        id_bounds: Where each vector's ids are.
+    """
+
+    members: np.ndarray
+    vectors: np.ndarray
+    ids: np.ndarray
+    id_bounds: np.ndarray
+
+    @classmethod
+    def grow(cls, ids: np.ndarray, vectors: np.ndarray, n_trees: int, leaf_size: int, seed: int) -> Forest:
+        """The forest of these rows, whatever their order."""
+        vectors, which, n_ids = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
+        trees = _grow_trees(_on_sphere(vectors), n_trees, (len(vectors) // leaf_size).bit_length(), seed)
+        return cls(*trees, vectors, ids[np.lexsort((ids, which.ravel()))], bounds_of(n_ids))
+
+    def to_bytes(self) -> bytes:
+        narrow = self.vectors.astype(np.float32)
+        return Trees.to_bytes(replace(self, vectors=narrow) if np.array_equal(narrow, self.vectors) else self)
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Forest:
+        forest = super().from_bytes(stored)
+        return replace(forest, vectors=forest.vectors.astype(np.float64))
+
+    def _leaves_near(self, queries: np.ndarray) -> Iterator[Iterator[np.ndarray]]:
+        cuts = _even_bounds(len(self.vectors), self.directions.shape[1]).tolist()
+        for walk in self._walks(np.pad(_unit(queries), ((0, 0), (0, 1)))):
+            yield (self.members[tree, cuts[leaf] : cuts[leaf + 1]] for _, tree, leaf in walk)
+
+    def leaves_needed(self, queries: np.ndarray, asker: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """For each of this forest's ``ids``, how many leaves query number ``asker`` visits until it has seen it."""
+        by_id = np.argsort(self.ids)
+        wanted = owners(self.id_bounds)[by_id[np.searchsorted(self.ids, ids, sorter=by_id)]]
+        needed, askers = np.zeros(len(ids), np.int64), np.unique(asker)
+        for number, leaves in zip(askers, self._leaves_near(queries[askers])):
+            own = asker == number
+            missing, found_at = set(wanted[own].tolist()), {}
+            for n_leaves, leaf in enumerate(leaves, 1):
+                found_at |= dict.fromkeys(missing.intersection(leaf.tolist()), n_leaves)
+                missing.difference_update(found_at)
+                if not missing:
+                    break
+            needed[own] = [found_at[vector] for vector in wanted[own].tolist()]
+        return needed
+
+    def candidates(self, queries: np.ndarray, n_leaves: int | None, at_least: int) -> Iterator[np.ndarray]:
+        """For each query, the vectors in its nearest ``n_leaves``, or in all. It goes on until it has ``at_least``."""
+        for leaves in self._leaves_near(queries):
+            seen = np.full(len(self.vectors), n_leaves is None)
             while np.count_nonzero(seen) < min(at_least, len(seen)):
-                seen[np.concatenate(list(islice(walk, self.effort)))] = True
+                seen[np.concatenate(list(islice(leaves, n_leaves)))] = True
             yield np.flatnonzero(seen)
 
     def rerank(self, query_id: int, query: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

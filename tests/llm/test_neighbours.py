@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedforge.llm.neighbours import build_index, measure_recall, nearest_neighbours
+from feedforge.llm import neighbours
+from feedforge.llm.neighbours import ForestIndex, build_index, measure_recall, nearest_neighbours
 from feedforge.llm.projection_forest import Forest
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import with_clashing_columns
@@ -29,7 +32,7 @@ def test_recall_over_many_shards_and_blocks_with_exact_scores(spark):
     vectors = clustered(4000)
     rows = embeddings(spark, enumerate(vectors))
     index, queries = build_index(rows, n_trees=8, shard_components=30_000), rows.where("vec_id % 20 = 0")
-    assert index.count() == 4 and sum(row.n_rows for row in index.select("n_rows").collect()) == 4000
+    assert index.shards.count() == 4 and sum(row.n_rows for row in index.shards.select("n_rows").collect()) == 4000
 
     products = vectors.astype(float) @ vectors.astype(float).T
     np.fill_diagonal(products, -np.inf)
@@ -49,14 +52,44 @@ def test_recall_over_many_shards_and_blocks_with_exact_scores(spark):
 
 def test_search_reranks_a_small_share_of_clustered_vectors():
     vectors = clustered(8000).astype(float)
-    forest = Forest.from_bytes(Forest.grow(np.arange(8000), vectors, 16, 32, seed=0).tuned(20, 0.95, seed=0).to_bytes())
+    forest = Forest.from_bytes(Forest.grow(np.arange(8000), vectors, 16, 32, seed=0).to_bytes())
     assert all(sorted(members) == list(range(8000)) for members in forest.members)
-    assert np.mean([len(found) for found in forest.candidates(vectors[:50], 21)]) < 800
+    true = np.argsort(-vectors[:96] @ vectors.T)[:, :20]
+    n_leaves = int(np.quantile(forest.leaves_needed(vectors, np.arange(96).repeat(20), true.ravel()), 0.95)) + 1
+    candidates = [forest.ids[found] for found in forest.candidates(vectors[:96], n_leaves, 21)]
+    assert np.mean([np.isin(*pair) for pair in zip(true, candidates)]) >= 0.95
+    assert np.mean([len(found) for found in candidates]) < 800
+
+
+def test_clustered_queries_visit_few_regions_of_an_index_that_was_opened_again(spark, tmp_path):
+    vectors = clustered(16_000)
+    rows = embeddings(spark, enumerate(vectors))
+    build_index(rows, n_trees=8, shard_components=8000, sample_components=100_000, output=str(tmp_path / "index"))
+    index = ForestIndex.open(spark, str(tmp_path / "index"))
+    assert index.rows_by_region().sum() == 16_000
+    routes = index.trunk.route(vectors[::100], index.radius, index.rows_by_region(), 21)
+    assert index.trunk.n_regions == 64 and np.mean([*map(len, routes)]) <= 16
+
+    products = vectors[::100].astype(float) @ vectors.astype(float).T
+    products[np.arange(160), np.arange(0, 16_000, 100)] = -np.inf
+    true = {(100 * q, v) for q, own in enumerate(products) for v in np.argsort(-own)[:20]}
+    found = set(rows_of(nearest_neighbours(index, rows.where("vec_id % 100 = 0")).select("query_id", "vec_id")))
+    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+
+
+def test_search_in_turns_goes_on_to_further_regions_until_it_has_enough_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_FAN_OUT", 3)
+    rows = embeddings(spark, enumerate(clustered(128)))
+    index = replace(build_index(rows, shard_components=24 * 17), radius=0.0)
+    assert index.rows_by_region().tolist() == [16] * 8
+    assert_rows(nearest_neighbours(index, rows, k=60).groupBy("query_id").count(), [(n, 60) for n in range(128)])
 
 
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     rows = embeddings(spark, [(n, [3.0, 4.0] if n % 3 == 0 else [1.0, n / 1000]) for n in range(900)])
-    found = nearest_neighbours(build_index(rows, shard_components=700), rows.where("vec_id = 3"), k=4)
+    index = build_index(rows, shard_components=700)
+    assert index.rows_by_region().max() > 350 >= index.shards.selectExpr("max(n_rows)").first()[0]
+    found = nearest_neighbours(index, rows.where("vec_id = 3"), k=4)
     assert_rows(found, [(3, rank, vec_id, 25.0) for rank, vec_id in enumerate([0, 6, 9, 12], 1)])
 
 
