@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from feedforge.session import ship_with_tasks
 
@@ -47,6 +48,22 @@ def places(bounds: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in all these ranges, one range after the other."""
+    return np.repeat(starts, lengths) + places(bounds_of(lengths))
+
+
+def numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct rows of some columns of small integers. Returns each row's number, and a row of each."""
+    numbers, n_distinct = np.zeros(len(columns[0]), np.int64), 0
+    for column in columns:
+        encoded = pa.array(numbers * (int(column.max(initial=0)) + 1) + column).dictionary_encode()
+        numbers, n_distinct = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+    examples = np.empty(n_distinct, np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row; 0 for an empty one."""
     filled = np.flatnonzero(np.diff(bounds))
@@ -62,7 +79,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def unpack(values: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
+def hashes_of(texts: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each text, which is the same in every task."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts.view(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+
+
+def unpack(values: pa.Array, dtype: str | np.dtype = "u1") -> tuple[np.ndarray, np.ndarray]:
     """A string or binary column without nulls as flat numbers and bounds."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
@@ -105,6 +127,19 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
             yield batch[rows]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], column: str, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of just over ``min_bytes``, and a last one with the rest."""
+    held, n_bytes = [], 0
+    for batch in sliced(batches, column, min(min_bytes, SLICE_BYTES)):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= min_bytes:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, with A-Z lower-cased.

@@ -26,6 +26,8 @@ MAX_MODEL_BYTES = 160 * 1024 * 1024
 
 # Tells documents apart even where ids are null or repeated. Rows that share it get the same result.
 ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
+# In SQL, the words that ``arrays.NOT_SPACE_OR_PUNCTUATION`` makes.
+WORD_PATTERN = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
 
 
 def whole_text(column: str = "text") -> str:
@@ -65,14 +67,23 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Send ``model`` to each executor once. Tasks get it by calling the result.
 
+    All tasks of a Python worker get the same object, so what it caches outlasts a task.
+
     Raises:
         ValueError: If it is larger than ``MAX_MODEL_BYTES``.
     """
     packed = cloudpickle.dumps(model)
     if len(packed) > MAX_MODEL_BYTES:
         raise ValueError(f"a model of {len(packed)} bytes is too large to send to every executor")
-    sent = spark.sparkContext.broadcast(packed)
-    return lambda: pickle.loads(sent.value)
+    sent = spark.sparkContext.broadcast({"packed": packed})
+
+    def unpacked() -> Model:
+        own = sent.value
+        if "model" not in own:
+            own["model"] = pickle.loads(own.pop("packed"))
+        return own["model"]
+
+    return unpacked
 
 
 def text_function(

@@ -51,8 +51,13 @@ def vocabulary_size(tokenizer: str | None) -> int:
     return max(Tokenizer.from_file(tokenizer or default_tokenizer()).get_vocab().values()) + 1
 
 
-def _never_spans_words(spec: dict) -> bool:
-    """Whether no token of this tokenizer can cross one of the cuts of ``_word_bounds``."""
+def spelled(data: bytes) -> str:
+    """Bytes as a byte-level vocabulary spells them."""
+    return codecs.charmap_decode(data, "strict", _SPELLING)[0]
+
+
+def is_plain_byte_level(spec: dict) -> bool:
+    """Whether a tokenizer only splits off special tokens, cuts by the byte-level pattern and merges within cuts."""
     splitter = spec.get("pre_tokenizer") or {}
     added = spec.get("added_tokens", ())
     return (
@@ -96,7 +101,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _never_spans_words(json.loads(spec))
+        self._by_word = is_plain_byte_level(json.loads(spec))
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
@@ -131,8 +136,7 @@ class TextEncoder:
     def _merge_letters(self, words: np.ndarray) -> np.ndarray:
         """Plain words go straight to the model, since pre-tokenizing would take longer than their merges."""
         merge, ids, bounds = self._tokenizer.model.tokenize, [], [0]
-        spelled, _ = codecs.charmap_decode(".".join(words).encode(), "strict", _SPELLING)
-        for word in spelled.split(".")[: len(words)]:
+        for word in spelled(".".join(words).encode()).split(".")[: len(words)]:
             ids += [token.id for token in merge(word)]
             bounds.append(len(ids))
         return pack(np.array(ids, ID_TYPE), np.array(bounds)).to_numpy(zero_copy_only=False)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.llm.arrays import bounds_of, nest
+from feedforge.llm.bloom import MAX_FILTER_BYTES, build_bloom_filter, might_contain
 from feedforge.llm.frames import lower_ascii, share, stage
 from feedforge.llm.urls import host_of, path_of
 from feedforge.operators.grouping import summarize
@@ -22,32 +23,6 @@ from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A list that would need more gets this much. More pages then reach the join, and the verdicts stay the same.
-MAX_FILTER_BYTES = 64 << 20
-
-# A block is eight words of 32 bits, within one cache line. A key sets one bit in each word of one block:
-# the low 40 bits of its hash choose those bits, five each, and the high 24 choose the block.
-_WORDS, _BLOCK_BYTES, _BLOCK_SHIFT = 8, 32, 40
-
-
-def build_bloom_filter(keys: DataFrame, bits_per_key: int = 16, max_bytes: int = MAX_FILTER_BYTES) -> np.ndarray:
-    """The blocks of a filter of the values in the only column of ``keys``. Each block is one group of an aggregate."""
-    n_blocks = max(min(keys.count() * bits_per_key // 8, max_bytes) // _BLOCK_BYTES, 1)
-    hashed = keys.select(F.xxhash64(*keys.columns).alias("hash"))
-    placed = hashed.selectExpr("hash", f"shiftrightunsigned(hash, {_BLOCK_SHIFT}) % {n_blocks} AS block")
-    words = {f"word_{n}": f"bit_or(shiftleft(1, int(shiftright(hash, {5 * n}) & 31)))" for n in range(_WORDS)}
-    filled = summarize(placed, ["block"], **words).toArrow()
-    blocks = np.zeros((n_blocks, _WORDS), np.int32)
-    blocks[filled["block"].to_numpy()] = np.column_stack([filled[name].to_numpy() for name in words])
-    return blocks.view(np.uint32)
-
-
-def might_contain(blocks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """For each ``xxhash64`` of a key, whether all its bits are set."""
-    hashes = hashes.view(np.uint64)
-    bits = (hashes[:, None] >> np.arange(0, _BLOCK_SHIFT, 5, dtype=np.uint64)) & 31
-    return (blocks[(hashes >> _BLOCK_SHIFT) % len(blocks)] >> bits & 1).all(axis=1)
-
 
 def _prober(spark: SparkSession, blocks: np.ndarray) -> Callable[[Column], Column]:
     """``might_contain`` as a function of an array column."""
@@ -98,7 +73,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, max_filter_bytes: int = MAX_F
         ``page_id``, ``host``, ``path``, ``rule`` (like ``example.org/fr/``, or null) and ``verdict``.
     """
     listed = stage(_canonical(rules), "url-rules")
-    probe = _prober(pages.sparkSession, build_bloom_filter(listed.select("rule"), max_bytes=max_filter_bytes))
+    blocks = build_bloom_filter(listed.selectExpr("xxhash64(rule)"), max_bytes=max_filter_bytes)
+    probe = _prober(pages.sparkSession, blocks)
     parts = pages.selectExpr("page_id", f"{host_of('url')} AS host", f"{path_of('url')} AS path")
     keyed = parts.selectExpr("*", f"{_possible_rules(listed)} AS keys")
     probed = keyed.withColumn("passes", probe(F.expr("transform(keys, key -> xxhash64(key))")))

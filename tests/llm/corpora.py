@@ -17,21 +17,11 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for their results and on the way to them.
 CLASHING_NAMES = (
-    "row_key",
-    "line",
-    "lines",
-    "line_hash",
-    "batch",
-    "keeper",
-    "n_lines",
-    "n_dropped",
-    "score",
-    "spans",
-    "ids",
-    "start",
-    "offset", "length", "piece", "node", "cell", "digest", "leader", "leads", "component_id", "n_shingles", "n_words",
-    "n_hit", "clean_text", "host", "path", "rule", "verdict", "keys", "vote", "page", "side", "chosen", "forked", "n",
-    "rank", "block", "shard", "lot", "a.b c",
+    "row_key", "line", "lines", "line_hash", "batch", "keeper", "n_lines", "n_dropped", "score", "spans", "ids",
+    "start", "offset", "length", "piece", "node", "cell", "digest", "leader", "leads", "component_id", "n_shingles",
+    "n_words", "n_hit", "clean_text", "host", "path", "rule", "verdict", "keys", "vote", "page", "side", "chosen",
+    "forked", "n", "rank", "block", "shard", "lot", "prefix", "phrase", "a", "route", "term", "query", "weight",
+    "n_bytes", "n_tokens", "part", "position", "canonical_url", "a.b c",
 )
 
 

@@ -8,8 +8,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from feedforge.llm.bloom import build_bloom_filter, might_contain
 from feedforge.llm.queries import URL_RULES
-from feedforge.llm.url_filter import build_bloom_filter, judge_urls, might_contain
+from feedforge.llm.url_filter import judge_urls
 from tests.archives import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import ascii_lower, with_clashing_columns
@@ -75,7 +76,7 @@ def test_verdicts_are_exact_however_many_false_positives(spark, max_filter_bytes
 
 
 def test_filter_misses_no_key_and_passes_few_others(spark):
-    blocks = build_bloom_filter(spark.range(5000))
+    blocks = build_bloom_filter(spark.range(5000).select(F.xxhash64("id")))
     passes = might_contain(blocks, spark.range(50_000).select(F.xxhash64("id")).toArrow()[0].to_numpy())
     assert blocks.nbytes <= 10_000 and passes[:5000].all() and passes[5000:].mean() < 0.005
 
