@@ -10,12 +10,15 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from feedforge.llm.collocations import mine_collocations
 from feedforge.llm.decontamination import find_contamination
 from feedforge.llm.jaccard_join import near_duplicate_groups
 from feedforge.llm.language_id import fit_text_model, identify_languages
+from feedforge.llm.lexical_search import index_documents, search
 from feedforge.llm.line_dedup import drop_repeated_lines
 from feedforge.llm.neighbours import build_index, nearest_neighbours
 from feedforge.llm.packing import pack_documents
+from feedforge.llm.token_counts import count_tokens
 from feedforge.llm.token_files import read_token_store, write_token_store
 from feedforge.llm.toxicity import ToxicityModel, fit_on_labels, score_toxicity
 from feedforge.llm.url_filter import judge_urls
@@ -110,3 +113,20 @@ def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def top_collocations(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    return mine_collocations(read_table(spark, corpus, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, corpus: str) -> DataFrame:
+    """The ten documents that match each test item best by BM25, where paraphrases of it would be found."""
+    return search(index_documents(read_table(spark, corpus, "documents")), read_table(spark, corpus, "benchmark"))
+
+
+def document_lengths(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it is too long for a sequence of 1024."""
+    return count_tokens(read_table(spark, corpus, "documents")).selectExpr(
+        "doc_id", "n_bytes", "n_tokens", "n_tokens > 1024 AS over_limit"
+    )

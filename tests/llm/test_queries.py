@@ -21,7 +21,10 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-@pytest.mark.parametrize("job", ["repeated_lines", "url_verdicts", "near_duplicates", "benchmark_overlap"])
+@pytest.mark.parametrize(
+    "job",
+    ["repeated_lines", "url_verdicts", "near_duplicates", "benchmark_overlap", "top_collocations", "benchmark_matches"],
+)
 def test_job_matches_its_sql(spark, sample, job):
     assert_matches_sql(getattr(queries, job)(spark, sample), sample, queries.equivalent_sql(job))
 
@@ -51,6 +54,12 @@ def test_token_store_holds_the_tokenizers_ids(spark, sample):
     assert_rows(queries.token_store(spark, sample), expected)
 
 
+def test_document_lengths_are_the_tokenizers(spark, sample):
+    texts = column_pairs(sample, "documents", "doc_id", "text")
+    lengths = [(doc_id, len(text.encode()), len(token_ids(text))) for doc_id, text in texts]
+    assert_rows(queries.document_lengths(spark, sample), [(*row, row[-1] > 1024) for row in lengths])
+
+
 def test_packing_is_within_a_percent_of_the_least_possible(spark, sample):
     ids = {doc_id: [*token_ids(text), 2] for doc_id, text in column_pairs(sample, "documents", "doc_id", "text")}
     pieces = queries.packed_sequences(spark, sample).collect()
