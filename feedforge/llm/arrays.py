@@ -55,11 +55,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct rows of some columns of small integers. Returns each row's number, and a row of each."""
-    numbers, n_distinct = np.zeros(len(columns[0]), np.int64), 0
-    for column in columns:
-        encoded = pa.array(numbers * (int(column.max(initial=0)) + 1) + column).dictionary_encode()
-        numbers, n_distinct = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
-    examples = np.empty(n_distinct, np.int64)
+    keys = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        width = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * width >= 1 << 63:
+            keys = numbered(keys)[0]
+        keys = keys * width + column
+    encoded = pa.array(keys).dictionary_encode()
+    numbers, examples = encoded.indices.to_numpy().astype(np.int64), np.empty(len(encoded.dictionary), np.int64)
     examples[numbers] = np.arange(len(numbers))
     return numbers, examples
 
@@ -105,6 +108,11 @@ def nest(flat: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds).cast(pa.int32()), pa.array(flat))
 
 
+def joined(words: pa.StringArray, bounds: np.ndarray) -> pa.StringArray:
+    """Each row's words with spaces between them."""
+    return pc.binary_join(nest(words, bounds), " ")
+
+
 def records(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """A struct column of the given fields."""
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
@@ -140,6 +148,21 @@ def gathered(batches: Iterable[pa.RecordBatch], column: str, min_bytes: int) ->
         yield pa.concat_batches(held)
 
 
+def _in_words(data: bytes, text_bounds: np.ndarray, word_bytes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte whether it is in a word, and for each place between bytes whether a word goes on across it."""
+    inside, goes_on = np.frombuffer(data.translate(word_bytes), bool), np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = inside[1:] & inside[:-1]
+    goes_on[text_bounds] = False
+    return inside, goes_on
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    """How many words of ``NOT_SPACE_OR_PUNCTUATION`` each text has, many times faster than by a regular expression."""
+    data, text_bounds = unpack(texts)
+    inside, goes_on = _in_words(data.tobytes(), text_bounds, NOT_SPACE_OR_PUNCTUATION)
+    return pa.array(np.diff(np.searchsorted(np.flatnonzero(inside & ~goes_on[:-1]), text_bounds)))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, with A-Z lower-cased.
@@ -166,11 +189,8 @@ class Words:
     def of(cls, texts: pa.Array, word_bytes: bytes) -> Words:
         data, text_bounds = unpack(texts)
         lowered = data.tobytes().lower()
-        inside = np.frombuffer(lowered.translate(word_bytes), bool)
-        joined = np.zeros(len(data) + 1, bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
-        joined[text_bounds] = False
-        starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+        inside, goes_on = _in_words(lowered, text_bounds, word_bytes)
+        starts, ends = np.flatnonzero(inside & ~goes_on[:-1]), np.flatnonzero(inside & ~goes_on[1:]) + 1
         between = bytes(byte for byte in range(256) if not word_bytes[byte])
         letters = np.frombuffer(lowered.translate(None, between), np.uint8)
         encoded = pack(letters, bounds_of(ends - starts)).view(pa.string()).dictionary_encode()

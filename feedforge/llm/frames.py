@@ -23,6 +23,8 @@ Model = TypeVar("Model")
 
 # The largest model that is sent to every executor.
 MAX_MODEL_BYTES = 160 * 1024 * 1024
+# About the most rows in the hash table of one task of a join.
+MAX_HASHED_ROWS = 500_000
 
 # Tells documents apart even where ids are null or repeated. Rows that share it get the same result.
 ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
@@ -45,13 +47,27 @@ def scratch_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a new table in the shared folder, where they outlive any executor."""
+def stage(rows: DataFrame, name: str, partition_by: Iterable[str] = (), rows_per_file: int = 0) -> DataFrame:
+    """Compute ``rows`` once into a new table in the shared folder, where they outlive any executor.
+
+    Parquet is read thousands of rows at a time, so rows of megabytes need a bound on ``rows_per_file``.
+    """
     path = job_folder(rows.sparkSession, name)
-    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+    rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def hash_join(rows: DataFrame, staged: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join wide ``rows`` to a narrow staged table without sorting them.
+
+    A hash table cannot spill, so there are as many partitions as the table's number of rows calls for.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = max(usual, staged.count() // MAX_HASHED_ROWS + 1)
+    hashed = staged.repartition(n_partitions, *keys).hint("shuffle_hash")
+    return rows.repartition(n_partitions, *keys).join(hashed, keys, how)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each job's shuffle files as it ends, which suits a chain of jobs that stage their results."""
