@@ -1,53 +1,59 @@
 """Finds passages of test items in training documents, and cuts them out.
 
-The items become a suffix automaton that every task streams its documents through, so the corpus is
-never shuffled.
+Tasks turn the items into suffix automata, which every task then streams its documents through.
+Automata that together are too large for a task take turns. Each turn reads the corpus and keeps only
+what it hits, so the corpus is never copied, and the findings are the same however the items were dealt.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.llm.arrays import NOT_SPACE_OR_PUNCTUATION, Words, nest, records, row_sums
-from feedforge.llm.frames import scratch_name, share, stage, text_function, whole_text, with_fields
+from feedforge.llm.arrays import NOT_SPACE_OR_PUNCTUATION, Words, count_words, nest, records, row_sums
+from feedforge.llm.frames import WORD_PATTERN, scratch_name, share, stage, text_function, whole_text, with_fields
 from feedforge.llm.suffix_automaton import SuffixAutomaton
-from feedforge.session import materialize, ship_with_tasks
+from feedforge.operators.grouping import summarize, union_all
+from feedforge.operators.skew import balanced_lookup
+from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# About how much item text goes into one automaton, which takes some 100 times as much memory.
+# About how much item text goes into one automaton. It takes ten times as much memory, and a hundred while it is built.
 MAX_AUTOMATON_BYTES = 1 << 20
-# A longer item is cut into overlapping parts, so that it cannot break that bound. The findings are the same.
+# How many automata a task holds at a time.
+AUTOMATA_PER_TURN = 8
+# A longer item is cut into overlapping parts, so that it cannot break those bounds. The findings are the same.
 PART_WORDS = 10_000
 
-_WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+# Short words take as many states as long ones, so each counts as at least this much text.
+_WORD_BYTES = 6
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 _FINDINGS = f"n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, spans {_SPANS}, clean_text STRING"
+_NOTHING = (f"CAST(array() AS {_SPANS})", "CAST(array() AS ARRAY<STRING>)")
 
 
 class _Matcher:
-    """One automaton, and the ids of its items."""
+    """Some automata, each with the ids of its items. It adds their findings to those that it is given."""
 
-    def __init__(self, items: pa.Table, min_words: int, min_coverage: float) -> None:
-        words = Words.of(items["text"].combine_chunks(), NOT_SPACE_OR_PUNCTUATION)
-        covering = np.ceil(np.round(min_coverage * np.diff(words.bounds), 9)).astype(np.int64)
-        self._automaton = SuffixAutomaton(words, np.minimum(min_words, covering))
-        self._item_ids = items["item_id"].to_pylist()
+    def __init__(self, packed: Iterable[bytes]) -> None:
+        self._automata = [(SuffixAutomaton(**arrays), item_ids) for arrays, item_ids in map(pickle.loads, packed)]
 
-    def _search(self, words: Words, hit: np.ndarray) -> tuple[pa.ListArray, dict[int, set[int]]]:
+    def _search(self, words: Words, hit: np.ndarray) -> tuple[pa.ListArray, dict[int, set[str | None]]]:
         """Add to the words that are ``hit``. Returns the spans of those words, and the items found by text."""
         bounds, found = words.bounds.tolist(), defaultdict(set)
-        for first, stop, items in self._automaton.windows_in(words):
-            hit[first:stop] = True
-            found[bisect_right(bounds, first) - 1].update(items)
+        for automaton, item_ids in self._automata:
+            for first, stop, items in automaton.windows_in(words):
+                hit[first:stop] = True
+                found[bisect_right(bounds, first) - 1].update(item_ids[item] for item in items)
         first, last = words.runs(hit)
         start, end = words.offsets(first, last)
         return nest(records(start=start, end=end), np.searchsorted(first, words.bounds)), found
@@ -68,8 +74,7 @@ class _Matcher:
         n_hit = row_sums(hit.astype(np.int64), words.bounds)
         item_ids, cleaned = [[] for _ in n_hit], [None] * len(n_hit)
         for row in np.flatnonzero(n_hit).tolist():
-            own = {self._item_ids[item] for item in found[row]}.union(earlier_ids[row].as_py() or ())
-            item_ids[row] = sorted(own - {None})
+            item_ids[row] = sorted(found[row].union(earlier_ids[row].as_py()) - {None})
             cleaned[row] = self._without(texts[row].as_py(), spans[row].as_py())
         return records(
             n_words=np.diff(words.bounds),
@@ -82,35 +87,68 @@ class _Matcher:
 
 def _in_parts(items: DataFrame, overlap: int) -> DataFrame:
     """Cut long items into parts of at least ``overlap`` words, so that every run of so many lies within one part."""
-    worded = items.selectExpr("string(item_id) AS item_id", f"regexp_extract_all({whole_text()}, {_WORD}, 0) AS words")
+    words = f"regexp_extract_all({whole_text()}, {WORD_PATTERN}, 0) AS words"
     starts = f"explode(sequence(1, greatest(size(words) - {overlap} + 1, 1), {PART_WORDS})) AS start"
-    part = f"array_join(slice(words, start, {PART_WORDS + overlap - 1}), ' ') AS text"
-    return worded.selectExpr("*", starts).selectExpr("item_id", part)
-
-
-def _portions(items: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into as many portions as their measured size calls for."""
-    distinct = stage(items.distinct(), "test-items")
-    n_bytes = distinct.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0] or 0
-    dealt = distinct.selectExpr("*", f"pmod(xxhash64(item_id, text), {n_bytes // max_bytes + 1}) AS portion")
-    for (portion,) in sorted(dealt.select("portion").distinct().collect()) or [(0,)]:
-        yield dealt.where(f"portion = {portion}").toArrow()
-
-
-def _with_findings(
-    docs: DataFrame, items: DataFrame, name: str, min_words: int, min_coverage: float, max_bytes: int
-) -> DataFrame:
-    """``docs`` with the findings in the struct column ``name``."""
-    if min_words < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("min_words must be at least 1, and min_coverage above 0 and at most 1")
-    rows = docs.withColumn(name, F.lit(None).cast(f"STRUCT<{_FINDINGS}>"))
-    parts = _in_parts(items, overlap=math.ceil(min_words / min_coverage))
-    for number, portion in enumerate(_portions(parts, max_bytes)):
-        search = text_function(share(docs.sparkSession, _Matcher(portion, min_words, min_coverage)), _FINDINGS)
-        # A task holds one automaton at a time, so each further one starts from a checkpoint.
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn(name, search(whole_text(), f"{name}.spans", f"{name}.item_ids"))
-    return rows
+    part = f"slice(words, start, {PART_WORDS + overlap - 1})"
+    cut = items.selectExpr("string(item_id) AS item_id", words).selectExpr("*", starts)
+    return cut.selectExpr("item_id", f"array_join({part}, ' ') AS text", f"size({part}) AS n_words")
+
+
+class _Benchmark:
+    """The automata of all items, built side by side from portions of measured size and kept in a table."""
+
+    def __init__(self, items: DataFrame, min_words: int, min_coverage: float, max_bytes: int) -> None:
+        if min_words < 1 or not 0 < min_coverage <= 1:
+            raise ValueError("min_words must be at least 1, and min_coverage above 0 and at most 1")
+        parts = stage(_in_parts(items, overlap=math.ceil(min_words / min_coverage)).distinct(), "test-items")
+        n_bytes = f"sum(greatest(octet_length(concat_ws(' ', item_id, text)), {_WORD_BYTES} * n_words))"
+        n_portions = (parts.selectExpr(n_bytes).first()[0] or 0) // max_bytes + 1
+        n_turns = math.ceil(n_portions / AUTOMATA_PER_TURN)
+
+        def build(key: tuple[pa.Scalar], portion: pa.Table) -> pa.Table:
+            words = Words.of(portion["text"].combine_chunks(), NOT_SPACE_OR_PUNCTUATION)
+            covering = np.ceil(np.round(min_coverage * np.diff(words.bounds), 9)).astype(np.int64)
+            automaton = SuffixAutomaton.of(words, np.minimum(min_words, covering))
+            packed = pickle.dumps((vars(automaton), portion["item_id"].to_pylist()))
+            return pa.table({"packed": [packed], "turn": [key[0].as_py() % n_turns]})
+
+        dealt = parts.selectExpr("*", f"pmod(xxhash64(item_id, text), {n_portions}) AS portion")
+        portions = dealt.repartitionByRange(n_portions, "portion").groupBy("portion")
+        self._automata = stage(portions.applyInArrow(build, "packed BINARY, turn BIGINT"), "automata", ["turn"])
+        self._turns = [turn for (turn,) in self._automata.select("turn").distinct().collect()] or [0]
+
+    def _search(self, turn: int) -> Column:
+        matcher = _Matcher(self._automata.where(f"turn = {turn}").toArrow()["packed"].to_pylist())
+        return text_function(share(self._automata.sparkSession, matcher), _FINDINGS)(whole_text(), *_NOTHING)
+
+    def _cut_once(self, texts: DataFrame) -> DataFrame:
+        """The ``digest`` and the findings of all turns together, for those of ``texts`` that any turn hits."""
+        searched = (texts.withColumn("found", self._search(turn)) for turn in self._turns)
+        hits = union_all(stage(own.where("found.n_hit > 0").dropDuplicates(["digest"]), "hits") for own in searched)
+        joined = {name: f"flatten(collect_list(found.{name}))" for name in ("spans", "item_ids")}
+        merged = summarize(hits, ["digest"], text="any_value(text)", **joined)
+        cut = text_function(lambda: _Matcher(()), _FINDINGS)("text", *joined)
+        return stage(merged.select("digest", cut.alias("found")), "cut-texts")
+
+    def _cut_until_clean(self, texts: DataFrame) -> DataFrame:
+        """``_cut_once``, with a ``clean_text`` that has been searched and cut again until no turn hit it."""
+        cuts = [self._cut_once(texts)]
+        while not cuts[-1].isEmpty():
+            cuts.append(self._cut_once(cuts[-1].selectExpr("digest", "found.clean_text AS text")))
+        numbered = union_all(own.selectExpr("*", f"{number} AS cut") for number, own in enumerate(cuts))
+        ends = summarize(numbered, ["digest"], found="min_by(found, cut)", clean="max_by(found.clean_text, cut)")
+        return ends.select("digest", F.col("found").withField("clean_text", F.col("clean")).alias("found"))
+
+    def mark(self, docs: DataFrame, name: str) -> DataFrame:
+        """``docs`` with the findings in the struct column ``name``."""
+        if len(self._turns) == 1:
+            return docs.withColumn(name, self._search(*self._turns))
+        keyed = docs.selectExpr("struct(*) AS row", f"sha2({whole_text()}, 256) AS digest", f"{whole_text()} AS text")
+        found = self._cut_until_clean(keyed.drop("row"))
+        counted = keyed.select("row", "digest", text_function(lambda: count_words, "BIGINT")("text").alias("n_words"))
+        clean = f"CAST(struct(n_words, 0, array(), array(), NULL) AS STRUCT<{_FINDINGS}>)"
+        marked = balanced_lookup(counted, found, ["digest"], "to_json(row)", "left")
+        return marked.selectExpr("row.*", f"coalesce(found, {clean}) AS {name}")
 
 
 def find_contamination(
@@ -132,20 +170,26 @@ def find_contamination(
         items: The test items, with ``item_id`` and ``text``.
         min_words: A shared run of this many words is a match.
         min_coverage: So is a shorter one that is at least this share of an item's words.
-        max_automaton_bytes: Items beyond this size go into further automata, each with its own pass over ``docs``.
+        max_automaton_bytes: Items beyond this size go into further automata. The result does not depend on it.
 
     Returns:
         ``docs`` with these columns in place of any of the same names: ``n_words``, ``n_hit`` (words
         in matches), ``item_ids`` (sorted as text), ``spans`` (of the matches, in code points from 0,
-        the end excluded) and ``clean_text`` (the text without them, or null if there are none).
+        the end excluded) and ``clean_text``: null if there are none, else the text without them and
+        without any match that forms where the ends of a cut meet.
     """
     name = scratch_name()
-    marked = _with_findings(docs, items, name, min_words, min_coverage, max_automaton_bytes)
+    marked = _Benchmark(items, min_words, min_coverage, max_automaton_bytes).mark(docs, name)
     return with_fields(marked, F.col(name)).drop(name)
 
 
 def remove_contamination(
-    docs: DataFrame, items: DataFrame, min_words: int = 10, min_coverage: float = 1.0, max_hit_share: float = 0.5
+    docs: DataFrame,
+    items: DataFrame,
+    min_words: int = 10,
+    min_coverage: float = 1.0,
+    max_hit_share: float = 0.5,
+    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
 ) -> DataFrame:
     """``docs`` with what ``find_contamination`` finds cut out of ``text``, and the same columns.
 
@@ -153,6 +197,6 @@ def remove_contamination(
     is likely to be the item's answer. Rows without findings, null texts included, are unchanged.
     """
     name = scratch_name()
-    marked = _with_findings(docs, items, name, min_words, min_coverage, MAX_AUTOMATON_BYTES)
+    marked = _Benchmark(items, min_words, min_coverage, max_automaton_bytes).mark(docs, name)
     kept = marked.where(f"{name}.n_hit <= {float(max_hit_share)}D * {name}.n_words")
     return kept.withColumn("text", F.expr(f"coalesce({name}.clean_text, text)")).drop(name)

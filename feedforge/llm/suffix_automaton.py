@@ -2,102 +2,155 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedforge.llm.arrays import Words
+from feedforge.llm.arrays import Words, bounds_of, owners, scramble
 from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-class SuffixAutomaton:
-    """Accepts every run of consecutive words of any item (Blumer et al., 1987), in at most two states per word.
-
-    A state stands for runs that end at the same places. ``depth`` is its longest run, and ``link``
-    leads to the state of the longest suffix that also ends elsewhere.
-
-    Args:
-        items: The words of the items.
-        windows: For each item, how many consecutive words of it make a match; 0 for an item without words.
-    """
+class _Builder:
+    """Adds the items word by word (Blumer et al., 1987), in at most two states and three moves per word."""
 
-    def __init__(self, items: Words, windows: np.ndarray) -> None:
-        self._vocabulary = items.vocabulary
-        self._moves: list[dict[int, int]] = [{}]
-        self._link, self._depth = [-1], [0]
-        texts = [words.tolist() for words in np.split(items.codes, items.bounds[1:-1])]
+    def __init__(self, texts: list[list[int]]) -> None:
+        self.moves: list[dict[int, int]] = [{}]
+        self.link, self.depth = [-1], [0]
         for words in texts:
             state = 0
             for word in words:
                 state = self._extend(state, word)
-        self._mark_windows(texts, windows.tolist())
-
-        self._pairs = pa.array(np.unique(self._pair_codes(items.codes)[items.continuing()[1:]]))
-        self._shortest_window = np.full(len(items.vocabulary), windows.max(initial=1))
-        np.minimum.at(self._shortest_window, items.codes, np.repeat(windows, np.diff(items.bounds)))
 
     def _add_state(self, moves: dict[int, int], link: int, depth: int) -> int:
-        self._moves.append(moves)
-        self._link.append(link)
-        self._depth.append(depth)
-        return len(self._moves) - 1
+        self.moves.append(moves)
+        self.link.append(link)
+        self.depth.append(depth)
+        return len(self.moves) - 1
 
     def _exact_successor(self, state: int, word: int) -> int:
         """The state whose longest run is that of ``state`` and then ``word``, split off a deeper one if need be."""
-        target = self._moves[state][word]
-        if self._depth[target] == self._depth[state] + 1:
+        target = self.moves[state][word]
+        if self.depth[target] == self.depth[state] + 1:
             return target
-        twin = self._add_state(dict(self._moves[target]), self._link[target], self._depth[state] + 1)
-        self._link[target] = twin
-        while state >= 0 and self._moves[state].get(word) == target:
-            self._moves[state][word] = twin
-            state = self._link[state]
+        twin = self._add_state(dict(self.moves[target]), self.link[target], self.depth[state] + 1)
+        self.link[target] = twin
+        while state >= 0 and self.moves[state].get(word) == target:
+            self.moves[state][word] = twin
+            state = self.link[state]
         return twin
 
     def _extend(self, state: int, word: int) -> int:
-        if word in self._moves[state]:
+        if word in self.moves[state]:
             return self._exact_successor(state, word)
-        new = self._add_state({}, 0, self._depth[state] + 1)
-        while state >= 0 and word not in self._moves[state]:
-            self._moves[state][word] = new
-            state = self._link[state]
+        new = self._add_state({}, 0, self.depth[state] + 1)
+        while state >= 0 and word not in self.moves[state]:
+            self.moves[state][word] = new
+            state = self.link[state]
         if state >= 0:
-            self._link[new] = self._exact_successor(state, word)
+            self.link[new] = self._exact_successor(state, word)
         return new
 
-    def _mark_windows(self, texts: list[list[int]], windows: list[int]) -> None:
-        """Note which items have a window in each state, and each state's nearest suffix that has one."""
-        marks: dict[int, dict[int, set[int]]] = defaultdict(dict)
+    def marks(self, texts: list[list[int]], windows: list[int]) -> np.ndarray:
+        """The state, size and item of every distinct window, as sorted rows."""
+        marks = array("i")
         for item, (words, window) in enumerate(zip(texts, windows)):
             state = 0
             for n_read, word in enumerate(words, 1):
-                state = self._moves[state][word]
+                state = self.moves[state][word]
                 if n_read >= window:
-                    while self._depth[self._link[state]] >= window:
-                        state = self._link[state]
-                    marks[state].setdefault(window, set()).add(item)
-        self._marks = {state: [(size, tuple(items)) for size, items in own.items()] for state, own in marks.items()}
-        self._nearest_mark = [0] * len(self._moves)
-        for state in np.argsort(self._depth, kind="stable")[1:].tolist():
-            self._nearest_mark[state] = state if state in marks else self._nearest_mark[self._link[state]]
+                    while self.depth[self.link[state]] >= window:
+                        state = self.link[state]
+                    marks.extend((state, window, item))
+        return np.unique(np.array(marks, np.int32).reshape(-1, 3), axis=0)
+
+    def nearest(self, marked: set[int]) -> list[int]:
+        """For each state, the first marked one on its chain of links, itself included; 0 if there is none."""
+        nearest = [0] * len(self.moves)
+        for state in np.argsort(self.depth, kind="stable")[1:].tolist():
+            nearest[state] = state if state in marked else nearest[self.link[state]]
+        return nearest
+
 
-    def _pair_codes(self, codes: np.ndarray) -> np.ndarray:
-        return codes[:-1].astype(np.int64) * len(self._vocabulary) + codes[1:]
+def _pair_bits(codes: np.ndarray, seconds: np.ndarray, n_bits: int) -> np.ndarray:
+    """A bit's position for each pair of a word at ``seconds`` and the word before it."""
+    pairs = codes[seconds - 1].astype(np.uint64) << 32 | codes[seconds].astype(np.uint64)
+    return (scramble(pairs) % n_bits).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class SuffixAutomaton:
+    """Accepts every run of consecutive words of any item. It is a few flat arrays, of about 60 bytes a word in all.
+
+    A state stands for the runs that end at the same places.
+
+    Attributes:
+        vocabulary: The items' distinct words, whose positions are their codes.
+        states: Rows with each state's longest run, its link to the longest suffix that also ends
+            elsewhere, and its nearest suffix that has a mark.
+        move_bounds: Where each state's moves are.
+        moves: Rows with each move's word, ascending within a state, and its target.
+        mark_bounds: Where each state's marks are.
+        marks: Rows with the size of each window that is one of a state's runs, and the item that has it.
+        neighbours: A bit is set for every two words that follow each other in an item.
+        shortest_window: For each word, the shortest window of an item that has it.
+    """
+
+    vocabulary: pa.StringArray
+    states: np.ndarray
+    move_bounds: np.ndarray
+    moves: np.ndarray
+    mark_bounds: np.ndarray
+    marks: np.ndarray
+    neighbours: np.ndarray
+    shortest_window: np.ndarray
+
+    @classmethod
+    def of(cls, items: Words, windows: np.ndarray) -> SuffixAutomaton:
+        """``windows`` says for each item how many consecutive words of it make a match; 0 if it has no words."""
+        texts = [words.tolist() for words in np.split(items.codes, items.bounds[1:-1])]
+        built = _Builder(texts)
+        marked, *marks = built.marks(texts, windows.tolist()).T
+        move_bounds = bounds_of(np.fromiter(map(len, built.moves), np.int64))
+        words = np.fromiter(chain.from_iterable(built.moves), np.int32)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, built.moves)), np.int32)
+        by_word = np.lexsort((words, owners(move_bounds)))
+        neighbours = np.zeros(16 * len(items.codes) + 8, bool)
+        neighbours[_pair_bits(items.codes, np.flatnonzero(items.continuing()), len(neighbours))] = True
+        shortest_window = np.full(len(items.vocabulary), windows.max(initial=1), np.int32)
+        np.minimum.at(shortest_window, items.codes, np.repeat(windows, np.diff(items.bounds)))
+        return cls(
+            items.vocabulary,
+            np.array([built.depth, built.link, built.nearest(set(marked.tolist()))], np.int32),
+            move_bounds.astype(np.int32),
+            np.stack([words[by_word], targets[by_word]]),
+            np.searchsorted(marked, np.arange(len(move_bounds))).astype(np.int32),
+            np.stack(marks),
+            np.packbits(neighbours, bitorder="little"),
+            shortest_window,
+        )
 
     def longest_matches(self, codes: Sequence[int]) -> Iterator[tuple[int, int]]:
         """After each word, the state and the length of the longest run ending there that some item holds."""
+        depth, link, _, bounds, words, targets = map(memoryview, (*self.states, self.move_bounds, *self.moves))
+
+        def move(state: int, word: int) -> int:
+            at = bisect_left(words, word, bounds[state], bounds[state + 1])
+            return targets[at] if at < bounds[state + 1] and words[at] == word else 0
+
         state = length = 0
         for word in codes:
-            while state and word not in self._moves[state]:
-                state = self._link[state]
-                length = self._depth[state]
-            state = self._moves[state].get(word, 0)
-            length = length + 1 if state else 0
+            while not (target := move(state, word)) and state:
+                state = link[state]
+                length = depth[state]
+            state, length = target, length + 1 if target else 0
             yield state, length
 
     def _stretches(self, codes: np.ndarray, continuing: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -108,21 +161,24 @@ class SuffixAutomaton:
         """
         known = codes >= 0
         joined = np.zeros(len(codes) + 1, bool)
-        maybe = np.flatnonzero(known[:-1] & known[1:] & continuing[1:])
-        joined[maybe + 1] = pc.is_in(self._pair_codes(codes)[maybe], self._pairs).to_numpy(zero_copy_only=False)
+        maybe = np.flatnonzero(known[:-1] & known[1:] & continuing[1:]) + 1
+        bits = _pair_bits(codes, maybe, 8 * len(self.neighbours))
+        joined[maybe] = self.neighbours[bits >> 3] >> (bits & 7) & 1
         starts, stops = np.flatnonzero(known & ~joined[:-1]), np.flatnonzero(known & ~joined[1:]) + 1
-        needed = np.append(self._shortest_window, np.iinfo(np.int64).max)[codes]
+        needed = np.append(self.shortest_window, np.iinfo(np.int32).max)[codes]
         long_enough = stops - starts >= np.minimum.reduceat(needed, starts)
         return zip(starts[long_enough].tolist(), stops[long_enough].tolist())
 
-    def windows_in(self, words: Words) -> Iterator[tuple[int, int, tuple[int, ...]]]:
+    def windows_in(self, words: Words) -> Iterator[tuple[int, int, Sequence[int]]]:
         """Each occurrence of a window: its first word, the word after its last, and the items that have it."""
-        codes = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()[words.codes]
+        _, link, nearest_mark, bounds, sizes, items = map(memoryview, (*self.states, self.mark_bounds, *self.marks))
+        codes = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
         for start, stop in self._stretches(codes, words.continuing()):
             for end, (state, length) in enumerate(self.longest_matches(codes[start:stop].tolist()), start + 1):
-                marked = self._nearest_mark[state]
+                marked = nearest_mark[state]
                 while marked:
-                    for window, items in self._marks[marked]:
-                        if window <= length:
-                            yield end - window, end, items
-                    marked = self._nearest_mark[self._link[marked]]
+                    at, last = bounds[marked], bounds[marked + 1]
+                    while at < last and sizes[at] <= length:
+                        at, first = bisect_right(sizes, sizes[at], at, last), at
+                        yield end - sizes[first], end, items[first:at]
+                    marked = nearest_mark[link[marked]]

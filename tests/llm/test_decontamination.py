@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedforge.llm import decontamination
 from feedforge.llm.arrays import NOT_SPACE, Words
 from feedforge.llm.decontamination import find_contamination, remove_contamination
 from feedforge.llm.suffix_automaton import SuffixAutomaton
@@ -54,7 +55,7 @@ def by_brute_force(rows, tests, min_words, min_coverage):
 def test_automaton_tracks_the_longest_match(texts, stream):
     words = Words.of(pa.array(map(" ".join, texts), pa.string()), NOT_SPACE)
     codes = {word: code for code, word in enumerate(words.vocabulary.to_pylist())}
-    found = SuffixAutomaton(words, np.diff(words.bounds)).longest_matches([codes.get(word, -1) for word in stream])
+    found = SuffixAutomaton.of(words, np.diff(words.bounds)).longest_matches([codes.get(word, -1) for word in stream])
     for end, (_, length) in enumerate(found, 1):
         assert length == max(n for n in range(end + 1) if any(stream[end - n : end] in text for text in texts))
 
@@ -97,6 +98,26 @@ def test_passages_are_cut_out_and_documents_made_of_them_dropped(spark):
     assert kept.columns == documents(spark, []).columns
 
 
+@pytest.mark.parametrize(
+    ("max_bytes", "per_turn"), [(1 << 20, 8), (700, 8), (700, 3)], ids=["one automaton", "one turn", "three turns"]
+)
+def test_items_within_items_are_all_cut_out_however_the_items_are_dealt(spark, monkeypatch, max_bytes, per_turn):
+    monkeypatch.setattr(decontamination, "AUTOMATA_PER_TURN", per_turn)
+    staged, stage = [], decontamination.stage
+    monkeypatch.setattr(decontamination, "stage", lambda *given: staged.append(stage(*given)) or staged[-1])
+
+    def around(item, inner):
+        return " ".join([*words(item, 12)[:6], inner, *words(item, 12)[6:]])
+
+    tests = [(n, prose(n, 12)) for n in range(60)]
+    nested = [(n, f"{prose(100 + n, 50)} {around(n, around(n + 20, prose(n + 40, 12)))}") for n in range(20)]
+    clean = [*((n, prose(n, 20)) for n in range(200, 400)), (None, None)]
+    docs = documents(spark, [*nested, nested[0], *clean])
+    kept = remove_contamination(docs, items(spark, tests), max_automaton_bytes=max_bytes)
+    assert_rows(kept.select("doc_id", "text"), [*((n, f"{prose(100 + n, 50)} ") for n in [0, *range(20)]), *clean])
+    assert kept.dtypes == docs.dtypes and max(table.count() for table in staged) <= len(tests)
+
+
 def test_no_items_find_nothing_and_no_rows_give_no_rows(spark):
     found = find_contamination(documents(spark, [(1, QUESTION)]), items(spark, []))
     assert_rows(found.select("n_words", "n_hit", "item_ids", "spans", "clean_text"), [(11, 0, [], [], None)])
