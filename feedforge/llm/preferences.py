@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from feedforge.functions.sql import literal
 from feedforge.llm.frames import whole_text
 from feedforge.operators.grouping import summarize, union_all
-
-# How many turn numbers make a page. A row holds one page, so no conversation has to fit in memory.
-PAGE_TURNS = 512
+from feedforge.operators.sequences import ordered_scan, running_sum
+from feedforge.operators.skew import salted_lookup
 
 _SIDES = ("chosen", "rejected")
 
@@ -45,61 +44,87 @@ class ChatTemplate:
         return f"aggregate({turns}, {nothing}, (so_far, t) -> {step}, so_far -> so_far.spans)"
 
 
-def _turns(rows: DataFrame, side: str, page_turns: int) -> DataFrame:
+def _turns(rows: DataFrame, side: str) -> DataFrame:
+    """Each turn's ``text``, and the ``place`` by which it is ordered and compared."""
     known = rows.where("conv_id IS NOT NULL AND turn IS NOT NULL")
     said = known.selectExpr(
         "conv_id", "bigint(turn) AS turn", "coalesce(string(role), 'unknown') AS role", f"{whole_text()} AS text"
     )
-    return said.selectExpr("*", f"floor(turn / {page_turns}) AS page", f"'{side}' AS side")
-
+    return said.selectExpr("conv_id", f"'{side}' AS side", "struct(turn, role, md5(text) AS digest) AS place", "text")
 
-def _pages(turns: DataFrame, fields: str, **aggregates: str) -> DataFrame:
-    """Each page with the distinct turns of both sides, in order."""
-    sides = {side: f"sort_array(collect_set(IF(side = '{side}', struct({fields}), NULL)))" for side in _SIDES}
-    return summarize(turns, ["conv_id", "page"], **sides, **aggregates)
 
+def _forks(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Per conversation, the place on each side at which its completion begins, or null if it has none.
 
-def _pages_after_fork(turns: DataFrame) -> DataFrame:
-    """The pages that follow one on which the sides differ. Only digests are shuffled for this."""
-    said = {side: f"transform({side}, t -> struct(t.role, t.digest))" for side in _SIDES}
-    compared = _pages(turns, "turn, role, md5(text) AS digest").selectExpr(
-        "conv_id", "page", f"{said['chosen']} <> {said['rejected']} AS differs"
+    Only digests are ranked and compared, and the turns of a long conversation stay spread over many tasks.
+    """
+    distinct = summarize(turns, ["conv_id", "side", "place"], n_rows="count(*)")
+    ranked = ordered_scan(distinct, ["conv_id", "side"], ["place"], position=running_sum("1"))
+    places = {side: f"max(IF(side = '{side}', place, NULL))" for side in _SIDES}
+    abreast = summarize(ranked, ["conv_id", "position"], **places, n_rows="sum(n_rows)")
+
+    same = "chosen.role <=> rejected.role AND chosen.digest <=> rejected.digest"
+    last_trained = (f"max(IF({side}.role = {literal(trained_role)}, position, 0))" for side in _SIDES)
+    forks = summarize(
+        abreast,
+        ["conv_id"],
+        fork=f"min(IF({same}, NULL, struct(position, chosen, rejected)))",
+        n_turns="count(*)",
+        both_trained_up_to=f"least({', '.join(last_trained)})",
+        n_rows="sum(n_rows)",
     )
-    earlier = "PARTITION BY conv_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return compared.selectExpr("conv_id", "page", f"bool_or(differs) OVER ({earlier}) AS forked").where("forked")
+    usable = "coalesce(fork.position <= both_trained_up_to, false) AS usable"
+    n_prompt_turns = "coalesce(fork.position - 1, n_turns) AS n_prompt_turns"
+    return forks.selectExpr("conv_id", "fork", "n_rows", n_prompt_turns, usable)
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), page_turns: int = PAGE_TURNS
-) -> DataFrame:
+def _parts(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The turns with the ``part`` that each belongs to. Those of the prompt come from the chosen side only."""
+    turns = union_all(map(_turns, (chosen, rejected), _SIDES))
+    placed = salted_lookup(turns, _forks(turns, template.trained_role), ["conv_id"], "n_rows", "place", "inner")
+    begins = "IF(side = 'chosen', fork.chosen, fork.rejected)"
+    part = f"CASE WHEN place >= {begins} THEN side WHEN side = 'chosen' THEN 'prompt' END AS part"
+    return placed.selectExpr("conv_id", "n_prompt_turns", "usable", part, "place.*", "text").where("part IS NOT NULL")
+
+
+def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render the turns that two conversations begin with once, as the prompt, and the rest as their completions.
 
-    Both inputs have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns are
-    put in the order of their numbers, ties by role and then the MD5 of the text, and compared by role
-    and text. Repeated rows count once. Rows with a null ``conv_id`` or ``turn`` have no place and take
-    no part. A null role is ``unknown``, a null text is empty, and texts are never cut. If one side
-    lacks a conversation, its completion is empty; no rows give no rows.
+    Both inputs have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Each side's
+    turns are put in the order of their numbers, ties by role and then the MD5 of the text. The sides
+    are then compared by role and text alone, so they need not be numbered alike. Repeated rows count
+    once. Rows with a null ``conv_id`` or ``turn`` have no place and take no part. A null role is
+    ``unknown``, a null text is empty, and texts are never cut. If one side lacks a conversation, its
+    completion is empty; no rows give no rows.
 
     Returns:
-        One row per ``conv_id`` and ``page``, which is the turn number divided by ``page_turns``, and so
-        0 for all but enormous conversations. Their pages, joined in order, give the whole texts. A row
-        has ``n_prompt_turns``, ``prompt``, ``chosen``, ``rejected``, then ``chosen_mask`` and
-        ``rejected_mask``, the spans of each completion that are trained on (in code points from 0, the
-        end excluded), and ``usable``, whether both have one.
+        One row per ``conv_id``, however many turns it has: ``n_prompt_turns``, ``prompt``, ``chosen``,
+        ``rejected``, then ``chosen_mask`` and ``rejected_mask``, the spans of each completion that are
+        trained on (in code points from 0, the end excluded), and ``usable``, whether both have one.
+        Where a pair's text may be too large for one row, use ``format_preference_turns``.
     """
-    turns = union_all(_turns(rows, side, page_turns) for rows, side in zip((chosen, rejected), _SIDES))
-    marked = union_all([turns, _pages_after_fork(turns)])
-    pages = _pages(marked, "turn, role, md5(text) AS digest, text", forked="count(forked) > 0")
-
-    same = "zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)"
-    forks = pages.selectExpr("*", f"IF(forked, 0, int(array_position(array_append({same}, false), false)) - 1) AS n")
-    rests = (f"slice({side}, n + 1, size({side})) AS {side}_rest" for side in _SIDES)
-    rendered = forks.selectExpr("conv_id", "page", "n", "slice(chosen, 1, n) AS common", *rests).selectExpr(
+    lists = {
+        f"{part}_turns": f"sort_array(collect_set(IF(part = '{part}', struct(turn, role, digest, text), NULL)))"
+        for part in ("prompt", *_SIDES)
+    }
+    return summarize(_parts(chosen, rejected, template), ["conv_id", "n_prompt_turns", "usable"], **lists).selectExpr(
         "conv_id",
-        "page",
-        "n AS n_prompt_turns",
-        f"{template.render('common')} AS prompt",
-        *(f"{template.render(f'{side}_rest')} AS {side}" for side in _SIDES),
-        *(f"{template.mask(f'{side}_rest')} AS {side}_mask" for side in _SIDES),
+        "n_prompt_turns",
+        *(f"{template.render(f'{part}_turns')} AS {part}" for part in ("prompt", *_SIDES)),
+        *(f"{template.mask(f'{side}_turns')} AS {side}_mask" for side in _SIDES),
+        "usable",
     )
-    return rendered.selectExpr("*", "size(chosen_mask) > 0 AND size(rejected_mask) > 0 AS usable")
+
+
+def format_preference_turns(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """``format_preferences`` with one row per turn, so that no task ever holds a whole conversation.
+
+    Returns:
+        The conversation's ``conv_id``, ``n_prompt_turns`` and ``usable``, then the turn's ``part``
+        (``prompt``, ``chosen`` or ``rejected``), its order in that by ``turn``, ``role`` and ``digest``,
+        its rendered ``text`` and the ``mask`` within it.
+    """
+    parts, alone = _parts(chosen, rejected, template).distinct(), "array(struct(role, text))"
+    return parts.selectExpr("* EXCEPT (text)", f"{template.render(alone)} AS text", f"{template.mask(alone)} AS mask")

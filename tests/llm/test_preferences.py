@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import takewhile
+from collections import defaultdict
+from itertools import groupby, takewhile
 
 import pytest
 
-from feedforge.llm.preferences import ChatTemplate, format_preferences
+from feedforge.llm.preferences import ChatTemplate, format_preference_turns, format_preferences
 from tests.archives import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import with_clashing_columns
@@ -16,9 +17,9 @@ from tests.llm.corpora import with_clashing_columns
 PLAIN = ChatTemplate("[", "]", "$", "\n", "bot")
 
 
-def formatted(spark, chosen, rejected, *options):
+def formatted(spark, chosen, rejected, *options, shape=format_preferences):
     sides = (frame(spark, rows, "conv_id bigint, turn bigint, role string, text string") for rows in (chosen, rejected))
-    return format_preferences(*map(with_clashing_columns, sides), *options)
+    return shape(*map(with_clashing_columns, sides), *options)
 
 
 def trained(row, side):
@@ -39,30 +40,52 @@ def test_common_turns_become_the_prompt_and_replies_are_masked(spark):
     assert not re.search("Python|Pandas|InArrow", result._jdf.queryExecution().executedPlan().toString())
 
 
-@pytest.mark.parametrize("page_turns", [3, 512])
-def test_pages_join_up_to_the_result_of_a_plain_comparison(spark, page_turns):
+def render(turns):
+    return "".join(f"[{role}]{text}$\n" for role, text in turns)
+
+
+@pytest.fixture(scope="module")
+def pairs():
+    """Pairs that fork early, late or never. One of them has more than a third of all turns."""
     chance = random.Random(1)
 
-    def talk(most):
-        return [(chance.choice(["bot", "me"]), chance.choice(["a", "é$"])) for _ in range(chance.randrange(most))]
+    def talk(n_turns):
+        return [(chance.choice(["bot", "me"]), chance.choice(["a", "é$"])) for _ in range(n_turns)]
+
+    starts = [talk(n) for n in (*chance.choices(range(1, 9), k=60), 513, 600, 2000)]
+    return [(start + talk(chance.randrange(8)), start + talk(chance.randrange(8))) for start in starts]
+
+
+def numbered(pairs):
+    """The chosen side counts its turns in thousands from 0, and the rejected side in ones from 1."""
+    chosen = [(n, 1000 * k, *turn) for n, pair in enumerate(pairs) for k, turn in enumerate(pair[0])]
+    return chosen, [(n, k, *turn) for n, pair in enumerate(pairs) for k, turn in enumerate(pair[1], 1)]
 
-    def render(turns):
-        return "".join(f"[{role}]{text}$\n" for role, text in turns)
 
-    pairs = [(start + talk(8), start + talk(8)) for start in ([("me", "a"), *talk(9)] for _ in range(60))]
-    sides = ([(n, k, *turn) for n, pair in enumerate(pairs) for k, turn in enumerate(pair[side])] for side in (0, 1))
-    rows = formatted(spark, *sides, PLAIN, page_turns).sort("page").collect()
+def by_plain_comparison(pairs):
     for conv_id, pair in enumerate(pairs):
-        pages = [row for row in rows if row.conv_id == conv_id]
         n = len(list(takewhile(lambda both: both[0] == both[1], zip(*pair))))
-        assert (
-            sum(page.n_prompt_turns for page in pages), "".join(page.prompt for page in pages)
-        ) == (n, render(pair[0][:n]))
-        for side, turns in zip(("chosen", "rejected"), pair):
-            assert "".join(page[side] for page in pages) == render(turns[n:])
-            assert [text for page in pages for text in trained(page, side)] == [
-                f"{text}$" for role, text in turns[n:] if role == "bot"
-            ]
+        replies = [[f"{text}$" for role, text in turns[n:] if role == "bot"] for turns in pair]
+        yield conv_id, n, render(pair[0][:n]), render(pair[0][n:]), render(pair[1][n:]), *replies, all(replies)
+
+
+def test_each_pair_is_one_row_with_the_result_of_a_plain_comparison(spark, pairs):
+    rows = formatted(spark, *numbered(pairs), PLAIN).collect()
+    found = [(*row[:5], trained(row, "chosen"), trained(row, "rejected"), row.usable) for row in rows]
+    assert_rows(found, by_plain_comparison(pairs))
+
+
+def test_turns_of_a_conversation_that_is_cut_over_tasks_give_the_same(unaided, monkeypatch, pairs):
+    monkeypatch.setattr("feedforge.operators.sequences.MAX_WINDOW_ROWS", 100)
+    rows, found = formatted(unaided, *numbered(pairs), PLAIN, shape=format_preference_turns).collect(), []
+    for (conv_id, n, usable), turns in groupby(sorted(rows), lambda row: row[:3]):
+        texts, replies = defaultdict(str), defaultdict(list)
+        for row in turns:
+            texts[row.part] += row.text
+            replies[row.part] += [row.text[span.start : span.end] for span in row.mask]
+        parts = (texts[part] for part in ("prompt", "chosen", "rejected"))
+        found.append((conv_id, n, *parts, replies["chosen"], replies["rejected"], usable))
+    assert_rows(found, by_plain_comparison(pairs))
 
 
 def test_odd_rows(spark):
