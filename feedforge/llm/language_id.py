@@ -8,7 +8,8 @@ The posterior of a language is the product of
   towards the corpus and the language of the suffix's country.
 
 The last two are learnt from the pages themselves, each of which votes with the posterior of its text
-alone. A page's own vote is left out of its prior.
+alone. A page's own vote is left out of its prior. One more class, ``und``, stands for all languages that
+the model lacks; every trigram is equally likely in it.
 """
 
 from __future__ import annotations
@@ -60,8 +61,16 @@ COUNTRY_SUFFIXES = {
     "zh": "cn tw",
 }
 
-_NOT_CONTENT = "|".join(rf"<{tag}\b.*?(?:</{tag}\s*>|$)" for tag in ("script", "style", "nav", "footer", "aside"))
-_MARKUP = rf"(?is)<!--.*?(?:-->|$)|{_NOT_CONTENT}|<[/!?]?[a-z][^<>]*>|&#[0-9]{{9,}};?"
+UNDETERMINED = "und"
+
+# A tag's name ends at white space, a slash or the end of the tag.
+_REST_OF_TAG = r"(?:[\s/][^<>]*)?>"
+# A browser shows nothing after one of these until it is closed.
+_UNSEEN = "|".join(rf"<{tag}{_REST_OF_TAG}.*?(?:</{tag}{_REST_OF_TAG}|$)" for tag in ("script", "style"))
+_HIDDEN = rf"(?is)<!--.*?(?:-->|$)|<(?:script|style)(?:\s[^<>]*)?/>|{_UNSEEN}|[\x01\x02]"
+# These hold the site's own words rather than the page's.
+_FURNITURE = ("nav", "footer", "aside")
+_MARKUP = r"(?i)<[/!?]?[a-z][^<>]*>|&#[0-9]{9,};?"
 _LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -69,7 +78,18 @@ _DECLARATIONS = (
 )
 _PATH_CODE = r"(?i)^/([a-z]{2,3})(?:[-_][a-z]{2,4})?(?:/|$)"
 _DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+))$"
-_HINTS = ("declared_lang", "path_lang")
+_HINTS = ("declared_hint", "path_hint")
+
+
+def visible_text(pages: pa.Array) -> pa.Array:
+    """Each page without its markup, and without the menus, footers and asides that are properly closed."""
+    pages = pc.replace_substring_regex(pages, _HIDDEN, " ")
+    for tag in _FURNITURE:
+        # With each tag as one character, a pattern can refuse to run past a second opening.
+        opened = pc.replace_substring_regex(pages, f"(?i)<{tag}{_REST_OF_TAG}", "\x01")
+        closed = pc.replace_substring_regex(opened, f"(?i)</{tag}{_REST_OF_TAG}", "\x02")
+        pages = pc.replace_substring_regex(closed, r"\x01[^\x01\x02]*\x02|[\x01\x02]", " ")
+    return pa.array(map(html.unescape, pc.replace_substring_regex(pages, _MARKUP, " ").to_pylist()), pa.string())
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,15 +103,14 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class TextModel:
-    """The languages, in ascending order, and for each the log probability of every trigram hash."""
+    """The languages in ascending order and then ``und``, and for each the log probability of every trigram hash."""
 
     languages: list[str]
     log_probabilities: np.ndarray
 
     def __call__(self, pages: pa.Array) -> pa.StructArray:
         """Whether each page has visible letters, and their tempered log likelihoods less that of the best language."""
-        stripped = pc.replace_substring_regex(pages, _MARKUP, " ").to_pylist()
-        hashes, bounds = _trigrams(pa.array(map(html.unescape, stripped), pa.string()))
+        hashes, bounds = _trigrams(visible_text(pages))
         totals = np.column_stack([row_sums(own[hashes].astype(np.float64), bounds) for own in self.log_probabilities])
         totals /= 3 + np.diff(bounds)[:, None] / _MOST_OBSERVATIONS
         totals -= totals.max(axis=1, keepdims=True)
@@ -100,18 +119,17 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame) -> TextModel:
-    """Count the trigrams of every whole ``text`` by its ``lang``. Rows without a language are ignored.
-
-    Without any language the model knows only ``und``, for undetermined.
+    """Count the trigrams of every whole ``text`` by its ``lang``. Rows with none, or with ``und``, are ignored.
 
     Raises:
         ValueError: If there are more than ``MAX_LANGUAGES``.
     """
-    labelled = docs.selectExpr("lower(lang) AS lang", f"{whole_text()} AS text").where("lang <> ''")
+    texts = docs.selectExpr("lower(lang) AS lang", f"{whole_text()} AS text")
+    labelled = texts.where(f"lang NOT IN ('', '{UNDETERMINED}')")
     languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    languages = languages or ["und"]
+    languages.append(UNDETERMINED)
     n_cells = len(languages) << _HASH_BITS
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +144,7 @@ def fit_text_model(docs: DataFrame) -> TextModel:
     counts = np.zeros(n_cells)
     counts[seen["cell"].to_numpy()] = seen["n"].to_numpy()
     counts = counts.reshape(len(languages), -1)
+    counts[-1] = 1
     # A fixed share goes to unseen trigrams, so a language with little text does not win unknown scripts.
     shares = 0.99 * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) + 0.01 / counts.shape[1]
     return TextModel(languages, np.log(shares).astype(np.float32))
@@ -150,8 +169,12 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
         F.expr(f"nullif(lower(regexp_extract({path_of('url')}, {literal(_PATH_CODE)})), '') AS path_lang"),
         score(whole_text("html")).alias("read"),
     )
+    known = text_array(model.languages)
     return read.selectExpr(
         "* EXCEPT (read)",
+        # A path may well begin with a short word that is no language, whereas a declaration always means one.
+        f"IF(NOT array_contains({known}, declared_lang), '{UNDETERMINED}', declared_lang) AS declared_hint",
+        f"IF(array_contains({known}, path_lang), path_lang, NULL) AS path_hint",
         f"coalesce(nullif(regexp_extract(host, {literal(_DOMAIN)}), ''), host) AS domain",
         "substring_index(host, '.', -1) AS suffix",
         "read.*",
@@ -182,7 +205,11 @@ def _with_host_votes(evidence: DataFrame, n_languages: int) -> DataFrame:
 def _prior(evidence: DataFrame, languages: list[str], smoothing: float) -> str:
     overall = np.array(_tally(evidence, [], "vote", len(languages)).first().votes) + 1
     overall /= overall.sum()
-    main = {suffix: name for name, suffixes in COUNTRY_SUFFIXES.items() for suffix in suffixes.split()}
+    main = {
+        suffix: name if name in languages else UNDETERMINED
+        for name, suffixes in COUNTRY_SUFFIXES.items()
+        for suffix in suffixes.split()
+    }
     country = f"try_element_at(map_from_arrays({text_array(main)}, {text_array(main.values())}), suffix)"
     leaning = f"IF(name <=> {country}, {_PRIOR_TRUST / (1 - _PRIOR_TRUST)}D, 0)"
     prior = _normalized(f"zip_with({_numbers(overall)}, {text_array(languages)}, (p, name) -> p + {leaning})")
@@ -196,21 +223,21 @@ def _hint_likelihoods(evidence: DataFrame, hint: str, languages: list[str]) -> D
     """For each known language as the value of ``hint``, its log likelihood given each true language."""
     n = len(languages)
     counts = _PRIOR_PAGES * (_PRIOR_TRUST * np.eye(n) + (1 - _PRIOR_TRUST) / n)
-    for row in _tally(evidence.where(F.col(hint).isin(languages)), [hint], "vote", n).collect():
+    for row in _tally(evidence.where(f"{hint} IS NOT NULL"), [hint], "vote", n).collect():
         counts[languages.index(row[hint])] += row.votes
     table = pa.table({hint: languages, f"{hint}_says": np.log(counts / counts.sum(axis=0)).tolist()})
     return evidence.sparkSession.createDataFrame(table)
 
 
 def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.0) -> DataFrame:
-    """The likeliest of the model's languages for each page, from its ``html`` and ``url``.
+    """The likeliest of the model's languages for each page, from its ``html`` and ``url``; ``und`` for any other.
 
     ``smoothing`` is how many pages a level's prior is worth to the level below it.
 
-    Each row is a page and votes once, also if it is repeated. Pages are read whole. A null or empty
-    ``html`` or ``url``, or a declared language that the model lacks, is simply no evidence, so such a
-    page gets the language of its prior. Ties go to the first language in alphabetical order. Other
-    columns are ignored, and no pages give no rows.
+    Each row is a page and votes once, also if it is repeated. All its ``visible_text`` is read. A null
+    or empty ``html`` or ``url`` is simply no evidence, so such a page gets the language of its prior.
+    Ties go to the first language in alphabetical order, with ``und`` last. Other columns are ignored,
+    and no pages give no rows.
 
     Returns:
         ``page_id``, ``host``, ``lang`` and its posterior ``probability``, then what each source says alone:
@@ -235,6 +262,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
         f"{likeliest('posterior')} AS lang",
         "round(array_max(posterior), 6) AS probability",
         f"IF(has_text, {likeliest('text')}, NULL) AS text_lang",
-        *_HINTS,
+        "declared_lang",
+        "path_lang",
         f"{likeliest('prior')} AS prior_lang",
     )

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedforge.llm import language_id
@@ -15,6 +18,8 @@ from tests.llm.corpora import with_clashing_columns
 SYLLABLES = {"de": "sch ung ei ü keit ich", "en": "th ing wh ly ed ow", "fr": "eau é oi que aux ç"}
 LABELLED = "lang string, text string"
 LONG = 250_000
+MENUS = ["<nav>Home</nav>", "<nav-bar>Home</nav-bar>", "<div><nav>Home</div>", "<script-x>", "<script src=a />"]
+JAPANESE = "これは試験のために作った文章で、特別な意味はありません。" * 3
 
 
 def speak(lang, n_words, seed=0):
@@ -51,12 +56,15 @@ def found(spark, model):
         ("entities", None, "<p>&eacute;&ccedil; &#231;&eacute; &eacute;&eacute; &#" + "9" * 5000),
         ("declared", None, "<HTML class=x xml:lang='DE-at'>"),
         ("declared in meta", None, '<meta content="fr" http-equiv="Content-Language">'),
-        ("unknown declaration", None, "<html lang=xx>"),
+        ("unknown declaration", "https://b.jp/", "<html lang=xx>"),
         ("path", "https://new.org/de-CH/1", "123"),
         ("host", "https://user@DE.big.com:8080/x", None),
         ("domain", "https://other.petit.co.uk/", ""),
         ("suffix", "https://unseen.at/", "<p></p>"),
         ("nothing", None, None),
+        *((menu, None, f"<html lang=en>{menu}<p>{speak('fr', 60)}<nav>end</nav>") for menu in MENUS),
+        ("unknown script", "https://a.jp/", f"<html lang=ja><p>{JAPANESE}"),
+        ("unknown script on a known site", "https://a.big.com/", f"<html lang=en><p>{JAPANESE}"),
         ("long", None, f"<p>{speak('en', 200)} {speak('fr', LONG)}"),
         *[(None, "not a url", speak("fr", 20))] * 2,
     ]
@@ -68,7 +76,7 @@ def found(spark, model):
 
 def test_held_out_texts_are_all_right(found):
     assert all(row.lang == row.text_lang == name[:2] for name, row in found.items() if name and name[2] == " ")
-    assert all(1 / 3 <= row.probability <= 1 for row in found.values())
+    assert all(1 / 4 <= row.probability <= 1 for row in found.values())
 
 
 @pytest.mark.parametrize(
@@ -79,7 +87,10 @@ def test_held_out_texts_are_all_right(found):
         ("entities", "fr"),
         ("declared", "de"),
         ("declared in meta", "fr"),
-        ("unknown declaration", "en"),
+        ("unknown declaration", "und"),
+        ("unknown script", "und"),
+        ("unknown script on a known site", "und"),
+        *((menu, "fr") for menu in MENUS),
         ("path", "de"),
         ("host", "de"),
         ("domain", "fr"),
@@ -97,9 +108,53 @@ def test_own_vote_is_no_prior(found):
     assert found["text against markup"].prior_lang == "en" and found["nothing"].text_lang is None
 
 
+def trigrams(text):
+    spaced = [b" " + word + b" " for word in re.findall(rb"[a-z\x80-\xff]+", text.encode().lower())]
+    triples = (int.from_bytes(word[n : n + 3]) for word in spaced for n in range(len(word) - 2))
+    return [triple * 0x9E3779B1 % 2**32 >> 16 for triple in triples]
+
+
+def test_posterior_is_that_of_a_plain_calculation(spark, model):
+    chance, classes = random.Random(3), [*SYLLABLES, "und"]
+    hosts = ["a.one.com", "b.one.com", "two.com", "a.three.fr", "four.fr", "five.jp"]
+    sites = [
+        (chance.choice(hosts), *chance.choices(["de", "en", "fr", "xx", ""], k=2), speak(lang, chance.randrange(3), n))
+        for n, lang in enumerate(chance.choices(list(SYLLABLES), [1, 3, 2], k=80))
+    ]
+    sites += [("five.jp", "xx", "", "試験"), ("two.com", "de", "en", "ei th")]
+
+    def shares(weights):
+        return weights / weights.sum()
+
+    def likelihood(text):
+        counts = [Counter(trigrams(" ".join(speak(lang, 200, n) for n in range(5)))) for lang in SYLLABLES]
+        cells = trigrams(text)
+        logs = [sum(np.log(0.99 * own[cell] / own.total() + 0.01 / 65536) for cell in cells) for own in counts]
+        return shares(np.exp(np.array([*logs, -len(cells) * np.log(65536)]) / (3 + len(cells) / 60)))
+
+    texts = np.array([likelihood(text) for *_, text in sites])
+    votes = texts * np.array([bool(text) for *_, text in sites])[:, None]
+
+    def hinted(values):
+        counts = np.array([votes[np.array(values) == name].sum(axis=0) for name in classes]) + 16 * np.eye(4) + 1
+        return [counts[classes.index(own)] / counts.sum(axis=0) if own in classes else 1 for own in values]
+
+    declared, in_path = hinted([site[1].replace("xx", "und") for site in sites]), hinted([site[2] for site in sites])
+    rows = [(str(n), f"http://{own[0]}/{own[2]}", f"<html lang={own[1]}><p>{own[3]}") for n, own in enumerate(sites)]
+    for row in identify_languages(pages(spark, rows), model).collect():
+        n, labels = int(row.page_id), row.host.split(".")
+        country = {"fr": "fr", "jp": "und"}.get(labels[-1])
+        prior = shares(shares(votes.sum(axis=0) + 1) + 4 * (np.array(classes) == country))
+        for depth in (1, 2, 3):
+            others = [k for k, site in enumerate(sites) if k != n and site[0].split(".")[-depth:] == labels[-depth:]]
+            prior = shares(votes[others].sum(axis=0) + 5 * prior)
+        posterior = shares(prior * texts[n] * declared[n] * in_path[n])
+        assert (row.lang, row.probability) == (classes[posterior.argmax()], pytest.approx(posterior.max(), abs=1e-5))
+
+
 def test_ties_go_to_the_first_language_and_no_pages_give_no_rows(spark, model):
     assert_rows(
-        identify_languages(pages(spark, [("a", None, None)]), model).select("lang", "probability"), [("de", 0.333333)]
+        identify_languages(pages(spark, [("a", None, None)]), model).select("lang", "probability"), [("de", 0.25)]
     )
     assert identify_languages(pages(spark, []), model).isEmpty()
 
