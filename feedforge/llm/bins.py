@@ -111,23 +111,18 @@ class _Market:
             self.fills[target] += self.sizes[item]
 
 
-def improve(bins: list[list[int]], sizes: list[int], capacity: int, max_sweeps: int) -> list[list[int]]:
+def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[int]]:
     """Exchange up to two items for up to two, or move them, between underfull bins, and drop bins that run empty.
 
     Every step raises the sum of squared fills, so full bins get fuller and free room gathers in the
-    emptiest. The search ends when no step is left, no fewer bins could hold the items, or every
-    bin has had ``max_sweeps`` turns.
+    emptiest. The search ends when no step is left, or no fewer bins could hold the items.
     """
     market = _Market([list(items) for items in bins], sizes, capacity)
     fewest = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
-    for _ in range(max_sweeps):
-        in_use = [number for number, fill in enumerate(market.fills) if fill]
-        if len(in_use) <= fewest:
-            break
-        n_steps = 0
+    has_moved = True
+    while has_moved and len(in_use := [number for number, fill in enumerate(market.fills) if fill]) > fewest:
+        has_moved = False
         for number in sorted(in_use, key=lambda number: -market.fills[number]):
             while market.top_up(number):
-                n_steps += 1
-        if not n_steps:
-            break
+                has_moved = True
     return [items for items in market.bins if items]

@@ -2,13 +2,14 @@
 
 A piece of full length is a sequence already. The others are dealt by hash into groups of bounded
 size, which are packed side by side. Sequences that stay underfull are dealt again, so that they
-meet new partners. Only lengths take part in this; the ids are joined back at the end.
+meet new partners, until that saves none. Only lengths take part in this; the ids are joined back at the end.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from feedforge.llm.arrays import bounds_of, owners, pack, places, sliced
 from feedforge.llm.bins import best_fit, improve
-from feedforge.llm.frames import stage, whole_text
+from feedforge.llm.frames import hash_join, stage, whole_text
 from feedforge.llm.tokenizing import TEXT_SLICE_BYTES, shared_encoder
-from feedforge.operators.grouping import summarize
+from feedforge.operators.grouping import summarize, union_all
 from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,7 +46,7 @@ def cut_documents(docs: DataFrame, capacity: int, tokenizer: str | None, end_id:
     return texts.mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
 
 
-def _pack_groups(pieces: DataFrame, group: str, capacity: int, max_sweeps: int) -> DataFrame:
+def _pack_groups(pieces: DataFrame, group: str, capacity: int) -> DataFrame:
     """Pack each group, starting from its pieces' sequences if they have any. A sequence is named by its first piece."""
 
     def pack_group(table: pa.Table) -> pa.Table:
@@ -58,7 +59,7 @@ def _pack_groups(pieces: DataFrame, group: str, capacity: int, max_sweeps: int)
             bins = list(members.values())
         else:
             bins = best_fit(sizes, capacity)
-        bins = improve(bins, sizes, capacity, max_sweeps)
+        bins = improve(bins, sizes, capacity)
 
         placed = table.take([item for items in bins for item in sorted(items)])
         bounds = bounds_of(np.array([len(items) for items in bins]))
@@ -70,42 +71,40 @@ def _pack_groups(pieces: DataFrame, group: str, capacity: int, max_sweeps: int)
     return pieces.selectExpr("*", f"{group} AS lot").groupBy("lot").applyInArrow(pack_group, _PLACES)
 
 
-def place_pieces(
-    pieces: DataFrame, capacity: int, group_size: int = 30_000, n_passes: int = 2, max_sweeps: int = 8
-) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, group_size: int = 30_000, min_saving: float = 0.0) -> DataFrame:
     """Give each unique ``piece_id`` with a ``length`` its ``sequence_id``, its ``offset`` and the sequence's ``fill``.
 
     Args:
         pieces: Pieces of 1 to ``capacity`` ids.
         capacity: The length of a sequence.
         group_size: About how many pieces a task packs at a time.
-        n_passes: How often pieces are dealt into groups. After the first time, only underfull sequences are.
-        max_sweeps: How many turns a sequence gets at exchanging pieces in a pass.
+        min_saving: Underfull sequences are dealt again for as long as that empties more than this share of them.
     """
-    settled, dealt_by = [], "piece_id"
-    rest = pieces.select("piece_id", "length")
-    for number in range(n_passes):
-        n_groups = rest.count() // group_size + 1
-        group = f"pmod(xxhash64({dealt_by}, {number}), {n_groups})"
-        placed = stage(_pack_groups(rest, group, capacity, max_sweeps), "placed-pieces")
-        settled.append(placed.where(f"fill = {capacity}"))
-        rest, dealt_by = placed.where(f"fill < {capacity}"), "sequence_id"
-        if n_groups == 1:
-            break
-    for full in settled:
-        rest = rest.union(full)
-    return rest
+    rest, full = pieces.select("piece_id", "length"), []
+    n_pieces, n_dealt = rest.count(), None
+    for number in count():
+        n_groups = n_pieces // group_size + 1
+        group = f"pmod(xxhash64({'sequence_id' if number else 'piece_id'}, {number}), {n_groups})"
+        placed = stage(_pack_groups(rest, group, capacity), "placed-pieces")
+        rest = placed.where(f"fill < {capacity}")
+        full.append(placed.where(f"fill = {capacity}"))
+        n_made, n_underfull, n_pieces = placed.selectExpr(
+            "count_if(offset = 0)", f"count_if(offset = 0 AND fill < {capacity})", f"count_if(fill < {capacity})"
+        ).first()
+        if n_groups == 1 or number and n_dealt - n_made <= min_saving * n_dealt:
+            return union_all([rest, *full])
+        n_dealt = n_underfull
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, end_id: int = 2, **search: int
+    docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, end_id: int = 2, **search: float
 ) -> DataFrame:
     """Pack ``docs`` into sequences of at most ``capacity`` ids, cutting only documents that are longer than that.
 
     Every row is a document, also if its id is null or repeated, and ends with ``end_id``; a null
     text is empty, and so one id long. Columns other than ``doc_id`` and ``text`` are ignored. Pieces
-    of equal length are placed in the order in which they were read. No rows give no rows.
-    ``search`` is passed to ``place_pieces``.
+    of equal length are interchangeable; they are placed in the order in which they are read, partition
+    by partition. No rows give no rows. ``search`` is passed to ``place_pieces``.
 
     Returns:
         One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it),
@@ -118,7 +117,7 @@ def pack_documents(
     whole = pieces.where(f"length = {capacity}").selectExpr(*columns, "piece_id AS sequence_id", "0L AS offset")
     short = pieces.where(f"length < {capacity}")
     placed = place_pieces(short, capacity, **search).select("piece_id", "sequence_id", "offset")
-    return whole.union(short.join(placed.hint("shuffle_hash"), "piece_id").select(*columns, "sequence_id", "offset"))
+    return whole.union(hash_join(short, placed, ["piece_id"]).select(*columns, "sequence_id", "offset"))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

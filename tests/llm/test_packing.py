@@ -27,20 +27,20 @@ from tests.llm.corpora import documents, odd_documents, prose, token_ids
 )
 def test_exchanges_empty_a_bin(bins, capacity, fewest):
     sizes, numbers = list(chain(*bins)), iter(range(99))
-    assert len(improve([[next(numbers) for _ in own] for own in bins], sizes, capacity, 8)) == fewest
+    assert len(improve([[next(numbers) for _ in own] for own in bins], sizes, capacity)) == fewest
 
 
 def test_search_beats_best_fit_where_that_wastes_room():
     sizes = [510] * 60 + [270] * 60 + [260] * 60 + [230] * 120
     start = best_fit(sizes, 1000)
-    assert len(start) == 110 and len(improve(start, sizes, 1000, 8)) < 100
+    assert len(start) == 110 and len(improve(start, sizes, 1000)) < 100
 
 
 @pytest.mark.parametrize("seed", range(5))
 def test_search_keeps_every_item_and_ends_where_no_exchange_helps(seed):
     chance = random.Random(seed)
     sizes = [chance.randint(24, 52) for _ in range(150)]
-    bins = improve([[item] for item in range(150)], sizes, 100, 1000)
+    bins = improve([[item] for item in range(150)], sizes, 100)
     assert sorted(chain(*bins)) == list(range(150))
     weights = [[sizes[item] for item in items] for items in bins]
     assert max(map(sum, weights)) <= 100
@@ -54,6 +54,25 @@ def test_search_keeps_every_item_and_ends_where_no_exchange_helps(seed):
             assert not any(net > 0 and sum(giver) < sum(taker) + net <= 100 for net in nets)
 
 
+def fewest_bins(sizes, capacity):
+    """The optimum, from the least bins and last fill with which each subset of the items can be packed."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(sizes)):
+        before = ((*best[subset ^ 1 << item], size) for item, size in enumerate(sizes) if subset >> item & 1)
+        best.append(min((n, fill + size) if fill + size <= capacity else (n + 1, size) for n, fill, size in before))
+    return best[-1][0]
+
+
+def test_search_closes_most_of_the_gap_between_best_fit_and_the_optimum():
+    chance, before, after = random.Random(2), [], []
+    for _ in range(300):
+        sizes = [chance.randint(15, 55) for _ in range(11)]
+        start, optimum = best_fit(sizes, 100), fewest_bins(sizes, 100)
+        before.append(len(start) - optimum)
+        after.append(len(improve(start, sizes, 100)) - optimum)
+    assert set(after) <= {0, 1} and 4 * sum(after) < sum(before)
+
+
 def assert_gapless(pieces, capacity):
     for _, own in groupby(sorted(pieces, key=lambda row: (row.sequence_id, row.offset)), lambda row: row.sequence_id):
         filled = 0
@@ -83,13 +102,18 @@ def test_pieces_are_the_documents_and_fill_their_sequences_without_gaps(spark):
     assert len(sequences) <= sum(row.length for row in pieces) / 128 + 6
 
 
-def test_dealing_underfull_sequences_again_saves_some(spark):
+def test_underfull_sequences_are_dealt_again_until_that_saves_none(spark):
     chance = random.Random(1)
     pieces = frame(spark, [(n, chance.randint(1, 99)) for n in range(2000)], "piece_id bigint, length bigint")
-    once, thrice = (place_pieces(pieces, 100, group_size=50, n_passes=n).collect() for n in (1, 3))
-    assert_gapless(thrice, 100)
-    assert sorted(row.piece_id for row in thrice) == list(range(2000))
-    assert len({row.sequence_id for row in thrice}) < len({row.sequence_id for row in once})
+    hasty, patient = (place_pieces(pieces, 100, group_size=50, min_saving=share).collect() for share in (1.0, 0.0))
+    assert_gapless(patient, 100)
+    assert sorted(row.piece_id for row in patient) == list(range(2000))
+    assert len({row.sequence_id for row in patient}) < len({row.sequence_id for row in hasty})
+
+
+def test_pieces_of_equal_length_are_placed_as_they_are_read(spark):
+    packed = pack_documents(documents(spark, [(n, "a") for n in (5, 3, 9, 1, 7)]), capacity=4)
+    assert_rows(assemble_sequences(packed).select("doc_ids"), [([5, 3],), ([9, 1],), ([7],)])
 
 
 def test_no_rows_give_no_rows(spark):
