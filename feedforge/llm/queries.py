@@ -21,7 +21,7 @@ from feedforge.llm.packing import pack_documents
 from feedforge.llm.token_counts import count_tokens
 from feedforge.llm.token_files import read_token_store, write_token_store
 from feedforge.llm.toxicity import ToxicityModel, fit_on_labels, score_toxicity
-from feedforge.llm.url_filter import judge_urls
+from feedforge.llm.url_filter import UrlFilter
 from feedforge.session import job_folder
 
 # A fifth of the labels is never learnt from, so that the toxicity model can be measured on it.
@@ -79,9 +79,10 @@ def token_store(spark: SparkSession, corpus: str, output: str | None = None) ->
 
 
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
-    """Whether the crawl policy allows each page, and by which rule."""
+    """Whether the crawl policy allows each page, and by which rule. Respellings of blocked pages are blocked too."""
     rules = spark.createDataFrame(pa.table(list(map(list, zip(*URL_RULES))), ["host", "path", "verdict"]))
-    return judge_urls(read_table(spark, corpus, "pages"), rules)
+    pages = read_table(spark, corpus, "pages")
+    return UrlFilter(rules, UrlFilter(rules).blocked_in_any_spelling(pages)).judge(pages).drop("canonical_url")
 
 
 def embedding_neighbours(spark: SparkSession, corpus: str) -> DataFrame:

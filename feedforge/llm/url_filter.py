@@ -1,6 +1,6 @@
-"""Judges URLs by a list of allowed and blocked sites and paths, which may be far too long to broadcast.
+"""Judges URLs by rules for sites and paths and by a list of blocked URLs, which may be far too long to broadcast.
 
-A blocked Bloom filter of the list, of bounded size, is sent to every task instead. Only what passes
+A blocked Bloom filter of both, of bounded size, is sent to every task instead. Only what passes
 it is joined with the list, which removes the false positives; all other pages are never shuffled.
 """
 
@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 from feedforge.llm.arrays import bounds_of, nest
 from feedforge.llm.bloom import MAX_FILTER_BYTES, build_bloom_filter, might_contain
-from feedforge.llm.frames import lower_ascii, share, stage
-from feedforge.llm.urls import host_of, path_of
-from feedforge.operators.grouping import summarize
+from feedforge.llm.frames import hash_join, lower_ascii, share, stage
+from feedforge.llm.urls import canonical_url, host_of, path_of
+from feedforge.operators.grouping import summarize, union_all
 from feedforge.operators.skew import salted_lookup
 from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A page is probed several times, for its possible rules, so each probe must seldom be wrong.
+_BITS_PER_ENTRY = 24
+_PAGE = ["page_id", "host", "path", "canonical_url"]
+_ENTRY = ["is_rule", "key"]
+
 
 def _prober(spark: SparkSession, blocks: np.ndarray) -> Callable[[Column], Column]:
     """``might_contain`` as a function of an array column."""
@@ -33,59 +38,95 @@ def _prober(spark: SparkSession, blocks: np.ndarray) -> Callable[[Column], Colum
         for hashes in batches:
             yield nest(might_contain(own, hashes.flatten().to_numpy()), bounds_of(hashes.value_lengths().to_numpy()))
 
-    return F.arrow_udf(probe, "ARRAY<BOOLEAN>")
+    # Marked so only to keep the optimizer from moving it into a lambda, where it cannot run.
+    return F.arrow_udf(probe, "ARRAY<BOOLEAN>").asNondeterministic()
 
 
-def _canonical(rules: DataFrame) -> DataFrame:
-    """One row per ``rule``, written as host and path together, with its ``verdict``."""
+def _rule_entries(rules: DataFrame) -> DataFrame:
+    """One row per rule, whose ``key`` is its host and path together, with its ``verdict``."""
     parts = rules.selectExpr(
         f"{lower_ascii('host')} AS host", "coalesce(path, '') AS path", "lower(verdict) AS verdict"
     )
     valid = parts.where("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/') AND verdict IN ('allow', 'block')")
     shaped = valid.selectExpr(
-        "host || path AS rule", "size(split(host, '[.]')) AS n_labels", "length(path) AS n_chars", "verdict"
+        "host || path AS key", "size(split(host, '[.]')) AS n_labels", "length(path) AS n_chars", "verdict"
     )
-    return summarize(shaped, ["rule", "n_labels", "n_chars"], verdict="max(verdict)")
+    return summarize(shaped, ["key", "n_labels", "n_chars"], verdict="max(verdict)").selectExpr("*", "true AS is_rule")
+
+
+def _url_entries(blocked_urls: DataFrame) -> DataFrame:
+    keys = blocked_urls.selectExpr(f"{canonical_url('url')} AS key").distinct()
+    return keys.selectExpr("key", "'block' AS verdict", "false AS is_rule")
 
 
-def _possible_rules(listed: DataFrame) -> str:
-    """Each parent domain of ``host`` with each beginning of ``path``, at the lengths that occur in the list."""
-    lengths = listed.selectExpr("collect_set(n_labels)", "collect_set(n_chars)").first()
+def _possible_rules(entries: DataFrame) -> str:
+    """Each parent domain of ``host`` with each beginning of ``path``, at the lengths that occur in a rule."""
+    lengths = entries.selectExpr("collect_set(n_labels)", "collect_set(n_chars)").first()
     n_labels, n_chars = (f"CAST(array({', '.join(map(str, sorted(own)))}) AS ARRAY<INT>)" for own in lengths)
     domains = f"array_distinct(transform({n_labels}, n -> substring_index(host, '.', -n)))"
     fitting = f"filter({n_chars}, n -> n <= length(path))"
     return f"flatten(transform({domains}, domain -> transform({fitting}, n -> domain || left(path, n))))"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """Give each page's ``url`` the verdict of the longest rule that fits it, and ``allow`` if none does.
+class UrlFilter:
+    """A crawl policy, ready to judge any number of tables of pages.
 
-    A rule has a ``host``, a ``path`` and a ``verdict``, ``allow`` or ``block``. It fits its host and
-    all subdomains, if the URL's path starts with its own; a null path fits all paths. Of equally long
-    rules the one with the longer host wins, and a rule that is listed both ways blocks. Rules without
-    a host or a known verdict, or whose path does not start with ``/``, are ignored.
-
-    Each row is judged alone, whatever its id and however long its URL, so repeated rows stay. A null
-    URL or one without ``://`` has an empty host and path. Columns other than ``page_id`` and ``url``
-    are ignored. No pages give no rows, and no rules allow everything.
-
-    Returns:
-        ``page_id``, ``host``, ``path``, ``rule`` (like ``example.org/fr/``, or null) and ``verdict``.
+    Args:
+        rules: Each a ``host``, a ``path`` and a ``verdict``, ``allow`` or ``block``. A rule fits its host
+            and all subdomains, if the URL's path starts with its own; a null path fits all paths. Rules
+            without a host or a known verdict, or whose path does not start with ``/``, are ignored.
+        blocked_urls: Single pages, each a ``url`` in any spelling. However many there are, a page costs
+            one probe for them, by its ``canonical_url``. Null and repeated ones do no harm.
+        max_filter_bytes: The bound of the Bloom filter. Beyond it more pages reach the join, and the
+            verdicts stay the same.
     """
-    listed = stage(_canonical(rules), "url-rules")
-    blocks = build_bloom_filter(listed.selectExpr("xxhash64(rule)"), max_bytes=max_filter_bytes)
-    probe = _prober(pages.sparkSession, blocks)
-    parts = pages.selectExpr("page_id", f"{host_of('url')} AS host", f"{path_of('url')} AS path")
-    keyed = parts.selectExpr("*", f"{_possible_rules(listed)} AS keys")
-    probed = keyed.withColumn("passes", probe(F.expr("transform(keys, key -> xxhash64(key))")))
-    hits = "filter(keys, (key, n) -> passes[n]) AS hits"
-    probed = stage(probed.selectExpr(*parts.columns, hits, "monotonically_increasing_id() AS row_id"), "probed-urls")
-
-    possible = probed.selectExpr(*parts.columns, "row_id", "explode(hits) AS rule")
-    asked = summarize(possible, ["rule"], n_pages="count(*)")
-    confirmed = listed.select("rule", "verdict").join(asked.hint("shuffle_hash"), "rule")
-    matched = salted_lookup(possible, confirmed, ["rule"], "n_pages", "row_id")
-    rank = "struct(length(rule), length(substring_index(rule, '/', 1)), rule, verdict)"
-    judged = summarize(matched, ["row_id", *parts.columns], best=f"max(IF(verdict IS NULL, NULL, {rank}))")
-    unlisted = probed.where("size(hits) = 0").selectExpr(*parts.columns, "NULL", "'allow'")
-    return judged.selectExpr(*parts.columns, "best.rule", "coalesce(best.verdict, 'allow') AS verdict").union(unlisted)
+
+    def __init__(
+        self, rules: DataFrame, blocked_urls: DataFrame | None = None, max_filter_bytes: int = MAX_FILTER_BYTES
+    ) -> None:
+        listed = [] if blocked_urls is None else [_url_entries(blocked_urls)]
+        self._entries = stage(union_all([_rule_entries(rules), *listed]), "url-entries").where("key IS NOT NULL")
+        blocks = build_bloom_filter(self._entries.selectExpr("xxhash64(key)"), _BITS_PER_ENTRY, max_filter_bytes)
+        self._probe, self._rule_keys = _prober(rules.sparkSession, blocks), _possible_rules(self._entries)
+
+    def screen(self, pages: DataFrame) -> DataFrame:
+        """Each page with its ``hits``: the entries that would fit it and that the Bloom filter lets pass."""
+        url = f"{canonical_url('url')} AS canonical_url"
+        parts = pages.selectExpr("page_id", f"{host_of('url')} AS host", f"{path_of('url')} AS path", url)
+        keyed = parts.selectExpr("*", f"array_prepend({self._rule_keys}, canonical_url) AS keys")
+        probed = keyed.withColumn("passes", self._probe(F.expr("transform(keys, key -> xxhash64(key))")))
+        hits = "transform(keys, (key, n) -> IF(passes[n], named_struct('is_rule', n > 0, 'key', key), NULL))"
+        return probed.selectExpr(*_PAGE, f"array_compact({hits}) AS hits")
+
+    def judge(self, pages: DataFrame) -> DataFrame:
+        """Give each page's ``url`` the verdict of the longest rule that fits it as it is spelled.
+
+        If none does, it is blocked if its canonical form is listed, and otherwise allowed. Of equally
+        long rules the one with the longer host wins, and a rule that is given both ways blocks.
+
+        Each row is judged alone, whatever its id and however long its URL, so repeated rows stay. A null
+        URL or one without ``://`` has an empty host and path, and is allowed. Columns other than
+        ``page_id`` and ``url`` are ignored, and no pages give no rows.
+
+        Returns:
+            ``page_id``, ``host``, ``path``, ``rule`` (like ``example.org/fr/``, or null), ``verdict``
+            and ``canonical_url``.
+        """
+        probed = stage(self.screen(pages).selectExpr("*", "monotonically_increasing_id() AS row_id"), "probed-urls")
+        possible = probed.selectExpr(*_PAGE, "row_id", "inline(hits)")
+        asked = stage(summarize(possible, _ENTRY, n_pages="count(*)"), "asked-entries")
+        confirmed = hash_join(self._entries.select(*_ENTRY, "verdict"), asked, _ENTRY)
+        matched = salted_lookup(possible, confirmed, _ENTRY, "n_pages", "row_id")
+        rank = "struct(is_rule, length(key), length(substring_index(key, '/', 1)), key, verdict)"
+        judged = summarize(matched, ["row_id", *_PAGE], best=f"max(IF(verdict IS NULL, NULL, {rank}))")
+        decided = ("IF(best.is_rule, best.key, NULL) AS rule", "coalesce(best.verdict, 'allow') AS verdict")
+        everything = union_all([judged, probed.where("size(hits) = 0")])
+        return everything.selectExpr("page_id", "host", "path", *decided, "canonical_url")
+
+    def blocked_in_any_spelling(self, pages: DataFrame) -> DataFrame:
+        """The canonical ``url`` of each page that is blocked once it is spelled that way.
+
+        As ``blocked_urls``, they catch the pages that slip past a rule by a port, an escape or a ``..``.
+        """
+        judged = self.judge(pages.selectExpr("page_id", f"{canonical_url('url')} AS url"))
+        return judged.where("verdict = 'block'").selectExpr("canonical_url AS url")

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from feedforge.functions.sql import let
 from feedforge.llm.frames import lower_ascii
 
 _HOST_AND_PATH = "'://([^/?#]*)([^?#]*)'"
+_QUERY = "'^[^?#]*[?]([^#]*)'"
+# Dots that end a host's name, and the ports of HTTP and HTTPS.
+_NEEDLESS_IN_HOST = r"r'\.++(?=:|\z)|:0*+(?:80|443)?\z'"
+# Parameters that say where a visitor came from, and not which page they want.
+_TRACKING = "'^(?i:utm_[a-z]+|fbclid|gclid|msclkid)(=|$)'"
 
 
 def host_of(url: str) -> str:
@@ -15,3 +21,37 @@ def host_of(url: str) -> str:
 def path_of(url: str) -> str:
     """What follows the host up to ``?`` or ``#``; empty if there is no ``://``."""
     return f"coalesce(regexp_extract({url}, {_HOST_AND_PATH}, 2), '')"
+
+
+def _respelled(part: str) -> str:
+    """One spelling for all ways of escaping ``part``. It stays as it is if its escapes are broken or no UTF-8."""
+    decoded = f"try_url_decode(replace({part}, '+', '%2B'))"
+    escaped = "replace(url_encode(_plain), '+', '%20')"
+    return let("_plain", decoded, rf"IF(NOT contains(_plain, '\uFFFD'), {escaped}, {part})")
+
+
+def _resolved(path: str) -> str:
+    """``path`` respelled, and without empty, ``.`` and ``..`` segments."""
+    step = (
+        r"CASE WHEN _name = '..' THEN regexp_replace(_above, r'(?<=/)[^/]++/\z', '') "
+        "WHEN _name IN ('', '.') THEN _above ELSE concat(_above, _name, '/') END"
+    )
+    ending = "IF(element_at(_names, -1) IN ('', '.', '..'), _folder, rtrim('/', _folder))"
+    names = f"transform(split({path}, '/'), _name -> {_respelled('_name')})"
+    return let("_names", names, f"aggregate(_names, '/', (_above, _name) -> {step}, _folder -> {ending})")
+
+
+def canonical_url(url: str) -> str:
+    """The one spelling of all URLs that name the same page (after RFC 3986, section 6); null if there is no host.
+
+    The scheme is always ``http``. The user, default ports, closing dots of the host, the fragment and
+    tracking parameters are dropped, dot segments are resolved, escapes are normalised and the other
+    parameters are sorted. The case of the path counts, and so does a slash at its end.
+    """
+    host = f"nullif(regexp_replace(substring_index({host_of('_url')}, '@', -1), {_NEEDLESS_IN_HOST}, ''), '')"
+    parameter = f"array_join(transform(split(_parameter, '=', 2), _half -> {_respelled('_half')}), '=')"
+    parameters = f"transform(split(regexp_extract(_url, {_QUERY}), '&'), _parameter -> {parameter})"
+    wanted = f"filter({parameters}, _parameter -> _parameter <> '' AND _parameter NOT RLIKE {_TRACKING})"
+    query = f"nullif(array_join(sort_array({wanted}), '&'), '')"
+    stripped = rf"trim(translate({url}, '\t\r\n', ''))"
+    return let("_url", stripped, f"concat('http://', {host}, concat_ws('?', {_resolved(path_of('_url'))}, {query}))")

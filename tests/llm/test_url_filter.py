@@ -9,18 +9,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedforge.llm.bloom import build_bloom_filter, might_contain
-from feedforge.llm.queries import URL_RULES
-from feedforge.llm.url_filter import judge_urls
+from feedforge.llm.queries import URL_RULES, equivalent_sql, url_verdicts
+from feedforge.llm.url_filter import UrlFilter
+from feedforge.llm.urls import canonical_url
 from tests.archives import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import ascii_lower, with_clashing_columns
 
 RULES = "host string, path string, verdict string"
+RESPELLINGS = [
+    "https://example.com:443/de/x",
+    "http://EXAMPLE.com./de/x#top",
+    "http://u:p@example.com/de/x",
+    "http://example.com/%64e/x",
+    "http://example.com/a/../de/.//x?utm_source=y",
+]
 
 
 def judged(spark, pages, rules, **options):
     rows = with_clashing_columns(frame(spark, pages, "page_id bigint, url string"))
-    return judge_urls(rows, with_clashing_columns(frame(spark, rules, RULES)), **options)
+    return UrlFilter(with_clashing_columns(frame(spark, rules, RULES)), **options).judge(rows).drop("canonical_url")
 
 
 def test_longest_rule_wins_and_odd_urls_are_allowed(spark):
@@ -75,6 +83,45 @@ def test_verdicts_are_exact_however_many_false_positives(spark, max_filter_bytes
     assert_rows(judged(spark, enumerate(urls), listed, max_filter_bytes=max_filter_bytes), expected)
 
 
+def test_canonical_form_is_one_per_page_and_stays_as_it_is(spark):
+    cases = {
+        **dict.fromkeys(RESPELLINGS, "http://example.com/de/x"),
+        " ftp://a.org.:8080\n": "http://a.org:8080/",
+        "http://a.org/../%2E%2e/b/c/..?z=1&&a=%7e&gclid=2#?x": "http://a.org/b/?a=%7E&z=1",
+        "http://a.org/é %c3%a9+/a%2fb/": "http://a.org/%C3%A9%20%C3%A9%2B/a%2Fb/",
+        "http://a.org/100%/%E9/A": "http://a.org/100%/%E9/A",
+        f"http://a.org/{'b/' * 5000}{'../' * 4999}": "http://a.org/b/",
+        **dict.fromkeys(["a.org/b", "http:///b", "", None]),
+    }
+    once = frame(spark, zip(cases), "url string").selectExpr("url", f"{canonical_url('url')} AS once")
+    assert_rows(once.selectExpr("*", canonical_url("once")), [(url, own, own) for url, own in cases.items()])
+
+
+def test_listed_page_is_blocked_in_any_spelling_unless_a_rule_fits(spark):
+    listed = frame(spark, zip([*RESPELLINGS[:2], "http://a.org/fr/x", None]), "url string")
+    urls = [*RESPELLINGS, "http://example.com/de/X", "http://example.com/de/x?page=2", "http://a.org/fr/x", None]
+    found = judged(spark, enumerate(urls), [("org", "/fr/", "allow")], blocked_urls=listed).sort("page_id").collect()
+    assert [row.verdict for row in found] == ["block"] * 5 + ["allow"] * 4
+    assert [row.rule for row in found] == [None] * 7 + ["org/fr/", None]
+    assert (found[0].host, found[3].path) == ("example.com:443", "/%64e/x")
+
+
+def test_policy_blocks_respellings_that_slip_past_its_rules(spark, tmp_path):
+    urls = [*RESPELLINGS, "http://example.net:80/en/x", "http://example.net/en/../x", None]
+    frame(spark, enumerate(urls), "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = url_verdicts(spark, str(tmp_path))
+    assert_rows(found.where("verdict = 'block'").select("page_id", "rule"), [(n, None) for n in range(5)])
+    assert_matches_sql(found, tmp_path, equivalent_sql("url_verdicts"))
+
+
+def test_few_unlisted_pages_reach_the_join_with_a_long_list(spark):
+    pages = spark.range(210_000).selectExpr("id AS page_id", "concat('http://a.b.c/', repeat('x', id % 90), id) AS url")
+    policy = UrlFilter(frame(spark, URL_RULES, RULES), pages.where("page_id < 200000"))
+    reaching = policy.screen(pages.where("page_id >= 199000")).where("size(hits) > 0")
+    n_listed, n_unlisted = reaching.selectExpr("count_if(page_id < 200000)", "count_if(page_id >= 200000)").first()
+    assert n_listed == 1000 and n_unlisted < 100
+
+
 def test_filter_misses_no_key_and_passes_few_others(spark):
     blocks = build_bloom_filter(spark.range(5000).select(F.xxhash64("id")))
     passes = might_contain(blocks, spark.range(50_000).select(F.xxhash64("id")).toArrow()[0].to_numpy())
