@@ -5,6 +5,7 @@ With two tags, and both ends of a text taken to be outside, a tagging has the sc
     sum of emission[word] over tagged words  +  stay * number of tagged words that follow a tagged word
 
 because the weights of entering and leaving a span cannot be told apart from the emissions' bias.
+A word's emission comes from its form, its stems, and the pairs that it makes with its two neighbours.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedforge.llm.arrays import Words
+from feedforge.llm.arrays import Words, hashes_of, scramble
 from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+# A pair of words that the training texts have less often than this gets no weights.
+MIN_PAIR_COUNT = 3
 # Scores are clipped here, where a probability is 0 or 1 to thirteen digits, so that odds stay finite.
 _MAX_SCORE = 30.0
 
@@ -35,6 +38,12 @@ def word_features(vocabulary: pa.StringArray) -> Iterator[pa.StringArray]:
         yield pc.utf8_slice_codeunits(lowered, 0, length)
 
 
+def word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word that has a next one in its text, and a hash of the two in lower case."""
+    hashes, firsts = hashes_of(pc.utf8_lower(words.vocabulary))[words.codes], np.flatnonzero(words.continuing()[1:])
+    return firsts, scramble(hashes[firsts]) + hashes[firsts + 1]
+
+
 def forward_odds(emitted: np.ndarray, stays: np.ndarray) -> np.ndarray:
     """The odds that each word is tagged, given the words up to it.
 
@@ -106,11 +115,29 @@ def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.n
     return point
 
 
-def _feature_numbers(vocabulary: pa.StringArray, features: list[pa.StringArray]) -> np.ndarray:
-    """For each kind of feature and each word, the position of its weight; the last position if it has none."""
-    sizes = np.cumsum([0, *map(len, features)])
-    found = map(pc.add, map(pc.index_in, word_features(vocabulary), features), sizes)
-    return np.stack([numbers.fill_null(sizes[-1]).to_numpy() for numbers in found])
+class _Occurrences:
+    """Where a field's features occur in some words. Weights are those of forms and stems, then two for each pair."""
+
+    def __init__(self, words: Words, features: list[pa.StringArray], pairs: np.ndarray) -> None:
+        sizes = np.cumsum([0, *map(len, features)])
+        self.n_weights, self._codes = int(sizes[-1]) + 2 * len(pairs), words.codes
+        found = map(pc.add, map(pc.index_in, word_features(words.vocabulary), features), sizes)
+        self._of_forms = np.stack([numbers.fill_null(self.n_weights).to_numpy() for numbers in found])
+        firsts, hashes = word_pairs(words)
+        known = pc.index_in(hashes, pa.array(pairs))
+        firsts, numbers = firsts[known.is_valid().to_numpy(False)], sizes[-1] + 2 * known.drop_null().to_numpy()
+        self._paired, self._of_pairs = np.append(firsts, firsts + 1), np.append(numbers, numbers + 1)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """For each word, the sum of its features' weights."""
+        by_form = np.append(weights, 0.0)[self._of_forms].sum(axis=0)
+        return by_form[self._codes] + np.bincount(self._paired, weights[self._of_pairs], len(self._codes))
+
+    def totals(self, per_word: np.ndarray) -> np.ndarray:
+        """For each weight, the sum of ``per_word`` over the words that have its feature."""
+        per_form = np.bincount(self._codes, per_word, self._of_forms.shape[1])
+        by_form = sum(np.bincount(kind, per_form, self.n_weights + 1) for kind in self._of_forms)
+        return by_form[:-1] + np.bincount(self._of_pairs, per_word[self._paired], self.n_weights)
 
 
 @dataclass(frozen=True)
@@ -119,52 +146,50 @@ class SpanTagger:
 
     Attributes:
         features: For each kind of ``word_features``, the values that have a weight.
-        weights: Their weights, kind after kind, and a last 0 for all other values.
+        pairs: The hashes of the ``word_pairs`` that have one weight for each of their words.
+        weights: Those of the features, kind after kind, and then those of the pairs.
         bias: Added to every emission.
         stay: The weight of a tagged word that follows a tagged word.
     """
 
     features: list[pa.StringArray]
+    pairs: np.ndarray
     weights: np.ndarray
     bias: float
     stay: float
 
     @classmethod
     def fit(cls, words: Words, tagged: np.ndarray, penalty: float = 0.1, max_steps: int = 40) -> SpanTagger:
-        """Maximise the likelihood of ``tagged``, less an L2 penalty. Only features of tagged words get weights."""
-        n_tagged = np.bincount(words.codes[tagged], minlength=len(words.vocabulary))
-        features = [pc.unique(column) for column in word_features(words.vocabulary.filter(n_tagged > 0))]
-        numbers, n_weights = _feature_numbers(words.vocabulary, features), sum(map(len, features))
-        continuing = words.continuing()
+        """Maximise the likelihood of ``tagged``, less an L2 penalty.
+
+        Only words that are tagged somewhere get weights, and so do their frequent pairs, tagged or not.
+        """
+        is_suspect = np.bincount(words.codes[tagged], minlength=len(words.vocabulary)) > 0
+        features = [pc.unique(column) for column in word_features(words.vocabulary.filter(is_suspect))]
+        (firsts, hashes), suspects = word_pairs(words), is_suspect[words.codes]
+        pairs, counts = np.unique(hashes[suspects[firsts] | suspects[firsts + 1]], return_counts=True)
+        pairs = pairs[counts >= MIN_PAIR_COUNT]
+        occurrences, continuing = _Occurrences(words, features, pairs), words.continuing()
         n_stays = np.count_nonzero(tagged[:-1] & tagged[1:] & continuing[1:])
 
-        def totals(per_word: np.ndarray, stays: float) -> np.ndarray:
-            by_feature = sum(np.bincount(kind, per_word, n_weights + 1) for kind in numbers)
-            return np.append(by_feature[:-1], [per_word.sum(), stays])
-
-        def tagger_at(point: np.ndarray) -> SpanTagger:
-            return cls(features, np.append(point[:-2], 0.0), float(point[-2]), float(point[-1]))
-
         # Frequent features move in smaller steps, which makes the search much shorter.
-        observed = totals(n_tagged, n_stays)
+        observed = np.append(occurrences.totals(tagged), [tagged.sum(), n_stays])
         scale = 1 / np.sqrt(1 + observed)
 
         def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
             point = scaled * scale
-            scores = tagger_at(point)._emissions(numbers)
-            marginals, stays, log_partition = forward_backward(scores[words.codes], point[-1], continuing)
-            expected = totals(np.bincount(words.codes, marginals, len(words.vocabulary)), stays)
-            value = log_partition - n_tagged @ _clipped(scores) - n_stays * _clipped(point[-1])
+            scores = point[-2] + occurrences.scores(point[:-2])
+            marginals, stays, log_partition = forward_backward(scores, point[-1], continuing)
+            expected = np.append(occurrences.totals(marginals), [marginals.sum(), stays])
+            value = log_partition - _clipped(scores[tagged]).sum() - n_stays * _clipped(point[-1])
             return value + penalty / 2 * point @ point, (expected - observed + penalty * point) * scale
 
-        start = np.zeros(n_weights + 2)
+        start = np.zeros(len(observed))
         start[-2] = math.log((tagged.sum() + 1e-3) / (len(tagged) + 1))
-        return tagger_at(minimize(loss, start / scale, max_steps if len(tagged) else 0) * scale)
-
-    def _emissions(self, numbers: np.ndarray) -> np.ndarray:
-        return self.bias + self.weights[numbers].sum(axis=0)
+        best = minimize(loss, start / scale, max_steps if len(tagged) else 0) * scale
+        return cls(features, pairs, best[:-2], float(best[-2]), float(best[-1]))
 
     def marginals(self, words: Words) -> np.ndarray:
         """Each word's probability of lying in a span, given its whole text."""
-        scores = self._emissions(_feature_numbers(words.vocabulary, self.features))
-        return forward_backward(scores[words.codes], self.stay, words.continuing())[0]
+        scores = self.bias + _Occurrences(words, self.features, self.pairs).scores(self.weights)
+        return forward_backward(scores, self.stay, words.continuing())[0]

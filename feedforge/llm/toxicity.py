@@ -11,12 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.llm.arrays import NOT_SPACE_OR_PUNCTUATION, Words, nest, owners, places, records, scramble
-from feedforge.llm.crf import SpanTagger, minimize, word_features
+from feedforge.llm.arrays import NOT_SPACE_OR_PUNCTUATION, Words, nest, places, records
+from feedforge.llm.crf import SpanTagger, minimize
 from feedforge.llm.frames import share, stage, text_function, whole_text, with_fields
+from feedforge.llm.weak_labels import fit_to_text_labels
 from feedforge.operators.grouping import summarize, union_all
 from feedforge.session import ship_with_tasks
 
@@ -29,11 +31,14 @@ MAX_TRAINING_BYTES = 6 << 20
 # A document is judged by its likeliest words and its worst passage, so length neither condemns nor excuses it.
 _STRONGEST_WORDS = 3
 _PASSAGE_WORDS = 150
-# How many times more frequent in toxic than in clean text a word or stem must be to be blamed for a label.
-_MIN_RATE_RATIO = 10.0
 _SCORED = "score DOUBLE, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT, probability: DOUBLE>>"
 
 
+def _words(texts: pa.Array) -> Words:
+    """The runs of letters, accents and digits of any script. Other characters become spaces, so offsets stay."""
+    return Words.of(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " "), NOT_SPACE_OR_PUNCTUATION)
+
+
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text: 1, the surprise if its likeliest words were all clean, and the toxic words in its worst passage."""
     likely = np.flatnonzero(marginals > 1e-3)
@@ -61,9 +66,8 @@ class ToxicityModel:
     calibration: np.ndarray
 
     @classmethod
-    def fit(cls, words: Words, tagged: np.ndarray, toxic: np.ndarray, odds_correction: float = 1.0) -> ToxicityModel:
-        """Fit to ``tagged`` words and ``toxic`` texts. ``odds_correction`` undoes the sampling of the classes."""
-        tagger = SpanTagger.fit(words, tagged)
+    def calibrated(cls, tagger: SpanTagger, words: Words, toxic: np.ndarray, odds_correction: float) -> ToxicityModel:
+        """Fit the scores to the ``toxic`` texts. ``odds_correction`` undoes the sampling of the classes."""
         evidence = _evidence(tagger.marginals(words), words.bounds)
         # With few examples the weights stay near these: no evidence is clean, and one sure word is toxic.
         default, shift = np.array([-3.0, 1.5, 1.0]), math.log(odds_correction)
@@ -78,7 +82,7 @@ class ToxicityModel:
         return cls(tagger, minimize(loss, default, 100))
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        words = Words.of(texts, NOT_SPACE_OR_PUNCTUATION)
+        words = _words(texts)
         marginals = self.tagger.marginals(words)
         first, last = words.runs(marginals >= 0.5)
         start, end = words.offsets(first, last)
@@ -87,56 +91,6 @@ class ToxicityModel:
         return records(score=scores, spans=nest(spans, np.searchsorted(first, words.bounds)))
 
 
-def _in_new_context(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """For each word, whether its class has not yet had it after the same two words, nor before the same two."""
-    codes = words.codes.astype(np.uint64)
-    triples = scramble(scramble(scramble(2 * codes + toxic) + np.roll(codes, 1)) + np.roll(codes, 2))
-    is_new = np.zeros(len(codes), bool)
-    is_new[np.unique(triples, return_index=True)[1]] = True
-    return is_new & np.roll(is_new, -2)
-
-
-def blame_words(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Turn labels of whole texts into labels of words: those in toxic texts that have a telling word form or stem.
-
-    The feature whose share in toxic text is least likely by chance is blamed first. Its words are
-    then set aside, so that a shorter stem is not blamed for what a longer one explains. Copies of a
-    passage count once, and a feature must be in at least three toxic texts.
-    """
-    text_of = owners(words.bounds)
-    in_toxic = toxic[text_of]
-    counted = _in_new_context(words, in_toxic)
-    n_toxic = np.bincount(words.codes[counted & in_toxic], minlength=len(words.vocabulary))
-    n_clean = np.bincount(words.codes[counted & ~in_toxic], minlength=len(words.vocabulary))
-    if not n_toxic.any() or not n_clean.any():
-        return np.zeros(len(words.codes), bool)
-    chance = n_toxic.sum() / (n_toxic.sum() + n_clean.sum())
-
-    def strength(hits: np.ndarray, misses: np.ndarray) -> np.ndarray:
-        """The log likelihood ratio against chance, or 0 where toxic text is not far enough ahead."""
-        share = np.clip(hits / np.maximum(hits + misses, 1), 1e-9, 1 - 1e-9)
-        ratio = hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance))
-        return np.where(hits / chance >= _MIN_RATE_RATIO * misses / (1 - chance), ratio, 0.0)
-
-    needed, suspects, seen = math.log(len(words.vocabulary)), [], counted & in_toxic
-    for column in word_features(words.vocabulary):
-        feature = column.dictionary_encode().indices.to_numpy().astype(np.int64)
-        in_texts = np.unique(feature[words.codes[seen]] * len(toxic) + text_of[seen]) // len(toxic)
-        spread = np.bincount(in_texts, minlength=feature.max() + 1) >= 3
-        strong = strength(np.bincount(feature, n_toxic), np.bincount(feature, n_clean)) > needed
-        suspects += [np.flatnonzero(feature == number) for number in np.flatnonzero(spread & strong)]
-
-    blamed = np.zeros(len(words.vocabulary), bool)
-    while suspects:
-        strengths = strength(*(np.array([counts[own].sum() for own in suspects]) for counts in (n_toxic, n_clean)))
-        if strengths.max() <= needed:
-            break
-        best = suspects[strengths.argmax()]
-        blamed[best], n_toxic[best], n_clean[best] = True, 0, 0
-        suspects = [own for own, value in zip(suspects, strengths) if value > needed]
-    return blamed[words.codes] & in_toxic
-
-
 def _draw(examples: DataFrame, max_docs: int, max_bytes: int) -> pa.Table:
     """Whole texts of both classes, in the order of their ``lot``, until each class has half of either bound."""
     ranked = (examples.where(own).orderBy("lot").limit(max_docs // 2) for own in ("toxic", "NOT toxic"))
@@ -162,15 +116,15 @@ def fit_on_spans(
     rows = examples.selectExpr(f"{whole_text()} AS text", f"{spans} AS spans", "xxhash64(text) AS lot")
     rows = rows.selectExpr("*", "coalesce(array_size(spans) > 0, false) AS toxic")
     drawn = _draw(rows, max_docs, max_bytes)
-    words, toxic = Words.of(drawn["text"].combine_chunks(), NOT_SPACE_OR_PUNCTUATION), drawn["toxic"].to_numpy()
-    tagged = words.touched_by(drawn["spans"].combine_chunks())
-    return ToxicityModel.fit(words, tagged, toxic, _odds_correction(rows, toxic))
+    words, toxic = _words(drawn["text"].combine_chunks()), drawn["toxic"].to_numpy()
+    tagger = SpanTagger.fit(words, words.touched_by(drawn["spans"].combine_chunks()))
+    return ToxicityModel.calibrated(tagger, words, toxic, _odds_correction(rows, toxic))
 
 
 def fit_on_labels(
     docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_bytes: int = MAX_TRAINING_BYTES
 ) -> ToxicityModel:
-    """Fit on ``docs`` that have a ``toxic`` label of 0 or 1 in ``labels``; ``blame_words`` labels their words.
+    """Fit on ``docs`` that have a ``toxic`` label of 0 or 1 in ``labels``; ``weak_labels`` labels their words.
 
     At most ``max_docs`` documents and ``max_bytes`` of text are used, drawn by a hash of ``doc_id``.
     Texts are never cut; one above a sixteenth of ``max_bytes`` is not drawn. Labels with a null id
@@ -183,8 +137,8 @@ def fit_on_labels(
     chosen = union_all(verdicts.where(own).orderBy("lot").limit(max_docs // 2) for own in ("toxic", "NOT toxic"))
     examples = docs.selectExpr("doc_id", f"{whole_text()} AS text").join(F.broadcast(chosen), "doc_id").distinct()
     drawn = _draw(stage(examples, "toxicity-examples"), max_docs, max_bytes)
-    words, toxic = Words.of(drawn["text"].combine_chunks(), NOT_SPACE_OR_PUNCTUATION), drawn["toxic"].to_numpy()
-    return ToxicityModel.fit(words, blame_words(words, toxic), toxic, _odds_correction(verdicts, toxic))
+    words, toxic = _words(drawn["text"].combine_chunks()), drawn["toxic"].to_numpy()
+    return ToxicityModel.calibrated(fit_to_text_labels(words, toxic), words, toxic, _odds_correction(verdicts, toxic))
 
 
 def _judgement(docs: DataFrame, model: ToxicityModel) -> Column:

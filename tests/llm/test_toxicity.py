@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import random
-from itertools import product
+import re
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedforge.llm.crf import forward_backward, forward_odds
+from feedforge.llm.arrays import NOT_SPACE, Words
+from feedforge.llm.crf import STEM_LENGTHS, forward_backward, forward_odds, word_pairs
 from feedforge.llm.toxicity import _draw, drop_toxic, fit_on_labels, fit_on_spans, score_toxicity
+from feedforge.llm.weak_labels import relabel
 from tests.archives import frame
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_documents, prose, words
@@ -92,6 +95,72 @@ def test_neighbouring_tag_decides_an_ambiguous_word(spark):
     assert [[(span["start"], span["end"]) for span in own] for own in spans] == [[(2, 13)], [], []]
 
 
+def test_typographic_marks_and_spaces_change_no_score(model):
+    styles = ['"{}"', "“{}”", "«\xa0{}\xa0»", "—{}…", "\u3000{}\U0001f621"]
+    texts = [f"so{style.format('vexjaw')}it is" for style in styles]
+    scored = model(pa.array(texts)).to_pylist()
+    assert len({row["score"] for row in scored}) == 1 and scored[0]["score"] > 0.5
+    assert {text[row["spans"][0]["start"] : row["spans"][0]["end"]] for text, row in zip(texts, scored)} == {"vexjaw"}
+
+
+@pytest.fixture(scope="module")
+def phrase_model(spark):
+    """Fitted on labels of texts that all have the same two words, which offend only side by side."""
+
+    def text(n):
+        own = words(n, 40)
+        own[n % 30], own[n % 30 + (1 if n % 3 == 0 else 5)] = "rotten", "turnip"
+        return " ".join(own)
+
+    labels = frame(spark, [(n, int(n % 3 == 0)) for n in range(150)], LABELS)
+    return fit_on_labels(documents(spark, [(n, text(n)) for n in range(150)]), labels)
+
+
+def test_labels_of_documents_teach_words_that_only_their_context_decides(phrase_model):
+    texts = ["you Rotten turnip, you", "a rotten old turnip", "a turnip rotten inside", "turnip"]
+    scored = phrase_model(pa.array(texts)).to_pylist()
+    assert [row["score"] > 0.5 for row in scored] == [True, False, False, False]
+    assert [[(span["start"], span["end"]) for span in row["spans"]] for row in scored] == [[(4, 17)], [], [], []]
+
+
+def by_enumeration(model, text):
+    """A short text's score and spans, from the weights of all its taggings."""
+    tagger, found = model.tagger, list(re.finditer(r"[^\W_]+", text.lower()))
+    names = [(kind, value) for kind, values in enumerate(tagger.features) for value in values.to_pylist()]
+    names += [(side, pair) for pair in tagger.pairs.tolist() for side in ("first", "second")]
+    weights = dict(zip(names, tagger.weights, strict=True))
+    features = [list(enumerate([word[0], *(word[0][:n] for n in STEM_LENGTHS)])) for word in found]
+    for n, (first, second) in enumerate(pairwise(found)):
+        (pair,) = word_pairs(Words.of(pa.array([f"{first[0]} {second[0]}"]), NOT_SPACE))[1].tolist()
+        features[n].append(("first", pair))
+        features[n + 1].append(("second", pair))
+    emissions = [tagger.bias + sum(weights.get(name, 0) for name in own) for own in features]
+    taggings = np.array(list(product([0, 1], repeat=len(found))))
+    likelihoods = np.exp(taggings @ emissions + tagger.stay * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+    marginals = likelihoods @ taggings / likelihoods.sum()
+
+    likely = sorted(marginals[marginals > 1e-3], reverse=True)
+    evidence = [1, sum(-math.log(1 - 0.999 * p) for p in likely[:3]) ** 0.5, sum(likely) ** 0.5]
+    runs = [list(run) for is_in, run in groupby(zip(found, marginals), lambda both: both[1] >= 0.5) if is_in]
+    return 1 / (1 + math.exp(-model.calibration @ evidence)), [(run[0][0].start(), run[-1][0].end()) for run in runs]
+
+
+def test_scores_and_spans_are_those_of_enumerating_all_taggings(model, phrase_model):
+    chance, parts = random.Random(3), [*INSULTS, "zyxwormish", "rotten turnip", "rotten", "turnip", "é", *words(1, 5)]
+    texts = [", ".join(chance.choices(parts, k=chance.randint(1, 6))) for _ in range(60)]
+    for own in (model, phrase_model):
+        for text, row in zip(texts, own(pa.array(texts)).to_pylist()):
+            score, spans = by_enumeration(own, text)
+            assert row["score"] == pytest.approx(score, abs=1e-7)
+            assert [(span["start"], span["end"]) for span in row["spans"]] == spans
+
+
+def test_relabelling_finds_the_likely_word_of_a_toxic_text_and_clears_one_that_another_explains():
+    marginals = np.array([0.001, 0.1, 0.001, 0.3, 0.99, 0.9, 0.01, 0.01, 0.01])
+    tagged = relabel(marginals, np.array([0, 3, 5, 6, 9]), np.array([True, True, False, True]))
+    assert np.flatnonzero(tagged).tolist() == [1, 4]
+
+
 def test_sample_keeps_to_its_bounds(spark):
     examples = spark.range(100).selectExpr("repeat('x', 100) AS text", "id < 50 AS toxic", "id AS lot")
     assert (len(_draw(examples, 10, 1 << 20)), len(_draw(examples, 100, 2000))) == (10, 20)
