@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedforge.llm.arrays import NOT_SPACE_OR_PUNCTUATION, Words, gathered, nest
-from feedforge.llm.frames import WORD_PATTERN, lower_ascii, releasing_shuffles, stage, whole_text
+from feedforge.llm.arrays import NOT_SPACE_OR_PUNCTUATION, Words, count_words, gathered, nest
+from feedforge.llm.frames import WORD_PATTERN, lower_ascii, releasing_shuffles, stage, text_function, whole_text
 from feedforge.llm.maxscore import ShardSearch
 from feedforge.llm.postings import Bm25, PostingLists, invert
 from feedforge.operators.grouping import summarize
@@ -88,7 +88,7 @@ def index_documents(
     if k1_tenths < 0 or not 0 <= b_percent <= 100:
         raise ValueError("k1_tenths must not be negative, and b_percent must be from 0 to 100")
     spark, texts = docs.sparkSession, docs.selectExpr("bigint(doc_id) AS doc_id", f"{whole_text()} AS text")
-    lengths = texts.selectExpr(f"regexp_count(text, {WORD_PATTERN}) AS n")
+    lengths = texts.select(text_function(lambda: count_words, "BIGINT")("text").alias("n"))
     bm25 = Bm25(*lengths.selectExpr("count_if(n > 0)", "coalesce(sum(n), 0)").first(), k1_tenths, b_percent)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from feedforge.llm.arrays import Words, bounds_of, owners, pack, places, ranges, row_sums, unpack
+from feedforge.llm import varbyte
+from feedforge.llm.arrays import Words, bounds_of, owners, pack, places, ranges, unpack
 from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,20 +54,6 @@ def _impacts(frequencies: np.ndarray, dampers: np.ndarray) -> np.ndarray:
     return 1_000_000_000 * frequencies // (1000 * frequencies + dampers)
 
 
-def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seven bits to a byte, lowest first, with the top bit set in a number's last byte. Returns bytes and bounds."""
-    bounds = bounds_of(np.searchsorted(1 << np.arange(7, 63, 7), numbers, "right") + 1)
-    data = (np.repeat(numbers, np.diff(bounds)) >> 7 * places(bounds)).astype(np.uint8) & 0x7F
-    data[bounds[1:] - 1] |= 0x80
-    return data, bounds
-
-
-def decode(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The reverse of ``encode``: the numbers, and their bounds in ``data``."""
-    bounds = np.append(0, np.flatnonzero(data >= 0x80) + 1)
-    return row_sums((data & 0x7F).astype(np.int64) << 7 * places(bounds), bounds), bounds
-
-
 def invert(words: Words, dampers: np.ndarray) -> dict[str, pa.Array]:
     """The columns of a shard's lists: each ``term``, its ``n_holders``, its ``skips`` and its ``blocks``."""
     cells, frequencies = np.unique(words.codes * np.int64(len(dampers)) + owners(words.bounds), return_counts=True)
@@ -74,7 +61,7 @@ def invert(words: Words, dampers: np.ndarray) -> dict[str, pa.Array]:
     blocks = np.append(np.flatnonzero(places(lists) % BLOCK_POSTINGS == 0), len(docs))
     gaps = np.diff(docs, prepend=0)
     gaps[blocks[:-1]] = docs[blocks[:-1]]
-    data, byte_bounds = encode(np.column_stack([gaps, frequencies]).ravel())
+    data, byte_bounds = varbyte.encode(np.column_stack([gaps, frequencies]).ravel())
 
     skips = np.empty(len(blocks) - 1, _SKIP)
     skips["first"], skips["last"] = docs[blocks[:-1]], docs[blocks[1:] - 1]
@@ -122,7 +109,7 @@ class PostingLists:
     def read(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The list, document and impact of each posting in ``blocks``."""
         sizes = self._byte_bounds[blocks + 1] - self._byte_bounds[blocks]
-        numbers, number_bounds = decode(self._data[ranges(self._byte_bounds[blocks], sizes)])
+        numbers, number_bounds = varbyte.decode(self._data[ranges(self._byte_bounds[blocks], sizes)])
         bounds = np.searchsorted(number_bounds, bounds_of(sizes)) // 2
         block, passed = owners(bounds), bounds_of(numbers[::2])
         docs = passed[1:] - passed[bounds[block]]

@@ -14,7 +14,8 @@ import pytest
 from feedforge.llm.arrays import NOT_SPACE, Words
 from feedforge.llm.lexical_search import LexicalIndex, index_documents, search
 from feedforge.llm.maxscore import ShardSearch
-from feedforge.llm.postings import PostingLists, decode, encode, invert
+from feedforge.llm.postings import PostingLists, invert
+from feedforge.llm.varbyte import decode, encode
 from tests.archives import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import ascii_lower, documents, odd_documents, prose, with_clashing_columns, words
