@@ -17,6 +17,7 @@ from feedforge.llm.arrays import bounds_of, nest
 from feedforge.llm.bloom import MAX_FILTER_BYTES, build_bloom_filter, might_contain
 from feedforge.llm.frames import hash_join, lower_ascii, share, stage
 from feedforge.llm.urls import canonical_url, host_of, path_of
+from feedforge.operators.conform import compute_once
 from feedforge.operators.grouping import summarize, union_all
 from feedforge.operators.skew import salted_lookup
 from feedforge.session import ship_with_tasks
@@ -93,7 +94,7 @@ class UrlFilter:
         """Each page with its ``hits``: the entries that would fit it and that the Bloom filter lets pass."""
         url = f"{canonical_url('url')} AS canonical_url"
         parts = pages.selectExpr("page_id", f"{host_of('url')} AS host", f"{path_of('url')} AS path", url)
-        keyed = parts.selectExpr("*", f"array_prepend({self._rule_keys}, canonical_url) AS keys")
+        keyed = compute_once(parts, keys=f"array_prepend({self._rule_keys}, canonical_url)")
         probed = keyed.withColumn("passes", self._probe(F.expr("transform(keys, key -> xxhash64(key))")))
         hits = "transform(keys, (key, n) -> IF(passes[n], named_struct('is_rule', n > 0, 'key', key), NULL))"
         return probed.selectExpr(*_PAGE, f"array_compact({hits}) AS hits")
