@@ -20,6 +20,9 @@ from feedforge.llm.queries import read_table, toxicity_model
 from feedforge.llm.toxicity import drop_toxic
 from feedforge.session import job_folder, write_table
 
+# A document that loses more than this share of its characters as repeated lines leaves only scraps.
+MAX_REPEATED_SHARE = 0.8
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, if they have it, brought in line with their rewritten texts."""
@@ -37,13 +40,15 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove long lines that five documents share from all but one, and drop documents that this leaves blank.
+    """Remove long lines that five documents share from all but one, and drop documents that this leaves in scraps.
 
+    Those are near copies in groups of five or more, which the next stage could no longer recognise.
     Rows that share an id count as one document. Null and empty texts stay.
     """
     row = scratch_name()
     rewritten = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias(row)))
-    kept = rewritten.where(r"n_dropped = 0 OR text RLIKE r'\S'")
+    is_scraps = rf"text NOT RLIKE r'\S' OR length(text) < (1 - {MAX_REPEATED_SHARE}) * length({row}.text)"
+    kept = rewritten.where(f"n_dropped = 0 OR NOT ({is_scraps})")
     return _recounted(kept.select(F.col(row).withField("text", F.col("text")).alias(row)).select(f"{row}.*"))
 
 
