@@ -34,6 +34,7 @@ def stages(spark, tmp_path_factory):
         (199, f"{FOOTER}\n "),
         *[(300, ORIGINAL), (301, ORIGINAL), (302, f"{ORIGINAL} and more")],
         *[(400, f"{prose(400, 60)} {ITEM}"), (401, ITEM)],
+        *((500 + n, "\n".join(prose(600 + k, 12) + " edited" * (k == n) for k in range(15))) for n in range(8)),
         *odd_documents(),
     ]
     corpus = write_corpus(spark, folder, rows, [(n, int(n < 40)) for n in range(160)])
@@ -46,7 +47,7 @@ def stages(spark, tmp_path_factory):
     ("stage", "gone", "rewritten"),
     [
         (1, range(40), {}),
-        (2, [199], {n: prose(n, 60) for n in range(200, 205)}),
+        (2, [199, *range(500, 507)], {n: prose(n, 60) for n in range(200, 205)}),
         (3, [301, 302, 8999], {}),
         (4, [401], {400: f"{prose(400, 60)} "}),
     ],
