@@ -7,9 +7,19 @@ They run in the JVM, never raise on dirty data, and compose by nesting::
 
 Text is used rather than ``Column`` objects because a feed has up to forty columns, and one call
 into the JVM per expression instead of one per operator saves seconds when a plan is built.
+The module ``columns`` offers the same functions to SQL statements and on ``Column`` objects.
 """
 
-from feedforge.functions.dates import dayfirst_date, instant, iso_date, midnight_utc, normalize_date, serial_to_date
+from feedforge.functions.dates import (
+    dayfirst_date,
+    instant,
+    instant_text,
+    iso_date,
+    midnight_utc,
+    normalize_date,
+    serial_to_date,
+    utc_day,
+)
 from feedforge.functions.numbers import exact_sum, number_text, to_number, unit_price
 from feedforge.functions.signature import (
     canonical_json,
@@ -44,6 +54,7 @@ __all__ = [
     "fold_label",
     "full_plate",
     "instant",
+    "instant_text",
     "iso_date",
     "label_key",
     "let",
@@ -61,5 +72,6 @@ __all__ = [
     "text_or_null",
     "to_number",
     "unit_price",
+    "utc_day",
     "vin_key",
 ]

@@ -108,6 +108,20 @@ def midnight_utc(day: str) -> str:
     return f"timestamp_seconds(unix_date({day}) * 86400L)"
 
 
+def _utc_clock(moment: str) -> str:
+    return f"(TIMESTAMP_NTZ'1970-01-01 00:00:00' + unix_micros({moment}) * INTERVAL '0.000001' SECOND)"
+
+
+def utc_day(moment: str) -> str:
+    """The date of a timestamp in UTC."""
+    return f"date({_utc_clock(moment)})"
+
+
+def instant_text(moment: str) -> str:
+    """A timestamp as text like ``2025-04-01T00:00:00Z``, with a fraction only if it has one."""
+    return f"concat(replace(string({_utc_clock(moment)}), ' ', 'T'), 'Z')"
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC; a time without a zone is taken to be UTC already."""
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

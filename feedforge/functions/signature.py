@@ -23,7 +23,11 @@ def canonical_json(value: str, *, keep_nulls: bool = True, unquoted: Iterable[st
     text = f"to_json({value}, map('ignoreNullFields', '{str(not keep_nulls).lower()}', 'timeZone', 'UTC'))"
     for name in unquoted:
         text = f"""regexp_replace({text}, '("{name}":)"([-.0-9]+)"', '$1$2')"""
+    return lower_escapes(text)
 
+
+def lower_escapes(text: str) -> str:
+    """JSON as Spark writes it, with the hex digits of its escapes in lower case."""
     # Escaped backslashes are set aside first, as U+0001, which JSON text cannot contain.
     lowered = r"replace(_json, '\\\\', char(1))"
     for code in _LETTERED_CONTROL_CODES:

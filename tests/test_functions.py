@@ -11,6 +11,8 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from feedforge import functions
+from feedforge.functions import columns as on_columns
+from feedforge.functions.dates import FRENCH_SPELLINGS
 from tests import rules
 from tests.archives import frame
 
@@ -175,3 +177,36 @@ def test_only_the_named_field_loses_its_quotes(spark):
 def test_literal_quotes_anything(spark):
     text = "it's \\ \\u0041 ${env:HOME} \x00\n% é"
     assert spark.range(1).selectExpr(functions.literal(text)).first()[0] == text
+
+
+def test_functions_can_be_called_from_sql_and_on_columns_without_a_python_worker(spark):
+    cases = {
+        "text_or_null": (["\xa0a  b "], "a  b"),
+        "decode_escapes": (["caf_x00E9__x000A_"], "café "),
+        "clean_text": (["a_x000D__x000A_b"], "a b"),
+        "plate_key": (["12345-A-6"], "12345a6"),
+        "vin_key": (["vf1 abc-123"], "VF1ABC123"),
+        "label_key": (["N° Qté"], "n qte"),
+        "read_number": (["1e3"], 1000.0),
+        "number_text": ([1e7], "10000000"),
+        "unit_price": ([100.0, 8.0], "12.5"),
+        "serial_to_date": ([45000.9], date(2023, 3, 15)),
+        "dayfirst_date": (["4-3-1998"], date(1998, 3, 4)),
+        "normalize_date": (["04.03.24 10:30"], date(2024, 3, 4)),
+    }
+    on_columns.register_functions(spark, [name for name in cases if name != "plate_key"])
+    for name, (values, expected) in cases.items():
+        names = ["a", "b"][: len(values)]
+        schema = ", ".join(f"{own} {'string' if isinstance(values[0], str) else 'double'}" for own in names)
+        cells = frame(spark, [values, [None] * len(values)], schema).coalesce(1)
+        found = cells.select(getattr(on_columns, name)(*names)).union(cells.selectExpr(f"{name}({', '.join(names)})"))
+        assert [value for (value,) in found.collect()] == [expected, "" if name == "label_key" else None] * 2
+        assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    signed = spark.sql("SELECT named_struct('a', char(27), 'b', string(NULL)) AS own")
+    assert signed.select(on_columns.content_signature("own")).first()[0] == rules.signature({"a": "\x1b", "b": None})
+
+
+def test_registered_date_functions_take_a_feeds_settings(spark):
+    session = spark.newSession()
+    on_columns.register_functions(session, ["normalize_date"], (1990, 2035), FRENCH_SPELLINGS)
+    assert session.sql("SELECT normalize_date('4 août 1998')").first()[0] == date(1998, 8, 4)
