@@ -9,9 +9,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from feedforge.functions import instant, iso_date, literal, names_where, text_array
+from feedforge.functions import instant, iso_date, literal, names_where, record, text_array
 from feedforge.operators.conform import with_columns
 from feedforge.operators.grouping import NEWEST_FILE, last_per_key, last_value, lookup, summarize
+from feedforge.operators.key_filter import with_keys
 from feedforge.operators.sequences import ordered_scan, previous
 from feedforge.operators.skew import salted_lookup
 
@@ -41,8 +42,21 @@ class MergePolicy:
 
 
 def stored_signatures(stored: DataFrame, batch: DataFrame, signature: str) -> DataFrame:
-    """The key and signature of the stored documents that ``batch`` brings again."""
-    return stored.select(KEY, signature).join(batch.select(KEY), KEY, "left_semi")
+    """The key and signature of the stored documents that ``batch`` brings again; hardly any other is shuffled."""
+    return with_keys(stored.select(KEY, signature), batch.select(KEY))
+
+
+def compared_columns(stored: DataFrame, policy: MergePolicy) -> DataFrame:
+    """Each stored key with ``_stored``: its signature, and whatever else ``policy`` compares."""
+    names = [name for name in (policy.signature, *policy.also_compared) if name in stored.columns]
+    return stored.selectExpr(KEY, f"{record({_old(stored, name): name for name in (KEY, *names)})} AS _stored")
+
+
+def mark_skipped(batch: DataFrame, stored: DataFrame, policy: MergePolicy) -> DataFrame:
+    """Turn the ``compared_columns`` of ``stored`` that were joined to ``batch`` into ``is_skipped``."""
+    action = action_of(_old(stored, policy.signature), policy.signature, _forced(stored, batch, policy))
+    own = [name for name in batch.columns if name != "_stored"]
+    return batch.selectExpr("*", "_stored.*").selectExpr(*own, f"{action} = 'skipped' AS is_skipped")
 
 
 def action_of(stored_signature: str, incoming_signature: str, forced: str = "false") -> str:
