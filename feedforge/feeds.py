@@ -47,6 +47,8 @@ class Feed:
         one_row_per_key: Whether a later row of a file replaces an earlier one with the same key.
         years: First and last year in which a date is believed.
         date_spellings: Further ways to read a date cell that the usual ones give no date for.
+        detect_date_order: Whether each file's date columns are tested for being month first, and then read so.
+        bind_drifted: Whether a column whose label is missing may take an unknown one that is spelled nearly alike.
     """
 
     name: str
@@ -60,6 +62,8 @@ class Feed:
     one_row_per_key: bool = False
     years: tuple[int, int] = PLAUSIBLE_YEARS
     date_spellings: tuple[Spelling, ...] = ()
+    detect_date_order: bool = False
+    bind_drifted: bool = False
 
     @property
     def columns(self) -> list[str]:

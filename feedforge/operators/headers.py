@@ -9,15 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedforge.feeds import Feed
 from feedforge.functions import fold_label, label_key, let, literal, record, text_array
+from feedforge.operators.assignment import with_best_pairs
 from feedforge.operators.conform import compute_once, with_columns
 from feedforge.operators.grouping import FIRST_ROW, last_per_key, lookup
 
 # A row that binds fewer columns than this is not believed to be a header.
 MIN_HEADER_LABELS = 3
-# An unknown label further than this from a missing one is not suggested for it.
+# An unknown label further than this from a missing one is neither suggested for it nor bound to it.
 MAX_LABEL_EDITS = 2
 
 
@@ -76,6 +78,31 @@ def _header_rows(sheets: DataFrame, files: DataFrame, feeds: Sequence[Feed]) ->
     return files.join(best, ["feed", "file_id"], "left")
 
 
+def _with_drifted(placed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Fill gaps in ``positions`` from cells that have none of the feed's labels, and list those pairs as ``rebound``.
+
+    Their keys may differ by ``MAX_LABEL_EDITS``, but by less than half the length of the column's key.
+    """
+    wanted, is_on = per_feed(feeds, _label_keys), per_feed(feeds, lambda feed: str(feed.bind_drifted))
+    is_free = f"{is_on} AND positions[_i] IS NULL AND NOT array_contains({wanted}, _key)"
+    edits = f"IF({is_free}, levenshtein(_key, _wanted, {MAX_LABEL_EDITS}), -1)"
+    scored = f"transform(label_keys, (_key, _j) -> {record({'column_no': '_i', 'position': '_j', 'edits': edits})})"
+    near = f"filter({scored}, _pair -> _pair.edits >= 0 AND 2 * _pair.edits < length(_wanted))"
+    paired = with_best_pairs(placed, "_pairs", f"flatten(transform({wanted}, (_wanted, _i) -> {near}))")
+    described = {
+        "column_name": f"({per_feed(feeds, lambda feed: text_array(feed.columns))})[_pair.column_no]",
+        "label": "labels[_pair.position]",
+        "position": "_pair.position",
+        "edits": "_pair.edits",
+    }
+    own = "get(filter(_pairs, _pair -> _pair.column_no = _i), 0).position"
+    return compute_once(
+        paired,
+        positions=f"transform(positions, (_at, _i) -> coalesce(_at, {own}))",
+        rebound=f"sort_array(transform(_pairs, _pair -> {record(described)}))",
+    ).drop("_pairs")
+
+
 def bind_headers(sheets: DataFrame, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add to each of ``files`` how its header row binds.
 
@@ -88,7 +115,8 @@ def bind_headers(sheets: DataFrame, files: DataFrame, feeds: Sequence[Feed]) ->
     Returns:
         ``files`` with ``header_row``, its ``labels`` and ``label_keys``, ``positions`` (the cell of
         each of the feed's columns, null if unbound), ``bound`` and ``unbound`` (column names),
-        and ``status``: ``no_header``, ``missing_column`` or ``staged``.
+        and ``status``: ``no_header``, ``missing_column`` or ``staged``. If a feed binds drifted labels,
+        ``rebound`` has the ``column_name``, raw ``label``, ``position`` and ``edits`` of each such pair.
     """
     labelled = _header_rows(sheets, files, feeds).selectExpr(
         *files.columns, "row_no AS header_row", f"coalesce(cells, {text_array([])}) AS labels"
@@ -98,6 +126,8 @@ def bind_headers(sheets: DataFrame, files: DataFrame, feeds: Sequence[Feed]) ->
     from_end = "array_position(reverse(label_keys), _key)"
     position = let("_back", from_end, "IF(_back > 0, CAST(size(label_keys) - _back AS INT), NULL)")
     placed = compute_once(keyed, positions=f"transform({per_feed(feeds, _label_keys)}, _key -> {position})")
+    if any(feed.bind_drifted for feed in feeds):
+        placed = _with_drifted(placed, feeds)
     names = per_feed(feeds, lambda feed: text_array(feed.columns))
     required = per_feed(feeds, lambda feed: text_array(feed.required))
     return placed.selectExpr(

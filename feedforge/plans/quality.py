@@ -8,6 +8,7 @@ from feedforge.feeds import CLAIMS, CONTRACTS, DATE, FEEDS, IDENTIFIERS, REGISTE
 from feedforge.functions import clean_all, full_plate, literal, normalize_date, plate_key, record, to_number
 from feedforge.loading.documents import SHAPES
 from feedforge.operators.conform import clean_columns, compute_once, has_all, has_any, read_cells
+from feedforge.operators.date_order import date_orders
 from feedforge.operators.grouping import lookup, summarize, union_all
 from feedforge.operators.routing import route_files
 from feedforge.session import concurrently, job_folder, observed, write_table
@@ -125,6 +126,16 @@ def ambiguous_date_exports(spark: SparkSession, archive: str) -> DataFrame:
     return counts.where("n_month_first > 0").join(route_files(tables.listing, FEEDS), ["feed", "file_id"], "left_semi")
 
 
+def date_order_by_file(spark: SparkSession, archive: str) -> DataFrame:
+    """Test every date column of every export for being month first, as a load does that detects the date order.
+
+    ``n_ambiguous`` dates of such a column are read the wrong way round by a load that does not.
+    """
+    tables = Archive(spark, archive)
+    each = (date_orders(tables.raw(feed), feed).selectExpr(f"{literal(feed.name)} AS feed", "*") for feed in FEEDS)
+    return union_all(each).join(route_files(tables.listing, FEEDS), ["feed", "file_id"], "left_semi")
+
+
 def dedup_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Per contract and claims file, how many rows the latest-per-vehicle rule keeps and drops.
 

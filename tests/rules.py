@@ -6,10 +6,13 @@ import hashlib
 import json
 import re
 import unicodedata
+from itertools import product
+from math import inf
 from typing import Any
 
 import numpy as np
 
+from feedforge.feeds import Feed
 from feedforge.functions.text import MISSING_TOKENS
 
 
@@ -34,3 +37,32 @@ def shortest(number: float) -> str:
 def signature(value: Any) -> str:
     text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def edit_distance(left: str, right: str) -> int:
+    row = list(range(len(right) + 1))
+    for n, letter in enumerate(left, 1):
+        above, row = row, [n]
+        for k, other in enumerate(right):
+            row.append(min(above[k] + (letter != other), above[k + 1] + 1, row[k] + 1))
+    return row[-1]
+
+
+def best_pairing(edits: dict[tuple[int, int], int]) -> dict[int, int]:
+    """Each paired column's cell, given the edits of the pairs that are allowed, by trying every pairing."""
+    columns = sorted({column for column, _ in edits})
+    choices = product(*([*(cell for own, cell in edits if own == column), inf] for column in columns))
+    pairings = ({column: cell for column, cell in zip(columns, cells) if cell < inf} for cells in sorted(choices))
+    possible = (pairs for pairs in pairings if len(set(pairs.values())) == len(pairs))
+    return min(possible, key=lambda pairs: (-len(pairs), sum(map(edits.get, pairs.items()))))
+
+
+def drifted(header: list[str | None], feed: Feed) -> dict[str, int]:
+    """The position of each column that only the wider binding finds."""
+    wanted, keys = [label(field.label) for field in feed.fields], list(map(label, header))
+    edits = {
+        (column, cell): n
+        for (column, own), (cell, key) in product(enumerate(wanted), enumerate(keys))
+        if own not in keys and key not in wanted and (n := edit_distance(own, key)) <= 2 and 2 * n < len(own)
+    }
+    return {feed.columns[column]: cell for column, cell in best_pairing(edits).items()}
