@@ -102,6 +102,18 @@ def change_counts(
     return ledger.read().select("feed", "run_time", *ACTIONS, "purged", "stored")
 
 
+def partitioned_archive_load(
+    spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS, output: str | None = None
+) -> DataFrame:
+    """Partition the feed tables by day of export, so that loads read only their picks' days, and run all seven on that.
+
+    Returns the run log. The partitioned copy stays under ``archive`` for later runs.
+    """
+    folder = job_folder(spark, "partitioned", output)
+    copy = Archive(spark, archive).partitioned_copy(f"{folder}/archive")
+    return change_counts(spark, copy.path, runs, f"{folder}/stores")
+
+
 def merge_dry_run(
     spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS, output: str | None = None
 ) -> DataFrame:

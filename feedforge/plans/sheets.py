@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import CLAIMS, CONTRACTS, FEEDS, REGISTER, REPLACEMENTS, Feed
-from feedforge.functions import clean_all, literal, text_array
+from feedforge.functions import clean_all, instant, literal, text_array
 from feedforge.loading import Loader, catch_up
 from feedforge.loading.documents import SHAPES
 from feedforge.operators.grouping import union_all
@@ -19,6 +19,8 @@ from feedforge.plans.loads import QUARTERLY_RUNS, Runs
 from feedforge.session import concurrently, job_folder, observed, write_table
 from feedforge.sources.archive import Archive
 from feedforge.sources.exports import SheetTable, WorkbookTable
+from feedforge.sources.filesystem import Folder
+from feedforge.sources.workbook_source import read_workbooks
 from feedforge.sources.workbooks import scan_workbooks
 
 log = logging.getLogger(__name__)
@@ -73,12 +75,22 @@ def partial_sheet_upsert(
 
 def workbook_scan(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Every row of every sheet of the archived workbooks. Unreadable files go to ``quarantine``."""
-    folder = job_folder(spark, "workbook-scan", output)
-    scan = scan_workbooks(Archive(spark, archive).workbooks, f"{folder}/scanned")
+    tables, folder = Archive(spark, archive), job_folder(spark, "workbook-scan", output)
+    _, n_bytes = Folder(spark, tables.location("workbooks")).measure()
+    scan = scan_workbooks(tables.workbooks, f"{folder}/scanned", n_bytes=n_bytes)
     scan.failures.drop("feed").write.parquet(f"{folder}/quarantine")
     return scan.rows.drop("feed")
 
 
+def recent_sheets(spark: SparkSession, tree: str, sheet: str, since: datetime) -> DataFrame:
+    """The rows of the sheets with one name, straight from the workbooks under ``tree`` modified at or after ``since``.
+
+    Older workbooks are not opened, and other sheets are not parsed.
+    """
+    rows = read_workbooks(spark, tree, f"sheet_name = {literal(sheet)} AND modified_time >= {instant(since)}")
+    return rows.select("path", "modified_time", "row_no", "cells")
+
+
 def _stored_documents(loader: Loader) -> DataFrame:
     """One line about every document in a loader's stores."""
 
@@ -97,19 +109,28 @@ def _stored_documents(loader: Loader) -> DataFrame:
 
 
 def workbook_folder_load(
-    spark: SparkSession, archive: str, run_time: datetime = QUARTERLY_RUNS[-1], output: str | None = None
+    spark: SparkSession,
+    archive: str,
+    run_time: datetime = QUARTERLY_RUNS[-1],
+    output: str | None = None,
+    bind_drifted: bool = False,
 ) -> DataFrame:
     """Run all seven loads from the XLSX files themselves, and list the documents in the stores."""
-    loader = Loader(WorkbookTable(spark, archive), job_folder(spark, "stores", output))
+    feeds = [replace(feed, bind_drifted=bind_drifted) for feed in FEEDS]
+    loader = Loader(WorkbookTable(spark, archive), job_folder(spark, "stores", output), feeds)
     loader.run(run_time)
     return _stored_documents(loader)
 
 
 def workbook_load_found_headers(
-    spark: SparkSession, archive: str, run_time: datetime = QUARTERLY_RUNS[-1], output: str | None = None
+    spark: SparkSession,
+    archive: str,
+    run_time: datetime = QUARTERLY_RUNS[-1],
+    output: str | None = None,
+    bind_drifted: bool = False,
 ) -> DataFrame:
     """Run all seven loads with each header found by its labels, so that a changed banner loses no export."""
-    feeds = [replace(feed, header_row=None) for feed in FEEDS]
+    feeds = [replace(feed, header_row=None, bind_drifted=bind_drifted) for feed in FEEDS]
     loader = Loader(WorkbookTable(spark, archive), job_folder(spark, "stores", output), feeds)
     loader.run(run_time)
     return _stored_documents(loader)
@@ -122,6 +143,7 @@ def workbook_load_with_overrides(
     header_row: int = 0,
     run_time: datetime = QUARTERLY_RUNS[-1],
     output: str | None = None,
+    bind_drifted: bool = False,
 ) -> DataFrame:
     """Load the contract, loan and claim workbooks that were saved without their banner.
 
@@ -129,7 +151,8 @@ def workbook_load_with_overrides(
     has each file's own documents, before the files are merged.
     """
     source = WorkbookTable(spark, archive)
-    feeds = [replace(feed, sheet=sheet, header_row=header_row) for feed in (CONTRACTS, REPLACEMENTS, CLAIMS)]
+    overrides = {"sheet": sheet, "header_row": header_row, "bind_drifted": bind_drifted}
+    feeds = [replace(feed, **overrides) for feed in (CONTRACTS, REPLACEMENTS, CLAIMS)]
     files = route_files(source.listing, feeds).join(source.archive.workbooks, "file_id", "left_semi")
     loader = Loader(source, job_folder(spark, "stores", output), feeds)
     chosen = loader.open_named(files)

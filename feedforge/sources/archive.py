@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedforge.feeds import Feed
+from feedforge.feeds import FEEDS, Feed
+from feedforge.functions import utc_day
 from feedforge.operators import current
-from feedforge.operators.grouping import lookup
+from feedforge.operators.grouping import lookup, summarize
 from feedforge.operators.routing import accepted_files
+from feedforge.operators.skew import balanced_lookup
+from feedforge.session import concurrently
+from feedforge.sources.filesystem import Folder
+
+# A feed table may be partitioned by this: the UTC day on which a row's file was modified.
+EXPORT_DAY = "export_day"
 
 LISTING_SCHEMA = (
     "file_id bigint, folder_id bigint, file_name string, mime_type string, modified_time timestamp, "
@@ -38,6 +47,7 @@ class Archive:
         self.spark = spark
         self.path = path.rstrip("/")
         self._tables: dict[str, DataFrame] = {}
+        self._stored_columns: dict[str, list[str]] = {}
 
     def location(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
@@ -65,11 +75,50 @@ class Archive:
 
     def raw(self, feed: Feed) -> DataFrame:
         """All of a feed's rows as they were exported, whatever their file."""
-        return self.table(feed.table, feed.schema)
+        rows = self.table(feed.table, feed.schema)
+        return rows.drop(EXPORT_DAY) if EXPORT_DAY in rows.columns else rows
 
     def raw_in(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """The raw rows of some files, with the columns of ``files``."""
-        return lookup(self.raw(feed), files, ["file_id"])
+        """The raw rows of some files, with the columns of ``files``, among which is their ``modified_time``.
+
+        Of a partitioned table only the days of those files are read. However many the files, their days
+        are few, and broadcasting them has Spark prune the partitions at run time.
+        """
+        rows = self.table(feed.table, feed.schema)
+        if EXPORT_DAY not in rows.columns:
+            return lookup(self.raw(feed), files, ["file_id"])
+        days = summarize(files.selectExpr(f"{utc_day('modified_time')} AS {EXPORT_DAY}"), [EXPORT_DAY], n="count(*)")
+        # Spark prunes by the other side of a join only if that side has a filter.
+        pruned = rows.join(F.broadcast(days.where("n > 0")), EXPORT_DAY, "left_semi")
+        return lookup(pruned.drop(EXPORT_DAY), files, ["file_id"])
+
+    def partitioned_copy(self, path: str, feeds: Sequence[Feed] = FEEDS) -> Archive:
+        """Write a new archive for loading ``feeds``, whose tables are partitioned by ``export_day``.
+
+        Rows of files that are not listed go to the null partition. Whoever adds rows later must
+        put them under the day that the listing gives for their file.
+        """
+        copy = Archive(self.spark, path)
+        days = self.listing.selectExpr("file_id", f"{utc_day('modified_time')} AS {EXPORT_DAY}")
+
+        def write(feed: Feed) -> None:
+            dated = balanced_lookup(self.raw(feed), days, ["file_id"], "row_no", "left")
+            # A column that the table lacks has to stay absent, or loads would take it for blank.
+            kept = dated.drop(*self.absent_columns(feed)).hint("rebalance", EXPORT_DAY)
+            in_order = kept.sortWithinPartitions(EXPORT_DAY, "file_id", "row_no")
+            in_order.write.partitionBy(*([] if dated.isEmpty() else [EXPORT_DAY])).parquet(copy.location(feed.table))
+
+        concurrently(self.spark, write, feeds)
+        if Folder(self.spark, self.path).has("stored_contracts.parquet"):
+            self.stored_contracts.write.parquet(copy.location("stored_contracts"))
+        self.listing.write.parquet(copy.location("export_files"))
+        return copy
+
+    def absent_columns(self, feed: Feed) -> list[str]:
+        """The feed's columns that its table does not have at all."""
+        if feed.table not in self._stored_columns:
+            self._stored_columns[feed.table] = self.spark.read.parquet(self.location(feed.table)).columns
+        return [name for name in feed.columns if name not in self._stored_columns[feed.table]]
 
     def files(self, feed: Feed, *columns: str) -> DataFrame:
         """The ``file_id``, ``modified_time`` and ``columns`` of a feed's accepted files."""

@@ -25,7 +25,7 @@ from feedforge.operators.headers import (
     under_columns,
 )
 from feedforge.operators.routing import XLSX_MIME_TYPE
-from feedforge.session import concurrently, job_folder, materialize_and_measure, write_table
+from feedforge.session import concurrently, job_folder, write_table
 from feedforge.sources.archive import Archive
 from feedforge.sources.folders import list_files
 from feedforge.sources.workbooks import scan_workbooks
@@ -33,6 +33,8 @@ from feedforge.sources.workbooks import scan_workbooks
 # Up to this many chosen files, of some 40 bytes each, are sent to every task, so that no workbook is shuffled.
 MAX_BROADCAST_FILES = 1_000_000
 
+_TOTAL_SIZE = "coalesce(try_sum(size_bytes), 0)"
+
 
 class Staged(Protocol):
     """Files that were opened for loading."""
@@ -94,7 +96,7 @@ class StagedSheets:
 
     def cells(self) -> DataFrame:
         """The rows of all feeds together, with their raw ``cells`` in the order of their feed's columns."""
-        usable = self._bindings.where("status = 'staged'").drop("status", "reason", "bound")
+        usable = self._bindings.where("status = 'staged'").drop("status", "reason", "bound", "rebound")
         return bound_rows(self._sheets, usable)
 
     def rows(self, feed: Feed) -> DataFrame:
@@ -132,9 +134,9 @@ class StagedTables:
         return self.raw_in(staged, files).selectExpr("*", f"{text_array(self.unbound[staged])} AS unbound")
 
 
-def stage_workbooks(workbooks: DataFrame, feeds: Sequence[Feed]) -> StagedSheets:
+def stage_workbooks(workbooks: DataFrame, feeds: Sequence[Feed], n_bytes: int = 0) -> StagedSheets:
     """Parse and bind ``workbooks``: ``feed``, ``file_id``, ``modified_time``, and ``content`` or ``path``."""
-    scan = scan_workbooks(workbooks, job_folder(workbooks.sparkSession, "sheets"), feeds)
+    scan = scan_workbooks(workbooks, job_folder(workbooks.sparkSession, "sheets"), feeds, n_bytes)
     return StagedSheets(scan.rows.select("feed", "file_id", "row_no", "cells"), workbooks, feeds, scan.failures)
 
 
@@ -153,15 +155,10 @@ class _Archived(Exports):
 class RowTables(_Archived):
     """An archive's feed tables, whose headers were bound when the rows were archived."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._stored_columns: dict[str, list[str]] = {}
-
     def _unbound(self, feed: Feed) -> list[str]:
-        if feed.table not in self._stored_columns:
-            self._stored_columns[feed.table] = self.spark.read.parquet(self.archive.location(feed.table)).columns
-        require_columns(feed, self._stored_columns[feed.table])
-        return [name for name in feed.columns if name not in self._stored_columns[feed.table]]
+        absent = self.archive.absent_columns(feed)
+        require_columns(feed, [name for name in feed.columns if name not in absent])
+        return absent
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
         return self.stage_runs([files], feeds)[0]
@@ -199,9 +196,10 @@ class WorkbookTable(_Archived):
     """An archive's ``workbooks``: the XLSX files themselves."""
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
-        files, found = materialize_and_measure(files.select("feed", "file_id", "modified_time"), n_files="count(*)")
-        files = F.broadcast(files) if found["n_files"] <= MAX_BROADCAST_FILES else files
-        return stage_workbooks(self.archive.workbooks.join(files, "file_id"), feeds)
+        n_files, n_bytes = files.selectExpr("count(*)", _TOTAL_SIZE).first()
+        files = files.select("feed", "file_id", "modified_time")
+        files = F.broadcast(files) if n_files <= MAX_BROADCAST_FILES else files
+        return stage_workbooks(self.archive.workbooks.join(files, "file_id"), feeds, n_bytes)
 
 
 class WorkbookFolder(Exports):
@@ -218,7 +216,7 @@ class WorkbookFolder(Exports):
         return list_files(self.spark, self.locations)
 
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
-        return stage_workbooks(files, feeds)
+        return stage_workbooks(files, feeds, files.selectExpr(_TOTAL_SIZE).first()[0])
 
 
 class LabelledTable(Exports):

@@ -13,7 +13,7 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        self.spark, self.path = spark, path.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 

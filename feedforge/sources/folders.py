@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
@@ -45,6 +46,17 @@ def read_bytes(location: str) -> bytes:
         return source.read()
 
 
+def walk(location: str) -> Iterator[dict[str, Any]]:
+    """The ``path``, ``file_name``, ``modified_time`` and ``size_bytes`` of each file under a folder, at any depth."""
+    system, path, prefix = _locate(location)
+    for info in system.get_file_info(fs.FileSelector(path)):
+        if info.is_file:
+            details = {"file_name": info.base_name, "modified_time": info.mtime, "size_bytes": info.size}
+            yield {"path": prefix + info.path, **details}
+        elif info.type == fs.FileType.Directory:
+            yield from walk(prefix + info.path)
+
+
 def _entries(locations: DataFrame, children: bool) -> DataFrame:
     """What is at each location, or with ``children``, what is directly in it."""
 

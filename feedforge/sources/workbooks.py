@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from typing import Any
 
@@ -18,19 +19,24 @@ from feedforge.sources.xlsx import FORMAT_ERRORS, Workbook
 
 ship_with_tasks(__name__, Workbook.__module__)
 
+# About how many bytes of workbooks one task parses, so that losing a task loses little.
+TASK_BYTES = 16 << 20
+
+ROW_FIELDS = {
+    "sheet_no": pa.int32(),
+    "sheet_name": pa.string(),
+    "row_no": pa.int32(),
+    "cells": pa.list_(pa.string()),
+    "status": pa.string(),
+    "reason": pa.string(),
+}
+
 _ROWS_PER_BATCH = 2048
-_SCAN_SCHEMA = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "feed": pa.string(),
-        "sheet_no": pa.int32(),
-        "sheet_name": pa.string(),
-        "row_no": pa.int32(),
-        "cells": pa.list_(pa.string()),
-        "status": pa.string(),
-        "reason": pa.string(),
-    }
-)
+_SCAN_SCHEMA = pa.schema({"file_id": pa.int64(), "feed": pa.string(), **ROW_FIELDS})
+
+
+class _NoSuchSheet(Exception):
+    """A workbook lacks the one sheet that it is read for."""
 
 
 @dataclass(frozen=True)
@@ -47,8 +53,15 @@ class Scan:
     failures: DataFrame
 
 
-def _read(file: dict[str, Any], sheet: str | int | None) -> Iterator[dict[str, Any]]:
-    """A file's rows, of one sheet or of all; a failure is reported as a last row with a ``status``."""
+def _one_or_all(sheet: str | int | None, names: list[str]) -> list[int]:
+    wanted = [no for no, name in enumerate(names) if sheet in (None, no, name)]
+    if not wanted:
+        raise _NoSuchSheet(f"no sheet {sheet!r} among {names}")
+    return wanted if sheet is None else wanted[:1]
+
+
+def read_sheets(file: dict[str, Any], choose: Callable[[list[str]], list[int]]) -> Iterator[dict[str, Any]]:
+    """The rows of the sheets that ``choose`` takes by their names. A failure gives a last row with a ``status``."""
     # Any other error in reading may be passing, so it fails the task and Spark tries again.
     try:
         content = file["content"] if "content" in file else read_bytes(file["path"])
@@ -60,17 +73,22 @@ def _read(file: dict[str, Any], sheet: str | int | None) -> Iterator[dict[str, A
         return
     try:
         book = Workbook(content)
-        wanted = [(no, name) for no, name in enumerate(book.sheet_names) if sheet in (None, no, name)]
-        if not wanted:
-            yield {"status": "no_sheet", "reason": f"no sheet {sheet!r} among {book.sheet_names}"}
-        for sheet_no, name in wanted if sheet is None else wanted[:1]:
+        for sheet_no in choose(book.sheet_names):
             for row_no, cells in book.rows(sheet_no):
-                yield {"sheet_no": sheet_no, "sheet_name": name, "row_no": row_no, "cells": cells}
+                yield {"sheet_no": sheet_no, "sheet_name": book.sheet_names[sheet_no], "row_no": row_no, "cells": cells}
+    except _NoSuchSheet as error:
+        yield {"status": "no_sheet", "reason": str(error)}
     except FORMAT_ERRORS as error:
         yield {"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}
 
 
-def scan_workbooks(files: DataFrame, path: str, feeds: Sequence[Feed] = ()) -> Scan:
+def in_batches(rows: Iterator[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The fields of ``rows`` that ``schema`` has, a few rows at a time."""
+    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
+
+
+def scan_workbooks(files: DataFrame, path: str, feeds: Sequence[Feed] = (), n_bytes: int = 0) -> Scan:
     """Read workbooks into rows of raw text cells, once, into a new table at ``path``.
 
     Args:
@@ -78,6 +96,7 @@ def scan_workbooks(files: DataFrame, path: str, feeds: Sequence[Feed] = ()) -> S
             column, only that feed's sheet is read; without one, every sheet.
         path: Where the rows are kept.
         feeds: The feeds that occur in ``files``.
+        n_bytes: About how large they are together, if that is known.
 
     A damaged file fails no task. Rows are streamed out as they are parsed, and those of a file
     that turns out to be damaged further on are left out afterwards.
@@ -89,14 +108,14 @@ def scan_workbooks(files: DataFrame, path: str, feeds: Sequence[Feed] = ()) -> S
         rows = (
             {"file_id": file["file_id"], "feed": file.get("feed"), **row}
             for file in one_by_one
-            for row in _read(file, sheets.get(file.get("feed")))
+            for row in read_sheets(file, partial(_one_or_all, sheets.get(file.get("feed"))))
         )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, _SCAN_SCHEMA)
+        return in_batches(rows, _SCAN_SCHEMA)
 
     needed = [name for name in files.columns if name in ("file_id", "feed", "content", "path")]
     # Parsing a workbook takes hundreds of times longer than moving it, so they are dealt evenly over all cores.
-    dealt = files.select(*needed).repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
+    dealt = files.select(*needed).repartition(n_tasks, "file_id")
     parsed = dealt.mapInArrow(scan, from_arrow_schema(_SCAN_SCHEMA))
     scanned = write_table(parsed, path)
     failures = scanned.where("status IS NOT NULL").select("file_id", "feed", "status", "reason")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -35,16 +37,19 @@ def keep_feed_arrivals(listing: DataFrame, folder: str) -> DataStreamWriter:
     return for_each_batch(windows, folder, lambda changed, _: store.write(changed))
 
 
-def keep_staged_workbooks(workbooks: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
+def keep_staged_workbooks(
+    workbooks: DataFrame, listing: DataFrame, folder: str, bind_drifted: bool = False
+) -> DataStreamWriter:
     """Validate each arriving workbook once, and append its raw rows to ``staging/<feed>``.
 
     ``files`` gets the status of every workbook, and ``quarantine`` the refused ones with their reason.
     """
     routed = route_files(listing, FEEDS).select("feed", "file_id", "modified_time")
+    feeds = [replace(feed, bind_drifted=bind_drifted) for feed in FEEDS]
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = stage_workbooks(batch.join(routed, "file_id"), FEEDS)
+        staged = stage_workbooks(batch.join(routed, "file_id"), feeds)
         filled = staged.cells().where(f"exists(cells, _cell -> {clean_text('_cell')} IS NOT NULL)")
         rows = write_table(filled, job_folder(spark, "bound-rows"), partition_by=["feed"])
         counts = summarize(rows, ["feed", "file_id"], n="count(*)")
@@ -74,9 +79,10 @@ def stream_feed_arrivals(
 
 
 def stream_workbook_ingest(
-    spark: SparkSession, archive: str, output: str | None = None, inbox: Inbox = Inbox()
+    spark: SparkSession, archive: str, output: str | None = None, inbox: Inbox = Inbox(), bind_drifted: bool = False
 ) -> DataFrame:
     """Stream the workbooks through ``keep_staged_workbooks``."""
     tables, folder = Archive(spark, archive), job_folder(spark, "workbook-stream", output)
-    drain(keep_staged_workbooks(inbox.stream(tables, "workbooks", WORKBOOK_SCHEMA), tables.listing, folder))
+    workbooks = inbox.stream(tables, "workbooks", WORKBOOK_SCHEMA)
+    drain(keep_staged_workbooks(workbooks, tables.listing, folder, bind_drifted))
     return AppendTable(spark, f"{folder}/files").read()

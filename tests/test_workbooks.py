@@ -17,11 +17,13 @@ from feedforge.plans import sheets
 from feedforge.plans.files import folder_manifest
 from feedforge.sources.exports import WorkbookFolder
 from feedforge.sources.folders import list_files
+from feedforge.sources.workbook_source import read_workbooks
 from feedforge.sources.xlsx import FORMAT_ERRORS, Workbook
 from feedforge.streaming.arrivals import staged_rows, stream_workbook_ingest
 from tests import rules
 from tests.archives import utc, write_archive
 from tests.comparing import ask, assert_rows, on_both_archives
+from tests.metering import metered
 from tests.spreadsheets import Xml, read_naively, workbook
 
 
@@ -43,12 +45,11 @@ def stage_naively(file_id, content, feed):
         feed = replace(
             feed, header_row=max((row_no for row_no in sheet if scores[row_no] >= 3), key=scores.get, default=-1)
         )
-    positions = {rules.label(label): position for position, label in enumerate(sheet.get(feed.header_row, []))}
-    bound = {
-        field.name: positions[
-            rules.label(field.label)
-        ] for field in feed.fields if rules.label(field.label) in positions
-    }
+    header = sheet.get(feed.header_row, [])
+    positions = {rules.label(label): position for position, label in enumerate(header)}
+    bound = {field.name: positions[key] for field in feed.fields if (key := rules.label(field.label)) in positions}
+    if feed.bind_drifted:
+        bound |= rules.drifted(header, feed)
     if not bound or set(feed.required) - set(bound):
         return "missing_column" if bound else "no_header", []
     return "staged", [
@@ -209,3 +210,35 @@ def test_folder_load_reports_failed_picks_and_skips_everything_when_repeated(spa
         spark.read.parquet(f"{first.details}/files").selectExpr("substring_index(folder_id, '/', -1)", "status"),
         [("north é", "ok"), ("deep", "empty_file"), ("east", "unreadable"), ("west", "no_header")],
     )
+
+
+@pytest.fixture
+def tree(tmp_path):
+    for month in range(1, 7):
+        sheets = {"Claims": [[f"claim {month}"]], "Other": [["x"]] * 100}
+        put(tmp_path / f"tree/{month % 2}/sin {month}.XLSX", workbook(sheets), f"2025-0{month}-01")
+    put(tmp_path / "tree/broken.xlsx", b"not a workbook", "2025-01-01")
+    put(tmp_path / "tree/notes.txt", b"no workbook either", "2025-01-01")
+    return str(tmp_path / "tree")
+
+
+@pytest.mark.parametrize(
+    ("where", "months"),
+    [
+        ("sheet_name = 'Claims' AND modified_time >= TIMESTAMP'2025-05-01T00:00:00Z'", [5, 6]),
+        ("sheet_no < 1 AND file_name IN ('sin 2.XLSX', 'sin 3.XLSX')", [2, 3]),
+        ("sheet_name NOT LIKE 'O%' AND path LIKE '%/tree/0/%'", [2, 4, 6]),
+        ("file_name = 'nowhere.xlsx'", []),
+    ],
+)
+def test_source_reads_only_matching_workbooks_and_sheets_and_shuffles_nothing(spark, tree, tmp_path, where, months):
+    with metered(spark, tmp_path / "events") as n_rows:
+        assert_rows(read_workbooks(spark, tree, where).select("cells"), [([f"claim {month}"],) for month in months])
+    assert (n_rows["read"], n_rows["shuffled"]) == (len(months), 0)
+
+
+def test_source_reports_damaged_files_and_can_be_filtered_in_two_ways_at_once(spark, tree):
+    rows = read_workbooks(spark, tree)
+    both = rows.where("file_name = 'broken.xlsx'").union(rows.where("file_name = 'sin 1.XLSX' AND sheet_no = 0"))
+    assert_rows(both.select("status", "cells"), [("unreadable", None), (None, ["claim 1"])])
+    assert rows.count() == 6 * 101 + 1
