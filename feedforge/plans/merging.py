@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import CONTRACTS, REGISTER, Feed
+from feedforge.functions import instant
 from feedforge.loading.documents import SHAPES
 from feedforge.operators import merge
 from feedforge.operators.merge import MergePolicy
 from feedforge.plans.loads import QUARTERLY_RUNS, Runs, picked_rows
-from feedforge.session import job_folder, materialize, materialize_and_measure
+from feedforge.session import job_folder, materialize
 from feedforge.sources.archive import Archive
-from feedforge.sources.store import KeyedStore
+from feedforge.sources.tables import DocumentTable
+
+log = logging.getLogger(__name__)
 
 
 def incoming_documents(tables: Archive, feed: Feed, run_time: datetime) -> DataFrame:
@@ -25,7 +29,8 @@ def incoming_documents(tables: Archive, feed: Feed, run_time: datetime) -> DataF
 def stored_signatures(spark: SparkSession, archive: str, run_time: datetime = QUARTERLY_RUNS[0]) -> DataFrame:
     """The signatures that the inherited store holds for the contracts that a run brings."""
     tables = Archive(spark, archive)
-    return merge.stored_signatures(tables.stored_contracts, incoming_documents(tables, CONTRACTS, run_time), "doc_sig")
+    keys = materialize(incoming_documents(tables, CONTRACTS, run_time).select("doc_id"))
+    return merge.stored_signatures(tables.stored_contracts, keys, "doc_sig")
 
 
 def classify_changes(spark: SparkSession, archive: str, run_time: datetime = QUARTERLY_RUNS[0]) -> DataFrame:
@@ -35,43 +40,41 @@ def classify_changes(spark: SparkSession, archive: str, run_time: datetime = QUA
     return merge.classify_changes(tables.stored_contracts, batch, "doc_sig")
 
 
-def _register_under(policy: MergePolicy, tables: Archive, runs: Runs) -> DataFrame:
-    table = None
+def _register_under(policy: MergePolicy, tables: Archive, runs: Runs, output: str | None) -> DataFrame:
+    """Merge the register run by run into an ordinary table, and read that."""
+    table = DocumentTable(tables.spark, job_folder(tables.spark, "register", output))
     for run_time in runs:
-        stored = None if table is None else materialize(table)
-        table = merge.upsert(stored, incoming_documents(tables, REGISTER, run_time), policy, run_time)
-    return table
+        counts = table.upsert(incoming_documents(tables, REGISTER, run_time), policy, run_time)
+        log.info("merged the register of %s: %s", run_time, counts)
+    return table.read()
 
 
-def upsert_replace(spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS) -> DataFrame:
-    """The register if blanks erase stored values and ``created_at`` stays that of the first write."""
-    return _register_under(MergePolicy(), Archive(spark, archive), runs)
+def upsert_replace(
+    spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS, output: str | None = None
+) -> DataFrame:
+    """Merge the register into a table in which blanks erase and ``created_at`` stays that of the first write."""
+    return _register_under(MergePolicy(), Archive(spark, archive), runs, output)
 
 
-def upsert_restamp(spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS) -> DataFrame:
-    """The register if blanks erase stored values and every write resets ``created_at``."""
-    return _register_under(MergePolicy(created_at="reset"), Archive(spark, archive), runs)
+def upsert_restamp(
+    spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS, output: str | None = None
+) -> DataFrame:
+    """Merge the register into a table in which blanks erase and every write resets ``created_at``."""
+    return _register_under(MergePolicy(created_at="reset"), Archive(spark, archive), runs, output)
 
 
-def upsert_patch(spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS) -> DataFrame:
-    """The register if stored values survive blanks and every write resets ``created_at``."""
-    return _register_under(MergePolicy(nulls="keep", created_at="reset"), Archive(spark, archive), runs)
+def upsert_patch(
+    spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS, output: str | None = None
+) -> DataFrame:
+    """Merge the register into a table in which stored values survive blanks and every write resets ``created_at``."""
+    return _register_under(MergePolicy(nulls="keep", created_at="reset"), Archive(spark, archive), runs, output)
 
 
 def keyed_table_write(
     spark: SparkSession, archive: str, runs: Runs = QUARTERLY_RUNS, output: str | None = None
 ) -> DataFrame:
-    """Write the register to a keyed store run by run, and return just what the last run had to write.
+    """Write the register to a partitioned Parquet table run by run, and return just what the last run had to write.
 
-    That is the change set to hand on to a database which mirrors the store. A run that changes
-    nothing writes nothing.
+    A run replaces only the partitions that gain or lose a document. One that changes nothing writes nothing.
     """
-    tables, store = Archive(spark, archive), KeyedStore(spark, job_folder(spark, "register", output))
-    for run_time in runs:
-        batch = incoming_documents(tables, REGISTER, run_time)
-        merged = merge.merge_changes(store.read(), batch, MergePolicy(), run_time)
-        written = merged.where("action <> 'skipped'").drop("action", "is_new")
-        changes, found = materialize_and_measure(written, n="count(*)")
-        if found["n"]:
-            store.write(changes)
-    return changes
+    return upsert_replace(spark, archive, runs, output).where(f"updated_at = {instant(runs[-1])}")
