@@ -1,4 +1,4 @@
-"""The command line: ``python -m feedforge load | export | changes | publish | job | list``."""
+"""The command line: ``python -m feedforge --help`` lists its commands."""
 
 from __future__ import annotations
 
@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.catalog import JOBS
 from feedforge.feeds import FEEDS, Feed, feed_named
-from feedforge.functions import instant, literal
+from feedforge.functions import literal
 from feedforge.functions.dates import COMPACT_SPELLING, FRENCH_SPELLINGS
 from feedforge.loading import Loader, RunLog, catch_up
-from feedforge.loading.documents import SHAPES
-from feedforge.loading.downstream import changes_since, existing_store, publish_tables
+from feedforge.loading.documents import SHAPES, comparing_headers
+from feedforge.loading.downstream import existing_store, publish_tables, published_tables
+from feedforge.loading.export import export_stores
+from feedforge.loading.lookup import look_up
+from feedforge.loading.mirror import ChangeFiles, Mirror
+from feedforge.plans.adhoc import ask
 from feedforge.session import build_session
+from feedforge.sources.archive import Archive
 from feedforge.sources.exports import Exports, RowTables, SheetTable, WorkbookFolder, WorkbookTable
-from feedforge.sources.json_lines import export_documents
 
 SOURCES = {"folder": WorkbookFolder, "rows": RowTables, "sheets": SheetTable, "workbooks": WorkbookTable}
 DATE_SPELLINGS = {"compact": (COMPACT_SPELLING,), "french": FRENCH_SPELLINGS}
@@ -33,11 +37,9 @@ def _sheet(text: str) -> str | int:
     return int(text) if text.isdecimal() else text
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="feedforge", description="Load spreadsheet exports and report on them.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
+def _add_load(commands: argparse._SubParsersAction) -> None:
     load = commands.add_parser("load", help="merge exports into the keyed stores")
+    load.set_defaults(run=_load)
     load.add_argument("--stores", required=True, help="folder of the stores")
     load.add_argument("--input", help="tree of XLSX files, or an archive")
     load.add_argument("--source", choices=SOURCES, default="folder", help="what to read: files, or an archive's tables")
@@ -50,34 +52,77 @@ def _parser() -> argparse.ArgumentParser:
     header.add_argument("--find-header", action="store_true", help="take each file's row with most known labels")
     load.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="years in which a date is believed")
     load.add_argument("--date-spelling", action="append", choices=DATE_SPELLINGS, help="also read such dates")
+    load.add_argument("--detect-date-order", action="store_true", help="read month-first columns month first")
+    load.add_argument("--bind-drifted", action="store_true", help="also bind labels that are slightly misspelled")
+    load.add_argument("--compare-headers", action="store_true", help="rewrite purchase orders whose header changes")
     load.add_argument("--dry-run", action="store_true", help="report what would change and leave the stores alone")
     when = load.add_mutually_exclusive_group()
     when.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, by default in UTC and now")
     when.add_argument("--catch-up", nargs="+", type=datetime.fromisoformat, help="run times; logged ones are skipped")
 
-    export = commands.add_parser("export", help="write a store as JSON Lines, for a document database")
+
+def _add_handovers(commands: argparse._SubParsersAction) -> None:
+    export = commands.add_parser("export", help="write stores as JSON Lines, for a document database")
+    export.set_defaults(run=_export)
     export.add_argument("--stores", required=True, help="folder of the stores")
-    export.add_argument("--feed", required=True, choices=list(SHAPES))
+    export.add_argument("--feed", action="append", choices=list(SHAPES), help="default: all")
     export.add_argument("--since", type=datetime.fromisoformat, help="only documents written at or after this time")
-    export.add_argument("--output", required=True, help="folder for 'documents', orders' 'lines' and 'deleted' ids")
+    export.add_argument("--output", required=True, help="folder that gets a subfolder per feed")
 
     changes = commands.add_parser("changes", help="write what a mirror of a store must insert, update and delete")
+    changes.set_defaults(run=_changes)
     changes.add_argument("--stores", required=True, help="folder of the stores")
     changes.add_argument("--feed", required=True, choices=list(SHAPES))
     changes.add_argument("--since", required=True, type=datetime.fromisoformat, help="time of the first run to include")
-    changes.add_argument("--output", required=True, help="folder for a Parquet table")
+    changes.add_argument("--output", required=True, help="folder for the Parquet tables 'documents' and 'lines'")
+
+    mirror = commands.add_parser("mirror", help="apply the output of 'changes' to ordinary tables")
+    mirror.set_defaults(run=_mirror)
+    mirror.add_argument("--changes", required=True, help="folder that 'changes' wrote")
+    mirror.add_argument("--output", required=True, help="folder of the tables 'documents' and 'lines'")
 
     publish = commands.add_parser("publish", help="publish stores as ordinary tables of a catalog database")
+    publish.set_defaults(run=_publish)
     publish.add_argument("--stores", required=True, help="folder of the stores")
     publish.add_argument("--feed", action="append", choices=list(SHAPES), help="default: all")
     publish.add_argument("--database", required=True, help="the database, which is made if need be")
     publish.add_argument("--output", required=True, help="folder for the tables' files")
 
+    lookup = commands.add_parser("lookup", help="find the published documents of plates or chassis numbers")
+    lookup.set_defaults(run=_lookup)
+    lookup.add_argument("--tables", required=True, help="folder that 'publish' wrote")
+    wanted = lookup.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--identifier", help="one plate, chassis number or provisional plate, typed any way")
+    wanted.add_argument("--identifiers", help="text files with one on each line")
+    lookup.add_argument("--output", required=True, help="folder for 'documents' and the orders' '<feed>_lines'")
+
+
+def _add_archive_commands(commands: argparse._SubParsersAction) -> None:
     job = commands.add_parser("job", help="run a job on an archive")
+    job.set_defaults(run=_run_job)
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("--archive", required=True)
     job.add_argument("--output", required=True, help="folder for the table 'result' and whatever else the job writes")
 
+    sql = commands.add_parser("sql", help="run a statement with the cell functions on an archive's raw tables")
+    sql.set_defaults(run=_run_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--archive", required=True)
+    sql.add_argument("--output", required=True, help="folder for a Parquet table")
+
+    partition = commands.add_parser("partition", help="copy an archive with its feed tables partitioned by day")
+    partition.set_defaults(run=_partition)
+    partition.add_argument("--archive", required=True)
+    partition.add_argument("--feed", action="append", choices=list(SHAPES), help="default: all")
+    partition.add_argument("--output", required=True, help="folder of the new archive")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="feedforge", description="Load spreadsheet exports and report on them.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    _add_load(commands)
+    _add_handovers(commands)
+    _add_archive_commands(commands)
     commands.add_parser("list", help="list the jobs")
     return parser
 
@@ -108,8 +153,8 @@ def _feeds(options: argparse.Namespace) -> Sequence[Feed]:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = {name: getattr(options, name) for name in ("name_pattern", "sheet", "header_row")}
-    overrides = {name: value for name, value in settings.items() if value is not None}
+    settings = ("name_pattern", "sheet", "header_row", "detect_date_order", "bind_drifted")
+    overrides = {name: value for name in settings if (value := getattr(options, name)) is not None}
     if options.find_header:
         overrides["header_row"] = None
     if options.years:
@@ -120,7 +165,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
     source, named = _source(spark, options)
     files = None if named is None else named.selectExpr(f"{literal(feeds[0].name)} AS feed", "file_id")
-    loader = Loader(source, options.stores, feeds)
+    loader = Loader(source, options.stores, feeds, comparing_headers() if options.compare_headers else SHAPES)
     if options.catch_up:
         catch_up(loader, options.catch_up)
         return
@@ -134,26 +179,38 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    store = existing_store(spark, options.stores, feed_named(options.feed))
-    written = f"updated_at >= {instant(options.since)}" if options.since else "true"
-    keep_nulls = SHAPES[options.feed].policy.nulls == "erase"
-    export_documents(store.read().where(written), f"{options.output}/documents", keep_nulls)
-    if store.has_lines:
-        export_documents(store.lines(written).withColumnRenamed("doc_id", "order_id"), f"{options.output}/lines")
-    if options.since:
-        deleted = changes_since(store, options.since).where("operation = 'delete'")
-        export_documents(deleted.select("doc_id"), f"{options.output}/deleted")
+    export_stores(spark, options.stores, options.output, _feeds(options), options.since)
 
 
 def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
-    store = existing_store(spark, options.stores, feed_named(options.feed))
-    changes_since(store, options.since).write.parquet(options.output)
+    ChangeFiles.write(existing_store(spark, options.stores, feed_named(options.feed)), options.since, options.output)
+
+
+def _mirror(spark: SparkSession, options: argparse.Namespace) -> None:
+    Mirror(spark, options.output).apply(ChangeFiles.open(spark, options.changes))
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(publish_tables(spark, options.stores, options.database, options.output, _feeds(options))))
 
 
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = published_tables(spark, options.tables)
+    found = look_up(tables, spark.read.text(options.identifiers) if options.identifiers else options.identifier)
+    found.documents.write.parquet(f"{options.output}/documents")
+    for feed in FEEDS:
+        if f"{feed.name}_lines" in tables:
+            found.lines(feed.name).write.parquet(f"{options.output}/{feed.name}_lines")
+
+
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    ask(Archive(spark, options.archive), options.statement).write.parquet(options.output)
+
+
+def _partition(spark: SparkSession, options: argparse.Namespace) -> None:
+    Archive(spark, options.archive).partitioned_copy(options.output, _feeds(options))
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.name]
     tables = {"output": f"{options.output}/tables"} if "output" in inspect.signature(job).parameters else {}
@@ -172,8 +229,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             return 0
         if options.command == "load":
             _check_load(options)
-        commands = {"load": _load, "export": _export, "changes": _changes, "publish": _publish, "job": _run_job}
-        commands[options.command](SparkSession.getActiveSession() or build_session(), options)
+        options.run(SparkSession.getActiveSession() or build_session(), options)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"feedforge: {error}", file=sys.stderr)
         return 2

@@ -7,8 +7,8 @@ several files hold it, the newest wins.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from feedforge.operators.grouping import (
     summarize,
     union_all,
 )
+from feedforge.operators.key_filter import KeyFilter
 from feedforge.operators.merge import MergePolicy
 from feedforge.operators.nest import MAX_ARRAY_BYTES, LineLayout, Nested, line_bytes, nest_lines, stream_lines
 from feedforge.operators.skew import MAX_BROADCAST_BYTES
@@ -54,6 +55,22 @@ def _with_unbound(rows: DataFrame) -> DataFrame:
     return rows if "unbound" in rows.columns else rows.selectExpr("*", f"{text_array([])} AS unbound")
 
 
+@dataclass(frozen=True)
+class Incoming:
+    """Documents of which the ids are known, so that a store can be asked about just those before they are built.
+
+    Attributes:
+        keys: Their ``doc_id``, perhaps repeated, which is cheap to read.
+        n_keys: How many rows that has.
+        build: Gives the documents. Given a table with at most one row per ``doc_id``, it adds that row's
+            columns to each, without another shuffle of its lines.
+    """
+
+    keys: DataFrame
+    n_keys: int
+    build: Callable[[DataFrame | None], Nested]
+
+
 @dataclass(frozen=True)
 class FlatShape:
     """One row becomes one document.
@@ -92,6 +109,15 @@ class FlatShape:
         """``build`` from a whole feed table and the ``file_id`` and ``modified_time`` of the files that count."""
         return self.build(lookup(raw, files, ["file_id"]), feed, per_file)
 
+    def prepare(self, rows: DataFrame, feed: Feed, per_file: bool = False) -> Incoming:
+        """``build`` in two steps. A document's id takes most of the work, so the first step does it all."""
+        documents, found = materialize_and_measure(self.build(rows, feed, per_file).carriers, n_keys="count(*)")
+
+        def build(beside: DataFrame | None) -> Nested:
+            return Nested(documents if beside is None else documents.join(beside, "doc_id", "left"))
+
+        return Incoming(documents.select("doc_id"), found["n_keys"], build)
+
     def build(self, rows: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
         """One document per key, or with ``per_file``, one per key and file."""
         typed = read_cells(_with_unbound(rows), feed).where(has_all(*self.needs))
@@ -153,50 +179,67 @@ class NestedShape:
         typed = read_cells(lines, feed, [name for name in feed.columns if name != feed.record_key])
         return with_columns(typed, **self.derived) if self.derived else typed
 
+    def prepare(self, rows: DataFrame, feed: Feed, per_file: bool = False) -> Incoming:
+        """``build`` in two steps, of which the first reads only the order numbers and vehicle keys."""
+        lines = self.usable_lines(rows, feed)
+        return self._weighed(lines, self.weigh(lines, feed, "modified_time"), feed, per_file, sift=False)
+
     def build(self, rows: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
         """One document per order, or with ``per_file``, one per order and file. ``rows`` are read twice."""
-        lines = self.usable_lines(rows, feed)
-        return self.nest(lines, self.weigh(lines, feed, "modified_time"), feed, per_file)
+        return self.prepare(rows, feed, per_file).build(None)
 
     def build_all(self, raw: DataFrame, files: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
         """``build`` from a whole feed table, which is scanned twice but shuffled only once."""
         lines = self.usable_lines(raw, feed)
-        return self.nest(lines, lookup(self.weigh(lines, feed), files, ["file_id"]), feed, per_file)
+        return self.nest(lines, lookup(self.weigh(lines, feed), files, ["file_id"]), feed, per_file, not per_file)
 
     @staticmethod
     def weigh(lines: DataFrame, feed: Feed, *file_columns: str) -> DataFrame:
         """The ``n_bytes`` of every order in every file of ``usable_lines``."""
         return summarize(lines, ["file_id", feed.record_key, *file_columns], n_bytes=f"sum({line_bytes(feed.columns)})")
 
-    def nest(self, lines: DataFrame, weights: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
+    def nest(
+        self, lines: DataFrame, weights: DataFrame, feed: Feed, per_file: bool = False, sift: bool = False
+    ) -> Nested:
         """Documents from ``usable_lines`` and their ``weights`` with ``modified_time``.
 
         The weights decide first which file an order comes from and whether it fits into a row. So
         superseded lines are never cleaned, and an order is collected only once it is known to be small.
+        Where most lines are superseded, ``sift`` drops those by a Bloom filter before they are shuffled.
         """
+        return self._weighed(lines, weights, feed, per_file, sift).build(None)
+
+    def _weighed(self, lines: DataFrame, weights: DataFrame, feed: Feed, per_file: bool, sift: bool) -> Incoming:
         number = feed.record_key
         keys, too_large = ["file_id", number], f"n_bytes > {self.max_array_bytes}"
         key_bytes = f"coalesce(sum(IF({too_large}, octet_length({number}) + 32, 0)), 0)"
-        weights, found = materialize_and_measure(weights, large_key_bytes=key_bytes)
-        chosen = weights if per_file else last_per_key(weights, [number], NEWEST_FILE)
-        header = {**self.header, "unbound": "any_value(unbound)", "modified_time": "any_value(modified_time)"}
+        weights, found = materialize_and_measure(weights, large_key_bytes=key_bytes, n_keys="count(*)")
+        winners = weights if per_file else last_per_key(weights, [number], NEWEST_FILE)
+        lines = (KeyFilter(winners.select(*keys), found["n_keys"])(lines) if sift else lines).drop("modified_time")
 
         def large(orders: DataFrame) -> DataFrame:
             own = orders.where(too_large)
             return F.broadcast(own) if found["large_key_bytes"] <= MAX_BROADCAST_BYTES else own
 
-        lines, parts, streamed = lines.drop("modified_time"), [], None
-        if found["large_key_bytes"]:
-            long = self.read_lines(lookup(lines, large(chosen), keys), feed)
-            documents, streamed = stream_lines(long, keys, self.layout, header)
-            parts, streamed = [documents], streamed.withColumnRenamed(number, "doc_id")
-            lines = lookup(lines, large(weights), keys, "left_anti", "row_no")
-        # One shuffle serves the join and the nesting, and spreads the cleaning of cells evenly over the tasks.
-        short = lines.repartition(*keys).join(chosen, keys)
-        parts.append(nest_lines(self.read_lines(short, feed), keys, self.layout, header))
-        return Nested(self._finish(union_all(parts), feed), streamed)
-
-    def _finish(self, nested: DataFrame, feed: Feed) -> DataFrame:
+        def build(beside: DataFrame | None) -> Nested:
+            chosen, short, parts, streamed = winners, lines, [], None
+            if beside is not None:
+                chosen = winners.join(beside.withColumnRenamed("doc_id", number), number, "left")
+            added = [name for name in chosen.columns if name not in winners.columns]
+            header = {**self.header, **{name: f"any_value({name})" for name in ("unbound", "modified_time", *added)}}
+            if found["large_key_bytes"]:
+                long = self.read_lines(lookup(lines, large(chosen), keys), feed)
+                documents, streamed = stream_lines(long, keys, self.layout, header)
+                parts, streamed = [documents], streamed.withColumnRenamed(number, "doc_id")
+                short = lookup(lines, large(weights), keys, "left_anti", "row_no")
+            # One shuffle serves the join and the nesting, and spreads the cleaning of cells evenly over the tasks.
+            short = short.repartition(*keys).join(chosen, keys)
+            parts.append(nest_lines(self.read_lines(short, feed), keys, self.layout, header))
+            return Nested(self._finish(union_all(parts), feed, added), streamed)
+
+        return Incoming(weights.selectExpr(f"{number} AS doc_id"), found["n_keys"], build)
+
+    def _finish(self, nested: DataFrame, feed: Feed, added: Sequence[str]) -> DataFrame:
         documents = nested.selectExpr("*", f"{feed.record_key} AS doc_id").selectExpr(
             "doc_id",
             *(f"{sql} AS {name}" for name, sql in self.fields.items()),
@@ -204,6 +247,7 @@ class NestedShape:
             "lines",
             self.layout.signature,
             *_origin(self.made_from),
+            *added,
         )
         if self.policy.signature == self.layout.signature:
             return documents
@@ -344,3 +388,9 @@ SHAPES: Mapping[str, Shape] = {
     REPLACEMENTS.name: LOANS,
     CLAIMS.name: LATEST_CLAIMS,
 }
+
+
+def comparing_headers(fields: Sequence[str] = tuple(PURCHASE_ORDERS.fields)) -> Mapping[str, Shape]:
+    """The shapes, with a purchase order also rewritten if one of these unsigned fields would change; by default any."""
+    policy = replace(PURCHASE_ORDERS.policy, also_compared=tuple(fields))
+    return {**SHAPES, PURCHASES.name: replace(PURCHASE_ORDERS, policy=policy)}

@@ -1,32 +1,39 @@
-"""Handing stores on to other tools: whole, as ordinary tables, or change by change, to a mirror."""
+"""Publishing stores as ordinary tables, which other tools can query directly."""
 
 from __future__ import annotations
 
 import re
 import uuid
 from collections.abc import Sequence
-from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedforge.feeds import FEEDS, Feed
+from feedforge.feeds import FEEDS, IDENTIFIERS, Feed
 from feedforge.functions import literal, multiset_fingerprint, row_hashes
 from feedforge.loading.stores import DocumentStore
 from feedforge.operators.conform import compute_once
-from feedforge.operators.grouping import summarize, union_all
+from feedforge.operators.grouping import summarize
 from feedforge.session import concurrently, observed
 from feedforge.sources.filesystem import Folder
 
 # Where a document came from matters to the loader only.
-_PROVENANCE = ("file_id", "row_no")
+PROVENANCE = ("file_id", "row_no")
 _FINGERPRINT = {"n_rows": "count(*)", "content": f"to_json({multiset_fingerprint('_hashes')})"}
-# With these, a reader skips the row groups that lack an id or a plate.
+# With these, a reader skips the row groups that lack an id, a plate, a chassis number or a provisional plate.
 _LOOKUP_OPTIONS = {
-    "parquet.bloom.filter.enabled#doc_id": "true",
-    "parquet.bloom.filter.enabled#imm_norm": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.enabled#doc_id": "true",
+    **{f"parquet.bloom.filter.enabled#{name}_norm": "true" for name in IDENTIFIERS},
 }
+# Has one file per publication, which says where all tables are.
+_PUBLICATIONS = "_publications"
+
+
+def require_settings(**settings: Any) -> None:
+    """Fail early, naming the settings that are empty."""
+    if missing := [name for name, value in settings.items() if not value]:
+        raise ValueError(f"missing settings: {', '.join(missing)}")
 
 
 def existing_store(spark: SparkSession, stores: str, feed: Feed) -> DocumentStore:
@@ -69,20 +76,24 @@ def _point_table_at(table: str, location: str, rows: DataFrame) -> None:
     spark.catalog.createTable(table, location, "parquet", rows.schema)
 
 
+def _last_publication(publications: Folder) -> tuple[int, dict[str, str]]:
+    name = publications.last_name("[0-9]*.json")
+    return (int(name.removesuffix(".json")), publications.read_json(name)) if name else (0, {})
+
+
 def publish_tables(
     spark: SparkSession, stores: str, database: str, folder: str, feeds: Sequence[Feed] = FEEDS
 ) -> dict[str, str]:
     """Publish each store's current documents as ``<database>.<feed>``, and an order feed's lines as ``<feed>_lines``.
 
     Each table is written to a new folder of plain Parquet under ``folder``, read back and compared
-    with its store. Only when all have passed are the names switched over from the last publication.
+    with its store. Only when all have passed do they replace the last publication: all at once
+    for ``published_tables``, and then name by name in the catalog.
 
     Returns:
         Where the files of each table are, for tools that do not share the catalog.
     """
-    settings = {"stores": stores, "database": database, "folder": folder, "feeds": feeds}
-    if missing := [name for name, value in settings.items() if not value]:
-        raise ValueError(f"missing settings: {', '.join(missing)}")
+    require_settings(stores=stores, database=database, folder=folder, feeds=feeds)
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is no database name")
     opened = {feed.name: existing_store(spark, stores, feed) for feed in feeds}
@@ -91,31 +102,25 @@ def publish_tables(
     root, edition = Folder(spark, folder).uri, uuid.uuid4().hex
     locations = {name: f"{root}/{name}/{edition}" for name in readers}
     written = concurrently(
-        spark, lambda name: _write_checked(readers[name]().drop(*_PROVENANCE), locations[name]), readers
+        spark, lambda name: _write_checked(readers[name]().drop(*PROVENANCE), locations[name]), readers
     )
 
+    publications = Folder(spark, f"{root}/{_PUBLICATIONS}")
+    number, earlier = _last_publication(publications)
+    publications.publish_json(f"{number + 1:010}.json", earlier | locations)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(root)}")
     for name, rows in zip(readers, written):
         _point_table_at(f"{database}.{name}", locations[name], rows)
     return locations
 
 
-def changes_since(store: DocumentStore, run_time: datetime) -> DataFrame:
-    """What the runs at or after ``run_time`` did to a store's documents, taken together.
+def published_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables of the newest publication in ``folder``, by name. It needs no catalog, and never mixes two.
 
-    One row per ``doc_id`` that differs in any way, with its ``operation`` (``insert``, ``update`` or
-    ``delete``) and the whole document as it is now, which for a delete is all null.
+    Raises:
+        FileNotFoundError: If nothing was published there.
     """
-    now, then = store.read().drop(*_PROVENANCE), store.before_run(run_time).read()
-    then = union_all([now.limit(0), *([] if then is None else [then])])
-    fields = ", ".join(name for name in now.columns if name != "doc_id")
-    old = then.selectExpr("doc_id", f"struct({fields}) AS old")
-    new = now.selectExpr("doc_id", f"struct({fields}) AS new")
-    operation = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS operation"
-    return old.join(new, "doc_id", "full").where("old IS DISTINCT FROM new").selectExpr("doc_id", operation, "new.*")
-
-
-def apply_changes(mirror: DataFrame, changes: DataFrame) -> DataFrame:
-    """``mirror`` after the rows of ``changes_since``. Applying them twice is the same as once."""
-    untouched = mirror.join(changes, "doc_id", "left_anti")
-    return untouched.unionByName(changes.where("operation <> 'delete'").select(*mirror.columns))
+    _, locations = _last_publication(Folder(spark, f"{folder.rstrip('/')}/{_PUBLICATIONS}"))
+    if not locations:
+        raise FileNotFoundError(f"nothing is published in {folder}")
+    return dict(zip(locations, concurrently(spark, lambda path: spark.read.parquet(path), locations.values())))

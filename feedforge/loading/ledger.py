@@ -52,7 +52,7 @@ class RunLog:
 def catch_up(loader: Loader, run_times: Iterable[datetime]) -> RunLog:
     """Do, oldest first, those of the runs that the log beside the stores does not have yet.
 
-    Their rows are read in one scan and their documents built side by side; only the merges take turns.
+    Their rows are read in one scan and their documents prepared side by side; only the merges take turns.
 
     A store keeps the report of the run that last wrote it. If a job stopped between that write and
     its log entry, the entry is made from the report; running again would count everything as skipped.
@@ -68,8 +68,8 @@ def catch_up(loader: Loader, run_times: Iterable[datetime]) -> RunLog:
     }
     due = {when: Loader(loader.source, loader.folder, feeds, loader.shapes) for when, feeds in missing.items() if feeds}
     opened = dict(zip(due, loader.open_runs(list(due)))) if due else {}
-    built = concurrently(loader.spark, lambda run_time: due[run_time].build_ahead(opened[run_time]), due)
-    for run_time, chosen in zip(due, built):
+    prepared = concurrently(loader.spark, lambda run_time: due[run_time].prepare_ahead(opened[run_time]), due)
+    for run_time, chosen in zip(due, prepared):
         for report in due[run_time].load(chosen, run_time):
             ledger.append(report)
     return ledger

@@ -12,20 +12,23 @@ from pyspark.sql import DataFrame
 
 from feedforge.feeds import FEEDS, Feed
 from feedforge.functions.dates import as_utc
-from feedforge.loading.documents import SHAPES, FlatShape, Shape
+from feedforge.loading.documents import SHAPES, FlatShape, Incoming, Shape
+from feedforge.loading.downstream import require_settings
 from feedforge.loading.reports import LoadReport, report_files
 from feedforge.loading.stores import DocumentStore
+from feedforge.operators import merge
+from feedforge.operators.date_order import as_day_first, date_orders
 from feedforge.operators.grouping import union_all
-from feedforge.operators.merge import ACTION_COUNTS, fold_versions, merge_changes, plan_merge, superseded_ids
+from feedforge.operators.key_filter import KeyFilter
 from feedforge.operators.nest import Nested
 from feedforge.operators.routing import pick_files
-from feedforge.session import concurrently, job_folder, materialize, observed, together
+from feedforge.session import concurrently, job_folder, materialize, materialize_and_measure, observed, together
 from feedforge.sources.exports import Exports, Staged
 from feedforge.sources.store import DELETED, Part
 
 log = logging.getLogger(__name__)
 
-_COUNTS = {**ACTION_COUNTS, "added": "count_if(is_new)"}
+_COUNTS = {**merge.ACTION_COUNTS, "added": "count_if(is_new)"}
 
 
 @dataclass(frozen=True)
@@ -36,19 +39,22 @@ class Chosen:
         picks: One row per feed and folder, or per feed and named file, with a ``status``.
         staged: The files' rows.
         in_turn: Whether files are merged oldest first. Otherwise only a document's newest file counts.
-        built: The incoming documents of the feeds for which they were built ahead.
+        prepared: The incoming documents of the feeds for which they were prepared ahead.
     """
 
     picks: DataFrame
     staged: Staged
     in_turn: bool = False
-    built: Mapping[str, Nested] = field(default_factory=dict)
+    prepared: Mapping[str, Incoming] = field(default_factory=dict)
 
-    def documents(self, feed: Feed, shape: Shape) -> Nested:
+    def incoming(self, feed: Feed, shape: Shape) -> Incoming:
         """A feed's incoming documents; if files count in turn, those of every file."""
-        if feed.name in self.built:
-            return self.built[feed.name]
-        return shape.build(self.staged.rows(feed), feed, per_file=self.in_turn).staged()
+        if feed.name in self.prepared:
+            return self.prepared[feed.name]
+        rows = self.staged.rows(feed)
+        if feed.detect_date_order:
+            rows = as_day_first(rows, feed, date_orders(rows, feed))
+        return shape.prepare(rows, feed, per_file=self.in_turn)
 
 
 class Loader:
@@ -67,9 +73,7 @@ class Loader:
     def __init__(
         self, source: Exports, stores: str, feeds: Sequence[Feed] = FEEDS, shapes: Mapping[str, Shape] = SHAPES
     ) -> None:
-        missing = [name for name, value in (("source", source), ("stores", stores), ("feeds", feeds)) if not value]
-        if missing:
-            raise ValueError(f"missing settings: {', '.join(missing)}")
+        require_settings(source=source, stores=stores, feeds=feeds)
         self.source = source
         self.spark = source.spark
         self.folder = stores.rstrip("/")
@@ -116,10 +120,10 @@ class Loader:
             raise FileNotFoundError(f"there is no file {absent.file_id} to load for feed {absent.feed}")
         return Chosen(picks, staged, in_turn=True)
 
-    def build_ahead(self, chosen: Chosen) -> Chosen:
-        """Shape the opened files into documents. That needs no store, so it need not wait for earlier runs."""
-        built = concurrently(self.spark, lambda feed: chosen.documents(feed, self.shapes[feed.name]), self.feeds)
-        return replace(chosen, built={feed.name: documents for feed, documents in zip(self.feeds, built)})
+    def prepare_ahead(self, chosen: Chosen) -> Chosen:
+        """Do the part of a run that needs no store, and so need not wait for earlier runs."""
+        prepared = concurrently(self.spark, lambda feed: chosen.incoming(feed, self.shapes[feed.name]), self.feeds)
+        return replace(chosen, prepared={feed.name: incoming for feed, incoming in zip(self.feeds, prepared)})
 
     def load(self, chosen: Chosen, run_time: datetime, dry_run: bool = False) -> list[LoadReport]:
         """Merge opened files into the stores, all feeds side by side."""
@@ -145,7 +149,7 @@ class _FeedRun:
         """Write the changes, and commit them together with their report unless there are none."""
         totals, (part, counts) = together(self.store.spark, lambda: self._report_files(details), self._stage_changes)
         report = self._report(details, **totals, **counts)
-        if report.inserted or report.updated or report.purged or not self.store.head.parts:
+        if part:
             self.store.commit(part, report.to_json())
         log.info("loaded: %s", report)
         return report
@@ -159,47 +163,75 @@ class _FeedRun:
 
     def _report_files(self, details: str) -> dict[str, int]:
         totals = report_files(self.feed, self.shape, self.chosen.picks, self.chosen.staged, f"{details}/files")
+        if self.feed.detect_date_order:
+            date_orders(self.chosen.staged.rows(self.feed), self.feed).write.parquet(f"{details}/date_orders")
         if totals["problems"]:
             log.warning("%s: %d picks gave no rows; see %s/files", self.feed.name, totals["problems"], details)
         return totals
 
-    def _incoming(self, survivors: DataFrame | None) -> Nested:
+    def _purge(self) -> DataFrame | None:
+        """The ids of the stored documents that this run purges, if there are any.
+
+        A run that is repeated has purged already, and doing so again would remove more.
+        """
+        repeated = self.store.head.note.get("run_time") == self.run_time.isoformat()
+        if repeated or not (self.store.head.parts and isinstance(self.shape, FlatShape) and self.shape.purge_by):
+            return None
+        superseded = merge.superseded_ids(self.store.read(), "imm_norm", self.shape.purge_by)
+        purged, found = materialize_and_measure(superseded, n_ids="count(*)")
+        return purged if found["n_ids"] else None
+
+    def _survivors(self, keys: DataFrame, n_keys: int, purged: DataFrame | None) -> DataFrame | None:
+        """The stored documents with ``keys`` that outlast the purge, and a few others; None without a store."""
+        if not self.store.head.parts:
+            return None
+        stored = self.store.narrowed(KeyFilter(keys, n_keys)).read()
+        return stored if purged is None else stored.join(purged, "doc_id", "left_anti")
+
+    def _documents(self, incoming: Incoming, survivors: DataFrame | None, beside: DataFrame | None = None) -> Nested:
         """The incoming documents. If files count in turn, each document sums up what its versions would do."""
-        batch = self.chosen.documents(self.feed, self.shape)
+        batch = incoming.build(None if self.chosen.in_turn else beside)
         carriers = batch.carriers
         if self.chosen.in_turn:
-            carriers = fold_versions(survivors, carriers, self.shape.policy)
+            carriers = merge.fold_versions(survivors, carriers, self.shape.policy)
+            carriers = carriers if beside is None else carriers.join(beside, "doc_id", "left")
         return replace(batch, carriers=carriers.drop("modified_time"))
 
-    def _purge(self) -> tuple[DataFrame | None, DataFrame | None]:
-        """The stored documents that outlast this run's purge, and the ids of those that do not, if it purges.
+    def _changed(self, incoming: Incoming, purged: DataFrame | None) -> tuple[Nested, dict[str, int]]:
+        """The incoming documents that are not stored as they are, and how many are ``changed`` and ``skipped``.
 
-        A run that is repeated has purged already, and doing so again would remove more.
+        The store is asked only for the signatures of the incoming keys, and only what differs is staged.
         """
-        stored = self.store.read()
-        repeated = self.store.head.note.get("run_time") == self.run_time.isoformat()
-        if stored is None or repeated or not (isinstance(self.shape, FlatShape) and self.shape.purge_by):
-            return stored, None
-        purged = materialize(superseded_ids(stored, "imm_norm", self.shape.purge_by))
-        return stored.join(purged, "doc_id", "left_anti"), purged
-
-    def _stage_changes(self) -> tuple[Part, dict[str, int]]:
-        """Write the changed documents and the purge in one job, which also counts them."""
-        survivors, purged = self._purge()
-        batch = self._incoming(survivors)
-        changes = merge_changes(survivors, batch.carriers, self.shape.policy, self.run_time)
+        survivors, policy = self._survivors(incoming.keys, incoming.n_keys, purged), self.shape.policy
+        batch = self._documents(incoming, survivors, merge.compared_columns(survivors, policy))
+        marked = merge.mark_skipped(batch.carriers, survivors, policy)
+        marked, counts = observed(marked, changed="count_if(NOT is_skipped)", skipped="count_if(is_skipped)")
+        return replace(batch, carriers=materialize(marked.where("NOT is_skipped").drop("is_skipped"))), counts.get
+
+    def _stage_changes(self) -> tuple[Part | None, dict[str, int]]:
+        """Write the changed documents and the purge in one job, which also counts them; without any, nothing."""
+        purged, incoming = together(self.store.spark, self._purge, lambda: self.chosen.incoming(self.feed, self.shape))
+        if self.store.head.parts:
+            batch, found = self._changed(incoming, purged)
+            if not found["changed"] and purged is None:
+                return None, {**dict.fromkeys([*_COUNTS, "purged"], 0), "skipped": found["skipped"]}
+            stored = self._survivors(batch.carriers.select("doc_id"), found["changed"], purged)
+        else:
+            batch, found, stored = self._documents(incoming, None).staged(), {"skipped": 0}, None
+        changes = merge.merge_changes(stored, batch.documents, self.shape.policy, self.run_time)
         if purged is not None:
             changes = union_all([changes, purged.selectExpr("doc_id", "'purged' AS action", f"true AS {DELETED}")])
         changes, counts = observed(changes, **_COUNTS, purged="count_if(action = 'purged')")
-        written = changes.where("action <> 'skipped'").drop("action", "is_new")
-        return self.store.stage_documents(replace(batch, carriers=written)), counts.get
+        part = self.store.stage_documents(changes.drop("action", "is_new"), batch.lines if batch.has_lines else None)
+        return part, {**counts.get, "skipped": found["skipped"]}
 
     def _plan(self, details: str) -> dict[str, int]:
-        survivors, purged = self._purge()
+        purged, incoming = self._purge(), self.chosen.incoming(self.feed, self.shape)
+        survivors = self._survivors(incoming.keys, incoming.n_keys, purged)
         stored = None if survivors is None else survivors.selectExpr("*", "false AS superseded")
         if purged is not None:
             stored = stored.unionByName(self.store.read().join(purged, "doc_id").selectExpr("*", "true AS superseded"))
-        plan = plan_merge(stored, self._incoming(survivors).documents, self.shape.policy)
+        plan = merge.plan_merge(stored, self._documents(incoming, survivors).documents, self.shape.policy)
         plan, counts = observed(plan, **_COUNTS, purged="count_if(would_purge)")
         plan.drop("is_new").write.parquet(f"{details}/plan")
         return counts.get

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from copy import copy
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from feedforge.functions.dates import as_utc
-from feedforge.operators.nest import Nested
+from feedforge.operators.key_filter import KeyFilter
 from feedforge.operators.skew import salted_lookup
-from feedforge.session import together
+from feedforge.session import materialize_and_measure, together
 from feedforge.sources.store import KeyedStore, Part
 
 # Names the folder under ``lines`` in which a document's lines are.
@@ -25,6 +26,18 @@ class DocumentStore(KeyedStore):
     their document does, and those of a write that was never committed are never seen.
     """
 
+    _key_filter: KeyFilter | None = None
+
+    def narrowed(self, key_filter: KeyFilter) -> DocumentStore:
+        """The store, for reading, with only the documents that pass a filter. The others go in every scan."""
+        fewer = copy(self)
+        fewer._key_filter = key_filter
+        return fewer
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        rows = super()._scan(parts)
+        return self._key_filter(rows) if self._key_filter else rows
+
     def read(self) -> DataFrame | None:
         """The current documents, or None if nothing was ever written."""
         return self._current().drop(_LINES_AT) if self.head.parts else None
@@ -33,22 +46,33 @@ class DocumentStore(KeyedStore):
     def has_lines(self) -> bool:
         return _LINES_AT in self.head.columns
 
-    def lines(self, where: str = "true") -> DataFrame:
-        """``doc_id``, ``line_no`` and the fields of each line of the current documents ``where`` a condition holds."""
-        wanted = self._current().where(where).select("doc_id", _LINES_AT, "n_lines")
-        written = self.spark.read.parquet(f"{self.path}/lines")
-        current = salted_lookup(written, wanted, ["doc_id"], "n_lines", "line_no", "left_semi", [_LINES_AT])
-        return current.drop(_LINES_AT)
-
-    def stage_documents(self, batch: Nested) -> Part:
-        """Write documents and their lines without making them count. ``batch`` is read once for each."""
-        if not batch.has_lines:
-            return self.stage(batch.documents)
-        name, lines = f"w{uuid.uuid4().hex}", batch.lines.select("doc_id", "line_no", "line.*")
+    def lines(self) -> DataFrame:
+        """``doc_id``, ``line_no`` and the fields of each line of the current documents."""
+        return self._lines(self._current().select("doc_id", _LINES_AT, "n_lines")).drop("n_lines")
+
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        """The current lines of some ``orders``, each with the other columns of its order's row and its ``n_lines``."""
+        own = self.narrowed(KeyFilter(orders.select("doc_id")))
+        return own._lines(own._current().select("doc_id", _LINES_AT, "n_lines").join(orders, "doc_id"))
+
+    def _lines(self, orders: DataFrame) -> DataFrame:
+        """Only the folders that ``orders`` name are listed and read."""
+        orders, found = materialize_and_measure(orders, names=f"collect_set({_LINES_AT})")
+        root = f"{self.path}/lines"
+        paths = [f"{root}/{_LINES_AT}={name}" for name in found["names"]] or [root]
+        written = self.spark.read.option("basePath", root).parquet(*paths)
+        near = self._key_filter(written) if self._key_filter else written
+        return salted_lookup(near, orders, ["doc_id"], "n_lines", "line_no", "inner", [_LINES_AT]).drop(_LINES_AT)
+
+    def stage_documents(self, documents: DataFrame, lines: DataFrame | None = None) -> Part:
+        """Write documents and, for orders, their ``Nested.lines``, without making them count."""
+        if lines is None:
+            return self.stage(documents)
+        name, fields = f"w{uuid.uuid4().hex}", lines.select("doc_id", "line_no", "line.*")
         part, _ = together(
             self.spark,
-            lambda: self.stage(batch.documents.selectExpr("*", f"'{name}' AS {_LINES_AT}")),
-            lambda: lines.write.parquet(f"{self.path}/lines/{_LINES_AT}={name}"),
+            lambda: self.stage(documents.selectExpr("*", f"'{name}' AS {_LINES_AT}")),
+            lambda: fields.write.parquet(f"{self.path}/lines/{_LINES_AT}={name}"),
         )
         return part
 
@@ -58,3 +82,13 @@ class DocumentStore(KeyedStore):
         while (ran := earlier.head.note.get("run_time")) and datetime.fromisoformat(ran) >= as_utc(run_time):
             earlier.head = self._commit(earlier.head.version - 1)
         return earlier
+
+    def after_run(self, run_time: datetime) -> DocumentStore:
+        """The store, for reading, as the run at ``run_time`` left it."""
+        return self.before_run(run_time + datetime.resolution)
+
+    def keys_written_since(self, earlier: DocumentStore) -> DataFrame:
+        """Every ``doc_id`` whose document may differ from that in an ``earlier`` state of the store."""
+        newer = [part for part in self.head.parts if part not in earlier.head.parts]
+        dropped = [part for part in earlier.head.parts if part not in self.head.parts]
+        return self._scan([*newer, *dropped]).select("doc_id")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,12 +71,12 @@ def backfill_service_orders(spark: SparkSession, archive: str, output: str | Non
     )
     last_writes = write_table(last_writes, job_folder(spark, "order-writes"))
     winners = versions.join(last_writes.withColumnRenamed("doc_id", "nds_ds"), ["file_id", "nds_ds"], "left_semi")
-    orders = SERVICE_ORDERS.nest(lines, winners, SERVICE, per_file=True).staged()
-    stamped = orders.carriers.drop("absent", "modified_time").join(last_writes, ["file_id", "doc_id"])
+    orders = SERVICE_ORDERS.nest(lines, winners, SERVICE, per_file=True, sift=True).staged()
+    stamped = orders.documents.drop("absent", "modified_time").join(last_writes, ["file_id", "doc_id"])
 
     store = DocumentStore(spark, f"{job_folder(spark, 'stores', output)}/{SERVICE.name}")
     counts = ("n_updated", "n_skipped")
-    store.replace(store.stage_documents(replace(orders, carriers=stamped.drop(*counts))))
+    store.replace(store.stage_documents(stamped.drop(*counts), orders.lines))
     rebuilt = store.read().join(last_writes.select("doc_id", *counts), "doc_id")
     return rebuilt.select("doc_id", "file_id", "vehicle_id", "n_lines", "lines_sig", *merge.STAMPS, *counts)
 

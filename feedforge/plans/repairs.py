@@ -1,4 +1,4 @@
-"""Repairing loaded stores after the rules for reading cells have changed."""
+"""Repairing loaded stores after the rules for reading cells or headers have changed."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from feedforge.feeds import DATE, FEEDS, PURCHASES, Feed
 from feedforge.functions import clean_all, literal, normalize_date
 from feedforge.functions.dates import COMPACT_SPELLING, FRENCH_SPELLINGS, Spelling
 from feedforge.loading import DocumentStore, Loader
-from feedforge.loading.documents import PURCHASE_ORDERS, SHAPES, NestedShape
-from feedforge.operators.grouping import summarize, union_all
+from feedforge.loading.documents import SHAPES, NestedShape, comparing_headers
+from feedforge.loading.loader import Chosen
+from feedforge.operators.grouping import lookup, summarize, union_all
 from feedforge.plans.loads import QUARTERLY_RUNS
 from feedforge.session import job_folder
-from feedforge.sources.exports import RowTables
+from feedforge.sources.exports import RowTables, WorkbookTable
 from feedforge.sources.filesystem import Folder
 
 WIDER_YEARS = (1990, 2035)
@@ -41,6 +42,19 @@ def _rewritten(before: DocumentStore, after: DocumentStore, signature: str) -> D
     return written.join(before.read().selectExpr("doc_id", f"{signature} AS old_sig"), "doc_id", "left")
 
 
+def _repair(loader: Loader, chosen: Chosen, run_time: datetime) -> list[DataFrame]:
+    """Load ``chosen`` into filled stores, leave each feed's counts in ``repair.json``, and give what each wrote."""
+    before = [loader.store(feed) for feed in loader.feeds]
+    reports = loader.load(chosen, run_time)
+    Folder(loader.spark, loader.folder).publish_json("repair.json", [report.to_json() for report in reports])
+
+    def written(feed: Feed, earlier: DocumentStore) -> DataFrame:
+        documents = _rewritten(earlier, loader.store(feed), loader.shapes[feed.name].policy.signature)
+        return documents.selectExpr(f"{literal(feed.name)} AS feed", "*")
+
+    return list(map(written, loader.feeds, before))
+
+
 def recover_stored_dates(
     spark: SparkSession,
     archive: str,
@@ -57,19 +71,38 @@ def recover_stored_dates(
     loader = Loader(RowTables(spark, archive), job_folder(spark, "stores", output))
     (chosen,) = loader.open_runs([run_time])
     loader.load(chosen, run_time)
-    before = [loader.store(feed) for feed in FEEDS]
 
     wider = [replace(feed, years=years, date_spellings=spellings) for feed in FEEDS]
-    dated = replace(PURCHASE_ORDERS.policy, also_compared=tuple(PURCHASES.columns_of(DATE)))
-    shapes = {**SHAPES, PURCHASES.name: replace(PURCHASE_ORDERS, policy=dated)}
-    reports = Loader(loader.source, loader.folder, wider, shapes).load(chosen, run_time)
-    Folder(spark, loader.folder).publish_json("repair.json", [report.to_json() for report in reports])
+    repairer = Loader(loader.source, loader.folder, wider, comparing_headers(PURCHASES.columns_of(DATE)))
 
-    def repaired(usual: Feed, widened: Feed, earlier: DocumentStore) -> DataFrame:
-        written = _rewritten(earlier, loader.store(usual), shapes[usual.name].policy.signature)
+    def counted(usual: Feed, widened: Feed, written: DataFrame) -> DataFrame:
         recovered = _recovered_dates(chosen.staged.rows(usual), usual, widened)
         return written.join(recovered, recovered.columns[:-1], "left").selectExpr(
-            f"{literal(usual.name)} AS feed", "doc_id", "old_sig", "new_sig", "coalesce(n_recovered, 0) AS n_recovered"
+            "feed", "doc_id", "old_sig", "new_sig", "coalesce(n_recovered, 0) AS n_recovered"
         )
 
-    return union_all(map(repaired, FEEDS, wider, before))
+    return union_all(map(counted, FEEDS, wider, _repair(repairer, chosen, run_time)))
+
+
+def recover_drifted_columns(
+    spark: SparkSession, archive: str, run_time: datetime = QUARTERLY_RUNS[-1], output: str | None = None
+) -> DataFrame:
+    """Load seven stores from workbooks, load those again with respelled labels bound too, and list what that rewrote.
+
+    Only documents that change are written; for purchase orders, a change of the unsigned header counts.
+    ``rebound`` names the columns that a document's file gained. The table ``rebound_labels`` gets every
+    pair of a column and a label, and ``repair.json`` each feed's counts.
+    """
+    loader = Loader(WorkbookTable(spark, archive), job_folder(spark, "stores", output))
+    loader.run(run_time)
+
+    wider = [replace(feed, bind_drifted=True) for feed in FEEDS]
+    repairer = Loader(loader.source, loader.folder, wider, comparing_headers())
+    (chosen,) = repairer.open_runs([run_time])
+    files = chosen.staged.files
+    files.selectExpr("feed", "file_id", "inline(rebound)").write.parquet(f"{loader.folder}/rebound_labels")
+
+    columns = ("feed", "doc_id", "file_id", "old_sig", "new_sig")
+    written = union_all(own.select(*columns) for own in _repair(repairer, chosen, run_time))
+    gained = files.selectExpr("feed", "file_id", "rebound.column_name AS rebound")
+    return lookup(written, gained, ["feed", "file_id"]).select(*columns, "rebound")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -11,16 +12,16 @@ import pytest
 from feedforge.catalog import JOBS
 from feedforge.cli import main
 from feedforge.feeds import CONTRACTS
-from feedforge.loading import RunLog
+from feedforge.loading import DocumentStore, RunLog
 from feedforge.plans.loads import archive_loader
 from feedforge.session import shared_folder
 from tests import rules
 from tests.archives import in_file, listed, write_archive
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import ask, assert_rows, rows_of
 from tests.spreadsheets import workbook
 
 
-def exported(folder, table="documents"):
+def exported(folder, table):
     return [json.loads(line) for part in folder.glob(f"{table}/part-*") for line in part.read_bytes().splitlines()]
 
 
@@ -35,7 +36,7 @@ def test_named_file_is_loaded_with_overrides_and_exported(spark, tmp_path, capsy
     assert RunLog(spark, f"{stores}/run_log").read().first().stored == 1
 
     assert main(["export", f"--stores={stores}", "--feed=rl", f"--output={tmp_path}/json"]) == 0
-    (document,) = exported(tmp_path / "json")
+    (document,) = exported(tmp_path / "json", "rl")
     assert (document["_id"], document["imm"]) == ("R1", "12345") and "motif_rl" not in document
 
 
@@ -44,12 +45,34 @@ def test_catch_up_and_export_of_nested_documents_written_since(spark, messy, tmp
     assert main(["load", "--source=rows", f"--input={messy}", *store, "--catch-up", "2025-04-01", "2025-07-02"]) == 0
     assert main(["export", *store, "--since=2025-07-02", f"--output={tmp_path}/json"]) == 0
     last = RunLog(spark, f"{tmp_path}/run_log").read().sort("run_time").tail(1)[0]
-    documents = exported(tmp_path / "json")
+    documents = exported(tmp_path / "json", "cb")
     assert len(documents) == last.inserted + last.updated > 0
-    lines = {document["_id"]: [None] * document["n_lines"] for document in documents}
-    for line in exported(tmp_path / "json", "lines"):
-        lines[line.pop("order_id")][line.pop("line_no")] = line
-    assert all(rules.signature(lines[document["_id"]]) == document["doc_sig"] for document in documents)
+    assert all(rules.signature(document["lines"]) == document["doc_sig"] for document in documents)
+
+    assert main(["changes", *store, "--since=2025-07-02", f"--output={tmp_path}/changes"]) == 0
+    assert main(["mirror", f"--changes={tmp_path}/changes", f"--output={tmp_path}/mirror"]) == 0
+    assert len(pq.read_table(tmp_path / "mirror/lines")) == sum(len(document["lines"]) for document in documents)
+
+
+def test_load_repairs_a_purchase_store_only_if_headers_are_compared(spark, tmp_path):
+    rows = [["N° BC", "Date BC", "Villes"], ["B", "4 mars 2024", "Fès"], ["C", "03/04/2024"], *[["D", "3/25/24"]] * 2]
+    (tmp_path / "a.xlsx").write_bytes(workbook({"Sheet": rows}))
+    load = ["load", f"--stores={tmp_path}/stores", "--feed=cb", f"--file={tmp_path}/a.xlsx", "--header-row=0"]
+    wider = ["--date-spelling=french", "--bind-drifted", "--detect-date-order"]
+    lost = [("B", None, None), ("C", date(2024, 4, 3), None)]
+    repaired = [("B", date(2024, 3, 4), "Fès"), ("C", date(2024, 3, 4), None)]
+    for options, expected in (([], lost), (wider, lost), ([*wider, "--compare-headers"], repaired)):
+        assert main([*load, *options]) == 0
+        stored = DocumentStore(spark, f"{tmp_path}/stores/cb").read()
+        assert_rows(stored.where("doc_id < 'D'").select("doc_id", "date_cb", "city_cb"), expected)
+
+
+def test_statement_runs_on_a_partitioned_copy(spark, messy, tmp_path):
+    statement = "SELECT file_id, row_no, vin_key(clean_text(vin)) AS vin FROM register_rows"
+    assert main(["partition", f"--archive={messy}", "--feed=parc", f"--output={tmp_path}/copy"]) == 0
+    assert main(["sql", statement, f"--archive={tmp_path}/copy", f"--output={tmp_path}/answer"]) == 0
+    expected = ask(messy, "SELECT file_id, row_no, vin_norm FROM parc_typed")
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer"), expected)
 
 
 def test_purged_ids_reach_exports_changes_and_publications(spark, tmp_path, capsys):
@@ -64,9 +87,9 @@ def test_purged_ids_reach_exports_changes_and_publications(spark, tmp_path, caps
     assert main(["load", "--source=rows", f"--input={archive}", *store, *dates, "--run-time=2025-04-01"]) == 0
 
     assert main(["export", *store, "--since=2025-04-01", f"--output={tmp_path}/json"]) == 0
-    assert exported(tmp_path / "json", "deleted") == [{"_id": "purged"}]
+    assert exported(tmp_path / "json", "cp_deleted") == [{"_id": "purged"}]
     assert main(["changes", *store, "--since=2025-04-01", f"--output={tmp_path}/changes"]) == 0
-    changes = pq.read_table(tmp_path / "changes", columns=["doc_id", "operation"])
+    changes = pq.read_table(tmp_path / "changes/documents", columns=["doc_id", "operation"])
     assert_rows(rows_of(changes), [("2", "insert"), ("purged", "delete")])
 
     assert main(["publish", *store, "--database=from_cli", f"--output={tmp_path}/tables"]) == 0
@@ -74,6 +97,8 @@ def test_purged_ids_reach_exports_changes_and_publications(spark, tmp_path, caps
     expected = [("2", "1998-08-04", "2024-03-04"), ("kept", None, None)]
     assert_rows(rows_of(published.select(["doc_id", "date_debut_cp", "date_fin_cp"])), expected)
     assert spark.table("from_cli.cp").count() == 2
+    assert main(["lookup", f"--tables={tmp_path}/tables", "--identifier= 1.", f"--output={tmp_path}/found"]) == 0
+    assert pq.read_table(tmp_path / "found/documents")["doc_id"].to_pylist() == ["kept"]
     assert main(["publish", store[0], "--database=from_cli", f"--output={tmp_path}/tables"]) == 2
 
 
