@@ -1,12 +1,13 @@
 """Structured Streaming jobs that keep tables up to date as exports arrive.
 
 Each ``keep_*`` function takes streams of raw rows, the static listing and a folder for its tables
-and checkpoint. It returns a writer; choose a trigger and start it. Started again on the same
-folder, it carries on where it stopped, losing and repeating nothing.
+and checkpoints. It returns a writer, or two of which the second reads what the first writes; choose
+a trigger and start them. Started again on the same folder, they carry on where they stopped, losing
+and repeating nothing.
 
-Old exports are uploaded at any time and must still count, so there are no watermarks. Where the
-state of a key is one small row, Spark's state store holds it. Where it is a key's whole history,
-that history is a partitioned Parquet table, of which a batch reads only the partitions that it touches.
+Old exports are uploaded at any time and must still count, so there are no watermarks. What a job
+must remember of a key is in Spark's state store, so a batch costs what it touches and not what came
+before it. Only the lines of orders are too large for that; they are logged in a table, file by file.
 
 Each ``stream_*`` function runs such a job until it has caught up with an archive, and returns the table
 that it leaves. Given the same ``output`` again, it takes in just the files that have arrived since.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedforge.feeds import Feed
 from feedforge.operators.routing import accepted_files
 from feedforge.sources.archive import Archive
+from feedforge.sources.filesystem import Folder
 from feedforge.sources.store import AppendTable
 
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -32,7 +36,7 @@ class Inbox:
         location = Archive(archive.spark, self.path or archive.path).location(table)
         # As a pattern, the location may be a folder or a single file.
         pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", location[:-1]) + f"[{location[-1]}]"
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, **_ANY_AGE}
         return archive.spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
@@ -41,9 +45,29 @@ def feed_files(listing: DataFrame, feed: Feed) -> DataFrame:
     return accepted_files(listing, feed).select("file_id", "modified_time")
 
 
-def for_each_batch(rows: DataFrame, folder: str, step: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(
+    rows: DataFrame, folder: str, step: Callable[[DataFrame, int], None], mode: str = "update"
+) -> DataStreamWriter:
     """A writer that hands every batch to ``step``, which must be safe to repeat after a stop."""
-    return rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(step)
+    return rows.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(step)
+
+
+def relay(rows: DataFrame, folder: str, mode: str) -> tuple[DataStreamWriter, DataFrame]:
+    """A writer that leaves each batch of ``rows`` in ``relayed`` exactly once, and the stream of what it leaves.
+
+    Spark cannot keep state by a second key on top of an updating aggregate or a join of streams. A
+    second query on that stream can.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        own, draft, name = Folder(batch.sparkSession, folder), f"drafts/{uuid.uuid4().hex}", f"relayed/{batch_id}"
+        # Even a repeated batch has to be computed, or Spark would not save its state.
+        batch.write.parquet(f"{folder}/{draft}")
+        if not own.has(name):
+            own.rename(draft, name)
+
+    relayed = rows.sparkSession.readStream.schema(rows.schema).options(**_ANY_AGE).parquet(f"{folder}/relayed/*")
+    return for_each_batch(rows, folder, step, mode), relayed
 
 
 def has_batch(table: AppendTable, batch_id: int) -> bool:
@@ -59,10 +83,11 @@ def append_once(rows: DataFrame, path: str, batch_id: int) -> AppendTable:
     return table
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def drain(writers: DataStreamWriter | Sequence[DataStreamWriter]) -> None:
+    """Have each writer in turn process everything that has arrived, then stop."""
+    for writer in writers if isinstance(writers, Sequence) else [writers]:
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

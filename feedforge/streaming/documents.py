@@ -2,57 +2,49 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedforge.feeds import CLAIMS, REPLACEMENTS, SERVICE
+from feedforge.functions import literal
 from feedforge.loading import DocumentStore
 from feedforge.loading.documents import LATEST_CLAIMS, SERVICE_ORDERS
 from feedforge.operators.current import rows_of_files
-from feedforge.operators.grouping import FIRST_ROW, LAST_ROW, NEWEST_FILE, last_per_key, lookup, summarize
+from feedforge.operators.grouping import FIRST_ROW, NEWEST_FILE, last_per_key, lookup, summarize, union_all
 from feedforge.operators.merge import patch_versions
-from feedforge.operators.skew import balanced_lookup
-from feedforge.session import job_folder
+from feedforge.session import job_folder, materialize
 from feedforge.sources.archive import Archive
 from feedforge.sources.store import KeyedStore
 from feedforge.streaming.batches import Inbox, drain, feed_files, for_each_batch
 from feedforge.streaming.history import History
+from feedforge.streaming.state import all_versions
 
 LOAN_FIELDS = ("imm_norm", "date_rl", "date_debut_rl", "date_fin_rl", "nbr_jours_rl", "motif_rl")
 
-_ROW = ("file_id", "row_no")
-_WEEK_SECONDS = 7 * 86400
-_WEEK_OF_FILE = f"floor(unix_seconds(modified_time) / {_WEEK_SECONDS})"
-_AGE = f"struct({', '.join(NEWEST_FILE)})"
-
 
 def keep_service_orders(rows: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``orders`` at each order's document from the newest file that has arrived for it.
 
-    An order's lines may come in several batches, so they are logged in ``lines``, by the week of
-    their file. Each batch rebuilds the orders that it touches, except where it only brings an older
-    file than the stored one.
+    The state holds each order's newest file. An order's lines may come in several batches, so they are
+    logged in ``lines``. A batch reads the log of just its own files, and rebuilds the orders to whose
+    newest file it adds. It never reads the store.
     """
-    files = feed_files(listing, SERVICE)
+    usable = SERVICE_ORDERS.usable_lines(lookup(rows, feed_files(listing, SERVICE), ["file_id"]), SERVICE)
+    newest = summarize(usable, ["nds_ds"], newest=f"max(struct({', '.join(NEWEST_FILE)}))")
+    version = ["file_id", "nds_ds"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        usable = SERVICE_ORDERS.usable_lines(lookup(batch, files, ["file_id"]), SERVICE)
-        log = History(usable, f"{folder}/lines", _ROW, _WEEK_OF_FILE, batch_id)
+        both = materialize(batch)
+        arrived = both.where("newest IS NULL").drop("newest")
+        log = History(arrived, f"{folder}/lines", ["file_id", "row_no"], "file_id", batch_id)
+        homes = both.where("newest IS NOT NULL").select("nds_ds", "newest.*")
+        touched, lines = homes.join(log.new.select(*version).distinct(), version), log.read(log.buckets)
+        weights = SERVICE_ORDERS.weigh(lines, SERVICE).join(touched, version)
+        orders = SERVICE_ORDERS.nest(lines, weights, SERVICE, per_file=True, sift=True).staged()
         store = DocumentStore(batch.sparkSession, f"{folder}/orders")
-        touched = summarize(log.new, ["nds_ds"], age=f"max({_AGE})")
-        if store.head.parts:
-            # Only a stored order from a later file can matter, so the scan skips those from earlier weeks.
-            later = f"modified_time >= timestamp_seconds({min(log.buckets, default=0) * _WEEK_SECONDS}L)"
-            stored = store.read().where(later).selectExpr("nds_ds", f"{_AGE} AS stored_age")
-            touched = touched.join(stored, "nds_ds", "left").where("stored_age IS NULL OR stored_age <= age")
-        lines = log.read(log.buckets)
-        weights = SERVICE_ORDERS.weigh(lines, SERVICE).join(touched.select("nds_ds", "age.*"), ["file_id", "nds_ds"])
-        orders = SERVICE_ORDERS.nest(lines, weights, SERVICE, per_file=True).staged()
-        store.commit(store.stage_documents(replace(orders, carriers=orders.carriers.drop("absent"))))
+        store.commit(store.stage_documents(orders.documents.drop("absent"), orders.lines))
 
-    return for_each_batch(rows, folder, step)
+    return for_each_batch(union_all([usable, newest]), folder, step)
 
 
 def keep_latest_claims(rows: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
@@ -68,30 +60,24 @@ def keep_latest_claims(rows: DataFrame, listing: DataFrame, folder: str) -> Data
     return for_each_batch(latest, folder, lambda changed, _: store.write(changed))
 
 
-def keep_patched_loans(rows: DataFrame, listing: DataFrame, folder: str, n_buckets: int = 32) -> DataStreamWriter:
+def keep_patched_loans(rows: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``loans`` at each field's newest non-null value, so that a late old file only fills holes.
 
-    A later row of the same file replaces a version whole and may uncover an older value again, so
-    all versions are logged in ``versions``, in ``n_buckets`` by a hash of the loan's number. Choose
-    more buckets than a batch has loans, and keep to that number for the life of the folder.
+    A later row of the same file replaces a version whole and may uncover an older value again. So a
+    loan's state is one version for each file that has it.
     """
-    files = feed_files(listing, REPLACEMENTS)
-
-    def last_of_each_file(loans: DataFrame) -> DataFrame:
-        return last_per_key(loans, ["reference_rl", "file_id"], [LAST_ROW])
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        loans = rows_of_files(batch, files, REPLACEMENTS, ["reference_rl", *LOAN_FIELDS])
-        usable = loans.dropna(subset=["reference_rl", "imm_norm"])
-        bucket = f"pmod(xxhash64(reference_rl), {n_buckets})"
-        log = History(last_of_each_file(usable), f"{folder}/versions", _ROW, bucket, batch_id)
-        touched = log.new.select("reference_rl").distinct()
-        logged = balanced_lookup(log.read(log.buckets), touched, ["reference_rl"], "file_id", "left_semi")
-        patched = patch_versions(last_of_each_file(logged), "reference_rl", LOAN_FIELDS)
-        store = KeyedStore(batch.sparkSession, f"{folder}/loans", ["reference_rl"])
-        store.write(patched.selectExpr("reference_rl", "file_id", *LOAN_FIELDS))
-
-    return for_each_batch(rows, folder, step)
+    loans = rows_of_files(rows, feed_files(listing, REPLACEMENTS), REPLACEMENTS, ["reference_rl", *LOAN_FIELDS])
+    version = f"struct(unix_micros(modified_time) AS modified_time, file_id, {', '.join(LOAN_FIELDS)}) AS version"
+    usable = loans.dropna(subset=["reference_rl", "imm_norm"]).selectExpr("reference_rl", "file_id", "row_no", version)
+    held = all_versions(usable.selectExpr("* EXCEPT (version)", "to_json(version) AS version"), "reference_rl")
+    parsed = f"from_json(version, {literal(usable.schema['version'].dataType.simpleString())})"
+    store = KeyedStore(rows.sparkSession, f"{folder}/loans", ["reference_rl"])
+
+    def step(versions: DataFrame, _: int) -> None:
+        patched = patch_versions(versions, "reference_rl", LOAN_FIELDS)
+        store.write(patched.select("reference_rl", "file_id", *LOAN_FIELDS))
+
+    return for_each_batch(held.selectExpr("reference_rl", f"inline(array({parsed}))"), folder, step)
 
 
 def stream_service_orders(

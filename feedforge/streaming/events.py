@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,15 +11,13 @@ from feedforge.feeds import CLAIMS, FLEET, REPLACEMENTS, SERVICE, Feed
 from feedforge.functions import content_signature, record
 from feedforge.operators.conform import as_text
 from feedforge.operators.current import rows_of_files
-from feedforge.operators.grouping import lookup, summarize, union_all
-from feedforge.operators.intervals import number_spells
-from feedforge.operators.skew import balanced_lookup
+from feedforge.operators.grouping import summarize
 from feedforge.plans.rentals import MAX_WAIT_DAYS
-from feedforge.session import job_folder, materialize
+from feedforge.session import job_folder
 from feedforge.sources.archive import Archive
 from feedforge.sources.store import DELETED, AppendTable, KeyedStore
-from feedforge.streaming.batches import Inbox, drain, feed_files, for_each_batch, has_batch
-from feedforge.streaming.history import History, first_day_of, month_of
+from feedforge.streaming.batches import Inbox, drain, feed_files, for_each_batch, has_batch, relay
+from feedforge.streaming.state import changed_visits, thinned
 
 # What makes a billed line the same line.
 LINE_IDENTITY = ("nds_ds", "imm_norm", "date_ds", "code_art", "qte_ds", "mt_ht_ds")
@@ -50,93 +50,65 @@ def keep_new_fleet_lines(rows: DataFrame, listing: DataFrame, folder: str) -> Da
     return for_each_batch(seen, folder, step)
 
 
-def _touched_visits(days: DataFrame, visits: DataFrame | None) -> DataFrame:
-    """The visits that new days of work start, extend or join, each with the first days that it ``absorbs``."""
-    periods = days.selectExpr("imm_norm", "date_ds AS first_day", "date_ds AS last_day", "true AS is_new")
-    if visits is not None:
-        known = lookup(visits, days.select("imm_norm").distinct(), ["imm_norm"], "left_semi")
-        periods = periods.union(known.selectExpr("imm_norm", "first_day", "last_day", "false AS is_new"))
-    starts = summarize(periods, VISIT_KEY, last_day="max(last_day)", is_new="max(is_new)", is_known="NOT min(is_new)")
-    spells = summarize(
-        number_spells(starts, "imm_norm", "first_day", "last_day", VISIT_GAP_DAYS),
-        ["imm_norm", "spell"],
-        first_day="min(first_day)",
-        last_day="max(last_day)",
-        absorbs="collect_list(IF(is_known, first_day, NULL))",
-        is_touched="max(is_new)",
-    )
-    return spells.where("is_touched").drop("spell", "is_touched")
+def _first_sightings(rows: DataFrame, listing: DataFrame, feed: Feed, day: str) -> DataFrame:
+    """Each plate, record number and day that a feed's rows have together, in the batch that first brings it."""
+    columns = ["imm_norm", feed.record_key, day]
+    sightings = rows_of_files(rows, feed_files(listing, feed), feed, columns).select(*columns).dropna()
+    return thinned(sightings, columns).dropDuplicates()
+
+
+def _keep(rows: DataFrame, path: str, key: Sequence[str]) -> DataStreamWriter:
+    store = KeyedStore(rows.sparkSession, path, key)
+    return for_each_batch(rows, path, lambda changed, _: store.write(changed))
+
+
+def _link_changes(work: DataFrame) -> DataFrame:
+    """How a batch changes the links from each day of work on an order back to its day before, if it has one."""
+    seen = "sort_array(collect_list(struct(unix_date(date_ds) AS day, batch_time)))"
+    stamped = work.selectExpr("*", "current_timestamp() AS batch_time")
+    orders = summarize(stamped, ["imm_norm", "nds_ds"], seen=seen, latest="max(batch_time)")
 
+    def links(days: str) -> str:
+        link = record({"day": "day", "day_before": f"coalesce(get({days}, n - 1), unix_date(DATE'0001-01-01'))"})
+        return f"transform({days}, (day, n) -> {link})"
 
-def keep_workshop_visits(rows: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep ``visits`` up to date, recounting from the log ``work`` only those that a batch touches.
+    known = "filter(seen, own -> own.batch_time < latest).day"
+    linked = orders.selectExpr("imm_norm", f"{links('seen.day')} AS now", f"{links(known)} AS before")
+    gained_and_lost = "stack(2, 1L, array_except(now, before), -1L, array_except(before, now)) AS (n_orders, links)"
+    return linked.selectExpr("imm_norm", gained_and_lost).selectExpr("imm_norm", "inline(links)", "n_orders")
 
-    The log is kept by month. A late row can join two visits, so a batch also removes some.
+
+def keep_workshop_visits(rows: DataFrame, listing: DataFrame, folder: str) -> list[DataStreamWriter]:
+    """Keep ``visits`` up to date. A late row can join two visits, so a batch also removes some.
+
+    The first query keeps each order's days of work. The second keeps for each plate only how many
+    orders go from one day on to another, which is enough to count a visit's distinct orders exactly.
     """
-    files, columns = feed_files(listing, SERVICE), ["imm_norm", "date_ds", "nds_ds"]
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        work = rows_of_files(batch, files, SERVICE, columns).select(*columns).dropna()
-        log = History(work, f"{folder}/work", columns, month_of("date_ds"), batch_id)
-        store = KeyedStore(batch.sparkSession, f"{folder}/visits", VISIT_KEY)
-        known = store.read()
-        if known is not None:
-            # Visits that ended before the batch's first month are skipped by the scan.
-            known = known.where(f"last_day >= date_sub({first_day_of(min(log.buckets, default=0))}, {VISIT_GAP_DAYS})")
-        touched = materialize(_touched_visits(log.new, known))
-        days = touched.selectExpr(*VISIT_KEY, "last_day", "explode(sequence(first_day, last_day)) AS date_ds")
-        months = [month for (month,) in days.selectExpr(month_of("date_ds")).distinct().collect()]
-        during = balanced_lookup(log.read(months), days, ["imm_norm", "date_ds"], "nds_ds")
-        visits = summarize(during, [*VISIT_KEY, "last_day"], n_orders="count(DISTINCT nds_ds)")
-        absorbed = touched.selectExpr("imm_norm", "explode(absorbs) AS first_day", f"true AS {DELETED}")
-        store.write(union_all([visits, absorbed]))
-
-    return for_each_batch(rows, folder, step)
+    first, links = relay(_link_changes(_first_sightings(rows, listing, SERVICE, "date_ds")), folder, "update")
+    days = (f"date_from_unix_date({name}) AS {name}" for name in ("first_day", "last_day"))
+    visits = changed_visits(links, "imm_norm", VISIT_GAP_DAYS).selectExpr(
+        "imm_norm", *days, "n_orders", f"is_gone AS {DELETED}"
+    )
+    return [first, _keep(visits, f"{folder}/visits", VISIT_KEY)]
 
 
 def keep_claim_loan_pairs(
-    claims: DataFrame, loans: DataFrame, listing: DataFrame, folder: str, n_buckets: int = 32
-) -> DataStreamWriter:
+    claims: DataFrame, loans: DataFrame, listing: DataFrame, folder: str
+) -> list[DataStreamWriter]:
     """Keep ``pairs`` of an accident and a loan for the same plate that starts soon after it.
 
-    Each new row looks up the other side's rows on the days that would match, so only pairs that do
-    match are formed, in the batch that brings their second half. Rows are logged by month in
-    ``sightings``, and the waits found so far in ``waits``, in a fixed number of buckets by claim.
+    The first query joins the two streams by plate and day, with a claim standing on every day that it
+    would match. So only pairs that do match are formed, in the batch that brings their second half.
+    The second keeps each pair's shortest wait.
     """
-
-    def sightings(rows: DataFrame, feed: Feed, day: str) -> DataFrame:
-        number = feed.record_key
-        read = rows_of_files(rows, feed_files(listing, feed), feed, ["imm_norm", day, number])
-        return read.selectExpr(f"{feed is CLAIMS} AS is_claim", "imm_norm", f"{day} AS day", f"{number} AS number")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        log = History(batch, f"{folder}/sightings", batch.columns, month_of("day"), batch_id)
-        waits = log.new.selectExpr("*", f"explode(sequence(0, {MAX_WAIT_DAYS})) AS wait_days")
-        wanted = waits.selectExpr(
-            "NOT is_claim AS is_claim",
-            "imm_norm",
-            "date_add(day, IF(is_claim, wait_days, -wait_days)) AS day",
-            "number AS partner",
-            "wait_days",
-        )
-        reach = range(-(MAX_WAIT_DAYS // 28) - 1, MAX_WAIT_DAYS // 28 + 2)
-        nearby = log.read(month + step for month in log.buckets for step in reach)
-        matches = balanced_lookup(nearby, wanted, ["is_claim", "imm_norm", "day"], "number").selectExpr(
-            "imm_norm",
-            "IF(is_claim, number, partner) AS ref_sin",
-            "IF(is_claim, partner, number) AS reference_rl",
-            "wait_days",
-        )
-        shortest = summarize(matches, PAIR_KEY, wait_days="min(wait_days)")
-        found = History(
-            shortest, f"{folder}/waits", shortest.columns, f"pmod(xxhash64(ref_sin), {n_buckets})", batch_id
-        )
-        all_waits = found.read(found.buckets).join(found.new, list(PAIR_KEY), "left_semi")
-        store = KeyedStore(batch.sparkSession, f"{folder}/pairs", PAIR_KEY)
-        store.write(summarize(all_waits, PAIR_KEY, wait_days="min(wait_days)"))
-
-    both = sightings(claims, CLAIMS, "date_sin").union(sightings(loans, REPLACEMENTS, "date_debut_rl"))
-    return for_each_batch(both.dropna(), folder, step)
+    accidents = _first_sightings(claims, listing, CLAIMS, "date_sin")
+    waiting = accidents.selectExpr("*", f"explode(sequence(0, {MAX_WAIT_DAYS})) AS wait_days").selectExpr(
+        "imm_norm", "ref_sin", "wait_days", "date_add(date_sin, wait_days) AS date_debut_rl"
+    )
+    starts = _first_sightings(loans, listing, REPLACEMENTS, "date_debut_rl")
+    joined = waiting.join(starts, ["imm_norm", "date_debut_rl"])
+    first, matches = relay(joined.select(*PAIR_KEY, "wait_days"), folder, "append")
+    return [first, _keep(summarize(matches, PAIR_KEY, wait_days="min(wait_days)"), f"{folder}/pairs", PAIR_KEY)]
 
 
 def stream_new_fleet_lines(

@@ -13,16 +13,6 @@ from feedforge.sources.filesystem import Folder
 _ROWS_PER_FILE = 1_000_000
 
 
-def month_of(day: str) -> str:
-    """A date's month as a number that goes up by one from each month to the next."""
-    return f"12 * year({day}) + month({day})"
-
-
-def first_day_of(month: int) -> str:
-    """The reverse of ``month_of``."""
-    return f"make_date({(month - 1) // 12}, {(month - 1) % 12 + 1}, 1)"
-
-
 class History:
     """A plain Parquet table without repeats, partitioned by ``bucket``, to which one batch is added.
 
@@ -43,7 +33,7 @@ class History:
 
     def __init__(self, rows: DataFrame, path: str, key: Sequence[str], bucket: str, batch_id: int) -> None:
         self._folder, self._columns, key = Folder(rows.sparkSession, path), rows.columns, list(key)
-        placed = rows.dropDuplicates(key).selectExpr("*", f"{batch_id}L AS batch_id", f"int({bucket}) AS bucket")
+        placed = rows.dropDuplicates(key).selectExpr("*", f"{batch_id}L AS batch_id", f"bigint({bucket}) AS bucket")
         self._arrived, found = materialize_and_measure(placed, buckets="collect_set(bucket)", n_rows="count(*)")
         self.buckets: list[int] = sorted(found["buckets"])
 

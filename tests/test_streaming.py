@@ -13,8 +13,9 @@ from feedforge.sources.store import AppendTable, KeyedStore
 from feedforge.streaming import arrivals, documents, events
 from feedforge.streaming.batches import drain
 from feedforge.streaming.history import History
-from tests.archives import SCHEMAS, listed, write_rows
+from tests.archives import SCHEMAS, in_file, listed, write_rows
 from tests.comparing import assert_rows
+from tests.metering import metered
 from tests.spreadsheets import workbook
 
 OLD, NEW, TRASHED = 7, 3, 9
@@ -189,24 +190,28 @@ def test_history_has_no_repeats_and_reads_only_the_buckets_asked_for(spark, tmp_
     assert all("/bucket=3/" in path for path in touched.inputFiles())
 
 
-def test_batch_of_one_month_reads_no_other_month_of_the_log(drill, monkeypatch):
-    def work(month, day):
-        return {
-            "file_id": OLD, "row_no": 40 * month + day, "imm": "1", "nds_ds": str(day), "date_ds": f"{day}/{month}/2024"
-        }
-
-    writer = events.keep_workshop_visits(drill.stream("service_lines"), drill.listing, drill.folder)
-    drill.deliver(writer, "service_lines", *(work(month, 10) for month in range(1, 13)))
-    scan, read = History._scan, set()
-
-    def watched(history, buckets):
-        rows = scan(history, buckets)
-        read.update(path.split("/")[-2] for path in rows.inputFiles())
-        return rows
-
-    monkeypatch.setattr(History, "_scan", watched)
-    drill.deliver(writer, "service_lines", work(3, 12))
-    assert read == {f"bucket={12 * 2024 + 3}"}
-    assert_rows(
-        drill.table("visits", events.VISIT_KEY).where("n_orders > 1"), [("1", date(2024, 3, 10), date(2024, 3, 12), 2)]
-    )
+def _record(number, batch):
+    day = f"{1 + (number + batch) % 28}/3/2024"
+    names = dict.fromkeys(("imm", "nds_ds", "reference_rl", "ref_sin"), str(number))
+    return {**names, **dict.fromkeys(("date_ds", "date_debut_rl", "date_sin"), day)}
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (documents.stream_service_orders, ["service_lines"]),
+        (documents.stream_patch_replacements, ["replacement_rows"]),
+        (events.stream_workshop_visits, ["service_lines"]),
+        (events.stream_claim_loan_pairs, ["claim_rows", "replacement_rows"]),
+    ],
+)
+def test_small_late_batch_reads_none_of_a_large_history(spark, tmp_path, job, tables):
+    archive, files = tmp_path / "archive", [listed(n, EVERY_FEED, f"2025-01-0{4 - n}") for n in range(2)]
+    write_rows(archive / "export_files.parquet", "export_files", files)
+    for batch, numbers in enumerate([range(1500), range(1495, 1505)]):
+        for table in tables:
+            rows = in_file(batch, *(_record(number, batch) for number in numbers))
+            write_rows(archive / f"{table}.parquet/{batch}.parquet", table, rows)
+        with metered(spark, tmp_path / f"events-{batch}") as n_rows:
+            result = job(spark, str(archive), f"{tmp_path}/job")
+    assert 10 <= n_rows["read"] < 300 and result.select(result.columns[0]).distinct().count() == 1505
