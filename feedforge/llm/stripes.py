@@ -5,13 +5,16 @@ after one shuffle the stripes of a prefix are added up entry by entry.
 
 There is one pass per length of prefix. A phrase is frequent only if it is so without its first word
 and without its last, so each pass is told by a Bloom filter what the one before found. Next words
-that fail this test are counted together, which keeps the stripes small and their totals exact.
+that fail this test are counted with the ends of pieces, which keeps stripes small and their totals exact.
+Within a pass the prefixes take turns, so that only a share of all stripes is on disk at any time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +22,61 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.llm.arrays import Words, gathered, hashes_of, numbered, owners, scramble
+from feedforge.llm import varbyte
+from feedforge.llm.arrays import hashes_of, joined, numbered, owners, pack, row_sums, scramble, unpack
 from feedforge.llm.bloom import MAX_FILTER_BYTES, build_bloom_filter, might_contain
+from feedforge.llm.coded_text import END, Chunk, chunks_in, code_texts, word_hashes
 from feedforge.llm.frames import releasing_shuffles, share, stage, text_function
 from feedforge.operators.grouping import union_all
 from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How much text a task counts before it hands its stripes to the shuffle.
-COMBINED_BYTES = 8 << 20
 # A prefix's stripe is cut by next word into one part for every so many of its occurrences.
 OCCURRENCES_PER_PART = 5_000
 # The commonest prefixes are sent to every task for that, at 16 bytes each. Any other is too rare to matter.
 MAX_CUT_PREFIXES = 1_000_000
+# How many turns a pass takes if a frequent prefix begins at every word. Fewer occurrences take fewer.
+MAX_TURNS = 4
 
-# No phrase reaches across one of these.
-_ENDS_PIECE = bytes(byte in b".,;:!?\n\x0b\x0c\r" for byte in range(256))
-_IN_WORD = bytes(not ends and byte not in b" \t" for byte, ends in enumerate(_ENDS_PIECE))
-# The entry for the end of a piece, and for all next words that cannot make a frequent phrase.
-_REST = ""
-_STRIPE = "route BIGINT, lang STRING, prefix STRING, following MAP<STRING, BIGINT>"
+# A stripe in the shuffle: its prefix, part and language between tabs, its words between spaces, and their counts.
+_STRIPE = "key STRING, words STRING, counts BINARY"
+_SUMMARY = "key STRING, total BIGINT, extensions MAP<STRING, BIGINT>"
+
+
+@dataclass(frozen=True)
+class _Stripes:
+    """The entries of stripe ``n`` are the ``words`` and ``counts`` from ``bounds[n]`` up to ``bounds[n + 1]``."""
+
+    keys: pa.StringArray
+    bounds: np.ndarray
+    words: pa.StringArray
+    counts: np.ndarray
+
+    @classmethod
+    def added_up(cls, rows: pa.RecordBatch) -> _Stripes:
+        """One stripe for each run of ``rows`` with the same key."""
+        keys, lists = pc.run_end_encode(rows["key"]), pc.split_pattern(rows["words"], " ")
+        words, counts = lists.flatten().dictionary_encode(), varbyte.decode(unpack(rows["counts"])[0])[0]
+        bounds = lists.offsets.to_numpy()[np.append(0, keys.run_ends)]
+        cells = owners(bounds) * len(words.dictionary) + words.indices.to_numpy()
+        order = np.argsort(cells, kind="stable")
+        firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        sums = np.add.reduceat(counts[order], firsts)
+        return cls(keys.values, np.searchsorted(firsts, bounds), lists.flatten().take(order[firsts]), sums)
+
+    def as_rows(self, first: int = 0) -> pa.RecordBatch:
+        start, bounds = self.bounds[first], self.bounds[first:] - self.bounds[first]
+        data, byte_bounds = varbyte.encode(self.counts[start:])
+        entries = {"words": joined(self.words[start:], bounds), "counts": pack(data, byte_bounds[bounds])}
+        return pa.record_batch({"key": self.keys[first:], **entries})
+
+    def summaries(self, min_count: int) -> pa.RecordBatch:
+        frequent = np.flatnonzero((self.counts >= min_count) & (pc.binary_length(self.words).to_numpy() > 0))
+        bounds = np.searchsorted(frequent, self.bounds).astype(np.int32)
+        extensions = pa.MapArray.from_arrays(bounds, self.words.take(frequent), self.counts[frequent])
+        totals = row_sums(self.counts, self.bounds)
+        return pa.record_batch({"key": self.keys, "total": totals, "extensions": extensions})
 
 
 @dataclass(frozen=True)
@@ -51,110 +88,85 @@ class _Prefixes:
         frequent: A Bloom filter of their hashes, or None for the empty prefix.
         cut_hashes: The hashes of the commonest, in ascending order.
         n_parts: How many parts each of those has, and last, how many any other prefix has.
+        n_turns: Into how many turns they are dealt by their first word.
     """
 
     n_words: int
     frequent: np.ndarray | None
     cut_hashes: np.ndarray
     n_parts: np.ndarray
-
-    def parts_of(self, hashes: np.ndarray) -> np.ndarray:
+    n_turns: int = 1
+
+    def _begin_at(self, chunk: Chunk, at: np.ndarray) -> np.ndarray:
+        """For each position, whether one of the prefixes may begin there."""
+        words = [chunk.codes.take(at + n, mode="clip") for n in range(self.n_words)]
+        passes = might_contain(self.frequent, _chained(chunk.hashes[codes] for codes in words))
+        return reduce(np.logical_and, (codes != END for codes in words), passes)
+
+    def _occurrences(self, chunk: Chunk, turn: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The codes of the first, second and further words of each occurrence of a prefix, and of its next word."""
+        has_turn = chunk.hashes % self.n_turns == turn
+        has_turn[END] = False
+        at = np.flatnonzero(has_turn[chunk.codes])
+        if self.frequent is None:
+            return [], chunk.codes[at]
+        at = at[self._begin_at(chunk, at)]
+        following = np.where(self._begin_at(chunk, at + 1), chunk.codes[at + self.n_words], END)
+        return [chunk.codes[at + n] for n in range(self.n_words)], following
+
+    def count(self, chunk: Chunk, turn: int) -> _Stripes:
+        """A chunk's stripes. Hashes only filter, deal and cut them; words are told apart by their spelling."""
+        words, following = self._occurrences(chunk, turn)
+        prefix, examples = numbered(*words or [chunk.lang_nos[following]])
+        cells, counts = np.unique(prefix * len(chunk.hashes) + following, return_counts=True)
+        langs = chunk.langs.take(chunk.lang_nos[[*words, following][0][examples]])
+        words = [codes[examples] for codes in words] or [np.full(len(examples), END)]
+        prefix, following = np.divmod(cells, len(chunk.hashes))
+
+        hashes = _chained(chunk.hashes[codes] for codes in words)
         at = np.searchsorted(self.cut_hashes, hashes)
-        return self.n_parts[np.where(np.append(self.cut_hashes, np.uint64(0))[at] == hashes, at, -1)]
+        n_parts = self.n_parts[np.where(np.append(self.cut_hashes, np.uint64(0))[at] == hashes, at, -1)]
+        # A part is a range of hashes, and so of codes. That leaves its entries side by side.
+        part = chunk.hashes[following] * n_parts[prefix] >> 32
+        firsts = np.flatnonzero(np.diff(prefix << 32 | part.view(np.int64), prepend=-1))
+        spelled = pc.binary_join_element_wise(*(chunk.spellings.take(codes[prefix[firsts]]) for codes in words), " ")
+        fields = spelled, pc.cast(part[firsts], pa.string()), langs.take(prefix[firsts])
+        keys = pc.binary_join_element_wise(*fields, "\t")
+        return _Stripes(keys, np.append(firsts, len(cells)), chunk.spellings.take(following), counts)
 
 
-def _chained(lang_hashes: np.ndarray, word_hashes: Iterable[np.ndarray]) -> np.ndarray:
-    """The hashes of phrases, from those of their language and of their first, second and further words."""
-    for hashes in word_hashes:
-        lang_hashes = scramble(scramble(lang_hashes) + hashes)
-    return lang_hashes
+def _chained(hashes: Iterable[np.ndarray]) -> np.ndarray:
+    """The hashes of phrases, from those of their first, second and further words."""
+    return reduce(lambda so_far, own: scramble(so_far + own), hashes, np.uint64(0))
 
 
 def _phrase_hashes(phrases: pa.Array, langs: pa.Array) -> pa.Array:
-    words = hashes_of(pc.split_pattern(phrases, " ").flatten()).reshape(len(phrases), -1)
-    return pa.array(_chained(hashes_of(langs), words.T).view(np.int64))
-
-
-def _words_left(words: Words) -> np.ndarray:
-    """For each word, how many there are from it to the end of its piece."""
-    opens = np.append(~words.continuing(), True)
-    marks = np.flatnonzero(np.frombuffer(words.data.tobytes().translate(_ENDS_PIECE), bool))
-    opens[np.searchsorted(words.starts, marks)] = True
-    pieces = np.flatnonzero(opens)
-    return np.repeat(pieces[1:], np.diff(pieces)) - np.arange(len(words.codes))
-
-
-def _counters(stripes: np.ndarray, codes: np.ndarray, counts: np.ndarray, vocabulary: pa.Array) -> pa.MapArray:
-    """One map per stripe number, with the sum of the ``counts`` of each word."""
-    cells = stripes * len(vocabulary) + codes
-    order = np.argsort(cells)
-    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-    entries = order[firsts]
-    bounds = np.searchsorted(stripes[entries], np.arange(stripes.max(initial=-1) + 2)).astype(np.int32)
-    return pa.MapArray.from_arrays(bounds, vocabulary.take(codes[entries]), np.add.reduceat(counts[order], firsts))
-
-
-def _count(texts: pa.RecordBatch, prefixes: _Prefixes) -> pa.RecordBatch:
-    """The stripes of some texts. Hashes only filter and route; words are told apart by their spelling."""
-    words, langs, length = Words.of(texts["text"], _IN_WORD), texts["lang"].dictionary_encode(), prefixes.n_words
-    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_REST])])
-    lang, spelling, left = langs.indices.to_numpy()[owners(words.bounds)], hashes_of(vocabulary), _words_left(words)
-
-    at = np.flatnonzero(left >= length)
-    hashes = _chained(hashes_of(langs.dictionary)[lang[at]], (spelling[words.codes[at + n]] for n in range(length)))
-    goes_on = left[at] > length
-    if prefixes.frequent is not None:
-        passes = might_contain(prefixes.frequent, hashes)
-        at, hashes, goes_on = at[passes], hashes[passes], (goes_on & np.roll(passes, -1))[passes]
-    following = np.where(goes_on, words.codes.take(at + length, mode="clip"), len(words.vocabulary))
-
-    prefix, examples = numbered(lang[at], *(words.codes[at + n] for n in range(length)))
-    part = spelling[following] % prefixes.parts_of(hashes[examples])[prefix]
-    stripe, examples = numbered(prefix, part.astype(np.int64))
-    spelled = [vocabulary.take(words.codes[at[examples] + n]) for n in range(length)] or [pa.repeat("", len(examples))]
-    return pa.record_batch(
-        {
-            "route": scramble(hashes[examples] + part[examples]).view(np.int64),
-            "lang": langs.dictionary.take(lang[at[examples]]),
-            "prefix": pc.binary_join_element_wise(*spelled, " "),
-            "following": _counters(stripe, following, np.ones(len(at), np.int64), vocabulary),
-        }
-    )
-
-
-def _added_up(stripes: pa.RecordBatch) -> pa.RecordBatch:
-    keys, counters = stripes.drop_columns("following"), stripes["following"]
-    stripe, examples = numbered(*(key.dictionary_encode().indices.to_numpy() for key in keys.columns))
-    words, of_entry = counters.keys.dictionary_encode(), stripe[owners(counters.offsets.to_numpy())]
-    sums = _counters(of_entry, words.indices.to_numpy(), counters.items.to_numpy(), words.dictionary)
-    return keys.take(examples).append_column("following", sums).cast(stripes.schema)
-
-
-def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up stripes that come sorted by ``route``. Only the last route's sum is held from one batch to the next."""
-    held = []
-    for batch in batches:
-        merged = _added_up(pa.concat_batches([*held, batch]))
-        is_open = pc.equal(merged["route"], batch["route"][-1])
-        held = [merged.filter(is_open)]
-        yield merged.filter(pc.invert(is_open))
-    yield from held
-
-
-def _one_pass(texts: DataFrame, prefixes: _Prefixes, min_count: int) -> DataFrame:
-    wanted = share(texts.sparkSession, prefixes)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_count(batch, wanted()) for batch in gathered(batches, "text", COMBINED_BYTES))
-
-    counted = texts.mapInArrow(count, _STRIPE)
-    merged = counted.repartition("route").sortWithinPartitions("route").mapInArrow(_merge, _STRIPE)
-    return merged.selectExpr(
-        "lang",
-        "prefix",
-        "aggregate(map_values(following), 0L, (total, n) -> total + n) AS total",
-        f"map_filter(following, (word, n) -> n >= {min_count} AND word <> '{_REST}') AS extensions",
-    )
+    spellings = hashes_of(pc.split_pattern(phrases, " ").flatten()).reshape(len(phrases), -1)
+    return pa.array(_chained(word_hashes(hashes_of(langs), spellings.T)).view(np.int64))
+
+
+def _one_pass(chunks: DataFrame, prefixes: _Prefixes, min_count: int) -> DataFrame:
+    """The merged stripes of all turns, each staged before the next begins."""
+    wanted = share(chunks.sparkSession, prefixes)
+
+    def count(turn: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (wanted().count(chunk, turn).as_rows() for chunk in chunks_in(batches))
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by key, so only the sum of the last key is held from one batch to the next."""
+        held = []
+        for batch in batches:
+            merged = _Stripes.added_up(pa.concat_batches([*held, batch]))
+            held = [merged.as_rows(len(merged.keys) - 1)]
+            yield merged.summaries(min_count)[:-1]
+        yield from (_Stripes.added_up(rows).summaries(min_count) for rows in held)
+
+    def take(turn: int) -> DataFrame:
+        by_key = chunks.mapInArrow(partial(count, turn), _STRIPE).repartition("key").sortWithinPartitions("key")
+        named = (r"split(key, '\t', 3)[2] AS lang", r"substring_index(key, '\t', 1) AS prefix")
+        return stage(by_key.mapInArrow(merge, _SUMMARY).selectExpr(*named, "total", "extensions"), "stripes")
+
+    return union_all(map(take, range(prefixes.n_turns)))
 
 
 def frequent_phrases(stripes: DataFrame) -> DataFrame:
@@ -163,14 +175,15 @@ def frequent_phrases(stripes: DataFrame) -> DataFrame:
     return entries.selectExpr("lang", "prefix", "concat_ws(' ', nullif(prefix, ''), word) AS phrase", "a")
 
 
-def _next_prefixes(stripes: DataFrame, n_words: int, max_filter_bytes: int) -> _Prefixes:
+def _next_prefixes(stripes: DataFrame, n_words: int, corpus_words: int, max_filter_bytes: int) -> _Prefixes:
     phrases, hashed = frequent_phrases(stripes), text_function(lambda: _phrase_hashes, "BIGINT")("phrase", "lang")
     commonest = phrases.where(f"a > {OCCURRENCES_PER_PART}").orderBy(F.desc("a")).limit(MAX_CUT_PREFIXES)
     hashes, counts = (column.to_numpy().view(np.uint64) for column in commonest.select(hashed, "a").toArrow().columns)
     order = np.argsort(hashes)
     frequent = build_bloom_filter(phrases.select(hashed), max_bytes=max_filter_bytes)
     n_parts = np.append(counts[order] // OCCURRENCES_PER_PART + 1, np.uint64(1))
-    return _Prefixes(n_words, frequent, hashes[order], n_parts)
+    n_turns = math.ceil(MAX_TURNS * phrases.selectExpr("sum(a)").first()[0] / corpus_words)
+    return _Prefixes(n_words, frequent, hashes[order], n_parts, n_turns)
 
 
 def count_stripes(
@@ -188,12 +201,12 @@ def count_stripes(
         One row per part of a stripe: ``lang``, ``prefix``, the ``total`` of its entries, and the frequent
         ones among them as ``extensions``. The totals of a prefix's parts add up to its count.
     """
-    spark, passes = texts.sparkSession, []
-    word_parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prefixes = _Prefixes(0, None, np.empty(0, np.uint64), np.array([word_parts], np.uint64))
+    spark, chunks = texts.sparkSession, code_texts(texts)
+    word_parts = np.array([8 * int(spark.conf.get("spark.sql.shuffle.partitions"))], np.uint64)
     with releasing_shuffles(spark):
-        for n_words in range(max_words):
-            if passes:
-                prefixes = _next_prefixes(passes[-1], n_words, max_filter_bytes)
-            passes.append(stage(_one_pass(texts, prefixes, min_count), "stripes"))
+        passes = [_one_pass(chunks, _Prefixes(0, None, np.empty(0, np.uint64), word_parts), min_count)]
+        corpus_words = passes[0].selectExpr("sum(total)").first()[0]
+        while len(passes) < max_words and not frequent_phrases(passes[-1]).isEmpty():
+            prefixes = _next_prefixes(passes[-1], len(passes), corpus_words, max_filter_bytes)
+            passes.append(_one_pass(chunks, prefixes, min_count))
     return union_all(passes)

@@ -67,7 +67,7 @@ def test_result_is_that_of_counting_every_phrase(spark, max_words, min_count, to
 
 
 def test_full_filter_cut_stripes_and_small_batches_change_nothing(unaided, monkeypatch):
-    monkeypatch.setattr("feedforge.llm.stripes.COMBINED_BYTES", 2000)
+    monkeypatch.setattr("feedforge.llm.coded_text.CHUNK_BYTES", 2000)
     monkeypatch.setattr("feedforge.llm.stripes.OCCURRENCES_PER_PART", 10)
     monkeypatch.setattr("feedforge.llm.stripes.MAX_CUT_PREFIXES", 20)
     monkeypatch.setattr("feedforge.operators.sequences.MAX_WINDOW_ROWS", 20)
