@@ -36,6 +36,7 @@ from feedforge.functions.text import (
     decode_escapes,
     fold_label,
     full_plate,
+    gives_key,
     label_key,
     plate_key,
     text_or_null,
@@ -53,6 +54,7 @@ __all__ = [
     "exact_sum",
     "fold_label",
     "full_plate",
+    "gives_key",
     "instant",
     "instant_text",
     "iso_date",

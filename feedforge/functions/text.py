@@ -81,6 +81,12 @@ def _ascii_alphanumerics(text: str) -> str:
     return rf"IF({text} RLIKE r'\p{{Alnum}}', regexp_replace({text}, r'\P{{Alnum}}', ''), NULL)"
 
 
+def gives_key(cell: str) -> str:
+    """Whether a raw cell, once cleaned, has a ``plate_key``. That is far cheaper to tell than the key is to compute."""
+    decoded = f"IF(contains({cell}, '_x'), {decode_escapes(cell)}, {cell})"
+    return rf"({cell} NOT IN ({', '.join(map(literal, MISSING_TOKENS))}) AND {decoded} RLIKE r'\p{{Alnum}}') IS TRUE"
+
+
 def ascii_lower(text: str) -> str:
     """Lower-case A to Z and nothing else, whatever the locale."""
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

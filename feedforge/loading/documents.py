@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from feedforge.feeds import CLAIMS, CONTRACTS, FLEET, NUMBER, PURCHASES, REGISTE
 from feedforge.functions import (
     content_signature,
     exact_sum,
+    gives_key,
     midnight_utc,
     names_where,
     number_text,
@@ -24,7 +26,7 @@ from feedforge.functions import (
     text_array,
     unit_price,
 )
-from feedforge.operators.conform import as_text, assign_key, has_all, has_any, read_cells, with_columns
+from feedforge.operators.conform import as_text, assign_key, has_all, read_cells, with_columns
 from feedforge.operators.grouping import (
     FIRST_ROW,
     LAST_ROW,
@@ -55,6 +57,12 @@ def _with_unbound(rows: DataFrame) -> DataFrame:
     return rows if "unbound" in rows.columns else rows.selectExpr("*", f"{text_array([])} AS unbound")
 
 
+def _beside(documents: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that leaves the columns of ``documents`` in their order."""
+    added = [name for name in table.columns if name not in keys]
+    return documents.join(table, list(keys), "left").selectExpr(*documents.columns, *added)
+
+
 @dataclass(frozen=True)
 class Incoming:
     """Documents of which the ids are known, so that a store can be asked about just those before they are built.
@@ -70,6 +78,10 @@ class Incoming:
     n_keys: int
     build: Callable[[DataFrame | None], Nested]
 
+    @cached_property
+    def key_filter(self) -> KeyFilter:
+        return KeyFilter(self.keys, self.n_keys)
+
 
 @dataclass(frozen=True)
 class FlatShape:
@@ -151,7 +163,7 @@ class NestedShape:
         layout: The fields and order of the lines, and the name of their signature.
         policy: How documents are merged. If it compares the lines' signature, a change to the
             header alone is skipped; under any other name, a signature of both is added and compared.
-        usable: The condition that a line must meet, besides having an order number.
+        usable: The condition that a line's raw cells must meet, besides having an order number.
         header: Aggregates over an order's typed rows.
         fields: The document's own fields, as expressions over ``doc_id`` and ``header``.
         derived: Columns computed for each line before nesting.
@@ -170,13 +182,14 @@ class NestedShape:
     max_array_bytes: int = MAX_ARRAY_BYTES
 
     def usable_lines(self, rows: DataFrame, feed: Feed) -> DataFrame:
-        """The rows that can be lines, with their order number and vehicle keys read; other cells stay raw."""
-        keyed = read_cells(_with_unbound(rows), feed, [feed.record_key, *feed.identifier_keys])
-        return keyed.where(f"{feed.record_key} IS NOT NULL AND ({self.usable})")
+        """The rows that can be lines, with their order number read; other cells stay raw."""
+        usable = _with_unbound(rows).where(self.usable)
+        return read_cells(usable, feed, [feed.record_key]).where(f"{feed.record_key} IS NOT NULL")
 
     def read_lines(self, lines: DataFrame, feed: Feed) -> DataFrame:
-        """Read the remaining cells of ``usable_lines``."""
-        typed = read_cells(lines, feed, [name for name in feed.columns if name != feed.record_key])
+        """Read the remaining cells of ``usable_lines``, and the vehicle keys."""
+        remaining = [name for name in feed.columns if name != feed.record_key]
+        typed = read_cells(lines, feed, [*remaining, *feed.identifier_keys])
         return with_columns(typed, **self.derived) if self.derived else typed
 
     def prepare(self, rows: DataFrame, feed: Feed, per_file: bool = False) -> Incoming:
@@ -221,25 +234,28 @@ class NestedShape:
             own = orders.where(too_large)
             return F.broadcast(own) if found["large_key_bytes"] <= MAX_BROADCAST_BYTES else own
 
+        header = {**self.header, "unbound": "any_value(unbound)", "modified_time": "any_value(modified_time)"}
+        parts, streamed = [], None
+        if found["large_key_bytes"]:
+            long = self.read_lines(lookup(lines, large(winners), keys), feed)
+            documents, streamed = stream_lines(long, keys, self.layout, header)
+            parts, streamed = [documents.selectExpr("*", "NULL AS lines")], streamed.withColumnRenamed(number, "doc_id")
+            lines = lookup(lines, large(weights), keys, "left_anti", "row_no")
+        # One shuffle serves the joins and the nesting, and spreads the cleaning of cells evenly over the tasks.
+        short = lines.repartition(*keys).join(winners, keys)
+        parts.append(nest_lines(self.read_lines(short, feed), keys, self.layout, header))
+        parts = [self._finish(part, feed) for part in parts]
+        versions = weights.selectExpr("file_id", f"{number} AS doc_id")
+
         def build(beside: DataFrame | None) -> Nested:
-            chosen, short, parts, streamed = winners, lines, [], None
-            if beside is not None:
-                chosen = winners.join(beside.withColumnRenamed("doc_id", number), number, "left")
-            added = [name for name in chosen.columns if name not in winners.columns]
-            header = {**self.header, **{name: f"any_value({name})" for name in ("unbound", "modified_time", *added)}}
-            if found["large_key_bytes"]:
-                long = self.read_lines(lookup(lines, large(chosen), keys), feed)
-                documents, streamed = stream_lines(long, keys, self.layout, header)
-                parts, streamed = [documents], streamed.withColumnRenamed(number, "doc_id")
-                short = lookup(lines, large(weights), keys, "left_anti", "row_no")
-            # One shuffle serves the join and the nesting, and spreads the cleaning of cells evenly over the tasks.
-            short = short.repartition(*keys).join(chosen, keys)
-            parts.append(nest_lines(self.read_lines(short, feed), keys, self.layout, header))
-            return Nested(self._finish(union_all(parts), feed, added), streamed)
-
-        return Incoming(weights.selectExpr(f"{number} AS doc_id"), found["n_keys"], build)
-
-    def _finish(self, nested: DataFrame, feed: Feed, added: Sequence[str]) -> DataFrame:
+            if beside is None:
+                return Nested(union_all(parts), streamed)
+            known = versions.join(beside, "doc_id")
+            return Nested(union_all(_beside(part, known, ["file_id", "doc_id"]) for part in parts), streamed)
+
+        return Incoming(versions.select("doc_id"), found["n_keys"], build)
+
+    def _finish(self, nested: DataFrame, feed: Feed) -> DataFrame:
         documents = nested.selectExpr("*", f"{feed.record_key} AS doc_id").selectExpr(
             "doc_id",
             *(f"{sql} AS {name}" for name, sql in self.fields.items()),
@@ -247,7 +263,6 @@ class NestedShape:
             "lines",
             self.layout.signature,
             *_origin(self.made_from),
-            *added,
         )
         if self.policy.signature == self.layout.signature:
             return documents
@@ -306,7 +321,7 @@ def order_total(stated: str, line_sum: str) -> str:
 SERVICE_ORDERS = NestedShape(
     layout=SERVICE_LINES,
     policy=MergePolicy(SERVICE_LINES.signature),
-    usable=has_any("imm_norm", "ww_norm"),
+    usable=f"{gives_key('imm')} OR {gives_key('ww')}",
     header={**_firsts(["imm_norm", "ww_norm"]), "last_day": "max(date_ds)"},
     fields={
         "ds_no": "doc_id",
@@ -321,7 +336,7 @@ SERVICE_ORDERS = NestedShape(
 FLEET_ORDERS = NestedShape(
     layout=SERVICE_LINES,
     policy=MergePolicy(SERVICE_LINES.signature),
-    usable=has_all("imm_norm"),
+    usable=gives_key("imm"),
     derived={"prix_unitaire_ds_ds": unit_price("mt_ht_ds", "qte_ds"), "ww_norm": "CAST(NULL AS STRING)"},
     header=SERVICE_ORDERS.header,
     fields=SERVICE_ORDERS.fields,
@@ -331,7 +346,7 @@ FLEET_ORDERS = NestedShape(
 PURCHASE_ORDERS = NestedShape(
     layout=PURCHASE_LINES,
     policy=MergePolicy(PURCHASE_LINES.signature),
-    usable="imm_norm IS NOT NULL OR array_contains(unbound, 'imm')",
+    usable=f"{gives_key('imm')} OR array_contains(unbound, 'imm')",
     header={
         **_firsts([name for name in (*PURCHASE_HEADER, "imm_norm", "total_ht_cb") if name != "num_bc"]),
         "amount_ht_sum_cb": f"double({exact_sum('amount_ht_cb')})",

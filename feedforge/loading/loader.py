@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from feedforge.feeds import FEEDS, Feed
 from feedforge.functions.dates import as_utc
@@ -181,11 +181,11 @@ class _FeedRun:
         purged, found = materialize_and_measure(superseded, n_ids="count(*)")
         return purged if found["n_ids"] else None
 
-    def _survivors(self, keys: DataFrame, n_keys: int, purged: DataFrame | None) -> DataFrame | None:
+    def _survivors(self, keys: KeyFilter, purged: DataFrame | None) -> DataFrame | None:
         """The stored documents with ``keys`` that outlast the purge, and a few others; None without a store."""
         if not self.store.head.parts:
             return None
-        stored = self.store.narrowed(KeyFilter(keys, n_keys)).read()
+        stored = self.store.narrowed(keys).read()
         return stored if purged is None else stored.join(purged, "doc_id", "left_anti")
 
     def _documents(self, incoming: Incoming, survivors: DataFrame | None, beside: DataFrame | None = None) -> Nested:
@@ -202,7 +202,7 @@ class _FeedRun:
 
         The store is asked only for the signatures of the incoming keys, and only what differs is staged.
         """
-        survivors, policy = self._survivors(incoming.keys, incoming.n_keys, purged), self.shape.policy
+        survivors, policy = self._survivors(incoming.key_filter, purged), self.shape.policy
         batch = self._documents(incoming, survivors, merge.compared_columns(survivors, policy))
         marked = merge.mark_skipped(batch.carriers, survivors, policy)
         marked, counts = observed(marked, changed="count_if(NOT is_skipped)", skipped="count_if(is_skipped)")
@@ -211,23 +211,33 @@ class _FeedRun:
     def _stage_changes(self) -> tuple[Part | None, dict[str, int]]:
         """Write the changed documents and the purge in one job, which also counts them; without any, nothing."""
         purged, incoming = together(self.store.spark, self._purge, lambda: self.chosen.incoming(self.feed, self.shape))
-        if self.store.head.parts:
-            batch, found = self._changed(incoming, purged)
-            if not found["changed"] and purged is None:
-                return None, {**dict.fromkeys([*_COUNTS, "purged"], 0), "skipped": found["skipped"]}
-            stored = self._survivors(batch.carriers.select("doc_id"), found["changed"], purged)
-        else:
-            batch, found, stored = self._documents(incoming, None).staged(), {"skipped": 0}, None
-        changes = merge.merge_changes(stored, batch.documents, self.shape.policy, self.run_time)
-        if purged is not None:
-            changes = union_all([changes, purged.selectExpr("doc_id", "'purged' AS action", f"true AS {DELETED}")])
-        changes, counts = observed(changes, **_COUNTS, purged="count_if(action = 'purged')")
-        part = self.store.stage_documents(changes.drop("action", "is_new"), batch.lines if batch.has_lines else None)
-        return part, {**counts.get, "skipped": found["skipped"]}
+        if not self.store.head.parts:
+            return self._stage(self._documents(incoming, None).staged(), 0, None)
+        batch, found = self._changed(incoming, purged)
+        part, counts = None, dict.fromkeys([*_COUNTS, "purged"], 0)
+        if found["changed"] or purged is not None:
+            part, counts = self._stage(batch, found["changed"], purged)
+        return part, {**counts, "skipped": found["skipped"]}
+
+    def _stage(self, batch: Nested, n_documents: int, purged: DataFrame | None) -> tuple[Part, dict[str, int]]:
+        """Only now are whole stored documents read, and only those that ``batch`` replaces."""
+        counts = Observation()
+
+        def documents() -> DataFrame:
+            stored = None
+            if self.store.head.parts:
+                stored = self._survivors(KeyFilter(batch.carriers.select("doc_id"), n_documents), purged)
+            changes = merge.merge_changes(stored, batch.documents, self.shape.policy, self.run_time)
+            if purged is not None:
+                changes = union_all([changes, purged.selectExpr("doc_id", "'purged' AS action", f"true AS {DELETED}")])
+            changes, _ = observed(changes, counts, **_COUNTS, purged="count_if(action = 'purged')")
+            return changes.drop("action", "is_new")
+
+        return self.store.stage_documents(documents, batch.lines if batch.has_lines else None), counts.get
 
     def _plan(self, details: str) -> dict[str, int]:
         purged, incoming = self._purge(), self.chosen.incoming(self.feed, self.shape)
-        survivors = self._survivors(incoming.keys, incoming.n_keys, purged)
+        survivors = self._survivors(incoming.key_filter, purged)
         stored = None if survivors is None else survivors.selectExpr("*", "false AS superseded")
         if purged is not None:
             stored = stored.unionByName(self.store.read().join(purged, "doc_id").selectExpr("*", "true AS superseded"))

@@ -64,14 +64,14 @@ class DocumentStore(KeyedStore):
         near = self._key_filter(written) if self._key_filter else written
         return salted_lookup(near, orders, ["doc_id"], "n_lines", "line_no", "inner", [_LINES_AT]).drop(_LINES_AT)
 
-    def stage_documents(self, documents: DataFrame, lines: DataFrame | None = None) -> Part:
-        """Write documents and, for orders, their ``Nested.lines``, without making them count."""
+    def stage_documents(self, documents: Callable[[], DataFrame], lines: DataFrame | None = None) -> Part:
+        """Write documents without making them count. Their ``Nested.lines`` are written while they are worked out."""
         if lines is None:
-            return self.stage(documents)
+            return self.stage(documents())
         name, fields = f"w{uuid.uuid4().hex}", lines.select("doc_id", "line_no", "line.*")
         part, _ = together(
             self.spark,
-            lambda: self.stage(documents.selectExpr("*", f"'{name}' AS {_LINES_AT}")),
+            lambda: self.stage(documents().selectExpr("*", f"'{name}' AS {_LINES_AT}")),
             lambda: fields.write.parquet(f"{self.path}/lines/{_LINES_AT}={name}"),
         )
         return part

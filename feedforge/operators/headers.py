@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedforge.feeds import Feed
 from feedforge.functions import fold_label, label_key, let, literal, record, text_array

@@ -67,9 +67,7 @@ class Nested:
 
     def staged(self) -> Nested:
         """Computed once into the shared folder, if there are lines to be read beside the documents."""
-        if not self.has_lines:
-            return self
-        return replace(self, carriers=write_table(self.carriers, job_folder(self.carriers.sparkSession, "orders")))
+        return replace(self, carriers=materialize(self.carriers)) if self.has_lines else self
 
     @property
     def documents(self) -> DataFrame:

@@ -26,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -66,9 +67,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``rows`` compute the named aggregates as well."""
-    observation = Observation()
+def observed(rows: DataFrame, into: Observation | None = None, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """Have the next action on ``rows`` compute the named aggregates as well, by default into a new observation."""
+    observation = into or Observation()
     return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())), observation
 
 

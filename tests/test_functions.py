@@ -81,6 +81,15 @@ def test_vehicle_keys(spark):
     check(spark, functions.full_plate, {"1-أ-6": "1أ6", "1 É/A": "1Éa"})
 
 
+@by_column
+@given(values=columns)
+def test_short_cut_tells_which_cells_give_a_key(spark, values):
+    def agrees(cell):
+        return f"({functions.gives_key(cell)}) = ({functions.plate_key(functions.clean_text(cell))} IS NOT NULL)"
+
+    assert all(applied(spark, agrees, [*values, *_PIECES, "N/A", " N/A", "_x0041_", None]))
+
+
 def test_label_key(spark):
     cases = {" Qté ": "qte", "N°DS": "nds", "N° DS": "n ds", "Sous-nature\xa0article": "sousnature article", None: ""}
     check(spark, functions.label_key, {**cases, "ＫＭ ﬁn Nº ½ ™": "km fin no 12"})
