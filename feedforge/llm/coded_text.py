@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from feedforge.llm import varbyte
 from feedforge.llm.arrays import Words, gathered, hashes_of, joined, numbered, owners, scramble
+from feedforge.llm.varbyte import from_varbytes, to_varbytes
 from feedforge.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -73,7 +73,7 @@ class Chunk:
     def packed(self) -> bytes:
         """The chunk, compressed. Its codes are stored as ranks by frequency, most of which take one byte or two."""
         by_frequency = np.argsort(-np.bincount(self.codes), kind="stable")
-        ranks, _ = varbyte.encode(np.argsort(by_frequency)[self.codes])
+        ranks, _ = to_varbytes(np.argsort(by_frequency)[self.codes])
         spellings = joined(self.spellings, np.array([0, len(self.spellings)]))
         steps = np.diff(by_frequency, prepend=0).astype(np.int32)
         sink = pa.BufferOutputStream()
@@ -84,7 +84,7 @@ class Chunk:
     @classmethod
     def unpacked(cls, packed: pa.Buffer) -> Chunk:
         langs, spellings, lang_nos, gaps, steps, ranks = pickle.loads(pa.input_stream(packed, "zstd").read())
-        hashes, codes = np.cumsum(np.insert(gaps, END, 0), dtype=np.uint32), np.cumsum(steps)[varbyte.decode(ranks)[0]]
+        hashes, codes = np.cumsum(np.insert(gaps, END, 0), dtype=np.uint32), np.cumsum(steps)[from_varbytes(ranks)[0]]
         return cls(langs, pc.split_pattern(spellings, " ").flatten(), lang_nos, hashes, codes)
 
 

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from feedforge.llm import varbyte
 from feedforge.llm.arrays import Words, bounds_of, owners, pack, places, ranges, unpack
+from feedforge.llm.varbyte import from_varbytes, to_varbytes
 from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -61,7 +61,7 @@ def invert(words: Words, dampers: np.ndarray) -> dict[str, pa.Array]:
     blocks = np.append(np.flatnonzero(places(lists) % BLOCK_POSTINGS == 0), len(docs))
     gaps = np.diff(docs, prepend=0)
     gaps[blocks[:-1]] = docs[blocks[:-1]]
-    data, byte_bounds = varbyte.encode(np.column_stack([gaps, frequencies]).ravel())
+    data, byte_bounds = to_varbytes(np.column_stack([gaps, frequencies]).ravel())
 
     skips = np.empty(len(blocks) - 1, _SKIP)
     skips["first"], skips["last"] = docs[blocks[:-1]], docs[blocks[1:] - 1]
@@ -109,7 +109,7 @@ class PostingLists:
     def read(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The list, document and impact of each posting in ``blocks``."""
         sizes = self._byte_bounds[blocks + 1] - self._byte_bounds[blocks]
-        numbers, number_bounds = varbyte.decode(self._data[ranges(self._byte_bounds[blocks], sizes)])
+        numbers, number_bounds = from_varbytes(self._data[ranges(self._byte_bounds[blocks], sizes)])
         bounds = np.searchsorted(number_bounds, bounds_of(sizes)) // 2
         block, passed = owners(bounds), bounds_of(numbers[::2])
         docs = passed[1:] - passed[bounds[block]]

@@ -22,11 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.llm import varbyte
 from feedforge.llm.arrays import hashes_of, joined, numbered, owners, pack, row_sums, scramble, unpack
 from feedforge.llm.bloom import MAX_FILTER_BYTES, build_bloom_filter, might_contain
 from feedforge.llm.coded_text import END, Chunk, chunks_in, code_texts, word_hashes
 from feedforge.llm.frames import releasing_shuffles, share, stage, text_function
+from feedforge.llm.varbyte import from_varbytes, to_varbytes
 from feedforge.operators.grouping import union_all
 from feedforge.session import ship_with_tasks
 
@@ -57,7 +57,7 @@ class _Stripes:
     def added_up(cls, rows: pa.RecordBatch) -> _Stripes:
         """One stripe for each run of ``rows`` with the same key."""
         keys, lists = pc.run_end_encode(rows["key"]), pc.split_pattern(rows["words"], " ")
-        words, counts = lists.flatten().dictionary_encode(), varbyte.decode(unpack(rows["counts"])[0])[0]
+        words, counts = lists.flatten().dictionary_encode(), from_varbytes(unpack(rows["counts"])[0])[0]
         bounds = lists.offsets.to_numpy()[np.append(0, keys.run_ends)]
         cells = owners(bounds) * len(words.dictionary) + words.indices.to_numpy()
         order = np.argsort(cells, kind="stable")
@@ -67,7 +67,7 @@ class _Stripes:
 
     def as_rows(self, first: int = 0) -> pa.RecordBatch:
         start, bounds = self.bounds[first], self.bounds[first:] - self.bounds[first]
-        data, byte_bounds = varbyte.encode(self.counts[start:])
+        data, byte_bounds = to_varbytes(self.counts[start:])
         entries = {"words": joined(self.words[start:], bounds), "counts": pack(data, byte_bounds[bounds])}
         return pa.record_batch({"key": self.keys[first:], **entries})
 

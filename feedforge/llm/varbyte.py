@@ -10,7 +10,7 @@ from feedforge.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def to_varbytes(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seven bits to a byte, lowest first, with the top bit set where another follows. Returns bytes and bounds."""
     sizes, longer = np.ones(len(numbers), np.int64), np.flatnonzero(numbers > 0x7F)
     sizes[longer] += np.searchsorted(1 << np.arange(7, 63, 7), numbers[longer], "right")
@@ -24,8 +24,8 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds
 
 
-def decode(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The reverse of ``encode``: the numbers, and their bounds in ``data``."""
+def from_varbytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``to_varbytes``: the numbers, and their bounds in ``data``."""
     bounds = np.append(0, np.flatnonzero(data < 0x80) + 1)
     lowest, n = data[bounds[:-1]], 1
     numbers, longer = (lowest & 0x7F).astype(np.int64), np.flatnonzero(lowest > 0x7F)

@@ -15,7 +15,7 @@ from feedforge.llm.arrays import NOT_SPACE, Words
 from feedforge.llm.lexical_search import LexicalIndex, index_documents, search
 from feedforge.llm.maxscore import ShardSearch
 from feedforge.llm.postings import PostingLists, invert
-from feedforge.llm.varbyte import decode, encode
+from feedforge.llm.varbyte import from_varbytes, to_varbytes
 from tests.archives import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import ascii_lower, documents, odd_documents, prose, with_clashing_columns, words
@@ -52,8 +52,9 @@ def zipf_texts(seed, n_texts, longest):
 
 def test_numbers_survive_their_code():
     numbers = np.array([0, 1, 127, 128, 16_383, 16_384, 2**31, 2**62])
-    data, bounds = encode(numbers)
-    assert np.diff(bounds).tolist() == [1, 1, 1, 2, 2, 3, 5, 9] and decode(data)[0].tolist() == numbers.tolist()
+    data, bounds = to_varbytes(numbers)
+    assert np.diff(bounds).tolist() == [1, 1, 1, 2, 2, 3, 5, 9]
+    assert from_varbytes(data)[0].tolist() == numbers.tolist()
 
 
 @pytest.mark.parametrize(("shard_bytes", "batch_terms", "k"), [(1 << 24, 10_000, 10), (4000, 100, 3)])
