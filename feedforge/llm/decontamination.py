@@ -113,7 +113,7 @@ class _Benchmark:
             return pa.table({"packed": [packed], "turn": [key[0].as_py() % n_turns]})
 
         dealt = parts.selectExpr("*", f"pmod(xxhash64(item_id, text), {n_portions}) AS portion")
-        portions = dealt.repartitionByRange(n_portions, "portion").groupBy("portion")
+        portions = dealt.repartition(2 * n_portions, "portion").groupBy("portion")
         self._automata = stage(portions.applyInArrow(build, "packed BINARY, turn BIGINT"), "automata", ["turn"])
         self._turns = [turn for (turn,) in self._automata.select("turn").distinct().collect()] or [0]
 
