@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from feedforge.session import build_session
 from tests.archives import messy_tables, write_archive
+from tests.plans import scalable
 
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
@@ -70,3 +71,14 @@ def unaided(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSessio
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
+
+
+@pytest.fixture(scope="module")
+def guarded(spark: SparkSession) -> Iterator[None]:
+    """Checks the plan of everything that is written or checkpointed, where most of a job's work is."""
+    frame = type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(lambda rows: write(scalable(rows))))
+        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(scalable(rows)))
+        yield

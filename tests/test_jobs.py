@@ -2,45 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame
 
 from feedforge.catalog import JOBS
 from feedforge.crosscheck import equivalent_sql
 from feedforge.session import materialize, write_table
 from tests.comparing import assert_matches_sql
+from tests.plans import scalable
 
 SQL = equivalent_sql()
 
-# Plan nodes that would not survive large data: row-at-a-time Python, joins of all with all, and a global window.
-_UNSCALABLE = re.compile(
-    r"BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin|Sort .*\n.*Exchange SinglePartition"
-)
-
-
-def _scalable(rows: DataFrame) -> DataFrame:
-    found = _UNSCALABLE.search(rows._jdf.queryExecution().executedPlan().toString())
-    assert not found, f"the plan does not scale: {found[0]}"
-    return rows
-
-
-@pytest.fixture(scope="module")
-def guarded(spark) -> Iterator[None]:
-    """Checks the plan of everything that is written or checkpointed, where most of a job's work is."""
-    frame = type(spark.range(0))
-    write, checkpoint = frame.write.fget, frame.checkpoint
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(frame, "write", property(lambda rows: write(_scalable(rows))))
-        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(_scalable(rows)))
-        yield
-
 
 def _check(spark, archive: str, name: str) -> None:
-    result = _scalable(JOBS[name](spark, archive))
+    result = scalable(JOBS[name](spark, archive))
     if name in SQL:
         assert_matches_sql(result, archive, SQL[name])
     else:
