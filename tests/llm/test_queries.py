@@ -11,6 +11,13 @@ import pytest
 from feedforge.llm import queries
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpora import token_ids
+from tests.plans import scalable
+
+
+@pytest.fixture
+def run(spark, sample, guarded):
+    """Runs a job on the sample, with the plans of its steps and of its result checked."""
+    return lambda job: scalable(getattr(queries, job)(spark, sample))
 
 
 def column_pairs(sample, table, *columns):
@@ -25,13 +32,13 @@ def checksum(ids):
     "job",
     ["repeated_lines", "url_verdicts", "near_duplicates", "benchmark_overlap", "top_collocations", "benchmark_matches"],
 )
-def test_job_matches_its_sql(spark, sample, job):
-    assert_matches_sql(getattr(queries, job)(spark, sample), sample, queries.equivalent_sql(job))
+def test_job_matches_its_sql(run, sample, job):
+    assert_matches_sql(run(job), sample, queries.equivalent_sql(job))
 
 
-def test_toxicity_on_held_out_labels(spark, sample):
+def test_toxicity_on_held_out_labels(run, sample):
     labels = dict(column_pairs(sample, "labels", "doc_id", "toxic"))
-    scored = queries.toxicity_scores(spark, sample).collect()
+    scored = run("toxicity_scores").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     for label, least in ((0, 0.95), (1, 0.8)):
         assert np.mean(
@@ -39,39 +46,39 @@ def test_toxicity_on_held_out_labels(spark, sample):
         ) >= least
 
 
-def test_text_of_pages_agrees_with_their_declared_language(spark, sample):
-    pages = queries.page_languages(spark, sample).collect()
+def test_text_of_pages_agrees_with_their_declared_language(run):
+    pages = run("page_languages").collect()
     assert np.mean([row.text_lang == row.declared_lang for row in pages]) >= 0.9
     assert np.mean([row.lang == row.declared_lang for row in pages]) >= 0.95
 
 
-def test_token_store_holds_the_tokenizers_ids(spark, sample):
+def test_token_store_holds_the_tokenizers_ids(run, sample):
     expected, start = [], 0
     for doc_id, text in column_pairs(sample, "documents", "doc_id", "text"):
         ids = [*token_ids(text), 0]
         expected.append((doc_id, start, len(ids), checksum(ids)))
         start += len(ids)
-    assert_rows(queries.token_store(spark, sample), expected)
+    assert_rows(run("token_store"), expected)
 
 
-def test_document_lengths_are_the_tokenizers(spark, sample):
+def test_document_lengths_are_the_tokenizers(run, sample):
     texts = column_pairs(sample, "documents", "doc_id", "text")
     lengths = [(doc_id, len(text.encode()), len(token_ids(text))) for doc_id, text in texts]
-    assert_rows(queries.document_lengths(spark, sample), [(*row, row[-1] > 1024) for row in lengths])
+    assert_rows(run("document_lengths"), [(*row, row[-1] > 1024) for row in lengths])
 
 
-def test_packing_is_within_a_percent_of_the_least_possible(spark, sample):
+def test_packing_is_within_a_percent_of_the_least_possible(run, sample):
     ids = {doc_id: [*token_ids(text), 2] for doc_id, text in column_pairs(sample, "documents", "doc_id", "text")}
-    pieces = queries.packed_sequences(spark, sample).collect()
+    pieces = run("packed_sequences").collect()
     assert all(row.ids_crc32 == checksum(ids[row.doc_id][row.start :][: row.length]) for row in pieces)
     assert sum(row.length for row in pieces) == sum(map(len, ids.values()))
     assert len({row.sequence_id for row in pieces}) <= 1.01 * sum(map(len, ids.values())) / 1024
 
 
-def test_neighbours_reach_their_recall(spark, sample):
+def test_neighbours_reach_their_recall(run, sample):
     vec_ids, vectors = map(np.array, zip(*column_pairs(sample, "embeddings", "vec_id", "embedding")))
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     true = {(q, v) for q, own in zip(vec_ids, products) if q % 20 == 0 for v in vec_ids[np.argsort(-own)[:20]]}
-    found = set(rows_of(queries.embedding_neighbours(spark, sample).select("query_id", "vec_id")))
+    found = set(rows_of(run("embedding_neighbours").select("query_id", "vec_id")))
     assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)

@@ -102,6 +102,14 @@ def test_store_round_trips_in_order_of_id(spark, tmp_path):
     assert read_token_store(spark, str(tmp_path), "doc_id = 50").collect() == [stored[52]]
 
 
+def test_rows_with_one_id_are_in_the_same_order_however_they_are_read(spark, tmp_path):
+    rows, stores = [(1, prose(n, 5)) for n in range(6)], []
+    for name, own in (("forwards", rows), ("backwards", rows[::-1])):
+        write_token_store(documents(spark, own), str(tmp_path / name))
+        stores.append(read_token_store(spark, str(tmp_path / name)).collect())
+    assert_rows(*stores)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_store_of_no_documents_or_only_end_ids(spark, tmp_path, rows):
     write_token_store(documents(spark, rows), str(tmp_path))
