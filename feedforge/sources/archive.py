@@ -106,7 +106,9 @@ class Archive:
             # A column that the table lacks has to stay absent, or loads would take it for blank.
             kept = dated.drop(*self.absent_columns(feed)).hint("rebalance", EXPORT_DAY)
             in_order = kept.sortWithinPartitions(EXPORT_DAY, "file_id", "row_no")
-            in_order.write.partitionBy(*([] if dated.isEmpty() else [EXPORT_DAY])).parquet(copy.location(feed.table))
+            # Without rows there would be no partition, and so no file to tell the columns.
+            partitions = [] if self.raw(feed).isEmpty() else [EXPORT_DAY]
+            in_order.write.partitionBy(*partitions).parquet(copy.location(feed.table))
 
         concurrently(self.spark, write, feeds)
         if Folder(self.spark, self.path).has("stored_contracts.parquet"):
