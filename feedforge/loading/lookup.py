@@ -74,7 +74,8 @@ def look_up(tables: Mapping[str, DataFrame], identifiers: str | DataFrame) -> Fo
     searched = {feed.name: tables[feed.name] for feed in FEEDS if feed.name in tables}
     spark = next(iter(searched.values())).sparkSession
     typed = spark.sql(f"SELECT {literal(identifiers)}") if isinstance(identifiers, str) else identifiers
-    distinct = typed.select(typed[0].cast("string").alias("request")).dropna().distinct()
+    renamed = typed.toDF(*(f"_{n}" for n in range(len(typed.columns))))
+    distinct = renamed.selectExpr("string(_0) AS request").dropna().distinct()
     keyed = compute_once(distinct, _text=clean_text("request")).selectExpr("request", f"{plate_key('_text')} AS _key")
     requests, found = materialize_and_measure(keyed, n_requests="count(*)", key="max(_key)")
     if found["n_requests"] == 1:

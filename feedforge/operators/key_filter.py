@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from feedforge.operators.grouping import summarize
 
-# With this many bits for each key, about one in two hundred other keys passes.
-BITS_PER_KEY = 16
+# With this many bits for each key, about one in a thousand other keys passes.
+BITS_PER_KEY = 32
 # More keys than fit share this much, and more others then pass. Results do not depend on it.
 MAX_FILTER_BYTES = 32 << 20
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedforge.feeds import REGISTER, SERVICE
-from feedforge.loading import Loader
+from feedforge.loading import Loader, catch_up
 from feedforge.loading.documents import SERVICE_ORDERS
 from feedforge.operators.key_filter import KeyFilter, with_keys
 from feedforge.plans.loads import archive_loader
@@ -44,22 +44,26 @@ def test_semi_join_is_exact_even_through_a_full_filter(spark, monkeypatch, keys)
 
 
 @pytest.mark.parametrize("feed", [REGISTER, SERVICE], ids=lambda feed: feed.name)
-def test_run_with_a_hundredth_of_the_keys_shuffles_little_of_the_store(unaided, tmp_path, feed):
+def test_run_shuffles_under_a_hundredth_of_the_documents_that_it_does_not_bring(unaided, tmp_path, feed):
     def records(numbers, text):
         return [{"nds_ds": str(n), "imm": str(n), "client": text, "code_art": text} for n in numbers]
 
-    last = [*records(range(100), "b"), *records(range(19_950, 20_050), "c")]
-    rows = [*in_file(1, *records(range(20_000), "a")), *in_file(2, *records(range(10_000), "b")), *in_file(3, *last)]
-    archive = write_archive(tmp_path / "archive", export_files=monthly_files(feed), **{feed.table: rows})
-    loader = archive_loader(unaided, archive, [feed])
-    for run_time in MONTHS[:2]:
-        loader.run(run_time)
-    chosen = loader.prepare_ahead(*loader.open_runs(MONTHS[2:]))
-    with metered(unaided, tmp_path / "events") as n_rows:
-        (report,) = loader.load(chosen, MONTHS[2])
-    assert (report.inserted, report.updated, report.skipped, report.stored) == (50, 50, 100, 20_050)
-    # The 200 incoming rows go through several shuffles themselves; the store has 30,000.
-    assert 200 < n_rows["shuffled"] <= 10 * 200
+    def shuffled_beside(n_others):
+        """The rows that the third run shuffles, if two earlier ones also wrote so many other documents each."""
+        others, folder = range(1000, 1000 + n_others), tmp_path / str(n_others)
+        rows = in_file(1, *records([*range(150), *others], "a")) + in_file(2, *records([*range(100), *others], "b"))
+        rows += in_file(3, *records(range(200), "b"))
+        archive = write_archive(folder, export_files=monthly_files(feed), **{feed.table: rows})
+        loader = archive_loader(unaided, archive, [feed])
+        catch_up(loader, MONTHS[:2])
+        chosen = loader.prepare_ahead(*loader.open_runs(MONTHS[2:]))
+        with metered(unaided, folder / "events") as n_rows:
+            (report,) = loader.load(chosen, MONTHS[2])
+        assert (report.inserted, report.updated, report.skipped, report.stored) == (50, 50, 100, 200 + n_others)
+        return n_rows["shuffled"]
+
+    alone = shuffled_beside(0)
+    assert 200 <= alone <= shuffled_beside(20_000) < alone + 2 * 20_000 / 100
 
 
 @pytest.mark.parametrize("max_array_bytes", [0, 1 << 20], ids=["streamed", "collected"])
