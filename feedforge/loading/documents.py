@@ -193,9 +193,9 @@ class NestedShape:
         return with_columns(typed, **self.derived) if self.derived else typed
 
     def prepare(self, rows: DataFrame, feed: Feed, per_file: bool = False) -> Incoming:
-        """``build`` in two steps, of which the first reads only the order numbers and vehicle keys."""
+        """``build`` in two steps, of which the first reads only the order numbers."""
         lines = self.usable_lines(rows, feed)
-        return self._weighed(lines, self.weigh(lines, feed, "modified_time"), feed, per_file, sift=False)
+        return self.prepare_weighed(lines, self.weigh(lines, feed, "modified_time"), feed, per_file)
 
     def build(self, rows: DataFrame, feed: Feed, per_file: bool = False) -> Nested:
         """One document per order, or with ``per_file``, one per order and file. ``rows`` are read twice."""
@@ -220,9 +220,12 @@ class NestedShape:
         superseded lines are never cleaned, and an order is collected only once it is known to be small.
         Where most lines are superseded, ``sift`` drops those by a Bloom filter before they are shuffled.
         """
-        return self._weighed(lines, weights, feed, per_file, sift).build(None)
+        return self.prepare_weighed(lines, weights, feed, per_file, sift).build(None)
 
-    def _weighed(self, lines: DataFrame, weights: DataFrame, feed: Feed, per_file: bool, sift: bool) -> Incoming:
+    def prepare_weighed(
+        self, lines: DataFrame, weights: DataFrame, feed: Feed, per_file: bool = False, sift: bool = False
+    ) -> Incoming:
+        """``nest`` in two steps, of which the first computes only the weights."""
         number = feed.record_key
         keys, too_large = ["file_id", number], f"n_bytes > {self.max_array_bytes}"
         key_bytes = f"coalesce(sum(IF({too_large}, octet_length({number}) + 32, 0)), 0)"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -212,22 +212,28 @@ class _FeedRun:
         """Write the changed documents and the purge in one job, which also counts them; without any, nothing."""
         purged, incoming = together(self.store.spark, self._purge, lambda: self.chosen.incoming(self.feed, self.shape))
         if not self.store.head.parts:
-            return self._stage(self._documents(incoming, None).staged(), 0, None)
+            return self._stage(self._documents(incoming, None).staged(), lambda: None, None)
         batch, found = self._changed(incoming, purged)
+
+        def replaced() -> DataFrame:
+            """Whole stored documents. Unless most of the incoming ones changed, a narrower filter pays for itself."""
+            if 2 * found["changed"] > incoming.n_keys:
+                return self._survivors(incoming.key_filter, purged)
+            return self._survivors(KeyFilter(batch.carriers.select("doc_id"), found["changed"]), purged)
+
         part, counts = None, dict.fromkeys([*_COUNTS, "purged"], 0)
         if found["changed"] or purged is not None:
-            part, counts = self._stage(batch, found["changed"], purged)
+            part, counts = self._stage(batch, replaced, purged)
         return part, {**counts, "skipped": found["skipped"]}
 
-    def _stage(self, batch: Nested, n_documents: int, purged: DataFrame | None) -> tuple[Part, dict[str, int]]:
-        """Only now are whole stored documents read, and only those that ``batch`` replaces."""
+    def _stage(
+        self, batch: Nested, replaced: Callable[[], DataFrame | None], purged: DataFrame | None
+    ) -> tuple[Part, dict[str, int]]:
+        """Merge ``batch``, all of which is to be written, with the stored documents that it replaces."""
         counts = Observation()
 
         def documents() -> DataFrame:
-            stored = None
-            if self.store.head.parts:
-                stored = self._survivors(KeyFilter(batch.carriers.select("doc_id"), n_documents), purged)
-            changes = merge.merge_changes(stored, batch.documents, self.shape.policy, self.run_time)
+            changes = merge.merge_changes(replaced(), batch.documents, self.shape.policy, self.run_time)
             if purged is not None:
                 changes = union_all([changes, purged.selectExpr("doc_id", "'purged' AS action", f"true AS {DELETED}")])
             changes, _ = observed(changes, counts, **_COUNTS, purged="count_if(action = 'purged')")

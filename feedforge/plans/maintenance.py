@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,8 @@ from feedforge.functions import content_signature
 from feedforge.loading import DocumentStore
 from feedforge.loading.documents import CONTRACT_SIGNATURE, SERVICE_ORDERS
 from feedforge.operators import merge
-from feedforge.operators.conform import compute_once
-from feedforge.operators.grouping import NEWEST_FILE, last_value, lookup, summarize
+from feedforge.operators.conform import compute_once, with_columns
+from feedforge.operators.grouping import NEWEST_FILE, last_per_key, last_value, lookup, summarize
 from feedforge.plans.shaping import archived_documents
 from feedforge.session import job_folder, materialize, observed, write_table
 from feedforge.sources.archive import Archive
@@ -52,14 +53,18 @@ def backfill_service_orders(spark: SparkSession, archive: str, output: str | Non
     """Rebuild the service-order store as if every export had been loaded when it appeared.
 
     All files are signed at once, and each order's history of signatures says when it would have been
-    written; no run is replayed, and only the lines of that last write are stored. Returns each order's
-    last write and its numbers of updates and skips.
+    written; no run is replayed. An order's last write has the signature of its newest version, and so
+    its lines. Only those are kept, and no line is shuffled twice. Returns each order's last write and
+    its numbers of updates and skips.
     """
     tables = Archive(spark, archive)
     lines = SERVICE_ORDERS.usable_lines(tables.raw(SERVICE), SERVICE)
     versions = materialize(lookup(SERVICE_ORDERS.weigh(lines, SERVICE), tables.files(SERVICE), ["file_id"]))
-    signed = SERVICE_ORDERS.nest(lines, versions, SERVICE, per_file=True).documents
-    history = merge.mark_writes(signed.select("doc_id", *NEWEST_FILE, "lines_sig"), "lines_sig")
+    newest = last_per_key(versions, ["nds_ds"], NEWEST_FILE).selectExpr("nds_ds AS doc_id", "file_id AS newest_file")
+    signed = SERVICE_ORDERS.prepare_weighed(lines, versions, SERVICE, per_file=True).build(newest)
+    lightened = with_columns(signed.carriers, lines="IF(file_id = newest_file, lines, array())").drop("newest_file")
+    orders = replace(signed, carriers=lightened).staged()
+    history = merge.mark_writes(orders.documents.select("doc_id", *NEWEST_FILE, "lines_sig"), "lines_sig")
     last_writes = summarize(
         history,
         ["doc_id"],
@@ -70,8 +75,6 @@ def backfill_service_orders(spark: SparkSession, archive: str, output: str | Non
         n_skipped="count_if(NOT written)",
     )
     last_writes = write_table(last_writes, job_folder(spark, "order-writes"))
-    winners = versions.join(last_writes.withColumnRenamed("doc_id", "nds_ds"), ["file_id", "nds_ds"], "left_semi")
-    orders = SERVICE_ORDERS.nest(lines, winners, SERVICE, per_file=True, sift=True).staged()
     stamped = orders.documents.drop("absent", "modified_time").join(last_writes, ["file_id", "doc_id"])
 
     store = DocumentStore(spark, f"{job_folder(spark, 'stores', output)}/{SERVICE.name}")

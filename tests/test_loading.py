@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -12,7 +13,7 @@ import pytest
 
 from feedforge.feeds import CLAIMS, CONTRACTS, FEEDS, PURCHASES, REGISTER, REPLACEMENTS, SERVICE
 from feedforge.loading import DocumentStore, Loader, RunLog, catch_up
-from feedforge.loading.documents import PURCHASE_ORDERS
+from feedforge.loading.documents import PURCHASE_ORDERS, SERVICE_ORDERS
 from feedforge.operators.merge import MergePolicy
 from feedforge.plans.loads import archive_loader
 from feedforge.plans.maintenance import backfill_accident_claims, backfill_service_orders
@@ -21,6 +22,7 @@ from feedforge.plans.repairs import recover_stored_dates
 from feedforge.sources.archive import Archive
 from feedforge.sources.exports import LabelledTable, RowTables
 from feedforge.sources.workbooks import scan_workbooks
+from tests import rules
 from tests.archives import frame, in_file, listed, utc, write_archive
 from tests.comparing import ask, assert_rows, rows_of
 
@@ -325,3 +327,14 @@ def test_repair_writes_what_differs_between_two_plain_loads(spark, sample):
     expected = [(*key, old.get(key, [None])[0], now[0]) for key, now in new.items() if now != old.get(key)]
     assert expected
     assert_rows(recover_stored_dates(spark, sample).drop("n_recovered"), expected)
+
+
+@pytest.mark.parametrize("max_array_bytes", [900, 1 << 20], ids=["some streamed", "all collected"])
+def test_backfill_stores_the_lines_that_each_last_write_signed(spark, messy, tmp_path, monkeypatch, max_array_bytes):
+    shape = replace(SERVICE_ORDERS, max_array_bytes=max_array_bytes)
+    monkeypatch.setattr("feedforge.plans.maintenance.SERVICE_ORDERS", shape)
+    signatures = backfill_service_orders(spark, messy, str(tmp_path)).select("doc_id", "lines_sig")
+    lines = defaultdict(list)
+    for row in sorted(DocumentStore(spark, f"{tmp_path}/ds").lines().collect(), key=lambda row: row.line_no):
+        lines[row.doc_id].append({name: row[name] for name in shape.layout.fields})
+    assert_rows(signatures, [(doc_id, rules.signature(own)) for doc_id, own in lines.items()])
