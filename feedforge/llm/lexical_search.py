@@ -30,7 +30,7 @@ from feedforge.sources.filesystem import Folder
 ship_with_tasks(__name__)
 
 # About how much text makes a shard. A longer document is a shard by itself.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 # About how many terms the queries of one batch have. Every batch is run against every shard.
 BATCH_TERMS = 20_000
 # One shard in so many is searched before the others.
