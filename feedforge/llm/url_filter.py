@@ -19,7 +19,7 @@ from feedforge.llm.frames import hash_join, lower_ascii, share, stage
 from feedforge.llm.urls import canonical_url, host_of, path_of
 from feedforge.operators.conform import compute_once
 from feedforge.operators.grouping import summarize, union_all
-from feedforge.operators.skew import salted_lookup
+from feedforge.operators.skew import salted_join
 from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -116,8 +116,9 @@ class UrlFilter:
         probed = stage(self.screen(pages).selectExpr("*", "monotonically_increasing_id() AS row_id"), "probed-urls")
         possible = probed.selectExpr(*_PAGE, "row_id", "inline(hits)")
         asked = stage(summarize(possible, _ENTRY, n_pages="count(*)"), "asked-entries")
-        confirmed = hash_join(self._entries.select(*_ENTRY, "verdict"), asked, _ENTRY)
-        matched = salted_lookup(possible, confirmed, _ENTRY, "n_pages", "row_id")
+        confirmed = stage(hash_join(self._entries.select(*_ENTRY, "verdict"), asked, _ENTRY), "confirmed-entries")
+        # Confirmed URLs grow with the pages, so they are never broadcast.
+        matched = salted_join(possible, confirmed.hint("merge"), _ENTRY, "n_pages", "row_id")
         rank = "struct(is_rule, length(key), length(substring_index(key, '/', 1)), key, verdict)"
         judged = summarize(matched, ["row_id", *_PAGE], best=f"max(IF(verdict IS NULL, NULL, {rank}))")
         decided = ("IF(best.is_rule, best.key, NULL) AS rule", "coalesce(best.verdict, 'allow') AS verdict")
