@@ -137,11 +137,12 @@ class KeyedStore(AppendTable):
         return last_per_key(aged, self.key, ["_age", f"NOT {DELETED}"]).drop("_age")
 
     def _compact(self) -> None:
-        """Fold the change sets into one; the snapshot is rewritten only once they are half its size."""
-        snapshot, *change_sets = self.head.parts
-        sizes = {name: Folder(self.spark, self.location(name)).measure()[1] for name in self.head.parts}
-        if 2 * sum(sizes[name] for name in change_sets) >= sizes[snapshot]:
+        """Fold the newest parts into one. An older part is rewritten only once the newer ones are half its size."""
+        parts = self.head.parts
+        sizes = [Folder(self.spark, self.location(name)).measure()[1] for name in parts]
+        first = next((n for n, size in enumerate(sizes[:-2]) if 2 * sum(sizes[n + 1 :]) >= size), len(parts) - 2)
+        if first == 0:
             self.replace(self._current(), self.head.note)
         else:
-            folded = self.stage(self._folded(change_sets))
-            self._publish([snapshot, folded.name], folded.columns, self.head.note)
+            folded = self.stage(self._folded(parts[first:]))
+            self._publish([*parts[:first], folded.name], folded.columns, self.head.note)

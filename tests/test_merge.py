@@ -92,6 +92,18 @@ def test_small_changes_never_rewrite_a_large_snapshot(spark, tmp_path, monkeypat
     assert_rows(store.last_written(), [(2, "new", False)])
 
 
+def test_small_changes_never_rewrite_a_large_change_set(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedStore, "MAX_CHANGE_SETS", 3)
+    store = KeyedStore(spark, str(tmp_path), ["id"])
+    for n_rows in (20_000, 4000):
+        store.write(spark.range(n_rows).selectExpr("id", f"md5(string(id + {n_rows})) AS text"))
+    large = store.head.parts
+    for key in range(5):
+        store.write(spark.sql(f"SELECT {key}L AS id, 'new' AS text, {key == 0} AS _deleted"))
+    assert store.head.parts[:2] == large and len(store.head.parts) <= 4
+    assert_rows(store.read().where("id < 5"), [(key, "new") for key in range(1, 5)])
+
+
 def test_store_gains_columns(spark, tmp_path):
     store = KeyedStore(spark, str(tmp_path))
     store.write(spark.sql("SELECT 'a' AS doc_id"))
