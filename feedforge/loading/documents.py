@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,15 +71,16 @@ class Incoming:
         n_keys: How many rows that has.
         build: Gives the documents. Given a table with at most one row per ``doc_id``, it adds that row's
             columns to each, without another shuffle of its lines.
+        key_filter: The filter of ``keys``, once it has been built.
     """
 
     keys: DataFrame
     n_keys: int
     build: Callable[[DataFrame | None], Nested]
+    key_filter: KeyFilter | None = None
 
-    @cached_property
-    def key_filter(self) -> KeyFilter:
-        return KeyFilter(self.keys, self.n_keys)
+    def with_key_filter(self) -> Incoming:
+        return self if self.key_filter else replace(self, key_filter=KeyFilter(self.keys, self.n_keys))
 
 
 @dataclass(frozen=True)

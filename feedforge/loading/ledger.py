@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.functions.dates import as_utc
 from feedforge.loading.loader import Loader
 from feedforge.loading.reports import LoadReport
-from feedforge.session import concurrently
+from feedforge.session import together
 from feedforge.sources.filesystem import Folder
 
 RUN_SCHEMA = (
@@ -52,7 +54,7 @@ class RunLog:
 def catch_up(loader: Loader, run_times: Iterable[datetime]) -> RunLog:
     """Do, oldest first, those of the runs that the log beside the stores does not have yet.
 
-    Their rows are read in one scan and their documents prepared side by side; only the merges take turns.
+    Their rows are read in one scan. While one run is merged, the documents of the next are prepared.
 
     A store keeps the report of the run that last wrote it. If a job stopped between that write and
     its log entry, the entry is made from the report; running again would count everything as skipped.
@@ -68,8 +70,16 @@ def catch_up(loader: Loader, run_times: Iterable[datetime]) -> RunLog:
     }
     due = {when: Loader(loader.source, loader.folder, feeds, loader.shapes) for when, feeds in missing.items() if feeds}
     opened = dict(zip(due, loader.open_runs(list(due)))) if due else {}
-    prepared = concurrently(loader.spark, lambda run_time: due[run_time].prepare_ahead(opened[run_time]), due)
-    for run_time, chosen in zip(due, prepared):
-        for report in due[run_time].load(chosen, run_time):
+
+    def load(run_time: datetime) -> None:
+        for report in due[run_time].load(opened.pop(run_time), run_time):
             ledger.append(report)
+
+    def prepare(run_time: datetime) -> None:
+        opened[run_time] = due[run_time].prepare_ahead(opened[run_time])
+
+    for run_time, following in pairwise(due):
+        together(loader.spark, partial(load, run_time), partial(prepare, following))
+    if due:
+        load(max(due))
     return ledger

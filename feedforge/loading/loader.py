@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from feedforge.feeds import FEEDS, Feed
 from feedforge.functions.dates import as_utc
@@ -19,7 +19,6 @@ from feedforge.loading.stores import DocumentStore
 from feedforge.operators import merge
 from feedforge.operators.date_order import as_day_first, date_orders
 from feedforge.operators.grouping import union_all
-from feedforge.operators.key_filter import KeyFilter
 from feedforge.operators.nest import Nested
 from feedforge.operators.routing import pick_files
 from feedforge.session import concurrently, job_folder, materialize, materialize_and_measure, observed, together
@@ -28,7 +27,7 @@ from feedforge.sources.store import DELETED, Part
 
 log = logging.getLogger(__name__)
 
-_COUNTS = {**merge.ACTION_COUNTS, "added": "count_if(is_new)"}
+_COUNTS = {**merge.ACTION_COUNTS, "added": "count_if(is_new)", "purged": "count_if(action = 'purged')"}
 
 
 @dataclass(frozen=True)
@@ -122,7 +121,11 @@ class Loader:
 
     def prepare_ahead(self, chosen: Chosen) -> Chosen:
         """Do the part of a run that needs no store, and so need not wait for earlier runs."""
-        prepared = concurrently(self.spark, lambda feed: chosen.incoming(feed, self.shapes[feed.name]), self.feeds)
+
+        def prepare(feed: Feed) -> Incoming:
+            return chosen.incoming(feed, self.shapes[feed.name]).with_key_filter()
+
+        prepared = concurrently(self.spark, prepare, self.feeds)
         return replace(chosen, prepared={feed.name: incoming for feed, incoming in zip(self.feeds, prepared)})
 
     def load(self, chosen: Chosen, run_time: datetime, dry_run: bool = False) -> list[LoadReport]:
@@ -147,7 +150,7 @@ class _FeedRun:
 
     def merge(self, details: str) -> LoadReport:
         """Write the changes, and commit them together with their report unless there are none."""
-        totals, (part, counts) = together(self.store.spark, lambda: self._report_files(details), self._stage_changes)
+        totals, (part, counts) = together(self.store.spark, lambda: self._take_stock(details), self._stage_changes)
         report = self._report(details, **totals, **counts)
         if part:
             self.store.commit(part, report.to_json())
@@ -156,18 +159,25 @@ class _FeedRun:
 
     def preview(self, details: str) -> LoadReport:
         """Write the plan of the merge, and leave the store alone."""
-        totals, counts = together(self.store.spark, lambda: self._report_files(details), lambda: self._plan(details))
+        totals, counts = together(self.store.spark, lambda: self._take_stock(details), lambda: self._plan(details))
         report = self._report(details, **totals, **counts)
         log.info("dry run: %s", report)
         return report
 
-    def _report_files(self, details: str) -> dict[str, int]:
+    def _take_stock(self, details: str) -> dict[str, int]:
+        """Report on the run's files, and give their totals and the size of the store ``before`` the run.
+
+        That size is carried from run to run, and counted only if something else wrote last.
+        """
         totals = report_files(self.feed, self.shape, self.chosen.picks, self.chosen.staged, f"{details}/files")
         if self.feed.detect_date_order:
             date_orders(self.chosen.staged.rows(self.feed), self.feed).write.parquet(f"{details}/date_orders")
         if totals["problems"]:
             log.warning("%s: %d picks gave no rows; see %s/files", self.feed.name, totals["problems"], details)
-        return totals
+        before = self.store.head.note.get("stored")
+        if before is None:
+            before = self.store.read().count() if self.store.head.parts else 0
+        return {**totals, "before": before}
 
     def _purge(self) -> DataFrame | None:
         """The ids of the stored documents that this run purges, if there are any.
@@ -181,12 +191,18 @@ class _FeedRun:
         purged, found = materialize_and_measure(superseded, n_ids="count(*)")
         return purged if found["n_ids"] else None
 
-    def _survivors(self, keys: KeyFilter, purged: DataFrame | None) -> DataFrame | None:
-        """The stored documents with ``keys`` that outlast the purge, and a few others; None without a store."""
+    def _open(self) -> tuple[Incoming, DataFrame | None, DataFrame | None]:
+        """The incoming documents, the stored ones that they may replace, and the ids that are purged first.
+
+        The stored ones are those with incoming keys that outlast the purge, and a few others; None without a store.
+        """
         if not self.store.head.parts:
-            return None
-        stored = self.store.narrowed(keys).read()
-        return stored if purged is None else stored.join(purged, "doc_id", "left_anti")
+            return self.chosen.incoming(self.feed, self.shape), None, None
+        purged, incoming = together(
+            self.store.spark, self._purge, lambda: self.chosen.incoming(self.feed, self.shape).with_key_filter()
+        )
+        stored = self.store.narrowed(incoming.key_filter).read()
+        return incoming, stored if purged is None else stored.join(purged, "doc_id", "left_anti"), purged
 
     def _documents(self, incoming: Incoming, survivors: DataFrame | None, beside: DataFrame | None = None) -> Nested:
         """The incoming documents. If files count in turn, each document sums up what its versions would do."""
@@ -197,65 +213,39 @@ class _FeedRun:
             carriers = carriers if beside is None else carriers.join(beside, "doc_id", "left")
         return replace(batch, carriers=carriers.drop("modified_time"))
 
-    def _changed(self, incoming: Incoming, purged: DataFrame | None) -> tuple[Nested, dict[str, int]]:
-        """The incoming documents that are not stored as they are, and how many are ``changed`` and ``skipped``.
+    def _stage_changes(self) -> tuple[Part | None, dict[str, int]]:
+        """Write the changed documents and the purge, and count them; without any, nothing is written.
 
-        The store is asked only for the signatures of the incoming keys, and only what differs is staged.
+        The store is read once. Documents whose signature it has go no further than the join that tells so.
         """
-        survivors, policy = self._survivors(incoming.key_filter, purged), self.shape.policy
-        batch = self._documents(incoming, survivors, merge.compared_columns(survivors, policy))
-        marked = merge.mark_skipped(batch.carriers, survivors, policy)
-        marked, counts = observed(marked, changed="count_if(NOT is_skipped)", skipped="count_if(is_skipped)")
-        return replace(batch, carriers=materialize(marked.where("NOT is_skipped").drop("is_skipped"))), counts.get
-
-    def _stage_changes(self) -> tuple[Part | None, dict[str, int]]:
-        """Write the changed documents and the purge in one job, which also counts them; without any, nothing."""
-        purged, incoming = together(self.store.spark, self._purge, lambda: self.chosen.incoming(self.feed, self.shape))
-        if not self.store.head.parts:
-            return self._stage(self._documents(incoming, None).staged(), lambda: None, None)
-        batch, found = self._changed(incoming, purged)
-
-        def replaced() -> DataFrame:
-            """Whole stored documents. Unless most of the incoming ones changed, a narrower filter pays for itself."""
-            if 2 * found["changed"] > incoming.n_keys:
-                return self._survivors(incoming.key_filter, purged)
-            return self._survivors(KeyFilter(batch.carriers.select("doc_id"), found["changed"]), purged)
-
-        part, counts = None, dict.fromkeys([*_COUNTS, "purged"], 0)
-        if found["changed"] or purged is not None:
-            part, counts = self._stage(batch, replaced, purged)
-        return part, {**counts, "skipped": found["skipped"]}
-
-    def _stage(
-        self, batch: Nested, replaced: Callable[[], DataFrame | None], purged: DataFrame | None
-    ) -> tuple[Part, dict[str, int]]:
-        """Merge ``batch``, all of which is to be written, with the stored documents that it replaces."""
-        counts = Observation()
-
-        def documents() -> DataFrame:
-            changes = merge.merge_changes(replaced(), batch.documents, self.shape.policy, self.run_time)
-            if purged is not None:
-                changes = union_all([changes, purged.selectExpr("doc_id", "'purged' AS action", f"true AS {DELETED}")])
-            changes, _ = observed(changes, counts, **_COUNTS, purged="count_if(action = 'purged')")
-            return changes.drop("action", "is_new")
-
-        return self.store.stage_documents(documents, batch.lines if batch.has_lines else None), counts.get
+        incoming, survivors, purged = self._open()
+        if survivors is None:
+            return self._stage_first(self._documents(incoming, None))
+        paired = self._documents(incoming, survivors, merge.as_old(survivors))
+        changes = merge.merge_paired(survivors, paired.carriers, self.shape.policy, self.run_time)
+        if purged is not None:
+            changes = union_all([changes, purged.selectExpr("doc_id", "'purged' AS action", f"true AS {DELETED}")])
+        changes, counts = observed(changes, **_COUNTS)
+        batch = replace(paired, carriers=materialize(changes.where("action <> 'skipped'").drop("action", "is_new")))
+        has_changes = any(counts.get[action] for action in ("inserted", "updated", "purged"))
+        return self.store.stage_batch(batch) if has_changes else None, counts.get
+
+    def _stage_first(self, batch: Nested) -> tuple[Part, dict[str, int]]:
+        """Write all of ``batch``, as the beginning of the store."""
+        stamped = merge.merge_changes(None, batch.carriers, self.shape.policy, self.run_time)
+        stamped, counts = observed(stamped, **_COUNTS)
+        return self.store.stage_batch(replace(batch, carriers=stamped.drop("action", "is_new")).staged()), counts.get
 
     def _plan(self, details: str) -> dict[str, int]:
-        purged, incoming = self._purge(), self.chosen.incoming(self.feed, self.shape)
-        survivors = self._survivors(incoming.key_filter, purged)
+        incoming, survivors, purged = self._open()
         stored = None if survivors is None else survivors.selectExpr("*", "false AS superseded")
         if purged is not None:
             stored = stored.unionByName(self.store.read().join(purged, "doc_id").selectExpr("*", "true AS superseded"))
         plan = merge.plan_merge(stored, self._documents(incoming, survivors).documents, self.shape.policy)
-        plan, counts = observed(plan, **_COUNTS, purged="count_if(would_purge)")
+        plan, counts = observed(plan, **_COUNTS | {"purged": "count_if(would_purge)"})
         plan.drop("is_new").write.parquet(f"{details}/plan")
         return counts.get
 
-    def _report(self, details: str, added: int, **counts: int) -> LoadReport:
-        """The store's size is carried from run to run, and counted only if something else wrote last."""
-        before = self.store.head.note.get("stored")
-        if before is None:
-            before = self.store.read().count() if self.store.head.parts else 0
+    def _report(self, details: str, before: int, added: int, **counts: int) -> LoadReport:
         after = before + added - counts["purged"]
         return LoadReport(self.feed.name, self.run_time, stored=after, details=details, **counts)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from copy import copy
 from datetime import datetime
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from feedforge.functions.dates import as_utc
 from feedforge.operators.key_filter import KeyFilter
+from feedforge.operators.nest import Nested
 from feedforge.operators.skew import salted_lookup
 from feedforge.session import materialize_and_measure, together
 from feedforge.sources.store import KeyedStore, Part
@@ -64,14 +65,16 @@ class DocumentStore(KeyedStore):
         near = self._key_filter(written) if self._key_filter else written
         return salted_lookup(near, orders, ["doc_id"], "n_lines", "line_no", "inner", [_LINES_AT]).drop(_LINES_AT)
 
-    def stage_documents(self, documents: Callable[[], DataFrame], lines: DataFrame | None = None) -> Part:
-        """Write documents without making them count. Their ``Nested.lines`` are written while they are worked out."""
-        if lines is None:
-            return self.stage(documents())
+    def stage_batch(self, batch: Nested) -> Part:
+        """Write documents, with their lines if they have any, without making them count."""
+        return self.stage_orders(batch.documents, batch.lines) if batch.has_lines else self.stage(batch.documents)
+
+    def stage_orders(self, orders: DataFrame, lines: DataFrame) -> Part:
+        """Write orders and their ``Nested.lines`` side by side, without making them count."""
         name, fields = f"w{uuid.uuid4().hex}", lines.select("doc_id", "line_no", "line.*")
         part, _ = together(
             self.spark,
-            lambda: self.stage(documents().selectExpr("*", f"'{name}' AS {_LINES_AT}")),
+            lambda: self.stage(orders.selectExpr("*", f"'{name}' AS {_LINES_AT}")),
             lambda: fields.write.parquet(f"{self.path}/lines/{_LINES_AT}={name}"),
         )
         return part

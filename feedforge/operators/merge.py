@@ -46,19 +46,6 @@ def stored_signatures(stored: DataFrame, batch: DataFrame, signature: str) -> Da
     return with_keys(stored.select(KEY, signature), batch.select(KEY))
 
 
-def compared_columns(stored: DataFrame, policy: MergePolicy) -> DataFrame:
-    """Each stored key with ``_stored``: its signature, and whatever else ``policy`` compares."""
-    names = [name for name in (policy.signature, *policy.also_compared) if name in stored.columns]
-    return stored.selectExpr(KEY, f"{record({_old(stored, name): name for name in (KEY, *names)})} AS _stored")
-
-
-def mark_skipped(batch: DataFrame, stored: DataFrame, policy: MergePolicy) -> DataFrame:
-    """Turn the ``compared_columns`` of ``stored`` that were joined to ``batch`` into ``is_skipped``."""
-    action = action_of(_old(stored, policy.signature), policy.signature, _forced(stored, batch, policy))
-    own = [name for name in batch.columns if name != "_stored"]
-    return batch.selectExpr("*", "_stored.*").selectExpr(*own, f"{action} = 'skipped' AS is_skipped")
-
-
 def action_of(stored_signature: str, incoming_signature: str, forced: str = "false") -> str:
     """What a merge does with a document. One stored without a signature counts as inserted."""
     return (
@@ -83,7 +70,7 @@ def plan_merge(stored: DataFrame | None, batch: DataFrame, policy: MergePolicy)
         stored = batch.limit(0).selectExpr(KEY, policy.signature, "false AS superseded")
     known, incoming, purged = _old(stored, policy.signature), policy.signature, _old(stored, "superseded")
     action = action_of(f"IF({purged}, NULL, {known})", incoming, _forced(stored, batch, policy))
-    paired = batch.join(_as_old(stored), KEY, "full")
+    paired = batch.join(as_old(stored), KEY, "full")
     return paired.where(f"{purged} OR {incoming} IS NOT NULL").selectExpr(
         KEY,
         f"{purged} IS TRUE AS would_purge",
@@ -111,7 +98,13 @@ def merge_changes(stored: DataFrame | None, batch: DataFrame, policy: MergePolic
     if stored is None:
         stamps = (f"{instant(now)} AS {name}" for name in STAMPS)
         return batch.drop(*_INSTRUCTIONS, *STAMPS).selectExpr("*", *stamps, "'inserted' AS action", "true AS is_new")
-    return batch.join(_as_old(stored), KEY, "left").selectExpr(
+    return merge_paired(stored, batch.join(as_old(stored), KEY, "left"), policy, now)
+
+
+def merge_paired(stored: DataFrame, paired: DataFrame, policy: MergePolicy, now: datetime) -> DataFrame:
+    """``merge_changes`` for a batch that has been left-joined to ``as_old(stored)`` already."""
+    batch = paired.drop("_is_stored", *(_old(stored, name) for name in stored.columns))
+    return paired.selectExpr(
         KEY,
         *(f"{sql} AS {name}" for name, sql in _written_values(stored, batch, policy, now).items()),
         f"{action_of(_old(stored, policy.signature), policy.signature, _forced(stored, batch, policy))} AS action",
@@ -126,18 +119,19 @@ def upsert(stored: DataFrame | None, batch: DataFrame, policy: MergePolicy, now:
     action = action_of(_old(stored, policy.signature), policy.signature, _forced(stored, batch, policy))
     writes = f"{policy.signature} IS NOT NULL AND {action} <> 'skipped'"
     values = _written_values(stored, batch, policy, now)
-    return batch.join(_as_old(stored), KEY, "full").selectExpr(
+    return batch.join(as_old(stored), KEY, "full").selectExpr(
         KEY, *(f"IF({writes}, {sql}, {_old(stored, name)}) AS {name}" for name, sql in values.items())
     )
 
 
-def _as_old(stored: DataFrame) -> DataFrame:
+def as_old(stored: DataFrame) -> DataFrame:
+    """``stored`` with all columns but its key renamed, so that they can stand beside those of a batch."""
     renamed = (f"{name} AS {_old(stored, name)}" for name in stored.columns if name != KEY)
     return stored.selectExpr(KEY, "true AS _is_stored", *renamed)
 
 
 def _old(stored: DataFrame, name: str) -> str:
-    """A column's stored value once ``_as_old(stored)`` is joined to the batch."""
+    """A column's stored value once ``as_old(stored)`` is joined to the batch."""
     return f"_old_{name}" if name in stored.columns else "NULL"
 
 

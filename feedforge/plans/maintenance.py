@@ -79,7 +79,7 @@ def backfill_service_orders(spark: SparkSession, archive: str, output: str | Non
 
     store = DocumentStore(spark, f"{job_folder(spark, 'stores', output)}/{SERVICE.name}")
     counts = ("n_updated", "n_skipped")
-    store.replace(store.stage_documents(lambda: stamped.drop(*counts), orders.lines))
+    store.replace(store.stage_orders(stamped.drop(*counts), orders.lines))
     rebuilt = store.read().join(last_writes.select("doc_id", *counts), "doc_id")
     return rebuilt.select("doc_id", "file_id", "vehicle_id", "n_lines", "lines_sig", *merge.STAMPS, *counts)
 

@@ -42,7 +42,7 @@ def keep_service_orders(rows: DataFrame, listing: DataFrame, folder: str) -> Dat
         weights = SERVICE_ORDERS.weigh(lines, SERVICE).join(touched, version)
         orders = SERVICE_ORDERS.nest(lines, weights, SERVICE, per_file=True, sift=True).staged()
         store = DocumentStore(batch.sparkSession, f"{folder}/orders")
-        store.commit(store.stage_documents(lambda: orders.documents.drop("absent"), orders.lines))
+        store.commit(store.stage_orders(orders.documents.drop("absent"), orders.lines))
 
     return for_each_batch(union_all([usable, newest]), folder, step)
 

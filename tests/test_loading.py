@@ -113,6 +113,17 @@ def test_restart_after_a_stop_equals_an_unbroken_job(spark, archive, loader, mon
         assert_rows(restarted, unbroken)
 
 
+def test_run_is_logged_although_the_next_one_cannot_be_prepared(loader, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Loader, "prepare_ahead", stop)
+        catch_up(loader, [APRIL, JULY])
+    assert [RunLog.beside(loader).has(CONTRACTS.name, run_time) for run_time in (APRIL, JULY)] == [True, False]
+    assert catch_up(loader, [APRIL, JULY]).has(CONTRACTS.name, JULY)
+
+
 def test_finished_runs_are_not_redone(loader):
     catch_up(loader, [APRIL])
     before = files_under(loader.folder)

@@ -44,12 +44,12 @@ def test_semi_join_is_exact_even_through_a_full_filter(spark, monkeypatch, keys)
 
 
 @pytest.mark.parametrize("feed", [REGISTER, SERVICE], ids=lambda feed: feed.name)
-def test_run_shuffles_under_a_hundredth_of_the_documents_that_it_does_not_bring(unaided, tmp_path, feed):
+def test_run_reads_other_documents_once_and_shuffles_under_a_hundredth_of_them(unaided, tmp_path, feed):
     def records(numbers, text):
         return [{"nds_ds": str(n), "imm": str(n), "client": text, "code_art": text} for n in numbers]
 
-    def shuffled_beside(n_others):
-        """The rows that the third run shuffles, if two earlier ones also wrote so many other documents each."""
+    def work_beside(n_others):
+        """The rows that the third run reads and shuffles, if two earlier ones each also wrote so many others."""
         others, folder = range(1000, 1000 + n_others), tmp_path / str(n_others)
         rows = in_file(1, *records([*range(150), *others], "a")) + in_file(2, *records([*range(100), *others], "b"))
         rows += in_file(3, *records(range(200), "b"))
@@ -60,10 +60,12 @@ def test_run_shuffles_under_a_hundredth_of_the_documents_that_it_does_not_bring(
         with metered(unaided, folder / "events") as n_rows:
             (report,) = loader.load(chosen, MONTHS[2])
         assert (report.inserted, report.updated, report.skipped, report.stored) == (50, 50, 100, 200 + n_others)
-        return n_rows["shuffled"]
+        return n_rows
 
-    alone = shuffled_beside(0)
-    assert 200 <= alone <= shuffled_beside(20_000) < alone + 2 * 20_000 / 100
+    alone, beside = work_beside(0), work_beside(20_000)
+    assert 200 <= alone["shuffled"] <= beside["shuffled"] < alone["shuffled"] + 2 * 20_000 / 100
+    # One reading of the store is its snapshot, its change set, and the keys of the change set.
+    assert beside["read"] - alone["read"] <= 3 * 20_000
 
 
 @pytest.mark.parametrize("max_array_bytes", [0, 1 << 20], ids=["streamed", "collected"])

@@ -147,9 +147,9 @@ def test_large_orders_have_the_rows_and_signature_of_small_ones(spark, tmp_path,
     assert as_arrays.streamed is None and streamed.streamed.count() == 900
 
     store = DocumentStore(session, str(tmp_path))
-    store.stage_documents(lambda: streamed.documents, streamed.lines)
+    store.stage_orders(streamed.documents, streamed.lines)
     for _ in range(2):
-        store.commit(store.stage_documents(lambda: streamed.documents, streamed.lines))
+        store.commit(store.stage_orders(streamed.documents, streamed.lines))
     assert_rows(store.read(), rows_of(as_arrays.documents))
     assert_rows(store.lines(), rows_of(as_arrays.lines.select("doc_id", "line_no", "line.*")))
 
