@@ -1,28 +1,26 @@
 """Counts the tokens of every document without making their ids, and without shuffling anything.
 
-A byte-level BPE encodes each pre-token on its own, so a text's count is the sum of its pre-tokens'
+A tokenizer encodes each pre-token on its own, so a text's count is the sum of its pre-tokens'
 lengths. Those are looked up in two tiers: a compact table of the frequent ones, which is sent to all
 executors, and for the others a cache that each Python worker fills as it encodes them.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable
 from functools import cached_property, lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from feedforge.llm.arrays import records, row_sums, slices
 from feedforge.llm.frames import share, text_function, whole_text, with_fields
-from feedforge.llm.pretokens import MAX_KEY_BYTES, LengthTable, PreTokenizer
-from feedforge.llm.tokenizing import TEXT_SLICE_BYTES, default_tokenizer, is_plain_byte_level, spelled
+from feedforge.llm.pretokens import MAX_KEY_BYTES, LengthTable
+from feedforge.llm.tokenizing import TEXT_SLICE_BYTES, default_tokenizer
+from feedforge.llm.vocabularies import Vocabulary, read_vocabulary
 from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -40,46 +38,30 @@ _LINES_PER_DOCUMENT = 8
 
 
 class TokenCounter:
-    """Counts what ``Tokenizer.encode(text, add_special_tokens=False)`` gives, never truncated or padded.
+    """Counts the tokens that the tokenizer's own library gives, with none added, truncated or padded."""
 
-    Raises:
-        ValueError: If ``spec`` is not of a byte-level BPE that encodes each pre-token on its own.
-    """
-
-    def __init__(self, spec: str, table: LengthTable | None = None) -> None:
-        parsed = json.loads(spec)
-        if not is_plain_byte_level(parsed):
-            raise ValueError("only the tokens of a plain byte-level tokenizer can be counted by pre-token")
-        special = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
-        self._spec, self._special = spec, "|".join(map(re.escape, special))
-        self._table = table or LengthTable(pa.array([], pa.binary()), [])
-
-    @cached_property
-    def _cut(self) -> PreTokenizer:
-        return PreTokenizer()
-
-    @cached_property
-    def _encode(self) -> Callable[[bytes], int]:
-        merge = Tokenizer.from_str(self._spec).model.tokenize
-        return lambda pretoken: len(merge(spelled(pretoken)))
+    def __init__(self, vocabulary: Vocabulary, table: LengthTable | None = None) -> None:
+        self._vocabulary, self._table = vocabulary, table or LengthTable(pa.array([], pa.binary()), [])
+        self._special = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
 
     @cached_property
     def cache(self) -> Callable[[bytes], int]:
         """The number of tokens of a pre-token, remembered for those that were asked for last."""
-        return lru_cache(MAX_CACHE_ENTRIES)(self._encode)
+        return lru_cache(MAX_CACHE_ENTRIES)(self._vocabulary.n_tokens)
 
     def with_table_of(self, sample: pa.Array, max_entries: int) -> TokenCounter:
         """A counter whose table has the commonest short pre-tokens that ``sample`` has more than once."""
-        seen = pa.chunked_array([self._cut(sample[rows])[0] for rows in slices(sample)], pa.binary())
+        seen = pa.chunked_array([self._vocabulary.cut(sample[rows])[0] for rows in slices(sample)], pa.binary())
         tally = pa.RecordBatch.from_struct_array(pc.value_counts(seen))
         fitting = tally.filter((pc.field("counts") > 1) & (pc.binary_length(pc.field("values")) <= MAX_KEY_BYTES))
         frequent = fitting.sort_by([("counts", "descending")])["values"][:max_entries]
-        return TokenCounter(self._spec, LengthTable(frequent, list(map(self._encode, frequent.to_pylist()))))
+        lengths = list(map(self._vocabulary.n_tokens, frequent.to_pylist()))
+        return TokenCounter(self._vocabulary, LengthTable(frequent, lengths))
 
     def _lengths(self, distinct: pa.BinaryArray) -> np.ndarray:
         lengths = self._table(distinct)
         is_short = pc.binary_length(distinct).to_numpy() <= MAX_CACHED_BYTES
-        for count, misses in ((self.cache, is_short & (lengths == 0)), (self._encode, ~is_short)):
+        for count, misses in ((self.cache, is_short & (lengths == 0)), (self._vocabulary.n_tokens, ~is_short)):
             lengths[misses] = list(map(count, distinct.filter(misses).to_numpy(zero_copy_only=False)))
         return lengths
 
@@ -89,7 +71,7 @@ class TokenCounter:
         if self._special:
             split = pc.split_pattern_regex(texts, self._special)
             segments, bounds = split.flatten(), split.offsets.to_numpy()
-        pretokens, segment_bounds = self._cut(segments)
+        pretokens, segment_bounds = self._vocabulary.cut(segments)
         encoded = pretokens.dictionary_encode()
         ordinary = row_sums(self._lengths(encoded.dictionary)[encoded.indices.to_numpy()], segment_bounds[bounds])
         return records(n_bytes=pc.binary_length(texts).cast(pa.int64()), n_tokens=ordinary + np.diff(bounds) - 1)
@@ -107,19 +89,20 @@ def count_tokens(
 ) -> DataFrame:
     """Count the UTF-8 bytes and the tokens of every whole ``text``, exactly.
 
-    No begin or end token is added, and a special token's string in a text counts as that one token.
+    No begin or end token is added. As in their libraries, a special token's string in a text counts as
+    that one token with a ``tokenizers`` file, and as ordinary text with a SentencePiece model.
     Each row is counted alone, whatever its id and length, so repeated rows stay and get equal counts.
     A null text is empty, and no rows give no rows.
 
     Args:
         docs: Rows with a ``text``.
-        tokenizer: The ``tokenizers`` file of a byte-level BPE. Executors need not have it.
+        tokenizer: A file that ``read_vocabulary`` takes. Executors need not have it.
         max_table_entries: The bound of the table. Its entries are chosen from a sample of at most
             ``MAX_SAMPLE_LINES`` lines, which decides only how often the workers have to encode.
 
     Returns:
         ``docs`` with ``n_bytes`` and ``n_tokens``, in place of any columns of those names.
     """
-    counter = TokenCounter(Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8"))
+    counter = TokenCounter(read_vocabulary(tokenizer or default_tokenizer()))
     shared = share(docs.sparkSession, counter.with_table_of(_sample_lines(docs), max_table_entries))
     return with_fields(docs, text_function(shared, "n_bytes BIGINT, n_tokens BIGINT", TEXT_SLICE_BYTES)(whole_text()))

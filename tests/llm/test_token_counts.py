@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import sys
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from feedforge.llm.frames import share
 from feedforge.llm.pretokens import LengthTable, PreTokenizer
 from feedforge.llm.token_counts import TokenCounter, count_tokens
 from feedforge.llm.tokenizing import default_tokenizer, spelled
+from feedforge.llm.vocabularies import read_vocabulary
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_documents, prose, token_ids
 
@@ -25,11 +30,31 @@ PARTS = [
     *("re", "ve", "ll", "<|endoftext|>", "<|end", "word"),
 ]
 CUT = PreTokenizer()
+OTHER_TOKENIZERS = ["word_bpe_49k.json", "piece_bpe_32k.model"]
+OTHER_PARTS = [*PARTS, *"\u2581ΣİE", "<s>", "<unk>", "<|startoftext|>", "<|ENDOFTEXT|>", " " * 17]
+
+
+def tokenizer_file(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+@cache
+def library_count(name):
+    if name.endswith(".model"):
+        pieces = SentencePieceProcessor(model_file=tokenizer_file(name))
+        return lambda text: len(pieces.encode(text))
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+
+@cache
+def counter_of(name):
+    return TokenCounter(read_vocabulary(tokenizer_file(name))).with_table_of(pa.array(OTHER_PARTS * 2), 10)
 
 
 @pytest.fixture
 def counter():
-    return TokenCounter(Path(default_tokenizer()).read_text(encoding="utf-8"))
+    return TokenCounter(read_vocabulary(default_tokenizer()))
 
 
 def assert_cut_as_by_the_library(texts):
@@ -86,7 +111,29 @@ def test_counts_are_the_tokenizers_whatever_the_table_holds(spark, max_table_ent
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
 
 
-def test_no_rows_give_no_rows_and_other_tokenizers_are_refused(spark):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", *OTHER_TOKENIZERS])
+@settings(max_examples=400, deadline=None)
+@given(texts=st.lists(st.lists(st.sampled_from(OTHER_PARTS), max_size=12).map("".join), min_size=1, max_size=6))
+def test_every_kind_of_tokenizer_is_counted_as_by_its_library(name, texts):
+    assert counter_of(name)(pa.array(texts)).field("n_tokens").to_pylist() == list(map(library_count(name), texts))
+
+
+@pytest.mark.parametrize("name", OTHER_TOKENIZERS)
+def test_other_tokenizers_reach_the_workers(spark, name):
+    rows = list(enumerate([None, "", " ", "".join(OTHER_PARTS), *(prose(n % 3, 200) for n in range(9))]))
+    counted = count_tokens(documents(spark, rows), tokenizer_file(name))
+    assert_rows(counted.select("doc_id", "n_tokens"), [(n, library_count(name)(text or "")) for n, text in rows])
+
+
+def test_tokenizers_whose_words_depend_on_each_other_are_refused(tmp_path):
+    uncut = json.loads(Path(default_tokenizer()).read_bytes()) | {"pre_tokenizer": None}
+    # The appended field makes the model a unigram one.
+    unigram = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes() + b"\x12\x02\x18\x01"
+    for name, content in {"uncut.json": json.dumps(uncut).encode(), "unigram.model": unigram}.items():
+        (tmp_path / name).write_bytes(content)
+        with pytest.raises(ValueError, match="on its own"):
+            read_vocabulary(str(tmp_path / name))
+
+
+def test_no_rows_give_no_rows(spark):
     assert count_tokens(documents(spark, [])).isEmpty()
-    with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(documents(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
