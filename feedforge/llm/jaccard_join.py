@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm.arrays import nest, pack, records, sliced, unpack
-from feedforge.llm.frames import ROW_KEY, releasing_shuffles, scratch_name, stage, whole_text
+from feedforge.llm.frames import ROW_KEY, hash_join, releasing_shuffles, scratch_name, stage, whole_text
 from feedforge.llm.parity_sketch import Sets, Sketches, spanning_links
 from feedforge.operators.graph import connected_components
 from feedforge.operators.grouping import lookup, summarize, union_all
@@ -258,7 +258,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     key = scratch_name()
     verdicts = stage(verdicts.where("NOT leads OR n_rows > 1").selectExpr(f"row_key AS {key}", "leads"), "duplicates")
     keyed = docs.withColumn(key, F.expr(ROW_KEY))
-    kept, repeated_leaders = keyed.join(verdicts.hint("shuffle_hash"), key, "left_anti"), verdicts.where("leads")
+    kept, repeated_leaders = hash_join(keyed, verdicts, [key], "left_anti"), verdicts.where("leads")
     if not repeated_leaders.isEmpty():
         kept = kept.union(keyed.join(repeated_leaders, key, "left_semi").dropDuplicates([key]))
     return kept.drop(key)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.functions.sql import let, literal
-from feedforge.llm.frames import ROW_KEY, lower_ascii, scratch_name, stage, whole_text, with_fields
+from feedforge.llm.frames import ROW_KEY, hash_join, lower_ascii, scratch_name, stage, whole_text, with_fields
 from feedforge.operators.grouping import summarize
 from feedforge.operators.skew import salted_lookup
 from feedforge.session import job_folder
@@ -136,8 +136,8 @@ def drop_indexed_lines(docs: DataFrame, lines: DataFrame, index: LineIndex, min_
     lost = summarize(matched.where("NOT doc_id <=> keeper"), ["row_key"], line_nos="collect_set(line_no)")
     key, dropped = scratch_name(), scratch_name()
     # The line numbers grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
-    losses = stage(lost, "lost-lines").toDF(key, dropped).hint("shuffle_hash")
-    marked = docs.withColumn(key, F.expr(ROW_KEY)).join(losses, key, "left")
+    losses = stage(lost, "lost-lines").toDF(key, dropped)
+    marked = hash_join(docs.withColumn(key, F.expr(ROW_KEY)), losses, [key], "left")
 
     kept = f"array_join(transform(array_except(sequence(0, size(lines) - 1), {dropped}), i -> lines[i]), '\\n')"
     outcome = f"""named_struct(
