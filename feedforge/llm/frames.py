@@ -62,7 +62,9 @@ def hash_join(rows: DataFrame, staged: DataFrame, keys: list[str], how: str = "i
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_partitions = max(usual, staged.count() // MAX_HASHED_ROWS + 1)
     hashed = staged.repartition(n_partitions, *keys).hint("shuffle_hash")
-    return rows.repartition(n_partitions, *keys).join(hashed, keys, how)
+    # Staging makes the fields of a struct nullable. A cast that the join adds itself would shuffle the rows again.
+    alike = rows.withColumns({key: F.col(key).cast(hashed.schema[key].dataType) for key in keys})
+    return alike.repartition(n_partitions, *keys).join(hashed, keys, how)
 
 
 @contextmanager
