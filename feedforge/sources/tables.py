@@ -53,7 +53,7 @@ class DocumentTable:
         if self._shelf.names:
             table, ids = self._partitioned(), ids.select(KEY)
             among_ids = KeyFilter(ids)
-            leaving = among_ids(table).select(KEY, PARTITION).distinct().join(ids, KEY, "left_semi")
+            leaving = among_ids(table).select(KEY, PARTITION).distinct().join(ids.hint("merge"), KEY, "left_semi")
             touched = leaving.select(PARTITION).union(parts[0].select(PARTITION)).distinct()
             days = [day for (day,) in touched.collect()]
             old = table.where(table[PARTITION].isin(days))

@@ -199,3 +199,11 @@ def test_second_publication_answers_lookups_with_whole_documents(unaided, archiv
     assert_rows(found.documents.select("request", "feed", "doc_id", "matched_on"), expected)
     assert_rows(found.lines("ds").select("doc_id", "line_no", "code_art"), current)
     assert_rows(look_up(tables, "v 9").documents.select("doc_id", "matched_on", "vin"), [("3", "vin", "v-9")])
+
+
+def test_order_feed_sends_neither_lines_nor_many_orders_through_the_driver(spark, archive, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedforge.operators.skew.MAX_BROADCAST_BYTES", 0)
+    feed = order_change_feed(spark, archive, [APRIL], str(tmp_path / "job"), [SERVICE])
+    expected = [("absent", 1), ("same", 1), ("shortened", 1), ("shortened", 2), ("shortened", 3)]
+    assert sorted((row.doc_id, row.line_no) for row in feed.collect()) == expected
+    assert "Broadcast" not in feed._jdf.queryExecution().executedPlan().toString()
