@@ -245,7 +245,7 @@ class NestedShape:
             parts, streamed = [documents.selectExpr("*", "NULL AS lines")], streamed.withColumnRenamed(number, "doc_id")
             lines = lookup(lines, large(weights), keys, "left_anti", "row_no")
         # One shuffle serves the joins and the nesting, and spreads the cleaning of cells evenly over the tasks.
-        short = lines.repartition(*keys).join(winners, keys)
+        short = lines.repartition(*keys).join(winners.hint("merge"), keys)
         parts.append(nest_lines(self.read_lines(short, feed), keys, self.layout, header))
         parts = [self._finish(part, feed) for part in parts]
         versions = weights.selectExpr("file_id", f"{number} AS doc_id")

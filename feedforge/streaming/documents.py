@@ -14,29 +14,41 @@ from feedforge.operators.grouping import FIRST_ROW, NEWEST_FILE, last_per_key, l
 from feedforge.operators.merge import patch_versions
 from feedforge.session import job_folder, materialize
 from feedforge.sources.archive import Archive
+from feedforge.sources.filesystem import Folder
 from feedforge.sources.store import KeyedStore
 from feedforge.streaming.batches import Inbox, drain, feed_files, for_each_batch
 from feedforge.streaming.history import History
 from feedforge.streaming.state import all_versions
 
 LOAN_FIELDS = ("imm_norm", "date_rl", "date_debut_rl", "date_fin_rl", "nbr_jours_rl", "motif_rl")
+# The log of service lines has this many folders, however many exports there are.
+LINE_BUCKETS = 32
+
+
+def _line_bucket(job: Folder) -> str:
+    """The bucket of a logged line. A log keeps the layout that it began with; without a record, that is by file."""
+    if not job.has("lines.json"):
+        if job.has("lines"):
+            return "file_id"
+        job.publish_json("lines.json", {"n_buckets": LINE_BUCKETS})
+    return f"pmod(xxhash64(file_id), {job.read_json('lines.json')['n_buckets']})"
 
 
 def keep_service_orders(rows: DataFrame, listing: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``orders`` at each order's document from the newest file that has arrived for it.
 
     The state holds each order's newest file. An order's lines may come in several batches, so they are
-    logged in ``lines``. A batch reads the log of just its own files, and rebuilds the orders to whose
-    newest file it adds. It never reads the store.
+    logged in ``lines``. A batch reads just the buckets of the log that its own files are in, and rebuilds
+    the orders to whose newest file it adds. It never reads the store.
     """
     usable = SERVICE_ORDERS.usable_lines(lookup(rows, feed_files(listing, SERVICE), ["file_id"]), SERVICE)
     newest = summarize(usable, ["nds_ds"], newest=f"max(struct({', '.join(NEWEST_FILE)}))")
-    version = ["file_id", "nds_ds"]
+    version, bucket = ["file_id", "nds_ds"], _line_bucket(Folder(rows.sparkSession, folder))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         both = materialize(batch)
         arrived = both.where("newest IS NULL").drop("newest")
-        log = History(arrived, f"{folder}/lines", ["file_id", "row_no"], "file_id", batch_id)
+        log = History(arrived, f"{folder}/lines", ["file_id", "row_no"], bucket, batch_id)
         homes = both.where("newest IS NOT NULL").select("nds_ds", "newest.*")
         touched, lines = homes.join(log.new.select(*version).distinct(), version), log.read(log.buckets)
         weights = SERVICE_ORDERS.weigh(lines, SERVICE).join(touched, version)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedforge.session import materialize, materialize_and_measure
+from feedforge.operators.grouping import summarize, union_all
 from feedforge.sources.filesystem import Folder
 
 _ROWS_PER_FILE = 1_000_000
@@ -20,10 +19,11 @@ class History:
     is still missing, and finds the same rows to be new.
 
     Args:
-        rows: The batch's rows.
+        rows: The batch's rows, which are read twice.
         path: The table.
         key: Columns, never null, that tell whether two rows are the same.
-        bucket: An integer expression that is equal for rows with equal ``key``.
+        bucket: An integer expression that is equal for rows with equal ``key``. Each of its values is
+            a folder, in which every batch that has it leaves a file, so there should be few.
         batch_id: The batch.
 
     Attributes:
@@ -32,17 +32,20 @@ class History:
     """
 
     def __init__(self, rows: DataFrame, path: str, key: Sequence[str], bucket: str, batch_id: int) -> None:
-        self._folder, self._columns, key = Folder(rows.sparkSession, path), rows.columns, list(key)
-        placed = rows.dropDuplicates(key).selectExpr("*", f"{batch_id}L AS batch_id", f"bigint({bucket}) AS bucket")
-        self._arrived, found = materialize_and_measure(placed, buckets="collect_set(bucket)", n_rows="count(*)")
-        self.buckets: list[int] = sorted(found["buckets"])
-
-        known = self._scan(self.buckets).selectExpr(*key, "batch_id AS stored_by")
-        new = materialize(self._arrived.join(known, key, "left").where("stored_by IS NULL OR stored_by = batch_id"))
-        file_no = F.expr(f"pmod(xxhash64({', '.join(key)}), {found['n_rows'] // _ROWS_PER_FILE + 1})")
-        missing = new.where("stored_by IS NULL").drop("stored_by").repartition("bucket", file_no)
-        missing.write.mode("append").partitionBy("bucket").parquet(path)
-        self.new = new.select(*self._columns)
+        self._folder, self._columns, keys = Folder(rows.sparkSession, path), rows.columns, ", ".join(key)
+        self._arrived, placed = rows.selectExpr("*", f"{batch_id}L AS batch_id"), f"bigint({bucket})"
+        buckets, n_rows = summarize(rows, [], buckets=f"collect_set({placed})", n_rows="count(*)").first()
+        self.buckets: list[int] = sorted(buckets)
+
+        # One shuffle and one sort find the repeats, find what is stored, and lay out the files.
+        known = self._scan(self.buckets).selectExpr(*key, "bucket", "true AS _is_stored")
+        arrived = self._arrived.selectExpr("*", f"{placed} AS bucket", "false AS _is_stored")
+        n_files = n_rows // (_ROWS_PER_FILE * max(len(buckets), 1)) + 1
+        both = union_all([arrived, known]).selectExpr("*", f"pmod(xxhash64({keys}), {n_files}) AS _file_no")
+        copy = f"row_number() OVER (PARTITION BY bucket, _file_no, {keys} ORDER BY _is_stored DESC) AS _copy"
+        missing = both.repartition("bucket", "_file_no").selectExpr("*", copy).where("_copy = 1 AND NOT _is_stored")
+        missing.select(*self._arrived.columns, "bucket").write.mode("append").partitionBy("bucket").parquet(path)
+        self.new = self._scan(self.buckets).where(f"batch_id = {batch_id}").select(*self._columns)
 
     def read(self, buckets: Iterable[int]) -> DataFrame:
         """All rows of these buckets, the batch's included. No other bucket is even listed."""
@@ -50,5 +53,7 @@ class History:
 
     def _scan(self, buckets: Iterable[int]) -> DataFrame:
         names = filter(self._folder.has, (f"bucket={bucket}" for bucket in sorted(set(buckets))))
-        paths, stored = [f"{self._folder.path}/{name}" for name in names], self._arrived.drop("bucket")
-        return stored.sparkSession.read.schema(stored.schema).parquet(*paths) if paths else stored.limit(0)
+        paths = [f"{self._folder.path}/{name}" for name in names]
+        stored = self._arrived.selectExpr("*", "0L AS bucket")
+        reader = stored.sparkSession.read.schema(stored.schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths) if paths else stored.limit(0)

@@ -215,3 +215,17 @@ def test_small_late_batch_reads_none_of_a_large_history(spark, tmp_path, job, ta
         with metered(spark, tmp_path / f"events-{batch}") as n_rows:
             result = job(spark, str(archive), f"{tmp_path}/job")
     assert 10 <= n_rows["read"] < 300 and result.select(result.columns[0]).distinct().count() == 1505
+
+
+@pytest.mark.parametrize(("begun_by_file", "most_folders"), [(False, 32), (True, 60)])
+def test_line_log_keeps_its_layout_and_a_new_one_has_few_folders(spark, tmp_path, begun_by_file, most_folders):
+    archive, log, exports = tmp_path / "archive", tmp_path / "job/lines", range(60)
+    write_rows(archive / "export_files.parquet", "export_files", [listed(n, "ds.xlsx", "2025-01-01") for n in exports])
+    if begun_by_file:
+        log.mkdir(parents=True)
+    for batch, row_nos in enumerate([(0, 0), (0, 1)]):
+        rows = [{"file_id": n, "row_no": row_no, "nds_ds": str(n), "imm": "1"} for n in exports for row_no in row_nos]
+        write_rows(archive / f"service_lines.parquet/{batch}.parquet", "service_lines", rows)
+        orders = documents.stream_service_orders(spark, str(archive), f"{tmp_path}/job")
+    assert_rows(orders.select("doc_id", "file_id", "n_lines"), [(str(n), n, 2) for n in exports])
+    assert len(list(log.glob("bucket=*"))) <= most_folders and (log / "bucket=59").exists() == begun_by_file
