@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 
 from feedforge.feeds import FEEDS, IDENTIFIERS
 from feedforge.functions import clean_text, literal, plate_key
-from feedforge.operators.conform import KEY_FUNCTIONS, compute_once
-from feedforge.operators.grouping import union_all
+from feedforge.functions.text import ascii_lower
+from feedforge.operators.conform import compute_once
+from feedforge.operators.grouping import summarize, union_all
 from feedforge.operators.key_filter import KeyFilter
-from feedforge.operators.skew import balanced_lookup, salted_lookup
-from feedforge.session import job_folder, materialize_and_measure, write_table
+from feedforge.operators.skew import salted_lookup
+from feedforge.session import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,15 @@ def _kinds(table: DataFrame) -> list[str]:
     return [kind for kind in IDENTIFIERS if f"{kind}_norm" in table.columns]
 
 
+def _stored_key(kind: str) -> str:
+    name = f"{kind}_norm"
+    letters, key = ("A-Z", ascii_lower(name)) if kind == "vin" else ("a-z", name)
+    return rf"IF({name} RLIKE r'\A[0-9{letters}]+\z', {key}, NULL)"
+
+
 def _by_key(table: DataFrame, feed: str) -> DataFrame:
     """Each document once for every ``_key`` that finds it. A stored value that is no proper key is found by none."""
-    stored = {kind: f"{kind}_norm" for kind in _kinds(table)}
-    keys = {kind: f"IF({name} = {KEY_FUNCTIONS[kind](name)}, {plate_key(name)}, NULL)" for kind, name in stored.items()}
+    keys = {kind: _stored_key(kind) for kind in _kinds(table)}
     keyed = table.selectExpr(f"{literal(feed)} AS feed", "*", f"array({', '.join(keys.values())}) AS _keys")
     first_kind = f"element_at(array({', '.join(map(literal, keys))}), int(array_position(_keys, _key)))"
     each = keyed.selectExpr("*", "explode(array_distinct(array_compact(_keys))) AS _key")
@@ -66,6 +72,7 @@ def look_up(tables: Mapping[str, DataFrame], identifiers: str | DataFrame) -> Fo
 
     Lines are not searched, and a match is not followed to the vehicle's other identifiers. Documents
     that no request can match are dropped before any shuffle, and a plate that very many share is salted.
+    Which requests match is told from the keys alone, so other columns are read only if the caller uses them.
 
     Args:
         tables: A publication, from ``published_tables``.
@@ -83,8 +90,10 @@ def look_up(tables: Mapping[str, DataFrame], identifiers: str | DataFrame) -> Fo
 
     documents = union_all(_by_key(table, feed) for feed, table in searched.items())
     near = KeyFilter(requests.select("_key"), found["n_requests"])(documents)
-    matched = write_table(balanced_lookup(near, requests, ["_key"], "doc_id"), job_folder(spark, "matches"))
-    unmatched = requests.join(matched.select("request").distinct(), "request", "left_anti")
+    sizes = materialize(summarize(near, ["_key"], _n_documents="count(*)"))
+    asked = requests.join(sizes.hint("merge"), "_key", "left")
+    known, unmatched = asked.where("_n_documents IS NOT NULL"), asked.where("_n_documents IS NULL")
+    matched = salted_lookup(near, known, ["_key"], "_n_documents", "doc_id", "inner").drop("_n_documents")
     answers = union_all([matched, unmatched.selectExpr("request", "'none' AS feed")])
     leading = ("request", "feed", "doc_id", "matched_on")
     return Found(answers.selectExpr(*leading, f"* EXCEPT (_key, {', '.join(leading)})"), tables)

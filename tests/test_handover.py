@@ -207,3 +207,10 @@ def test_order_feed_sends_neither_lines_nor_many_orders_through_the_driver(spark
     expected = [("absent", 1), ("same", 1), ("shortened", 1), ("shortened", 2), ("shortened", 3)]
     assert sorted((row.doc_id, row.line_no) for row in feed.collect()) == expected
     assert "Broadcast" not in feed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lookup_reads_only_the_columns_that_its_caller_uses(spark):
+    stored = spark.range(3).selectExpr("string(id) AS doc_id", "'1a' AS imm_norm", "string(raise_error('read')) AS vin")
+    found = look_up({"cp": stored}, frame(spark, zip(["1-A", "1 a", "2"]), "typed string"))
+    expected = [("2", None), *((request, doc_id) for request in ("1-A", "1 a") for doc_id in "012")]
+    assert_rows(found.documents.select("request", "doc_id"), expected)
