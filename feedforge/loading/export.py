@@ -13,16 +13,17 @@ from feedforge.loading.documents import SHAPES
 from feedforge.loading.downstream import PROVENANCE, existing_store, fingerprint, require_settings
 from feedforge.loading.mirror import changes_since
 from feedforge.loading.stores import DocumentStore
+from feedforge.operators.key_filter import KeyFilter
 from feedforge.operators.nest import LineLayout
-from feedforge.session import concurrently, job_folder, write_table
+from feedforge.session import concurrently
 from feedforge.sources.json_lines import export_documents
 from feedforge.sources.order_json import digest_orders, order_frames, write_orders
 from feedforge.sources.shelf import Shelf
 
 
 def _export_orders(store: DocumentStore, orders: DataFrame, layout: LineLayout, path: str) -> DataFrame:
-    write_orders(store.lines_of(order_frames(orders)), layout.fields, path)
-    digests = write_table(digest_orders(store.spark, path, layout.fields), job_folder(store.spark, "order-digests"))
+    write_orders(store.whole_orders(order_frames(orders)), layout.fields, path)
+    digests = digest_orders(store.spark, path, layout.fields)
     expected = orders.selectExpr("doc_id", "n_lines", f"{layout.signature} AS lines_hash")
     if fingerprint(digests.select(*expected.columns)) != fingerprint(expected):
         raise RuntimeError(f"the files in {path} do not hold each order of {store.path} once, with its signed lines")
@@ -60,7 +61,8 @@ def export_stores(
             deleted = changes_since(store, since).where("operation = 'delete'")
             export_documents(deleted.select("doc_id"), f"{draft}/{name}_deleted")
         if store.has_lines:
-            return _export_orders(store, documents, shape.layout, f"{draft}/{name}")
+            own = store.narrowed(KeyFilter(documents.select("doc_id"))) if since else store
+            return _export_orders(own, documents, shape.layout, f"{draft}/{name}")
         export_documents(documents, f"{draft}/{name}", keep_nulls=shape.policy.nulls == "erase")
         return None
 

@@ -56,14 +56,26 @@ class DocumentStore(KeyedStore):
         own = self.narrowed(KeyFilter(orders.select("doc_id")))
         return own._lines(own._current().select("doc_id", _LINES_AT, "n_lines").join(orders.hint("merge"), "doc_id"))
 
+    def whole_orders(self, orders: DataFrame) -> DataFrame:
+        """``lines_of``, partitioned by ``doc_id`` in its one shuffle, for work that needs an order's lines together."""
+        current, written = self._written(self._current().select("doc_id", _LINES_AT, "n_lines"))
+        homes = current.selectExpr("doc_id", "n_lines", f"array({_LINES_AT}) AS _home").repartition("doc_id")
+        described = homes.join(orders.repartition("doc_id").hint("merge"), "doc_id")
+        joined = written.repartition("doc_id").join(described.hint("merge"), "doc_id")
+        # An equality would become a second key of the join, and so of its shuffle.
+        return joined.where(f"array_contains(_home, {_LINES_AT})").drop("_home", _LINES_AT)
+
     def _lines(self, orders: DataFrame) -> DataFrame:
-        """Only the folders that ``orders`` name are listed and read."""
+        orders, written = self._written(orders)
+        return salted_lookup(written, orders, ["doc_id"], "n_lines", "line_no", "inner", [_LINES_AT]).drop(_LINES_AT)
+
+    def _written(self, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``orders`` computed once, and the lines in the folders that they name. No other is listed or read."""
         orders, found = materialize_and_measure(orders, names=f"collect_set({_LINES_AT})")
         root = f"{self.path}/lines"
         paths = [f"{root}/{_LINES_AT}={name}" for name in found["names"]] or [root]
         written = self.spark.read.option("basePath", root).parquet(*paths)
-        near = self._key_filter(written) if self._key_filter else written
-        return salted_lookup(near, orders, ["doc_id"], "n_lines", "line_no", "inner", [_LINES_AT]).drop(_LINES_AT)
+        return orders, self._key_filter(written) if self._key_filter else written
 
     def stage_batch(self, batch: Nested) -> Part:
         """Write documents, with their lines if they have any, without making them count."""

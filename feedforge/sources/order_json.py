@@ -9,14 +9,17 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, count, groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedforge.functions import canonical_json, instant_text, record
 from feedforge.operators.conform import as_text, compute_once
-from feedforge.session import ship_with_tasks
+from feedforge.session import job_folder, materialize, ship_with_tasks, write_table
 
 ship_with_tasks(__name__)
 
@@ -29,6 +32,8 @@ _DIGEST = pa.schema(
         "lines_hash": pa.string(),
     }
 )
+_FRAGMENT = {"file": pa.string(), "block": pa.int64(), "n": pa.int64(), "opens": pa.bool_(), "text": pa.binary()}
+_DIGEST_OR_FRAGMENT = pa.unify_schemas([_DIGEST, pa.schema(_FRAGMENT)])
 # The low 33 bits of this id number the rows of a task.
 _OPENS_FILE = "monotonically_increasing_id() % shiftleft(1L, 33) = 0"
 
@@ -63,63 +68,92 @@ def write_orders(lines: DataFrame, fields: Sequence[str], path: str) -> None:
         fields: The text fields of a line, in order.
         path: The folder. Its files end with their last object, and not with a line end.
     """
+    ends = ("IF(line_no = 0, head, ',') AS head", "IF(line_no = n_lines - 1, tail, '') AS tail")
+    framed = lines.selectExpr("doc_id", "line_no", *fields, *ends)
+    # Spark leaves this shuffle out if the lines are partitioned so already. The JSON is made only after it.
+    in_order = framed.repartition("doc_id").sortWithinPartitions("doc_id", "line_no")
     line = canonical_json(f"struct({', '.join(fields)})")
-    piece = f"concat(IF(line_no = 0, head, ','), {line}, IF(line_no = n_lines - 1, tail, ''))"
     # Every piece ends with one closing brace, which is left for the writer to add.
-    pieces = lines.selectExpr("doc_id", "line_no", f"rtrim('}}', {piece}) AS piece")
-    in_order = pieces.repartition("doc_id").sortWithinPartitions("doc_id", "line_no")
     texts = in_order.selectExpr("*", f"{_OPENS_FILE} AS opens").selectExpr(
-        r"IF(line_no = 0 AND NOT opens, concat('\n', piece), piece)"
+        rf"rtrim('}}', concat(IF(line_no = 0 AND NOT opens, '\n', ''), head, {line}, tail))"
     )
     texts.write.option("maxRecordsPerFile", 0).text(path, lineSep="}")
 
 
-class _Digest:
-    """Follows the text of one order."""
-
-    def __init__(self, head: str) -> None:
-        self._doc_id, self._n_lines, self._n_bytes = json.loads(head + "]}")["_id"], 0, len(head.encode())
-        self._document, self._lines = hashlib.sha256(head.encode()), hashlib.sha256(b"[")
-
-    def add_line(self, text: str) -> None:
-        data = text.encode()
-        self._document.update(data)
-        self._lines.update(data)
-        self._n_lines, self._n_bytes = self._n_lines + 1, self._n_bytes + len(data)
-
-    def finish(self, last_line_and_tail: str) -> dict[str, str | int]:
-        end = json.JSONDecoder().raw_decode(last_line_and_tail)[1] + len("]")
-        self.add_line(last_line_and_tail[:end])
-        self._document.update(tail := last_line_and_tail[end:].encode())
-        values = self._n_lines, self._n_bytes + len(tail), self._document.hexdigest(), self._lines.hexdigest()
-        return dict(zip(_DIGEST.names, (self._doc_id, *values)))
+def _digest(chunks: Iterable[bytes], opening: bytes) -> dict[str, str | int]:
+    """Follow the text of one order, which is cut only where a line begins."""
+    chunks = iter(chunks)
+    head, found, rest = next(chunks).partition(opening)
+    document, lines, n_lines, n_bytes = hashlib.sha256(head), hashlib.sha256(b"["), 0, len(head)
+    for text, following in pairwise(chain([found + rest], chunks, [None])):
+        document.update(text)
+        n_lines, n_bytes = n_lines + text.count(opening), n_bytes + len(text)
+        if following is None:
+            last = text[(start := text.rindex(opening)) :].decode()
+            text = text[:start] + last[: json.JSONDecoder().raw_decode(last)[1] + len("]")].encode()
+        lines.update(text)
+    values = json.loads(head + b"]}")["_id"], n_lines, n_bytes, document.hexdigest(), lines.hexdigest()
+    return dict(zip(_DIGEST.names, values))
+
+
+def _split_texts(batches: Iterable[pa.RecordBatch], opening: bytes) -> Iterator[tuple[tuple[str, int], bytes]]:
+    """Each batch's pieces joined again, with the file and the start of the split that they are from."""
+    for batch in batches:
+        ends = {end for name in ("file", "block") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, stop in pairwise([0, *sorted(ends)]):
+            pieces = pa.ListArray.from_arrays([start, stop], batch["value"].cast(pa.binary()))
+            split = batch["file"][start].as_py(), batch["block"][start].as_py()
+            yield split, opening + pc.binary_join(pieces, opening)[0].as_py()
+
+
+def _digest_split(file: str, block: int, texts: Iterable[bytes], opening: bytes) -> Iterator[list[dict]]:
+    """For each text, the digests of the orders that lie within it, and the fragments of those at its two ends."""
+    numbers = count()
+
+    def fragments(text: bytes, opens: bool) -> Iterator[dict]:
+        head, *lines = text.split(opening)
+        for n, own in enumerate(filter(None, [head, *(opening + line for line in lines)])):
+            yield {"file": file, "block": block, "n": next(numbers), "opens": opens and n == 0, "text": own}
+
+    for n, text in enumerate(texts):
+        opens_file = block == n == 0
+        first, *others = (text.removeprefix(opening) if opens_file else text).split(b"\n")
+        last = others.pop() if others else b""
+        yield [*fragments(first, opens_file), *(_digest([whole], opening) for whole in others), *fragments(last, True)]
 
 
 def digest_orders(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """Read the files of ``write_orders`` back, cut wherever a line begins.
 
+    An order is hashed by the task that reads it. Only those that reach past one batch of lines are shuffled.
+
     Returns:
         One row per object: ``doc_id``, ``n_lines``, ``n_bytes``, and the SHA-256 of all its bytes
         (``document_hash``) and of those of its array of lines (``lines_hash``).
     """
     # Quotes within a value are escaped, so this stands nowhere else.
-    opening = f'{{"{fields[0]}":'
+    opening = f'{{"{fields[0]}":'.encode()
+
+    def digest_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, own in groupby(_split_texts(batches, opening), key=itemgetter(0)):
+            for rows in _digest_split(*split, map(itemgetter(1), own), opening):
+                yield pa.RecordBatch.from_pylist(rows, _DIGEST_OR_FRAGMENT)
 
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = None
+    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+        n_orders = 0
         for batch in batches:
-            finished = []
-            for piece in batch["value"].to_pylist():
-                line, _, head = (opening + piece).partition("\n") if order else ("", "", piece)
-                if line.endswith(","):
-                    order.add_line(line)
-                    continue
-                if line:
-                    finished.append(order.finish(line))
-                order = _Digest(head) if head else None
-            yield pa.RecordBatch.from_pylist(finished, _DIGEST)
-
-    place = ("_metadata.file_path AS file", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS n")
-    pieces = spark.read.text(path, lineSep=opening).selectExpr(*place, "value")
-    in_order = pieces.repartition("file").sortWithinPartitions("file", "block", "n")
-    return in_order.select("value").mapInArrow(digest, from_arrow_schema(_DIGEST))
+            for opens, text in zip(batch["opens"].to_pylist(), batch["text"].to_pylist()):
+                n_orders += opens
+                yield n_orders, text
+
+    def digest_fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own in groupby(numbered(batches), key=itemgetter(0)):
+            yield pa.RecordBatch.from_pylist([_digest(map(itemgetter(1), own), opening)], _DIGEST)
+
+    place = ("_metadata.file_path AS file", "_metadata.file_block_start AS block")
+    pieces = spark.read.text(path, lineSep=opening.decode()).selectExpr(*place, "value")
+    scanned = pieces.mapInArrow(digest_whole, from_arrow_schema(_DIGEST_OR_FRAGMENT))
+    found = write_table(scanned, job_folder(spark, "order-digests"))
+    in_order = found.where("text IS NOT NULL").repartition("file").sortWithinPartitions("file", "block", "n")
+    joined = in_order.select("opens", "text").mapInArrow(digest_fragments, from_arrow_schema(_DIGEST))
+    return found.where("text IS NULL").select(*_DIGEST.names).unionByName(materialize(joined))

@@ -25,6 +25,7 @@ from feedforge.sources.tables import DocumentTable
 from tests import rules
 from tests.archives import frame, in_file, listed, utc, write_archive
 from tests.comparing import assert_rows, rows_of
+from tests.metering import metered
 
 APRIL, JULY, AUGUST = utc("2025-04-01"), utc("2025-07-01"), utc("2025-08-01T23:30")
 # Text that looks like the places at which an exported order is cut.
@@ -214,3 +215,19 @@ def test_lookup_reads_only_the_columns_that_its_caller_uses(spark):
     found = look_up({"cp": stored}, frame(spark, zip(["1-A", "1 a", "2"]), "typed string"))
     expected = [("2", None), *((request, doc_id) for request in ("1-A", "1 a") for doc_id in "012")]
     assert_rows(found.documents.select("request", "doc_id"), expected)
+
+
+def test_export_shuffles_lines_once_and_reads_back_alike_however_it_is_cut(unaided, tmp_path):
+    rows = in_file(1, *(line for n in range(300) for line in lines(str(n), TRICKY, *map(str, range(19)))))
+    archive = write_archive(tmp_path / "archive", export_files=[listed(1, "ds.xlsx", "2025-03-01")], service_lines=rows)
+    loader = archive_loader(unaided, archive, [SERVICE])
+    loader.run(APRIL)
+    with metered(unaided, tmp_path / "events") as n_rows:
+        digests = export_stores(unaided, loader.folder, f"{tmp_path}/json", [SERVICE])
+    expected = digests_of(objects_in(tmp_path / "json/ds"))
+    assert len(expected) == 300 and n_rows["shuffled"] < 1.5 * len(rows)
+    assert_rows(digests["ds"], expected)
+    unaided.conf.set("spark.sql.files.maxPartitionBytes", "100003")
+    for n_lines in (1, 47):
+        unaided.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", n_lines)
+        assert_rows(digest_orders(unaided, f"{tmp_path}/json/ds", SERVICE_LINES.fields), expected)
