@@ -1,4 +1,4 @@
-"""Keyed state that no built-in aggregate can keep: a loan's versions, and a vehicle's visits."""
+"""Keyed state that is more than one row: a loan's versions, and a vehicle's visits."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from feedforge.operators.grouping import summarize
 from feedforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,18 +37,14 @@ def _entries(state: GroupState, frames: Iterable[pd.DataFrame], *columns: str) -
 
 
 def all_versions(rows: DataFrame, key: str) -> DataFrame:
-    """Every ``version`` of each ``key`` that a batch touches: per ``file_id``, that of the highest ``row_no``."""
+    """Every ``version`` of each ``key`` that a batch touches: per ``file_id``, that of the highest ``row_no``.
 
-    def update(keys: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = {}
-        for entry in map(tuple, _entries(state, frames, "file_id", "row_no", "version")):
-            last[entry[0]] = max(last.get(entry[0], entry), entry)
-        state.update((list(last.values()),))
-        yield pd.DataFrame({key: keys[0], "version": [version for *_, version in last.values()]})
-
-    held = "entries ARRAY<STRUCT<file_id: BIGINT, row_no: INT, version: STRING>>"
-    by_key = thinned(rows, [key, "file_id"], ["row_no"]).groupBy(key)
-    return by_key.applyInPandasWithState(update, f"{key} STRING, version STRING", held, "update", _FOR_EVER)
+    The state is a built-in aggregate. It holds a further row of a file only if that arrived apart from the others.
+    """
+    entries = "sort_array(collect_set(struct(file_id, row_no, version)))"
+    held = summarize(thinned(rows, [key, "file_id"], ["row_no"]), [key], entries=entries)
+    last_of_file = "filter(entries, (own, n) -> own.file_id IS DISTINCT FROM get(entries, n + 1).file_id)"
+    return held.selectExpr(key, f"explode({last_of_file}.version) AS version")
 
 
 def _visits(counts: Iterable[tuple[int, int, int]], gap: int) -> dict[int, tuple[int, int]]:

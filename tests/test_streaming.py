@@ -229,3 +229,20 @@ def test_line_log_keeps_its_layout_and_a_new_one_has_few_folders(spark, tmp_path
         orders = documents.stream_service_orders(spark, str(archive), f"{tmp_path}/job")
     assert_rows(orders.select("doc_id", "file_id", "n_lines"), [(str(n), n, 2) for n in exports])
     assert len(list(log.glob("bucket=*"))) <= most_folders and (log / "bucket=59").exists() == begun_by_file
+
+
+def state_operators(writer):
+    """Run a writer over what has arrived, and give what its last batch reports about its state."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query.lastProgress.stateOperators
+
+
+def test_loans_are_patched_without_a_python_call_for_each(drill):
+    versions = [(OLD, 0, "old"), (NEW, 9, "replaced"), (NEW, 10, None)]
+    cells = [{"file_id": file_id, "row_no": row_no, "motif_rl": motif} for file_id, row_no, motif in versions]
+    writer = documents.keep_patched_loans(drill.stream("replacement_rows"), drill.listing, drill.folder)
+    rows = [{"reference_rl": "R", "imm": "1", **own} for own in cells]
+    write_rows(drill.inbox / "replacement_rows/0.parquet", "replacement_rows", rows)
+    assert [own.operatorName for own in state_operators(writer)] == ["stateStoreSave"]
+    assert_rows(drill.table("loans", ["reference_rl"]).select("file_id", "motif_rl"), [(NEW, "old")])
