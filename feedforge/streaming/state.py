@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
@@ -15,6 +15,8 @@ from feedforge.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _FOR_EVER = GroupStateTimeout.NoTimeout
+# Keys share this many states. Results do not depend on it, but it must not change while a checkpoint is in use.
+STATE_GROUPS = 4096
 
 
 def thinned(rows: DataFrame, keys: Sequence[str], rank: Sequence[str] = ()) -> DataFrame:
@@ -29,9 +31,7 @@ def thinned(rows: DataFrame, keys: Sequence[str], rank: Sequence[str] = ()) -> D
     return rows.mapInPandas(thin, rows.schema)
 
 
-def _entries(state: GroupState, frames: Iterable[pd.DataFrame], *columns: str) -> Iterator[tuple]:
-    """The rows that a key's state holds, and then those that have arrived."""
-    yield from state.get[0] if state.exists else ()
+def _entries(frames: Iterable[pd.DataFrame], *columns: str) -> Iterator[tuple]:
     for frame in frames:
         yield from zip(*(frame[name].tolist() for name in columns))
 
@@ -57,29 +57,46 @@ def _visits(counts: Iterable[tuple[int, int, int]], gap: int) -> dict[int, tuple
     return visits
 
 
+def _changes(sums: Counter, arrived: Counter, gap: int) -> Iterator[tuple[int, int, int, bool]]:
+    """Add the links that have ``arrived`` to one key's ``sums``, and give the visits that this changes."""
+
+    def visits() -> dict[int, tuple[int, int]]:
+        return _visits(((*days, n_orders) for days, n_orders in sums.items() if n_orders), gap)
+
+    old = visits()
+    sums.update(arrived)
+    new = visits()
+    return ((first, *own, first not in new) for first, own in (old | new).items() if old.get(first) != new.get(first))
+
+
 def changed_visits(links: DataFrame, key: str, gap: int) -> DataFrame:
     """The visits that a batch changes, with days as numbers. One that became part of another ``is_gone``.
 
     ``links`` say by how many (``n_orders``) the orders change that were worked on on a ``day`` and last before
     that on a ``day_before``. A key's state is those sums, so it does not grow with its number of orders.
+    Handing a state to Python costs far more than a key's own work, so keys are handed over in groups, by hash.
     """
-
-    def update(keys: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old, sums = _visits(_entries(state, ()), gap), Counter()
-        for day, day_before, n_orders in _entries(state, frames, "day", "day_before", "n_orders"):
-            sums[day, day_before] += n_orders
-        counts = [(*days, n_orders) for days, n_orders in sums.items() if n_orders]
-        state.update((counts,))
-        new = _visits(counts, gap)
-        changed = {first: own for first, own in (old | new).items() if old.get(first) != new.get(first)}
-        if changed:
-            rows = [(keys[0], first, *own, first not in new) for first, own in changed.items()]
+    columns = (key, "day", "day_before", "n_orders")
+
+    def by_key(entries: Iterable[tuple]) -> dict[str, Counter]:
+        sums = defaultdict(Counter)
+        for own, day, day_before, n_orders in entries:
+            sums[own][day, day_before] += n_orders
+        return sums
+
+    def update(_: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, arrived = by_key(zip(*state.get) if state.exists else ()), by_key(_entries(frames, *columns))
+        rows = [(own, *visit) for own, sums in arrived.items() for visit in _changes(known[own], sums, gap)]
+        kept = [(own, *days, n_orders) for own, sums in known.items() for days, n_orders in sums.items() if n_orders]
+        state.update(tuple([entry[n] for entry in kept] for n in range(len(columns))))
+        if rows:
             yield pd.DataFrame(rows, columns=[key, "first_day", "last_day", "n_orders", "is_gone"])
 
     returns = f"{key} STRING, first_day INT, last_day INT, n_orders BIGINT, is_gone BOOLEAN"
-    held = "entries ARRAY<STRUCT<day: INT, day_before: INT, n_orders: BIGINT>>"
+    held = "keys ARRAY<STRING>, days ARRAY<INT>, days_before ARRAY<INT>, n_orders ARRAY<BIGINT>"
     summed = links.mapInPandas(lambda frames: (_summed(frame, key) for frame in frames), links.schema)
-    return summed.groupBy(key).applyInPandasWithState(update, returns, held, "update", _FOR_EVER)
+    groups = summed.selectExpr("*", f"pmod(xxhash64({key}), {STATE_GROUPS}) AS _group").groupBy("_group")
+    return groups.applyInPandasWithState(update, returns, held, "update", _FOR_EVER)
 
 
 def _summed(links: pd.DataFrame, key: str) -> pd.DataFrame:

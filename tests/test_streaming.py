@@ -246,3 +246,16 @@ def test_loans_are_patched_without_a_python_call_for_each(drill):
     write_rows(drill.inbox / "replacement_rows/0.parquet", "replacement_rows", rows)
     assert [own.operatorName for own in state_operators(writer)] == ["stateStoreSave"]
     assert_rows(drill.table("loans", ["reference_rl"]).select("file_id", "motif_rl"), [(NEW, "old")])
+
+
+def test_plates_that_share_a_state_keep_their_own_visits(drill, monkeypatch):
+    def work(plate, day):
+        return {"file_id": OLD, "row_no": 9 * plate + day, "imm": str(plate), "nds_ds": "D", "date_ds": f"{day}/3/2024"}
+
+    monkeypatch.setattr("feedforge.streaming.state.STATE_GROUPS", 2)
+    links, visits = events.keep_workshop_visits(drill.stream("service_lines"), drill.listing, drill.folder)
+    drill.deliver([links, visits], "service_lines", *(work(plate, day) for plate in range(20) for day in (1, 7)))
+    drill.deliver(links, "service_lines", work(0, 4))
+    assert [own.numRowsTotal for own in state_operators(visits)] == [2]
+    apart = [(str(plate), date(2024, 3, day), date(2024, 3, day), 1) for plate in range(1, 20) for day in (1, 7)]
+    assert_rows(drill.table("visits", events.VISIT_KEY), [("0", date(2024, 3, 1), date(2024, 3, 7), 1), *apart])
