@@ -26,12 +26,13 @@ from feedforge.operators.headers import (
 )
 from feedforge.operators.routing import XLSX_MIME_TYPE
 from feedforge.session import concurrently, job_folder, write_table
-from feedforge.sources.archive import Archive
+from feedforge.sources.archive import MAX_BROADCAST_FILES, Archive
 from feedforge.sources.folders import list_files
 from feedforge.sources.workbooks import scan_workbooks
 
-# Up to this many chosen files, of some 40 bytes each, are sent to every task, so that no workbook is shuffled.
-MAX_BROADCAST_FILES = 1_000_000
+# A run that takes at least this many rows and this share of a table reads them in place. Results do not depend on it.
+MIN_ROWS_IN_PLACE = 100_000
+MIN_SHARE_IN_PLACE = 0.1
 
 _TOTAL_SIZE = "coalesce(try_sum(size_bytes), 0)"
 
@@ -160,18 +161,31 @@ class RowTables(_Archived):
         require_columns(feed, [name for name in feed.columns if name not in absent])
         return absent
 
+    def _is_large_part(self, feed: Feed, rows: DataFrame, n_runs: int) -> bool:
+        per_run = rows.count() / n_runs
+        return per_run >= MIN_ROWS_IN_PLACE and per_run >= MIN_SHARE_IN_PLACE * self.archive.raw(feed).count()
+
     def stage(self, files: DataFrame, feeds: Sequence[Feed]) -> Staged:
         return self.stage_runs([files], feeds)[0]
 
     def stage_runs(self, runs: Sequence[DataFrame], feeds: Sequence[Feed]) -> list[Staged]:
-        """Copy the chosen rows, a small part of their table, in one scan of it for all runs together."""
+        """Chosen rows that are a small part of their table are copied, in one scan of it for all runs together.
+
+        A large part is read where it lies, since a copy would cost more than the scans that it saves.
+        """
         unbound = {feed: self._unbound(feed) for feed in feeds}
         wanted = union_all(
             own.selectExpr("feed", "file_id", "modified_time", f"{n} AS run") for n, own in enumerate(runs)
         )
+        are_few = wanted.count() <= MAX_BROADCAST_FILES
 
-        def copy(feed: Feed) -> DataFrame:
-            rows = self.archive.raw_in(feed, wanted.where(f"feed = {literal(feed.name)}").drop("feed"))
+        def raw_in(feed: Feed, files: DataFrame) -> DataFrame:
+            return self.archive.raw_in(feed, files, broadcast=are_few)
+
+        def copy(feed: Feed) -> DataFrame | None:
+            rows = raw_in(feed, wanted.where(f"feed = {literal(feed.name)}").drop("feed"))
+            if self._is_large_part(feed, rows, len(runs)):
+                return None
             # A file's rows lie together, so only a few tasks of the scan have any.
             even = rows.repartition("run", "file_id", F.expr("row_no DIV 4096"))
             return write_table(even, job_folder(self.spark, "picked-rows"), partition_by=["run"])
@@ -179,7 +193,10 @@ class RowTables(_Archived):
         copies = dict(zip(feeds, concurrently(self.spark, copy, feeds)))
 
         def of_run(run: int, files: DataFrame) -> Staged:
-            return StagedTables(files, lambda feed, _: copies[feed].where(f"run = {run}").drop("run"), unbound)
+            def rows(feed: Feed, own: DataFrame) -> DataFrame:
+                return raw_in(feed, own) if copies[feed] is None else copies[feed].where(f"run = {run}").drop("run")
+
+            return StagedTables(files, rows, unbound)
 
         return [of_run(run, files) for run, files in enumerate(runs)]
 

@@ -101,3 +101,23 @@ def test_run_on_a_partitioned_table_reads_only_the_days_of_its_picks(request, tm
     with metered(spark, tmp_path / "events") as n_rows:
         (report,) = archive_loader(spark, copy.path, [REGISTER]).run(MONTHS[2])
     assert report.inserted == 10 and n_rows["read"] < 200
+
+
+def test_run_that_takes_most_of_a_table_reads_it_in_place(unaided, tmp_path):
+    rows = [*in_file(3, *({"imm": str(n)} for n in range(100_000))), *in_file(2, {"imm": "older"})]
+    archive = write_archive(tmp_path / "archive", export_files=monthly_files(REGISTER), register_rows=rows)
+    loader = archive_loader(unaided, archive, [REGISTER])
+    with metered(unaided, tmp_path / "events") as n_rows:
+        (chosen,) = loader.open_runs(MONTHS[2:])
+        assert_rows(chosen.staged.rows(REGISTER).groupBy("file_id").count(), [(3, 100_000)])
+    assert n_rows["shuffled"] < 100
+
+
+def test_runs_that_read_in_place_each_get_their_own_picks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedforge.sources.exports.MIN_ROWS_IN_PLACE", 1)
+    rows = in_file(1, {"nds_ds": "D", "imm": "1"}, {"nds_ds": "E", "imm": "1"})
+    rows += in_file(2, {"nds_ds": "D", "imm": "2"}) + in_file(3, {"nds_ds": "E", "imm": "3"})
+    archive = write_archive(tmp_path / "archive", export_files=monthly_files(SERVICE), service_lines=rows)
+    loader = archive_loader(spark, archive, [SERVICE])
+    assert_rows(catch_up(loader, MONTHS[:2]).read().select("inserted", "updated", "total_rows"), [(2, 0, 2), (0, 1, 1)])
+    assert_rows(loader.store(SERVICE).read().select("doc_id", "imm_norm"), [("D", "2"), ("E", "1")])
