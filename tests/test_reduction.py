@@ -121,3 +121,11 @@ def test_runs_that_read_in_place_each_get_their_own_picks(spark, tmp_path, monke
     loader = archive_loader(spark, archive, [SERVICE])
     assert_rows(catch_up(loader, MONTHS[:2]).read().select("inserted", "updated", "total_rows"), [(2, 0, 2), (0, 1, 1)])
     assert_rows(loader.store(SERVICE).read().select("doc_id", "imm_norm"), [("D", "2"), ("E", "1")])
+
+
+def test_partitioned_copy_shuffles_its_rows_once(unaided, tmp_path):
+    rows = [row for file_id in (1, 2, 99) for row in in_file(file_id, *({"imm": str(n)} for n in range(1000)))]
+    flat = write_archive(tmp_path / "flat", export_files=monthly_files(REGISTER), register_rows=rows)
+    with metered(unaided, tmp_path / "events") as n_rows:
+        copy = Archive(unaided, flat).partitioned_copy(f"{tmp_path}/copy", [REGISTER])
+    assert copy.raw(REGISTER).count() == len(rows) and n_rows["shuffled"] < 1.1 * len(rows)
