@@ -12,7 +12,7 @@ import pytest
 from feedforge.feeds import CONTRACTS, PURCHASES, SERVICE
 from feedforge.loading import export
 from feedforge.loading.documents import SERVICE_LINES
-from feedforge.loading.downstream import publish_tables, published_tables
+from feedforge.loading.downstream import fingerprint, publish_tables, published_tables
 from feedforge.loading.export import export_stores
 from feedforge.loading.lookup import look_up
 from feedforge.loading.mirror import ChangeFiles, Mirror
@@ -231,3 +231,10 @@ def test_export_shuffles_lines_once_and_reads_back_alike_however_it_is_cut(unaid
     for n_lines in (1, 47):
         unaided.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", n_lines)
         assert_rows(digest_orders(unaided, f"{tmp_path}/json/ds", SERVICE_LINES.fields), expected)
+
+
+def test_fingerprint_hashes_values_as_they_are_stored(spark):
+    rows = [("a", None, APRIL), (None, "a", APRIL), ("a", "", APRIL), ("a", None, APRIL.replace(microsecond=1))]
+    tables = [*([row] for row in rows), rows, rows[::-1]]
+    hashes = [fingerprint(frame(spark, own, "a string, b string, at timestamp"))["content"] for own in tables]
+    assert len(set(hashes)) == 5 and hashes[-1] == hashes[-2]
