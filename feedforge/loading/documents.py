@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.feeds import CLAIMS, CONTRACTS, FLEET, NUMBER, PURCHASES, REGISTER, REPLACEMENTS, SERVICE, Feed
+from feedforge.feeds import CLAIMS, CONTRACTS, FLEET, NUMBER, PURCHASES, REGISTER, REPLACEMENTS, SERVICE, TEXT, Feed
 from feedforge.functions import (
+    clean_text,
     content_signature,
     exact_sum,
     gives_key,
@@ -25,7 +27,7 @@ from feedforge.functions import (
     text_array,
     unit_price,
 )
-from feedforge.operators.conform import as_text, assign_key, has_all, read_cells, with_columns
+from feedforge.operators.conform import as_text, assign_key, compute_once, has_all, read_cells, with_columns
 from feedforge.operators.grouping import (
     FIRST_ROW,
     LAST_ROW,
@@ -40,7 +42,7 @@ from feedforge.operators.key_filter import KeyFilter
 from feedforge.operators.merge import MergePolicy
 from feedforge.operators.nest import MAX_ARRAY_BYTES, LineLayout, Nested, line_bytes, nest_lines, stream_lines
 from feedforge.operators.skew import MAX_BROADCAST_BYTES
-from feedforge.session import materialize_and_measure
+from feedforge.session import materialize, materialize_and_measure
 
 
 def _origin(made_from: Mapping[str, Sequence[str]]) -> tuple[str, ...]:
@@ -183,8 +185,13 @@ class NestedShape:
 
     def usable_lines(self, rows: DataFrame, feed: Feed) -> DataFrame:
         """The rows that can be lines, with their order number read; other cells stay raw."""
-        usable = _with_unbound(rows).where(self.usable)
-        return read_cells(usable, feed, [feed.record_key]).where(f"{feed.record_key} IS NOT NULL")
+        rows, number = _with_unbound(rows), feed.record_key
+        # A plain filter would be pushed into the scan, and so test the rows of files that are not loaded as well.
+        if number in feed.columns_of(TEXT):
+            marked = compute_once(rows, _usable=self.usable, **{number: clean_text(number)})
+        else:
+            marked = read_cells(compute_once(rows, _usable=self.usable), feed, [number])
+        return marked.where(f"_usable AND {number} IS NOT NULL").drop("_usable")
 
     def read_lines(self, lines: DataFrame, feed: Feed) -> DataFrame:
         """Read the remaining cells of ``usable_lines``, and the vehicle keys."""
@@ -276,6 +283,51 @@ class NestedShape:
 Shape = FlatShape | NestedShape
 
 
+class KeptOrders:
+    """A feed's incoming orders, nested and signed once for loads of the same rows under different date rules.
+
+    Dates decide neither which rows are lines nor which file an order comes from. So an order whose
+    dates read alike under two rules is the same document under both.
+    """
+
+    def __init__(self, shape: NestedShape, rows: DataFrame, feed: Feed) -> None:
+        self._shape = shape
+        self._lines = shape.usable_lines(rows, feed)
+        self._weights = materialize(shape.weigh(self._lines, feed, "modified_time"))
+        self._prepared = shape.prepare_weighed(self._lines, self._weights, feed)
+        self._orders = self._prepared.build(None).staged()
+
+    @property
+    def incoming(self) -> Incoming:
+        """Every order, under the rules that it was built with."""
+        return replace(self._prepared, build=partial(self._paired, self._orders))
+
+    def redated(self, feed: Feed, differing: DataFrame) -> Incoming:
+        """Every order, under the date rules of ``feed``. ``differing`` has each ``doc_id`` whose dates they change.
+
+        A Bloom filter parts the orders that are built anew from the rest, so no join is needed for that.
+        """
+        changed = KeyFilter(differing.select("doc_id"))
+        lines, weights = (
+            changed(rows.selectExpr("*", f"{feed.record_key} AS doc_id")).drop("doc_id")
+            for rows in (self._lines, self._weights)
+        )
+        anew = self._shape.prepare_weighed(lines, weights, feed)
+        large = self._orders.streamed
+        alike = Nested(changed.others(self._orders.carriers), None if large is None else changed.others(large))
+
+        def build(beside: DataFrame | None) -> Nested:
+            parts = [self._paired(alike, beside), anew.build(beside)]
+            streamed = [part.streamed for part in parts if part.streamed is not None]
+            return Nested(union_all(part.carriers for part in parts), union_all(streamed) if streamed else None)
+
+        return replace(self._prepared, build=build)
+
+    @staticmethod
+    def _paired(orders: Nested, beside: DataFrame | None) -> Nested:
+        return orders if beside is None else Nested(_beside(orders.carriers, beside, ["doc_id"]), orders.streamed)
+
+
 def _same(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 

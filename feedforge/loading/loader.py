@@ -232,9 +232,12 @@ class _FeedRun:
 
     def _stage_first(self, batch: Nested) -> tuple[Part, dict[str, int]]:
         """Write all of ``batch``, as the beginning of the store."""
-        stamped = merge.merge_changes(None, batch.carriers, self.shape.policy, self.run_time)
+        batch = batch.staged()
+        stamped = merge.merge_changes(None, batch.documents, self.shape.policy, self.run_time)
         stamped, counts = observed(stamped, **_COUNTS)
-        return self.store.stage_batch(replace(batch, carriers=stamped.drop("action", "is_new")).staged()), counts.get
+        documents = stamped.drop("action", "is_new")
+        part = self.store.stage_orders(documents, batch.lines) if batch.has_lines else self.store.stage(documents)
+        return part, counts.get
 
     def _plan(self, details: str) -> dict[str, int]:
         incoming, survivors, purged = self._open()

@@ -56,10 +56,12 @@ class Nested:
         carriers: The documents, on which the lines that were sorted as an array ride along as ``lines``.
             Filter or extend them, and ``lines`` below follows.
         streamed: ``file_id``, ``doc_id``, ``line_no`` and ``line`` of the other documents, if there are any.
+        is_staged: Whether the carriers lie in the shared folder already, and so are cheap to read again.
     """
 
     carriers: DataFrame
     streamed: DataFrame | None = None
+    is_staged: bool = False
 
     @property
     def has_lines(self) -> bool:
@@ -67,7 +69,9 @@ class Nested:
 
     def staged(self) -> Nested:
         """Computed once into the shared folder, if there are lines to be read beside the documents."""
-        return replace(self, carriers=materialize(self.carriers)) if self.has_lines else self
+        if self.is_staged or not self.has_lines:
+            return self
+        return replace(self, carriers=materialize(self.carriers), is_staged=True)
 
     @property
     def documents(self) -> DataFrame:

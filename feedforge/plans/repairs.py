@@ -8,14 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.feeds import DATE, FEEDS, PURCHASES, Feed
-from feedforge.functions import clean_all, literal, normalize_date
+from feedforge.functions import clean_text, let, literal, normalize_date
 from feedforge.functions.dates import COMPACT_SPELLING, FRENCH_SPELLINGS, Spelling
 from feedforge.loading import DocumentStore, Loader
-from feedforge.loading.documents import SHAPES, NestedShape, comparing_headers
+from feedforge.loading.documents import SHAPES, Incoming, KeptOrders, NestedShape, comparing_headers
 from feedforge.loading.loader import Chosen
+from feedforge.operators.conform import compute_once
 from feedforge.operators.grouping import lookup, summarize, union_all
 from feedforge.plans.loads import QUARTERLY_RUNS
-from feedforge.session import job_folder
+from feedforge.session import concurrently, job_folder, materialize, together
 from feedforge.sources.exports import RowTables, WorkbookTable
 from feedforge.sources.filesystem import Folder
 
@@ -24,11 +25,14 @@ MORE_SPELLINGS = (COMPACT_SPELLING, *FRENCH_SPELLINGS)
 
 
 def _recovered_dates(rows: DataFrame, usual: Feed, wider: Feed) -> DataFrame:
-    """``n_recovered``, the date cells that only the wider rules read, for each row or order that has any."""
+    """``n_recovered``, the date cells that only the wider rules read, for each row or order whose dates they change."""
     before, now = (normalize_date("_text", feed.years, feed.date_spellings) for feed in (usual, wider))
-    cells = clean_all(f"array({', '.join(usual.columns_of(DATE))})")
-    recovered = f"filter({cells}, _text -> {before} IS NULL AND {now} IS NOT NULL)"
-    counted = rows.selectExpr("*", f"size({recovered}) AS n").where("n > 0")
+    cleaned = compute_once(rows, _texts=f"array({', '.join(map(clean_text, usual.columns_of(DATE)))})")
+    # The usual spellings are tried first, so a date that they give stands if its year is still believed.
+    stands = f"year(_before) BETWEEN {wider.years[0]} AND {wider.years[1]}"
+    differs = let("_before", before, f"IF({stands}, false, NOT _before <=> {now})")
+    recovered = f"filter(_texts, _text -> {before} IS NULL AND {now} IS NOT NULL)"
+    counted = cleaned.where(f"exists(_texts, _text -> {differs})").selectExpr("*", f"size({recovered}) AS n")
     shape = SHAPES[usual.name]
     if isinstance(shape, NestedShape):
         lines = shape.usable_lines(counted, usual).withColumnRenamed(usual.record_key, "doc_id")
@@ -36,6 +40,16 @@ def _recovered_dates(rows: DataFrame, usual: Feed, wider: Feed) -> DataFrame:
     return counted.selectExpr("file_id", "row_no", "bigint(n) AS n_recovered")
 
 
+def _readings(chosen: Chosen, usual: Feed, wider: Feed) -> tuple[Incoming, Incoming, DataFrame]:
+    """All of a feed's incoming documents under the usual and under the wider rules, and its ``_recovered_dates``."""
+    rows, shape = chosen.staged.rows(usual), SHAPES[usual.name]
+    spark, recovered = rows.sparkSession, _recovered_dates(rows, usual, wider)
+    if not isinstance(shape, NestedShape):
+        return *concurrently(spark, lambda feed: chosen.incoming(feed, shape), [usual, wider]), recovered
+    orders, differing = together(spark, lambda: KeptOrders(shape, rows, usual), lambda: materialize(recovered))
+    return orders.incoming, orders.redated(wider, differing), differing
+
+
 def _rewritten(before: DocumentStore, after: DocumentStore, signature: str) -> DataFrame:
     """The documents that one run wrote, with their ``old_sig`` and ``new_sig``."""
     written = after.last_written().where(str(after.head != before.head)).withColumnRenamed(signature, "new_sig")
@@ -67,21 +81,24 @@ def recover_stored_dates(
 
     Only documents that change are written. Purchase orders do not sign their dates, so those are
     compared as well. ``repair.json`` gets each feed's counts of inserted, updated and skipped documents.
+    Both loads merge every document, but an order is nested and signed again only if its dates read differently.
     """
     loader = Loader(RowTables(spark, archive), job_folder(spark, "stores", output))
     (chosen,) = loader.open_runs([run_time])
-    loader.load(chosen, run_time)
-
     wider = [replace(feed, years=years, date_spellings=spellings) for feed in FEEDS]
+    first, second, recoveries = zip(*concurrently(spark, lambda pair: _readings(chosen, *pair), zip(FEEDS, wider)))
+    names = [feed.name for feed in FEEDS]
+    loader.load(replace(chosen, prepared=dict(zip(names, first))), run_time)
+
     repairer = Loader(loader.source, loader.folder, wider, comparing_headers(PURCHASES.columns_of(DATE)))
+    repaired = _repair(repairer, replace(chosen, prepared=dict(zip(names, second))), run_time)
 
-    def counted(usual: Feed, widened: Feed, written: DataFrame) -> DataFrame:
-        recovered = _recovered_dates(chosen.staged.rows(usual), usual, widened)
+    def counted(written: DataFrame, recovered: DataFrame) -> DataFrame:
         return written.join(recovered, recovered.columns[:-1], "left").selectExpr(
             "feed", "doc_id", "old_sig", "new_sig", "coalesce(n_recovered, 0) AS n_recovered"
         )
 
-    return union_all(map(counted, FEEDS, wider, _repair(repairer, chosen, run_time)))
+    return union_all(map(counted, repaired, recoveries))
 
 
 def recover_drifted_columns(

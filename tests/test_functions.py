@@ -75,6 +75,12 @@ def test_clean_all_takes_its_short_cut_only_for_tidy_rows(spark):
         assert clean == [rules.cleaned(cell) for cell in raw]
 
 
+def test_short_cut_for_tidy_text_is_right_for_every_character_in_every_place(spark):
+    values = [form.format(chr(code)) for code in range(0x3001) for form in ("{}a", "a{}b", "a{}")]
+    assert applied(spark, functions.clean_text, values) == [rules.cleaned(value) for value in values]
+    check(spark, functions.clean_text, {"aé" * 100_000: "aé" * 100_000, "a_b_": "a_b_"})
+
+
 def test_vehicle_keys(spark):
     check(spark, functions.plate_key, {"12345-A-6": "12345a6", "WW 123.456": "ww123456", "---": None, "1-أ-6": "16"})
     check(spark, functions.vin_key, {"vf1 abc-123": "VF1ABC123", "?": None, "ıſ": None})

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from feedforge.feeds import REGISTER, SERVICE
-from feedforge.loading import Loader, catch_up
-from feedforge.loading.documents import SERVICE_ORDERS
+from feedforge.loading import DocumentStore, Loader, catch_up
+from feedforge.loading.documents import SERVICE_ORDERS, SHAPES
 from feedforge.operators.key_filter import KeyFilter, with_keys
 from feedforge.plans.loads import archive_loader
+from feedforge.plans.repairs import MORE_SPELLINGS, recover_stored_dates
 from feedforge.sources.archive import Archive
 from feedforge.sources.exports import RowTables
 from tests.archives import frame, in_file, listed, utc, write_archive
@@ -129,3 +131,45 @@ def test_partitioned_copy_shuffles_its_rows_once(unaided, tmp_path):
     with metered(unaided, tmp_path / "events") as n_rows:
         copy = Archive(unaided, flat).partitioned_copy(f"{tmp_path}/copy", [REGISTER])
     assert copy.raw(REGISTER).count() == len(rows) and n_rows["shuffled"] < 1.1 * len(rows)
+
+
+def repair_counts(stores):
+    (report,) = (own for own in json.loads((stores / "repair.json").read_text()) if own["feed"] == SERVICE.name)
+    return report["inserted"], report["updated"], report["skipped"]
+
+
+def test_date_repair_shuffles_the_lines_of_unchanged_orders_once(spark, tmp_path):
+    lines = [{"nds_ds": str(n % 200), "imm": "1", "date_ds": "4/3/2024"} for n in range(20_000)]
+    rows = in_file(1, *lines, {"nds_ds": "7", "imm": "1", "date_ds": "20240305"})
+    archive = write_archive(tmp_path / "archive", export_files=monthly_files(SERVICE)[:1], service_lines=rows)
+    with metered(spark, tmp_path / "events") as n_rows:
+        repaired = recover_stored_dates(spark, archive, output=f"{tmp_path}/stores")
+        assert_rows(repaired.select("doc_id", "n_recovered"), [("7", 1)])
+    assert repair_counts(tmp_path / "stores") == (0, 1, 199)
+    # So few rows are also shuffled once to be staged.
+    assert n_rows["shuffled"] < 2.5 * len(rows)
+
+
+@pytest.mark.parametrize("max_array_bytes", [400, 1 << 20], ids=["some streamed", "all collected"])
+def test_repaired_orders_are_those_of_a_load_under_the_new_rules(spark, tmp_path, monkeypatch, max_array_bytes):
+    def lines(number, *days):
+        return [{"nds_ds": number, "imm": "1", "date_ds": day} for day in days]
+
+    monkeypatch.setitem(SHAPES, SERVICE.name, replace(SERVICE_ORDERS, max_array_bytes=max_array_bytes))
+    older = [*lines("moved", "20240304"), *lines("long", "4/3/2024", "4 mars 1998"), *lines("alike", "45355", None)]
+    newer = [*lines("moved", "4/3/2024"), *lines("short", " 20240304"), *lines("too late", "4/3/2031")]
+    archive = write_archive(
+        tmp_path / "archive",
+        export_files=[listed(1, "ds.xlsx", "2025-01-01"), listed(2, "ds.xlsx", "2025-02-01", folder_id=2)],
+        service_lines=in_file(1, *older) + in_file(2, *newer),
+    )
+    feed = replace(SERVICE, years=(1990, 2030), date_spellings=MORE_SPELLINGS)
+    written = recover_stored_dates(spark, archive, MONTHS[2], feed.years, output=f"{tmp_path}/stores")
+    assert_rows(written.select("doc_id", "n_recovered"), [("long", 1), ("short", 1), ("too late", 0)])
+    assert repair_counts(tmp_path / "stores") == (0, 3, 2)
+
+    plain = archive_loader(spark, archive, [feed])
+    plain.run(MONTHS[2])
+    repaired = DocumentStore(spark, f"{tmp_path}/stores/ds")
+    assert sorted(repaired.read().collect()) == sorted(plain.store(feed).read().collect())
+    assert sorted(repaired.lines().collect()) == sorted(plain.store(feed).lines().collect())
